@@ -1,0 +1,62 @@
+"""Logistic regression on narrow dense features by Newton's method, without intercept.
+
+A step is one pass over the table that sums loss, gradient and Hessian. Only the small linear
+system is solved outside the executors.
+"""
+
+import logging
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from quillwort.models.logistic import logistic_terms
+from quillwort.plans.batches import to_matrix
+from quillwort.plans.reduction import sum_vectors
+
+log = logging.getLogger(__name__)
+
+
+class NewtonFit(NamedTuple):
+    """The final weights, and the objective at the start and after each step."""
+
+    weights: np.ndarray
+    objectives: list[float]
+
+
+def fit_by_newton(
+    examples: DataFrame, size: int, penalty: float, tolerance: float = 1e-9, max_steps: int = 50
+) -> NewtonFit | None:
+    """Take full steps from zero until one moves the objective by less than ``tolerance``.
+
+    ``examples`` have ``features`` of the given size and a 0 or 1 ``label``; without any there is
+    no fit. The objective is the summed loss plus ``penalty`` times half the sum of squared weights,
+    divided by the number of examples.
+    """
+    weights, objectives = np.zeros(size), []
+    examples = examples.select("features", "label").persist()
+    try:
+        while (sums := sum_vectors(examples, partial(_newton_terms, weights=weights))) is not None:
+            (n, loss), gradient, hessian = np.split(sums, [2, 2 + size])
+            objectives.append(float(loss + penalty * weights @ weights / 2) / float(n))
+            log.info("objective after %d Newton steps: %.12f", len(objectives) - 1, objectives[-1])
+            settled = len(objectives) >= 2 and abs(objectives[-1] - objectives[-2]) < tolerance
+            if settled or len(objectives) > max_steps:
+                return NewtonFit(weights, objectives)
+            curvature = hessian.reshape(size, size) + penalty * np.eye(size)
+            weights = weights - np.linalg.solve(curvature, gradient + penalty * weights)
+        return None
+    finally:
+        examples.unpersist()
+
+
+def _newton_terms(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[np.ndarray]:
+    for batch in batches:
+        features, labels = to_matrix(batch["features"]).astype(np.float64), batch["label"].to_numpy()
+        loss, probabilities = logistic_terms(features @ weights, labels)
+        gradient = (probabilities - labels) @ features
+        hessian = (features.T * (probabilities * (1 - probabilities))) @ features
+        yield np.concatenate([[len(labels), loss], gradient, hessian.ravel()])

@@ -1,0 +1,213 @@
+"""Match DNA samples to their nearest reference sequences by Hamming distance.
+
+The distance counts differing positions over the sample's length. It is infinite if the reference
+sequence is shorter, or if either has anything but A, C, G and T in those positions.
+
+A panel of checked small size is broadcast, and samples are matched without a shuffle. A larger
+one stays distributed. Classification then looks samples up by exact segments, which settles every
+sample that has a close match, and scans the panel in tiles only for the others.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quillwort.functions.text import matches
+from quillwort.operators.ranking import top_k_per_group
+from quillwort.plans.batches import concat_tables, to_lists
+from quillwort.plans.tiles import apply_in_tiles
+from quillwort.plans.workspace import materialize, materialize_and_measure
+
+UNDECIDED = "Not Sure"
+
+MAX_BROADCAST_BASES = 2_000_000
+SEGMENT_BASES = 12
+SEGMENTS_PER_CELL = 512
+BLOCK_PAIRS = 1 << 16
+
+_INFINITE = 1 << 30
+_TALLY = "class_no int, distance int, n bigint"
+
+
+class Panel:
+    """Reference sequences ``(ref_class, bases)``, prepared once for any number of samples.
+
+    Samples are tables with a unique bigint ``id`` and ``bases``; their other columns are kept.
+    """
+
+    def __init__(self, references: DataFrame, classes: Sequence[str]):
+        self._classes = list(classes)
+        class_no = F.array_position(F.lit(self._classes), F.col("ref_class")).cast("int") - 1
+        # Only the leading run of valid bases can ever be compared. Copies become one entry.
+        entries = references.where(class_no >= 0).groupBy(
+            class_no.alias("class_no"), F.regexp_extract("bases", "^[ACGT]*", 0).alias("bases")
+        )
+        sizes = [F.expr(f"sum(if(class_no = {no}, count, 0))") for no in range(len(classes))]
+        self._entries, totals = materialize_and_measure(
+            entries.count().withColumn("id", F.monotonically_increasing_id()),
+            bases=F.sum(F.length("bases")),
+            **{f"size_{no}": size for no, size in enumerate(sizes)},
+        )
+        self._n_bases = totals["bases"] or 0
+        self._class_sizes = [totals[f"size_{no}"] or 0 for no in range(len(classes))]
+        self._broadcast = None
+        if self._n_bases <= MAX_BROADCAST_BASES:
+            context = references.sparkSession.sparkContext
+            self._broadcast = context.broadcast(self._entries.toArrow())
+
+    def nearest(self, samples: DataFrame) -> DataFrame:
+        """Per sample and ``ref_class``, the ``min_distance`` and how many, ``n_nearest``, have it.
+
+        An infinite distance is null, and every reference sequence of the class has it.
+        """
+        if self._broadcast:
+            matched = self._match_in_place(samples)
+        else:
+            matched = _attach(samples, self._scan_in_tiles(_comparable(samples)))
+        return matched.select(*samples.columns, F.inline(self._standings()))
+
+    def classify(self, samples: DataFrame) -> DataFrame:
+        """Add the ``verdict``: the nearest class, then the one with most sequences that near."""
+        if self._broadcast:
+            matched = self._match_in_place(samples)
+        else:
+            close = materialize(self._close_matches(_comparable(samples)))
+            unsettled = materialize(_comparable(samples).join(close, "id", "left_anti"))
+            matched = _attach(samples, close.union(self._scan_in_tiles(unsettled)))
+        ranked = F.sort_array(F.transform(self._standings(), _merit))
+        verdict = F.when(F.expr("_ranked[0].merit = get(_ranked, 1).merit"), UNDECIDED)
+        return matched.withColumn("_ranked", ranked).select(
+            *samples.columns, verdict.otherwise(F.expr("_ranked[0].name")).alias("verdict")
+        )
+
+    def _match_in_place(self, samples: DataFrame) -> DataFrame:
+        panel = self._broadcast
+
+        @F.arrow_udf(f"array<struct<{_TALLY}>>")
+        def tallies_of(bases: pa.Array) -> pa.Array:
+            found = _tally(pa.table({"id": np.arange(len(bases)), "bases": bases}), panel.value)
+            if not found.num_rows:
+                return pa.nulls(len(bases))
+            tallies = found.sort_by("id").drop_columns("id").to_struct_array().combine_chunks()
+            return to_lists(tallies, np.bincount(found["id"], minlength=len(bases)))
+
+        return samples.withColumn("_tallies", tallies_of(F.when(_is_valid(), F.col("bases"))))
+
+    def _scan_in_tiles(self, samples: DataFrame) -> DataFrame:
+        probes, items = (rows.withColumn("cell", F.lit(0)) for rows in (samples, self._entries))
+        return apply_in_tiles(probes, items, _tally, f"id bigint, {_TALLY}")
+
+    def _close_matches(self, samples: DataFrame) -> DataFrame:
+        """All nearest entries of the samples that have fewer mismatches than segments.
+
+        Such a match leaves some segment intact, so it lies in one of the sample's own cells.
+        """
+        n_cells = max(1, math.ceil(self._n_bases / SEGMENT_BASES / SEGMENTS_PER_CELL))
+        segments = F.regexp_extract_all("bases", F.lit(f".{{{SEGMENT_BASES}}}"), 0)
+        cells = F.transform(segments, lambda bases, at: F.pmod(F.xxhash64(at, bases), n_cells))
+        cell = F.explode(F.array_distinct(cells))
+        probes, items = (rows.withColumn("cell", cell) for rows in (samples, self._entries))
+        hits = apply_in_tiles(probes, items, _close_hits, f"id bigint, {_TALLY}, entry bigint")
+        return hits.distinct().drop("entry")
+
+    def _standings(self) -> Column:
+        """One struct per class from ``_tallies``, which lack the classes at infinite distance."""
+        standings = []
+        for class_no, (name, size) in enumerate(zip(self._classes, self._class_sizes)):
+            tally = F.expr(f"get(filter(_tallies, tally -> tally.class_no = {class_no}), 0)")
+            standings.append(
+                F.struct(
+                    F.lit(name).alias("ref_class"),
+                    tally["distance"].alias("min_distance"),
+                    F.coalesce(tally["n"], F.lit(size)).alias("n_nearest"),
+                )
+            )
+        return F.array(*standings)
+
+
+def _is_valid() -> Column:
+    return matches("bases", "[ACGT]+")
+
+
+def _comparable(samples: DataFrame) -> DataFrame:
+    return samples.where(_is_valid()).select("id", "bases")
+
+
+def _merit(standing: Column) -> Column:
+    merit = F.struct(F.coalesce(standing["min_distance"], F.lit(_INFINITE)), -standing["n_nearest"])
+    return F.struct(merit.alias("merit"), standing["ref_class"].alias("name"))
+
+
+def _attach(samples: DataFrame, partial_tallies: DataFrame) -> DataFrame:
+    """Merge the tallies of all tiles into ``_tallies``, at most one per sample and class."""
+    summed = partial_tallies.groupBy("id", "class_no", "distance").agg(F.sum("n").alias("n"))
+    nearest = top_k_per_group(summed.repartition("id"), ["id", "class_no"], ["distance"], 1)
+    tallies = F.collect_list(F.struct("class_no", "distance", "n")).alias("_tallies")
+    return samples.join(nearest.groupBy("id").agg(tallies), "id", "left")
+
+
+def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:
+    """For each sample and class, the least finite distance and the copies that have it."""
+    found, ids = [], samples["id"].to_numpy()
+    for class_no in np.unique(entries["class_no"]):
+        members = entries.filter(pc.field("class_no") == class_no)
+        copies = members["count"].to_numpy()
+        for sample, entry, distance in _nearest_entries(samples["bases"], members["bases"]):
+            sample, first = np.unique(sample, return_index=True)
+            tallies = {"distance": distance[first], "n": np.add.reduceat(copies[entry], first)}
+            found.append({"id": ids[sample], "class_no": np.full(len(sample), class_no), **tallies})
+    return concat_tables(found)
+
+
+def _close_hits(samples: pa.Table, entries: pa.Table) -> pa.Table:
+    found, n_segments = [], _lengths(samples["bases"]) // SEGMENT_BASES
+    entries = entries.rename_columns({"id": "entry", "count": "n"})
+    for sample, entry, distance in _nearest_entries(samples["bases"], entries["bases"]):
+        close = distance < n_segments[sample]
+        hits = {name: entries[name].take(entry[close]) for name in ("class_no", "n", "entry")}
+        found.append({"id": samples["id"].take(sample[close]), "distance": distance[close], **hits})
+    return concat_tables(found)
+
+
+def _nearest_entries(
+    samples: pa.ChunkedArray, entries: pa.ChunkedArray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sample row, entry row and distance of every sample's nearest entries, block by block."""
+    lengths, reach = _lengths(samples), _lengths(entries)
+    widths = -(-lengths // 64)
+    for width in np.unique(widths[widths > 0]):
+        rows = np.flatnonzero(widths == width)
+        columns = np.flatnonzero(reach >= lengths[rows].min())
+        if not len(columns):
+            continue
+        high, low, used = _bit_planes(samples.take(rows), width)[..., None]
+        entry_high, entry_low, _ = _bit_planes(entries.take(columns), width)
+        step = max(1, BLOCK_PAIRS // len(columns))
+        for block in (slice(start, start + step) for start in range(0, len(rows), step)):
+            distance = (reach[columns] < lengths[rows[block], None]) * np.int32(_INFINITE)
+            for at in range(width):
+                differs = (high[at, block] ^ entry_high[at]) | (low[at, block] ^ entry_low[at])
+                distance += np.bitwise_count(differs & used[at, block])
+            least = distance.min(axis=1, initial=_INFINITE - 1)
+            row, column = np.nonzero(distance == least[:, None])
+            if len(row):
+                yield rows[block][row], columns[column], least[row]
+
+
+def _lengths(bases: pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(bases).fill_null(0).to_numpy()
+
+
+def _bit_planes(bases: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The leading bases as 64-bit words, indexed by plane, word and sequence.
+
+    Two bits of the ASCII codes tell A, C, G and T apart, and a third tells them from padding.
+    """
+    codes = np.array(bases.to_pylist(), f"S{64 * width}").view(np.uint8).reshape(len(bases), -1)
+    planes = np.packbits([codes & bit for bit in (0x04, 0x02, 0x40)], axis=2)
+    return np.ascontiguousarray(planes.view(np.uint64).transpose(0, 2, 1))

@@ -1,0 +1,233 @@
+"""Nearest neighbours by Euclidean distance among sparse, non-negative vectors such as TF-IDF.
+
+Queries are ``(id, indices, weights)`` and documents are ``(id, name, indices, weights)``, each
+with a unique bigint ``id``. Distances are compared at six decimals, and the greater name is nearer
+in a tie.
+
+A vector's *head* is its few heaviest words. Both searches start with the documents whose head
+shares a word with the query's, and with the shortest documents, which can be nearest without
+sharing anything. The exact search then bounds the distance to all the others from below and
+visits only those that the bound cannot rule out.
+"""
+
+import logging
+import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillwort.operators.ranking import top_k_per_group
+from quillwort.plans.batches import SparseRows, concat_ranges, concat_tables, rank_in_runs
+from quillwort.plans.tiles import apply_in_tiles
+from quillwort.plans.workspace import materialize, materialize_and_measure
+
+log = logging.getLogger(__name__)
+
+DECIMALS = 6
+HEAD_WORDS = 3
+DOCUMENTS_PER_CELL = 256
+CHAMPIONS_PER_NEIGHBOUR = 6
+AUDIT_QUERIES = 256
+BLOCK_PAIRS = 1 << 20
+# A word goes through the dense product if it takes part in this share of a tile's pairs.
+DENSE_WORD_SHARE = 0.002
+
+_SLACK = 2 * 10.0**-DECIMALS
+_VECTOR = ("id", "indices", "weights")
+_FOUND = "query bigint, id bigint, name string, distance double"
+
+
+class SparseIndex:
+    """Documents prepared for the search of each query's ``k`` nearest.
+
+    Results are ``(query, id, name, distance, rank_no)``.
+    """
+
+    def __init__(self, documents: DataFrame, k: int):
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
+        self._k = k
+        # Of any number of equal vectors only k can be neighbours, and one more the query itself.
+        equal = [F.xxhash64("indices", "weights"), "indices", "weights"]
+        thinned = top_k_per_group(documents, equal, [F.desc("name"), "id"], k + 1).drop("rank_no")
+        self._documents, seen = materialize_and_measure(_with_heads(thinned), n=F.count("*"))
+        self._n_cells = max(1, math.ceil(seen["n"] * HEAD_WORDS / DOCUMENTS_PER_CELL))
+
+    def search(self, queries: DataFrame, exclude_self: bool = False) -> DataFrame:
+        """The exact neighbours; ``exclude_self`` skips the document with the query's own id."""
+        return self._exact(materialize(_with_heads(queries)), exclude_self)
+
+    def search_approximately(
+        self, queries: DataFrame, ratio: float = 1.02, target: float = 0.95
+    ) -> DataFrame:
+        """Neighbours from lists of bounded length, so that the work per query does not grow.
+
+        A sample of the queries is also searched exactly. If less than the ``target`` share of its
+        rows is within ``ratio`` of the true distance at that rank, the data does not suit the
+        lists and the exact search answers all queries instead.
+        """
+        queries = materialize(_with_heads(queries))
+        found = materialize(self._rank(self._among_champions(queries)))
+        sample = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(AUDIT_QUERIES))
+        exact = self._exact(sample, False).selectExpr("query", "rank_no", "distance AS least")
+        good = (F.col("distance") <= F.col("least") * ratio).eqNullSafe(True).cast("double")
+        (share,) = exact.join(found, ["query", "rank_no"], "left").agg(F.avg(good)).first()
+        log.info("share of audited neighbours within %s of the true distance: %s", ratio, share)
+        return found if share is None or share >= target else self._exact(queries, False)
+
+    def _exact(self, queries: DataFrame, exclude_self: bool) -> DataFrame:
+        near = materialize(self._rank(self._sharing_a_head_word(queries, exclude_self)))
+        # A query with fewer than k so far has met all documents, as the shortest k + 1.
+        radii = near.where(F.col("rank_no") == self._k).selectExpr("query id", "distance radius")
+        others = self._within_radius(materialize(queries.join(radii, "id")), exclude_self)
+        return self._rank(near.drop("rank_no").unionByName(others))
+
+    def _sharing_a_head_word(self, queries: DataFrame, exclude_self: bool) -> DataFrame:
+        cells = f"array_distinct(transform(head, entry -> pmod(entry.word, {self._n_cells})))"
+        shortest = self._documents.orderBy("square", "id").limit(self._k + 1)
+        items = self._documents.withColumn("cell", F.expr(f"explode({cells})"))
+        probes = queries.withColumn("cell", F.expr(f"explode(array_append({cells}, -1))"))
+        return self._meet(probes, items.union(shortest.withColumn("cell", F.lit(-1))), exclude_self)
+
+    def _within_radius(self, queries: DataFrame, exclude_self: bool) -> DataFrame:
+        """Meet each query with the classes of documents that may lie within its ``radius``.
+
+        Where two heads share no word, each faces weights no greater than the other vector's
+        heaviest outside its head. Those have a norm of at most ``floor``, so the distance along a
+        head is at least its norm, the ``peak``, minus the other's floor. Documents are classed by
+        both on a logarithmic scale, which makes for a few hundred classes at most.
+        """
+        items = self._documents.withColumn("cell", F.expr(f"{_band('peak')} * 32 + {_band('floor')}"))
+        classes = items.groupBy("cell").agg(F.min("peak").alias("peak"), F.max("floor").alias("floor"))
+        bound = "hypot(greatest(peak - class.floor, 0), greatest(class.peak - floor, 0))"
+        probes = queries.withColumn("classes", classes.select(F.collect_list(F.struct("*"))).scalar())
+        in_reach = F.expr(f"filter(classes, class -> {bound} <= radius + {_SLACK}).cell")
+        return self._meet(probes.withColumn("cell", F.explode(in_reach)), items, exclude_self)
+
+    def _among_champions(self, queries: DataFrame) -> DataFrame:
+        """Meet each query with the best documents for every set of up to two of its head words.
+
+        Among documents with about the same weight on some shared words, the nearest are those
+        with the least weight elsewhere. Only these champions are listed.
+        """
+        subsets = [s for size in range(3) for s in combinations(range(HEAD_WORDS), size)]
+        parts = [f"array_compact(array({', '.join(f'get(head, {at})' for at in s)}))" for s in subsets]
+        part = F.expr(f"explode(array_distinct(array({', '.join(parts)})))")
+        key = F.expr("xxhash64(sort_array(part.word))")
+        cell = F.pmod(key, 2 * self._n_cells)
+
+        listed = self._documents.withColumn("part", part).withColumn("shared", F.expr(_norm("part")))
+        lists = [key, F.expr(_band("shared"))]
+        elsewhere = F.expr("square - shared * shared")
+        champions = top_k_per_group(listed, lists, [elsewhere, "id"], CHAMPIONS_PER_NEIGHBOUR * self._k)
+        items = materialize(champions.select(cell.alias("cell"), "name", *_VECTOR))
+        return self._meet(queries.withColumn("part", part).withColumn("cell", cell), items, False)
+
+    def _meet(self, probes: DataFrame, items: DataFrame, exclude_self: bool) -> DataFrame:
+        radius = F.col("radius") if "radius" in probes.columns else F.lit(math.inf)
+        return apply_in_tiles(
+            probes.select("cell", radius.alias("radius"), *_VECTOR),
+            items.select("cell", "name", *_VECTOR),
+            partial(_nearest_in_tile, k=self._k, exclude_self=exclude_self),
+            _FOUND,
+        )
+
+    def _rank(self, found: DataFrame) -> DataFrame:
+        once = found.repartition("query").groupBy("query", "id", "name")
+        distances = once.agg(F.min("distance").alias("distance"))
+        return top_k_per_group(distances, ["query"], ["distance", F.desc("name"), "id"], self._k)
+
+
+def majority_vote(neighbours: DataFrame, label: str) -> DataFrame:
+    """Each ``query``'s most frequent ``label`` and its ``votes``; the nearest voter breaks a tie."""
+    tallies = neighbours.groupBy("query", label).agg(
+        F.count("*").cast("int").alias("votes"), F.min("rank_no").alias("nearest")
+    )
+    winners = top_k_per_group(tallies, ["query"], [F.desc("votes"), "nearest"], 1)
+    return winners.select("query", label, "votes")
+
+
+def _with_heads(vectors: DataFrame) -> DataFrame:
+    entries = "zip_with(weights, indices, (weight, word) -> named_struct('weight', weight, 'word', word))"
+    heaviest = F.expr(f"slice(sort_array({entries}, false), 1, {HEAD_WORDS + 1})")
+    return vectors.withColumn("heaviest", heaviest).selectExpr(
+        "* EXCEPT (heaviest)",
+        f"slice(heaviest, 1, {HEAD_WORDS}) AS head",
+        f"{_norm(f'slice(heaviest, 1, {HEAD_WORDS})')} AS peak",
+        f"sqrt({HEAD_WORDS}) * coalesce(get(heaviest, {HEAD_WORDS}).weight, 0) AS floor",
+        "aggregate(weights, 0D, (total, weight) -> total + weight * weight) AS square",
+    )
+
+
+def _norm(entries: str) -> str:
+    return f"sqrt(aggregate({entries}, 0D, (total, entry) -> total + entry.weight * entry.weight))"
+
+
+def _band(norm: str) -> str:
+    """Number the norms from 1/16 to 16 in steps of a factor of 1.5, from 0 to 14."""
+    return f"floor(log(1.5, 16 * least(greatest({norm}, 0.0625), 16)))"
+
+
+def _nearest_in_tile(queries: pa.Table, documents: pa.Table, k: int, exclude_self: bool) -> pa.Table:
+    queries, documents = (
+        side.take(np.unique(side["id"], return_index=True)[1]) for side in (queries, documents)
+    )
+    documents = documents.sort_by([("name", "descending"), ("id", "ascending")])
+    query_ids, ids, radii = (c.to_numpy() for c in (queries["id"], documents["id"], queries["radius"]))
+    left, right = (SparseRows.from_lists(s["indices"], s["weights"]) for s in (queries, documents))
+    found, depth = [], min(k + exclude_self, len(ids))
+    for block, squares in _squared_distances(left, right):
+        reach = radii[block]
+        if np.isinf(reach).any():
+            reach = np.sqrt(np.partition(squares, depth - 1, axis=1)[:, depth - 1].clip(0))
+        row, column = np.nonzero(squares <= (reach[:, None] + _SLACK) ** 2)
+        if exclude_self:
+            other = query_ids[block][row] != ids[column]
+            row, column = row[other], column[other]
+        distance = np.sqrt(squares[row, column].clip(0)).round(DECIMALS)
+        best = np.lexsort((distance, row))[rank_in_runs(row) < k]
+        found.append(
+            {
+                "query": query_ids[block][row[best]],
+                "id": ids[column[best]],
+                "name": documents["name"].take(column[best]),
+                "distance": distance[best],
+            }
+        )
+    return concat_tables(found)
+
+
+def _squared_distances(left: SparseRows, right: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
+    """Blocks of left rows against all right rows: common words by BLAS, rare ones by postings."""
+    n_words = max(left.column.max(initial=0), right.column.max(initial=0)) + 1
+    in_left, in_right = (np.bincount(side.column, minlength=n_words) for side in (left, right))
+    is_dense = in_left * in_right > max(DENSE_WORD_SHARE * left.n_rows * right.n_rows, right.n_rows)
+    dense_left, dense_right = (_dense_columns(side, is_dense) for side in (left, right))
+    left_squares, right_squares = (side.row_sums(side.value**2) for side in (left, right))
+    postings = np.argsort(right.column, kind="stable")
+    first_posting, n_postings = np.cumsum(in_right) - in_right, np.where(is_dense, 0, in_right)
+
+    step = max(1, BLOCK_PAIRS // right.n_rows)
+    for start in range(0, left.n_rows, step):
+        block = slice(start, start + step)
+        entries = slice(*np.searchsorted(left.row, [start, start + step]))
+        sizes = n_postings[left.column[entries]]
+        met = postings[concat_ranges(first_posting[left.column[entries]], sizes)]
+        dots = dense_left[block] @ dense_right.T
+        cells = np.repeat(left.row[entries] - start, sizes) * right.n_rows + right.row[met]
+        np.add.at(dots.reshape(-1), cells, np.repeat(left.value[entries], sizes) * right.value[met])
+        dots *= -2
+        dots += right_squares
+        dots += left_squares[block, None]
+        yield block, dots
+
+
+def _dense_columns(matrix: SparseRows, chosen: np.ndarray) -> np.ndarray:
+    dense, kept = np.zeros((matrix.n_rows, chosen.sum())), chosen[matrix.column]
+    dense[matrix.row[kept], (np.cumsum(chosen) - 1)[matrix.column[kept]]] = matrix.value[kept]
+    return dense

@@ -1,0 +1,40 @@
+"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quillwort.plans.sizing import estimated_bytes, shuffle_partitions
+
+BROADCAST_BYTES = 10 << 20
+HOT_KEY_ROWS = 200_000
+MAX_HOT_KEYS = 1000
+SKEW_PROBE_FRACTION = 0.01
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a ``lookup`` that has few rows per key.
+
+    A lookup of checked small size is broadcast. Otherwise the rows of each hot key, null
+    included, are salted over all shuffle partitions and its lookup rows are copied to each.
+    Which keys count as hot affects only the balance, never the result.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup join cannot be {how!r}")
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), key, how)
+    key_hash = F.xxhash64(F.col(key).try_cast(facts.schema[key].dataType))
+    hot_hashes = _hot_values(facts, key_hash)
+    if not hot_hashes:
+        return facts.join(lookup, key, how)
+
+    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(facts.sparkSession)).otherwise(1)
+    # The partition id separates even identical rows, and is the same when a task is retried.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_values(facts: DataFrame, value: Column) -> list[int]:
+    counts = facts.sample(SKEW_PROBE_FRACTION, seed=0).groupBy(value).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SKEW_PROBE_FRACTION)
+    return [row[0] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
