@@ -11,7 +11,7 @@ def words(text: Column | str) -> Column:
 
     Other characters go first, because some of them would lower-case into ASCII letters.
     """
-    letters = F.lower(F.regexp_replace(text, "[^A-Za-z ]+", " "))
+    letters = F.lower(F.regexp_replace(text, r"\P{Alpha}+", " "))
     return F.array_remove(F.split(letters, " "), "")
 
 
@@ -49,7 +49,7 @@ def field(text: Column | str, separator: str, index: int) -> Column:
 
 def is_number(text: Column | str) -> Column:
     """Whether the text is a plain decimal number, apart from spaces around it."""
-    return matches(text, " *-?[0-9]+(?:[.][0-9]+)? *")
+    return matches(text, r" *-?\d+(?:[.]\d+)? *")
 
 
 def relative_frequencies(tokens: Column | str) -> Column:

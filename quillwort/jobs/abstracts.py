@@ -11,8 +11,12 @@ from quillwort.functions.text import relative_frequencies, words
 from quillwort.jobs.corpora import corpus_lines, documents
 from quillwort.models.tfidf import DICTIONARY_SIZE, TfidfModel
 from quillwort.operators.cooccurrence import top_partners
+from quillwort.operators.neighbours.documents import (
+    majority_vote,
+    nearest_documents,
+    nearly_nearest_documents,
+)
 from quillwort.operators.ranking import top_k
-from quillwort.operators.sparse_neighbours import SparseIndex, majority_vote
 from quillwort.plans.workspace import materialize, new_folder, store
 from quillwort.sources.tables import Source, read_table
 
@@ -68,16 +72,15 @@ def abstract_knn_search(
     spark: SparkSession, source: Source, *, k: int = 10, texts: DataFrame | None = None
 ) -> DataFrame:
     """The ``k`` nearest abstracts to each query, or to each of ``texts (query_id, text)``."""
-    index, queries = _index_and_queries(spark, source, k, texts)
-    return index.search(queries).selectExpr("query query_id", "rank_no", "name doc_id", "distance")
+    found = nearest_documents(*_query_and_abstract_vectors(spark, source, texts), k)
+    return found.selectExpr("query AS query_id", "rank_no", "name AS doc_id", "distance")
 
 
 def abstract_knn_search_approx(
     spark: SparkSession, source: Source, *, k: int = 10, texts: DataFrame | None = None
 ) -> DataFrame:
     """Nearly the ``k`` nearest abstracts to each query, at a bounded cost per query."""
-    index, queries = _index_and_queries(spark, source, k, texts)
-    found = index.search_approximately(queries)
+    found = nearly_nearest_documents(*_query_and_abstract_vectors(spark, source, texts), k)
     return found.selectExpr("query AS query_id", "rank_no", "id AS doc_line_id", "distance")
 
 
@@ -85,8 +88,8 @@ def abstract_knn_classify(
     spark: SparkSession, source: Source, *, k: int = 10, texts: DataFrame | None = None
 ) -> DataFrame:
     """Label each query, or each of ``texts (query_id, text)``, by its ``k`` nearest abstracts."""
-    index, queries = _index_and_queries(spark, source, k, texts)
-    voters = index.search(queries).withColumn("category", _category("name"))
+    found = nearest_documents(*_query_and_abstract_vectors(spark, source, texts), k)
+    voters = found.withColumn("category", _category("name"))
     return majority_vote(voters, "category").withColumnRenamed("query", "query_id")
 
 
@@ -94,7 +97,7 @@ def abstract_knn_leave_one_out(spark: SparkSession, source: Source, *, k: int =
     """Label each abstract from all the others, and count the outcomes as a confusion table."""
     abstracts = _abstracts(spark, source).toDF("id", "name", "words")
     vectors = materialize(TfidfModel.fit(abstracts).vectors(abstracts))
-    voters = SparseIndex(vectors, k).search(vectors.drop("name"), exclude_self=True)
+    voters = nearest_documents(vectors, vectors, k, skip_self=True)
     predictions = majority_vote(voters.withColumn("predicted", _category("name")), "predicted")
     truth = vectors.select(F.col("id").alias("query"), _category("name").alias("category"))
     outcomes = truth.join(predictions, "query").groupBy("category", "predicted")
@@ -114,12 +117,12 @@ def _queries(spark: SparkSession, source: Source, texts: DataFrame | None = None
     return texts.select(F.col("query_id").cast("bigint").alias("id"), words(text).alias("words"))
 
 
-def _index_and_queries(
-    spark: SparkSession, source: Source, k: int, texts: DataFrame | None
-) -> tuple[SparseIndex, DataFrame]:
+def _query_and_abstract_vectors(
+    spark: SparkSession, source: Source, texts: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     abstracts = _abstracts(spark, source).toDF("id", "name", "words")
     model = TfidfModel.fit(abstracts)
-    return SparseIndex(model.vectors(abstracts), k), model.vectors(_queries(spark, source, texts))
+    return model.vectors(_queries(spark, source, texts)), model.vectors(abstracts)
 
 
 def _category(doc_id: str) -> Column:

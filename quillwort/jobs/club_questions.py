@@ -1,7 +1,7 @@
 """The twelve standing questions about a wildflower club's sightings.
 
 Tables are linked by name. Names match exactly, and a null name matches nothing. Sightings are
-reduced to counts or distinct rows before they are joined, so a popular location is no hot key.
+either reduced before a join or salted in it, so a popular location overloads no task.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quillwort.functions.numeric import rounded_ratio
 from quillwort.operators.ranges import best_ranges
-from quillwort.operators.relational import distinct_values, divide
-from quillwort.plans.joins import lookup_join
+from quillwort.operators.relational import distinct_values, divide, matching
+from quillwort.plans.skew import lookup_join
 from quillwort.sources.tables import Source, read_table
 
 
@@ -85,8 +85,7 @@ def people_never_at_tower(
 ) -> DataFrame:
     """The members without a sighting at any location of one class."""
     towers = read_table(spark, source, "features").where(F.col("loc_class") == loc_class)
-    visits = read_table(spark, source, "sightings").select("person", "loc_name")
-    at_tower = lookup_join(visits, towers.select("loc_name"), "loc_name", "left_semi")
+    at_tower = matching(read_table(spark, source, "sightings"), towers, "loc_name")
     people = read_table(spark, source, "people")
     never = lookup_join(people, distinct_values(at_tower, "person"), "person", "left_anti")
     return never.select("person_id", "person")

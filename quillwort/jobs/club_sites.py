@@ -7,8 +7,8 @@ counts as a visit.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillwort.operators.relational import distinct_values, divide
-from quillwort.plans.joins import lookup_join
+from quillwort.operators.relational import distinct_values, divide, matching
+from quillwort.plans.skew import lookup_join, with_true_size
 from quillwort.sources.tables import Source, read_table
 
 
@@ -33,7 +33,7 @@ def visitors_of_flower_sites(
 ) -> DataFrame:
     """Who has been to any site of one flower."""
     sightings = read_table(spark, source, "sightings")
-    visits = lookup_join(sightings, _sites(sightings, flower), "loc_name", "left_semi")
+    visits = matching(sightings, sightings.where(F.col("comname") == flower), "loc_name")
     return distinct_values(visits, "person")
 
 
@@ -43,7 +43,7 @@ def visitors_of_all_flower_sites(
     """Who has been to every site of one flower that is a known location."""
     sightings = read_table(spark, source, "sightings")
     locations = read_table(spark, source, "features").select("loc_name")
-    known_sites = locations.join(_sites(sightings, flower), "loc_name", "left_semi")
+    known_sites = matching(locations, sightings.where(F.col("comname") == flower), "loc_name")
     return divide(distinct_values(sightings, "person"), sightings, known_sites, "person")
 
 
@@ -54,7 +54,7 @@ def observers_avoiding_genus_sites(
     sightings = read_table(spark, source, "sightings")
     flowers = read_table(spark, source, "flowers").where(F.col("genus") == genus)
     of_genus = lookup_join(sightings, flowers.select("comname"), "comname", "left_semi")
-    sites = distinct_values(of_genus, "loc_name").withColumn("is_site", F.lit(True))
+    sites = with_true_size(distinct_values(of_genus, "loc_name")).withColumn("is_site", F.lit(True))
     return (
         lookup_join(sightings.where("person IS NOT NULL"), sites, "loc_name", "left")
         .groupBy("person")
@@ -62,7 +62,3 @@ def observers_avoiding_genus_sites(
         .where("n_visits = 0")
         .select("person")
     )
-
-
-def _sites(sightings: DataFrame, flower: str) -> DataFrame:
-    return distinct_values(sightings.where(F.col("comname") == flower), "loc_name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quillwort.operators.ranges import interval_totals
 from quillwort.operators.relational import compare_bags
-from quillwort.plans.joins import lookup_join
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.numbering import number_rows
 from quillwort.plans.workspace import new_folder
 from quillwort.sources.reports import write_text

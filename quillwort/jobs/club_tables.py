@@ -2,17 +2,16 @@
 
 import logging
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.jobs.club_questions import QUESTIONS
-from quillwort.operators.constraints import rejected_rows, rows_to_load
+from quillwort.operators.constraints import LOADED, check_constraints
 from quillwort.operators.mutation import delete_matching, update_from, update_where
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import new_folder, store
+from quillwort.plans.workspace import new_folder, unique_name
 from quillwort.sources.catalog import Database
 from quillwort.sources.reports import write_text
 from quillwort.sources.tables import SCHEMAS, Source, read_table
@@ -32,28 +31,18 @@ STATUS_COLUMNS = (
 )
 
 
-class _Load(NamedTuple):
-    loaded: DataFrame
-    quarantined: DataFrame
-
-
 def club_tables_load(
     spark: SparkSession, source: Source, *, output: str | None = None, database: str = "club"
 ) -> DataFrame:
     """Load the four keyed tables afresh and count the rows of each outcome.
 
-    Rows with a null key, overlong text or a key that is already taken are set aside under
-    ``<output>/quarantine``.
+    Rows with a null key, overlong text or a key that is already taken are quarantined, each under
+    its outcome, next to the loaded rows in ``<output>/<table>``.
     """
-    loads = _load_club(Database(spark, database, output or new_folder(spark, database)), source)
-    outcomes = [
-        load.quarantined.select("outcome", "n_rows")
-        .union(load.loaded.selectExpr("'loaded'", "1"))
-        .withColumn("table_name", F.lit(name))
-        for name, load in loads.items()
-    ]
-    by_outcome = reduce(DataFrame.union, outcomes).groupBy("table_name", "outcome")
-    return by_outcome.agg(F.sum("n_rows").alias("n_rows"))
+    checked = _load_club(Database(spark, database, output or new_folder(spark, database)), source)
+    outcomes = [rows.select(F.lit(name), "outcome") for name, rows in checked.items()]
+    all_rows = reduce(DataFrame.union, outcomes).toDF("table_name", "outcome")
+    return all_rows.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
 def club_questions_report(
@@ -65,7 +54,7 @@ def club_questions_report(
     view named after its question.
     """
     club = Database(spark, database, output or new_folder(spark, database))
-    tables = {name: load.loaded for name, load in _load_club(club, source).items()}
+    tables = {name: spark.table(f"{database}.{name}") for name in _load_club(club, source)}
 
     def write_answer(number: int) -> tuple[int, str, int]:
         question = QUESTIONS[number - 1]
@@ -129,15 +118,18 @@ def sightings_delete_where(
     return table.read()
 
 
-def _load_club(club: Database, source: Source) -> dict[str, _Load]:
-    def load(name: str) -> _Load:
-        rows = read_table(club.spark, source, name)
+def _load_club(club: Database, source: Source) -> dict[str, DataFrame]:
+    """Fill the tables; returns the stored rows of each, loaded or not, with their ``outcome``."""
+
+    def load(name: str) -> DataFrame:
         columns = SCHEMAS[name].replace(" string", f" varchar({MAX_TEXT_LENGTH})")
         table = club.create_table(name, columns)
-        table.insert(rows_to_load(rows, KEYS[name], MAX_TEXT_LENGTH))
-        rejected = rejected_rows(rows, table.read(), KEYS[name], MAX_TEXT_LENGTH)
-        return _Load(table.read(), store(rejected, f"{club.folder}/quarantine/{name}"))
+        rows, path = read_table(club.spark, source, name), f"{table.folder}/{unique_name('load')}"
+        # One write serves the table and its quarantine, a folder for each outcome.
+        check_constraints(rows, KEYS[name], MAX_TEXT_LENGTH).write.parquet(path, partitionBy="outcome")
+        table.publish(f"{path}/outcome={LOADED}")
+        return club.spark.read.schema(f"{SCHEMAS[name]}, outcome string").parquet(path)
 
-    loads = dict(zip(KEYS, map_concurrently(club.spark, load, KEYS)))
+    checked = dict(zip(KEYS, map_concurrently(club.spark, load, KEYS)))
     log.info("tables in %s: %s", club.name, ", ".join(club.table_names()))
-    return loads
+    return checked

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quillwort.functions.numeric import binomial_log_pmf
 from quillwort.models.mixture import fit_binomial_mixtures
-from quillwort.plans.joins import lookup_join
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import store
 from quillwort.sources.tables import Source, read_table
 

@@ -9,8 +9,8 @@ these options:
 - any field of :class:`quillwort.models.networks.training.Settings`, such as ``hidden``, ``rate``,
   ``batch_size``, ``steps`` and ``seed``.
 
-A compact run takes a fixed number of steps and grows its batches with the table, so that more
-data makes for more parallel work and not for a longer chain of jobs.
+A compact run takes a fixed number of steps, and grows its batches until it draws at least as many
+lines as the table has. More data thus makes for more parallel work, not a longer chain of jobs.
 """
 
 import logging
@@ -31,7 +31,7 @@ from quillwort.models.networks.network import Network
 from quillwort.models.networks.training import FULL_SIZE, Step, Training, new_network, train
 from quillwort.operators.sampling import Population
 from quillwort.plans.concurrency import map_concurrently
-from quillwort.plans.sizing import local_rows, spread
+from quillwort.plans.sizing import local_rows
 from quillwort.plans.workspace import new_folder, store
 from quillwort.sources.filesystem import Folder
 from quillwort.sources.tables import Source
@@ -44,7 +44,6 @@ COMPACT = {
     "skip_rnn": {"hidden": 48, "rate": 0.1, "steps": 120},
     "lstm": {"hidden": 32, "rate": 0.02, "steps": 80},
 }
-COMPACT_PASSES = 2
 AVERAGED_STEPS = 10
 LOGGED_STEPS = 20
 
@@ -116,8 +115,7 @@ def journal_rnn_scoring(
     spark: SparkSession, source: Source, *, network: Network | None = None
 ) -> DataFrame:
     """Score every usable line with a given network, by default a fixed 16-unit recurrent one."""
-    lines = spread(usable_lines(spark, source), "line_id")
-    scored = (network or _trigonometric_network()).classify(lines)
+    scored = (network or _trigonometric_network()).classify(usable_lines(spark, source))
     return scored.select(*_PREDICTION, cross_entropy("logits", "label").alias("loss"))
 
 
@@ -138,7 +136,7 @@ def _train(
         settings = FULL_SIZE[body]
         if not full_size:
             settings = replace(settings, **COMPACT[body])
-            covering = math.ceil(COMPACT_PASSES * population.size / settings.steps)
+            covering = math.ceil(population.size / settings.steps)
             settings = replace(settings, batch_size=max(settings.batch_size, covering))
         settings = replace(settings, **changes)
         training = train(new_network(settings, positions, len(LABELS)), population, settings)
@@ -155,7 +153,7 @@ def _train_and_classify(
     spark: SparkSession, source: Source, body: str, options: dict[str, Any]
 ) -> DataFrame:
     (training,) = _train(spark, source, [body], **options)
-    unseen = spread(usable_lines(spark, source).where("folder = 'test'"), "line_id")
+    unseen = usable_lines(spark, source).where("folder = 'test'")
     return training.network.classify(unseen).select(*_PREDICTION)
 
 

@@ -6,7 +6,7 @@ Points whose vector is not exactly 100 finite numbers are ignored.
 from pyspark.sql import DataFrame, SparkSession
 
 from quillwort.functions.arrays import is_finite_vector
-from quillwort.operators.outliers import OutlierSearch
+from quillwort.operators.neighbours.outliers import OutlierSearch
 from quillwort.sources.tables import Source, read_table
 
 DIMENSIONS = 100

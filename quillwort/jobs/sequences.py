@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillwort.operators.sequences import Panel
+from quillwort.operators.neighbours.sequences import Panel
 from quillwort.plans.sizing import spread
 from quillwort.plans.workspace import materialize_and_measure, new_folder
 from quillwort.sources.filesystem import Folder

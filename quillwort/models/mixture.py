@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillwort.plans.batches import to_matrix
-from quillwort.plans.joins import lookup_join
-from quillwort.plans.workspace import materialize, materialize_and_measure, new_folder, store
+from quillwort.plans.skew import lookup_join
+from quillwort.plans.workspace import materialize, materialize_and_count, new_folder, store
 
 OUTCOMES_PER_SHARD = 200_000
 
@@ -37,10 +37,9 @@ def fit_binomial_mixtures(
     state = np.log([[rate, 1 - rate] for rate in start])
     histogram = materialize(trials.groupBy("group", "successes", "failures").count())
     shards = F.ceil(F.count("*") / OUTCOMES_PER_SHARD).alias("shards")
-    large, seen = materialize_and_measure(
+    large, n_large = materialize_and_count(
         histogram.groupBy("group").agg(shards).where("shards > 1"),
         new_folder(trials.sparkSession, "groups"),
-        n=F.count("*"),
     )
     small = lookup_join(histogram, large, "group", "left_anti").groupBy("group")
 
@@ -52,7 +51,7 @@ def fit_binomial_mixtures(
         return pa.concat_tables(steps).combine_chunks()
 
     fits = [small.applyInArrow(fit_whole, _RATES)]
-    if seen["n"]:
+    if n_large:
         fits += _fit_in_shards(lookup_join(histogram, large, "group"), large, state, iterations)
     return reduce(DataFrame.union, fits).drop("state")
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from quillwort.functions.arrays import argmax, softmax
 from quillwort.functions.characters import BLANK, code_bytes
 from quillwort.models.networks.layers import Parameters, forward
+from quillwort.operators.relational import distinct_values
 from quillwort.plans.batches import concat_ranges, to_lists, to_matrix
-from quillwort.plans.sizing import local_rows
+from quillwort.plans.sizing import local_rows, shuffle_partitions
+from quillwort.plans.skew import lookup_join
+from quillwort.plans.workspace import store
 
 MAX_PARAMETERS = 100_000_000
 # Lines go through a network in chunks of about this many activations per layer.
@@ -35,7 +38,11 @@ class Network:
             raise ValueError(f"a network of over {MAX_PARAMETERS} parameters cannot be broadcast")
 
     def classify(self, lines: DataFrame) -> DataFrame:
-        """Add the ``logits``, ``probabilities`` and likeliest class, ``predicted``, of each ``text``."""
+        """Add the ``logits``, ``probabilities`` and likeliest class, ``predicted``, of ``text``.
+
+        Each distinct text is scored once. That is cheap next to the network, and it gives equal
+        texts equal results to the last bit, which matrix products of varying shape do not.
+        """
         body, positions = self.body, self.positions
         shared = lines.sparkSession.sparkContext.broadcast(self.parameters)
 
@@ -47,11 +54,14 @@ class Network:
                 logits[rows], _ = forward(body, parameters, matrix)
             return to_lists(logits.ravel(), np.full(*logits.shape))
 
-        return (
-            lines.withColumn("logits", logits_of(code_bytes("text"), F.length("text")))
+        scores = (
+            distinct_values(lines, "text")
+            .repartition(shuffle_partitions(lines.sparkSession), "text")
+            .withColumn("logits", logits_of(code_bytes("text"), F.length("text")))
             .withColumn("probabilities", softmax("logits"))
             .withColumn("predicted", argmax("probabilities"))
         )
+        return lookup_join(lines, store(scores), "text", "left")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row for each row of each parameter matrix."""

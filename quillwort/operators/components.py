@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.plans.joins import lookup_join
-from quillwort.plans.workspace import materialize_and_measure, new_folder, store
+from quillwort.plans.skew import lookup_join
+from quillwort.plans.workspace import materialize_and_count, new_folder, store
 
 # Once contraction has left this few links, one task finishes them sooner than more passes would.
 FINAL_LINKS = 500_000
@@ -25,10 +25,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links, merges = edges.selectExpr("src AS a", "dst AS b").where("a != b"), []
     while True:
         merges.append(store(_choose_leaders(links, seed=len(merges))))
-        links, left = materialize_and_measure(
-            _contract(links, merges[-1]), new_folder(nodes.sparkSession, "links"), n=F.count("*")
-        )
-        if left["n"] <= FINAL_LINKS:
+        path = new_folder(nodes.sparkSession, "links")
+        links, n_links = materialize_and_count(_contract(links, merges[-1]), path)
+        if n_links <= FINAL_LINKS:
             break
 
     roots = links.groupBy().applyInArrow(_finish, "id bigint, leader bigint")

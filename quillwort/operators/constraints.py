@@ -2,43 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwort.plans.skew import flag_first_per_key
 
-def rows_to_load(rows: DataFrame, key: Sequence[str], max_length: int) -> DataFrame:
-    """One row per key, from the rows with a whole key and no text over ``max_length``.
-
-    Among rows that share a key the least by the other columns wins, with nulls last.
-    """
-    others = [name for name in rows.columns if name not in key]
-    valid = rows.where(_fault(rows, key, max_length).isNull())
-    if not others:
-        return valid.distinct()
-    if len(others) == 1:
-        return valid.groupBy(*key).agg(F.min(*others).alias(*others)).select(*rows.columns)
-    nulls_last = F.struct(*(part for name in others for part in (F.isnull(name), F.col(name))))
-    least = valid.groupBy(*key).agg(F.min_by(F.struct(*others), nulls_last).alias("_least"))
-    return least.select(*key, "_least.*").select(*rows.columns)
+LOADED = "loaded"
 
 
-def rejected_rows(
-    rows: DataFrame, loaded: DataFrame, key: Sequence[str], max_length: int
-) -> DataFrame:
-    """What is left of ``rows`` without ``loaded``: each distinct row, ``n_rows`` and ``outcome``.
+def check_constraints(rows: DataFrame, key: Sequence[str], max_length: int) -> DataFrame:
+    """Give each row one ``outcome``: ``null_key``, ``too_long``, ``duplicate_key`` or ``loaded``.
 
-    The outcome is ``null_key``, ``too_long`` or ``duplicate_key``. Subtracting by counts, rather
-    than ranking within each key, keeps the copies of a hot key out of any one task.
+    Of the valid rows that share a key, the least by the other columns is loaded, nulls last.
     """
-    signed = rows.withColumn("n_rows", F.lit(1)).unionByName(loaded.withColumn("n_rows", F.lit(-1)))
-    left_over = signed.groupBy(*rows.columns).agg(F.sum("n_rows").alias("n_rows"))
-    outcome = F.coalesce(_fault(rows, key, max_length), F.lit("duplicate_key"))
-    return left_over.where("n_rows > 0").withColumn("outcome", outcome)
-
-
-def _fault(rows: DataFrame, key: Sequence[str], max_length: int) -> Column:
     null_key = " OR ".join(f"`{name}` IS NULL" for name in key)
     too_long = " OR ".join(
         f"length(`{name}`) > {max_length}" for name, kind in rows.dtypes if kind == "string"
     )
-    return F.when(F.expr(null_key), "null_key").when(F.expr(too_long or "false"), "too_long")
+    fault = F.when(F.expr(null_key), "null_key").when(F.expr(too_long or "false"), "too_long")
+    others = [F.asc_nulls_last(name) for name in rows.columns if name not in key]
+    flagged = flag_first_per_key(
+        rows.withColumn("_fault", fault), key, [F.asc_nulls_first("_fault"), *others], "_first"
+    )
+    outcome = F.coalesce("_fault", F.when(F.col("_first"), LOADED).otherwise("duplicate_key"))
+    return flagged.select(*rows.columns, outcome.alias("outcome"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.plans.joins import lookup_join
+from quillwort.plans.skew import lookup_join
 
 POSITIONS_PER_PIECE = 4096
 

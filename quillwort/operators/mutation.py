@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.plans.joins import lookup_join
+from quillwort.plans.skew import lookup_join, with_true_size
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -31,4 +31,5 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
 
 def delete_matching(rows: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
     """Remove every copy of the rows whose key is in ``doomed``, and keep all other copies."""
-    return lookup_join(rows, doomed.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    keys = with_true_size(doomed.select(key).distinct())
+    return lookup_join(rows, keys, key, "left_anti").select(*rows.columns)

@@ -16,8 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwort.operators.neighbours.dense_kernel import (
+    cells_in_reach,
+    home_cells,
+    nearest_distances,
+)
 from quillwort.operators.ranking import top_k, top_k_per_group
-from quillwort.plans.batches import to_lists, to_matrix
+from quillwort.plans.batches import to_matrix
 from quillwort.plans.sizing import shuffle_partitions
 from quillwort.plans.tiles import TILE_ROWS, apply_in_tiles
 from quillwort.plans.workspace import materialize
@@ -30,11 +35,7 @@ MAX_PIVOTS = 16_384
 SAMPLES_PER_PIVOT = 4
 CANDIDATES = 128
 APPROXIMATE_CELLS = 6
-BLOCK_PAIRS = 1 << 20
 
-# More than the relative rounding error of a squared distance that is computed from dot products.
-_ROUNDING = 1e-12
-_SPARE_NEIGHBOURS = 2
 _SLACK = 2 * 10.0**-DECIMALS
 _DISTANCES = "id bigint, distance double"
 
@@ -51,8 +52,8 @@ class OutlierSearch:
         # A point is its own nearest neighbour, so the k-th other one has rank k + 1.
         self._depth = k + 1
         self._spark = points.sparkSession
-        n = points.count()
-        self._bounded = self._bound_within_cells(points, n) if n > k else None
+        self._size = points.count()
+        self._bounded = self._bound_within_cells(points, self._size) if self._size > k else None
 
     def scores(self) -> DataFrame:
         """Every point's exact score."""
@@ -91,21 +92,21 @@ class OutlierSearch:
         drawn = points.sample(min(1.0, (2 * wanted + 100) / n), seed=0)
         sample = to_matrix(drawn.orderBy(F.xxhash64("id")).limit(wanted).toArrow()["vec"])
         pivots = np.unique(sample[:n_pivots], axis=0)
-        expected_sizes = np.bincount(_home_cells(sample, pivots), minlength=len(pivots))
+        expected_sizes = np.bincount(home_cells(sample, pivots), minlength=len(pivots))
         shards = np.ceil(expected_sizes * (n / len(sample) / TILE_ROWS)).clip(1).astype(np.int64)
         self._pivots = self._spark.sparkContext.broadcast(pivots)
         pivots, sample = self._pivots, self._spark.sparkContext.broadcast(sample)
 
         @F.arrow_udf("struct<cell bigint, shard bigint>")
         def place(vectors: pa.Array, draws: pa.Array) -> pa.Array:
-            cells = _home_cells(to_matrix(vectors), pivots.value)
+            cells = home_cells(to_matrix(vectors), pivots.value)
             places = {"cell": cells, "shard": draws.to_numpy() % shards[cells]}
             return pa.record_batch(places).to_struct_array()
 
         def bound(members: pa.Table) -> pa.Table:
             vectors = to_matrix(members["vec"])
             neighbours = vectors if len(vectors) >= depth else sample.value
-            bounds = _nearest_distances(vectors, neighbours, depth)[:, -1]
+            bounds = nearest_distances(vectors, neighbours, depth)[:, -1]
             return members.drop_columns("shard").append_column("bound", [bounds])
 
         return materialize(
@@ -121,16 +122,17 @@ class OutlierSearch:
         pivots = self._pivots
 
         @F.arrow_udf("array<bigint>")
-        def cells_in_reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            return _cells_in_reach(to_matrix(vectors), radii.to_numpy(), pivots.value, max_cells)
+        def route(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            return cells_in_reach(to_matrix(vectors), radii.to_numpy(), pivots.value, max_cells)
 
-        cells = cells_in_reach("vec", F.col("bound") / ratio)
+        cells = route("vec", F.col("bound") / ratio)
         routed = materialize(probes.where("bound > 0").withColumn("cell", cells))
         distances = apply_in_tiles(
             routed.withColumn("cell", F.explode("cell")),
             self._bounded.drop("bound"),
             partial(_distances_in_tile, depth=self._depth),
             _DISTANCES,
+            max_ids=self._size,
         )
         bounds = probes.select("id", F.round("bound", DECIMALS))
         either = self._deepest(distances).union(bounds)
@@ -152,7 +154,7 @@ class OutlierSearch:
         def nearest_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = np.empty((len(ids), 0))
             for batch in batches:
-                found = _nearest_distances(vectors, to_matrix(batch["vec"]), depth)
+                found = nearest_distances(vectors, to_matrix(batch["vec"]), depth)
                 best = np.sort(np.hstack([best, found]))[:, :depth]
             yield pa.record_batch({"id": np.repeat(ids, best.shape[1]), "distance": best.ravel()})
 
@@ -166,64 +168,6 @@ class OutlierSearch:
 
 
 def _distances_in_tile(probes: pa.Table, items: pa.Table, depth: int) -> pa.Table:
-    distances = _nearest_distances(to_matrix(probes["vec"]), to_matrix(items["vec"]), depth)
+    distances = nearest_distances(to_matrix(probes["vec"]), to_matrix(items["vec"]), depth)
     row, rank = np.nonzero(distances <= probes["bound"].to_numpy()[:, None])
     return pa.table({"id": probes["id"].take(row), "distance": distances[row, rank]})
-
-
-def _squared_distances(
-    probes: np.ndarray, items: np.ndarray, error: float = 0.0
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """Blocks of probes against all items, biased by a relative ``error`` to give a safe bound."""
-    centre = np.median(items[:: math.ceil(len(items) / 16)], axis=0)
-    items = items - centre
-    item_squares = (1 + error) * np.einsum("ij,ij->i", items, items)
-    step = max(1, BLOCK_PAIRS // max(len(items), 1024))
-    for block in (slice(start, start + step) for start in range(0, len(probes), step)):
-        some = probes[block] - centre
-        squares = (-2 * some) @ items.T
-        squares += item_squares
-        squares += (1 + error) * np.einsum("ij,ij->i", some, some)[:, None]
-        yield block, squares
-
-
-def _nearest_distances(probes: np.ndarray, items: np.ndarray, depth: int) -> np.ndarray:
-    """Each probe's ascending distances to its ``depth`` nearest items, or to all if fewer.
-
-    Dot products only pick a shortlist, whose distances come from differences. Where the shortlist
-    might have missed an item, the probe is compared with all of them by differences.
-    """
-    width, nearest = min(depth + _SPARE_NEIGHBOURS, len(items)), []
-    for block, lower in _squared_distances(probes, items, -_ROUNDING):
-        shortlist = np.argpartition(lower, width - 1, axis=1)[:, :width]
-        gaps = items[shortlist] - probes[block, None]
-        squares = np.sort(np.einsum("ijk,ijk->ij", gaps, gaps))[:, :depth]
-        beyond = np.take_along_axis(lower, shortlist[:, -1:], axis=1)[:, 0].clip(0)
-        for row in np.flatnonzero(~(squares[:, -1] <= beyond) & (width < len(items))):
-            squares[row] = np.sort(((items - probes[block][row]) ** 2).sum(axis=1))[:depth]
-        nearest.append(np.sqrt(squares))
-    return np.vstack(nearest)
-
-
-def _home_cells(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.hstack([squares.argmin(axis=1) for _, squares in _squared_distances(vectors, pivots)])
-
-
-def _cells_in_reach(
-    vectors: np.ndarray, radii: np.ndarray, pivots: np.ndarray, max_cells: int | None
-) -> pa.Array:
-    """For each point the cells, nearest first up to ``max_cells``, that come within its radius.
-
-    A cell lies beyond the plane midway between its pivot and the point's nearest one.
-    """
-    reached = []
-    for block, squares in _squared_distances(vectors, pivots):
-        homes, home = np.unique(squares.argmin(axis=1), return_inverse=True)
-        spans = np.vstack([s for _, s in _squared_distances(pivots[homes], pivots, _ROUNDING)])
-        radius, least = radii[block, None], squares.min(axis=1, keepdims=True)
-        tolerance = _ROUNDING * (squares.max(axis=1, keepdims=True) + radius**2)
-        near = ~(squares - least > 2 * np.sqrt(spans.clip(0))[home] * radius + tolerance)
-        if max_cells and max_cells < len(pivots):
-            near &= squares <= np.partition(squares, max_cells - 1, axis=1)[:, [max_cells - 1]]
-        reached.append(to_lists(np.nonzero(near)[1], near.sum(axis=1)))
-    return pa.concat_arrays(reached)

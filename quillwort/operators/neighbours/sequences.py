@@ -9,7 +9,7 @@ sample that has a close match, and scans the panel in tiles only for the others.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillwort.functions.text import matches
+from quillwort.operators.neighbours.hamming_kernel import INFINITE, count_bases, nearest_entries
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.batches import concat_tables, to_lists
 from quillwort.plans.tiles import apply_in_tiles
@@ -28,9 +29,7 @@ UNDECIDED = "Not Sure"
 MAX_BROADCAST_BASES = 2_000_000
 SEGMENT_BASES = 12
 SEGMENTS_PER_CELL = 512
-BLOCK_PAIRS = 1 << 16
 
-_INFINITE = 1 << 30
 _TALLY = "class_no int, distance int, n bigint"
 
 
@@ -139,7 +138,7 @@ def _comparable(samples: DataFrame) -> DataFrame:
 
 
 def _merit(standing: Column) -> Column:
-    merit = F.struct(F.coalesce(standing["min_distance"], F.lit(_INFINITE)), -standing["n_nearest"])
+    merit = F.struct(F.coalesce(standing["min_distance"], F.lit(INFINITE)), -standing["n_nearest"])
     return F.struct(merit.alias("merit"), standing["ref_class"].alias("name"))
 
 
@@ -157,7 +156,7 @@ def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:
     for class_no in np.unique(entries["class_no"]):
         members = entries.filter(pc.field("class_no") == class_no)
         copies = members["count"].to_numpy()
-        for sample, entry, distance in _nearest_entries(samples["bases"], members["bases"]):
+        for sample, entry, distance in nearest_entries(samples["bases"], members["bases"]):
             sample, first = np.unique(sample, return_index=True)
             tallies = {"distance": distance[first], "n": np.add.reduceat(copies[entry], first)}
             found.append({"id": ids[sample], "class_no": np.full(len(sample), class_no), **tallies})
@@ -165,49 +164,10 @@ def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:
 
 
 def _close_hits(samples: pa.Table, entries: pa.Table) -> pa.Table:
-    found, n_segments = [], _lengths(samples["bases"]) // SEGMENT_BASES
+    found, n_segments = [], count_bases(samples["bases"]) // SEGMENT_BASES
     entries = entries.rename_columns({"id": "entry", "count": "n"})
-    for sample, entry, distance in _nearest_entries(samples["bases"], entries["bases"]):
+    for sample, entry, distance in nearest_entries(samples["bases"], entries["bases"]):
         close = distance < n_segments[sample]
         hits = {name: entries[name].take(entry[close]) for name in ("class_no", "n", "entry")}
         found.append({"id": samples["id"].take(sample[close]), "distance": distance[close], **hits})
     return concat_tables(found)
-
-
-def _nearest_entries(
-    samples: pa.ChunkedArray, entries: pa.ChunkedArray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sample row, entry row and distance of every sample's nearest entries, block by block."""
-    lengths, reach = _lengths(samples), _lengths(entries)
-    widths = -(-lengths // 64)
-    for width in np.unique(widths[widths > 0]):
-        rows = np.flatnonzero(widths == width)
-        columns = np.flatnonzero(reach >= lengths[rows].min())
-        if not len(columns):
-            continue
-        high, low, used = _bit_planes(samples.take(rows), width)[..., None]
-        entry_high, entry_low, _ = _bit_planes(entries.take(columns), width)
-        step = max(1, BLOCK_PAIRS // len(columns))
-        for block in (slice(start, start + step) for start in range(0, len(rows), step)):
-            distance = (reach[columns] < lengths[rows[block], None]) * np.int32(_INFINITE)
-            for at in range(width):
-                differs = (high[at, block] ^ entry_high[at]) | (low[at, block] ^ entry_low[at])
-                distance += np.bitwise_count(differs & used[at, block])
-            least = distance.min(axis=1, initial=_INFINITE - 1)
-            row, column = np.nonzero(distance == least[:, None])
-            if len(row):
-                yield rows[block][row], columns[column], least[row]
-
-
-def _lengths(bases: pa.ChunkedArray) -> np.ndarray:
-    return pc.binary_length(bases).fill_null(0).to_numpy()
-
-
-def _bit_planes(bases: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The leading bases as 64-bit words, indexed by plane, word and sequence.
-
-    Two bits of the ASCII codes tell A, C, G and T apart, and a third tells them from padding.
-    """
-    codes = np.array(bases.to_pylist(), f"S{64 * width}").view(np.uint8).reshape(len(bases), -1)
-    planes = np.packbits([codes & bit for bit in (0x04, 0x02, 0x40)], axis=2)
-    return np.ascontiguousarray(planes.view(np.uint64).transpose(0, 2, 1))

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.plans.joins import lookup_join
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.sizing import shuffle_partitions
 from quillwort.plans.workspace import materialize_and_measure, new_folder, unique_name
 from quillwort.sources.filesystem import CommitLog

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillwort.operators.ranking import max_with_ties
-from quillwort.plans.joins import lookup_join
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.numbering import running_totals
 from quillwort.plans.workspace import materialize
 

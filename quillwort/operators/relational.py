@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.plans.joins import lookup_join
+from quillwort.plans.skew import lookup_join, with_true_size
 
 
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
@@ -11,6 +11,11 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).where(F.col(column).isNotNull()).distinct()
 
 
+def matching(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``chosen``: a semi join that suits hot keys on both sides."""
+    return lookup_join(rows, with_true_size(distinct_values(chosen, key)), key, "left_semi")
+
+
 def divide(candidates: DataFrame, facts: DataFrame, divisor: DataFrame, key: str) -> DataFrame:
     """Relational division: the candidates whose ``key`` has a fact for every divisor value.
 
@@ -19,7 +24,7 @@ def divide(candidates: DataFrame, facts: DataFrame, divisor: DataFrame, key: str
     and divisor.
     """
     (item,) = divisor.columns
-    required = divisor.distinct()
+    required = with_true_size(divisor.distinct())
     n_required = required.select(F.count("*")).scalar()
     complete = (
         lookup_join(facts.select(key, item), required, item, "left_semi")
@@ -37,7 +42,7 @@ def flag_not_in(rows: DataFrame, key: str, values: DataFrame, name: str) -> Data
     Spark's own null-aware anti join must broadcast all the values. Here they are joined by key,
     and only whether there are any, and whether any is null, goes to every task.
     """
-    present = values.toDF(key).distinct()
+    present = with_true_size(values.toDF(key).distinct())
     any_null = present.select(F.bool_or(F.col(key).isNull())).scalar()
     flag = (
         F.when(F.col("_found"), False)

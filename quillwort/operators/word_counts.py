@@ -36,8 +36,9 @@ def frequent_words(documents: DataFrame, share: float) -> DataFrame:
         .where("word IS NOT NULL")
         .groupBy("branch")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) sketch"), F.count("*").alias("n"))
+        # Without a group, the combining aggregate fails on a partition that has no sketch.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"), F.sum("n").alias("n"))
-        .where("n > 0")
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
         .where(F.col("count") >= F.col("n") * (0.75 * share))
         .selectExpr("item AS word", "count AS n_estimate")

@@ -6,6 +6,7 @@ slice then counts for itself and adds what the slices before it hold.
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +51,10 @@ def _slices_with_offsets(
     if not seen["last_slice"]:
         return sliced.withColumns({name: F.lit(0) for name in amounts})
 
-    # One row per shuffle partition, which bounds both the window and the broadcast.
+    # One row per shuffle partition, which bounds what is collected and broadcast.
     sums = sliced.groupBy("_slice").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]
-    return sliced.join(F.broadcast(sums.select("_slice", *offsets)), "_slice")
+    offsets = sums.toArrow().sort_by("_slice")
+    for at, name in enumerate(amounts, start=1):
+        earlier = pc.subtract(pc.cumulative_sum(offsets[name]), offsets[name])
+        offsets = offsets.set_column(at, name, earlier)
+    return sliced.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_slice")

@@ -8,58 +8,64 @@ matches of a tile, so the pairs it compares never become rows.
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quillwort.plans.sizing import fetch_if_small, shuffle_partitions
+from quillwort.plans.skew import lookup_join
+from quillwort.plans.workspace import store
 
-TILE_ROWS = 4096
-MAX_BROADCAST_CELLS = 100_000
+TILE_ROWS = 8192
+MAX_INLINE_CELLS = 64
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def apply_in_tiles(probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+def apply_in_tiles(
+    probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str, max_ids: int | None = None
+) -> DataFrame:
     """Run ``kernel(probes, items)`` so that every probe meets every item of its cell once.
 
-    Both inputs have a ``cell`` column and an ``id`` that is unique within a cell. They are read
-    twice, first to size the cells. The kernel is not called for a tile with an empty side.
+    Both inputs have an integer ``cell`` and an ``id`` that is unique within a cell. They are read
+    an extra time to size the cells, unless ``max_ids``, a bound on the distinct ids of either,
+    shows that none is crowded. The kernel is not called for a tile with an empty side.
     """
-    grids = _crowded_cells(probes, items)
-    fetched = fetch_if_small(grids, MAX_BROADCAST_CELLS)
-    if fetched is not None:
-        grids = F.broadcast(probes.sparkSession.createDataFrame(fetched, grids.schema))
 
     def run_tile(tile_probes: pa.Table, tile_items: pa.Table) -> pa.Table:
         if tile_probes.num_rows and tile_items.num_rows:
             return kernel(tile_probes, tile_items)
         return pa.table({})
 
-    left = _into_tiles(probes, grids, own="_row", other="_column")
-    right = _into_tiles(items, grids, own="_column", other="_row")
-    return left.cogroup(right).applyInArrow(run_tile, schema)
+    sides = [side.withColumn("cell", F.expr("bigint(cell)")) for side in (probes, items)]
+    if max_ids is not None and max_ids <= TILE_ROWS:
+        probes, items = (side.withColumn("_grid", F.expr("array(1L, 1L)")) for side in sides)
+    else:
+        probes, items = _with_grids(*sides)
+    return _into_tiles(probes, 0).cogroup(_into_tiles(items, 1)).applyInArrow(run_tile, schema)
 
 
-def _crowded_cells(probes: DataFrame, items: DataFrame) -> DataFrame:
+def _with_grids(probes: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """Add ``_grid``: into how many shares a crowded cell's probes and items are cut, else null."""
     members = probes.selectExpr("cell", "true AS probe").union(items.selectExpr("cell", "false"))
-    return (
-        members.groupBy("cell")
-        .agg(
-            F.expr(f"ceil(count_if(probe) / {TILE_ROWS}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT probe) / {TILE_ROWS}) AS _columns"),
-        )
-        .where("_rows > 1 OR _columns > 1")
-    )
+    shares = (F.expr(f"ceil(count_if({side}) / {TILE_ROWS})") for side in ("probe", "NOT probe"))
+    sized = members.groupBy("cell").agg(F.array(*shares).alias("_grid"))
+    grids = store(sized.where("array_max(_grid) > 1"))
+    few = fetch_if_small(grids, MAX_INLINE_CELLS)
+    if few is None:
+        return [lookup_join(side, grids, "cell", "left") for side in (probes, items)]
+    by_cell = F.map_from_arrays(*(F.lit(column.to_pylist()) for column in few.columns))
+    grid = F.try_element_at(by_cell.cast("map<bigint, array<bigint>>"), "cell")
+    return [side.withColumn("_grid", grid) for side in (probes, items)]
 
 
-def _into_tiles(members: DataFrame, grids: DataFrame, own: str, other: str):
-    """Hash each member to one line of its cell's grid and copy it along that line."""
-    placed = members.join(grids, "cell", "left").selectExpr(
-        *(f"`{name}` AS `{name}`" for name in members.columns if name != "cell"),
-        "bigint(cell) AS cell",
-        f"pmod(xxhash64(id), greatest({own}s, 1)) AS {own}",
-        f"explode(sequence(0L, greatest({other}s, 1) - 1)) AS {other}",
+def _into_tiles(members: DataFrame, side: int) -> GroupedData:
+    """Hash each member to one share of its own side, and copy it to every share of the other."""
+    # Fresh aliases keep the two sides apart when they derive from the same table.
+    placed = members.selectExpr(
+        *(f"`{name}` AS `{name}`" for name in members.columns if name != "_grid"),
+        f"pmod(xxhash64(id), greatest(_grid[{side}], 1)) AS _share{side}",
+        f"explode(sequence(0L, greatest(_grid[{1 - side}], 1) - 1)) AS _share{1 - side}",
     )
-    tile = ["cell", "_row", "_column"]
+    tile = ["cell", "_share0", "_share1"]
     # An explicit width: adaptive coalescing goes by bytes, and tiles are heavy for their size.
     return placed.repartition(shuffle_partitions(members.sparkSession), *tile).groupBy(*tile)

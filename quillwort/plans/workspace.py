@@ -5,6 +5,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +50,12 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_count(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize_and_measure` for the number of rows."""
+    kept, measured = materialize_and_measure(rows, path, n=F.count("*"))
+    return kept, measured["n"]
+
+
 def materialize_and_measure(
     rows: DataFrame, path: str | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

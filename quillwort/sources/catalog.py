@@ -31,6 +31,10 @@ class StoredTable:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
         version = f"{self.folder}/{unique_name('version')}"
         rows.to(self.read().schema).write.parquet(version)
+        self.publish(version)
+
+    def publish(self, version: str) -> None:
+        """Make the Parquet files that have been written to a folder the table's whole content."""
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(version)}")
         self.spark.catalog.refreshTable(self.name)
 

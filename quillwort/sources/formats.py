@@ -17,13 +17,13 @@ SEQUENCE_RECORD = r">([^>|<]+)\|([^>|<]+)<([^>|<]+)"
 
 # Single-row INSERT statements of a graph dump. Possessive repeats keep long symbols off the stack.
 NODE_STATEMENT = (
-    r"INSERT INTO nodes\(id, symbol\) VALUES \(([0-9]{1,18}),(NULL|(?:'[^']*+')++)\); *"
+    r"INSERT INTO nodes\(id, symbol\) VALUES \((\d{1,18}),(NULL|(?:'[^']*+')++)\); *"
 )
-EDGE_STATEMENT = r"INSERT INTO edges\(id, refId\) VALUES \(([0-9]{1,18}),([0-9]{1,18}|NULL)\); *"
+EDGE_STATEMENT = r"INSERT INTO edges\(id, refId\) VALUES \((\d{1,18}),(\d{1,18}|NULL)\); *"
 
 # Pipe-delimited code tables and messages. Any character is a letter, even a space or a pipe.
-CIPHER_LINE = r"(.)\|([0-9]{1,9})"
-MESSAGE_LINE = r"([0-9]{1,9})\|([0-9]{1,9})"
+CIPHER_LINE = r"(.)\|(\d{1,9})"
+MESSAGE_LINE = r"(\d{1,9})\|(\d{1,9})"
 
 
 def parse_documents(lines: DataFrame, dialect: str) -> DataFrame:

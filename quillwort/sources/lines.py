@@ -11,9 +11,9 @@ from quillwort.functions.text import ascii_only, matches, whole_text
 # What a field of a dirty CSV file must look like to be read as each type.
 FIELD_PATTERNS = {
     "string": "[^,]*",
-    "int": " *-?[0-9]{1,9} *",
-    "bigint": " *-?[0-9]{1,18} *",
-    "decimal(18,2)": " *-?[0-9]{1,12}(?:[.][0-9]{1,2})? *",
+    "int": r" *-?\d{1,9} *",
+    "bigint": r" *-?\d{1,18} *",
+    "decimal(18,2)": r" *-?\d{1,12}(?:[.]\d{1,2})? *",
 }
 
 

@@ -16,8 +16,13 @@ from quillwort.sources.filesystem import CommitLog
 
 MAX_UNMERGED_PARTS = 16
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires must not live on the heap. The session's own choices come first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamTable:
@@ -92,14 +97,14 @@ def append_batches(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    # State that never expires must not live on the heap, unless the session has chosen a store.
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ON_DISK)
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
         query = writer.start()
     finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:

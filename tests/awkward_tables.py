@@ -52,8 +52,8 @@ def club(random: Random) -> dict[str, list[tuple]]:
         for number, name in enumerate(named + [f"Site {n}" for n in range(60)])
     ]
     features += [(f"Crowd {n}", n, "Cave", 50, 0, None, 1) for n in range(21)]
-    members = ["Ilvane Torreth", "Brenko Ulmavy", "Twin", "Twin", "Zoë", "", None, "Idle"]
-    observers = members[:-1] + ["Zoë", "twin", "Twin ", "～", "\U00010400", "N" * 31]
+    members = ["Ilvane Torreth", "Brenko Ulmavy", "Twin", "Twin", "Zo\u00eb", "", None, "Idle"]
+    observers = members[:-1] + ["Zoe\u0308", "twin", "Twin ", "\uff5e", "\U00010400", "N" * 31]
     flower_names = [row[0] for row in flowers]
     common_flowers = flower_names[:2] + flower_names[5:] + ["Moon fern", "ashen bellwisp", None]
     places = named * 4 + [row[0] for row in features[:40]] + ["Nowhere", None]
@@ -74,7 +74,7 @@ def club(random: Random) -> dict[str, list[tuple]]:
 
 def graph_dump(random: Random) -> list[tuple]:
     ids = random.sample(range(10**17, 10**18), 10) + random.sample(range(1000), 110)
-    symbols = ["NULL", "'NULL'", "''", "''''", "'O''K'", "'a,b);'", "' '", "'Z'", "'é'"]
+    symbols = ["NULL", "'NULL'", "''", "''''", "'O''K'", "'a,b);'", "'\u2028'", "'Z'", "'\u00e9'"]
     nodes = [f"({node},{random.choice(symbols)});" for node in ids + ids[::7]]
     nodes += ["(5000,'un'quoted');", "(5001,'cut", f"({10**18},'BIG');", "(0005002,'PAD');  "]
     nodes += ["(5003,'A');\t", "(-1,'A');", "(5004,'" + "x''" * 5000 + "');"]
@@ -96,7 +96,7 @@ def graph_dump(random: Random) -> list[tuple]:
 
 
 def notes(random: Random) -> list[tuple]:
-    cipher = ["a|1", "a|1", "b|01", " |2", "||3", '"|4', "\U0001f511|5", " |6", "～|5"]
+    cipher = ["a|1", "a|1", "b|01", " |2", "||3", '"|4', "\U0001f511|5", "\u2028|6", "\uff5e|5"]
     cipher += ["ab|7", "|7", "c| 7", "d|-7", "e|1234567890", ""]
     message = [f"{random.randrange(25)}|{random.randrange(9)}" for _ in range(40)]
     message += ["100|1", "100|1", "x|1", "1|", "1|1|1", "2|2 "]
@@ -110,18 +110,18 @@ def notes(random: Random) -> list[tuple]:
 def prescriptions(random: Random) -> list[tuple]:
     header = "SHA,PCT,PRACTICE,BNF CODE,BNF NAME,ITEMS,NIC,ACT COST,QUANTITY,PERIOD"
     counts = ["1", "0000007", " -3 ", "999999999"] * 4 + ["", "1.0", "+1", "1234567890", "\t1"]
-    costs = ["2.5", "00000005.61", "-1.25", " 7 ", "1£0"] * 4 + ["nan", "1.234", ".5", "1e3"]
+    costs = ["2.5", "00000005.61", "-1.25", " 7 ", "1\u00a30"] * 4 + ["nan", "1.234", ".5", "1e3"]
     fields = (
-        ["Z1", "﻿Z1", ""],
+        ["Z1", "\ufeffZ1", ""],
         ["X1"],
-        ["P1", "p1", "P1 ", "P2", "P3", "Pé4", ""],
+        ["P1", "p1", "P1 ", "P2", "P3", "P\u00e94", ""],
         ["01"],
         ['"Tab', "Cap  ", "Gel"] * 3 + ['"Tab, 5mg"'],
         counts,
         costs,
         costs,
         counts,
-        ["202301", "202302", "202301 ", "202212", "", "202301 "],
+        ["202301", "202302", "202301 ", "202212", "", "202301\u2028"],
     )
     lines = [",".join(map(random.choice, fields)) for _ in range(200)]
     lines += [header, header, "", "Z1,X1,P1"] + ["Z,X,HOT,1,Gel,1,999999999999.99,0,1,202302"] * 60
@@ -146,7 +146,7 @@ def sequences(random: Random) -> list[tuple]:
         mutated(random.choice(ancestors)[: random.choice([3, 12, 64, 200])], random.randrange(16))
         for _ in range(70)
     ]
-    files["samples.fa"] += [bases(100), bases(200), "ACGN", "acgt", "Å"] + [ancestors[4]] * 30
+    files["samples.fa"] += [bases(100), bases(200), "ACGN", "acgt", "\u00c5"] + [ancestors[4]] * 30
     records = [
         (name, f">lab|{random.choice(['', 's', f's{n}'])} pond {n}<{sequence}")
         for name, rows in files.items()
@@ -162,7 +162,7 @@ def corpora(random: Random) -> list[tuple]:
     def text(theme: int) -> str:
         tokens = random.choices(vocabulary, k=random.randrange(1, 14)) + ["and"]
         tokens += random.choices(vocabulary[3 * theme : 3 * theme + 3], k=random.randrange(9))
-        gaps = [" ", " ", "  ", "\t", "-", "7", "é", "K", "İ", " "]
+        gaps = [" ", " ", "  ", "\t", "-", "7", "\u00e9", "\u212a", "\u0130", "\u2028"]
         return "".join(random.choice([t, t.upper()]) + random.choice(gaps) for t in tokens)
 
     def study(number: int, body: str | None = None) -> str:
@@ -187,7 +187,7 @@ def corpora(random: Random) -> list[tuple]:
 
 
 def journals(random: Random) -> list[tuple]:
-    lines = ["", " \t", " \u0085　", "\u001c", "​", "中文", " xÿĀy "]
+    lines = ["", " \t", "\u00a0\u0085\u3000", "\u001c", "\u200b", "\u4e2d\u6587", " x\u00ff\u0100y "]
     lines += ["\U0001f4d6a\u0000", "the longest line of them all"]
     lines += ["".join(random.choices("abc XYZ.", k=random.randrange(1, 20))) for _ in range(8)]
     files = [f"journal_{n}.txt" for n in (0, 1, 2, 4, 5)] + ["Journal_0.txt"]

@@ -13,22 +13,23 @@ TINY_LIMITS = {
     "quillwort.operators.cooccurrence.BUFFER_PAIRS": 20,
     "quillwort.operators.cooccurrence.CHUNK_WORDS": 30,
     "quillwort.operators.decoding.POSITIONS_PER_PIECE": 3,
-    "quillwort.operators.outliers.CANDIDATES": 2,
-    "quillwort.operators.outliers.POINTS_PER_CELL": 16,
-    "quillwort.operators.outliers.TILE_ROWS": 24,
+    "quillwort.operators.neighbours.outliers.CANDIDATES": 2,
+    "quillwort.operators.neighbours.outliers.POINTS_PER_CELL": 16,
+    "quillwort.operators.neighbours.outliers.TILE_ROWS": 24,
     "quillwort.operators.pagerank.EDGES_PER_SHARD": 4,
     "quillwort.operators.ranges.KEYS_PER_BLOCK": 7,
-    "quillwort.operators.sequences.BLOCK_PAIRS": 50,
-    "quillwort.operators.sequences.MAX_BROADCAST_BASES": -1,
-    "quillwort.operators.sequences.SEGMENTS_PER_CELL": 2,
-    "quillwort.operators.sparse_neighbours.BLOCK_PAIRS": 100,
-    "quillwort.operators.sparse_neighbours.DOCUMENTS_PER_CELL": 2,
-    "quillwort.plans.joins.BROADCAST_BYTES": -1,
-    "quillwort.plans.joins.HOT_KEY_ROWS": 5,
-    "quillwort.plans.joins.SKEW_PROBE_FRACTION": 1.0,
+    "quillwort.operators.neighbours.hamming_kernel.BLOCK_PAIRS": 50,
+    "quillwort.operators.neighbours.sequences.MAX_BROADCAST_BASES": -1,
+    "quillwort.operators.neighbours.sequences.SEGMENTS_PER_CELL": 2,
+    "quillwort.operators.neighbours.sparse_kernel.BLOCK_PAIRS": 100,
+    "quillwort.operators.neighbours.documents.MAX_BROADCAST_QUERIES": 0,
+    "quillwort.operators.neighbours.documents.DOCUMENTS_PER_CELL": 2,
+    "quillwort.plans.skew.SMALL_BYTES": -1,
+    "quillwort.plans.skew.HOT_KEY_ROWS": 5,
+    "quillwort.plans.skew.SKEW_PROBE_FRACTION": 1.0,
     "quillwort.plans.reduction.FAN_IN": 2,
     "quillwort.plans.sizing.MIN_TASK_BYTES": 1,
-    "quillwort.plans.tiles.MAX_BROADCAST_CELLS": 1,
+    "quillwort.plans.tiles.MAX_INLINE_CELLS": 1,
     "quillwort.plans.tiles.TILE_ROWS": 24,
 }
 MANY_PARTITIONS = {
