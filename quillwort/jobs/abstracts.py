@@ -95,13 +95,27 @@ def abstract_knn_classify(
 
 def abstract_knn_leave_one_out(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """Label each abstract from all the others, and count the outcomes as a confusion table."""
+    predictions = majority_vote(_peer_voters(spark, source, k), "predicted", ["category"])
+    return predictions.groupBy("category", "predicted").agg(F.count("*").alias("n_docs"))
+
+
+def abstract_knn_accuracy_by_k(
+    spark: SparkSession, source: Source, *, max_k: int = 20
+) -> DataFrame:
+    """The leave-one-out accuracy for each ``k`` up to a limit, from one search, to choose ``k``."""
+    voters = _peer_voters(spark, source, max_k)
+    ballots = voters.withColumn("k", F.explode(F.sequence("rank_no", F.lit(max_k))))
+    by_k = majority_vote(ballots, "predicted", ["category", "k"]).groupBy("k")
+    return by_k.agg(F.expr("avg(int(predicted = category)) AS accuracy"))
+
+
+def _peer_voters(spark: SparkSession, source: Source, k: int) -> DataFrame:
+    """Each abstract's nearest others, with its own ``category`` and theirs as ``predicted``."""
     abstracts = _abstracts(spark, source).toDF("id", "name", "words")
-    vectors = materialize(TfidfModel.fit(abstracts).vectors(abstracts))
+    vectors = store(TfidfModel.fit(abstracts).vectors(abstracts))
     voters = nearest_documents(vectors, vectors, k, skip_self=True)
-    predictions = majority_vote(voters.withColumn("predicted", _category("name")), "predicted")
     truth = vectors.select(F.col("id").alias("query"), _category("name").alias("category"))
-    outcomes = truth.join(predictions, "query").groupBy("category", "predicted")
-    return outcomes.agg(F.count("*").alias("n_docs"))
+    return voters.withColumn("predicted", _category("name")).join(truth, "query")
 
 
 def _abstracts(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from quillwort.jobs.corpora_sql import DOCUMENTS, TFIDF
 
 _VECTORS = f"{DOCUMENTS}, {TFIDF.format(corpus='abstracts')}"
 
-# The ten nearest other abstracts to each text of the collection named ``corpus``, and their vote.
+# The nearest other abstracts to each text of the collection ``corpus``, and the vote of each k.
 _NEIGHBOURS = """
 squares AS (
     SELECT docs.corpus, line_id, docs.doc_id, coalesce(sum(tfidf * tfidf), 0) AS square
@@ -26,11 +26,11 @@ neighbours AS (
     SELECT query_id,
         row_number() OVER (PARTITION BY query_id ORDER BY distance, doc_id DESC)::INT AS rank_no,
         doc_id, distance
-    FROM distances QUALIFY rank_no <= 10),
+    FROM distances QUALIFY rank_no <= 20),
 winners AS (
-    SELECT query_id, split_part(doc_id, '/', 1) AS category, count(*)::INT AS votes
-    FROM neighbours GROUP BY query_id, category
-    QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY count(*) DESC, min(rank_no)) = 1)
+    SELECT query_id, k::INT AS k, split_part(doc_id, '/', 1) AS category, count(*)::INT AS votes
+    FROM neighbours JOIN range(21) AS sizes(k) ON rank_no <= k GROUP BY query_id, k, category
+    QUALIFY row_number() OVER (PARTITION BY query_id, k ORDER BY count(*) DESC, min(rank_no)) = 1)
 """
 
 ABSTRACT_IDF = f"WITH {_VECTORS} SELECT word, idx, df, idf FROM dictionary"
@@ -66,12 +66,23 @@ FROM entries a JOIN entries b USING (line_id, corpus)
 WHERE corpus = 'abstracts' AND a.word <> b.word GROUP BY a.word, b.word QUALIFY rank_no <= 10
 """
 
-ABSTRACT_KNN_SEARCH = f"WITH {_VECTORS}, {_NEIGHBOURS.format(corpus='queries')} FROM neighbours"
+ABSTRACT_KNN_SEARCH = f"""
+WITH {_VECTORS}, {_NEIGHBOURS.format(corpus="queries")} FROM neighbours WHERE rank_no <= 10
+"""
 
-ABSTRACT_KNN_CLASSIFY = f"WITH {_VECTORS}, {_NEIGHBOURS.format(corpus='queries')} FROM winners"
+ABSTRACT_KNN_CLASSIFY = f"""
+WITH {_VECTORS}, {_NEIGHBOURS.format(corpus="queries")}
+SELECT query_id, category, votes FROM winners WHERE k = 10
+"""
 
 ABSTRACT_KNN_LEAVE_ONE_OUT = f"""
 WITH {_VECTORS}, {_NEIGHBOURS.format(corpus="abstracts")}
 SELECT split_part(doc_id, '/', 1) AS category, winners.category AS predicted, count(*) AS n_docs
-FROM winners JOIN docs ON line_id = query_id GROUP BY 1, 2
+FROM winners JOIN docs ON line_id = query_id WHERE k = 10 GROUP BY 1, 2
+"""
+
+ABSTRACT_KNN_ACCURACY_BY_K = f"""
+WITH {_VECTORS}, {_NEIGHBOURS.format(corpus="abstracts")}
+SELECT k, avg((split_part(doc_id, '/', 1) = category)::INT) AS accuracy
+FROM winners JOIN docs ON line_id = query_id GROUP BY k
 """

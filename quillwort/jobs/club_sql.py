@@ -133,6 +133,16 @@ SELECT person, comname,
 FROM sightings WHERE year(sighted) IN (2023, 2024) GROUP BY person, comname
 """
 
+SIGHTINGS_UNKNOWN_NAMES = """
+SELECT missing_from, name, count(*) AS n_sightings
+FROM (
+    SELECT 'flowers', comname FROM sightings ANTI JOIN flowers USING (comname)
+    UNION ALL SELECT 'features', loc_name FROM sightings ANTI JOIN features USING (loc_name)
+    UNION ALL SELECT 'people', person FROM sightings ANTI JOIN people USING (person)
+) AS unmatched(missing_from, name)
+WHERE name IS NOT NULL GROUP BY ALL
+"""
+
 MAP_LATITUDE_SPAN_TOTALS = """
 WITH spans AS (
     SELECT map_name, min(latitude) AS lat_low, max(latitude) AS lat_high
@@ -189,7 +199,9 @@ checked_people AS (
     SELECT *, if(length(person) > 30, 'too_long', 'loaded') AS outcome FROM main.people)
 """
 _TABLES = ("sightings", "flowers", "features", "people")
-_OUTCOMES = " UNION ALL ".join(f"SELECT '{t}' AS table_name, outcome FROM checked_{t}" for t in _TABLES)
+_OUTCOMES = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, outcome FROM checked_{table}" for table in _TABLES
+)
 _LOADED = ", ".join(f"{t} AS (FROM checked_{t} WHERE outcome = 'loaded')" for t in _TABLES)
 
 CLUB_TABLES_LOAD = f"""

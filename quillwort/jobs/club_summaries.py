@@ -1,18 +1,21 @@
 """Summaries and exports of all the club's sightings."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.operators.ranges import interval_totals
 from quillwort.operators.relational import compare_bags
-from quillwort.plans.skew import lookup_join
 from quillwort.plans.numbering import number_rows
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import new_folder
 from quillwort.sources.reports import write_text
 from quillwort.sources.tables import Source, read_table, stream_table
 from quillwort.streaming.deduplication import first_arrivals
 from quillwort.streaming.sinks import upsert_stream
 
+NAME_BY_TABLE = {"flowers": "comname", "features": "loc_name", "people": "person"}
 # A sketch of 2^13 hashes is exact up to that many people, and about 1.1% off beyond.
 SKETCH_LOG_SIZE = 13
 
@@ -97,6 +100,20 @@ def location_observer_counts_approx(spark: SparkSession, source: Source) -> Data
     )
 
 
+def sightings_unknown_names(spark: SparkSession, source: Source) -> DataFrame:
+    """The names in sightings that their own table lacks, whose rows joins would silently drop."""
+    sightings = read_table(spark, source, "sightings")
+    unknown = [
+        sightings.where(F.col(name).isNotNull())
+        .groupBy(name)
+        .count()
+        .join(read_table(spark, source, table).select(name).distinct(), name, "left_anti")
+        .selectExpr(f"'{table}' AS missing_from", f"{name} AS name", "count AS n_sightings")
+        for table, name in NAME_BY_TABLE.items()
+    ]
+    return reduce(DataFrame.union, unknown)
+
+
 def map_latitude_span_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The locations, of any map, and the sightings within each map's span of latitudes."""
     features = read_table(spark, source, "features").where("latitude IS NOT NULL")

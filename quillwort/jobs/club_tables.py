@@ -124,9 +124,10 @@ def _load_club(club: Database, source: Source) -> dict[str, DataFrame]:
     def load(name: str) -> DataFrame:
         columns = SCHEMAS[name].replace(" string", f" varchar({MAX_TEXT_LENGTH})")
         table = club.create_table(name, columns)
-        rows, path = read_table(club.spark, source, name), f"{table.folder}/{unique_name('load')}"
+        rows = check_constraints(read_table(club.spark, source, name), KEYS[name], MAX_TEXT_LENGTH)
+        path = f"{table.folder}/{unique_name('load')}"
         # One write serves the table and its quarantine, a folder for each outcome.
-        check_constraints(rows, KEYS[name], MAX_TEXT_LENGTH).write.parquet(path, partitionBy="outcome")
+        rows.write.parquet(path, partitionBy="outcome")
         table.publish(f"{path}/outcome={LOADED}")
         return club.spark.read.schema(f"{SCHEMAS[name]}, outcome string").parquet(path)
 

@@ -25,7 +25,8 @@ SELECT draw_id,
     ways + heads * ln(rate_a) + (flips - heads) * ln(1 - rate_a) AS log_lik_a,
     ways + heads * ln(rate_b) + (flips - heads) * ln(1 - rate_b) AS log_lik_b,
     if(log_lik_b > log_lik_a, 'b', 'a') AS coin
-FROM (SELECT *, lgamma(flips + 1) - lgamma(heads + 1) - lgamma(flips - heads + 1) AS ways FROM draws)
-    JOIN fits USING (bag)
+FROM (
+    SELECT *, lgamma(flips + 1) - lgamma(heads + 1) - lgamma(flips - heads + 1) AS ways
+    FROM draws JOIN fits USING (bag))
 WHERE iteration = 20
 """

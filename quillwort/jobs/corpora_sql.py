@@ -6,7 +6,8 @@ tagged AS (
         WHEN corpus = 'abstracts'
             THEN regexp_extract(line, '(?s)^<doc id=([^>]+)> (.*)', ['doc_id', 'text'])
         WHEN corpus IN ('train', 'test')
-            THEN regexp_extract(line, '(?s)^<doc id="([^"]+)">\t.{6}(.*?)</doc>', ['doc_id', 'text'])
+            THEN regexp_extract(
+                line, '(?s)^<doc id="([^"]+)">\t.{6}(.*?)</doc>', ['doc_id', 'text'])
         WHEN corpus = 'news'
             THEN regexp_extract(line, '(?s)^<doc id="([^"]+)" url=.*?">(.*)', ['doc_id', 'text'])
         WHEN corpus = 'queries' THEN {'doc_id': 'query', 'text': line} END)

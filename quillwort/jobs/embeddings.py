@@ -1,10 +1,14 @@
-"""A logistic regression that tells odd from even labels by their dense embeddings."""
+"""A logistic regression that tells odd from even labels by their dense embeddings.
+
+Rows without a label, or whose embedding is not exactly 64 finite numbers, are ignored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.functions.arrays import is_finite_vector
-from quillwort.models.newton import fit_by_newton
+from quillwort.models.dense_logistic import fit_by_descent, fit_by_newton
+from quillwort.models.descent import Descent
 from quillwort.plans.sizing import local_rows
 from quillwort.plans.workspace import new_folder
 from quillwort.sources.filesystem import Folder
@@ -12,20 +16,40 @@ from quillwort.sources.tables import Source, read_table
 
 DIMENSIONS = 64
 PENALTY = 0.5
+TOLERANCE = 1e-9
 
 
 def embedding_newton_fit(
     spark: SparkSession, source: Source, *, output: str | None = None, penalty: float = PENALTY
 ) -> DataFrame:
     """Fit the weights by Newton steps; ``<output>/objectives.json`` reports every step."""
-    fit, rows = fit_by_newton(_examples(spark, source), DIMENSIONS, penalty), []
-    if fit:
-        report = Folder(spark, output or new_folder(spark, "newton"))
-        report.write_json("objectives.json", fit.objectives)
-        rows = [(dim, weight, fit.objectives[-1]) for dim, weight in enumerate(fit.weights)]
+    weights, objectives = fit_by_newton(_examples(spark, source), DIMENSIONS, penalty, TOLERANCE)
+    Folder(spark, output or new_folder(spark, "newton")).write_json("objectives.json", objectives)
+    rows = [(*weight, objectives[-1]) for weight in enumerate(weights)] if objectives else []
     return local_rows(spark, "dim int, weight double, objective double", rows)
 
 
+def embedding_predictions(
+    spark: SparkSession, source: Source, *, penalty: float = PENALTY
+) -> DataFrame:
+    """Score every embedding with the fitted weights; a high loss marks a doubtful label."""
+    examples = _examples(spark, source)
+    return fit_by_newton(examples, DIMENSIONS, penalty, TOLERANCE).score(examples).drop("features")
+
+
+def embedding_optimizers_compare(
+    spark: SparkSession, source: Source, *, penalty: float = PENALTY, rate: float = 1.0
+) -> DataFrame:
+    """The objective at every pass of Newton's method and of gradient descent, to choose one."""
+    examples = _examples(spark, source)
+    fits = {
+        "newton": fit_by_newton(examples, DIMENSIONS, penalty, TOLERANCE),
+        "descent": fit_by_descent(examples, DIMENSIONS, Descent(rate, TOLERANCE, penalty)),
+    }
+    rows = [(method, *step) for method, fit in fits.items() for step in enumerate(fit.objectives)]
+    return local_rows(spark, "method string, steps_taken int, objective double", rows)
+
+
 def _examples(spark: SparkSession, source: Source) -> DataFrame:
     usable = F.col("label").isNotNull() & is_finite_vector("embedding", DIMENSIONS)
     rows = read_table(spark, source, "embeddings").where(usable)

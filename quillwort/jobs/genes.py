@@ -16,6 +16,7 @@ from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
 from quillwort.plans.workspace import new_folder, store
 from quillwort.sources.catalog import Database
+from quillwort.sources.filesystem import CommitLog
 from quillwort.sources.formats import parse_edges, parse_nodes
 from quillwort.sources.tables import Source, read_table
 
@@ -90,11 +91,12 @@ def gene_pagerank_resume(
 ) -> DataFrame:
     """Run PageRank restartably, and report how far the scores moved in each iteration.
 
-    Running again with the same ``output`` continues after the last stored iteration. The latest
-    record in ``<output>/commits`` names the table that holds the final scores.
+    Running again with the same ``output`` continues after the last stored iteration. The final
+    scores are written under ``<output>/final``.
     """
     output = output or new_folder(spark, "pagerank")
     ranking = pagerank(*_graph(spark, source), max_iterations=max_iterations, state_folder=output)
+    CommitLog(spark, f"{output}/final").commit_table(len(ranking.changes), ranking.scores)
     return local_rows(spark, "round_no int, l1_change double", list(enumerate(ranking.changes, 1)))
 
 

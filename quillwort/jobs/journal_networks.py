@@ -72,9 +72,9 @@ def journal_lstm_classify(spark: SparkSession, source: Source, **options: Any) -
 
 def journal_rnn_training_report(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
     """Train the plain recurrent network, and report its last ten batches and their means."""
-    ((_, settings, history),) = _train(spark, source, ["rnn"], **options)
+    ((_, used, history),) = _train(spark, source, ["rnn"], **options)
     rows = [
-        (settings.steps - 1 - step, step, settings.batch_size, loss, correct, *_final_means(history))
+        (used.steps - 1 - step, step, used.batch_size, loss, correct, *_final_means(history))
         for step, loss, correct in history[-AVERAGED_STEPS:]
     ]
     schema = (

@@ -4,15 +4,19 @@ Points whose vector is not exactly 100 finite numbers are ignored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quillwort.functions.arrays import is_finite_vector
+from quillwort.functions.arrays import euclidean_distance, is_finite_vector
+from quillwort.models.scaling import coordinate_stats
 from quillwort.operators.neighbours.outliers import OutlierSearch
 from quillwort.sources.tables import Source, read_table
 
 DIMENSIONS = 100
 
 
-def point_outliers_top(spark: SparkSession, source: Source, *, k: int = 10, m: int = 5) -> DataFrame:
+def point_outliers_top(
+    spark: SparkSession, source: Source, *, k: int = 10, m: int = 5
+) -> DataFrame:
     """Exactly the ``m`` points that lie farthest from their ``k``-th nearest neighbour."""
     return OutlierSearch(_points(spark, source), k).top(m).withColumnRenamed("id", "point_id")
 
@@ -30,6 +34,19 @@ def point_outlier_scores_approx(
     return estimates.toDF("point_id", "score_estimate")
 
 
+def point_coordinate_stats(spark: SparkSession, source: Source) -> DataFrame:
+    """Each coordinate's sum, mean and deviation, to see whether a few dominate the distances."""
+    return coordinate_stats(_points(spark, source), "vec")
+
+
+def point_centre_distances(spark: SparkSession, source: Source) -> DataFrame:
+    """Every point's distance from the mean of all: a two-pass screen for far-flung points."""
+    points = _points(spark, source)
+    means = coordinate_stats(points, "vec").select("dim", "mean").toArrow().sort_by("dim")
+    distance = euclidean_distance("vec", F.lit(means["mean"].to_numpy()))
+    return points.select(F.col("id").alias("point_id"), distance.alias("distance"))
+
+
 def _points(spark: SparkSession, source: Source) -> DataFrame:
     points = read_table(spark, source, "points").where(is_finite_vector("vec", DIMENSIONS))
     return points.selectExpr("point_id AS id", "vec")

@@ -1,4 +1,4 @@
-"""The exact outlier scores, stated in DuckDB SQL by comparing every pair."""
+"""The results of the point jobs, stated in DuckDB SQL. The scores compare every pair."""
 
 _USABLE = """
 usable AS (
@@ -16,3 +16,20 @@ POINT_OUTLIERS_TOP = f"""
 SELECT row_number() OVER (ORDER BY score DESC, point_id DESC)::INT AS rank_no, point_id, score
 FROM ({POINT_OUTLIER_SCORES}) QUALIFY rank_no <= 5
 """
+
+_COORDINATES = f"""
+{_USABLE},
+coordinates AS (SELECT point_id, unnest(range(100))::INT AS dim, unnest(vec) AS x FROM usable)
+"""
+
+POINT_COORDINATE_STATS = f"""
+WITH {_COORDINATES}
+SELECT dim, sum(x) AS total, avg(x) AS mean, stddev_samp(x) AS deviation
+FROM coordinates GROUP BY dim
+"""
+
+POINT_CENTRE_DISTANCES = f"""
+WITH {_COORDINATES}
+SELECT point_id, sqrt(sum(gap * gap)) AS distance
+FROM (SELECT point_id, x - avg(x) OVER (PARTITION BY dim) AS gap FROM coordinates) GROUP BY point_id
+"""

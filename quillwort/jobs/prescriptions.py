@@ -6,12 +6,12 @@ Costs are exact decimals. ``nic`` is the net ingredient cost, and refunds make i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillwort.functions.text import field, is_number
+from quillwort.functions.text import field, is_blank, is_number
 from quillwort.operators.ranking import top_k
 from quillwort.operators.user_rules import RowRule, count_passing
 from quillwort.plans.numbering import number_rows
 from quillwort.plans.workspace import materialize, new_folder, store
-from quillwort.sources.lines import parse_dirty_csv
+from quillwort.sources.lines import fits_csv_schema, parse_dirty_csv
 from quillwort.sources.reports import write_report
 from quillwort.sources.tables import Source, read_table, stream_table
 from quillwort.streaming.sinks import upsert_stream
@@ -20,7 +20,7 @@ PRESCRIPTION = (
     "sha string, pct string, practice string, bnf_code string, bnf_name string, items int, "
     "nic decimal(18,2), act_cost decimal(18,2), quantity int, period string"
 )
-NIC_FIELD = 6
+N_FIELDS, NIC_FIELD = 10, 6
 
 
 def prescription_load_clean(
@@ -30,6 +30,19 @@ def prescription_load_clean(
     return store(_prescriptions(spark, source), output or new_folder(spark, "prescriptions"))
 
 
+def prescription_line_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Account for every line of each file: how many are loaded, and why the others are not."""
+    outcome = (
+        F.when(fits_csv_schema(PRESCRIPTION), "loaded")
+        .when(is_blank("line"), "blank")
+        .when(F.regexp_count("line", F.lit(",")) != N_FIELDS - 1, "wrong_field_count")
+        .when(F.trim(field("line", ",", NIC_FIELD)) == "NIC", "header")
+        .otherwise("bad_number")
+    )
+    lines = read_table(spark, source, "prescription_lines")
+    return lines.groupBy("file_name", outcome.alias("outcome")).agg(F.count("*").alias("n_lines"))
+
+
 def prescription_cost_by_period(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:

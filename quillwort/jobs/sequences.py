@@ -65,7 +65,8 @@ def sequence_stream_verdicts(
     panel = _panel(read_table(spark, source, "sequence_lines"))
 
     def classify(samples: DataFrame) -> DataFrame:
-        return panel.classify(spread(samples, "id")).selectExpr("id AS line_id", "seq_id", "verdict")
+        verdicts = panel.classify(spread(samples, "id"))
+        return verdicts.selectExpr("id AS line_id", "seq_id", "verdict")
 
     return append_batches(
         _samples(stream_table(spark, source, "sequence_lines")),

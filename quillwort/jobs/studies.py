@@ -2,31 +2,29 @@
 
 A summary is positive if its id starts with 1. The ``test`` collection never influences the
 dictionary, the scaling or the weights. ``descent`` stands for the settings of
-:class:`quillwort.models.logistic.Descent`.
+:class:`quillwort.models.descent.Descent`.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.jobs.corpora import documents
-from quillwort.models.logistic import Descent, Epoch, TextClassifier, train_classifier
+from quillwort.models.descent import Descent, Epoch
 from quillwort.models.metrics import confusion_counts, threshold_sweep, with_ratios
 from quillwort.models.scaling import feature_stats, standardize
+from quillwort.models.text_classifier import TextClassifier, train_classifier
 from quillwort.models.tfidf import TfidfModel
 from quillwort.operators.ranking import top_k
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import materialize, new_folder, unique_name
+from quillwort.plans.workspace import materialize, new_folder
 from quillwort.sources.filesystem import CommitLog
 from quillwort.sources.reports import write_report
 from quillwort.sources.tables import Source, read_table, stream_table
 from quillwort.streaming.sinks import append_stream
 
-log = logging.getLogger(__name__)
-
 # The margin itself, not a probability, must exceed this for a positive prediction.
 THRESHOLD = 6
 WORDS_OF_INTEREST = ("applicant", "and", "attack", "protein", "car")
@@ -62,9 +60,10 @@ def study_logreg_weights(spark: SparkSession, source: Source, **descent: float)
 def study_logreg_resume(
     spark: SparkSession, source: Source, *, output: str | None = None, **descent: float
 ) -> DataFrame:
-    """Train restartably, save the model, and report the loss and rate of each epoch.
+    """Train restartably, and report the loss and rate of each epoch.
 
-    Running again with the same ``output`` continues after the last stored epoch.
+    Running again with the same ``output`` continues after the last stored epoch. The final model,
+    with its dictionary and scaling, is saved under ``<output>/model``.
     """
     epochs = _train_and_save(spark, source, output or new_folder(spark, "classifier"), descent)
     return local_rows(spark, _EPOCHS, epochs)
@@ -144,10 +143,10 @@ def study_stream_scoring(
     Running again with the same ``output`` takes in only the files that are new.
     """
     output = output or new_folder(spark, "scoring")
-    models = CommitLog(spark, f"{output}/models")
-    if not models.latest():
+    model = CommitLog(spark, f"{output}/model")
+    if not model.latest():
         _train_and_save(spark, source, output, descent)
-    classifier = TextClassifier.load(spark, f"{output}/models/{models.latest()['model']}")
+    classifier = TextClassifier(model.latest_table())
     arriving = _labelled(stream_table(spark, source, "corpus_lines"), "test").drop("text")
     return append_stream(classifier.score(arriving, threshold), output)
 
@@ -177,12 +176,7 @@ def _train_and_save(
 ) -> list[Epoch]:
     train = _studies(spark, source, "train")
     classifier, epochs = train_classifier(train, Descent(**descent), f"{output}/training")
-    models = CommitLog(spark, f"{output}/models")
-    if (models.latest() or {}).get("epochs") != len(epochs):
-        name = unique_name("model")
-        classifier.save(f"{output}/models/{name}")
-        models.commit(len(epochs), {"model": name, "epochs": len(epochs)})
-        log.info("saved the model to %s/models/%s", output, name)
+    CommitLog(spark, f"{output}/model").commit_table(len(epochs), classifier.table)
     return epochs
 
 

@@ -44,11 +44,10 @@ def fit_binomial_mixtures(
     small = lookup_join(histogram, large, "group", "left_anti").groupBy("group")
 
     def fit_whole(outcomes: pa.Table) -> pa.Table:
-        steps, current = [], state
-        for iteration in range(1, iterations + 1):
-            current = _maximize(_expect(current, outcomes), current)
-            steps.append(_rates_row(outcomes["group"][0], iteration, current))
-        return pa.concat_tables(steps).combine_chunks()
+        states = [state]
+        for _ in range(iterations):
+            states.append(_maximize(_expect(states[-1], outcomes), states[-1]))
+        return _rates(outcomes["group"][0], 1, states[1:])
 
     fits = [small.applyInArrow(fit_whole, _RATES)]
     if n_large:
@@ -83,7 +82,7 @@ def _maximizer(iteration: int) -> Callable[[pa.Table], pa.Table]:
     def maximize(shards: pa.Table) -> pa.Table:
         sums = np.logaddexp.reduce(to_matrix(shards["sums"])).reshape(2, 2)
         state = _maximize(sums, to_matrix(shards["state"])[0].reshape(2, 2))
-        return _rates_row(shards["group"][0], iteration, state)
+        return _rates(shards["group"][0], iteration, [state])
 
     return maximize
 
@@ -104,7 +103,14 @@ def _maximize(sums: np.ndarray, state: np.ndarray) -> np.ndarray:
     return np.subtract(sums, owned, out=state.copy(), where=np.isfinite(owned))
 
 
-def _rates_row(group: pa.Scalar, iteration: int, state: np.ndarray) -> pa.Table:
-    rate_a, rate_b = np.exp(state[:, :1])
-    key = {"group": [group.as_py()], "iteration": np.int32([iteration])}
-    return pa.table({**key, "rate_a": rate_a, "rate_b": rate_b, "state": [state.ravel()]})
+def _rates(group: pa.Scalar, first_iteration: int, states: list[np.ndarray]) -> pa.Table:
+    rate_a, rate_b = np.exp(states)[:, :, 0].T
+    return pa.table(
+        {
+            "group": pa.repeat(group, len(states)),
+            "iteration": np.arange(len(states), dtype=np.int32) + first_iteration,
+            "rate_a": rate_a,
+            "rate_b": rate_b,
+            "state": [state.ravel() for state in states],
+        }
+    )

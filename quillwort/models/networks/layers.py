@@ -19,11 +19,16 @@ Parameters = dict[str, np.ndarray]
 Pass = tuple[np.ndarray, Callable[[np.ndarray], Parameters]]
 
 
-def initial_parameters(body: str, positions: int, hidden: int, classes: int, seed: int) -> Parameters:
-    """Small random weights and zero biases; the LSTM's are Glorot-uniform."""
-    random, width = np.random.default_rng(seed), 4 * hidden if body == "lstm" else hidden
-    rows = {"input": ALPHABET * positions} if body == "mlp" else {"input": ALPHABET, "state": hidden}
+def initial_parameters(
+    body: str, positions: int, hidden: int, classes: int, seed: int
+) -> Parameters:
+    """Small random weights and zero biases; the LSTM's weights are Glorot-uniform."""
+    random = np.random.default_rng(seed)
+    width = 4 * hidden if body == "lstm" else hidden
+    rows = {"input": ALPHABET, "state": hidden}
     zeros = {"bias": np.zeros((1, width)), "output_bias": np.zeros((1, classes))}
+    if body == "mlp":
+        rows = {"input": ALPHABET * positions}
     if body == "skip_rnn":
         rows["skip"], zeros["skip_start"] = hidden, np.zeros((1, hidden))
     if body == "lstm":
@@ -46,10 +51,11 @@ def forward(body: str, p: Parameters, codes: np.ndarray) -> Pass:
 
 
 def _feed_forward(p: Parameters, codes: np.ndarray) -> Pass:
-    if len(p["input"]) != ALPHABET * codes.shape[1]:
+    positions = codes.shape[1]
+    if len(p["input"]) != ALPHABET * positions:
         raise ValueError("a line is longer than the feed-forward network's input")
     line, position = np.nonzero(codes != BLANK)
-    used, feature = np.unique(codes[line, position] * codes.shape[1] + position, return_inverse=True)
+    used, feature = np.unique(codes[line, position] * positions + position, return_inverse=True)
     active = np.zeros((len(codes), len(used)), p["input"].dtype)
     active[line, feature] = 1
     output = np.tanh(active @ p["input"][used] + p["bias"])

@@ -14,11 +14,12 @@ from quillwort.functions.characters import BLANK, code_bytes
 from quillwort.models.networks.layers import Parameters, forward
 from quillwort.operators.relational import distinct_values
 from quillwort.plans.batches import concat_ranges, to_lists, to_matrix
-from quillwort.plans.sizing import local_rows, shuffle_partitions
+from quillwort.plans.sizing import local_rows, spread
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import store
 
 MAX_PARAMETERS = 100_000_000
+MIN_TASK_BYTES = 16 << 10
 # Lines go through a network in chunks of about this many activations per layer.
 CHUNK_ACTIVATIONS = 1 << 21
 
@@ -27,7 +28,7 @@ _TABLE = "model string, positions int, parameter string, row_no int, weights arr
 
 @dataclass(frozen=True)
 class Network:
-    """A kind of ``body`` with its parameters. Lines are padded to ``positions`` unless that is None."""
+    """A kind of ``body`` and its parameters. Lines are padded to ``positions``, if given."""
 
     body: str
     positions: int | None
@@ -55,8 +56,7 @@ class Network:
             return to_lists(logits.ravel(), np.full(*logits.shape))
 
         scores = (
-            distinct_values(lines, "text")
-            .repartition(shuffle_partitions(lines.sparkSession), "text")
+            spread(distinct_values(lines, "text"), "text", MIN_TASK_BYTES)
             .withColumn("logits", logits_of(code_bytes("text"), F.length("text")))
             .withColumn("probabilities", softmax("logits"))
             .withColumn("predicted", argmax("probabilities"))

@@ -25,6 +25,7 @@ from quillwort.models.networks.network import Network, code_matrices
 from quillwort.operators.sampling import Population
 from quillwort.plans.reduction import sum_vectors
 from quillwort.plans.sizing import cores
+from quillwort.plans.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -94,8 +95,7 @@ def train(network: Network, lines: Population, settings: Settings) -> Training:
     state = np.zeros((3, sum(map(math.prod, shapes.values()))), np.float32)
     state[0], history = _flatten(network.parameters, shapes), []
     local_steps = partial(_local_steps, settings, replace(network, parameters={}), shapes)
-    shares = _deal(draws, settings).persist()
-    try:
+    with cached(_deal(draws, settings)) as shares:
         for first in range(0, settings.steps, settings.sync_every):
             steps = range(first, min(first + settings.sync_every, settings.steps))
             start = spark.sparkContext.broadcast(state)
@@ -106,8 +106,6 @@ def train(network: Network, lines: Population, settings: Settings) -> Training:
             for step, (loss, correct) in zip(steps, sums[state.size :].reshape(-1, 2).tolist()):
                 history.append(Step(step, loss / settings.batch_size, round(correct)))
             log.info("%s step %d: loss %.4f, %d correct", network.body, *history[-1])
-    finally:
-        shares.unpersist()
     return Training(replace(network, parameters=_unflatten(state[0], shapes)), settings, history)
 
 

@@ -1,9 +1,17 @@
-"""Means and deviations of sparse features, counting the zeros that are not stored."""
+"""Means and deviations of dense and of sparse features."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def coordinate_stats(rows: DataFrame, vector: str) -> DataFrame:
+    """``total``, ``mean`` and sample ``deviation`` of each ``dim`` of a dense vector column."""
+    coordinates = rows.select(F.posexplode(vector).alias("dim", "x")).groupBy("dim")
+    return coordinates.agg(
+        F.sum("x").alias("total"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("deviation")
+    )
+
+
 def feature_stats(dictionary: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``total``, ``mean`` and ``scale`` to a dictionary, from the entries it was fitted on.
 

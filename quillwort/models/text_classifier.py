@@ -5,73 +5,39 @@ standardization moves into the model: with ``v = weights / scale`` a margin is `
 and the gradient follows from the sum of the residuals and their sum times the raw rows.
 """
 
-import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwort.models.descent import Descent, Epoch, logistic_terms
 from quillwort.models.scaling import feature_stats
 from quillwort.models.tfidf import TfidfModel, tfidf_rows
 from quillwort.plans.batches import SparseRows
 from quillwort.plans.reduction import sum_vectors
-from quillwort.plans.workspace import materialize_and_measure
+from quillwort.plans.workspace import cached, materialize_and_measure
 from quillwort.sources.filesystem import CommitLog
 
-log = logging.getLogger(__name__)
-
-RATE_GROWTH, RATE_CUT = 1.1, 0.5
 # Below this many entries a task costs more to start, epoch after epoch, than to run.
 MIN_TASK_ENTRIES = 250_000
 
 _BLOCK = "labels binary, row binary, column binary, value binary"
 
 
-@dataclass(frozen=True)
-class Descent:
-    """Settings of full-batch gradient descent.
+class TextClassifier:
+    """A dictionary ``table`` with the ``mean``, ``scale`` and ``weight`` of each word's feature.
 
-    The rate grows after each epoch whose loss did not rise and is cut otherwise; no step is undone.
-    Training stops once the loss moves by less than ``tolerance``. ``penalty`` weighs half the sum
-    of squared weights against the summed loss.
+    The table is the whole model: write it to save the classifier, and pass it in to load one.
     """
 
-    rate: float = 0.5
-    tolerance: float = 0.00005
-    penalty: float = 0.0
-    max_epochs: int = 300
-
-
-class Epoch(NamedTuple):
-    """The mean loss before an epoch's step, and the rate of that step."""
-
-    epoch: int
-    loss: float
-    rate: float
-
-
-class TextClassifier:
-    """A dictionary ``table`` with the ``mean``, ``scale`` and ``weight`` of each word's feature."""
-
     def __init__(self, table: DataFrame):
         self.table = table
         self.features = TfidfModel(table)
 
-    def save(self, path: str) -> None:
-        """Write the model as a Parquet table at a new path."""
-        self.table.write.parquet(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
-        """Read a model written by :meth:`save`."""
-        return cls(spark.read.parquet(path))
-
     def score(self, documents: DataFrame, threshold: float) -> DataFrame:
         """Replace ``words`` by the ``margin``, and ``predicted``: 1 if that is above the threshold.
 
@@ -89,7 +55,7 @@ class TextClassifier:
 
 
 def train_classifier(
-    documents: DataFrame, descent: Descent = Descent(), state_folder: str | None = None
+    documents: DataFrame, descent: Descent, state_folder: str | None = None
 ) -> tuple[TextClassifier, list[Epoch]]:
     """Fit dictionary, scaling and weights to documents with ``words`` and a 0 or 1 ``label``.
 
@@ -113,42 +79,20 @@ def train_classifier(
     if commits and (saved := commits.latest(run)):
         weights, epochs = np.array(saved["weights"]), [Epoch(*epoch) for epoch in saved["epochs"]]
 
-    tasks = math.ceil((data["entries"] or 1) / MIN_TASK_ENTRIES)
-    blocks = counts.coalesce(tasks).mapInArrow(partial(_pack_blocks, idf=idf), _BLOCK).persist()
-    try:
-        while data["documents"] and not _has_finished(epochs, descent):
-            sums = sum_vectors(blocks, partial(_loss_terms, slopes=weights / scale, mean=mean))
-            loss = (sums[0] + descent.penalty * weights @ weights / 2) / data["documents"]
-            gradient = (sums[2:] - sums[1] * mean) / scale + descent.penalty * weights
-            epochs.append(Epoch(len(epochs), float(loss), _next_rate(epochs, descent)))
-            weights = weights - epochs[-1].rate * gradient / data["documents"]
-            log.info("epoch %d: loss %.6f, rate %.6g", *epochs[-1])
-            if commits:
-                record = {"run": run, "epochs": epochs, "weights": weights.tolist()}
-                commits.commit(len(epochs), record)
-    finally:
-        blocks.unpersist()
+    def loss(at: np.ndarray) -> tuple[int, float, np.ndarray]:
+        sums = sum_vectors(blocks, partial(_loss_terms, slopes=at / scale, mean=mean))
+        return data["documents"], sums[0], (sums[2:] - sums[1] * mean) / scale
+
+    if data["documents"]:
+        tasks = counts.coalesce(max(1, math.ceil(data["entries"] / MIN_TASK_ENTRIES)))
+        with cached(tasks.mapInArrow(partial(_pack_blocks, idf=idf), _BLOCK)) as blocks:
+            for weights, epochs in descent.steps(loss, weights, epochs):
+                if commits:
+                    record = {"run": run, "epochs": epochs, "weights": weights.tolist()}
+                    commits.commit(len(epochs), record)
     return TextClassifier(spark.createDataFrame(stats.append_column("weight", [weights]))), epochs
 
 
-def logistic_terms(margins: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The summed logistic loss, and each row's probability of label 1, without overflow."""
-    softplus = np.logaddexp(0, margins)
-    return (softplus - labels * margins).sum(), np.exp(margins - softplus)
-
-
-def _has_finished(epochs: list[Epoch], descent: Descent) -> bool:
-    settled = len(epochs) >= 2 and abs(epochs[-1].loss - epochs[-2].loss) < descent.tolerance
-    return settled or len(epochs) >= descent.max_epochs
-
-
-def _next_rate(epochs: list[Epoch], descent: Descent) -> float:
-    if not epochs:
-        return descent.rate
-    rose = len(epochs) >= 2 and epochs[-1].loss > epochs[-2].loss
-    return epochs[-1].rate * (RATE_CUT if rose else RATE_GROWTH)
-
-
 def _margins(rows: SparseRows, slopes: np.ndarray, mean: np.ndarray) -> np.ndarray:
     return rows.row_sums(rows.value * slopes[rows.column]) - (mean * slopes).sum()
 

@@ -50,14 +50,16 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = _follow(_follow(links, "a", leaders), "b", leaders).where("a != b")
+    merged = _follow(_follow(links, "a", leaders), "b", leaders, like=links).where("a != b")
     return merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _follow(rows: DataFrame, node: str, leaders: DataFrame) -> DataFrame:
+def _follow(
+    rows: DataFrame, node: str, leaders: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in one column by their leaders, where they have any."""
     renamed = leaders.selectExpr(f"id AS {node}", "leader AS _next")
-    followed = lookup_join(rows, renamed, node, "left")
+    followed = lookup_join(rows, renamed, node, "left", like)
     return followed.withColumn(node, F.coalesce("_next", node)).drop("_next")
 
 

@@ -107,7 +107,8 @@ def _band_counts(
         buffer_no = np.cumsum(sizes[entries]) // BUFFER_PAIRS
         for some in np.split(entries, np.flatnonzero(np.diff(buffer_no)) + 1):
             partners = words[concat_ranges(starts[some], sizes[some])]
-            yield np.unique(_pack(np.repeat(words[some], sizes[some]), partners), return_counts=True)
+            pairs = _pack(np.repeat(words[some], sizes[some]), partners)
+            yield np.unique(pairs, return_counts=True)
 
     by_band = np.argsort(words % n_bands, kind="stable")
     bands, firsts = np.unique(words[by_band] % n_bands, return_index=True)

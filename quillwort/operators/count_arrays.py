@@ -24,8 +24,8 @@ def slice_totals(cells: DataFrame, slices: Mapping[str, Slice]) -> DataFrame:
         F.coalesce(F.sum(F.when(in_slice(selectors), F.col("n"))), F.lit(0))
         for selectors in slices.values()
     ]
-    by_name = F.map_from_arrays(F.lit(list(slices)), F.array(*totals))
-    return cells.agg(by_name.alias("totals")).select(F.explode("totals").alias("slice_name", "total"))
+    by_name = F.map_from_arrays(F.lit(list(slices)), F.array(*totals)).alias("totals")
+    return cells.agg(by_name).select(F.explode("totals").alias("slice_name", "total"))
 
 
 def marginal(cells: DataFrame, axes: Sequence[str], **selectors: Selector) -> DataFrame:

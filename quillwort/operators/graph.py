@@ -8,9 +8,10 @@ from quillwort.plans.skew import lookup_join
 
 def edges_within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges with both ends among the distinct ``nodes``; repeats and self-loops stay."""
+    known = edges
     for end in ("src", "dst"):
-        edges = lookup_join(edges, nodes.select(F.col("id").alias(end)), end, "left_semi")
-    return edges.select("src", "dst")
+        known = lookup_join(known, nodes.selectExpr(f"id AS {end}"), end, "left_semi", like=edges)
+    return known.select("src", "dst")
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:

@@ -4,15 +4,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-
-from quillwort.plans.batches import to_lists
 
 BLOCK_PAIRS = 1 << 18
 
 # More than the relative rounding error of a squared distance that is computed from dot products.
 _ROUNDING = 1e-12
-_SPARE_NEIGHBOURS = 1
 
 
 def nearest_distances(probes: np.ndarray, items: np.ndarray, depth: int) -> np.ndarray:
@@ -21,40 +17,49 @@ def nearest_distances(probes: np.ndarray, items: np.ndarray, depth: int) -> np.n
     Dot products only pick a shortlist, whose distances come from differences. Where the shortlist
     might have missed an item, the probe is compared with all of them by differences.
     """
-    width, nearest = min(depth + _SPARE_NEIGHBOURS, len(items)), []
+    width, nearest = min(depth + 1, len(items)), []
     for block, lower in _squared_distances(probes, items, -_ROUNDING):
         shortlist = np.argpartition(lower, width - 1, axis=1)[:, :width]
-        gaps = items[shortlist] - probes[block, None]
-        squares = np.sort(np.einsum("ijk,ijk->ij", gaps, gaps))[:, :depth]
+        squares = np.sort(_squared_norms(items[shortlist] - probes[block, None]))[:, :depth]
         beyond = np.take_along_axis(lower, shortlist[:, -1:], axis=1)[:, 0].clip(0)
         for row in np.flatnonzero(~(squares[:, -1] <= beyond) & (width < len(items))):
-            squares[row] = np.sort(((items - probes[block][row]) ** 2).sum(axis=1))[:depth]
+            squares[row] = np.sort(_squared_norms(items - probes[block][row]))[:depth]
         nearest.append(np.sqrt(squares))
     return np.vstack(nearest)
 
 
-def home_cells(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.hstack([squares.argmin(axis=1) for _, squares in _squared_distances(vectors, pivots)])
+def nearest_pivots(
+    vectors: np.ndarray, pivots: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest pivot, and a distance within which it has ``depth`` of them."""
+    homes, bounds = np.empty(len(vectors), np.int64), np.full(len(vectors), np.inf)
+    for block, upper in _squared_distances(vectors, pivots, _ROUNDING):
+        homes[block] = upper.argmin(axis=1)
+        if depth <= len(pivots):
+            bounds[block] = np.sqrt(np.partition(upper, depth - 1, axis=1)[:, depth - 1])
+    return homes, bounds
 
 
 def cells_in_reach(
-    vectors: np.ndarray, radii: np.ndarray, pivots: np.ndarray, max_cells: int | None
-) -> pa.Array:
-    """For each point the cells, nearest first up to ``max_cells``, that come within its radius.
+    vectors: np.ndarray, radii: np.ndarray, pivots: np.ndarray, limit: int | None
+) -> np.ndarray:
+    """Whether each pivot's cell may come within each vector's radius.
 
-    A cell lies beyond the plane midway between its pivot and the point's nearest one.
+    A cell lies beyond the plane midway between its pivot and the vector's nearest one. A vector
+    with a finite radius keeps only its ``limit`` nearest pivots.
     """
-    reached = []
+    reached = np.empty((len(vectors), len(pivots)), bool)
     for block, squares in _squared_distances(vectors, pivots):
         homes, home = np.unique(squares.argmin(axis=1), return_inverse=True)
         spans = np.vstack([s for _, s in _squared_distances(pivots[homes], pivots, _ROUNDING)])
-        radius, least = radii[block, None], squares.min(axis=1, keepdims=True)
-        tolerance = _ROUNDING * (squares.max(axis=1, keepdims=True) + radius**2)
-        near = ~(squares - least > 2 * np.sqrt(spans.clip(0))[home] * radius + tolerance)
-        if max_cells and max_cells < len(pivots):
-            near &= squares <= np.partition(squares, max_cells - 1, axis=1)[:, [max_cells - 1]]
-        reached.append(to_lists(np.nonzero(near)[1], near.sum(axis=1)))
-    return pa.concat_arrays(reached)
+        radius, excess = radii[block, None], squares - squares.min(axis=1, keepdims=True)
+        tolerance = 100 * _ROUNDING * (squares.max(axis=1, keepdims=True) + radius**2)
+        with np.errstate(invalid="ignore"):
+            reached[block] = ~(excess > 2 * np.sqrt(spans)[home] * radius + tolerance)
+        if limit and limit < len(pivots):
+            last = np.partition(excess, limit - 1, axis=1)[:, [limit - 1]]
+            reached[block] &= (excess <= last) | np.isinf(radius)
+    return reached
 
 
 def _squared_distances(
@@ -63,11 +68,15 @@ def _squared_distances(
     """Blocks of probes against all items, biased by a relative ``error`` to give a safe bound."""
     centre = np.median(items[:: math.ceil(len(items) / 16)], axis=0)
     items = items - centre
-    item_squares = (1 + error) * np.einsum("ij,ij->i", items, items)
+    item_squares = (1 + error) * _squared_norms(items)
     step = max(1, BLOCK_PAIRS // max(len(items), 1024))
     for block in (slice(start, start + step) for start in range(0, len(probes), step)):
         some = probes[block] - centre
         squares = (-2 * some) @ items.T
         squares += item_squares
-        squares += (1 + error) * np.einsum("ij,ij->i", some, some)[:, None]
+        squares += (1 + error) * _squared_norms(some)[:, None]
         yield block, squares
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", vectors, vectors)

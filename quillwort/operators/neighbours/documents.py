@@ -11,7 +11,7 @@ looks there first, and then only where a lower bound on the distance leaves room
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -83,13 +83,17 @@ def nearly_nearest_documents(
     return nearest_documents(queries, documents.select("name", *_VECTOR), k)
 
 
-def majority_vote(neighbours: DataFrame, label: str) -> DataFrame:
-    """Each ``query``'s most frequent ``label`` and its ``votes``; the nearest voter breaks ties."""
-    tallies = neighbours.groupBy("query", label).agg(
+def majority_vote(neighbours: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
+    """The most frequent ``label`` and its ``votes`` per ``query`` and any ``within`` columns.
+
+    A tie goes to the label with the nearest voter.
+    """
+    keys = ["query", *within]
+    tallies = neighbours.groupBy(*keys, label).agg(
         F.count("*").cast("int").alias("votes"), F.min("rank_no").alias("nearest")
     )
-    winners = top_k_per_group(tallies, ["query"], [F.desc("votes"), "nearest"], 1)
-    return winners.select("query", label, "votes")
+    winners = top_k_per_group(tallies, keys, [F.desc("votes"), "nearest"], 1)
+    return winners.select(*keys, label, "votes")
 
 
 def _by_head_word(

@@ -1,13 +1,11 @@
 """Distance-based outliers: a point's score is the distance to its k-th nearest other point.
 
-Space is divided into the cells of sampled pivots (Lu et al., VLDB 2012). The neighbours in a
-point's own cell bound its score from above. An exact score then needs only the cells whose border
-is nearer than that bound, and the greatest scores need only the points whose bound is high
-enough (Bay and Schwabacher, KDD 2003).
+The neighbours in a point's own cell bound its score from above, at a cost linear in the table. An
+exact score then needs only the cells whose border is nearer than that bound, and the greatest
+scores need only the points whose bound is high enough (Bay and Schwabacher, KDD 2003).
 """
 
 import logging
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,26 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.operators.neighbours.dense_kernel import (
-    cells_in_reach,
-    home_cells,
-    nearest_distances,
-)
+from quillwort.operators.neighbours.dense_kernel import nearest_distances
+from quillwort.operators.neighbours.pivot_tree import PivotTree
 from quillwort.operators.ranking import top_k, top_k_per_group
 from quillwort.plans.batches import to_matrix
-from quillwort.plans.sizing import shuffle_partitions
-from quillwort.plans.tiles import TILE_ROWS, apply_in_tiles
+from quillwort.plans.tiles import apply_in_shares, apply_in_tiles
 from quillwort.plans.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 DECIMALS = 6
-POINTS_PER_CELL = 512
-MAX_PIVOTS = 16_384
-SAMPLES_PER_PIVOT = 4
-CANDIDATES = 128
-APPROXIMATE_CELLS = 6
+SPARE_CANDIDATES = 64
+AUDIT_POINTS = 256
+APPROXIMATE_BRANCHES = 6
 
+# Distances this close to a limit may still equal it once both are rounded.
 _SLACK = 2 * 10.0**-DECIMALS
 _DISTANCES = "id bigint, distance double"
 
@@ -43,25 +36,28 @@ _DISTANCES = "id bigint, distance double"
 class OutlierSearch:
     """Points ``(id, vec)`` with unique ids and finite vectors of one size, prepared for scoring.
 
-    Results are ``(id, score)``, rounded to six decimals. With ``k`` points or fewer they are empty.
+    Results are ``(id, score)``, at six decimals. With ``k`` points or fewer they are empty.
     """
 
     def __init__(self, points: DataFrame, k: int):
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
         # A point is its own nearest neighbour, so the k-th other one has rank k + 1.
-        self._depth = k + 1
-        self._spark = points.sparkSession
-        self._size = points.count()
-        self._bounded = self._bound_within_cells(points, self._size) if self._size > k else None
+        self._depth, self._size = k + 1, points.count()
+        self._nothing = points.limit(0).select("id", F.lit(0.0).alias("score"))
+        self._tree = PivotTree(points, self._size, self._depth) if self._size > k else None
+        if self._tree:
+            members, tighten = self._tree.members, partial(_tighten_bounds, self._depth)
+            bounded = apply_in_shares(members, tighten, members.schema, self._size)
+            self._points = materialize(bounded)
 
     def scores(self) -> DataFrame:
         """Every point's exact score."""
-        return self._no_scores() if self._bounded is None else self._refine(self._bounded)
+        return self._refine(self._points) if self._tree else self._nothing
 
     def top(self, m: int) -> DataFrame:
-        """Exactly the ``m`` greatest scores with their ``rank_no``, the greater id first in a tie."""
-        scores = self._no_scores() if self._bounded is None else self._settle_top(m)
+        """Exactly the ``m`` greatest scores with their ``rank_no``; the greater id wins a tie."""
+        scores = self._settle_top(m) if self._tree else self._nothing
         return top_k(scores, [F.desc("score"), F.desc("id")], m)
 
     def estimates(self, exact_top: int, ratio: float = 1.1, target: float = 0.99) -> DataFrame:
@@ -70,82 +66,32 @@ class OutlierSearch:
         A sample is also scored exactly. If less than the ``target`` share of it is within ``ratio``
         of the truth, every point visits as many cells as it takes to guarantee that ratio.
         """
-        if self._bounded is None:
-            return self._no_scores()
-        estimates = materialize(self._refine(self._bounded, ratio, APPROXIMATE_CELLS))
-        audited = self._bounded.orderBy(F.xxhash64("id")).limit(2 * CANDIDATES).toArrow()
+        if not self._tree:
+            return self._nothing
+        estimates = materialize(self._refine(self._points, ratio, APPROXIMATE_BRANCHES))
+        audited = self._points.orderBy(F.xxhash64("id")).limit(AUDIT_POINTS).toArrow()
         checks = estimates.join(F.broadcast(self._scan(audited).toDF("id", "truth")), "id")
         (share,) = checks.agg(F.expr(f"avg(int(score <= {ratio} * truth))")).first()
         log.info("share of audited estimates within %s of the true score: %s", ratio, share)
         if share < target:
-            estimates = self._refine(self._bounded, ratio)
-        exact = self._settle_top(exact_top).toDF("id", "exact")
-        return estimates.join(exact, "id", "left").selectExpr("id", "coalesce(exact, score) score")
-
-    def _no_scores(self) -> DataFrame:
-        return self._spark.range(0).withColumn("score", F.lit(0.0))
-
-    def _bound_within_cells(self, points: DataFrame, n: int) -> DataFrame:
-        """Add ``cell`` and ``bound``. Crowded cells are split at random, so the work is linear."""
-        depth, n_pivots = self._depth, min(math.ceil(n / POINTS_PER_CELL), MAX_PIVOTS)
-        wanted = max(n_pivots * SAMPLES_PER_PIVOT, depth)
-        drawn = points.sample(min(1.0, (2 * wanted + 100) / n), seed=0)
-        sample = to_matrix(drawn.orderBy(F.xxhash64("id")).limit(wanted).toArrow()["vec"])
-        pivots = np.unique(sample[:n_pivots], axis=0)
-        expected_sizes = np.bincount(home_cells(sample, pivots), minlength=len(pivots))
-        shards = np.ceil(expected_sizes * (n / len(sample) / TILE_ROWS)).clip(1).astype(np.int64)
-        self._pivots = self._spark.sparkContext.broadcast(pivots)
-        pivots, sample = self._pivots, self._spark.sparkContext.broadcast(sample)
-
-        @F.arrow_udf("struct<cell bigint, shard bigint>")
-        def place(vectors: pa.Array, draws: pa.Array) -> pa.Array:
-            cells = home_cells(to_matrix(vectors), pivots.value)
-            places = {"cell": cells, "shard": draws.to_numpy() % shards[cells]}
-            return pa.record_batch(places).to_struct_array()
-
-        def bound(members: pa.Table) -> pa.Table:
-            vectors = to_matrix(members["vec"])
-            neighbours = vectors if len(vectors) >= depth else sample.value
-            bounds = nearest_distances(vectors, neighbours, depth)[:, -1]
-            return members.drop_columns("shard").append_column("bound", [bounds])
-
-        return materialize(
-            points.withColumn("place", place("vec", F.xxhash64("id")))
-            .select("id", "vec", "place.*")
-            .repartition(shuffle_partitions(self._spark), "cell", "shard")
-            .groupBy("cell", "shard")
-            .applyInArrow(bound, "id bigint, vec array<double>, cell bigint, bound double")
-        )
-
-    def _refine(self, probes: DataFrame, ratio: float = 1, max_cells: int | None = None) -> DataFrame:
-        """Score some of the points by the cells that could cut their bound by more than ``ratio``."""
-        pivots = self._pivots
-
-        @F.arrow_udf("array<bigint>")
-        def route(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            return cells_in_reach(to_matrix(vectors), radii.to_numpy(), pivots.value, max_cells)
-
-        cells = route("vec", F.col("bound") / ratio)
-        routed = materialize(probes.where("bound > 0").withColumn("cell", cells))
-        distances = apply_in_tiles(
-            routed.withColumn("cell", F.explode("cell")),
-            self._bounded.drop("bound"),
-            partial(_distances_in_tile, depth=self._depth),
-            _DISTANCES,
-            max_ids=self._size,
-        )
-        bounds = probes.select("id", F.round("bound", DECIMALS))
-        either = self._deepest(distances).union(bounds)
-        return either.groupBy("id").agg(F.min("score").alias("score"))
+            estimates = self._refine(self._points, ratio)
+        return _least(estimates, self._settle_top(exact_top))
+
+    def _refine(self, some: DataFrame, ratio: float = 1, branches: int | None = None) -> DataFrame:
+        """Score some of the points by the cells that could cut their bound by over ``ratio``."""
+        probes = self._tree.route(some.where("bound > 0"), ratio, branches)
+        kernel = partial(_distances_in_tile, self._depth)
+        distances = apply_in_tiles(probes, self._points, kernel, _DISTANCES, self._size)
+        return _least(self._deepest(distances), some.select("id", F.round("bound", DECIMALS)))
 
     def _settle_top(self, m: int) -> DataFrame:
         """The exact scores of a set of points that includes the ``m`` greatest."""
-        highest = self._bounded.orderBy(F.desc("bound")).limit(m + CANDIDATES).toArrow()
+        highest = self._points.orderBy(F.desc("bound")).limit(m + SPARE_CANDIDATES).toArrow()
         scores = self._scan(highest).toArrow()
         cutoff = np.sort(scores["score"])[-m:][0] - _SLACK
-        if highest.num_rows < m + CANDIDATES or highest["bound"].to_numpy().min() < cutoff:
-            return self._spark.createDataFrame(scores)
-        return self._refine(self._bounded.where(F.col("bound") >= cutoff))
+        if highest.num_rows == self._size or highest["bound"].to_numpy().min() < cutoff:
+            return self._points.sparkSession.createDataFrame(scores)
+        return self._refine(self._points.where(F.col("bound") >= cutoff))
 
     def _scan(self, few: pa.Table) -> DataFrame:
         """The exact scores of a few points, from one pass over all points."""
@@ -158,7 +104,7 @@ class OutlierSearch:
                 best = np.sort(np.hstack([best, found]))[:, :depth]
             yield pa.record_batch({"id": np.repeat(ids, best.shape[1]), "distance": best.ravel()})
 
-        everyone = self._bounded.select("vec")
+        everyone = self._points.select("vec")
         return self._deepest(everyone.mapInArrow(nearest_in_partition, _DISTANCES))
 
     def _deepest(self, distances: DataFrame) -> DataFrame:
@@ -167,7 +113,19 @@ class OutlierSearch:
         return last.select("id", F.round("distance", DECIMALS).alias("score"))
 
 
-def _distances_in_tile(probes: pa.Table, items: pa.Table, depth: int) -> pa.Table:
+def _least(scores: DataFrame, other_scores: DataFrame) -> DataFrame:
+    return scores.union(other_scores).groupBy("id").agg(F.min("score").alias("score"))
+
+
+def _tighten_bounds(depth: int, members: pa.Table) -> pa.Table:
+    if members.num_rows < depth:
+        return members
+    vectors = to_matrix(members["vec"])
+    bounds = np.fmin(members["bound"].to_numpy(), nearest_distances(vectors, vectors, depth)[:, -1])
+    return members.set_column(members.column_names.index("bound"), "bound", [bounds])
+
+
+def _distances_in_tile(depth: int, probes: pa.Table, items: pa.Table) -> pa.Table:
     distances = nearest_distances(to_matrix(probes["vec"]), to_matrix(items["vec"]), depth)
     row, rank = np.nonzero(distances <= probes["bound"].to_numpy()[:, None])
     return pa.table({"id": probes["id"].take(row), "distance": distances[row, rank]})

@@ -4,8 +4,9 @@ The distance counts differing positions over the sample's length. It is infinite
 sequence is shorter, or if either has anything but A, C, G and T in those positions.
 
 A panel of checked small size is broadcast, and samples are matched without a shuffle. A larger
-one stays distributed. Classification then looks samples up by exact segments, which settles every
-sample that has a close match, and scans the panel in tiles only for the others.
+one stays distributed. Samples are then looked up by exact segments, which finds every close match,
+and the panel is scanned in tiles only for what that leaves open. No index can help there, as
+unrelated sequences are all about equally far apart.
 """
 
 import math
@@ -64,26 +65,29 @@ class Panel:
 
         An infinite distance is null, and every reference sequence of the class has it.
         """
-        if self._broadcast:
-            matched = self._match_in_place(samples)
-        else:
-            matched = _attach(samples, self._scan_in_tiles(_comparable(samples)))
+        matched = self._match(samples, settled_by=["id", "class_no"])
         return matched.select(*samples.columns, F.inline(self._standings()))
 
     def classify(self, samples: DataFrame) -> DataFrame:
         """Add the ``verdict``: the nearest class, then the one with most sequences that near."""
-        if self._broadcast:
-            matched = self._match_in_place(samples)
-        else:
-            close = materialize(self._close_matches(_comparable(samples)))
-            unsettled = materialize(_comparable(samples).join(close, "id", "left_anti"))
-            matched = _attach(samples, close.union(self._scan_in_tiles(unsettled)))
+        matched = self._match(samples, settled_by=["id"])
         ranked = F.sort_array(F.transform(self._standings(), _merit))
         verdict = F.when(F.expr("_ranked[0].merit = get(_ranked, 1).merit"), UNDECIDED)
         return matched.withColumn("_ranked", ranked).select(
             *samples.columns, verdict.otherwise(F.expr("_ranked[0].name")).alias("verdict")
         )
 
+    def _match(self, samples: DataFrame, settled_by: list[str]) -> DataFrame:
+        """Add ``_tallies``. A close match settles a sample either altogether or for its class."""
+        if self._broadcast:
+            return self._match_in_place(samples)
+        valid = samples.where(_is_valid()).select("id", "bases")
+        close = materialize(self._close_matches(valid))
+        by_class = valid.selectExpr("*", f"explode(sequence(0, {len(self._classes) - 1})) class_no")
+        unsettled = materialize(by_class.join(close, settled_by, "left_anti"))
+        sides = (side.withColumn("cell", F.col("class_no")) for side in (unsettled, self._entries))
+        return _attach(samples, close.union(apply_in_tiles(*sides, _tally, f"id bigint, {_TALLY}")))
+
     def _match_in_place(self, samples: DataFrame) -> DataFrame:
         panel = self._broadcast
 
@@ -97,10 +101,6 @@ class Panel:
 
         return samples.withColumn("_tallies", tallies_of(F.when(_is_valid(), F.col("bases"))))
 
-    def _scan_in_tiles(self, samples: DataFrame) -> DataFrame:
-        probes, items = (rows.withColumn("cell", F.lit(0)) for rows in (samples, self._entries))
-        return apply_in_tiles(probes, items, _tally, f"id bigint, {_TALLY}")
-
     def _close_matches(self, samples: DataFrame) -> DataFrame:
         """All nearest entries of the samples that have fewer mismatches than segments.
 
@@ -133,10 +133,6 @@ def _is_valid() -> Column:
     return matches("bases", "[ACGT]+")
 
 
-def _comparable(samples: DataFrame) -> DataFrame:
-    return samples.where(_is_valid()).select("id", "bases")
-
-
 def _merit(standing: Column) -> Column:
     merit = F.struct(F.coalesce(standing["min_distance"], F.lit(INFINITE)), -standing["n_nearest"])
     return F.struct(merit.alias("merit"), standing["ref_class"].alias("name"))

@@ -11,15 +11,22 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.plans.skew import lookup_join
 from quillwort.plans.sizing import shuffle_partitions
-from quillwort.plans.workspace import materialize_and_measure, new_folder, unique_name
+from quillwort.plans.skew import lookup_join, with_true_size
+from quillwort.plans.workspace import (
+    cached,
+    materialize_and_measure,
+    new_folder,
+    store,
+    unique_name,
+)
 from quillwort.sources.filesystem import CommitLog
 
 log = logging.getLogger(__name__)
 
 # A hub's edges are hashed into shards of about this many, which go to different partitions.
 EDGES_PER_SHARD = 10_000
+MIN_TASK_EDGES = 50_000
 
 _STATE = "id bigint, degree bigint, score double"
 
@@ -64,8 +71,7 @@ def pagerank(
         "change": F.expr("sum(abs(score - previous))"),
         "sink_score": F.expr("sum(if(degree = 0, score, 0))"),
     }
-    adjacency = _adjacency(edges, degrees).persist()
-    try:
+    with cached(_adjacency(edges, degrees, graph["edges"])) as adjacency:
         while len(changes) < max_iterations and not (changes and changes[-1] < tolerance):
             name = unique_name(f"scores-{len(changes) + 1}")
             stepped = _step(state, adjacency, n, sink_score, damping)
@@ -76,8 +82,6 @@ def pagerank(
             if commits:
                 record = {"run": run, "scores": name, "sink_score": sink_score, "changes": changes}
                 commits.commit(len(changes), record)
-    finally:
-        adjacency.unpersist()
     return Ranking(state.select("id", "score"), changes)
 
 
@@ -87,23 +91,20 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, dict[str, A
         ends.groupBy("id").agg(F.sum("out").alias("degree")),
         new_folder(nodes.sparkSession, "degrees"),
         nodes=F.count("*"),
+        edges=F.sum("degree"),
         sinks=F.expr("count_if(degree = 0)"),
         fingerprint=F.expr("bit_xor(xxhash64(id, degree))"),
     )
 
 
-def _adjacency(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Each source's targets by shard, partitioned once so that iterations move only scores."""
-    hubs = degrees.where(f"degree > {EDGES_PER_SHARD}")
-    distinct = edges.groupBy(F.col("src").cast("bigint").alias("id"), "dst").count()
-    return (
-        lookup_join(distinct, hubs, "id", "left")
-        .withColumn("shard", F.expr(f"pmod(xxhash64(dst), coalesce({_shards()}, 1))"))
-        .repartition(shuffle_partitions(edges.sparkSession), "id", "shard")
-        .groupBy("id", "shard")
-        .agg(F.collect_list(F.struct("dst", "count")).alias("targets"))
-        .sortWithinPartitions("id", "shard")
-    )
+def _adjacency(edges: DataFrame, degrees: DataFrame, n_edges: int) -> DataFrame:
+    """The distinct edges by source and shard, partitioned once so that only scores move."""
+    hubs = with_true_size(degrees.where(f"degree > {EDGES_PER_SHARD}"))
+    sharded = lookup_join(edges.selectExpr("bigint(src) AS id", "dst"), hubs, "id", "left")
+    shard = F.expr(f"pmod(xxhash64(dst), coalesce({_shards()}, 1)) AS shard")
+    distinct = store(sharded.groupBy("id", shard, "dst").count())
+    width = min(shuffle_partitions(edges.sparkSession), n_edges // MIN_TASK_EDGES + 1)
+    return distinct.repartition(width, "id", "shard").sortWithinPartitions("id", "shard")
 
 
 def _step(
@@ -112,10 +113,8 @@ def _step(
     senders = state.where("degree > 0").selectExpr(
         "id", "score / degree AS share", f"explode(sequence(0L, {_shards()} - 1)) AS shard"
     )
-    sent = (
-        adjacency.join(senders, ["id", "shard"])
-        .selectExpr("share", "inline(targets)")
-        .selectExpr("dst AS id", "0L AS degree", "0D AS previous", "share * count AS received")
+    sent = adjacency.join(senders, ["id", "shard"]).selectExpr(
+        "dst AS id", "0L AS degree", "0D AS previous", "share * count AS received"
     )
     # A union carries each node's own row through the same shuffle, which saves a second join.
     gathered = (

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillwort.operators.ranking import max_with_ties
-from quillwort.plans.skew import lookup_join
 from quillwort.plans.numbering import running_totals
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import materialize
 
 KEYS_PER_BLOCK = 4096
@@ -26,9 +26,9 @@ def best_ranges(places: DataFrame, key: str, weight: str, max_places: int) -> Da
     )
     amounts = {"at": F.lit(1), "size_to": F.col("size"), "weight_to": F.col("weight")}
     width = max(KEYS_PER_BLOCK, max_places)
-    blocks = running_totals(by_key, ["key"], amounts).selectExpr(
-        "*", f"explode(array_distinct(array(at div {width}, (at - {max_places}) div {width}))) block"
-    )
+    # A key belongs to its own block and, if it is among the first few, to the one before.
+    homes = F.array_distinct(F.expr(f"array(at div {width}, (at - {max_places}) div {width})"))
+    blocks = running_totals(by_key, ["key"], amounts).withColumn("block", F.explode(homes))
     ahead = Window.partitionBy("block").orderBy("at").rowsBetween(0, max(max_places - 1, 0))
     ends = F.collect_list(F.struct("key", "size_to", "weight_to")).over(ahead)
     ranges = (
@@ -36,7 +36,8 @@ def best_ranges(places: DataFrame, key: str, weight: str, max_places: int) -> Da
         .where(f"block = at div {width}")
         .withColumn("last", F.explode("ends"))
         .where(f"last.size_to - size_to + size <= {max_places}")
-        .selectExpr("key AS low", "last.key AS high", "last.weight_to - weight_to + weight AS total")
+        .withColumn("total", F.expr("last.weight_to - weight_to + weight"))
+        .selectExpr("key AS low", "last.key AS high", "total")
     )
     return max_with_ties(ranges, "total").withColumnRenamed("total", weight)
 

@@ -1,7 +1,7 @@
 """Uniform draws with replacement that depend only on the seed and the set of rows.
 
 The rows are numbered in the order of a unique key. Each draw hashes its own number to one of
-those, and an evenly spread join fetches the row.
+those, and a join fetches the row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quillwort.plans.numbering import number_rows
 from quillwort.plans.sizing import fetch_if_small
+from quillwort.plans.skew import lookup_join
 
 MAX_CLASSES = 1000
 
@@ -25,7 +26,8 @@ class Population:
         fetched = fetch_if_small(spans, MAX_CLASSES)
         if fetched is None:
             raise ValueError(f"{label} has more than {MAX_CLASSES} values")
-        self._firsts, self._sizes = (fetched.sort_by("first")[c].to_pylist() for c in ("first", "n"))
+        classes = fetched.sort_by("first").to_pydict()
+        self._firsts, self._sizes = classes["first"], classes["n"]
         self.size = sum(self._sizes)
 
     def draw(self, n: int, seed: int) -> DataFrame:
@@ -51,7 +53,7 @@ class Population:
     def _fetch(self, n: int, draw_no: Column, at: Column) -> DataFrame:
         draws = self._rows.sparkSession.range(n if self.size else 0)
         chosen = draws.select(draw_no.alias("draw_no"), at.alias("_at"))
-        return chosen.join(self._rows, "_at").drop("_at")
+        return lookup_join(chosen, self._rows, "_at").drop("_at")
 
 
 def _uniform(bound: Column, seed: int, purpose: str) -> Column:

@@ -27,15 +27,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+def spread(rows: DataFrame, unique_key: str, task_bytes: int | None = None) -> DataFrame:
     """Give every core a share of a scan that is too small to split, before costly row work.
 
     A scan of at least one row group per core is parallel already and is left alone.
     """
     size, width = estimated_bytes(rows), cores(rows.sparkSession)
-    if not MIN_TASK_BYTES < size < width * ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(min(width, math.ceil(size / MIN_TASK_BYTES)), unique_key)
+    tasks = min(width, math.ceil(size / (task_bytes or MIN_TASK_BYTES)))
+    is_small = size < width * ROW_GROUP_BYTES
+    return rows.repartition(tasks, unique_key) if is_small and tasks > 1 else rows
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:

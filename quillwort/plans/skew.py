@@ -21,17 +21,21 @@ SALTS_PER_PARTITION = 8
 SKEW_PROBE_FRACTION = 0.01
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has few rows per key.
 
     A lookup of checked small size is broadcast. Otherwise the lookup rows of each hot key are
-    copied to all of its salts.
+    copied to all of its salts. If the facts are costly to compute, ``like`` names a cheaper table
+    with the same keys, in which to look for the hot ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     if _is_small(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    salts = _salts_per_key(facts, [F.col(key).try_cast(facts.schema[key].dataType)])
+    same_type = F.col(key).try_cast(facts.schema[key].dataType)
+    salts = _salts_per_key(facts if like is None else like, [same_type])
     if salts is None:
         return facts.join(lookup, key, how)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

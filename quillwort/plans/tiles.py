@@ -1,71 +1,88 @@
-"""Meet probes with the items of their cell in tasks of bounded size.
+"""Compare the rows of a cell with each other in tasks of bounded size.
 
 Nearest-neighbour searches route each probe to a few cells. A crowded cell is cut into a grid of
 tiles, each a share of its probes against a share of its items. The kernel keeps only the best
 matches of a tile, so the pairs it compares never become rows.
+
+Inputs have an integer ``cell`` and an ``id`` that is unique within a cell. They are read an extra
+time to size the cells, unless ``max_ids``, a bound on their distinct ids, rules out any crowding.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quillwort.plans.sizing import fetch_if_small, shuffle_partitions
+from quillwort.plans.sizing import fetch_if_small
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import store
 
 TILE_ROWS = 8192
 MAX_INLINE_CELLS = 64
 
-Kernel = Callable[[pa.Table, pa.Table], pa.Table]
-
 
 def apply_in_tiles(
-    probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str, max_ids: int | None = None
+    probes: DataFrame,
+    items: DataFrame,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    max_ids: int | None = None,
 ) -> DataFrame:
-    """Run ``kernel(probes, items)`` so that every probe meets every item of its cell once.
-
-    Both inputs have an integer ``cell`` and an ``id`` that is unique within a cell. They are read
-    an extra time to size the cells, unless ``max_ids``, a bound on the distinct ids of either,
-    shows that none is crowded. The kernel is not called for a tile with an empty side.
-    """
+    """Run ``kernel(probes, items)`` so that every probe meets every item of its cell once."""
 
     def run_tile(tile_probes: pa.Table, tile_items: pa.Table) -> pa.Table:
         if tile_probes.num_rows and tile_items.num_rows:
             return kernel(tile_probes, tile_items)
         return pa.table({})
 
-    sides = [side.withColumn("cell", F.expr("bigint(cell)")) for side in (probes, items)]
+    left, right = _into_tiles([probes, items], max_ids)
+    return left.cogroup(right).applyInArrow(run_tile, schema)
+
+
+def apply_in_shares(
+    members: DataFrame,
+    kernel: Callable[[pa.Table], pa.Table],
+    schema: str | StructType,
+    max_ids: int | None = None,
+) -> DataFrame:
+    """Run ``kernel`` on each cell, or on each random share of a crowded one."""
+    (shares,) = _into_tiles([members], max_ids)
+    return shares.applyInArrow(lambda share: kernel(share.drop_columns("_share0")), schema)
+
+
+def _into_tiles(sides: Sequence[DataFrame], max_ids: int | None) -> list[GroupedData]:
+    """Hash each row to one share of its own side, and copy it to every share of the other."""
+    sides = [side.withColumn("cell", F.expr("bigint(cell)")) for side in sides]
     if max_ids is not None and max_ids <= TILE_ROWS:
-        probes, items = (side.withColumn("_grid", F.expr("array(1L, 1L)")) for side in sides)
+        sides = [side.withColumn("_grid", F.lit(None).cast("array<bigint>")) for side in sides]
     else:
-        probes, items = _with_grids(*sides)
-    return _into_tiles(probes, 0).cogroup(_into_tiles(items, 1)).applyInArrow(run_tile, schema)
+        sides = _with_grids(sides)
+    grouped, names = [], [f"_share{at}" for at in range(len(sides))]
+    for own, side in enumerate(sides):
+        shares = [
+            f"pmod(xxhash64(id), greatest(_grid[{at}], 1)) AS {name}"
+            if at == own
+            else f"explode(sequence(0L, greatest(_grid[{at}], 1) - 1)) AS {name}"
+            for at, name in enumerate(names)
+        ]
+        # Fresh aliases keep two sides apart when they derive from the same table.
+        columns = [f"`{name}` AS `{name}`" for name in side.columns if name != "_grid"]
+        grouped.append(side.selectExpr(*columns, *shares).groupBy("cell", *names))
+    return grouped
 
 
-def _with_grids(probes: DataFrame, items: DataFrame) -> list[DataFrame]:
-    """Add ``_grid``: into how many shares a crowded cell's probes and items are cut, else null."""
-    members = probes.selectExpr("cell", "true AS probe").union(items.selectExpr("cell", "false"))
-    shares = (F.expr(f"ceil(count_if({side}) / {TILE_ROWS})") for side in ("probe", "NOT probe"))
-    sized = members.groupBy("cell").agg(F.array(*shares).alias("_grid"))
+def _with_grids(sides: Sequence[DataFrame]) -> list[DataFrame]:
+    """Add ``_grid``: for a crowded cell the number of shares of each side, otherwise null."""
+    members = (side.select("cell", F.lit(at).alias("side")) for at, side in enumerate(sides))
+    shares = (F.expr(f"ceil(count_if(side = {at}) / {TILE_ROWS})") for at in range(len(sides)))
+    sized = reduce(DataFrame.union, members).groupBy("cell").agg(F.array(*shares).alias("_grid"))
     grids = store(sized.where("array_max(_grid) > 1"))
     few = fetch_if_small(grids, MAX_INLINE_CELLS)
     if few is None:
-        return [lookup_join(side, grids, "cell", "left") for side in (probes, items)]
+        return [lookup_join(side, grids, "cell", "left") for side in sides]
     by_cell = F.map_from_arrays(*(F.lit(column.to_pylist()) for column in few.columns))
     grid = F.try_element_at(by_cell.cast("map<bigint, array<bigint>>"), "cell")
-    return [side.withColumn("_grid", grid) for side in (probes, items)]
-
-
-def _into_tiles(members: DataFrame, side: int) -> GroupedData:
-    """Hash each member to one share of its own side, and copy it to every share of the other."""
-    # Fresh aliases keep the two sides apart when they derive from the same table.
-    placed = members.selectExpr(
-        *(f"`{name}` AS `{name}`" for name in members.columns if name != "_grid"),
-        f"pmod(xxhash64(id), greatest(_grid[{side}], 1)) AS _share{side}",
-        f"explode(sequence(0L, greatest(_grid[{1 - side}], 1) - 1)) AS _share{1 - side}",
-    )
-    tile = ["cell", "_share0", "_share1"]
-    # An explicit width: adaptive coalescing goes by bytes, and tiles are heavy for their size.
-    return placed.repartition(shuffle_partitions(members.sparkSession), *tile).groupBy(*tile)
+    return [side.withColumn("_grid", grid) for side in sides]

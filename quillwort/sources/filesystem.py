@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quillwort.plans.workspace import unique_name
 
@@ -57,6 +57,7 @@ class CommitLog:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._records = Folder(spark, f"{path}/commits")
 
     def commit(self, number: int, record: dict[str, Any]) -> None:
@@ -72,3 +73,15 @@ class CommitLog:
                 f"{self._records.path} was written for {record.get('run')}, not for {expected_run}"
             )
         return record
+
+    def commit_table(self, number: int, rows: DataFrame) -> None:
+        """Store ``rows`` as the table of step ``number``, unless an earlier attempt has."""
+        if (self.latest() or {}).get("number") != number:
+            name = unique_name("table")
+            rows.write.parquet(f"{self._path}/{name}")
+            self.commit(number, {"number": number, "table": name})
+
+    def latest_table(self) -> DataFrame | None:
+        """The last table that :meth:`commit_table` stored."""
+        record = self.latest()
+        return self._spark.read.parquet(f"{self._path}/{record['table']}") if record else None

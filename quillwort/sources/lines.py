@@ -56,13 +56,18 @@ def parse_dirty_csv(lines: DataFrame, schema: str) -> DataFrame:
     is no substitute, since it checks only the columns that a query goes on to read.
     """
     struct = StructType.fromDDL(schema)
-    line = ascii_only("line")
-    is_valid = matches(line, ",".join(FIELD_PATTERNS[f.dataType.simpleString()] for f in struct))
     fields = [
         f"try_cast(get(fields, {at}) AS {f.dataType.simpleString()}) AS `{f.name}`"
         for at, f in enumerate(struct)
     ]
-    return lines.where(is_valid).select(F.split(line, ",").alias("fields")).selectExpr(*fields)
+    valid = lines.where(fits_csv_schema(schema))
+    return valid.select(F.split(ascii_only("line"), ",").alias("fields")).selectExpr(*fields)
+
+
+def fits_csv_schema(schema: str) -> Column:
+    """Whether :func:`parse_dirty_csv` would keep the ``line``."""
+    patterns = (FIELD_PATTERNS[f.dataType.simpleString()] for f in StructType.fromDDL(schema))
+    return matches(ascii_only("line"), ",".join(patterns))
 
 
 def label_by_file(lines: DataFrame, labels: Mapping[str, int | str], name: str) -> DataFrame:

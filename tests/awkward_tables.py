@@ -63,7 +63,8 @@ def club(random: Random) -> dict[str, list[tuple]]:
         tuple(map(random.choice, ([n, n, 7, None], common_flowers, observers, places, days)))
         for n in range(150)
     ]
-    sightings += [(500, name, "Twin", "Tessvin Mill", random.choice(days[:-1])) for name in flower_names]
+    for name in flower_names:
+        sightings.append((500, name, "Twin", "Tessvin Mill", random.choice(days[:-1])))
     sightings += [(501, None, "Twin", summit, None) for summit in summits[1:]]
     sightings += [(502, "Veiled duskplume", None, site, None) for site in ("Site 1", "Nowhere")]
     hot = ("Ashen bellwisp", "Ilvane Torreth", "Ombrel Flat", date(2023, 8, 1))
@@ -187,7 +188,8 @@ def corpora(random: Random) -> list[tuple]:
 
 
 def journals(random: Random) -> list[tuple]:
-    lines = ["", " \t", "\u00a0\u0085\u3000", "\u001c", "\u200b", "\u4e2d\u6587", " x\u00ff\u0100y "]
+    lines = ["", " \t", "\u00a0\u0085\u3000", "\u001c", "\u200b"]
+    lines += ["\u4e2d\u6587", " x\u00ff\u0100y "]
     lines += ["\U0001f4d6a\u0000", "the longest line of them all"]
     lines += ["".join(random.choices("abc XYZ.", k=random.randrange(1, 20))) for _ in range(8)]
     files = [f"journal_{n}.txt" for n in (0, 1, 2, 4, 5)] + ["Journal_0.txt"]
@@ -196,10 +198,8 @@ def journals(random: Random) -> list[tuple]:
 
 def topic_counts(random: Random) -> list[tuple]:
     topics, words = [-2, 0, 15, 17, 23, 45, 46, 98, 99, 100], [-(2**31), -5, *range(25), 2**31 - 1]
-    cells = {
-        tuple(map(random.choice, ([18, 18, 18, *range(12)], topics, words))): random.randrange(-1, 4)
-        for _ in range(300)
-    }
+    axes = ([18, 18, 18, *range(12)], topics, words)
+    cells = {tuple(map(random.choice, axes)): random.randrange(-1, 4) for _ in range(300)}
     return [(*cell, n) for cell, n in cells.items()] + [(50, 15, 77, 2), (50, 17, 78, -2)]
 
 

@@ -6,17 +6,18 @@ from tests.support import write_tables
 
 # Limits that make a few hundred rows take the routes that are meant for very large tables.
 TINY_LIMITS = {
-    "quillwort.models.logistic.MIN_TASK_ENTRIES": 10,
+    "quillwort.models.text_classifier.MIN_TASK_ENTRIES": 10,
     "quillwort.models.mixture.OUTCOMES_PER_SHARD": 20,
     "quillwort.models.networks.network.CHUNK_ACTIVATIONS": 500,
     "quillwort.operators.components.FINAL_LINKS": 10,
     "quillwort.operators.cooccurrence.BUFFER_PAIRS": 20,
     "quillwort.operators.cooccurrence.CHUNK_WORDS": 30,
     "quillwort.operators.decoding.POSITIONS_PER_PIECE": 3,
-    "quillwort.operators.neighbours.outliers.CANDIDATES": 2,
-    "quillwort.operators.neighbours.outliers.POINTS_PER_CELL": 16,
-    "quillwort.operators.neighbours.outliers.TILE_ROWS": 24,
+    "quillwort.operators.neighbours.outliers.SPARE_CANDIDATES": 2,
+    "quillwort.operators.neighbours.pivot_tree.POINTS_PER_CELL": 16,
+    "quillwort.operators.neighbours.pivot_tree.FAN_OUT": 5,
     "quillwort.operators.pagerank.EDGES_PER_SHARD": 4,
+    "quillwort.operators.pagerank.MIN_TASK_EDGES": 1,
     "quillwort.operators.ranges.KEYS_PER_BLOCK": 7,
     "quillwort.operators.neighbours.hamming_kernel.BLOCK_PAIRS": 50,
     "quillwort.operators.neighbours.sequences.MAX_BROADCAST_BASES": -1,

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,11 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def source_of(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> dict[str, DataFrame]:
+    """A source of one table, whose rows are given without their leading id."""
+    return {name: spark.createDataFrame(arrow_table(name, numbered(rows)))}
+
+
 def numbered(rows: Iterable[Sequence]) -> list[tuple]:
     return [(number, *row) for number, row in enumerate(rows)]
 

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from quillwort.jobs import studies
-from quillwort.models.logistic import Descent, TextClassifier
+from quillwort.models.descent import Descent
 from quillwort.models.metrics import confusion_counts, with_ratios
 from quillwort.plans.sizing import local_rows
-from tests.support import assert_same_rows, data_folder, duckdb_rows, tuples
+from quillwort.sources.filesystem import CommitLog
+from tests.support import assert_same_rows, data_folder, duckdb_rows, source_of, tuples
 
 BRIEF = {"max_epochs": 4, "rate": 8.0}
 
@@ -33,7 +34,8 @@ def dense_fit(folder, **settings):
     bags = [Counter(map(str.lower, re.findall("[A-Za-z]+", row[3]))) for row in train + test]
     words, n = sorted(set().union(*bags[: len(train)])), len(train)
     counts = np.array([[bag.get(word, 0) for word in words] for bag in bags])
-    x = counts / counts.sum(axis=1, keepdims=True).clip(1) * np.log(n / (counts[:n] > 0).sum(axis=0))
+    idf = np.log(n / (counts[:n] > 0).sum(axis=0))
+    x = counts / counts.sum(axis=1, keepdims=True).clip(1) * idf
     deviation = x[:n].std(axis=0, ddof=1)
     x = (x - x[:n].mean(axis=0)) / np.where(deviation > 0, deviation, 1)
 
@@ -61,9 +63,9 @@ def test_the_whole_evaluation_on_the_sample_tables(spark, tmp_path):
     source = data_folder("sf0.01")
     dense = dense_fit(source)
     tp, fp, tn, fn = confusion(dense.scored, 6)
-    ratios = 2 * tp / (2 * tp + fp + fn), (tp + tn) / len(dense.scored), tp / (tp + fp), tp / (tp + fn)
+    f1, accuracy = 2 * tp / (2 * tp + fp + fn), (tp + tn) / len(dense.scored)
     metrics = studies.study_classifier_evaluate(spark, source, output=str(tmp_path))
-    assert_same_rows(metrics, [(tp, fp, tn, fn, *ratios)])
+    assert_same_rows(metrics, [(tp, fp, tn, fn, f1, accuracy, tp / (tp + fp), tp / (tp + fn))])
 
     reports = {
         part.parent.name: list(csv.DictReader(part.read_text(encoding="utf-8").split("\n")))
@@ -111,12 +113,10 @@ def test_threshold_sweep(spark, awkward):
 def test_training_continues_after_a_stop_and_saves_its_model(spark, awkward, tmp_path):
     dense, output = dense_fit(awkward, max_epochs=6), str(tmp_path)
     studies.study_logreg_resume(spark, awkward, output=output, max_epochs=2)
-    early_models = set(tmp_path.glob("models/model-*"))
     epochs = studies.study_logreg_resume(spark, awkward, output=output, max_epochs=6)
     assert_same_rows(epochs, dense.epochs)
-    (final_model,) = set(tmp_path.glob("models/model-*")) - early_models
-    saved = TextClassifier.load(spark, str(final_model))
-    assert_same_rows(saved.table.select("word", "weight"), dense.weights)
+    saved = CommitLog(spark, f"{output}/model").latest_table()
+    assert_same_rows(saved.select("word", "weight"), dense.weights)
     with pytest.raises(ValueError, match="was written for"):
         studies.study_logreg_resume(spark, awkward, output=output, penalty=1.0)
 
@@ -129,9 +129,9 @@ def test_without_documents_there_are_no_epochs_and_no_ratios(spark, empty):
 
 
 def test_a_model_of_documents_without_words_scores_zero(spark):
-    rows = [(1, "train", '<doc id="1">\t......42</doc>'), (2, "test", '<doc id="0">\t......a</doc>')]
-    source = {"corpus_lines": local_rows(spark, "line_id long, corpus string, line string", rows)}
-    assert tuples(studies.study_predictions(spark, source)) == [(2, "0", 0, 0.0, 0)]
+    rows = [("train", '<doc id="1">\t......42</doc>'), ("test", '<doc id="0">\t......a</doc>')]
+    predictions = studies.study_predictions(spark, source_of(spark, "corpus_lines", rows))
+    assert tuples(predictions) == [(1, "0", 0, 0.0, 0)]
 
 
 def test_precision_is_null_without_positive_predictions(spark):

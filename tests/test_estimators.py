@@ -1,4 +1,5 @@
 import json
+import math
 from decimal import Decimal, localcontext
 
 import numpy as np
@@ -6,18 +7,21 @@ import pytest
 
 from quillwort.jobs import coins, embeddings
 from quillwort.models import mixture
-from quillwort.plans.sizing import local_rows
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, numbered, tuples
+from tests.support import assert_same_rows, source_of, tuples
 
 
-def test_newton_reaches_the_optimum(spark, awkward, tmp_path, any_size):
+def usable_examples():
     usable = [
         (vector, label % 2)
         for _, vector, label in awkward_tables()["embeddings"]
         if label is not None and np.isfinite(np.array(vector, float)).sum() == 64
     ]
-    x, y = (np.array(column, np.float32).astype(float) for column in zip(*usable))
+    return [np.array(column, np.float32).astype(float) for column in zip(*usable)]
+
+
+def test_newton_reaches_the_optimum(spark, awkward, tmp_path, any_size):
+    x, y = usable_examples()
     fit = np.array(tuples(embeddings.embedding_newton_fit(spark, awkward, output=str(tmp_path))))
     weights, margins = fit[:, 1], x @ fit[:, 1]
     gradient = (1 / (1 + np.exp(-margins)) - y) @ x + 0.5 * weights
@@ -30,20 +34,40 @@ def test_newton_reaches_the_optimum(spark, awkward, tmp_path, any_size):
     assert list(abs(np.diff(steps)) < 1e-9) == [False] * (len(steps) - 2) + [True]
 
 
-def test_newton_without_examples(spark, empty):
+def test_predictions_follow_from_the_fitted_weights(spark, awkward):
+    weights = np.array(tuples(embeddings.embedding_newton_fit(spark, awkward)))[:, 1]
+    scored = embeddings.embedding_predictions(spark, awkward).toPandas().sort_values("vec_id")
+    x, y = usable_examples()
+    assert np.allclose(scored.margin, x @ weights)
+    chance_of_label = np.where(y, scored.probability, 1 - scored.probability)
+    assert np.allclose(scored.loss, -np.log(chance_of_label))
+    assert (scored.predicted == (scored.probability > 0.5)).all()
+
+
+def test_both_optimizers_reach_the_same_objective(spark, awkward):
+    steps = tuples(embeddings.embedding_optimizers_compare(spark, awkward, penalty=50))
+    descent, newton = ([row[2] for row in steps if row[0] == m] for m in ("descent", "newton"))
+    assert len(newton) < len(descent)
+    assert descent[-1] == pytest.approx(newton[-1], abs=1e-7)
+
+
+def test_fits_without_examples(spark, empty):
     assert embeddings.embedding_newton_fit(spark, empty).count() == 0
+    assert embeddings.embedding_predictions(spark, empty).count() == 0
+    assert embeddings.embedding_optimizers_compare(spark, empty).count() == 0
 
 
 def precise_rates(draws, iterations):
     """The same iteration in decimals whose exponents cannot underflow."""
 
     def likelihood(rate, flips, heads):
-        return (rate**heads if heads else 1) * ((1 - rate) ** (flips - heads) if heads < flips else 1)
+        sides = ((rate, heads), (1 - rate, flips - heads))
+        return math.prod(chance**count for chance, count in sides if count)
 
     rates = [Decimal("0.79"), Decimal("0.51")]
     with localcontext(prec=60, Emin=-(10**15)):
         for _ in range(iterations):
-            weights = np.array([[likelihood(rate, *draw) * Decimal(1) for draw in draws] for rate in rates])
+            weights = np.array([[likelihood(rate, *draw) for draw in draws] for rate in rates])
             flips, heads = (weights / weights.sum(axis=0) @ np.array(draws, object)).T
             rates = heads / flips
             yield tuple(map(float, rates))
@@ -58,8 +82,8 @@ def test_mixtures_where_doubles_would_underflow(spark, shard_size, monkeypatch):
         "only tails": [(2, 0)],
         "extremes": [(5000, 5000), (5000, 0), (10, 4)],
     }
-    rows = numbered((bag, *draw) for bag, draws in bags.items() for draw in draws)
-    source = {"coin_trials": local_rows(spark, "draw_id int, bag string, flips int, heads int", rows)}
+    rows = [(bag, *draw) for bag, draws in bags.items() for draw in draws]
+    source = source_of(spark, "coin_trials", rows)
     expected = [
         (bag, iteration, *rates)
         for bag, draws in bags.items()
@@ -69,7 +93,7 @@ def test_mixtures_where_doubles_would_underflow(spark, shard_size, monkeypatch):
 
 
 def test_a_draw_goes_to_the_only_coin_that_could_give_it(spark):
-    rows = [(1, "x", 5000, 5000), (2, "x", 5000, 0)]
-    source = {"coin_trials": local_rows(spark, "draw_id int, bag string, flips int, heads int", rows)}
-    expected = [(1, 0.0, None, "a"), (2, None, 0.0, "b")]
+    rows = [("x", 5000, 5000), ("x", 5000, 0)]
+    source = source_of(spark, "coin_trials", rows)
+    expected = [(0, 0.0, None, "a"), (1, None, 0.0, "b")]
     assert_same_rows(coins.coin_draw_assignments(spark, source), expected)

@@ -17,8 +17,8 @@ def evaluate(spark):
 
 
 def test_only_ascii_letters_make_words(evaluate):
-    kelvin_and_dotted_i = "a\u212ab\u0130c"
-    found = evaluate(text.words("t"), "t string", ["Caf\u00e9 au2LAIT"], [kelvin_and_dotted_i], [""])
+    lowers_to_ascii = "a\u212ab\u0130c"
+    found = evaluate(text.words("t"), "t string", ["Caf\u00e9 au2LAIT"], [lowers_to_ascii], [""])
     assert found == [["caf", "au", "lait"], ["a", "b", "c"], []]
 
 

@@ -2,15 +2,15 @@ import numpy as np
 import pytest
 
 from quillwort.jobs import abstracts, abstracts_sql, points, points_sql, sequences, sequences_sql
-from quillwort.operators.neighbours import documents, outliers
+from quillwort.operators.neighbours import documents, outliers, pivot_tree
 from quillwort.operators.neighbours.dense_kernel import nearest_distances
 from quillwort.plans.sizing import local_rows
 from tests.support import (
     assert_same_rows,
     data_folder,
     duckdb_rows,
-    numbered,
     physical_plan,
+    source_of,
     tuples,
 )
 
@@ -27,7 +27,8 @@ def sparse_matrix(seed, n_rows, burstiness):
 
 def sparse_table(spark, matrix):
     rows = [(n, f"d{n:03d}", np.flatnonzero(r).tolist(), r[r > 0]) for n, r in enumerate(matrix)]
-    return local_rows(spark, "id long, name string, indices array<int>, weights array<double>", rows)
+    schema = "id long, name string, indices array<int>, weights array<double>"
+    return local_rows(spark, schema, rows)
 
 
 def brute_force_neighbours(queries, corpus, k):
@@ -46,7 +47,8 @@ def point_table(spark, matrix):
 def test_document_search_equals_brute_force(spark, burstiness, n_documents, any_size):
     queries, corpus = sparse_matrix(1, 40, burstiness), sparse_matrix(2, n_documents, burstiness)
     corpus[::3], queries[0], queries[1] = corpus[0], 0, corpus[0]
-    found = documents.nearest_documents(sparse_table(spark, queries), sparse_table(spark, corpus), 4)
+    tables = sparse_table(spark, queries), sparse_table(spark, corpus)
+    found = documents.nearest_documents(*tables, k=4)
     assert_same_rows(found, brute_force_neighbours(queries, corpus, 4))
 
 
@@ -92,7 +94,7 @@ def test_distances_stay_exact_far_from_the_origin():
 
 
 def test_outlier_estimates_are_close_upper_bounds(spark, awkward, monkeypatch):
-    monkeypatch.setattr(outliers, "POINTS_PER_CELL", 100)
+    monkeypatch.setattr(pivot_tree, "POINTS_PER_CELL", 100)
     for source in (data_folder("sf0.1"), awkward):
         estimates = np.array(tuples(points.point_outlier_scores_approx(spark, source)))
         exact = np.array(tuples(duckdb_rows(source, points_sql.POINT_OUTLIER_SCORES)))
@@ -103,8 +105,8 @@ def test_outlier_estimates_are_close_upper_bounds(spark, awkward, monkeypatch):
 
 
 def test_a_failed_audit_widens_the_outlier_search(spark, monkeypatch):
-    monkeypatch.setattr(outliers, "POINTS_PER_CELL", 8)
-    monkeypatch.setattr(outliers, "APPROXIMATE_CELLS", 1)
+    monkeypatch.setattr(pivot_tree, "POINTS_PER_CELL", 8)
+    monkeypatch.setattr(outliers, "APPROXIMATE_BRANCHES", 1)
     matrix = np.random.default_rng(6).normal(size=(400, 4))
     estimates = tuples(outliers.OutlierSearch(point_table(spark, matrix), k=5).estimates(1))
     ratios = np.array(estimates)[:, 1] / np.sort(all_distances(matrix, matrix))[:, 5]
@@ -136,5 +138,5 @@ def test_a_broadcast_panel_matches_awkward_samples_without_a_shuffle(spark, awkw
 def test_verdicts(spark, bacteria, clean, verdict):
     files = {"samples.fa": ["ACGT"], "bacteria.fa": bacteria, "clean.fa": clean}
     rows = [(name, f">lab|id<{bases}") for name in files for bases in files[name]]
-    lines = local_rows(spark, "line_id long, file_name string, line string", numbered(rows))
-    assert tuples(sequences.sequence_verdict_counts(spark, {"sequence_lines": lines})) == [(verdict, 1)]
+    counts = sequences.sequence_verdict_counts(spark, source_of(spark, "sequence_lines", rows))
+    assert tuples(counts) == [(verdict, 1)]

@@ -75,7 +75,8 @@ def test_gradients_equal_finite_differences(body):
     gradients = forward(body, parameters, codes)[1](mix)
     for name, values in parameters.items():
         nudge = random.normal(0, 1e-6, values.shape)
-        up, down = (forward(body, {**parameters, name: values + n}, codes)[0] for n in (nudge, -nudge))
+        up, _ = forward(body, {**parameters, name: values + nudge}, codes)
+        down, _ = forward(body, {**parameters, name: values - nudge}, codes)
         assert (gradients[name] * nudge).sum() == pytest.approx(((up - down) * mix).sum() / 2, 1e-5)
 
 
@@ -101,7 +102,8 @@ def test_one_worker_is_plain_minibatch_training(population, optimizer, as_if_lar
                 move = seen[0] / np.sqrt(0.1 + (seen**2).sum(axis=0))
             else:
                 spread = np.sqrt(np.average(seen**2, 0, 0.999**age))
-                move = np.average(seen, 0, 0.9**age) / (spread + 1e-8 / np.sqrt(1 - 0.999 ** len(age)))
+                epsilon = 1e-8 / np.sqrt(1 - 0.999 ** len(age))
+                move = np.average(seen, 0, 0.9**age) / (spread + epsilon)
             parameters[name] = parameters[name] - settings.rate * move
     assert np.allclose(trained.history, history, atol=1e-4)
     for name, values in parameters.items():
@@ -121,7 +123,8 @@ def test_held_out_accuracy_is_far_above_the_commonest_label(spark, body):
     job = getattr(journal_networks, f"journal_{body}_classify")
     scored = job(spark, data_folder("sf0.01")).toPandas()
     chances = np.stack(scored.probabilities)
-    assert np.allclose(chances.sum(axis=1), 1) and (chances.argmax(axis=1) == scored.predicted).all()
+    assert np.allclose(chances.sum(axis=1), 1)
+    assert (chances.argmax(axis=1) == scored.predicted).all()
     commonest = scored.label.value_counts(normalize=True).max()
     assert (scored.label == scored.predicted).mean() > commonest + 0.2
 

@@ -87,10 +87,12 @@ def test_observer_estimates_are_close_and_ignore_repeats(spark):
     visits = local_rows(spark, "loc_name string, n int", list(sizes.items())).selectExpr(
         "loc_name", "explode(sequence(0, n)) AS at"
     )
-    sightings = visits.selectExpr("loc_name", "CASE WHEN at > 1 THEN hex(at) WHEN at = 1 THEN '' END person")
+    person = "CASE WHEN at > 1 THEN hex(at) WHEN at = 1 THEN '' END AS person"
+    sightings = visits.selectExpr("loc_name", person)
 
     def estimates(rows):
-        return dict(tuples(location_observer_counts_approx(spark, {"sightings": rows}).drop("n_sightings")))
+        counts = location_observer_counts_approx(spark, {"sightings": rows})
+        return dict(tuples(counts.drop("n_sightings")))
 
     once = estimates(sightings)
     assert once == pytest.approx(sizes, rel=0.04)
@@ -99,7 +101,8 @@ def test_observer_estimates_are_close_and_ignore_repeats(spark):
 
 
 def test_a_callers_python_row_check(spark, awkward):
-    counts = prescription_user_check_counts(spark, awkward, check=python_check(lambda s: "Gel" in s))
+    is_gel = python_check(lambda line: "Gel" in line)
+    counts = prescription_user_check_counts(spark, awkward, check=is_gel)
     expected = """
         SELECT file_name, count(*) AS n_lines, count(*) FILTER (line LIKE '%Gel%') AS n_passed
         FROM prescription_lines GROUP BY file_name"""

@@ -32,7 +32,8 @@ def test_lines_know_their_file_and_folder(spark, tmp_path):
     (tmp_path / "a b+c").mkdir()
     (tmp_path / "a b+c" / "100% new.txt").write_text("one\n\n two \n")
     lines = tuples(read_lines(spark, str(tmp_path)))
-    assert [row[1:] for row in lines] == [("a b+c", "100% new.txt", t) for t in ("one", "", " two ")]
+    assert {row[1:3] for row in lines} == {("a b+c", "100% new.txt")}
+    assert [row[3] for row in lines] == ["one", "", " two "]
 
 
 @pytest.mark.parametrize(
@@ -102,7 +103,8 @@ def test_a_report_is_one_sorted_file(spark, awkward, tmp_path, job, as_if_large)
 
 
 def test_screening_reports_its_bacterial_samples(spark, awkward, tmp_path):
-    verdicts = [row.verdict for row in sequences.sequence_classify(spark, awkward, output=str(tmp_path)).collect()]
+    classified = sequences.sequence_classify(spark, awkward, output=str(tmp_path))
+    verdicts = [verdict for _, verdict in tuples(classified)]
     summary = json.loads((tmp_path / "summary.json").read_text())
     assert summary == {"n_samples": len(verdicts), "n_bacterial": verdicts.count("Bacteria")}
 

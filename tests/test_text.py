@@ -47,7 +47,8 @@ def test_a_saved_dictionary_vectorizes_new_texts(spark, awkward, tmp_path):
     abstracts.abstract_tfidf(spark, awkward, output=str(tmp_path))
     saved = TfidfModel(spark.read.parquet(str(tmp_path / "dictionary")))
     fitted = abstracts.abstract_idf(spark, awkward).where("word = 'ba'").select("idx", "idf")
-    assert_same_rows(saved.entries(documents(spark, "ba zzz")).select("idx", "tfidf"), tuples(fitted))
+    entries = saved.entries(documents(spark, "ba zzz"))
+    assert_same_rows(entries.select("idx", "tfidf"), tuples(fitted))
 
 
 def test_a_word_cooccurs_with_itself_in_each_of_its_documents(spark):
