@@ -38,11 +38,12 @@ from quillwort.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
+# What a compact run changes. Adam with clipping gets much further in a few steps than Adagrad.
 COMPACT = {
-    "mlp": {"hidden": 16, "steps": 60},
-    "rnn": {"hidden": 48, "rate": 0.1, "steps": 160},
-    "skip_rnn": {"hidden": 48, "rate": 0.1, "steps": 120},
-    "lstm": {"hidden": 32, "rate": 0.02, "steps": 80},
+    "mlp": {"hidden": 16, "steps": 40},
+    "rnn": {"hidden": 32, "steps": 120, "optimizer": "adam", "rate": 0.01, "max_gradient": 1},
+    "skip_rnn": {"hidden": 32, "steps": 100, "optimizer": "adam", "max_gradient": 1},
+    "lstm": {"hidden": 24, "steps": 60, "rate": 0.02, "max_gradient": 1},
 }
 AVERAGED_STEPS = 10
 LOGGED_STEPS = 20

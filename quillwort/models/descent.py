@@ -44,7 +44,7 @@ class Descent:
         epochs = list(done)
         while not self._has_finished(epochs):
             n, total, gradient = loss(weights)
-            objective = float((total + self.penalty * weights @ weights / 2) / n)
+            objective = float((total + self.penalty * (weights**2).sum() / 2) / n)
             epochs = [*epochs, Epoch(len(epochs), objective, self._next_rate(epochs))]
             weights = weights - epochs[-1].rate * (gradient + self.penalty * weights) / n
             log.info("epoch %d: loss %.6f, rate %.6g", *epochs[-1])

@@ -38,7 +38,11 @@ Shapes = dict[str, tuple[int, ...]]
 
 @dataclass(frozen=True)
 class Settings:
-    """How to train. Without a number of ``workers``, as many run as cluster and batch allow."""
+    """How to train.
+
+    A gradient longer than ``max_gradient`` is scaled down to that norm, which keeps a recurrent
+    network stable at a high rate. By default as many ``workers`` run as cluster and batch allow.
+    """
 
     body: str
     hidden: int
@@ -47,6 +51,7 @@ class Settings:
     batch_size: int
     steps: int = 10_000
     seed: int = 0
+    max_gradient: float | None = None
     sync_every: int = 20
     workers: int | None = None
 
@@ -142,7 +147,10 @@ def _local_steps(
                 n_correct = (logits.argmax(axis=1) == labels[rows]).sum()
                 report[step - steps[0]] += -log_chances[is_label].sum(), n_correct
                 gradient += _flatten(backward(np.exp(log_chances) - is_label), shapes)
-        OPTIMIZERS[settings.optimizer](*state, gradient / n_lines, settings.rate, step + 1)
+        gradient /= n_lines
+        if settings.max_gradient:
+            gradient /= max(1, np.linalg.norm(gradient) / settings.max_gradient)
+        OPTIMIZERS[settings.optimizer](*state, gradient, settings.rate, step + 1)
     yield np.concatenate([state.ravel() / settings.workers, report.ravel()])
 
 

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from quillwort.plans.batches import rank_in_runs
+
 BLOCK_PAIRS = 1 << 18
 
 # More than the relative rounding error of a squared distance that is computed from dot products.
@@ -17,6 +19,7 @@ def nearest_distances(probes: np.ndarray, items: np.ndarray, depth: int) -> np.n
     Dot products only pick a shortlist, whose distances come from differences. Where the shortlist
     might have missed an item, the probe is compared with all of them by differences.
     """
+    items = _without_surplus(items, depth)
     width, nearest = min(depth + 1, len(items)), []
     for block, lower in _squared_distances(probes, items, -_ROUNDING):
         shortlist = np.argpartition(lower, width - 1, axis=1)[:, :width]
@@ -78,5 +81,12 @@ def _squared_distances(
         yield block, squares
 
 
+def _without_surplus(items: np.ndarray, n_copies: int) -> np.ndarray:
+    """At most ``n_copies`` of each vector, since further ones cannot be among the nearest."""
+    whole_rows = np.ascontiguousarray(items).view(f"V{items[0].nbytes}").ravel()
+    order = np.argsort(whole_rows)
+    return items[order[rank_in_runs(whole_rows[order]) < n_copies]]
+
+
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", vectors, vectors)

@@ -7,7 +7,7 @@ level for each factor of ``FAN_OUT``.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quillwort.operators.neighbours.dense_kernel import cells_in_reach, nearest_pivots
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.batches import to_lists, to_matrix
-from quillwort.plans.tiles import apply_in_tiles
+from quillwort.plans.tiles import Kernel, apply_in_tiles, fits_one_tile
 from quillwort.plans.workspace import materialize
 
 POINTS_PER_CELL = 512
@@ -41,6 +41,7 @@ class PivotTree:
         # Chosen by this number from 0 to 1, the pivots do not depend on the order of the rows.
         draw = F.xxhash64("id", F.lit("pivot")) / 2.0**64 + 0.5
         self.members = points.withColumn("bound", F.lit(math.inf))
+        self._n_points = n_points
         self._levels: list[Broadcast | DataFrame] = []
         for level in range(1, n_levels + 1):
             n_pivots = round(n_cells ** (level / n_levels))
@@ -53,7 +54,7 @@ class PivotTree:
                 chosen = ranked.where((F.col("rank_no") == 1) | (draw < n_pivots / n_points))
                 pivots = materialize(self.members.join(chosen, "id", "left_semi"))
             self._levels.append(pivots)
-            self.members = materialize(_descend(self.members, pivots, partial(_settle, n_near)))
+            self.members = self._descend(self.members, pivots, partial(_settle, n_near))
 
     def route(self, probes: DataFrame, ratio: float, max_branches: int | None) -> DataFrame:
         """One row per probe and ``cell`` that comes nearer than its ``bound`` over ``ratio``.
@@ -61,25 +62,21 @@ class PivotTree:
         With ``max_branches``, a probe follows only that many of the nearest pivots of each cell.
         """
         for pivots in self._levels:
-            probes = _descend(probes, pivots, partial(_branch, ratio, max_branches), keep=True)
+            probes = self._descend(probes, pivots, partial(_branch, ratio, max_branches))
         return probes
 
-
-def _descend(
-    probes: DataFrame,
-    pivots: Broadcast | DataFrame,
-    choose: Callable[[pa.Table, pa.Table], pa.Table],
-    keep: bool = False,
-) -> DataFrame:
-    def choose_at_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from choose(pa.table(batch), pivots.value).to_batches()
-
-    if isinstance(pivots, Broadcast):
-        routed = probes.mapInArrow(choose_at_top, _ROUTED)
-    else:
-        routed = apply_in_tiles(probes, pivots, choose, _ROUTED)
-    return (materialize(routed) if keep else routed).withColumn("cell", F.explode("cell"))
+    def _descend(self, rows: DataFrame, pivots: Broadcast | DataFrame, choose: Kernel) -> DataFrame:
+        def choose_at_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from choose(pa.table(batch), pivots.value).to_batches()
+
+        if isinstance(pivots, Broadcast):
+            routed = rows.mapInArrow(choose_at_top, _ROUTED)
+        else:
+            routed = apply_in_tiles(rows, pivots, choose, _ROUTED)
+        if not fits_one_tile(self._n_points):
+            routed = materialize(routed)
+        return routed.withColumn("cell", F.explode("cell"))
 
 
 def _settle(n_near: int, points: pa.Table, pivots: pa.Table) -> pa.Table:

@@ -10,8 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillwort.plans.sizing import estimated_bytes, shuffle_partitions
 from quillwort.plans.workspace import materialize_and_measure
 
+MIN_SLICE_BYTES = 512 << 10
+
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1
 
@@ -20,7 +23,9 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str = "pos", start: int = 1
 ) -> DataFrame:
     """Add consecutive numbers in the given order; the result's partitions follow that order."""
-    sliced = _slices_with_offsets(rows, order, {name: F.lit(1)})
+    # Copies compress so well that adaptive coalescing would put them back into one slice.
+    width = min(shuffle_partitions(rows.sparkSession), estimated_bytes(rows) // MIN_SLICE_BYTES + 1)
+    sliced = _slices_with_offsets(rows, order, {name: F.lit(1)}, width)
     return sliced.select(*rows.columns, (F.col(name) + F.col("_row") + start).alias(name))
 
 
@@ -34,12 +39,15 @@ def running_totals(
 
 
 def _slices_with_offsets(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+    width: int | None = None,
 ) -> DataFrame:
     # The source partition as a last range key lets a long run of equal rows span many slices.
     ordered = (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
+        .repartitionByRange(*([width] if width else []), *order, "_source")
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,

@@ -23,13 +23,11 @@ from quillwort.plans.workspace import store
 TILE_ROWS = 8192
 MAX_INLINE_CELLS = 64
 
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def apply_in_tiles(
-    probes: DataFrame,
-    items: DataFrame,
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    max_ids: int | None = None,
+    probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str, max_ids: int | None = None
 ) -> DataFrame:
     """Run ``kernel(probes, items)`` so that every probe meets every item of its cell once."""
 
@@ -53,10 +51,15 @@ def apply_in_shares(
     return shares.applyInArrow(lambda share: kernel(share.drop_columns("_share0")), schema)
 
 
+def fits_one_tile(max_ids: int | None) -> bool:
+    """Whether inputs with so few distinct ids are read only once."""
+    return max_ids is not None and max_ids <= TILE_ROWS
+
+
 def _into_tiles(sides: Sequence[DataFrame], max_ids: int | None) -> list[GroupedData]:
     """Hash each row to one share of its own side, and copy it to every share of the other."""
     sides = [side.withColumn("cell", F.expr("bigint(cell)")) for side in sides]
-    if max_ids is not None and max_ids <= TILE_ROWS:
+    if fits_one_tile(max_ids):
         sides = [side.withColumn("_grid", F.lit(None).cast("array<bigint>")) for side in sides]
     else:
         sides = _with_grids(sides)

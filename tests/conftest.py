@@ -28,6 +28,7 @@ TINY_LIMITS = {
     "quillwort.plans.skew.SMALL_BYTES": -1,
     "quillwort.plans.skew.HOT_KEY_ROWS": 5,
     "quillwort.plans.skew.SKEW_PROBE_FRACTION": 1.0,
+    "quillwort.plans.numbering.MIN_SLICE_BYTES": 1,
     "quillwort.plans.reduction.FAN_IN": 2,
     "quillwort.plans.sizing.MIN_TASK_BYTES": 1,
     "quillwort.plans.tiles.MAX_INLINE_CELLS": 1,
