@@ -58,8 +58,7 @@ def _multiply(
     finish: Callable[[dict[str, np.ndarray]], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    partitions = shuffle_partitions(documents.sparkSession)
-    n_bands = max(MIN_BANDS, 4 * partitions)
+    n_bands = max(MIN_BANDS, shuffle_partitions(documents.sparkSession))
 
     def multiply_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
@@ -79,7 +78,7 @@ def _multiply(
     parts = documents.select(words).mapInArrow(
         multiply_chunks, "band bigint, pairs binary, counts binary"
     )
-    return parts.repartition(partitions, "band").groupBy("band").applyInArrow(fold_band, schema)
+    return parts.groupBy("band").applyInArrow(fold_band, schema)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ChunkedArray]:

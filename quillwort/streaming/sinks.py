@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quillwort.plans.workspace import unique_name
+from quillwort.plans.sizing import cores
+from quillwort.plans.workspace import is_local, unique_name
 from quillwort.sources.filesystem import CommitLog
 
 MAX_UNMERGED_PARTS = 16
@@ -97,10 +98,13 @@ def append_batches(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(cores(spark))
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         query = writer.start()
     finally:
         for name in unset:
