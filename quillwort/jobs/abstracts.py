@@ -17,7 +17,7 @@ from quillwort.operators.neighbours.documents import (
     nearly_nearest_documents,
 )
 from quillwort.operators.ranking import top_k
-from quillwort.plans.workspace import materialize, new_folder, store
+from quillwort.plans.workspace import materialize, output_folder, store
 from quillwort.sources.tables import Source, read_table
 
 
@@ -34,7 +34,7 @@ def abstract_term_frequencies(spark: SparkSession, source: Source) -> DataFrame:
 
 def abstract_tfidf(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Store the abstracts' vectors and the fitted dictionary under ``output``."""
-    abstracts, output = _abstracts(spark, source), output or new_folder(spark, "tfidf")
+    abstracts, output = _abstracts(spark, source), output_folder(spark, output, "tfidf")
     model = TfidfModel.fit(abstracts)
     model.dictionary.write.parquet(f"{output}/dictionary")
     vectors = model.entries(abstracts).select("line_id", "doc_id", "idx", "tfidf")

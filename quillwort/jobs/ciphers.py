@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.operators.decoding import decode_messages
-from quillwort.plans.workspace import new_folder
+from quillwort.plans.workspace import output_folder
 from quillwort.sources.catalog import Database
 from quillwort.sources.formats import parse_cipher, parse_message
 from quillwort.sources.tables import Source, read_table
@@ -19,7 +19,7 @@ def cipher_decode_messages(
     def lines_of(file_name: str) -> DataFrame:
         return lines.where(F.col("file_name") == file_name).select("folder", "line")
 
-    notes = Database(spark, database, output or new_folder(spark, database))
+    notes = Database(spark, database, output_folder(spark, output, database))
     cipher = notes.load_table("cipher", parse_cipher(lines_of("cipher.txt")))
     message = notes.load_table("message", parse_message(lines_of("message.txt")))
     return decode_messages(message.read(), cipher.read(), "folder")

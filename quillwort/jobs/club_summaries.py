@@ -9,7 +9,7 @@ from quillwort.operators.ranges import interval_totals
 from quillwort.operators.relational import compare_bags
 from quillwort.plans.numbering import number_rows
 from quillwort.plans.skew import lookup_join
-from quillwort.plans.workspace import new_folder
+from quillwort.plans.workspace import output_folder
 from quillwort.sources.reports import write_text
 from quillwort.sources.tables import Source, read_table, stream_table
 from quillwort.streaming.deduplication import first_arrivals
@@ -61,7 +61,7 @@ def sightings_stream_life_lists(
         F.max("sighted").alias("last_sighted"),
         F.count("*").alias("n_sightings"),
     )
-    output = output or new_folder(spark, "life-lists")
+    output = output_folder(spark, output, "life-lists")
     return upsert_stream(life_lists, ["person", "comname"], output)
 
 
@@ -141,5 +141,5 @@ def sightings_sorted_export(
         *(F.asc_nulls_last(name) for name in ("person", "comname", "sight_id")),
     ]
     numbered = number_rows(sightings, order).select("pos", *sightings.columns)
-    write_text(numbered, output or new_folder(spark, "sightings"))
+    write_text(numbered, output_folder(spark, output, "sightings"))
     return numbered

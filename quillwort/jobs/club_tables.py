@@ -11,7 +11,7 @@ from quillwort.operators.constraints import LOADED, check_constraints
 from quillwort.operators.mutation import delete_matching, update_from, update_where
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import new_folder, unique_name
+from quillwort.plans.workspace import output_folder, unique_name
 from quillwort.sources.catalog import Database
 from quillwort.sources.reports import write_text
 from quillwort.sources.tables import SCHEMAS, Source, read_table
@@ -39,7 +39,7 @@ def club_tables_load(
     Rows with a null key, overlong text or a key that is already taken are quarantined, each under
     its outcome, next to the loaded rows in ``<output>/<table>``.
     """
-    checked = _load_club(Database(spark, database, output or new_folder(spark, database)), source)
+    checked = _load_club(Database(spark, database, output_folder(spark, output, database)), source)
     outcomes = [rows.select(F.lit(name), "outcome") for name, rows in checked.items()]
     all_rows = reduce(DataFrame.union, outcomes).toDF("table_name", "outcome")
     return all_rows.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
@@ -50,11 +50,13 @@ def club_questions_report(
 ) -> DataFrame:
     """Load the club's tables, answer the twelve questions, and count each answer's rows.
 
-    Each answer is written sorted under ``<output>/answers``, and stays available to SQL as a
-    view named after its question.
+    Each answer is written sorted under ``<output>/answers``. It stays available to SQL as a view
+    named after its question, as does each of its inputs as ``loaded_<table>``.
     """
-    club = Database(spark, database, output or new_folder(spark, database))
-    tables = {name: spark.table(f"{database}.{name}") for name in _load_club(club, source)}
+    club = Database(spark, database, output_folder(spark, output, database))
+    for name in _load_club(club, source):
+        spark.table(f"{database}.{name}").createOrReplaceTempView(f"loaded_{name}")
+    tables = {name: spark.table(f"loaded_{name}") for name in KEYS}
 
     def write_answer(number: int) -> tuple[int, str, int]:
         question = QUESTIONS[number - 1]
@@ -78,7 +80,7 @@ def features_update_where(
     min_summit_elevation: int = 5000,
 ) -> DataFrame:
     """Reclassify low summits as hills in a stored copy of the locations."""
-    edits = Database(spark, database, output or new_folder(spark, database))
+    edits = Database(spark, database, output_folder(spark, output, database))
     table = edits.load_table("features", read_table(spark, source, "features"))
     low_summit = (F.col("loc_class") == "Summit") & (F.col("elev") < min_summit_elevation)
     table.replace(update_where(table.read(), low_summit, {"loc_class": F.lit("Hill")}))
@@ -89,7 +91,7 @@ def location_status_insert_and_update(
     spark: SparkSession, source: Source, *, output: str | None = None, database: str = "club_edits"
 ) -> DataFrame:
     """Start every location as unvisited in a status table, then update it from the sightings."""
-    edits = Database(spark, database, output or new_folder(spark, database))
+    edits = Database(spark, database, output_folder(spark, output, database))
     table = edits.create_table("location_status", STATUS_COLUMNS)
     table.insert(read_table(spark, source, "features").select("loc_name"))
     by_location = read_table(spark, source, "sightings").groupBy("loc_name")
@@ -111,7 +113,7 @@ def sightings_delete_where(
     loc_class: str = "Mine",
 ) -> DataFrame:
     """Delete the sightings at one class of location from a stored copy of the sightings."""
-    edits = Database(spark, database, output or new_folder(spark, database))
+    edits = Database(spark, database, output_folder(spark, output, database))
     table = edits.load_table("sightings", read_table(spark, source, "sightings"))
     locations = read_table(spark, source, "features").where(F.col("loc_class") == loc_class)
     table.replace(delete_matching(table.read(), locations, "loc_name"))

@@ -10,7 +10,7 @@ from quillwort.functions.arrays import is_finite_vector
 from quillwort.models.dense_logistic import fit_by_descent, fit_by_newton
 from quillwort.models.descent import Descent
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import new_folder
+from quillwort.plans.workspace import output_folder
 from quillwort.sources.filesystem import Folder
 from quillwort.sources.tables import Source, read_table
 
@@ -24,7 +24,7 @@ def embedding_newton_fit(
 ) -> DataFrame:
     """Fit the weights by Newton steps; ``<output>/objectives.json`` reports every step."""
     weights, objectives = fit_by_newton(_examples(spark, source), DIMENSIONS, penalty, TOLERANCE)
-    Folder(spark, output or new_folder(spark, "newton")).write_json("objectives.json", objectives)
+    Folder(spark, output_folder(spark, output, "newton")).write_json("objectives.json", objectives)
     rows = [(*weight, objectives[-1]) for weight in enumerate(weights)] if objectives else []
     return local_rows(spark, "dim int, weight double, objective double", rows)
 

@@ -14,7 +14,7 @@ from quillwort.operators.ranking import top_k
 from quillwort.operators.relational import flag_not_in
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import new_folder, store
+from quillwort.plans.workspace import output_folder, store
 from quillwort.sources.catalog import Database
 from quillwort.sources.filesystem import CommitLog
 from quillwort.sources.formats import parse_edges, parse_nodes
@@ -28,7 +28,7 @@ def gene_graph_load(
     spark: SparkSession, source: Source, *, output: str | None = None, database: str = "genes"
 ) -> DataFrame:
     """Load the dump's statements as they are into typed node and edge tables, and list both."""
-    graph = Database(spark, database, output or new_folder(spark, database))
+    graph = Database(spark, database, output_folder(spark, output, database))
     nodes, edges = (
         graph.load_table(name, _statements(spark, source, name))
         .read()
@@ -94,7 +94,7 @@ def gene_pagerank_resume(
     Running again with the same ``output`` continues after the last stored iteration. The final
     scores are written under ``<output>/final``.
     """
-    output = output or new_folder(spark, "pagerank")
+    output = output_folder(spark, output, "pagerank")
     ranking = pagerank(*_graph(spark, source), max_iterations=max_iterations, state_folder=output)
     CommitLog(spark, f"{output}/final").commit_table(len(ranking.changes), ranking.scores)
     return local_rows(spark, "round_no int, l1_change double", list(enumerate(ranking.changes, 1)))

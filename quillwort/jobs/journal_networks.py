@@ -32,7 +32,7 @@ from quillwort.models.networks.training import FULL_SIZE, Step, Training, new_ne
 from quillwort.operators.sampling import Population
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import new_folder, store
+from quillwort.plans.workspace import output_folder, store
 from quillwort.sources.filesystem import Folder
 from quillwort.sources.tables import Source
 
@@ -106,7 +106,7 @@ def journal_network_weights(
 
     ``Network.from_table`` turns it back into a network to score with or to train further.
     """
-    output = output or new_folder(spark, "networks")
+    output = output_folder(spark, output, "networks")
     trainings = _train(spark, source, list(FULL_SIZE), output=output, **options)
     tables = (training.network.to_table(spark) for training in trainings)
     return store(reduce(DataFrame.union, tables), f"{output}/weights")
@@ -131,7 +131,7 @@ def _train(
     lines = usable_lines(spark, source)
     positions = longest_line(lines)
     population = Population(lines.where("folder = 'train'").drop("folder"), "line_id", "label")
-    records = Folder(spark, output or new_folder(spark, "networks"))
+    records = Folder(spark, output_folder(spark, output, "networks"))
 
     def train_one(body: str) -> Training:
         settings = FULL_SIZE[body]

@@ -8,7 +8,7 @@ from quillwort.jobs.corpora import corpus_lines, documents
 from quillwort.models.tfidf import DICTIONARY_SIZE, TfidfModel
 from quillwort.operators.ranking import top_k
 from quillwort.operators.word_counts import frequent_words, word_counts
-from quillwort.plans.workspace import new_folder
+from quillwort.plans.workspace import output_folder
 from quillwort.sources.reports import write_report
 from quillwort.sources.tables import Source, read_table, stream_table
 from quillwort.streaming.sinks import upsert_stream
@@ -27,7 +27,7 @@ def news_dictionary(
     """Number the most frequent words, and write the pairs of word and number as text."""
     news = documents(read_table(spark, source, "corpus_lines"), "news")
     dictionary = TfidfModel.fit(news, size).dictionary
-    write_report(dictionary.select("word", "idx"), output or new_folder(spark, "words"), ["idx"])
+    write_report(dictionary.select("word", "idx"), output_folder(spark, output, "words"), ["idx"])
     return dictionary.select("word", "idx", "n")
 
 
@@ -46,4 +46,4 @@ def news_stream_word_counts(
     Running again with the same ``output`` takes in only the files that are new.
     """
     counts = word_counts(documents(stream_table(spark, source, "corpus_lines"), "news"))
-    return upsert_stream(counts, ["word"], output or new_folder(spark, "word-counts"))
+    return upsert_stream(counts, ["word"], output_folder(spark, output, "word-counts"))

@@ -10,7 +10,7 @@ from quillwort.functions.text import field, is_blank, is_number
 from quillwort.operators.ranking import top_k
 from quillwort.operators.user_rules import RowRule, count_passing
 from quillwort.plans.numbering import number_rows
-from quillwort.plans.workspace import materialize, new_folder, store
+from quillwort.plans.workspace import materialize, output_folder, store
 from quillwort.sources.lines import fits_csv_schema, parse_dirty_csv
 from quillwort.sources.reports import write_report
 from quillwort.sources.tables import Source, read_table, stream_table
@@ -27,7 +27,7 @@ def prescription_load_clean(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
     """Write the valid lines as a typed table, discarding headers and bad lines."""
-    return store(_prescriptions(spark, source), output or new_folder(spark, "prescriptions"))
+    return store(_prescriptions(spark, source), output_folder(spark, output, "prescriptions"))
 
 
 def prescription_line_outcomes(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,7 +49,7 @@ def prescription_cost_by_period(
     """Total the cost of each period, and write the totals in period order as one text file."""
     totals = _prescriptions(spark, source).groupBy("period").agg(_total_nic())
     report = number_rows(totals, ["period"]).selectExpr("int(pos) AS pos", "period", "total_nic")
-    write_report(report, output or new_folder(spark, "cost-by-period"), ["pos"])
+    write_report(report, output_folder(spark, output, "cost-by-period"), ["pos"])
     return report
 
 
@@ -59,7 +59,7 @@ def prescription_top_practices(
     """Find the practices with the highest total cost, and write them as one text file."""
     totals = _prescriptions(spark, source).groupBy("practice").agg(_total_nic())
     report = materialize(top_k(totals, [F.desc("total_nic"), "practice"], k))
-    write_report(report, output or new_folder(spark, "top-practices"), ["rank_no"])
+    write_report(report, output_folder(spark, output, "top-practices"), ["rank_no"])
     return report
 
 
@@ -74,7 +74,7 @@ def prescription_stream_totals(
     arriving = parse_dirty_csv(stream_table(spark, source, "prescription_lines"), PRESCRIPTION)
     key = ["period", "practice"]
     totals = arriving.groupBy(*key).agg(F.count("*").alias("n_lines"), _total_nic())
-    return upsert_stream(totals, key, output or new_folder(spark, "cost-totals"))
+    return upsert_stream(totals, key, output_folder(spark, output, "cost-totals"))
 
 
 def prescription_user_check_counts(

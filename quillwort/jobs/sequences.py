@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours.sequences import Panel
 from quillwort.plans.sizing import spread
-from quillwort.plans.workspace import materialize_and_measure, new_folder
+from quillwort.plans.workspace import materialize_and_measure, output_folder
 from quillwort.sources.filesystem import Folder
 from quillwort.sources.formats import parse_sequences
 from quillwort.sources.lines import label_by_file
@@ -38,7 +38,7 @@ def sequence_classify(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
     """Give every sample its verdict, and report the bacterial ones in ``<output>/summary.json``."""
-    folder = Folder(spark, output or new_folder(spark, "screening"))
+    folder = Folder(spark, output_folder(spark, output, "screening"))
     verdicts, summary = materialize_and_measure(
         _verdicts(spark, source).select("seq_id", "verdict"),
         f"{folder.path}/verdicts",
@@ -72,7 +72,7 @@ def sequence_stream_verdicts(
         _samples(stream_table(spark, source, "sequence_lines")),
         classify,
         "line_id bigint, seq_id string, verdict string",
-        output or new_folder(spark, "verdicts"),
+        output_folder(spark, output, "verdicts"),
     )
 
 

@@ -19,7 +19,7 @@ from quillwort.models.tfidf import TfidfModel
 from quillwort.operators.ranking import top_k
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import materialize, new_folder
+from quillwort.plans.workspace import materialize, output_folder
 from quillwort.sources.filesystem import CommitLog
 from quillwort.sources.reports import write_report
 from quillwort.sources.tables import Source, read_table, stream_table
@@ -65,7 +65,7 @@ def study_logreg_resume(
     Running again with the same ``output`` continues after the last stored epoch. The final model,
     with its dictionary and scaling, is saved under ``<output>/model``.
     """
-    epochs = _train_and_save(spark, source, output or new_folder(spark, "classifier"), descent)
+    epochs = _train_and_save(spark, source, output_folder(spark, output, "classifier"), descent)
     return local_rows(spark, _EPOCHS, epochs)
 
 
@@ -113,7 +113,7 @@ def study_classifier_evaluate(
     Four reports go under ``output``: the ranks of the words of interest, each epoch's loss, the
     fifty words with the greatest weights, and three false positives.
     """
-    output, test = output or new_folder(spark, "evaluation"), _studies(spark, source, "test")
+    output, test = output_folder(spark, output, "evaluation"), _studies(spark, source, "test")
     classifier, epochs = train_classifier(_studies(spark, source, "train"), Descent(**descent))
     predictions = materialize(classifier.score(test.drop("text"), threshold))
     reports = {
@@ -142,7 +142,7 @@ def study_stream_scoring(
 
     Running again with the same ``output`` takes in only the files that are new.
     """
-    output = output or new_folder(spark, "scoring")
+    output = output_folder(spark, output, "scoring")
     model = CommitLog(spark, f"{output}/model")
     if not model.latest():
         _train_and_save(spark, source, output, descent)

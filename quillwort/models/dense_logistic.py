@@ -46,9 +46,9 @@ def fit_by_newton(
     examples: DataFrame, size: int, penalty: float, tolerance: float, max_steps: int = 50
 ) -> Fit:
     """Take full Newton steps from zero until one moves the objective by less than ``tolerance``."""
-    weights, objectives = np.zeros(size), []
+    weights, objectives, n_sums = np.zeros(size), [], 2 + size + size**2
     with cached(examples.select("features", "label")) as rows:
-        while (sums := sum_vectors(rows, partial(_terms, weights, True))) is not None:
+        while (sums := sum_vectors(rows, partial(_terms, weights, True), n_sums)) is not None:
             (n, loss), gradient, hessian = np.split(sums, [2, 2 + size])
             objectives.append(float((loss + penalty * weights @ weights / 2) / n))
             log.info("objective after %d Newton steps: %.12f", len(objectives) - 1, objectives[-1])
@@ -64,7 +64,7 @@ def fit_by_descent(examples: DataFrame, size: int, descent: Descent) -> Fit:
     """Descend from zero along the gradient alone: cheaper passes than Newton's, but more."""
 
     def loss(weights: np.ndarray) -> tuple[int, float, np.ndarray]:
-        sums = sum_vectors(rows, partial(_terms, weights, False))
+        sums = sum_vectors(rows, partial(_terms, weights, False), 2 + size)
         return sums[0], sums[1], sums[2:]
 
     fit = Fit(np.zeros(size), [])

@@ -105,7 +105,8 @@ def train(network: Network, lines: Population, settings: Settings) -> Training:
             steps = range(first, min(first + settings.sync_every, settings.steps))
             start = spark.sparkContext.broadcast(state)
             due = shares.where(f"step BETWEEN {steps[0]} AND {steps[-1]}")
-            sums = sum_vectors(due, partial(local_steps, start, steps), np.float32)
+            size = state.size + 2 * len(steps)
+            sums = sum_vectors(due, partial(local_steps, start, steps), size, np.float32)
             start.destroy()
             state = sums[: state.size].reshape(state.shape)
             for step, (loss, correct) in zip(steps, sums[state.size :].reshape(-1, 2).tolist()):

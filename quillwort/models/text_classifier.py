@@ -80,7 +80,7 @@ def train_classifier(
         weights, epochs = np.array(saved["weights"]), [Epoch(*epoch) for epoch in saved["epochs"]]
 
     def loss(at: np.ndarray) -> tuple[int, float, np.ndarray]:
-        sums = sum_vectors(blocks, partial(_loss_terms, slopes=at / scale, mean=mean))
+        sums = sum_vectors(blocks, partial(_loss_terms, slopes=at / scale, mean=mean), 2 + len(at))
         return data["documents"], sums[0], (sums[2:] - sums[1] * mean) / scale
 
     if data["documents"]:

@@ -86,14 +86,15 @@ def pagerank(
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-    ends = nodes.selectExpr("bigint(id) AS id", "0 AS out").union(edges.selectExpr("src", "1"))
+    """Every node's ``degree``, and the counts and checksum by which to recognize the graph."""
+    ends = nodes.selectExpr("bigint(id) AS id", "NULL AS dst").union(edges.select("src", "dst"))
     return materialize_and_measure(
-        ends.groupBy("id").agg(F.sum("out").alias("degree")),
+        ends.groupBy("id").agg(F.expr("count(dst) AS degree"), F.expr("sum(hash(dst)) AS targets")),
         new_folder(nodes.sparkSession, "degrees"),
         nodes=F.count("*"),
         edges=F.sum("degree"),
         sinks=F.expr("count_if(degree = 0)"),
-        fingerprint=F.expr("bit_xor(xxhash64(id, degree))"),
+        fingerprint=F.expr("bit_xor(xxhash64(id, targets))"),
     )
 
 

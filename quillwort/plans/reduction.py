@@ -2,45 +2,52 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import StructType
 
 FAN_IN = 32
+SEGMENT_SIZE = 1 << 19
 
-_PARTIAL = StructType().add("part", LongType()).add("vector", BinaryType())
+_SEGMENTS = StructType().add("start", "long").add("part", "long").add("values", "binary")
 
 Terms = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 
-def sum_vectors(rows: DataFrame, terms: Terms, dtype: type = np.float64) -> np.ndarray | None:
-    """Add up the vectors that ``terms`` yields for each partition; None if it yields none.
+def sum_vectors(
+    rows: DataFrame, terms: Terms, size: int, dtype: type = np.float64
+) -> np.ndarray | None:
+    """Add up the vectors of length ``size`` that ``terms`` yields; None if it yields none.
 
-    No task, nor the caller, receives more than ``FAN_IN`` partial sums. They are added in
-    partition order, so a repeated or retried run gives the same bits.
+    Vectors travel in segments. No task receives more than ``FAN_IN`` of them, nor the caller more
+    than that or one whole vector. They are added in partition order, so a repeated or retried run
+    gives the same bits.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.asarray(term, dtype) for term in terms(batches))
-        if isinstance(total, np.ndarray):
-            part = TaskContext.get().partitionId()
-            yield pa.record_batch({"part": [part], "vector": [total.tobytes()]})
-
-    def sum_in_order(partials: Iterable[tuple[int, bytes]]) -> np.ndarray:
-        return sum(np.frombuffer(vector, dtype) for _, vector in sorted(partials))
-
-    def sum_branch(partials: pa.Table) -> pa.Table:
-        total = sum_in_order(zip(partials["part"].to_pylist(), partials["vector"].to_pylist()))
-        return pa.table({"part": partials["branch"][:1], "vector": [total.tobytes()]})
-
-    level = rows.mapInArrow(sum_partition, _PARTIAL)
-    width = rows.rdd.getNumPartitions()
-    while width > FAN_IN:
+        part = TaskContext.get().partitionId()
+        for start in range(0, size if isinstance(total, np.ndarray) else 0, SEGMENT_SIZE):
+            values = total[start : start + SEGMENT_SIZE].tobytes()
+            yield pa.record_batch({"start": [start], "part": [part], "values": [values]})
+
+    def sum_branch(segments: pa.Table) -> pa.Table:
+        ordered = segments.sort_by("part")["values"].to_pylist()
+        total = sum(np.frombuffer(values, dtype) for values in ordered).tobytes()
+        return pa.table([segments["start"][:1], segments["branch"][:1], [total]], _SEGMENTS.names)
+
+    level, width = rows.mapInArrow(sum_partition, _SEGMENTS), rows.rdd.getNumPartitions()
+    while width > max(1, FAN_IN // math.ceil(size / SEGMENT_SIZE)):
         width = math.ceil(width / FAN_IN)
-        branches = level.selectExpr(f"part div {FAN_IN} AS branch", "part", "vector")
-        level = branches.groupBy("branch").applyInArrow(sum_branch, _PARTIAL)
-    last_level = level.collect()
-    return sum_in_order(last_level) if last_level else None
+        branches = level.selectExpr("*", f"part div {FAN_IN} AS branch").groupBy("start", "branch")
+        level = branches.applyInArrow(sum_branch, _SEGMENTS)
+    sums = [
+        sum(np.frombuffer(values, dtype) for _, _, values in segments)
+        for _, segments in groupby(sorted(level.collect()), key=itemgetter(0))
+    ]
+    return np.concatenate(sums) if sums else None

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
@@ -41,6 +44,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+    """Where a job writes: the caller's choice, or else a new folder, which is logged."""
+    folder = str(chosen or new_folder(spark, label))
+    log.info("output goes to %s", folder)
+    return folder
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a loop's input on the executors. Its lineage stays, so a lost part is recomputed."""

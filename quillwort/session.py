@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove a checkpoint once nothing refers to it, such as a past iteration's.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every Column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops plan many small queries: do not describe each in full, or compile the same code twice.

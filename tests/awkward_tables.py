@@ -176,6 +176,7 @@ def corpora(random: Random) -> list[tuple]:
     abstracts += [f"<doc id=Cat{n % 3}/copy{n % 25}> ba ba ce and</doc>" for n in range(40)]
     abstracts += ["<doc id=Bare> ", "<doc id=/1> 123", "<doc id=> x", "<doc id=Cut", "<doc id=A>x"]
     news = [f'<doc id="n{n}" url="u" title="a>b">{text(n % 5)}</doc>' for n in range(20)]
+    very_long = "ce\U0001f4ce " * 30_000 + "last"
     collections = {
         "abstracts": abstracts,
         "queries": [text(n % 14) for n in range(30)] + ["", "42", "zzz", "BA ba ce and doc"],
@@ -184,6 +185,8 @@ def corpora(random: Random) -> list[tuple]:
         "news": news + news[:3] + ["", " cut  off ", '<doc id="e" url=">'],
         "other": abstracts[:2],
     }
+    collections["abstracts"].append(f"<doc id=Cat0/long> {very_long}")
+    collections["test"].append(study(4, very_long))
     return [(corpus, line) for corpus, lines in collections.items() for line in lines]
 
 

@@ -27,9 +27,9 @@ def test_components_equal_union_find(spark):
 
 
 def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
-    passes, contract = [], components._contract
+    passes, one_pass = [], components._contract
     monkeypatch.setattr(components, "FINAL_LINKS", 0)
-    monkeypatch.setattr(components, "_contract", lambda *a: passes.append(1) or contract(*a))
+    monkeypatch.setattr(components, "_contract", lambda *a: passes.append(1) or one_pass(*a))
     labelled = components.connected_components(*graph(spark, 500, list(pairwise(range(500)))))
     assert_same_rows(labelled, [(node, 0, 500) for node in range(500)])
     assert len(passes) <= 14

@@ -59,16 +59,19 @@ def test_running_totals_cross_partitions(spark, any_size):
     assert [row[2] for row in tuples(totals)] == list(accumulate(row[1] for row in tuples(rows)))
 
 
-def test_tree_sums_are_complete_and_repeatable(spark, any_size):
+@pytest.mark.parametrize("segment_size", [1, 2])
+def test_tree_sums_are_complete_and_repeatable(spark, segment_size, monkeypatch, any_size):
+    monkeypatch.setattr("quillwort.plans.reduction.SEGMENT_SIZE", segment_size)
+
     def terms(batches):
         for batch in batches:
             yield np.array([batch.num_rows, np.sqrt(batch["id"]).sum()])
 
     rows = spark.range(0, 1000, 1, 9)
-    total = sum_vectors(rows, terms)
+    total = sum_vectors(rows, terms, 2)
     assert total == pytest.approx([1000, np.sqrt(np.arange(1000)).sum()])
-    assert total.tobytes() == sum_vectors(rows, terms).tobytes()
-    assert sum_vectors(rows.where("id < 0"), terms) is None
+    assert total.tobytes() == sum_vectors(rows, terms, 2).tobytes()
+    assert sum_vectors(rows.where("id < 0"), terms, 2) is None
 
 
 @pytest.mark.parametrize("crowded_cells", [1, 3])
