@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_PAIRS = 1 << 15
+from quillwort.plans.batches import true_cells
+
+BLOCK_PAIRS = 1 << 16
 INFINITE = 1 << 30
 
 
@@ -30,7 +32,7 @@ def nearest_entries(
                 differs = (high[at, block] ^ entry_high[at]) | (low[at, block] ^ entry_low[at])
                 distance += np.bitwise_count(differs & used[at, block])
             least = distance.min(axis=1, initial=INFINITE - 1)
-            row, column = np.nonzero(distance == least[:, None])
+            row, column = true_cells(distance == least[:, None])
             if len(row):
                 yield rows[block][row], columns[column], least[row]
 

@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 DECIMALS = 6
 SPARE_CANDIDATES = 64
 AUDIT_POINTS = 256
-APPROXIMATE_BRANCHES = 6
+# How many cells a point visits in each successive attempt at an estimate.
+CELL_BUDGETS = (6, 36)
 
 # Distances this close to a limit may still equal it once both are rounded.
 _SLACK = 2 * 10.0**-DECIMALS
@@ -63,23 +64,25 @@ class OutlierSearch:
     def estimates(self, exact_top: int, ratio: float = 1.1, target: float = 0.99) -> DataFrame:
         """Upper bounds on all scores from a few cells each; the ``exact_top`` greatest are exact.
 
-        A sample is also scored exactly. If less than the ``target`` share of it is within ``ratio``
-        of the truth, every point visits as many cells as it takes to guarantee that ratio.
+        A sample is also scored exactly. While less than the ``target`` share of it is within
+        ``ratio`` of the truth, the search widens, in the end until it guarantees that ratio.
         """
         if not self._tree:
             return self._nothing
-        estimates = materialize(self._refine(self._points, ratio, APPROXIMATE_BRANCHES))
         audited = self._points.orderBy(F.xxhash64("id")).limit(AUDIT_POINTS).toArrow()
-        checks = estimates.join(F.broadcast(self._scan(audited).toDF("id", "truth")), "id")
-        (share,) = checks.agg(F.expr(f"avg(int(score <= {ratio} * truth))")).first()
-        log.info("share of audited estimates within %s of the true score: %s", ratio, share)
-        if share < target:
-            estimates = self._refine(self._points, ratio)
+        truth = F.broadcast(self._scan(audited).toDF("id", "truth"))
+        is_close = F.expr(f"int(score <= {ratio} * truth)")
+        for n_cells in (*CELL_BUDGETS, None):
+            estimates = materialize(self._refine(self._points, ratio, n_cells))
+            (share,) = estimates.join(truth, "id").agg(F.avg(is_close)).first()
+            log.info("share of audited estimates within %s of the true score: %s", ratio, share)
+            if share >= target:
+                break
         return _least(estimates, self._settle_top(exact_top))
 
-    def _refine(self, some: DataFrame, ratio: float = 1, branches: int | None = None) -> DataFrame:
+    def _refine(self, some: DataFrame, ratio: float = 1, n_cells: int | None = None) -> DataFrame:
         """Score some of the points by the cells that could cut their bound by over ``ratio``."""
-        probes = self._tree.route(some.where("bound > 0"), ratio, branches)
+        probes = self._tree.route(some.where("bound > 0"), ratio, n_cells)
         kernel = partial(_distances_in_tile, self._depth)
         distances = apply_in_tiles(probes, self._points, kernel, _DISTANCES, self._size)
         return _least(self._deepest(distances), some.select("id", F.round("bound", DECIMALS)))

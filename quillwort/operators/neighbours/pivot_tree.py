@@ -56,13 +56,14 @@ class PivotTree:
             self._levels.append(pivots)
             self.members = self._descend(self.members, pivots, partial(_settle, n_near))
 
-    def route(self, probes: DataFrame, ratio: float, max_branches: int | None) -> DataFrame:
+    def route(self, probes: DataFrame, ratio: float, n_cells: int | None) -> DataFrame:
         """One row per probe and ``cell`` that comes nearer than its ``bound`` over ``ratio``.
 
-        With ``max_branches``, a probe follows only that many of the nearest pivots of each cell.
+        With ``n_cells``, a probe follows only enough of the nearest pivots for about that many.
         """
+        branches = n_cells and math.ceil(n_cells ** (1 / len(self._levels)))
         for pivots in self._levels:
-            probes = self._descend(probes, pivots, partial(_branch, ratio, max_branches))
+            probes = self._descend(probes, pivots, partial(_branch, ratio, branches))
         return probes
 
     def _descend(self, rows: DataFrame, pivots: Broadcast | DataFrame, choose: Kernel) -> DataFrame:

@@ -5,7 +5,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from quillwort.plans.batches import SparseRows, concat_ranges, concat_tables, rank_in_runs
+from quillwort.plans.batches import (
+    SparseRows,
+    concat_ranges,
+    concat_tables,
+    rank_in_runs,
+    true_cells,
+)
 
 DECIMALS = 6
 # Distances this close to a limit may still equal it once both are rounded.
@@ -27,7 +33,7 @@ def nearest_in_tile(queries: pa.Table, documents: pa.Table, k: int, skip_self: b
             reach = queries["radius"].to_numpy()[block]
         else:
             reach = np.sqrt(np.partition(squares, last, axis=1)[:, last].clip(0))
-        row, column = np.nonzero(squares <= (reach[:, None] + SLACK) ** 2)
+        row, column = true_cells(squares <= (reach[:, None] + SLACK) ** 2)
         if skip_self:
             is_other = query_ids[block][row] != ids[column]
             row, column = row[is_other], column[is_other]

@@ -40,6 +40,11 @@ def concat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` of a matrix, but several times faster where few cells are true."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def rank_in_runs(keys: np.ndarray) -> np.ndarray:
     """Each element's position, from 0, within its run of equal sorted ``keys``."""
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))

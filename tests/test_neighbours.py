@@ -106,7 +106,7 @@ def test_outlier_estimates_are_close_upper_bounds(spark, awkward, monkeypatch):
 
 def test_a_failed_audit_widens_the_outlier_search(spark, monkeypatch):
     monkeypatch.setattr(pivot_tree, "POINTS_PER_CELL", 8)
-    monkeypatch.setattr(outliers, "APPROXIMATE_BRANCHES", 1)
+    monkeypatch.setattr(outliers, "CELL_BUDGETS", [1])
     matrix = np.random.default_rng(6).normal(size=(400, 4))
     estimates = tuples(outliers.OutlierSearch(point_table(spark, matrix), k=5).estimates(1))
     ratios = np.array(estimates)[:, 1] / np.sort(all_distances(matrix, matrix))[:, 5]
