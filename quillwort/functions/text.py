@@ -7,11 +7,12 @@ from quillwort.functions.arrays import computed_once
 
 
 def words(text: Column | str) -> Column:
-    """The maximal runs of ASCII letters, in order and lower-cased.
+    """The maximal runs of ASCII letters, in order and lower-cased; a null text has none.
 
-    Other characters go first, because some of them would lower-case into ASCII letters.
+    Other characters go first, because some of them would lower-case into ASCII letters. Java's
+    ``Alpha`` class is ASCII-only, and several times faster to negate than a pair of ranges.
     """
-    letters = F.lower(F.regexp_replace(text, r"\P{Alpha}+", " "))
+    letters = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"\P{Alpha}+", " "))
     return F.array_remove(F.split(letters, " "), "")
 
 

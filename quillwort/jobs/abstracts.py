@@ -127,8 +127,7 @@ def _queries(spark: SparkSession, source: Source, texts: DataFrame | None = None
     if texts is None:
         lines = corpus_lines(read_table(spark, source, "corpus_lines"), "queries")
         texts = lines.selectExpr("line_id AS query_id", "line AS text")
-    text = F.coalesce("text", F.lit(""))
-    return texts.select(F.col("query_id").cast("bigint").alias("id"), words(text).alias("words"))
+    return texts.select(F.col("query_id").cast("bigint").alias("id"), words("text").alias("words"))
 
 
 def _query_and_abstract_vectors(

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.operators.decoding import decode_messages
+from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.workspace import output_folder
 from quillwort.sources.catalog import Database
 from quillwort.sources.formats import parse_cipher, parse_message
 from quillwort.sources.tables import Source, read_table
 
+PARSERS = {"message": parse_message, "cipher": parse_cipher}
+
 
 def cipher_decode_messages(
     spark: SparkSession, source: Source, *, output: str | None = None, database: str = "notes"
 ) -> DataFrame:
     """Load every folder's ``cipher.txt`` and ``message.txt`` into tables and decode the message."""
     lines = read_table(spark, source, "dump_lines")
+    notes = Database(spark, database, output_folder(spark, output, database))
 
-    def lines_of(file_name: str) -> DataFrame:
-        return lines.where(F.col("file_name") == file_name).select("folder", "line")
+    def load(name: str) -> DataFrame:
+        own_lines = lines.where(F.col("file_name") == f"{name}.txt").select("folder", "line")
+        return notes.load_table(name, PARSERS[name](own_lines)).read()
 
-    notes = Database(spark, database, output_folder(spark, output, database))
-    cipher = notes.load_table("cipher", parse_cipher(lines_of("cipher.txt")))
-    message = notes.load_table("message", parse_message(lines_of("message.txt")))
-    return decode_messages(message.read(), cipher.read(), "folder")
+    messages, ciphers = map_concurrently(spark, load, PARSERS)
+    return decode_messages(messages, ciphers, "folder")

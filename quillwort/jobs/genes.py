@@ -29,12 +29,12 @@ def gene_graph_load(
 ) -> DataFrame:
     """Load the dump's statements as they are into typed node and edge tables, and list both."""
     graph = Database(spark, database, output_folder(spark, output, database))
-    nodes, edges = (
-        graph.load_table(name, _statements(spark, source, name))
-        .read()
-        .select(F.lit(name).alias("table_name"), "*")
-        for name in ("nodes", "edges")
-    )
+
+    def load(name: str) -> DataFrame:
+        table = graph.load_table(name, _statements(spark, source, name))
+        return table.read().select(F.lit(name).alias("table_name"), "*")
+
+    nodes, edges = map_concurrently(spark, load, ["nodes", "edges"])
     return nodes.unionByName(edges, allowMissingColumns=True)
 
 
@@ -102,9 +102,9 @@ def gene_pagerank_resume(
 
 def gene_component_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """Each component's size, total PageRank and best-ranked gene."""
-    graph = _graph(spark, source)
+    genes, edges = _graph(spark, source)
     components, ranking = map_concurrently(
-        spark, lambda analysis: analysis(*graph), [connected_components, pagerank]
+        spark, lambda analysis: analysis(genes, edges), [connected_components, pagerank]
     )
     leader = F.min_by("id", F.struct(-F.round("score", SCORE_DECIMALS), "id"))
     members = components.join(ranking.scores, "id").groupBy("component")
@@ -129,6 +129,6 @@ def _edges(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _graph(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    """The genes and the edges between them, parsed once and stored for the iterations."""
+    """The genes, parsed once and stored, and the edges between them."""
     genes = store(_genes(spark, source))
-    return genes, store(edges_within(_edges(spark, source), genes))
+    return genes, edges_within(_edges(spark, source), genes)

@@ -105,11 +105,12 @@ def train(network: Network, lines: Population, settings: Settings) -> Training:
             steps = range(first, min(first + settings.sync_every, settings.steps))
             start = spark.sparkContext.broadcast(state)
             due = shares.where(f"step BETWEEN {steps[0]} AND {steps[-1]}")
-            size = state.size + 2 * len(steps)
+            size = 1 + state.size + 2 * len(steps)
             sums = sum_vectors(due, partial(local_steps, start, steps), size, np.float32)
             start.destroy()
-            state = sums[: state.size].reshape(state.shape)
-            for step, (loss, correct) in zip(steps, sums[state.size :].reshape(-1, 2).tolist()):
+            n_workers, states, report = np.split(sums, [1, 1 + state.size])
+            state = states.reshape(state.shape) / n_workers
+            for step, (loss, correct) in zip(steps, report.reshape(-1, 2).tolist()):
                 history.append(Step(step, loss / settings.batch_size, round(correct)))
             log.info("%s step %d: loss %.4f, %d correct", network.body, *history[-1])
     return Training(replace(network, parameters=_unflatten(state[0], shapes)), settings, history)
@@ -133,7 +134,7 @@ def _local_steps(
     steps: range,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[np.ndarray]:
-    """One worker's part of the averaged state, followed by its loss and hits at each step."""
+    """A 1 to count the worker, its state after the steps, and its loss and hits at each."""
     state, report = start.value.copy(), np.zeros((len(steps), 2), np.float32)
     parameters = _unflatten(state[0], shapes)
     for step, pieces in groupby(_cut_at_steps(batches), key=lambda lines: lines["step"][0].as_py()):
@@ -152,7 +153,7 @@ def _local_steps(
         if settings.max_gradient:
             gradient /= max(1, np.linalg.norm(gradient) / settings.max_gradient)
         OPTIMIZERS[settings.optimizer](*state, gradient, settings.rate, step + 1)
-    yield np.concatenate([state.ravel() / settings.workers, report.ravel()])
+    yield np.concatenate([[1], state.ravel(), report.ravel()], dtype=np.float32)
 
 
 def _cut_at_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Direction is ignored. Both ends of every edge must be nodes.
     """
-    links, merges = edges.selectExpr("src AS a", "dst AS b").where("a != b"), []
+    links = store(edges.selectExpr("bigint(src) AS a", "bigint(dst) AS b").where("a != b"))
+    merges = []
     while True:
         merges.append(store(_choose_leaders(links, seed=len(merges))))
         path = new_folder(nodes.sparkSession, "links")

@@ -114,7 +114,8 @@ def _by_lower_bound(queries: DataFrame, documents: DataFrame) -> tuple[DataFrame
 
     Where two heads share no word, each faces weights from outside the other vector's head, whose
     norm is at most that vector's ``floor``. So the distance along a head is at least its own norm,
-    the ``peak``, minus the other's floor. A cell is one band of peaks and one of floors.
+    the ``peak``, minus the other's floor. A cell is one band of peaks and one of floors,
+    so there are at most 196.
     """
     items = documents.withColumn("cell", _band("peak") * 100 + _band("floor"))
     bands = items.groupBy("cell").agg(F.min("peak"), F.max("floor")).collect()

@@ -17,7 +17,6 @@ from quillwort.plans.workspace import (
     cached,
     materialize_and_measure,
     new_folder,
-    store,
     unique_name,
 )
 from quillwort.sources.filesystem import CommitLog
@@ -50,11 +49,11 @@ def pagerank(
     """Iterate from equal scores until their summed absolute change is below ``tolerance``.
 
     ``nodes`` are distinct and both ends of every edge are nodes; repeated edges and self-loops
-    count. With a ``state_folder`` each iteration is committed there, and a later call for the
-    same graph continues from the last one.
+    count. Each input is read once. With a ``state_folder`` each iteration is committed there, and
+    a later call for the same graph continues from the last one.
     """
     spark = nodes.sparkSession
-    degrees, graph = _degrees(nodes, edges)
+    links, degrees, graph = _prepare(nodes, edges)
     n = graph["nodes"]
     state = degrees.withColumn("score", F.lit(1 / max(n, 1)))
     if n <= 1:
@@ -71,7 +70,7 @@ def pagerank(
         "change": F.expr("sum(abs(score - previous))"),
         "sink_score": F.expr("sum(if(degree = 0, score, 0))"),
     }
-    with cached(_adjacency(edges, degrees, graph["edges"])) as adjacency:
+    with cached(_adjacency(links, degrees, graph["links"])) as adjacency:
         while len(changes) < max_iterations and not (changes and changes[-1] < tolerance):
             name = unique_name(f"scores-{len(changes) + 1}")
             stepped = _step(state, adjacency, n, sink_score, damping)
@@ -85,27 +84,32 @@ def pagerank(
     return Ranking(state.select("id", "score"), changes)
 
 
-def _degrees(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-    """Every node's ``degree``, and the counts and checksum by which to recognize the graph."""
-    ends = nodes.selectExpr("bigint(id) AS id", "NULL AS dst").union(edges.select("src", "dst"))
-    return materialize_and_measure(
-        ends.groupBy("id").agg(F.expr("count(dst) AS degree"), F.expr("sum(hash(dst)) AS targets")),
+def _prepare(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, Any]]:
+    """The counted distinct edges, every node's degree, and figures that identify the graph."""
+    links, of_links = materialize_and_measure(
+        edges.groupBy(F.expr("bigint(src) AS id"), "dst").count(),
+        new_folder(nodes.sparkSession, "links"),
+        links=F.count("*"),
+        checksum=F.expr("bit_xor(xxhash64(id, dst, count))"),
+    )
+    ends = nodes.selectExpr("bigint(id) AS id", "0 AS count").union(links.drop("dst"))
+    degrees, of_nodes = materialize_and_measure(
+        ends.groupBy("id").agg(F.sum("count").alias("degree")),
         new_folder(nodes.sparkSession, "degrees"),
         nodes=F.count("*"),
-        edges=F.sum("degree"),
         sinks=F.expr("count_if(degree = 0)"),
-        fingerprint=F.expr("bit_xor(xxhash64(id, targets))"),
     )
+    return links, degrees, {**of_links, **of_nodes}
 
 
-def _adjacency(edges: DataFrame, degrees: DataFrame, n_edges: int) -> DataFrame:
-    """The distinct edges by source and shard, partitioned once so that only scores move."""
+def _adjacency(links: DataFrame, degrees: DataFrame, n_links: int) -> DataFrame:
+    """The links by source and shard, partitioned once so that iterations move only scores."""
     hubs = with_true_size(degrees.where(f"degree > {EDGES_PER_SHARD}"))
-    sharded = lookup_join(edges.selectExpr("bigint(src) AS id", "dst"), hubs, "id", "left")
-    shard = F.expr(f"pmod(xxhash64(dst), coalesce({_shards()}, 1)) AS shard")
-    distinct = store(sharded.groupBy("id", shard, "dst").count())
-    width = min(shuffle_partitions(edges.sparkSession), n_edges // MIN_TASK_EDGES + 1)
-    return distinct.repartition(width, "id", "shard").sortWithinPartitions("id", "shard")
+    sharded = lookup_join(links, hubs, "id", "left").selectExpr(
+        *links.columns, f"pmod(xxhash64(dst), coalesce({_shards()}, 1)) AS shard"
+    )
+    width = min(shuffle_partitions(links.sparkSession), n_links // MIN_TASK_EDGES + 1)
+    return sharded.repartition(width, "id", "shard").sortWithinPartitions("id", "shard")
 
 
 def _step(
@@ -114,7 +118,7 @@ def _step(
     senders = state.where("degree > 0").selectExpr(
         "id", "score / degree AS share", f"explode(sequence(0L, {_shards()} - 1)) AS shard"
     )
-    sent = adjacency.join(senders, ["id", "shard"]).selectExpr(
+    sent = adjacency.join(senders.hint("merge"), ["id", "shard"]).selectExpr(
         "dst AS id", "0L AS degree", "0D AS previous", "share * count AS received"
     )
     # A union carries each node's own row through the same shuffle, which saves a second join.

@@ -47,7 +47,9 @@ def parse_nodes(lines: DataFrame) -> DataFrame:
 
 def parse_edges(lines: DataFrame) -> DataFrame:
     """Source ``id`` and target ``ref_id`` of the edge statements; a NULL target is null."""
-    return match_lines(lines, EDGE_STATEMENT, "id bigint, ref_id bigint")
+    edges = match_lines(lines, EDGE_STATEMENT, "id bigint, ref_id bigint")
+    # Filters stop at a generator. Pushed further down, each would match the line all over again.
+    return edges.select(F.inline(F.array(F.struct("*"))))
 
 
 def parse_cipher(lines: DataFrame) -> DataFrame:
