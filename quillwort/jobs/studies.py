@@ -1,8 +1,8 @@
 """A text classifier for study summaries, trained on one collection and measured on another.
 
 A summary is positive if its id starts with 1. The ``test`` collection never influences the
-dictionary, the scaling or the weights. ``descent`` stands for the settings of
-:class:`quillwort.models.descent.Descent`.
+dictionary, the scaling or the weights. ``descent`` stands for the keywords ``rate``, ``tolerance``,
+``penalty`` and ``max_epochs``, which :class:`quillwort.models.descent.Descent` explains.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from quillwort.operators.ranking import top_k
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
 from quillwort.plans.workspace import materialize, output_folder
-from quillwort.sources.filesystem import CommitLog
+from quillwort.sources.filesystem import CommitLog, Folder
 from quillwort.sources.reports import write_report
 from quillwort.sources.tables import Source, read_table, stream_table
 from quillwort.streaming.sinks import append_stream
@@ -52,9 +52,14 @@ def study_standardized_features(spark: SparkSession, source: Source) -> DataFram
     return standardize(entries, stats).select("line_id", "word", "z", "z_absent")
 
 
-def study_logreg_weights(spark: SparkSession, source: Source, **descent: float) -> DataFrame:
-    """Train the classifier, logging each epoch's loss, and give every word's weight."""
-    return _classifier(spark, source, descent).table.select("word", "weight")
+def study_logreg_weights(
+    spark: SparkSession, source: Source, *, output: str | None = None, **descent: float
+) -> DataFrame:
+    """Train the classifier for every word's weight; ``<output>/epochs.json`` reports the losses."""
+    classifier, epochs = train_classifier(_studies(spark, source, "train"), Descent(**descent))
+    report = Folder(spark, output_folder(spark, output, "classifier"))
+    report.write_json("epochs.json", [epoch._asdict() for epoch in epochs])
+    return classifier.table.select("word", "weight")
 
 
 def study_logreg_resume(

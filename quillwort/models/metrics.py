@@ -17,7 +17,7 @@ RATIOS = {
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
     """One row of ``tp``, ``fp``, ``tn`` and ``fn`` from ``label`` and ``predicted``."""
-    return predictions.agg(F.struct(*_counts("predicted")).alias("counts")).select("counts.*")
+    return predictions.agg(*_counts("predicted"))
 
 
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame:

@@ -44,10 +44,11 @@ class TextClassifier:
         Nothing is shuffled, so the documents may be a stream.
         """
         idf, mean, scale, weight = map(self.features.column, ("idf", "mean", "scale", "weight"))
+        slopes, offset = _on_raw_features(weight, mean, scale)
 
         @F.arrow_udf("double")
         def margin(indices: pa.Array, counts: pa.Array) -> pa.Array:
-            return pa.array(_margins(tfidf_rows(indices, counts, idf), weight / scale, mean))
+            return pa.array(_margins(tfidf_rows(indices, counts, idf), slopes, offset))
 
         scored = self.features.counts(documents).withColumn("margin", margin("indices", "counts"))
         predicted = (F.col("margin") > threshold).cast("int")
@@ -80,7 +81,8 @@ def train_classifier(
         weights, epochs = np.array(saved["weights"]), [Epoch(*epoch) for epoch in saved["epochs"]]
 
     def loss(at: np.ndarray) -> tuple[int, float, np.ndarray]:
-        sums = sum_vectors(blocks, partial(_loss_terms, slopes=at / scale, mean=mean), 2 + len(at))
+        terms = partial(_loss_terms, *_on_raw_features(at, mean, scale))
+        sums = sum_vectors(blocks, terms, 2 + len(at))
         return data["documents"], sums[0], (sums[2:] - sums[1] * mean) / scale
 
     if data["documents"]:
@@ -93,8 +95,16 @@ def train_classifier(
     return TextClassifier(spark.createDataFrame(stats.append_column("weight", [weights]))), epochs
 
 
-def _margins(rows: SparseRows, slopes: np.ndarray, mean: np.ndarray) -> np.ndarray:
-    return rows.row_sums(rows.value * slopes[rows.column]) - (mean * slopes).sum()
+def _on_raw_features(
+    weights: np.ndarray, mean: np.ndarray, scale: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The slopes and offset that give the same margins without standardizing."""
+    slopes = weights / scale
+    return slopes, float((mean * slopes).sum())
+
+
+def _margins(rows: SparseRows, slopes: np.ndarray, offset: float) -> np.ndarray:
+    return rows.row_sums(rows.value * slopes[rows.column]) - offset
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -112,14 +122,14 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator
 
 
 def _loss_terms(
-    batches: Iterator[pa.RecordBatch], slopes: np.ndarray, mean: np.ndarray
+    slopes: np.ndarray, offset: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
     """Per block: the loss, the sum of the residuals, and their sum times each raw feature."""
     for block in (block for batch in batches for block in batch.to_pylist()):
         labels = np.frombuffer(block["labels"], np.int8)
         row, column = (np.frombuffer(block[name], np.int32) for name in ("row", "column"))
         rows = SparseRows(len(labels), row, column, np.frombuffer(block["value"]))
-        loss, probabilities = logistic_terms(_margins(rows, slopes, mean), labels)
+        loss, probabilities = logistic_terms(_margins(rows, slopes, offset), labels)
         residuals = probabilities - labels
         by_feature = np.bincount(column, rows.value * residuals[row], len(slopes))
         yield np.concatenate([[loss, residuals.sum()], by_feature])

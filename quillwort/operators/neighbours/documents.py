@@ -6,7 +6,8 @@ compared at six decimals, and in a tie the greater name is nearer.
 
 A vector's *head* is its few heaviest words. Most neighbours share a head word with the query, or
 are among the shortest vectors, which can be nearest without sharing anything. The exact search
-looks there first, and then only where a lower bound on the distance leaves room for better.
+looks there first, and then only where a lower bound on the distance leaves room for better. A few
+queries, of checked size, are simply broadcast instead, and the documents are not shuffled at all.
 """
 
 import logging
@@ -20,14 +21,14 @@ from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours.sparse_kernel import NEAREST, SLACK, nearest_in_tile
 from quillwort.operators.ranking import top_k_per_group
-from quillwort.plans.sizing import fetch_if_small
 from quillwort.plans.tiles import apply_in_tiles
-from quillwort.plans.workspace import materialize, materialize_and_count
+from quillwort.plans.workspace import materialize, materialize_and_count, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-# Comparing a document with this many queries costs about as much as shuffling it.
-MAX_BROADCAST_QUERIES = 512
+# While the queries have no more entries than this, comparing a document with all of them costs
+# less than routing it.
+MAX_BROADCAST_ENTRIES = 200_000
 HEAD_WORDS = 3
 DOCUMENTS_PER_CELL = 256
 CHAMPIONS_PER_NEIGHBOUR = 6
@@ -44,13 +45,14 @@ def nearest_documents(
     ``skip_self`` leaves out the document with the query's own id.
     """
     _check(k)
-    few = fetch_if_small(queries.select(*_VECTOR), MAX_BROADCAST_QUERIES)
-    if few is not None:
-        return _scan(few, documents, k, skip_self)
+    queries, size = materialize_and_measure(
+        _with_heads(queries.select(*_VECTOR)), rows=F.count("*"), entries=F.sum(F.size("indices"))
+    )
+    if size["rows"] + (size["entries"] or 0) <= MAX_BROADCAST_ENTRIES:
+        return _scan(queries, documents, k, skip_self)
 
-    queries, n_queries = materialize_and_count(_with_heads(queries.select(*_VECTOR)))
     documents, n_documents = materialize_and_count(_with_heads(_without_surplus(documents, k + 1)))
-    meet = partial(_meet, k=k, skip_self=skip_self, max_ids=max(n_queries, n_documents))
+    meet = partial(_meet, k=k, skip_self=skip_self, max_ids=max(size["rows"], n_documents))
     near = materialize(_ranked(meet(*_by_head_word(queries, documents, n_documents, k + 1)), k))
     # A query with fewer than k so far has met all documents, as the k + 1 shortest.
     radii = near.where(F.col("rank_no") == k).selectExpr("query AS id", "distance AS radius")
@@ -73,7 +75,7 @@ def nearly_nearest_documents(
     probes, items = _by_champions(queries, documents, n_documents, CHAMPIONS_PER_NEIGHBOUR * k)
     found = materialize(_ranked(_meet(probes, items, k, False, max(n_queries, n_documents)), k))
 
-    sample = queries.orderBy(F.xxhash64("id")).limit(AUDIT_QUERIES).select(*_VECTOR).toArrow()
+    sample = queries.orderBy(F.xxhash64("id")).limit(AUDIT_QUERIES)
     truth = _scan(sample, documents, k, False).withColumnRenamed("distance", "least")
     is_close = F.expr(f"int(distance <= {ratio} * least)")
     (share,) = truth.join(found, ["query", "rank_no"]).agg(F.avg(is_close)).first()
@@ -159,9 +161,9 @@ def _meet(probes: DataFrame, items: DataFrame, k: int, skip_self: bool, max_ids:
     return apply_in_tiles(probes, items, kernel, NEAREST, max_ids)
 
 
-def _scan(few: pa.Table, documents: DataFrame, k: int, skip_self: bool) -> DataFrame:
+def _scan(few: DataFrame, documents: DataFrame, k: int, skip_self: bool) -> DataFrame:
     """Broadcast a few queries and pass over the documents where they lie."""
-    queries = documents.sparkSession.sparkContext.broadcast(few)
+    queries = documents.sparkSession.sparkContext.broadcast(few.select(*_VECTOR).toArrow())
 
     def nearest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from quillwort.plans.sizing import estimated_bytes, shuffle_partitions
 from quillwort.plans.workspace import store
 
-SMALL_BYTES = 10 << 20
-HOT_KEY_ROWS = 200_000
+MAX_BROADCAST_BYTES = 10 << 20
+MIN_PROBED_BYTES = 1 << 20
+HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 # Salts land on partitions by hash, so it takes several per partition to even them out.
 SALTS_PER_PARTITION = 8
@@ -64,19 +65,19 @@ def flag_first_per_key(
     salts = _salts_per_key(rows, key)
     if salts is None:
         return flagged(rows)
-    heats, is_finalist = flagged(_salted(rows, salts), "_salt"), F.col(name) & (salts > 1)
-    # Both branches must agree on the heats, even where the order has ties.
-    heats = store(heats)
+    # Each salt of a hot key has a first row of its own, and those meet in a final.
+    heats = store(flagged(_salted(rows, salts), "_salt"))
+    is_finalist = F.col(name) & (salts > 1)
     return heats.where(~is_finalist).unionByName(flagged(heats.where(is_finalist)))
 
 
 def _is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= SMALL_BYTES
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def _salts_per_key(rows: DataFrame, key: Sequence[Column | str]) -> Column | None:
     """How many salts a row's key gets, or None if no key is hot."""
-    if _is_small(rows):
+    if estimated_bytes(rows) < MIN_PROBED_BYTES:
         return None
     key_hash = F.xxhash64(*key)
     counts = rows.sample(SKEW_PROBE_FRACTION, seed=0).groupBy(key_hash).count()

@@ -83,7 +83,7 @@ def materialize_and_count(rows: DataFrame, path: str | None = None) -> tuple[Dat
 
 
 def materialize_and_measure(
-    rows: DataFrame, path: str | None = None, **measures: Column
+    rows: DataFrame, path: str | None = None, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows``, or store them at ``path``, and aggregate them in the same pass.
 

@@ -2,44 +2,9 @@ import pytest
 
 from quillwort.session import build_session
 from tests.awkward_tables import awkward_tables
+from tests.large_tables import large_table_routes
 from tests.support import write_tables
 
-# Limits that make a few hundred rows take the routes that are meant for very large tables.
-TINY_LIMITS = {
-    "quillwort.models.text_classifier.MIN_TASK_ENTRIES": 10,
-    "quillwort.models.mixture.OUTCOMES_PER_SHARD": 20,
-    "quillwort.models.networks.network.CHUNK_ACTIVATIONS": 500,
-    "quillwort.operators.components.FINAL_LINKS": 10,
-    "quillwort.operators.cooccurrence.BUFFER_PAIRS": 20,
-    "quillwort.operators.cooccurrence.CHUNK_WORDS": 30,
-    "quillwort.operators.decoding.POSITIONS_PER_PIECE": 3,
-    "quillwort.operators.neighbours.outliers.SPARE_CANDIDATES": 2,
-    "quillwort.operators.neighbours.pivot_tree.POINTS_PER_CELL": 16,
-    "quillwort.operators.neighbours.pivot_tree.FAN_OUT": 5,
-    "quillwort.operators.pagerank.EDGES_PER_SHARD": 4,
-    "quillwort.operators.pagerank.MIN_TASK_EDGES": 1,
-    "quillwort.operators.ranges.KEYS_PER_BLOCK": 7,
-    "quillwort.operators.neighbours.hamming_kernel.BLOCK_PAIRS": 50,
-    "quillwort.operators.neighbours.sequences.MAX_BROADCAST_BASES": -1,
-    "quillwort.operators.neighbours.sequences.SEGMENTS_PER_CELL": 2,
-    "quillwort.operators.neighbours.sparse_kernel.BLOCK_PAIRS": 100,
-    "quillwort.operators.neighbours.documents.MAX_BROADCAST_QUERIES": 0,
-    "quillwort.operators.neighbours.documents.DOCUMENTS_PER_CELL": 2,
-    "quillwort.plans.skew.SMALL_BYTES": -1,
-    "quillwort.plans.skew.HOT_KEY_ROWS": 5,
-    "quillwort.plans.skew.SKEW_PROBE_FRACTION": 1.0,
-    "quillwort.plans.numbering.MIN_SLICE_BYTES": 1,
-    "quillwort.plans.reduction.FAN_IN": 2,
-    "quillwort.plans.sizing.MIN_TASK_BYTES": 1,
-    "quillwort.plans.tiles.MAX_INLINE_CELLS": 1,
-    "quillwort.plans.tiles.TILE_ROWS": 24,
-}
-MANY_PARTITIONS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -55,14 +20,9 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    for name, value in TINY_LIMITS.items():
-        monkeypatch.setattr(name, value)
-    for name, value in MANY_PARTITIONS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in MANY_PARTITIONS:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with large_table_routes(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

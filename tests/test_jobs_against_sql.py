@@ -1,12 +1,16 @@
 """Every job that has a DuckDB statement gives that statement's result."""
 
 import importlib
+import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from quillwort import jobs
 from quillwort.cli import find_jobs
+from tests.large_tables import large_table_routes
 from tests.support import assert_same_rows, data_folder, duckdb_rows, physical_plan
 
 JOBS = find_jobs()
@@ -18,27 +22,29 @@ STATEMENTS = {
     if name.lower() in JOBS
 }
 
-each_job = pytest.mark.parametrize("name", STATEMENTS)
-
 
 def check(spark, name, folder):
-    result = JOBS[name](spark, folder)
+    job = JOBS[name]
+    own_tables = {"database": name} if "database" in inspect.signature(job).parameters else {}
+    result = job(spark, folder, **own_tables)
     assert_same_rows(result, duckdb_rows(folder, STATEMENTS[name]))
     plan = physical_plan(result)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
 
 
-@each_job
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, data_folder("sf0.01"))
-
-
-@each_job
-def test_on_awkward_rows_by_the_routes_for_large_tables(spark, name, awkward, as_if_large):
-    check(spark, name, awkward)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def checks(request, spark, awkward, empty):
+    """The selected checks on one set of tables, run side by side since each mostly waits."""
+    folder = {"sample": data_folder("sf0.01"), "awkward": awkward, "empty": empty}[request.param]
+    selected = (test for test in request.session.items if "checks" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    routes = large_table_routes(spark) if folder == awkward else nullcontext()
+    with routes, ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(check, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_empty_tables(spark, name, empty):
-    check(spark, name, empty)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_job_gives_the_result_of_its_statement(checks, name):
+    checks[name].result()

@@ -3,9 +3,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from quillwort.functions.text import words
 from quillwort.jobs import abstracts, news, news_sql
 from quillwort.models.tfidf import TfidfModel
 from quillwort.operators.cooccurrence import pair_counts
+from quillwort.operators.neighbours.documents import nearest_documents
 from quillwort.operators.word_counts import frequent_words
 from quillwort.plans.sizing import local_rows
 from tests.support import assert_same_rows, data_folder, duckdb_rows, physical_plan, tuples
@@ -72,3 +74,12 @@ def test_frequent_news_words(spark, awkward, empty):
         counts = duckdb_rows(source, news_sql.NEWS_STREAM_WORD_COUNTS).select(["word", "n"])
         reported = news.news_frequent_words_approx(spark, source)
         assert_good_estimates(dict(tuples(reported)), dict(tuples(counts)), 0.001)
+
+
+def test_the_parts_combine_on_a_callers_own_table(spark):
+    rows = [(1, "a", "red fox"), (2, "b", "Red fox, red den"), (3, "c", None), (4, "d", "owl")]
+    articles = local_rows(spark, "id bigint, name string, body string", rows)
+    corpus = articles.select("id", "name", words("body").alias("words"))
+    vectors = TfidfModel.fit(corpus).vectors(corpus)
+    related = nearest_documents(vectors, vectors, k=1, skip_self=True)
+    assert tuples(related.select("query", "name")) == [(1, "b"), (2, "a"), (3, "a"), (4, "c")]
