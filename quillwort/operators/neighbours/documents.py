@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from quillwort.operators.neighbours.sparse_kernel import NEAREST, SLACK, nearest_in_tile
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.tiles import apply_in_tiles
-from quillwort.plans.workspace import materialize, materialize_and_count, materialize_and_measure
+from quillwort.plans.workspace import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-# While the queries have no more entries than this, comparing a document with all of them costs
-# less than routing it.
-MAX_BROADCAST_ENTRIES = 200_000
+# A vector's load is 1, or more if it has more entries than this.
+ENTRIES_PER_LOAD = 128
+# Up to this load of queries, comparing a document with all of them costs less than routing it.
+MAX_BROADCAST_LOAD = 4000
 HEAD_WORDS = 3
 DOCUMENTS_PER_CELL = 256
 CHAMPIONS_PER_NEIGHBOUR = 6
@@ -45,15 +46,13 @@ def nearest_documents(
     ``skip_self`` leaves out the document with the query's own id.
     """
     _check(k)
-    queries, size = materialize_and_measure(
-        _with_heads(queries.select(*_VECTOR)), rows=F.count("*"), entries=F.sum(F.size("indices"))
-    )
-    if size["rows"] + (size["entries"] or 0) <= MAX_BROADCAST_ENTRIES:
+    queries, query_load = _prepared(queries.select(*_VECTOR))
+    if query_load <= MAX_BROADCAST_LOAD:
         return _scan(queries, documents, k, skip_self)
 
-    documents, n_documents = materialize_and_count(_with_heads(_without_surplus(documents, k + 1)))
-    meet = partial(_meet, k=k, skip_self=skip_self, max_ids=max(size["rows"], n_documents))
-    near = materialize(_ranked(meet(*_by_head_word(queries, documents, n_documents, k + 1)), k))
+    documents, load = _prepared(_without_surplus(documents, k + 1))
+    meet = partial(_meet, k=k, skip_self=skip_self, max_load=max(query_load, load))
+    near = materialize(_ranked(meet(*_by_head_word(queries, documents, load, k + 1)), k))
     # A query with fewer than k so far has met all documents, as the k + 1 shortest.
     radii = near.where(F.col("rank_no") == k).selectExpr("query AS id", "distance AS radius")
     others = meet(*_by_lower_bound(queries.join(radii, "id"), documents))
@@ -70,10 +69,10 @@ def nearly_nearest_documents(
     the exact search answers all queries instead.
     """
     _check(k)
-    queries, n_queries = materialize_and_count(_with_heads(queries.select(*_VECTOR)))
-    documents, n_documents = materialize_and_count(_with_heads(documents))
-    probes, items = _by_champions(queries, documents, n_documents, CHAMPIONS_PER_NEIGHBOUR * k)
-    found = materialize(_ranked(_meet(probes, items, k, False, max(n_queries, n_documents)), k))
+    queries, query_load = _prepared(queries.select(*_VECTOR))
+    documents, load = _prepared(documents)
+    probes, items = _by_champions(queries, documents, load, CHAMPIONS_PER_NEIGHBOUR * k)
+    found = materialize(_ranked(_meet(probes, items, k, False, max(query_load, load)), k))
 
     sample = queries.orderBy(F.xxhash64("id")).limit(AUDIT_QUERIES)
     truth = _scan(sample, documents, k, False).withColumnRenamed("distance", "least")
@@ -99,10 +98,10 @@ def majority_vote(neighbours: DataFrame, label: str, within: Sequence[str] = ())
 
 
 def _by_head_word(
-    queries: DataFrame, documents: DataFrame, n_documents: int, n_shortest: int
+    queries: DataFrame, documents: DataFrame, load: int, n_shortest: int
 ) -> tuple[DataFrame, DataFrame]:
     """Cells in which each query meets the shortest documents and all that share a head word."""
-    n_cells = math.ceil((n_documents + 1) * HEAD_WORDS / DOCUMENTS_PER_CELL)
+    n_cells = math.ceil((load + 1) * HEAD_WORDS / DOCUMENTS_PER_CELL)
     cells = F.expr(f"array_distinct(transform(head.word, word -> word % {n_cells}))")
     shortest = documents.orderBy("norm", "id").limit(n_shortest).withColumn("cell", F.lit(-1))
     return (
@@ -116,8 +115,8 @@ def _by_lower_bound(queries: DataFrame, documents: DataFrame) -> tuple[DataFrame
 
     Where two heads share no word, each faces weights from outside the other vector's head, whose
     norm is at most that vector's ``floor``. So the distance along a head is at least its own norm,
-    the ``peak``, minus the other's floor. A cell is one band of peaks and one of floors,
-    so there are at most 196.
+    the ``peak``, minus the other's floor. A cell is one band of peaks and one of floors, so there
+    are at most 196.
     """
     items = documents.withColumn("cell", _band("peak") * 100 + _band("floor"))
     bands = items.groupBy("cell").agg(F.min("peak"), F.max("floor")).collect()
@@ -131,7 +130,7 @@ def _by_lower_bound(queries: DataFrame, documents: DataFrame) -> tuple[DataFrame
 
 
 def _by_champions(
-    queries: DataFrame, documents: DataFrame, n_documents: int, n_champions: int
+    queries: DataFrame, documents: DataFrame, load: int, n_champions: int
 ) -> tuple[DataFrame, DataFrame]:
     """Cells in which each query meets the best documents for each subset of its two top words.
 
@@ -140,7 +139,7 @@ def _by_champions(
     """
     subsets = "array(slice(head, 1, 0), slice(head, 1, 1), slice(head, 2, 1), slice(head, 1, 2))"
     subsets = F.array_distinct(F.expr(subsets))
-    n_cells = math.ceil((n_documents + 1) * 3 / DOCUMENTS_PER_CELL)
+    n_cells = math.ceil((load + 1) * 3 / DOCUMENTS_PER_CELL)
 
     def key(subset: Column) -> Column:
         return F.xxhash64(F.sort_array(subset["word"]))
@@ -155,10 +154,10 @@ def _by_champions(
     return queries.withColumn("cell", F.explode(cells)), documents.join(materialize(places), "id")
 
 
-def _meet(probes: DataFrame, items: DataFrame, k: int, skip_self: bool, max_ids: int) -> DataFrame:
+def _meet(probes: DataFrame, items: DataFrame, k: int, skip_self: bool, max_load: int) -> DataFrame:
     probes, items = (side.drop("head", "peak", "floor", "norm") for side in (probes, items))
     kernel = partial(nearest_in_tile, k=k, skip_self=skip_self)
-    return apply_in_tiles(probes, items, kernel, NEAREST, max_ids)
+    return apply_in_tiles(probes, items, kernel, NEAREST, max_load)
 
 
 def _scan(few: DataFrame, documents: DataFrame, k: int, skip_self: bool) -> DataFrame:
@@ -189,17 +188,21 @@ def _without_surplus(documents: DataFrame, n_copies: int) -> DataFrame:
     return top_k_per_group(documents, equal, [F.desc("name"), "id"], n_copies).drop("rank_no")
 
 
-def _with_heads(vectors: DataFrame) -> DataFrame:
+def _prepared(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint vectors with the figures that route them, and total their load."""
     entries = F.arrays_zip(F.col("weights").alias("weight"), F.col("indices").alias("word"))
     heaviest = F.slice(F.sort_array(entries, asc=False), 1, HEAD_WORDS + 1)
     head = f"slice(heaviest, 1, {HEAD_WORDS})"
-    return vectors.withColumn("heaviest", heaviest).select(
+    described = vectors.withColumn("heaviest", heaviest).select(
         *vectors.columns,
         F.expr(f"{head} AS head"),
         _norm(f"{head}.weight").alias("peak"),
         F.expr(f"sqrt({HEAD_WORDS}) * coalesce(get(heaviest, {HEAD_WORDS}).weight, 0) AS floor"),
         _norm("weights").alias("norm"),
+        F.expr(f"greatest(size(indices) / {ENTRIES_PER_LOAD}, 1) AS load"),
     )
+    kept, totals = materialize_and_measure(described, load=F.ceil(F.sum("load")))
+    return kept, totals["load"] or 0
 
 
 def _norm(weights: str) -> Column:

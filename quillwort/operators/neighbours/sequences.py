@@ -30,6 +30,8 @@ UNDECIDED = "Not Sure"
 MAX_BROADCAST_BASES = 2_000_000
 SEGMENT_BASES = 12
 SEGMENTS_PER_CELL = 512
+# A longer sequence counts for more than one row of a tile.
+BASES_PER_LOAD = 1024
 
 _TALLY = "class_no int, distance int, n bigint"
 
@@ -85,7 +87,7 @@ class Panel:
         close = materialize(self._close_matches(valid))
         by_class = valid.selectExpr("*", f"explode(sequence(0, {len(self._classes) - 1})) class_no")
         unsettled = materialize(by_class.join(close, settled_by, "left_anti"))
-        sides = (side.withColumn("cell", F.col("class_no")) for side in (unsettled, self._entries))
+        sides = (_in_cells(side, F.col("class_no")) for side in (unsettled, self._entries))
         return _attach(samples, close.union(apply_in_tiles(*sides, _tally, f"id bigint, {_TALLY}")))
 
     def _match_in_place(self, samples: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ class Panel:
         segments = F.regexp_extract_all("bases", F.lit(f".{{{SEGMENT_BASES}}}"), 0)
         cells = F.transform(segments, lambda bases, at: F.pmod(F.xxhash64(at, bases), n_cells))
         cell = F.explode(F.array_distinct(cells))
-        probes, items = (rows.withColumn("cell", cell) for rows in (samples, self._entries))
+        probes, items = (_in_cells(rows, cell) for rows in (samples, self._entries))
         hits = apply_in_tiles(probes, items, _close_hits, f"id bigint, {_TALLY}, entry bigint")
         return hits.distinct().drop("entry")
 
@@ -133,6 +135,11 @@ def _is_valid() -> Column:
     return matches("bases", "[ACGT]+")
 
 
+def _in_cells(sequences: DataFrame, cell: Column) -> DataFrame:
+    load = F.greatest(F.length("bases") / BASES_PER_LOAD, F.lit(1))
+    return sequences.withColumns({"load": load, "cell": cell})
+
+
 def _merit(standing: Column) -> Column:
     merit = F.struct(F.coalesce(standing["min_distance"], F.lit(INFINITE)), -standing["n_nearest"])
     return F.struct(merit.alias("merit"), standing["ref_class"].alias("name"))

@@ -4,8 +4,9 @@ Nearest-neighbour searches route each probe to a few cells. A crowded cell is cu
 tiles, each a share of its probes against a share of its items. The kernel keeps only the best
 matches of a tile, so the pairs it compares never become rows.
 
-Inputs have an integer ``cell`` and an ``id`` that is unique within a cell. They are read an extra
-time to size the cells, unless ``max_ids``, a bound on their distinct ids, rules out any crowding.
+Inputs have an integer ``cell`` and an ``id`` that is unique within a cell. Where rows differ much
+in size, a ``load`` column says for how many rows each counts. Inputs are read an extra time to size
+the cells, unless ``max_load``, a known bound on one side of a cell, rules out any crowding.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,7 +28,7 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def apply_in_tiles(
-    probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str, max_ids: int | None = None
+    probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str, max_load: int | None = None
 ) -> DataFrame:
     """Run ``kernel(probes, items)`` so that every probe meets every item of its cell once."""
 
@@ -36,7 +37,7 @@ def apply_in_tiles(
             return kernel(tile_probes, tile_items)
         return pa.table({})
 
-    left, right = _into_tiles([probes, items], max_ids)
+    left, right = _into_tiles([probes, items], max_load)
     return left.cogroup(right).applyInArrow(run_tile, schema)
 
 
@@ -44,22 +45,22 @@ def apply_in_shares(
     members: DataFrame,
     kernel: Callable[[pa.Table], pa.Table],
     schema: str | StructType,
-    max_ids: int | None = None,
+    max_load: int | None = None,
 ) -> DataFrame:
     """Run ``kernel`` on each cell, or on each random share of a crowded one."""
-    (shares,) = _into_tiles([members], max_ids)
+    (shares,) = _into_tiles([members], max_load)
     return shares.applyInArrow(lambda share: kernel(share.drop_columns("_share0")), schema)
 
 
-def fits_one_tile(max_ids: int | None) -> bool:
-    """Whether inputs with so few distinct ids are read only once."""
-    return max_ids is not None and max_ids <= TILE_ROWS
+def fits_one_tile(max_load: int | None) -> bool:
+    """Whether inputs with so small a load are read only once."""
+    return max_load is not None and max_load <= TILE_ROWS
 
 
-def _into_tiles(sides: Sequence[DataFrame], max_ids: int | None) -> list[GroupedData]:
+def _into_tiles(sides: Sequence[DataFrame], max_load: int | None) -> list[GroupedData]:
     """Hash each row to one share of its own side, and copy it to every share of the other."""
     sides = [side.withColumn("cell", F.expr("bigint(cell)")) for side in sides]
-    if fits_one_tile(max_ids):
+    if fits_one_tile(max_load):
         sides = [side.withColumn("_grid", F.lit(None).cast("array<bigint>")) for side in sides]
     else:
         sides = _with_grids(sides)
@@ -79,8 +80,12 @@ def _into_tiles(sides: Sequence[DataFrame], max_ids: int | None) -> list[Grouped
 
 def _with_grids(sides: Sequence[DataFrame]) -> list[DataFrame]:
     """Add ``_grid``: for a crowded cell the number of shares of each side, otherwise null."""
-    members = (side.select("cell", F.lit(at).alias("side")) for at, side in enumerate(sides))
-    shares = (F.expr(f"ceil(count_if(side = {at}) / {TILE_ROWS})") for at in range(len(sides)))
+    members = (
+        side.selectExpr("cell", f"{at} AS side", "load" if "load" in side.columns else "1 AS load")
+        for at, side in enumerate(sides)
+    )
+    loads = (F.expr(f"sum(if(side = {at}, load, 0))") for at in range(len(sides)))
+    shares = (F.ceil(load / TILE_ROWS) for load in loads)
     sized = reduce(DataFrame.union, members).groupBy("cell").agg(F.array(*shares).alias("_grid"))
     grids = store(sized.where("array_max(_grid) > 1"))
     few = fetch_if_small(grids, MAX_INLINE_CELLS)

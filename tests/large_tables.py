@@ -13,7 +13,8 @@ TINY_LIMITS = {
     "quillwort.operators.cooccurrence.CHUNK_WORDS": 30,
     "quillwort.operators.decoding.POSITIONS_PER_PIECE": 3,
     "quillwort.operators.neighbours.documents.DOCUMENTS_PER_CELL": 2,
-    "quillwort.operators.neighbours.documents.MAX_BROADCAST_ENTRIES": 0,
+    "quillwort.operators.neighbours.documents.ENTRIES_PER_LOAD": 12,
+    "quillwort.operators.neighbours.documents.MAX_BROADCAST_LOAD": 0,
     "quillwort.operators.neighbours.hamming_kernel.BLOCK_PAIRS": 50,
     "quillwort.operators.neighbours.outliers.SPARE_CANDIDATES": 2,
     "quillwort.operators.neighbours.pivot_tree.FAN_OUT": 5,

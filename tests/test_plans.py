@@ -87,6 +87,13 @@ def test_tiles_are_bounded_and_cover_each_pair_once(spark, crowded_cells, as_if_
     assert met.agg(F.max("s")).first()[0] < 2 * tiles.TILE_ROWS
 
 
+def test_heavy_rows_make_for_smaller_shares(spark):
+    rows = spark.range(200).selectExpr("id", "0 AS cell", f"{tiles.TILE_ROWS / 20} AS load")
+    shares = tiles.apply_in_shares(rows, lambda share: pa.table({"n": [len(share)]}), "n long")
+    sizes = [n for (n,) in tuples(shares)]
+    assert sum(sizes) == 200 and max(sizes) < 40
+
+
 def test_scratch_paths_lie_in_the_checkpoint_folder(spark):
     assert new_folder(spark, "a").startswith(spark.sparkContext.getCheckpointDir())
     assert new_folder(spark, "a") != new_folder(spark, "a")
