@@ -93,7 +93,7 @@ class OutlierSearch:
         scores = self._scan(highest).toArrow()
         cutoff = np.sort(scores["score"])[-m:][0] - _SLACK
         if highest.num_rows == self._size or highest["bound"].to_numpy().min() < cutoff:
-            return self._points.sparkSession.createDataFrame(scores)
+            return self._points.sparkSession.createDataFrame(scores).coalesce(1)
         return self._refine(self._points.where(F.col("bound") >= cutoff))
 
     def _scan(self, few: pa.Table) -> DataFrame:
