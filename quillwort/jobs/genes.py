@@ -87,16 +87,21 @@ def gene_pagerank_top(spark: SparkSession, source: Source, *, k: int = 10) -> Da
 
 
 def gene_pagerank_resume(
-    spark: SparkSession, source: Source, *, output: str | None = None, max_iterations: int = 200
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    max_iterations: int | None = None,
 ) -> DataFrame:
     """Run PageRank restartably, and report how far the scores moved in each iteration.
 
-    Running again with the same ``output`` continues after the last stored iteration. The final
-    scores are written under ``<output>/final``.
+    Running again with the same ``output`` continues after the last stored iteration, also after a
+    stop at ``max_iterations``. Only converged scores are written under ``<output>/final``.
     """
     output = output_folder(spark, output, "pagerank")
     ranking = pagerank(*_graph(spark, source), max_iterations=max_iterations, state_folder=output)
-    CommitLog(spark, f"{output}/final").commit_table(len(ranking.changes), ranking.scores)
+    if ranking.converged:
+        CommitLog(spark, f"{output}/final").commit_table(len(ranking.changes), ranking.scores)
     return local_rows(spark, "round_no int, l1_change double", list(enumerate(ranking.changes, 1)))
 
 
@@ -129,6 +134,6 @@ def _edges(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _graph(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    """The genes, parsed once and stored, and the edges between them."""
-    genes = store(_genes(spark, source))
-    return genes, edges_within(_edges(spark, source), genes)
+    """The genes and the edges between them. Each dump is parsed once and stored."""
+    genes, edges = map_concurrently(spark, store, [_genes(spark, source), _edges(spark, source)])
+    return genes, edges_within(edges, genes)

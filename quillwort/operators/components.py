@@ -2,19 +2,15 @@
 
 In each pass every node merges into the neighbour, or itself, that draws the least hash. Whatever
 the graph's shape, a pass is expected to remove at least a quarter of the nodes, so long chains
-take logarithmically many passes. Merged nodes keep one link, and finished components drop out.
+take logarithmically many passes. Merged nodes keep one link, finished components drop out, and the
+passes go on until no link is left.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwort.plans.scratch import Scratch
 from quillwort.plans.skew import lookup_join
-from quillwort.plans.workspace import materialize_and_count, new_folder, store
-
-# Once contraction has left this few links, one task finishes them sooner than more passes would.
-FINAL_LINKS = 500_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,40 +18,36 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Direction is ignored. Both ends of every edge must be nodes.
     """
-    links = store(edges.selectExpr("bigint(src) AS a", "bigint(dst) AS b").where("a != b"))
-    merges = []
-    while True:
-        merges.append(store(_choose_leaders(links, seed=len(merges))))
-        path = new_folder(nodes.sparkSession, "links")
-        links, n_links = materialize_and_count(_contract(links, merges[-1]), path)
-        if n_links <= FINAL_LINKS:
-            break
-
-    roots = links.groupBy().applyInArrow(_finish, "id bigint, leader bigint")
-    everyone = nodes.select("id").join(merges[0], "id", "left")
-    merges[0] = everyone.withColumn("leader", F.coalesce("leader", "id"))
-    for merge in reversed(merges):
-        roots = store(_follow(merge, "leader", roots).select("id", "leader"))
+    with Scratch(nodes.sparkSession) as scratch:
+        everyone = nodes.select("id").join(component_leaders(edges, scratch), "id", "left")
+        roots = scratch.keep(everyone.withColumn("leader", F.coalesce("leader", "id")))
     components = roots.groupBy("leader").agg(
         F.min("id").alias("component"), F.count("*").alias("n_members")
     )
     return lookup_join(roots, components, "leader").select("id", "component", "n_members")
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str) -> str:
-        return f"named_struct('draw', xxhash64({node}, {seed}), 'node', {node})"
-
-    ends = links.selectExpr("explode(array(a, b)) AS id", f"least({draw('a')}, {draw('b')}) AS low")
-    return ends.groupBy("id").agg(F.min_by("low.node", "low.draw").alias("leader"))
-
+def component_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """``id`` and ``leader``, one fixed member of its component, for each node linked to another."""
+    ends = edges.selectExpr("bigint(src) AS a", "bigint(dst) AS b")
+    links, merges = scratch.store(ends.where("a != b")), []
+    while True:
+        merges.append(scratch.store(_choose_leaders(links, seed=len(merges))))
+        contracted, n_links = scratch.store_and_count(_contract(links, merges[-1]))
+        scratch.release(links)
+        links = contracted
+        if not n_links:
+            break
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = _follow(_follow(links, "a", leaders), "b", leaders, like=links).where("a != b")
-    return merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    roots = merges.pop()
+    for merge in reversed(merges):
+        followed = scratch.store(follow(merge, "leader", roots).select("id", "leader"))
+        scratch.release(merge, roots)
+        roots = followed
+    return roots
 
 
-def _follow(
+def follow(
     rows: DataFrame, node: str, leaders: DataFrame, like: DataFrame | None = None
 ) -> DataFrame:
     """Replace the nodes in one column by their leaders, where they have any."""
@@ -64,15 +56,16 @@ def _follow(
     return followed.withColumn(node, F.coalesce("_next", node)).drop("_next")
 
 
-def _finish(links: pa.Table) -> pa.Table:
-    """Label the remaining links' nodes by hooking roots together and jumping pointers."""
-    ids, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(ids))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    return pa.table({"id": ids, "leader": ids[root]})
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    def draw(node: str) -> str:
+        # The first pass draws the ids themselves, which at once settles stars around a least id.
+        number = f"xxhash64({node}, {seed})" if seed else node
+        return f"named_struct('draw', {number}, 'node', {node})"
+
+    ends = links.selectExpr("explode(array(a, b)) AS id", f"least({draw('a')}, {draw('b')}) AS low")
+    return ends.groupBy("id").agg(F.min_by("low.node", "low.draw").alias("leader"))
+
+
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    merged = follow(follow(links, "a", leaders), "b", leaders, like=links).where("a != b")
+    return merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

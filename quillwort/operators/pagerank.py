@@ -5,6 +5,7 @@ score of such sinks, rather than an edge from each of them to every node.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -32,10 +33,11 @@ _STATE = "id bigint, degree bigint, score double"
 
 @dataclass(frozen=True)
 class Ranking:
-    """The final ``scores (id, score)`` and the summed absolute change of each iteration."""
+    """The last ``scores (id, score)`` and the summed absolute change of each iteration."""
 
     scores: DataFrame
     changes: list[float]
+    converged: bool
 
 
 def pagerank(
@@ -43,7 +45,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 0.01,
-    max_iterations: int = 200,
+    max_iterations: int | None = None,
     state_folder: str | None = None,
 ) -> Ranking:
     """Iterate from equal scores until their summed absolute change is below ``tolerance``.
@@ -51,13 +53,17 @@ def pagerank(
     ``nodes`` are distinct and both ends of every edge are nodes; repeated edges and self-loops
     count. Each input is read once. With a ``state_folder`` each iteration is committed there, and
     a later call for the same graph continues from the last one.
+
+    Only ``max_iterations`` stops a run before it has converged. Without it, a tolerance so fine
+    that rounding keeps the scores from reaching it raises ``ArithmeticError``.
     """
+    limit = _iterations_needed(damping, tolerance) if max_iterations is None else max_iterations
     spark = nodes.sparkSession
     links, degrees, graph = _prepare(nodes, edges)
     n = graph["nodes"]
     state = degrees.withColumn("score", F.lit(1 / max(n, 1)))
     if n <= 1:
-        return Ranking(state.select("id", "score"), [0.0] * n)
+        return Ranking(state.select("id", "score"), [0.0] * n, True)
 
     run = {**graph, "damping": damping}
     commits = CommitLog(spark, state_folder) if state_folder else None
@@ -71,7 +77,7 @@ def pagerank(
         "sink_score": F.expr("sum(if(degree = 0, score, 0))"),
     }
     with cached(_adjacency(links, degrees, graph["links"])) as adjacency:
-        while len(changes) < max_iterations and not (changes and changes[-1] < tolerance):
+        while len(changes) < limit and not (changes and changes[-1] < tolerance):
             name = unique_name(f"scores-{len(changes) + 1}")
             stepped = _step(state, adjacency, n, sink_score, damping)
             path = f"{state_folder}/{name}" if commits else None
@@ -81,7 +87,17 @@ def pagerank(
             if commits:
                 record = {"run": run, "scores": name, "sink_score": sink_score, "changes": changes}
                 commits.commit(len(changes), record)
-    return Ranking(state.select("id", "score"), changes)
+    converged = bool(changes) and changes[-1] < tolerance
+    if not converged and max_iterations is None:
+        raise ArithmeticError(f"rounding holds the change at {changes[-1]}, above {tolerance}")
+    return Ranking(state.select("id", "score"), changes, converged)
+
+
+def _iterations_needed(damping: float, tolerance: float) -> int:
+    """The first change is at most 2, and each later one at most ``damping`` times the last."""
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("convergence needs 0 <= damping < 1 and a tolerance above 0")
+    return 2 + (math.ceil(math.log(min(tolerance, 2) / 2, damping)) if damping else 0)
 
 
 def _prepare(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, Any]]:

@@ -8,7 +8,6 @@ TINY_LIMITS = {
     "quillwort.models.mixture.OUTCOMES_PER_SHARD": 20,
     "quillwort.models.networks.network.CHUNK_ACTIVATIONS": 500,
     "quillwort.models.text_classifier.MIN_TASK_ENTRIES": 10,
-    "quillwort.operators.components.FINAL_LINKS": 10,
     "quillwort.operators.cooccurrence.BUFFER_PAIRS": 20,
     "quillwort.operators.cooccurrence.CHUNK_WORDS": 30,
     "quillwort.operators.decoding.POSITIONS_PER_PIECE": 3,

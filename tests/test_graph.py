@@ -1,5 +1,7 @@
 from itertools import pairwise
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from quillwort.jobs.genes import gene_pagerank_resume
 from quillwort.operators import components
 from quillwort.operators.pagerank import pagerank
 from quillwort.plans.sizing import local_rows
+from quillwort.plans.workspace import shared_folder
 from tests.support import assert_same_rows, data_folder, tuples
 
 
@@ -28,13 +31,20 @@ def test_components_equal_union_find(spark):
 
 def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
     passes, one_pass = [], components._contract
-    monkeypatch.setattr(components, "FINAL_LINKS", 0)
     monkeypatch.setattr(components, "_contract", lambda *a: passes.append(1) or one_pass(*a))
     labelled = components.connected_components(*graph(spark, 500, list(pairwise(range(500)))))
     assert_same_rows(labelled, [(node, 0, 500) for node in range(500)])
     assert len(passes) <= 14
 
 
+def test_components_leave_only_their_result_behind(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    labelled = components.connected_components(*graph(spark, 9, list(pairwise(range(9)))))
+    assert len(set(folder.iterdir()) - before) == 1
+    assert labelled.count() == 9
+
+
 @pytest.mark.parametrize(
     "edges",
     [[], [(0, 1), (1, 2), (2, 3), (3, 0)], [(0, 1), (0, 1), (0, 2), (1, 1), (2, 3)]],
@@ -59,12 +69,24 @@ def test_a_lone_node_scores_one(spark):
     assert (tuples(ranking.scores), ranking.changes) == ([(0, 1.0)], [0.0])
 
 
+def test_pagerank_never_passes_off_unconverged_scores(spark, monkeypatch):
+    slow = graph(spark, 3, [(0, 1), (1, 0), (2, 0)])
+    assert not pagerank(*slow, max_iterations=1).converged
+    with pytest.raises(ValueError, match="damping"):
+        pagerank(*slow, damping=1.0)
+    monkeypatch.setattr("quillwort.operators.pagerank._iterations_needed", lambda *settings: 1)
+    with pytest.raises(ArithmeticError):
+        pagerank(*slow)
+
+
 def test_pagerank_continues_after_a_stop(spark, tmp_path, awkward):
     source, output = data_folder("sf0.001"), str(tmp_path)
     unbroken = gene_pagerank_resume(spark, source).toArrow()
     assert gene_pagerank_resume(spark, source, output=output, max_iterations=2).count() == 2
+    assert not (tmp_path / "final").exists()
     (tmp_path / "scores-3-left-by-a-crash").mkdir()
     assert_same_rows(gene_pagerank_resume(spark, source, output=output), unbroken)
     assert len(list(tmp_path.glob("scores-*/_SUCCESS"))) == unbroken.num_rows
+    assert len(list(tmp_path.glob("final/table-*/_SUCCESS"))) == 1
     with pytest.raises(ValueError, match="was written for"):
         gene_pagerank_resume(spark, awkward, output=output)
