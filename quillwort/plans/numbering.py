@@ -6,12 +6,11 @@ slice then counts for itself and adds what the slices before it hold.
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillwort.plans.sizing import estimated_bytes, shuffle_partitions
-from quillwort.plans.workspace import materialize_and_measure
+from quillwort.plans.workspace import materialize, materialize_and_measure
 
 MIN_SLICE_BYTES = 512 << 10
 
@@ -59,10 +58,8 @@ def _slices_with_offsets(
     if not seen["last_slice"]:
         return sliced.withColumns({name: F.lit(0) for name in amounts})
 
-    # One row per shuffle partition, which bounds what is collected and broadcast.
+    # One row per shuffle partition, which bounds the window and the broadcast.
     sums = sliced.groupBy("_slice").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
-    offsets = sums.toArrow().sort_by("_slice")
-    for at, name in enumerate(amounts, start=1):
-        earlier = pc.subtract(pc.cumulative_sum(offsets[name]), offsets[name])
-        offsets = offsets.set_column(at, name, earlier)
-    return sliced.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_slice")
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumns({n: F.coalesce(F.sum(n).over(earlier), F.lit(0)) for n in amounts})
+    return sliced.join(F.broadcast(materialize(offsets)), "_slice")

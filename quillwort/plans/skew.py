@@ -5,6 +5,7 @@ partitions. Which keys count as hot affects the balance and never the result.
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,8 @@ from quillwort.plans.workspace import store
 MAX_BROADCAST_BYTES = 10 << 20
 MIN_PROBED_BYTES = 1 << 20
 HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1000
+# A key that is not among the heaviest 8 per partition fills under an eighth of an average one.
+HOT_KEYS_PER_PARTITION = 8
 # Salts land on partitions by hash, so it takes several per partition to even them out.
 SALTS_PER_PARTITION = 8
 SKEW_PROBE_FRACTION = 0.01
@@ -82,14 +84,18 @@ def _salts_per_key(rows: DataFrame, key: Sequence[Column | str]) -> Column | Non
     key_hash = F.xxhash64(*key)
     counts = rows.sample(SKEW_PROBE_FRACTION, seed=0).groupBy(key_hash).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SKEW_PROBE_FRACTION)
-    found = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    width = shuffle_partitions(rows.sparkSession)
+    found = hot.orderBy(F.desc("count")).limit(HOT_KEYS_PER_PARTITION * width).collect()
     if not found:
         return None
     needed = SALTS_PER_PARTITION * found[0]["count"] / (HOT_KEY_ROWS * SKEW_PROBE_FRACTION)
-    salts = min(math.ceil(needed), SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salts = min(math.ceil(needed), SALTS_PER_PARTITION * width)
     return F.when(key_hash.isin([row[0] for row in found]), salts).otherwise(1)
 
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
-    # The partition id separates even identical rows, and is the same when a task is retried.
-    return rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # Content separates the rows of one partition, and the partition id even identical rows. Both
+    # are the same when a task is retried.
+    content = (f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    salt = F.pmod(F.xxhash64(*content) % salts + F.spark_partition_id(), salts)
+    return rows.withColumn("_salt", F.when(salts > 1, salt).otherwise(0).cast("int"))

@@ -35,6 +35,11 @@ def test_a_lookup_join_spreads_a_hot_key(spark, lopsided, how, as_if_large):
     assert "Broadcast" not in physical_plan(joined)
 
 
+def test_a_hot_key_within_one_partition_is_split(spark, as_if_large):
+    facts = spark.range(0, 4000, 1, 1).selectExpr("7 AS key", "id", "map(id, id) AS unhashable")
+    assert largest_share(lookup_join(facts, spark.sql("SELECT 7 AS key"), "key")) < 0.5
+
+
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark):
     facts = spark.range(10)
     assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, spark.range(9), "id", "left"))
