@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quillwort.llm.set_joins import as_fraction
-from quillwort.llm.text_batches import Words, scramble, slices, starts_of
+from quillwort.llm.text_batches import GOLDEN, scramble, slices, starts_of, word_hashes
 from quillwort.plans.batches import concat_ranges
 
 # Shingles hashed at once: few enough to stay in the processor's cache for all hash functions.
@@ -48,14 +48,14 @@ class MinHashScheme:
 
         A to Z count as lower case. A text with too few words for a shingle is one shingle itself.
         """
-        words, gap = Words.split(pc.ascii_lower(texts)), self.shingle_words - 1
-        starts = starts_of(words.counts + gap)
-        padded = np.zeros(len(words.codes) + gap * (len(texts) + 1), np.uint64)
-        padded[concat_ranges(starts, words.counts)] = words.hashes()[words.codes]
+        (n_words, words), gap = word_hashes(pc.ascii_lower(texts)), self.shingle_words - 1
+        starts = starts_of(n_words + gap)
+        padded = np.zeros(len(words) + gap * (len(texts) + 1), np.uint64)
+        padded[concat_ranges(starts, n_words)] = words
         rolled = padded[: len(padded) - gap]
         for shift in range(1, gap + 1):
-            rolled = rolled * 0x9E3779B97F4A7C13 + padded[shift : len(padded) - gap + shift]
-        counts = np.maximum(words.counts - gap, words.counts > 0)
+            rolled = rolled * GOLDEN + padded[shift : len(padded) - gap + shift]
+        counts = np.maximum(n_words - gap, n_words > 0)
         hashes = scramble(rolled[concat_ranges(starts, counts)])
 
         firsts = starts_of(counts)

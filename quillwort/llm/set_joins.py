@@ -19,7 +19,8 @@ from quillwort.plans.scratch import Scratch
 from quillwort.plans.skew import lookup_join
 
 TILE_LOAD = 1024
-TEXT_BYTES_PER_LOAD = 4096
+TEXTS_PER_TILE = 256
+BYTES_PER_LOAD = 4096
 SAMPLES_PER_TILE = 32
 KERNEL_BYTES = 4 << 20
 CHUNK_PAIRS = 1 << 17
@@ -39,7 +40,7 @@ def as_fraction(threshold: float) -> Fraction:
 
 def text_load() -> Column:
     """For how many rows of a tile one row with a ``text`` counts."""
-    load = 1 + F.floor(F.octet_length("text") / TEXT_BYTES_PER_LOAD)
+    load = max(TILE_LOAD // TEXTS_PER_TILE, 1) + F.floor(F.octet_length("text") / BYTES_PER_LOAD)
     return F.least(load, F.lit(TILE_LOAD // 2))
 
 
@@ -58,14 +59,19 @@ def in_tiles(
     """
     load, step = F.lit(1) if load is None else load, max(TILE_LOAD // SAMPLES_PER_TILE, 1)
     sample = members.where(F.pmod(F.xxhash64("id"), step) < load)
+    is_probe, weight = F.col("is_probe"), F.greatest(load, F.lit(step))
+    probes, items = (F.sum(F.when(side, weight).otherwise(0)) for side in (is_probe, ~is_probe))
 
-    def shares(side: Column) -> Column:
-        total = F.sum(F.when(side, F.greatest(load, F.lit(step))))
-        return F.ceil(total / TILE_LOAD)
+    def shares(own: Column, other: Column) -> Column:
+        # Where the other side is small it is cheap to copy, so shares can be small as well.
+        return F.greatest(F.ceil(own / F.least(other + TILE_LOAD / 4, F.lit(TILE_LOAD))), F.lit(1))
 
-    is_probe = F.col("is_probe")
-    grids = sample.groupBy("cell").agg(shares(is_probe).alias("high"), shares(~is_probe).alias("wide"))
-    crowded = scratch.store(grids.where("high > 1 OR wide > 1"))
+    grids = sample.groupBy("cell").agg(
+        shares(probes, items).alias("high"),
+        shares(items, probes).alias("wide"),
+        (F.greatest(probes, items) > TILE_LOAD).alias("is_crowded"),
+    )
+    crowded = scratch.store(grids.where("is_crowded").drop("is_crowded"))
 
     # A row is hashed to one share of its own side, and copied to every share of the other.
     high, wide = (F.coalesce(side, F.lit(1)) for side in ("high", "wide"))

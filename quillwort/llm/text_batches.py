@@ -19,6 +19,8 @@ from quillwort.plans.batches import list_lengths
 SLICE_BYTES = 4 << 20
 DICTIONARY_BYTES = 32 << 20
 WORD_SLICE_BYTES = 256 << 10
+# 2**64 over the golden ratio: an odd multiplier that spreads small numbers over all bits.
+GOLDEN = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
@@ -45,11 +47,35 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and a 64-bit hash of every word, the same in every task."""
+    pad = np.full(8, ord(" "), np.uint8)
+    data = np.concatenate([pad[:1], joined_bytes(pc.utf8_replace_slice(texts, 0, 0, " ")), pad])
+    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def block(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return eight_bytes_at[at] << (64 - 8 * np.minimum(bytes_left, 8)).view(np.uint64)
+
+    hashes, long = block(starts, lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    owner, offset = np.repeat(long, n_more), 8 * concat_ranges(np.ones_like(n_more), n_more)
+    more = block(starts[owner] + offset, lengths[owner] - offset) + offset.view(np.uint64) * GOLDEN
+    hashes[long] += np.add.reduceat(scramble(more), starts_of(n_more))
+    firsts = np.searchsorted(starts, starts_of(byte_lengths(texts) + 1) + 1)
+    return np.diff(firsts, append=len(starts)), scramble(hashes + lengths.view(np.uint64) * GOLDEN)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one mix of 64-bit values."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
