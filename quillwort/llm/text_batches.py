@@ -14,7 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillwort.plans.batches import list_lengths
+from quillwort.plans.batches import concat_ranges, list_lengths
 
 SLICE_BYTES = 4 << 20
 DICTIONARY_BYTES = 32 << 20
