@@ -21,7 +21,6 @@ from quillwort.llm.line_dedup import dedup_lines
 from quillwort.llm.minhash_sketches import MinHashScheme
 from quillwort.llm.mixing import cyclic_weights, mix_sources
 from quillwort.llm.near_duplicates import near_duplicate_groups
-from quillwort.llm.piece_model import SPACE_MARK
 from quillwort.llm.quality_classifier import QualityClassifier
 from quillwort.llm.quality_rules import Measures, apply_rules, base_rules, standard_rules
 from quillwort.llm.sentence_pieces import SentencePieceCodec
@@ -137,15 +136,11 @@ def document_pieces(
     spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return encoded_and_checked(read_documents(spark, sf_dir).select("doc_id", "text"), tokenizer_dir)
-
+    codec = SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = codec.encode(read_documents(spark, sf_dir).select("doc_id", "text"))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "round_trip")
 
-def encoded_and_checked(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Replace ``text`` by ``ids``, ``n_tokens`` and ``round_trip``, whether the ids decode to it.
 
-    The model's mark for a space counts as a space, since the model cannot tell them apart.
-    """
-    codec = SentencePieceCodec(docs.sparkSession, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    ids, expected = F.col("ids"), F.replace(text_or_empty(), F.lit(SPACE_MARK), F.lit(" "))
-    checks = {"n_tokens": F.size(ids).cast("long"), "round_trip": codec.decode(ids) == expected}
-    return codec.encode(docs).withColumns(checks).drop("text")
+def encoded_and_checked(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``ids`` and by ``round_trip``, whether they decode to it."""
+    return SentencePieceCodec(docs.sparkSession, tokenizer_file(PIECE_MODEL)).encode(docs).drop("text")

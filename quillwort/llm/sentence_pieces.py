@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ _END = 0
 _CHUNKS = "digest string, chunk_no long, lead long, size long, text string"
 _MATRIX = pa.list_(pa.struct({"entry": pa.int64(), "exit": pa.int64(), "weight": pa.float64()}))
 _MATRICES = "digest string, chunk_no long, matrix array<struct<entry:long, exit:long, weight:double>>"
+_CHECKED = "struct<ids: array<int>, round_trip: boolean>"
 _BORDERS = "digest string, chunk_no long, skip long, extra long"
 
 Matrix = dict[tuple[int, int], float]
@@ -62,19 +64,26 @@ class SentencePieceCodec:
         self._model = broadcast_model(spark, model)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``ids``, the pieces of each row's ``text``, without begin or end marks.
+        """Add ``ids``, the pieces of each row's ``text``, and ``round_trip``, if they decode to it.
 
-        A null or empty text has none. Copies of a text of several chunks are encoded once.
+        There are no begin or end marks, so a null or empty text has no pieces. U+2581 counts as the
+        space that it stands for. Copies of a text of several chunks are encoded once.
         """
-        rows, text = packed(docs), text_or_empty("row.text")
+        rows, text, model = packed(docs), text_or_empty("row.text"), self._model
         is_long = (F.octet_length(text) >= self._chunk_chars) & (F.length(text) >= self._chunk_chars)
-        short = rows.where(~is_long).withColumn("ids", _backtracer(self._model)(_spaced(text)))
+        # Decoding in a UDF of its own would take a second Python worker for every task.
+        trace = column_function(lambda texts: _trace_and_check(model.value, texts), _CHECKED)
+        short = rows.where(~is_long).select("row", trace(_spaced(text)).alias("pieces"))
+
         long = rows.where(is_long).withColumn("digest", F.sha2(text, 256))
         with Scratch(docs.sparkSession) as scratch:
             spaced = long.select("digest", _spaced(text).alias("text"))
             encoded = scratch.keep(self._encode_in_chunks(spaced, scratch))
         # Adaptive execution splits this join by bytes where one text has very many copies.
-        return unpacked(short.union(long.join(encoded, "digest").drop("digest")), ids=F.col("ids"))
+        is_intact = self.decode(F.col("ids")) == _without_marks(text)
+        long = long.join(encoded, "digest").select("row", "ids", is_intact)
+        both = short.select("row", "pieces.*").union(long)
+        return unpacked(both, ids=F.col("ids"), round_trip=F.col("round_trip"))
 
     def count(self, text: Column) -> Column:
         """The number of pieces of a non-null text, traced as one chunk within its row's task."""
@@ -130,8 +139,18 @@ def max_plus_product(left: Matrix, right: Matrix) -> tuple[Matrix, dict[tuple[in
 
 def _spaced(text: Column) -> Column:
     """The text as the model sees it, with plain spaces for its space marks."""
-    spaced = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
-    return F.when(text == "", "").otherwise(spaced)
+    return F.when(text == "", "").otherwise(F.concat(F.lit(" "), _without_marks(text)))
+
+
+def _without_marks(text: Column) -> Column:
+    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
+
+
+def _trace_and_check(model: PieceModel, texts: pa.Array) -> Iterator[pa.StructArray]:
+    for ids in model.encode(texts):
+        is_intact = pc.equal(pa.concat_arrays(list(model.decode(ids))), texts[: len(ids)])
+        yield pa.StructArray.from_arrays([ids, is_intact], ["ids", "round_trip"])
+        texts = texts[len(ids) :]
 
 
 def _backtracer(model: Broadcast) -> Callable[[Column], Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quillwort.plans.batches import concat_ranges, list_lengths
 
 SLICE_BYTES = 4 << 20
-DICTIONARY_BYTES = 32 << 20
+DICTIONARY_BYTES = 16 << 20
 WORD_SLICE_BYTES = 256 << 10
 # 2**64 over the golden ratio: an odd multiplier that spreads small numbers over all bits.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -93,9 +93,12 @@ def joined_bytes(texts: pa.Array) -> np.ndarray:
 
 def cut_bytes(data: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Cut an array's bytes into consecutive values of the given lengths."""
-    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return _bytes_between(data, np.append(0, np.cumsum(lengths)).astype(np.int32))
+
+
+def _bytes_between(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -130,6 +133,7 @@ def column_function(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from function(batch)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 
@@ -149,7 +153,7 @@ def concat_per_word(
         distinct, places = words.dictionary.take(order).cast(pa.string()), pc.sort_indices(order)
         lists = [compute(distinct[some]) for some in slices(byte_lengths(distinct), WORD_SLICE_BYTES)]
         table = pa.concat_arrays(lists or [pa.array([], pa.list_(pa.int32()))]).take(places)
-        for some in slices(sizes, SLICE_BYTES):
+        for some in slices(sizes, SLICE_BYTES // 4):
             borders = firsts[some.start : some.stop + 1]
             taken = table.take(words.indices[borders[0] : borders[-1]])
             yield pa.ListArray.from_arrays(taken.offsets.take(borders - borders[0]), taken.values)
@@ -163,10 +167,10 @@ def _spaced_words(
     for space in spaces:
         opens[:-1] |= data == space
     opens[1:] &= ~opens[:-1]
-    borders = np.append(0, np.cumsum(sizes))
+    borders = np.append(0, np.cumsum(sizes)).astype(np.int32)
     opens[borders] = True
-    cuts = np.flatnonzero(opens)
-    return cut_bytes(data, np.diff(cuts)).dictionary_encode(), np.searchsorted(cuts, borders)
+    cuts = np.flatnonzero(opens).astype(np.int32)
+    return _bytes_between(data, cuts).dictionary_encode(), np.searchsorted(cuts, borders)
 
 
 def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:

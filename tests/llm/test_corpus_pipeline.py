@@ -43,4 +43,4 @@ def test_each_stage_takes_rows_of_nulls(spark):
 def test_an_empty_corpus(spark, tmp_path):
     local_rows(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.isEmpty() and encoded.columns[-3:] == ["ids", "n_tokens", "round_trip"]
+    assert encoded.isEmpty() and encoded.columns[-2:] == ["ids", "round_trip"]

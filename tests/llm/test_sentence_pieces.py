@@ -26,7 +26,7 @@ def test_pieces_equal_the_library_wherever_chunks_are_cut(spark, library, chunk_
     codec = SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL), chunk_chars)
     encoded = codec.encode(with_clashing_columns(documents(spark, rows)))
     expected = [
-        (doc_id, text, *CLASHING, library.encode(text or ""), (text or "").replace("▁", " "))
+        (doc_id, text, *CLASHING, library.encode(text or ""), True, (text or "").replace("▁", " "))
         for doc_id, text in rows
     ]
     assert_same_rows(encoded.withColumn("decoded", codec.decode(encoded.ids)), expected)
@@ -47,7 +47,7 @@ def test_a_unigram_model_gets_its_best_path(spark, library, tmp_path):
 
     texts = [prose(Random(n), 40).replace(" ", "", n) for n in range(40)]
     codec = SentencePieceCodec(spark, str(path), chunk_chars=20)
-    encoded = tuples(codec.encode(documents(spark, enumerate(texts))))
+    encoded = tuples(codec.encode(documents(spark, enumerate(texts))).drop("round_trip"))
     for _, text, ids in encoded:
         assert library.decode(ids) == text
         assert sum(map(library.get_score, ids)) == best_score(f" {text}")
