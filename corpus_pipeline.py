@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.llm.columns import has_word, packed, text_or_empty, unpacked, words_of
-from quillwort.llm.inputs import on_all_cores, read_corpus_table
-from quillwort.llm.jobs import encoded_and_checked
+from quillwort.llm.inputs import PIECE_MODEL, on_all_cores, read_corpus_table, tokenizer_file
 from quillwort.llm.line_dedup import dedup_lines
 from quillwort.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from quillwort.llm.near_duplicates import drop_near_duplicates
 from quillwort.llm.quality_rules import drop_rejected
+from quillwort.llm.sentence_pieces import SentencePieceCodec
 from quillwort.plans.workspace import output_folder, store
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -58,7 +58,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ids, none for a null one, and check that they decode to it."""
-    return encoded_and_checked(docs)
+    return SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL)).encode(docs).drop("text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

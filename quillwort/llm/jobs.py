@@ -139,8 +139,3 @@ def document_pieces(
     codec = SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = codec.encode(read_documents(spark, sf_dir).select("doc_id", "text"))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "round_trip")
-
-
-def encoded_and_checked(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``ids`` and by ``round_trip``, whether they decode to it."""
-    return SentencePieceCodec(docs.sparkSession, tokenizer_file(PIECE_MODEL)).encode(docs).drop("text")
