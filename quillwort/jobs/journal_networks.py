@@ -5,17 +5,16 @@ these options:
 
 - ``output``: the folder for ``<network>.json``, the settings used and every step's loss and
   correct count;
-- ``full_size``: train the wide networks for 10,000 steps, rather than the compact ones;
 - any field of :class:`quillwort.models.networks.training.Settings`, such as ``hidden``, ``rate``,
-  ``batch_size``, ``steps`` and ``seed``.
+  ``batch_size``, ``steps`` and ``seed``;
+- ``per_network``: such fields by network name, for those that are not given for all.
 
-A compact run takes a fixed number of steps, and grows its batches until it draws at least as many
-lines as the table has. More data thus makes for more parallel work, not a longer chain of jobs.
+By default a network has 200 to 1,000 units and takes 10,000 steps, which needs hours; see
+:mod:`quillwort.jobs.journal_trials` for short runs. No setting depends on table or cluster size.
 """
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import reduce
 from statistics import fmean
@@ -28,7 +27,7 @@ from quillwort.functions.arrays import cross_entropy
 from quillwort.functions.characters import ALPHABET
 from quillwort.jobs.journal_lines import LABELS, longest_line, usable_lines
 from quillwort.models.networks.network import Network
-from quillwort.models.networks.training import FULL_SIZE, Step, Training, new_network, train
+from quillwort.models.networks.training import DEFAULTS, Step, Training, new_network, train
 from quillwort.operators.sampling import Population
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
@@ -38,13 +37,6 @@ from quillwort.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-# What a compact run changes. Adam with clipping gets much further in a few steps than Adagrad.
-COMPACT = {
-    "mlp": {"hidden": 16, "steps": 40},
-    "rnn": {"hidden": 32, "steps": 120, "optimizer": "adam", "rate": 0.01, "max_gradient": 1},
-    "skip_rnn": {"hidden": 32, "steps": 100, "optimizer": "adam", "max_gradient": 1},
-    "lstm": {"hidden": 24, "steps": 60, "rate": 0.02, "max_gradient": 1},
-}
 AVERAGED_STEPS = 10
 LOGGED_STEPS = 20
 
@@ -107,15 +99,20 @@ def journal_network_weights(
     ``Network.from_table`` turns it back into a network to score with or to train further.
     """
     output = output_folder(spark, output, "networks")
-    trainings = _train(spark, source, list(FULL_SIZE), output=output, **options)
+    trainings = _train(spark, source, list(DEFAULTS), output=output, **options)
     tables = (training.network.to_table(spark) for training in trainings)
     return store(reduce(DataFrame.union, tables), f"{output}/weights")
 
 
 def journal_rnn_scoring(
-    spark: SparkSession, source: Source, *, network: Network | None = None
+    spark: SparkSession, source: Source, *, network: Network | str | None = None, body: str = "rnn"
 ) -> DataFrame:
-    """Score every usable line with a given network, by default a fixed 16-unit recurrent one."""
+    """Score every usable line with a given network, by default a fixed 16-unit recurrent one.
+
+    ``network`` may be the path of a stored table of weights, of which ``body`` then names one.
+    """
+    if isinstance(network, str):
+        network = Network.from_table(spark.read.parquet(network), body)
     scored = (network or _trigonometric_network()).classify(usable_lines(spark, source))
     return scored.select(*_PREDICTION, cross_entropy("logits", "label").alias("loss"))
 
@@ -125,7 +122,7 @@ def _train(
     source: Source,
     bodies: Sequence[str],
     output: str | None = None,
-    full_size: bool = False,
+    per_network: Mapping[str, Mapping[str, Any]] | None = None,
     **changes: Any,
 ) -> list[Training]:
     lines = usable_lines(spark, source)
@@ -134,12 +131,7 @@ def _train(
     records = Folder(spark, output_folder(spark, output, "networks"))
 
     def train_one(body: str) -> Training:
-        settings = FULL_SIZE[body]
-        if not full_size:
-            settings = replace(settings, **COMPACT[body])
-            covering = math.ceil(population.size / settings.steps)
-            settings = replace(settings, batch_size=max(settings.batch_size, covering))
-        settings = replace(settings, **changes)
+        settings = replace(DEFAULTS[body], **{**(per_network or {}).get(body, {}), **changes})
         training = train(new_network(settings, positions, len(LABELS)), population, settings)
         steps = [step._asdict() for step in training.history]
         records.write_json(f"{body}.json", {"settings": asdict(training.settings), "steps": steps})

@@ -18,7 +18,7 @@ from quillwort.plans.sizing import local_rows, spread
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import store
 
-MAX_PARAMETERS = 100_000_000
+MAX_PARAMETERS = 40_000_000
 MIN_TASK_BYTES = 16 << 10
 # Lines go through a network in chunks of about this many activations per layer.
 CHUNK_ACTIVATIONS = 1 << 21
@@ -51,7 +51,7 @@ class Network:
         def logits_of(codes: pa.Array, lengths: pa.Array) -> pa.Array:
             parameters = {name: values.astype(np.float64) for name, values in shared.value.items()}
             logits = np.empty((len(codes), parameters["output"].shape[1]))
-            for rows, matrix in code_matrices(codes, lengths, positions, parameters):
+            for rows, matrix in code_matrices(codes, lengths, positions, parameters["bias"].size):
                 logits[rows], _ = forward(body, parameters, matrix)
             return to_lists(logits.ravel(), np.full(*logits.shape))
 
@@ -86,21 +86,22 @@ class Network:
 
 
 def code_matrices(
-    codes: pa.Array, lengths: pa.Array, positions: int | None, parameters: Parameters
+    codes: pa.Array, lengths: pa.Array, positions: int | None, width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Lay out lines of :func:`code_bytes` as matrices; yields their row numbers and the matrix.
 
     ``lengths`` include the skipped characters. A line longer than ``positions`` is kept whole.
+    ``width`` is that of the layer which reads them.
     """
     sizes = pc.binary_length(codes).to_numpy()
     spans = sizes if positions is None else lengths.to_numpy()
-    widths = np.maximum(spans, positions or 0)
-    for width in np.unique(widths).tolist():
-        alike = np.flatnonzero(widths == width)
-        step = max(1, CHUNK_ACTIVATIONS // (max(width, 1) * parameters["bias"].size))
+    padded = np.maximum(spans, positions or 0)
+    for length in np.unique(padded).tolist():
+        alike = np.flatnonzero(padded == length)
+        step = max(1, CHUNK_ACTIVATIONS // (max(length, 1) * width))
         for rows in np.split(alike, range(step, len(alike), step)):
-            matrix = np.full(len(rows) * width, BLANK)
-            starts = np.arange(1, len(rows) + 1) * width - spans[rows]
+            matrix = np.full(len(rows) * length, BLANK)
+            starts = np.arange(1, len(rows) + 1) * length - spans[rows]
             text = b"".join(codes.take(rows).to_pylist())
             matrix[concat_ranges(starts, sizes[rows])] = np.frombuffer(text, np.uint8)
-            yield rows, matrix.reshape(len(rows), width)
+            yield rows, matrix.reshape(len(rows), length)

@@ -3,6 +3,9 @@
 Spark draws every batch from the whole table and deals it out to the workers. Each worker takes
 ``sync_every`` optimizer steps on its own shares. Parameters and optimizer state are then averaged
 in a tree, so a Spark job pays for many steps. With one worker this is plain mini-batch training.
+
+Only state that can change travels: the input weights of features that some drawn line has, and the
+moments that the optimizer uses.
 """
 
 import logging
@@ -19,17 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.functions.characters import code_bytes
+from quillwort.functions.characters import BLANK, code_bytes
 from quillwort.models.networks.layers import Parameters, forward, initial_parameters
 from quillwort.models.networks.network import Network, code_matrices
 from quillwort.operators.sampling import Population
 from quillwort.plans.reduction import sum_vectors
-from quillwort.plans.sizing import cores
 from quillwort.plans.workspace import cached
 
 log = logging.getLogger(__name__)
 
-MIN_LINES_PER_WORKER = 32
 ADAGRAD_START = 0.1
 ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.999), 1e-8
 
@@ -41,7 +42,8 @@ class Settings:
     """How to train.
 
     A gradient longer than ``max_gradient`` is scaled down to that norm, which keeps a recurrent
-    network stable at a high rate. By default as many ``workers`` run as cluster and batch allow.
+    network stable at a high rate. A batch is dealt to a fixed number of logical ``workers``, one task
+    each, so the model is the same on any cluster. Raise it with the batch size to use more cores.
     """
 
     body: str
@@ -53,10 +55,10 @@ class Settings:
     seed: int = 0
     max_gradient: float | None = None
     sync_every: int = 20
-    workers: int | None = None
+    workers: int = 4
 
 
-FULL_SIZE = {
+DEFAULTS = {
     "mlp": Settings("mlp", hidden=1000, optimizer="adam", rate=0.01, batch_size=150),
     "rnn": Settings("rnn", hidden=1000, optimizer="adagrad", rate=0.02, batch_size=100),
     "skip_rnn": Settings("skip_rnn", hidden=200, optimizer="adagrad", rate=0.01, batch_size=200),
@@ -92,15 +94,17 @@ def train(network: Network, lines: Population, settings: Settings) -> Training:
         return Training(network, settings, [])
     draws = lines.draw_balanced(settings.steps * settings.batch_size, settings.seed)
     spark = draws.sparkSession
-    workers = settings.workers or min(cores(spark), settings.batch_size // MIN_LINES_PER_WORKER)
-    settings = replace(settings, workers=max(1, min(workers, settings.batch_size)))
-
-    shapes = {name: values.shape for name, values in network.parameters.items()}
-    # The rows of the state are the parameters and the optimizer's first and second moments.
-    state = np.zeros((3, sum(map(math.prod, shapes.values()))), np.float32)
-    state[0], history = _flatten(network.parameters, shapes), []
-    local_steps = partial(_local_steps, settings, replace(network, parameters={}), shapes)
+    settings = replace(settings, workers=min(settings.workers, settings.batch_size))
+
     with cached(_deal(draws, settings)) as shares:
+        used = _input_rows_used(network, shares)
+        moving = network.parameters | {"input": network.parameters["input"][used]}
+        shapes = {name: values.shape for name, values in moving.items()}
+        # The rows of the state are the parameters and then the optimizer's moments.
+        n_moments, size = OPTIMIZERS[settings.optimizer][1], sum(map(math.prod, shapes.values()))
+        state = np.zeros((1 + n_moments, size), np.float32)
+        state[0], history = _flatten(moving, shapes), []
+        local_steps = partial(_local_steps, settings, replace(network, parameters={}), shapes, used)
         for first in range(0, settings.steps, settings.sync_every):
             steps = range(first, min(first + settings.sync_every, settings.steps))
             start = spark.sparkContext.broadcast(state)
@@ -113,7 +117,25 @@ def train(network: Network, lines: Population, settings: Settings) -> Training:
             for step, (loss, correct) in zip(steps, report.reshape(-1, 2).tolist()):
                 history.append(Step(step, loss / settings.batch_size, round(correct)))
             log.info("%s step %d: loss %.4f, %d correct", network.body, *history[-1])
-    return Training(replace(network, parameters=_unflatten(state[0], shapes)), settings, history)
+    trained, inputs = _unflatten(state[0], shapes), network.parameters["input"].astype(np.float32)
+    inputs[used] = trained["input"]
+    return Training(replace(network, parameters=trained | {"input": inputs}), settings, history)
+
+
+def _input_rows_used(network: Network, shares: DataFrame) -> np.ndarray:
+    """A mask of the input weights that may get a gradient. Only per-position ones are worth a pass."""
+    n_rows, positions = len(network.parameters["input"]), network.positions
+    if network.body != "mlp":
+        return np.ones(n_rows, bool)
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for lines in batches:
+            for _, codes in code_matrices(lines["codes"], lines["length"], positions, width=1):
+                features = codes * positions + np.arange(codes.shape[1])
+                yield np.isin(np.arange(n_rows), features[codes != BLANK])
+
+    counts = sum_vectors(shares, seen, n_rows)
+    return np.zeros(n_rows, bool) if counts is None else counts > 0
 
 
 def _deal(draws: DataFrame, settings: Settings) -> DataFrame:
@@ -130,29 +152,33 @@ def _local_steps(
     settings: Settings,
     outline: Network,
     shapes: Shapes,
+    used: np.ndarray,
     start: Broadcast,
     steps: range,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[np.ndarray]:
     """A 1 to count the worker, its state after the steps, and its loss and hits at each."""
     state, report = start.value.copy(), np.zeros((len(steps), 2), np.float32)
-    parameters = _unflatten(state[0], shapes)
+    moving = _unflatten(state[0], shapes)
+    parameters = moving | {"input": np.zeros((len(used), shapes["input"][1]), np.float32)}
     for step, pieces in groupby(_cut_at_steps(batches), key=lambda lines: lines["step"][0].as_py()):
-        gradient, n_lines = 0, 0
+        gradient, n_lines, width = 0, 0, parameters["bias"].size
+        parameters["input"][used] = moving["input"]
         for lines in pieces:
             labels, n_lines = lines["label"].to_numpy(), n_lines + lines.num_rows
-            matrices = code_matrices(lines["codes"], lines["length"], outline.positions, parameters)
+            matrices = code_matrices(lines["codes"], lines["length"], outline.positions, width)
             for rows, codes in matrices:
                 logits, backward = forward(outline.body, parameters, codes)
                 log_chances = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
                 is_label = labels[rows, None] == np.arange(logits.shape[1])
                 n_correct = (logits.argmax(axis=1) == labels[rows]).sum()
                 report[step - steps[0]] += -log_chances[is_label].sum(), n_correct
-                gradient += _flatten(backward(np.exp(log_chances) - is_label), shapes)
+                by_name = backward(np.exp(log_chances) - is_label)
+                gradient += _flatten(by_name | {"input": by_name["input"][used]}, shapes)
         gradient /= n_lines
         if settings.max_gradient:
             gradient /= max(1, np.linalg.norm(gradient) / settings.max_gradient)
-        OPTIMIZERS[settings.optimizer](*state, gradient, settings.rate, step + 1)
+        OPTIMIZERS[settings.optimizer][0](*state, gradient, settings.rate, step + 1)
     yield np.concatenate([[1], state.ravel(), report.ravel()], dtype=np.float32)
 
 
@@ -172,7 +198,7 @@ def _unflatten(vector: np.ndarray, shapes: Shapes) -> Parameters:
     return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
 
-def _adagrad(weights, _first, second, gradient, rate: float, _step: int) -> None:
+def _adagrad(weights, second, gradient, rate: float, _step: int) -> None:
     second += gradient**2
     weights -= rate * gradient / np.sqrt(ADAGRAD_START + second)
 
@@ -185,4 +211,5 @@ def _adam(weights, first, second, gradient, rate: float, step: int) -> None:
     weights -= unbiased_rate * first / (np.sqrt(second) + ADAM_EPSILON)
 
 
-OPTIMIZERS = {"adagrad": _adagrad, "adam": _adam}
+# Each optimizer's update, and how many moments it keeps.
+OPTIMIZERS = {"adagrad": (_adagrad, 1), "adam": (_adam, 2)}

@@ -1,7 +1,7 @@
 """Uniform draws with replacement that depend only on the seed and the set of rows.
 
-The rows are numbered in the order of a unique key. Each draw hashes its own number to one of
-those, and a join fetches the row.
+The rows' unique keys are numbered in order. Each draw hashes its own number to one of those, and
+only then are the other columns fetched, for the drawn rows alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quillwort.plans.numbering import number_rows
 from quillwort.plans.sizing import fetch_if_small
 from quillwort.plans.skew import lookup_join
+from quillwort.plans.workspace import store
 
 MAX_CLASSES = 1000
 
@@ -21,7 +22,8 @@ class Population:
     """
 
     def __init__(self, rows: DataFrame, key: str, label: str):
-        self._rows = number_rows(rows, [label, key], "_at", start=0)
+        self._key, self._contents = key, rows.drop(label)
+        self._rows = number_rows(rows.select(key, label), [label, key], "_at", start=0)
         spans = self._rows.groupBy(label).agg(F.min("_at").alias("first"), F.count("*").alias("n"))
         fetched = fetch_if_small(spans, MAX_CLASSES)
         if fetched is None:
@@ -53,7 +55,11 @@ class Population:
     def _fetch(self, n: int, draw_no: Column, at: Column) -> DataFrame:
         draws = self._rows.sparkSession.range(n if self.size else 0)
         chosen = draws.select(draw_no.alias("draw_no"), at.alias("_at"))
-        return lookup_join(chosen, self._rows, "_at").drop("_at")
+        drawn = lookup_join(chosen, self._rows, "_at").drop("_at")
+        if self._contents.columns == [self._key]:
+            return drawn
+        whole = lookup_join(self._contents, store(drawn), self._key)
+        return whole.select(*drawn.columns, *self._contents.drop(self._key).columns)
 
 
 def _uniform(bound: Column, seed: int, purpose: str) -> Column:

@@ -1,14 +1,13 @@
 import json
 import math
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
 
-from quillwort.jobs import journal_lines, journal_networks
+from quillwort.jobs import journal_lines, journal_networks, journal_trials
 from quillwort.models.networks.layers import BODIES, forward
-from quillwort.models.networks.network import Network
-from quillwort.models.networks.training import FULL_SIZE, new_network, train
+from quillwort.models.networks.training import DEFAULTS, new_network, train
 from quillwort.operators.sampling import Population
 from quillwort.plans.sizing import local_rows
 from tests.support import assert_same_rows, data_folder, tuples
@@ -21,7 +20,7 @@ each_body = pytest.mark.parametrize("body", BODIES)
 
 def random_network(body):
     random = np.random.default_rng(0)
-    network = new_network(replace(FULL_SIZE[body], hidden=3), POSITIONS, classes=4)
+    network = new_network(replace(DEFAULTS[body], hidden=3), POSITIONS, classes=4)
     parameters = {name: random.normal(0, 0.5, p.shape) for name, p in network.parameters.items()}
     return replace(network, parameters=parameters)
 
@@ -83,7 +82,7 @@ def test_gradients_equal_finite_differences(body):
 @pytest.mark.parametrize("optimizer", ["adagrad", "adam"])
 def test_one_worker_is_plain_minibatch_training(population, optimizer, as_if_large):
     settings = replace(
-        FULL_SIZE["rnn"], optimizer=optimizer, batch_size=25, steps=5, sync_every=2, workers=1
+        DEFAULTS["rnn"], optimizer=optimizer, batch_size=25, steps=5, sync_every=2, workers=1
     )
     network = random_network("rnn")
     trained = train(network, population, settings)
@@ -111,7 +110,7 @@ def test_one_worker_is_plain_minibatch_training(population, optimizer, as_if_lar
 
 
 def test_workers_together_see_exactly_the_batch(population):
-    settings = replace(FULL_SIZE["lstm"], rate=0.0, batch_size=50, steps=3)
+    settings = replace(DEFAULTS["lstm"], rate=0.0, batch_size=50, steps=3)
     alone, shared = (
         train(random_network("lstm"), population, replace(settings, workers=n)) for n in (1, 3)
     )
@@ -119,9 +118,12 @@ def test_workers_together_see_exactly_the_batch(population):
 
 
 @each_body
-def test_held_out_accuracy_is_far_above_the_commonest_label(spark, body):
-    job = getattr(journal_networks, f"journal_{body}_classify")
-    scored = job(spark, data_folder("sf0.01")).toPandas()
+def test_held_out_accuracy_is_far_above_the_commonest_label(spark, body, tmp_path):
+    job = getattr(journal_trials, f"journal_{body}_classify_trial")
+    scored = job(spark, data_folder("sf0.01"), output=str(tmp_path)).toPandas()
+    used = json.loads((tmp_path / f"{body}.json").read_text())["settings"]
+    assert used == asdict(DEFAULTS[body]) | journal_trials.TRIAL[body]
+    assert (used["optimizer"], used["max_gradient"]) == ("adagrad" if "rnn" in body else "adam", None)
     chances = np.stack(scored.probabilities)
     assert np.allclose(chances.sum(axis=1), 1)
     assert (chances.argmax(axis=1) == scored.predicted).all()
@@ -132,7 +134,7 @@ def test_held_out_accuracy_is_far_above_the_commonest_label(spark, body):
 @each_body
 def test_equal_texts_get_equal_probabilities(spark, body):
     lines = spark.range(0, 2003, 1, 3).selectExpr("md5(string(id % 7)) AS text")
-    network = new_network(replace(FULL_SIZE[body], hidden=48), 40, classes=5)
+    network = new_network(replace(DEFAULTS[body], hidden=48), 40, classes=5)
     assert network.classify(lines).select("text", "probabilities").distinct().count() == 7
 
 
@@ -148,19 +150,42 @@ def test_the_report_shows_the_last_ten_of_the_recorded_steps(spark, awkward, tmp
 
 
 def test_all_compared_networks_learn(spark):
-    compared = journal_networks.journal_networks_compare(spark, data_folder("sf0.01")).toPandas()
+    compared = journal_trials.journal_networks_compare_trial(spark, data_folder("sf0.01"))
+    compared = compared.toPandas()
     assert list(compared.model) == ["skip_rnn", "mlp", "lstm"]
     assert (compared.accuracy == compared.avg_correct / compared.batch_size).all()
     assert (compared.accuracy > 0.4).all() and (compared.avg_loss < math.log(5)).all()
 
 
-def test_stored_weights_score_like_the_trained_network(spark, awkward):
+def test_defaults_are_the_wide_networks_whatever_the_table(spark, empty, tmp_path):
+    journal_networks.journal_rnn_classify(spark, empty, output=str(tmp_path))
+    used = json.loads((tmp_path / "rnn.json").read_text())["settings"]
+    fields = ("hidden", "optimizer", "rate", "batch_size", "steps")
+    assert [used[name] for name in fields] == [1000, "adagrad", 0.02, 100, 10_000]
+
+
+def test_the_number_of_cores_does_not_change_the_model(spark, population, monkeypatch):
+    settings, trained = replace(DEFAULTS["mlp"], steps=3), []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trained.append(train(random_network("mlp"), population, settings))
+    before, after = (n.parameters["input"] for n in (random_network("mlp"), trained[0].network))
+    assert trained[0].history == trained[1].history
+    assert np.array_equal(after, trained[1].network.parameters["input"])
+    present = {c * POSITIONS + at for text in TEXTS for at, c in enumerate(codes_of(text)) if c >= 0}
+    assert set(np.flatnonzero(~np.isclose(before, after).all(axis=1))) == present
+
+
+def test_stored_weights_score_like_the_trained_network(spark, awkward, tmp_path, monkeypatch):
     options = {"hidden": 2, "steps": 3}
-    table = journal_networks.journal_network_weights(spark, awkward, **options)
+    table = journal_networks.journal_network_weights(spark, awkward, output=tmp_path, **options)
     assert {row.model for row in table.select("model").distinct().collect()} == set(BODIES)
     unseen = journal_lines.usable_lines(spark, awkward).where("folder = 'test'")
     direct = journal_networks.journal_skip_rnn_classify(spark, awkward, **options)
-    rebuilt = Network.from_table(table, "skip_rnn").classify(unseen)
+    monkeypatch.delattr(journal_networks, "train")
+    saved = {"network": f"{tmp_path}/weights", "body": "skip_rnn"}
+    rebuilt = journal_networks.journal_rnn_scoring(spark, awkward, **saved)
+    rebuilt = rebuilt.join(unseen, "line_id", "left_semi")
     assert tuples(rebuilt.select(*direct.columns)) == tuples(direct)
 
 
