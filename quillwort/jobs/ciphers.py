@@ -1,7 +1,6 @@
 """Secret messages, each in a folder with the code table that decodes it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quillwort.operators.decoding import decode_messages
 from quillwort.plans.concurrency import map_concurrently
@@ -17,12 +16,11 @@ def cipher_decode_messages(
     spark: SparkSession, source: Source, *, output: str | None = None, database: str = "notes"
 ) -> DataFrame:
     """Load every folder's ``cipher.txt`` and ``message.txt`` into tables and decode the message."""
-    lines = read_table(spark, source, "dump_lines")
     notes = Database(spark, database, output_folder(spark, output, database))
 
     def load(name: str) -> DataFrame:
-        own_lines = lines.where(F.col("file_name") == f"{name}.txt").select("folder", "line")
-        return notes.load_table(name, PARSERS[name](own_lines)).read()
+        lines = read_table(spark, source, "dump_lines", file_name=f"{name}.txt")
+        return notes.load_table(name, PARSERS[name](lines.select("folder", "line"))).read()
 
     messages, ciphers = map_concurrently(spark, load, PARSERS)
     return decode_messages(messages, ciphers, "folder")

@@ -18,8 +18,8 @@ WORDS_IN_ORDER = "SELECT pos, lower(col) FROM posexplode(regexp_extract_all(text
 
 def corpus_parse_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The id, text and number of words of every tagged document, skipping all other lines."""
-    lines = read_table(spark, source, "corpus_lines")
-    parsed = reduce(DataFrame.union, (documents(lines, corpus) for corpus in DIALECT_BY_CORPUS))
+    tables = (read_table(spark, source, "corpus_lines", corpus=name) for name in DIALECT_BY_CORPUS)
+    parsed = reduce(DataFrame.union, map(documents, tables, DIALECT_BY_CORPUS))
     return parsed.select("line_id", "corpus", "doc_id", "text", F.size("words").alias("n_words"))
 
 
@@ -33,7 +33,7 @@ def query_word_positions(
 ) -> DataFrame:
     """Expand each query text by a named table rule: by default into its words, in order."""
     register_table_rule(spark, rule_name, rule, rule_columns)
-    queries = corpus_lines(read_table(spark, source, "corpus_lines"), "queries")
+    queries = corpus_lines(read_table(spark, source, "corpus_lines", corpus="queries"), "queries")
     return expand_rows(queries.selectExpr("line_id AS query_id", "line"), "line", rule_name)
 
 

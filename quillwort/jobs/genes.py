@@ -121,7 +121,7 @@ def gene_component_leaders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _statements(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    lines = read_table(spark, source, "dump_lines").where(F.col("file_name") == f"{table}.sql")
+    lines = read_table(spark, source, "dump_lines", file_name=f"{table}.sql")
     return {"nodes": parse_nodes, "edges": parse_edges}[table](lines.select("line"))
 
 

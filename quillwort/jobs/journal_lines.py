@@ -85,5 +85,6 @@ def longest_line(lines: DataFrame) -> int:
 
 
 def _labelled_lines(spark: SparkSession, source: Source, labels: Mapping[str, int]) -> DataFrame:
-    lines = label_by_file(read_table(spark, source, "journal_lines"), labels, "label")
+    lines = read_table(spark, source, "journal_lines", file_name=list(labels))
+    lines = label_by_file(lines, labels, "label")
     return lines.selectExpr("line_id", "folder", "label", "line AS text")

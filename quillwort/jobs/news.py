@@ -16,7 +16,7 @@ from quillwort.streaming.sinks import upsert_stream
 
 def news_word_count_top(spark: SparkSession, source: Source, *, k: int = 200) -> DataFrame:
     """The most frequent space-separated tokens of the raw lines, tags and punctuation included."""
-    lines = corpus_lines(read_table(spark, source, "corpus_lines"), "news")
+    lines = corpus_lines(_news_lines(spark, source), "news")
     tokens = lines.select(F.explode(raw_tokens("line")).alias("token"))
     return top_k(tokens.groupBy("token").agg(F.count("*").alias("n")), [F.desc("n"), "token"], k)
 
@@ -25,7 +25,7 @@ def news_dictionary(
     spark: SparkSession, source: Source, *, output: str | None = None, size: int = DICTIONARY_SIZE
 ) -> DataFrame:
     """Number the most frequent words, and write the pairs of word and number as text."""
-    news = documents(read_table(spark, source, "corpus_lines"), "news")
+    news = documents(_news_lines(spark, source), "news")
     dictionary = TfidfModel.fit(news, size).dictionary
     write_report(dictionary.select("word", "idx"), output_folder(spark, output, "words"), ["idx"])
     return dictionary.select("word", "idx", "n")
@@ -35,7 +35,7 @@ def news_frequent_words_approx(
     spark: SparkSession, source: Source, *, share: float = 0.001
 ) -> DataFrame:
     """The words that make up a given share of the text, with counts from a fixed-size sketch."""
-    return frequent_words(documents(read_table(spark, source, "corpus_lines"), "news"), share)
+    return frequent_words(documents(_news_lines(spark, source), "news"), share)
 
 
 def news_stream_word_counts(
@@ -47,3 +47,7 @@ def news_stream_word_counts(
     """
     counts = word_counts(documents(stream_table(spark, source, "corpus_lines"), "news"))
     return upsert_stream(counts, ["word"], output_folder(spark, output, "word-counts"))
+
+
+def _news_lines(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "corpus_lines", corpus="news")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,13 +17,39 @@ FIELD_PATTERNS = {
 }
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: str | Sequence[str], files: Column | None = None
+) -> DataFrame:
     """One row ``(line_id, folder, file_name, line)`` per line of the files or folders.
 
-    ``line_id`` is unique, and stays the same while the files and their splits do.
+    ``files`` is a condition on ``folder`` and ``file_name``; files that fail it are never opened.
+    ``line_id`` is the line's number in its file plus a 62-bit hash of the file's path, so it does
+    not depend on how the file is split. It takes a pass to count the lines of each split, which
+    Spark leaves out if the ids are not used.
     """
-    files = spark.read.text(paths, recursiveFileLookup=True)
-    return files.select(F.monotonically_increasing_id().alias("line_id"), *line_columns())
+    split = ["_metadata.file_path", "_metadata.file_block_start"]
+    lines = spark.read.text(paths, recursiveFileLookup=True).select(*split, *line_columns())
+    lines = (lines if files is None else lines.where(files)).withColumn("row", F.monotonically_increasing_id())
+
+    # One row per split, which bounds the window and the broadcast by the scan's own list of them.
+    keys, earlier = ["file_path", "file_block_start"], Window.partitionBy("file_path").orderBy("file_block_start")
+    sizes = lines.groupBy(*keys).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    offsets = sizes.withColumn("offset", F.sum("n").over(earlier) - F.col("n") - F.col("first"))
+    offsets = offsets.groupBy(*keys).agg(F.min("offset").alias("offset"))
+    line_id = _line_id(F.col("row") + F.col("offset"))
+    return lines.join(F.broadcast(offsets), keys, "left").select(line_id, "folder", "file_name", "line")
+
+
+def lines_of_whole_files(files: DataFrame) -> DataFrame:
+    """As :func:`read_lines`, with the same ids, from a text scan or stream of one row per file."""
+    whole = files.select("_metadata.file_path", *line_columns()).where("line != ''")
+    lines = F.split(F.regexp_replace("line", r"\A\uFEFF|(?:\r\n?|\n)\z", ""), r"\r\n?|\n")
+    numbered = whole.select("file_path", "folder", "file_name", F.posexplode(lines).alias("at", "line"))
+    return numbered.select(_line_id(F.col("at")), "folder", "file_name", "line")
+
+
+def _line_id(line_no: Column) -> Column:
+    return (F.shiftrightunsigned(F.xxhash64("file_path"), 2) + line_no).alias("line_id")
 
 
 def line_columns() -> list[Column]:

@@ -1,13 +1,15 @@
 """The input tables of the jobs, read as batches or streams under explicit schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillwort.sources.filesystem import Folder
-from quillwort.sources.lines import line_columns, read_lines
+from quillwort.sources.lines import line_columns, lines_of_whole_files, read_lines
 
 Source = str | Mapping[str, DataFrame]
 
@@ -33,33 +35,48 @@ SCHEMAS = {
 FILES_PER_BATCH = 1000
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, name: str, **only: str | Sequence[str]
+) -> DataFrame:
     """Read ``<source>/<name>.parquet``, or take the table from a mapping of DataFrames.
 
     A ``*_lines`` table may instead be the raw text files under ``<source>/<name>/``. A line's
-    ``folder`` or ``corpus`` is then the name of the folder that holds its file.
+    ``folder`` or ``corpus`` is then the name of the folder that holds its file. ``only`` gives the
+    wanted values of those columns or of ``file_name``, and other files are not read.
     """
     if isinstance(source, Mapping):
-        return source[name]
+        return source[name].where(_having(only))
     if _is_raw_text(spark, source, name):
-        return _as_line_table(read_lines(spark, f"{source}/{name}"), name)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+        files = _having({column.replace("corpus", "folder"): only[column] for column in only})
+        return _as_line_table(read_lines(spark, f"{source}/{name}", files), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet").where(_having(only))
+
 
+def stream_table(
+    spark: SparkSession, source: Source, name: str, line_ids: bool = False
+) -> DataFrame:
+    """As :func:`read_table`, but as a stream of arriving files.
 
-def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """As :func:`read_table`, but as a stream of arriving files. Raw text has no ``line_id``."""
+    Raw text has a ``line_id`` only with ``line_ids``, for which each file must fit into a task.
+    """
     if isinstance(source, Mapping):
         return source[name]
     reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     # By default a file stream ignores files that are a week older than its newest one.
     reader = reader.option("maxFileAge", "36500d")
     if _is_raw_text(spark, source, name):
-        files = reader.text(f"{source}/{name}", recursiveFileLookup=True)
-        return _as_line_table(files.select(*line_columns()), name)
+        files = reader.text(f"{source}/{name}", wholetext=line_ids, recursiveFileLookup=True)
+        lines = lines_of_whole_files(files) if line_ids else files.select(*line_columns())
+        return _as_line_table(lines, name)
     # A file stream refuses a plain path to a single file, but takes a pattern for file or folder.
     return reader.schema(SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
 
 
+def _having(wanted: Mapping[str, str | Sequence[str]]) -> Column:
+    lists = {name: [some] if isinstance(some, str) else list(some) for name, some in wanted.items()}
+    return reduce(and_, (F.col(name).isin(values) for name, values in lists.items()), F.lit(True))
+
+
 def _is_raw_text(spark: SparkSession, source: str, name: str) -> bool:
     if not name.endswith("_lines"):
         return False

@@ -11,8 +11,10 @@ from quillwort.jobs import club_questions, club_summaries, club_tables, prescrip
 from quillwort.sources.catalog import Database
 from quillwort.sources.filesystem import CommitLog
 from quillwort.sources.lines import read_lines
+from quillwort.sources.tables import read_table, stream_table
+from quillwort.streaming.sinks import append_stream
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def text_rows(folder: Path) -> list[list[str]]:
@@ -36,6 +38,33 @@ def test_lines_know_their_file_and_folder(spark, tmp_path):
     assert [row[3] for row in lines] == ["one", "", " two "]
 
 
+def test_line_ids_are_the_same_however_files_are_split_or_streamed(spark, tmp_path):
+    folder, source = tmp_path / "sequence_lines", str(tmp_path)
+    folder.mkdir()
+    (folder / "long file.fa").write_text("".join(f"line {n % 7}\n" for n in range(300)))
+    (folder / "ends.fa").write_bytes(b"\xef\xbb\xbfa\r\n\r\nb\rc\n\n")
+    (folder / "empty.fa").touch()
+    whole = tuples(read_table(spark, source, "sequence_lines"))
+    assert [row[2] for row in whole if row[1] == "ends.fa"] == ["a", "", "b", "c", ""]
+    assert len({row[0] for row in whole}) == 305
+
+    finely = spark.newSession()
+    finely.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    assert tuples(read_table(finely, source, "sequence_lines")) == whole
+    arriving = stream_table(spark, source, "sequence_lines", line_ids=True)
+    assert tuples(append_stream(arriving, f"{source}/out")) == whole
+
+
+def test_only_the_wanted_files_are_read_and_ids_cost_nothing_unless_used(spark, tmp_path):
+    # The archive is deliberately corrupt, made up so that opening it fails.
+    for name, content in {"news/a.txt": "wanted", "train/b.gz": "not an archive"}.items():
+        (tmp_path / "corpus_lines" / name).parent.mkdir(parents=True)
+        (tmp_path / "corpus_lines" / name).write_text(content)
+    lines = read_table(spark, str(tmp_path), "corpus_lines", corpus="news")
+    assert [row[1:] for row in tuples(lines)] == [("news", "wanted")]
+    assert physical_plan(lines.select("line")).count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     ("table", "job"),
     [
@@ -44,7 +73,10 @@ def test_lines_know_their_file_and_folder(spark, tmp_path):
         ("prescription_lines", "prescription_load_clean"),
         ("prescription_lines", "prescription_stream_totals"),
         ("sequence_lines", "sequence_classify"),
+        ("sequence_lines", "sequence_stream_verdicts"),
         ("corpus_lines", "news_dictionary"),
+        ("corpus_lines", "news_stream_word_counts"),
+        ("corpus_lines", "study_stream_scoring"),
         ("corpus_lines", "abstract_knn_leave_one_out"),
         ("journal_lines", "journal_lines_load"),
     ],
@@ -57,8 +89,9 @@ def test_jobs_read_raw_text_files_like_tables_of_lines(spark, awkward, tmp_path,
     for path, lines in files.items():
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("".join(lines), encoding="utf-8")
-    run = cli.find_jobs()[job]
-    assert_same_rows(run(spark, str(tmp_path)).toArrow(), run(spark, awkward).toArrow())
+    run, settings = cli.find_jobs()[job], {"max_epochs": 2} if job.startswith("study") else {}
+    results = (run(spark, source, **settings) for source in (str(tmp_path), awkward))
+    assert_same_rows(*(rows.drop("line_id").toArrow() for rows in results))
 
 
 def test_loading_twice_leaves_the_same_tables_and_loses_no_row(spark, awkward, tmp_path):
@@ -83,8 +116,9 @@ def test_the_least_sighting_id_of_a_key_is_loaded(spark, awkward, any_size):
 
 
 def test_the_report_writes_sorted_answers_and_leaves_views(spark, awkward, tmp_path):
-    club_tables.club_questions_report(spark, awkward, output=str(tmp_path))
-    assert len(list((tmp_path / "answers").iterdir())) == len(club_questions.QUESTIONS)
+    for version in ("answers", "answers-2"):
+        club_tables.club_questions_report(spark, awkward, output=str(tmp_path))
+        assert len(list((tmp_path / version).iterdir())) == len(club_questions.QUESTIONS)
     for name in ("01_observers_at_location", "09_monthly_flower_coverage"):
         assert text_rows(tmp_path / "answers" / name) == as_text(tuples(spark.table(name[3:])))
 
