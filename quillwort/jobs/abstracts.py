@@ -2,6 +2,8 @@
 
 The dictionary and document frequencies are fitted on the abstracts alone. An abstract's category
 is its id up to the first slash. Every line of the ``queries`` collection is a text to classify.
+
+The neighbour jobs fit the vectors anew, unless ``model`` names an ``output`` of ``abstract_tfidf``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,19 +28,27 @@ def abstract_idf(spark: SparkSession, source: Source) -> DataFrame:
     return TfidfModel.fit(_abstracts(spark, source)).dictionary.select("word", "idx", "df", "idf")
 
 
-def abstract_term_frequencies(spark: SparkSession, source: Source) -> DataFrame:
-    """Every abstract's counts and relative frequencies of dictionary words."""
+def abstract_term_frequencies(
+    spark: SparkSession, source: Source, *, doc_id: str | None = None
+) -> DataFrame:
+    """The counts and relative frequencies of dictionary words, in every abstract or in one."""
     abstracts = _abstracts(spark, source)
-    return TfidfModel.fit(abstracts).entries(abstracts).drop("tfidf")
+    return TfidfModel.fit(abstracts).entries(_only(abstracts, doc_id)).drop("tfidf")
 
 
-def abstract_tfidf(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store the abstracts' vectors and the fitted dictionary under ``output``."""
+def abstract_tfidf(
+    spark: SparkSession, source: Source, *, output: str | None = None, doc_id: str | None = None
+) -> DataFrame:
+    """Store the abstracts' vectors and the fitted dictionary under ``output``.
+
+    Returns the entries of all vectors, or of those with one ``doc_id``.
+    """
     abstracts, output = _abstracts(spark, source), output_folder(spark, output, "tfidf")
     model = TfidfModel.fit(abstracts)
     model.dictionary.write.parquet(f"{output}/dictionary")
-    vectors = model.entries(abstracts).select("line_id", "doc_id", "idx", "tfidf")
-    return store(vectors, f"{output}/vectors")
+    vectors = _only(store(model.vectors(abstracts), f"{output}/vectors"), doc_id)
+    entries = "inline(arrays_zip(indices, weights)) AS (idx, tfidf)"
+    return vectors.selectExpr("line_id", "doc_id", entries)
 
 
 def query_tfidf(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,73 +79,104 @@ def abstract_word_partners(spark: SparkSession, source: Source, *, k: int = 10)
 
 
 def abstract_knn_search(
-    spark: SparkSession, source: Source, *, k: int = 10, texts: DataFrame | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = 10,
+    texts: DataFrame | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """The ``k`` nearest abstracts to each query, or to each of ``texts (query_id, text)``."""
-    found = nearest_documents(*_query_and_abstract_vectors(spark, source, texts), k)
+    found = nearest_documents(*_query_and_abstract_vectors(spark, source, texts, model), k)
     return found.selectExpr("query AS query_id", "rank_no", "name AS doc_id", "distance")
 
 
 def abstract_knn_search_approx(
-    spark: SparkSession, source: Source, *, k: int = 10, texts: DataFrame | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = 10,
+    texts: DataFrame | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Nearly the ``k`` nearest abstracts to each query, at a bounded cost per query."""
-    found = nearly_nearest_documents(*_query_and_abstract_vectors(spark, source, texts), k)
+    found = nearly_nearest_documents(*_query_and_abstract_vectors(spark, source, texts, model), k)
     return found.selectExpr("query AS query_id", "rank_no", "id AS doc_line_id", "distance")
 
 
 def abstract_knn_classify(
-    spark: SparkSession, source: Source, *, k: int = 10, texts: DataFrame | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = 10,
+    texts: DataFrame | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Label each query, or each of ``texts (query_id, text)``, by its ``k`` nearest abstracts."""
-    found = nearest_documents(*_query_and_abstract_vectors(spark, source, texts), k)
+    found = nearest_documents(*_query_and_abstract_vectors(spark, source, texts, model), k)
     voters = found.withColumn("category", _category("name"))
     return majority_vote(voters, "category").withColumnRenamed("query", "query_id")
 
 
-def abstract_knn_leave_one_out(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
+def abstract_knn_leave_one_out(
+    spark: SparkSession, source: Source, *, k: int = 10, model: str | None = None
+) -> DataFrame:
     """Label each abstract from all the others, and count the outcomes as a confusion table."""
-    predictions = majority_vote(_peer_voters(spark, source, k), "predicted", ["category"])
+    predictions = majority_vote(_peer_voters(spark, source, k, model), "predicted", ["category"])
     return predictions.groupBy("category", "predicted").agg(F.count("*").alias("n_docs"))
 
 
 def abstract_knn_accuracy_by_k(
-    spark: SparkSession, source: Source, *, max_k: int = 20
+    spark: SparkSession, source: Source, *, max_k: int = 20, model: str | None = None
 ) -> DataFrame:
     """The leave-one-out accuracy for each ``k`` up to a limit, from one search, to choose ``k``."""
-    voters = _peer_voters(spark, source, max_k)
+    voters = _peer_voters(spark, source, max_k, model)
     ballots = voters.withColumn("k", F.explode(F.sequence("rank_no", F.lit(max_k))))
     by_k = majority_vote(ballots, "predicted", ["category", "k"]).groupBy("k")
     return by_k.agg(F.expr("avg(int(predicted = category)) AS accuracy"))
 
 
-def _peer_voters(spark: SparkSession, source: Source, k: int) -> DataFrame:
+def _peer_voters(spark: SparkSession, source: Source, k: int, model: str | None) -> DataFrame:
     """Each abstract's nearest others, with its own ``category`` and theirs as ``predicted``."""
-    abstracts = _abstracts(spark, source).toDF("id", "name", "words")
-    vectors = store(TfidfModel.fit(abstracts).vectors(abstracts))
+    _, vectors = _fitted(spark, source, model)
+    vectors = vectors if model else store(vectors)
     voters = nearest_documents(vectors, vectors, k, skip_self=True)
     truth = vectors.select(F.col("id").alias("query"), _category("name").alias("category"))
     return voters.withColumn("predicted", _category("name")).join(truth, "query")
 
 
 def _abstracts(spark: SparkSession, source: Source) -> DataFrame:
-    lines = read_table(spark, source, "corpus_lines")
+    lines = read_table(spark, source, "corpus_lines", corpus="abstracts")
     return documents(lines, "abstracts").select("line_id", "doc_id", "words")
 
 
 def _queries(spark: SparkSession, source: Source, texts: DataFrame | None = None) -> DataFrame:
     if texts is None:
-        lines = corpus_lines(read_table(spark, source, "corpus_lines"), "queries")
+        lines = corpus_lines(read_table(spark, source, "corpus_lines", corpus="queries"), "queries")
         texts = lines.selectExpr("line_id AS query_id", "line AS text")
     return texts.select(F.col("query_id").cast("bigint").alias("id"), words("text").alias("words"))
 
 
 def _query_and_abstract_vectors(
-    spark: SparkSession, source: Source, texts: DataFrame | None
+    spark: SparkSession, source: Source, texts: DataFrame | None, model: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    abstracts = _abstracts(spark, source).toDF("id", "name", "words")
-    model = TfidfModel.fit(abstracts)
-    return model.vectors(_queries(spark, source, texts)), model.vectors(abstracts)
+    features, vectors = _fitted(spark, source, model)
+    return features.vectors(_queries(spark, source, texts)), vectors
+
+
+def _fitted(spark: SparkSession, source: Source, model: str | None) -> tuple[TfidfModel, DataFrame]:
+    """The dictionary and the abstracts' vectors, as stored or fitted anew."""
+    if model:
+        features = TfidfModel(spark.read.parquet(f"{model}/dictionary"))
+        vectors = spark.read.parquet(f"{model}/vectors")
+    else:
+        features = TfidfModel.fit(abstracts := _abstracts(spark, source))
+        vectors = features.vectors(abstracts)
+    return features, vectors.toDF("id", "name", "indices", "weights")
+
+
+def _only(abstracts: DataFrame, doc_id: str | None) -> DataFrame:
+    return abstracts if doc_id is None else abstracts.where(F.col("doc_id") == doc_id)
 
 
 def _category(doc_id: str) -> Column:

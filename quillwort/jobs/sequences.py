@@ -29,8 +29,7 @@ def sequence_load(spark: SparkSession, source: Source) -> DataFrame:
 
 def sequence_nearest_reference(spark: SparkSession, source: Source) -> DataFrame:
     """For each sample and class, the least distance and how many sequences attain it."""
-    lines = read_table(spark, source, "sequence_lines")
-    nearest = _panel(lines).nearest(_samples(spread(lines, "line_id")))
+    nearest = _panel(spark, source).nearest(_all_samples(spark, source))
     return nearest.drop("bases").withColumnRenamed("id", "line_id")
 
 
@@ -50,6 +49,16 @@ def sequence_classify(
     return verdicts
 
 
+def sequence_classify_approx(spark: SparkSession, source: Source) -> DataFrame:
+    """Classify samples by lookups alone, for panels too large to scan.
+
+    Every verdict that is given is the exact one. It is null for a sample that differs from every
+    reference sequence in a sixth of its bases or more.
+    """
+    verdicts = _panel(spark, source).classify_close(_all_samples(spark, source))
+    return verdicts.selectExpr("id AS line_id", "seq_id", "verdict")
+
+
 def sequence_verdict_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of samples with each verdict."""
     return _verdicts(spark, source).groupBy("verdict").agg(F.count("*").alias("n_samples"))
@@ -62,14 +71,14 @@ def sequence_stream_verdicts(
 
     Running again with the same ``output`` takes in only the files that are new.
     """
-    panel = _panel(read_table(spark, source, "sequence_lines"))
+    panel = _panel(spark, source)
 
     def classify(samples: DataFrame) -> DataFrame:
         verdicts = panel.classify(spread(samples, "id"))
         return verdicts.selectExpr("id AS line_id", "seq_id", "verdict")
 
     return append_batches(
-        _samples(stream_table(spark, source, "sequence_lines")),
+        _samples(stream_table(spark, source, "sequence_lines", line_ids=True)),
         classify,
         "line_id bigint, seq_id string, verdict string",
         output_folder(spark, output, "verdicts"),
@@ -77,15 +86,20 @@ def sequence_stream_verdicts(
 
 
 def _verdicts(spark: SparkSession, source: Source) -> DataFrame:
-    lines = read_table(spark, source, "sequence_lines")
-    return _panel(lines).classify(_samples(spread(lines, "line_id")))
+    return _panel(spark, source).classify(_all_samples(spark, source))
 
 
-def _panel(lines: DataFrame) -> Panel:
+def _panel(spark: SparkSession, source: Source) -> Panel:
+    lines = read_table(spark, source, "sequence_lines", file_name=list(CLASS_BY_FILE))
     references = parse_sequences(label_by_file(lines, CLASS_BY_FILE, "ref_class"))
     return Panel(references, list(CLASS_BY_FILE.values()))
 
 
+def _all_samples(spark: SparkSession, source: Source) -> DataFrame:
+    lines = read_table(spark, source, "sequence_lines", file_name=SAMPLE_FILE)
+    return _samples(spread(lines, "line_id"))
+
+
 def _samples(lines: DataFrame) -> DataFrame:
     records = parse_sequences(lines.where(F.col("file_name") == SAMPLE_FILE))
     return records.selectExpr("line_id AS id", "seq_id", "bases")

@@ -6,12 +6,13 @@ compared at six decimals, and in a tie the greater name is nearer.
 
 A vector's *head* is its few heaviest words. Most neighbours share a head word with the query, or
 are among the shortest vectors, which can be nearest without sharing anything. The exact search
-looks there first, and then only where a lower bound on the distance leaves room for better. A few
+looks there first for a radius, and then in the :mod:`word_lists` for everything within it. A few
 queries, of checked size, are simply broadcast instead, and the documents are not shuffled at all.
 """
 
 import logging
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours.sparse_kernel import NEAREST, SLACK, nearest_in_tile
+from quillwort.operators.neighbours.word_lists import by_first_shared_word
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.tiles import apply_in_tiles
 from quillwort.plans.workspace import materialize, materialize_and_measure
@@ -32,7 +34,8 @@ ENTRIES_PER_LOAD = 128
 MAX_BROADCAST_LOAD = 4000
 HEAD_WORDS = 3
 DOCUMENTS_PER_CELL = 256
-CHAMPIONS_PER_NEIGHBOUR = 6
+# The length of the approximate search's lists in each successive attempt.
+CHAMPIONS_PER_NEIGHBOUR = (6, 48, 384)
 AUDIT_QUERIES = 256
 
 _VECTOR = ("id", "indices", "weights")
@@ -54,8 +57,7 @@ def nearest_documents(
     meet = partial(_meet, k=k, skip_self=skip_self, max_load=max(query_load, load))
     near = materialize(_ranked(meet(*_by_head_word(queries, documents, load, k + 1)), k))
     # A query with fewer than k so far has met all documents, as the k + 1 shortest.
-    radii = near.where(F.col("rank_no") == k).selectExpr("query AS id", "distance AS radius")
-    others = meet(*_by_lower_bound(queries.join(radii, "id"), documents))
+    others = meet(*by_first_shared_word(queries.join(_radii(near, k), "id"), documents))
     return _ranked(near.drop("rank_no").unionByName(others), k)
 
 
@@ -64,24 +66,29 @@ def nearly_nearest_documents(
 ) -> DataFrame:
     """``k`` near documents to each query, from lists whose length does not grow with the corpus.
 
-    A sample of the queries is also searched exactly. If less than the ``target`` share of its rows
-    is within ``ratio`` of the true distance at that rank, the data does not suit the lists, and
-    the exact search answers all queries instead.
+    A sample of the queries is also searched exactly. While less than the ``target`` share of its
+    rows is within ``ratio`` of the true distance at that rank, the queries that could still improve
+    try longer lists. That stops after a fixed number of attempts, if need be with a warning.
     """
     _check(k)
     queries, query_load = _prepared(queries.select(*_VECTOR))
     documents, load = _prepared(documents)
-    probes, items = _by_champions(queries, documents, load, CHAMPIONS_PER_NEIGHBOUR * k)
-    found = materialize(_ranked(_meet(probes, items, k, False, max(query_load, load)), k))
-
     sample = queries.orderBy(F.xxhash64("id")).limit(AUDIT_QUERIES)
-    truth = _scan(sample, documents, k, False).withColumnRenamed("distance", "least")
+    truth = materialize(_scan(sample, documents, k, False).withColumnRenamed("distance", "least"))
     is_close = F.expr(f"int(distance <= {ratio} * least)")
-    (share,) = truth.join(found, ["query", "rank_no"]).agg(F.avg(is_close)).first()
-    log.info("share of audited neighbours within %s of the true distance: %s", ratio, share)
-    if share is None or share >= target:
-        return found
-    return nearest_documents(queries, documents.select("name", *_VECTOR), k)
+
+    found = None
+    for per_neighbour in CHAMPIONS_PER_NEIGHBOUR:
+        probes, items = _by_champions(queries, documents, load, per_neighbour * k)
+        met = _meet(probes, items, k, False, max(query_load, load))
+        found = materialize(_ranked(met.unionByName(found.drop("rank_no")) if found else met, k))
+        (share,) = truth.join(found, ["query", "rank_no"]).agg(F.avg(is_close)).first()
+        log.info("share of audited neighbours within %s of the true distance: %s", ratio, share)
+        if share is None or share >= target:
+            return found
+        queries = queries.join(_radii(found.where("distance > 0"), k), "id", "left_semi")
+    warnings.warn(f"only {share:.1%} of audited neighbours are within {ratio} of the true distance")
+    return found
 
 
 def majority_vote(neighbours: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
@@ -110,23 +117,10 @@ def _by_head_word(
     )
 
 
-def _by_lower_bound(queries: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cells in which each query meets all other documents that may be within its ``radius``.
-
-    Where two heads share no word, each faces weights from outside the other vector's head, whose
-    norm is at most that vector's ``floor``. So the distance along a head is at least its own norm,
-    the ``peak``, minus the other's floor. A cell is one band of peaks and one of floors, so there
-    are at most 196.
-    """
-    items = documents.withColumn("cell", _band("peak") * 100 + _band("floor"))
-    bands = items.groupBy("cell").agg(F.min("peak"), F.max("floor")).collect()
-    in_reach = [
-        f"if(hypot(greatest(peak - {floor!r}D, 0), greatest({peak!r}D - floor, 0))"
-        f" <= radius + {SLACK!r}D, {cell}, NULL)"
-        for cell, peak, floor in bands
-    ]
-    cells = F.expr(f"array_compact(array({', '.join(in_reach)}))")
-    return queries.withColumn("cell", F.explode(cells)), items
+def _radii(found: DataFrame, k: int) -> DataFrame:
+    """The ``id`` of each query with ``k`` neighbours, and a ``radius`` that surely holds them."""
+    last = found.where(F.col("rank_no") == k)
+    return last.select(F.col("query").alias("id"), (F.col("distance") + SLACK).alias("radius"))
 
 
 def _by_champions(

@@ -6,6 +6,7 @@ scores need only the points whose bound is high enough (Bay and Schwabacher, KDD
 """
 
 import logging
+import warnings
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from quillwort.operators.neighbours.dense_kernel import nearest_distances
 from quillwort.operators.neighbours.pivot_tree import PivotTree
 from quillwort.operators.ranking import top_k, top_k_per_group
-from quillwort.plans.batches import to_matrix
+from quillwort.plans.batches import list_lengths, list_values, to_matrix
 from quillwort.plans.tiles import apply_in_shares, apply_in_tiles
 from quillwort.plans.workspace import materialize
 
@@ -27,7 +28,7 @@ DECIMALS = 6
 SPARE_CANDIDATES = 64
 AUDIT_POINTS = 256
 # How many cells a point visits in each successive attempt at an estimate.
-CELL_BUDGETS = (6, 36)
+CELL_BUDGETS = (6, 36, 216)
 
 # Distances this close to a limit may still equal it once both are rounded.
 _SLACK = 2 * 10.0**-DECIMALS
@@ -65,26 +66,38 @@ class OutlierSearch:
         """Upper bounds on all scores from a few cells each; the ``exact_top`` greatest are exact.
 
         A sample is also scored exactly. While less than the ``target`` share of it is within
-        ``ratio`` of the truth, the search widens, in the end until it guarantees that ratio.
+        ``ratio`` of the truth, the points that used up their budget of cells get a larger one; all
+        others are within it already. After the last budget that stops, if need be with a warning.
         """
         if not self._tree:
             return self._nothing
         audited = self._points.orderBy(F.xxhash64("id")).limit(AUDIT_POINTS).toArrow()
         truth = F.broadcast(self._scan(audited).toDF("id", "truth"))
         is_close = F.expr(f"int(score <= {ratio} * truth)")
-        for n_cells in (*CELL_BUDGETS, None):
-            estimates = materialize(self._refine(self._points, ratio, n_cells))
+        loose, estimates = self._points, self._nothing
+        for n_cells in CELL_BUDGETS:
+            probes = self._tree.route(loose.where("bound > 0"), ratio, n_cells)
+            estimates = materialize(_least(estimates, self._score(loose, probes)))
             (share,) = estimates.join(truth, "id").agg(F.avg(is_close)).first()
             log.info("share of audited estimates within %s of the true score: %s", ratio, share)
             if share >= target:
                 break
+            visited = probes.groupBy("id").agg(F.sum(F.size("homes")).alias("n"))
+            cut_short = visited.where(F.col("n") >= self._tree.branches(n_cells)).join(estimates, "id")
+            bound = F.least("bound", F.col("score") + _SLACK).alias("bound")
+            loose = materialize(loose.join(cut_short, "id").select("id", "vec", bound))
+        else:
+            warnings.warn(f"only {share:.1%} of audited estimates are within {ratio} of the score")
         return _least(estimates, self._settle_top(exact_top))
 
-    def _refine(self, some: DataFrame, ratio: float = 1, n_cells: int | None = None) -> DataFrame:
-        """Score some of the points by the cells that could cut their bound by over ``ratio``."""
-        probes = self._tree.route(some.where("bound > 0"), ratio, n_cells)
+    def _refine(self, some: DataFrame) -> DataFrame:
+        """The exact scores of some of the points, from all cells within their bounds."""
+        return self._score(some, self._tree.route(some.where("bound > 0"), 1, None))
+
+    def _score(self, some: DataFrame, probes: DataFrame) -> DataFrame:
+        items = self._points.selectExpr("id", "vec", "cell AS home", "pack AS cell")
         kernel = partial(_distances_in_tile, self._depth)
-        distances = apply_in_tiles(probes, self._points, kernel, _DISTANCES, self._size)
+        distances = apply_in_tiles(probes, items, kernel, _DISTANCES, self._size)
         return _least(self._deepest(distances), some.select("id", F.round("bound", DECIMALS)))
 
     def _settle_top(self, m: int) -> DataFrame:
@@ -129,6 +142,13 @@ def _tighten_bounds(depth: int, members: pa.Table) -> pa.Table:
 
 
 def _distances_in_tile(depth: int, probes: pa.Table, items: pa.Table) -> pa.Table:
-    distances = nearest_distances(to_matrix(probes["vec"]), to_matrix(items["vec"]), depth)
-    row, rank = np.nonzero(distances <= probes["bound"].to_numpy()[:, None])
-    return pa.table({"id": probes["id"].take(row), "distance": distances[row, rank]})
+    """Each probe's least distances to the items of those cells of the pack that it was sent to."""
+    vectors, others, home_of = to_matrix(probes["vec"]), to_matrix(items["vec"]), items["home"].to_numpy()
+    visitor = np.repeat(np.arange(len(vectors)), list_lengths(probes["homes"]))
+    visited, best = list_values(probes["homes"]), np.full((len(vectors), depth), np.nan)
+    for home in np.intersect1d(home_of, visited):
+        rows = visitor[visited == home]
+        found = nearest_distances(vectors[rows], others[home_of == home], depth)
+        best[rows] = np.sort(np.hstack([best[rows], found]))[:, :depth]
+    row, rank = np.nonzero(best <= probes["bound"].to_numpy()[:, None])
+    return pa.table({"id": probes["id"].take(row), "distance": best[row, rank]})

@@ -3,7 +3,8 @@
 A point belongs to its nearest pivot (Lu et al., VLDB 2012). The first pivots are few enough to
 broadcast. Where they leave the cells too large, each cell gets pivots of its own, level by level,
 and these stay in tables. Cells thus keep their size as the data grows, at the price of one more
-level for each factor of ``FAN_OUT``.
+level for each factor of ``FAN_OUT``. Neighbouring cells form a *pack* that fills about one tile, so
+that a probe travels once per pack, however many of its cells it has to visit.
 """
 
 import math
@@ -23,14 +24,18 @@ from quillwort.plans.tiles import Kernel, apply_in_tiles, fits_one_tile
 from quillwort.plans.workspace import materialize
 
 POINTS_PER_CELL = 512
+CELLS_PER_PACK = 16
 # A cell's pivots must fit into one tile, and be few enough for a map-side top-k.
 FAN_OUT = 1000
 
-_ROUTED = "id bigint, vec array<double>, bound double, cell array<bigint>"
+_ROUTED = (
+    "id bigint, vec array<double>, bound double, "
+    "packs array<struct<pack: bigint, homes: array<bigint>>>"
+)
 
 
 class PivotTree:
-    """The cells' ``members (id, vec, bound, cell)``, and the way to the cells around a probe.
+    """The cells' ``members (id, vec, bound, pack, cell)``, and the way to the cells near a probe.
 
     At least ``n_near`` points lie within a member's ``bound``, which may be infinite.
     """
@@ -54,17 +59,22 @@ class PivotTree:
                 chosen = ranked.where((F.col("rank_no") == 1) | (draw < n_pivots / n_points))
                 pivots = materialize(self.members.join(chosen, "id", "left_semi"))
             self._levels.append(pivots)
-            self.members = self._descend(self.members, pivots, partial(_settle, n_near))
+            self.members = _by_cell(self._descend(self.members, pivots, partial(_settle, n_near)))
 
     def route(self, probes: DataFrame, ratio: float, n_cells: int | None) -> DataFrame:
-        """One row per probe and ``cell`` that comes nearer than its ``bound`` over ``ratio``.
+        """One row per probe and pack, as ``cell``, with the ``homes``, its cells, to look in.
 
-        With ``n_cells``, a probe follows only enough of the nearest pivots for about that many.
+        These are the cells that come nearer than the probe's ``bound`` over ``ratio``. With
+        ``n_cells``, a probe follows only its nearest :meth:`branches` at each level.
         """
-        branches = n_cells and math.ceil(n_cells ** (1 / len(self._levels)))
-        for pivots in self._levels:
-            probes = self._descend(probes, pivots, partial(_branch, ratio, branches))
-        return probes
+        branch = partial(_branch, ratio, n_cells and self.branches(n_cells))
+        for pivots in self._levels[:-1]:
+            probes = _by_cell(self._descend(probes, pivots, branch))
+        return self._descend(probes, self._levels[-1], branch).withColumnRenamed("pack", "cell")
+
+    def branches(self, n_cells: int) -> int:
+        """How many pivots to follow at each level, to reach about so many cells."""
+        return math.ceil(n_cells ** (1 / len(self._levels)))
 
     def _descend(self, rows: DataFrame, pivots: Broadcast | DataFrame, choose: Kernel) -> DataFrame:
         def choose_at_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,20 +87,37 @@ class PivotTree:
             routed = apply_in_tiles(rows, pivots, choose, _ROUTED)
         if not fits_one_tile(self._n_points):
             routed = materialize(routed)
-        return routed.withColumn("cell", F.explode("cell"))
+        return routed.select("id", "vec", "bound", F.inline("packs"))
+
+
+def _by_cell(routed: DataFrame) -> DataFrame:
+    return routed.withColumn("cell", F.explode("homes")).drop("homes")
 
 
 def _settle(n_near: int, points: pa.Table, pivots: pa.Table) -> pa.Table:
     cells, centres = _distinct(pivots)
     homes, bounds = nearest_pivots(to_matrix(points["vec"]), centres, n_near)
     bounds = np.fmin(bounds, points["bound"].to_numpy())
-    return _routed(points, bounds, to_lists(cells[homes], np.ones_like(homes)))
+    return _routed(points, bounds, np.arange(len(homes)), cells[homes], cells[_packs(centres)][homes])
 
 
 def _branch(ratio: float, limit: int | None, probes: pa.Table, pivots: pa.Table) -> pa.Table:
     (cells, centres), bounds = _distinct(pivots), probes["bound"].to_numpy()
-    near = cells_in_reach(to_matrix(probes["vec"]), bounds / ratio, centres, limit)
-    return _routed(probes, bounds, to_lists(cells[np.nonzero(near)[1]], near.sum(axis=1)))
+    row, near = np.nonzero(cells_in_reach(to_matrix(probes["vec"]), bounds / ratio, centres, limit))
+    return _routed(probes, bounds, row, cells[near], cells[_packs(centres)][near])
+
+
+def _packs(centres: np.ndarray) -> np.ndarray:
+    """For each pivot, the first of its pack. Groups are halved across their longest extent."""
+    first, groups = np.empty(len(centres), np.int64), [np.arange(len(centres))]
+    while groups:
+        group = groups.pop()
+        first[group] = group.min()
+        if len(group) > CELLS_PER_PACK:
+            offsets = centres[group] - centres[group].mean(axis=0)
+            along = offsets @ offsets[np.linalg.norm(offsets, axis=1).argmax()]
+            groups += np.array_split(group[np.argsort(along, kind="stable")], 2)
+    return first
 
 
 def _distinct(pivots: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -100,5 +127,13 @@ def _distinct(pivots: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return pivots["id"].to_numpy()[first], centres
 
 
-def _routed(points: pa.Table, bounds: np.ndarray, cells: pa.Array) -> pa.Table:
-    return pa.table({"id": points["id"], "vec": points["vec"], "bound": bounds, "cell": cells})
+def _routed(
+    points: pa.Table, bounds: np.ndarray, row: np.ndarray, cell: np.ndarray, pack: np.ndarray
+) -> pa.Table:
+    """The points with the cells of each, given as parallel arrays, nested by pack."""
+    row, pack, cell = np.stack([row, pack, cell])[:, np.lexsort((pack, row))].copy()
+    starts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (pack[1:] != pack[:-1])))
+    homes = to_lists(cell, np.diff(starts, append=len(cell)))
+    visits = pa.StructArray.from_arrays([pack[starts], homes], ["pack", "homes"])
+    packs = to_lists(visits, np.bincount(row[starts], minlength=points.num_rows))
+    return pa.table({"id": points["id"], "vec": points["vec"], "bound": bounds, "packs": packs})

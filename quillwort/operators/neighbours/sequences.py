@@ -4,13 +4,15 @@ The distance counts differing positions over the sample's length. It is infinite
 sequence is shorter, or if either has anything but A, C, G and T in those positions.
 
 A panel of checked small size is broadcast, and samples are matched without a shuffle. A larger
-one stays distributed. Samples are then looked up by exact segments, which finds every close match,
-and the panel is scanned in tiles only for what that leaves open. No index can help there, as
-unrelated sequences are all about equally far apart.
+one stays distributed. Distinct samples are then looked up by exact segments, first long and then
+short ones, which finds every match within a growing radius (Norouzi, Punjani and Fleet, CVPR 2012).
+The panel is scanned in tiles only for what that leaves open. No index can help there, as unrelated
+sequences are all about equally far apart; the approximate verdicts skip that scan.
 """
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,15 @@ from quillwort.functions.text import matches
 from quillwort.operators.neighbours.hamming_kernel import INFINITE, count_bases, nearest_entries
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.batches import concat_tables, to_lists
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.tiles import apply_in_tiles
-from quillwort.plans.workspace import materialize, materialize_and_measure
+from quillwort.plans.workspace import materialize, materialize_and_measure, store
 
 UNDECIDED = "Not Sure"
 
 MAX_BROADCAST_BASES = 2_000_000
-SEGMENT_BASES = 12
+# The segment length of each successive lookup.
+SEGMENT_BASES = (12, 6)
 SEGMENTS_PER_CELL = 512
 # A longer sequence counts for more than one row of a tile.
 BASES_PER_LOAD = 1024
@@ -72,23 +76,47 @@ class Panel:
 
     def classify(self, samples: DataFrame) -> DataFrame:
         """Add the ``verdict``: the nearest class, then the one with most sequences that near."""
-        matched = self._match(samples, settled_by=["id"])
+        return self._verdicts(self._match(samples, settled_by=["id"]), samples.columns)
+
+    def classify_close(self, samples: DataFrame) -> DataFrame:
+        """:meth:`classify` without the scan, and so at a cost that lookups bound.
+
+        A verdict is exact if some reference sequence differs from the sample in fewer places than
+        the sample has whole short segments, a sixth of its bases, or if the sample is not valid.
+        All other samples, which are related to nothing, get a null verdict.
+        """
+        close, unsettled = self._look_up(samples, settled_by=["id"])
+        verdicts = self._verdicts(_attach(samples, close), samples.columns)
+        unrelated = unsettled.selectExpr("id AS _digest", "true AS _unrelated").distinct()
+        marked = lookup_join(verdicts.withColumn("_digest", _digest()), unrelated, "_digest", "left")
+        return marked.select(*samples.columns, F.expr("if(_unrelated, NULL, verdict) AS verdict"))
+
+    def _verdicts(self, matched: DataFrame, columns: Sequence[str]) -> DataFrame:
         ranked = F.sort_array(F.transform(self._standings(), _merit))
         verdict = F.when(F.expr("_ranked[0].merit = get(_ranked, 1).merit"), UNDECIDED)
         return matched.withColumn("_ranked", ranked).select(
-            *samples.columns, verdict.otherwise(F.expr("_ranked[0].name")).alias("verdict")
+            *columns, verdict.otherwise(F.expr("_ranked[0].name")).alias("verdict")
         )
 
     def _match(self, samples: DataFrame, settled_by: list[str]) -> DataFrame:
         """Add ``_tallies``. A close match settles a sample either altogether or for its class."""
         if self._broadcast:
             return self._match_in_place(samples)
-        valid = samples.where(_is_valid()).select("id", "bases")
-        close = materialize(self._close_matches(valid))
-        by_class = valid.selectExpr("*", f"explode(sequence(0, {len(self._classes) - 1})) class_no")
-        unsettled = materialize(by_class.join(close, settled_by, "left_anti"))
+        close, unsettled = self._look_up(samples, settled_by)
         sides = (_in_cells(side, F.col("class_no")) for side in (unsettled, self._entries))
-        return _attach(samples, close.union(apply_in_tiles(*sides, _tally, f"id bigint, {_TALLY}")))
+        return _attach(samples, close.union(apply_in_tiles(*sides, _tally, f"id binary, {_TALLY}")))
+
+    def _look_up(self, samples: DataFrame, settled_by: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The tallies of all close matches, and each distinct sample and class that is left."""
+        valid = samples.where(_is_valid()).select(_digest().alias("id"), "bases").distinct()
+        unsettled = valid.selectExpr("*", f"explode(sequence(0, {len(self._classes) - 1})) class_no")
+        found = []
+        for segment_bases in SEGMENT_BASES:
+            waiting = unsettled.drop("class_no").distinct() if found else valid
+            close = self._close_matches(waiting, segment_bases)
+            found.append(materialize(close.join(unsettled, ["id", "class_no"], "left_semi")))
+            unsettled = materialize(unsettled.join(found[-1], settled_by, "left_anti"))
+        return reduce(DataFrame.union, found), unsettled
 
     def _match_in_place(self, samples: DataFrame) -> DataFrame:
         panel = self._broadcast
@@ -103,17 +131,18 @@ class Panel:
 
         return samples.withColumn("_tallies", tallies_of(F.when(_is_valid(), F.col("bases"))))
 
-    def _close_matches(self, samples: DataFrame) -> DataFrame:
+    def _close_matches(self, samples: DataFrame, segment_bases: int) -> DataFrame:
         """All nearest entries of the samples that have fewer mismatches than segments.
 
         Such a match leaves some segment intact, so it lies in one of the sample's own cells.
         """
-        n_cells = max(1, math.ceil(self._n_bases / SEGMENT_BASES / SEGMENTS_PER_CELL))
-        segments = F.regexp_extract_all("bases", F.lit(f".{{{SEGMENT_BASES}}}"), 0)
+        n_cells = max(1, math.ceil(self._n_bases / segment_bases / SEGMENTS_PER_CELL))
+        segments = F.regexp_extract_all("bases", F.lit(f".{{{segment_bases}}}"), 0)
         cells = F.transform(segments, lambda bases, at: F.pmod(F.xxhash64(at, bases), n_cells))
         cell = F.explode(F.array_distinct(cells))
         probes, items = (_in_cells(rows, cell) for rows in (samples, self._entries))
-        hits = apply_in_tiles(probes, items, _close_hits, f"id bigint, {_TALLY}, entry bigint")
+        kernel = partial(_close_hits, segment_bases)
+        hits = apply_in_tiles(probes, items, kernel, f"id binary, {_TALLY}, entry bigint")
         return hits.distinct().drop("entry")
 
     def _standings(self) -> Column:
@@ -135,6 +164,11 @@ def _is_valid() -> Column:
     return matches("bases", "[ACGT]+")
 
 
+def _digest() -> Column:
+    """Stands for a sample's bases, so that equal samples are matched once."""
+    return F.unhex(F.md5("bases"))
+
+
 def _in_cells(sequences: DataFrame, cell: Column) -> DataFrame:
     load = F.greatest(F.length("bases") / BASES_PER_LOAD, F.lit(1))
     return sequences.withColumns({"load": load, "cell": cell})
@@ -150,7 +184,8 @@ def _attach(samples: DataFrame, partial_tallies: DataFrame) -> DataFrame:
     summed = partial_tallies.groupBy("id", "class_no", "distance").agg(F.sum("n").alias("n"))
     nearest = top_k_per_group(summed.repartition("id"), ["id", "class_no"], ["distance"], 1)
     tallies = F.collect_list(F.struct("class_no", "distance", "n")).alias("_tallies")
-    return samples.join(nearest.groupBy("id").agg(tallies), "id", "left")
+    by_digest = nearest.groupBy(F.col("id").alias("_digest")).agg(tallies)
+    return lookup_join(samples.withColumn("_digest", _digest()), store(by_digest), "_digest", "left")
 
 
 def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:
@@ -166,11 +201,14 @@ def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:
     return concat_tables(found)
 
 
-def _close_hits(samples: pa.Table, entries: pa.Table) -> pa.Table:
-    found, n_segments = [], count_bases(samples["bases"]) // SEGMENT_BASES
+def _close_hits(segment_bases: int, samples: pa.Table, entries: pa.Table) -> pa.Table:
+    found, n_segments = [], count_bases(samples["bases"]) // segment_bases
     entries = entries.rename_columns({"id": "entry", "count": "n"})
-    for sample, entry, distance in nearest_entries(samples["bases"], entries["bases"]):
-        close = distance < n_segments[sample]
-        hits = {name: entries[name].take(entry[close]) for name in ("class_no", "n", "entry")}
-        found.append({"id": samples["id"].take(sample[close]), "distance": distance[close], **hits})
+    for class_no in np.unique(entries["class_no"]):
+        members = entries.filter(pc.field("class_no") == class_no)
+        for sample, entry, distance in nearest_entries(samples["bases"], members["bases"]):
+            close = distance < n_segments[sample]
+            hits = {name: members[name].take(entry[close]) for name in ("class_no", "n", "entry")}
+            hits |= {"id": samples["id"].take(sample[close]), "distance": distance[close]}
+            found.append(hits)
     return concat_tables(found)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from quillwort.jobs import abstracts, abstracts_sql, points, points_sql, sequences, sequences_sql
-from quillwort.operators.neighbours import documents, outliers, pivot_tree
+from quillwort.operators.neighbours import documents, outliers, pivot_tree, sparse_kernel
 from quillwort.operators.neighbours.dense_kernel import nearest_distances
 from quillwort.plans.sizing import local_rows
 from tests.support import (
@@ -52,11 +52,31 @@ def test_document_search_equals_brute_force(spark, burstiness, n_documents, any_
     assert_same_rows(found, brute_force_neighbours(queries, corpus, 4))
 
 
-def test_a_failed_audit_falls_back_to_the_exact_search(spark):
+def test_a_larger_corpus_compares_a_smaller_share_of_its_pairs(spark, monkeypatch):
+    def counting(dense, row, *others):
+        compared.add(len(row))
+        return dots(dense, row, *others)
+
+    dots, shares = sparse_kernel._dots, []
+    monkeypatch.setattr(sparse_kernel, "_dots", counting)
+    monkeypatch.setattr(documents, "MAX_BROADCAST_LOAD", 0)
+    for scale in ("sf0.01", "sf0.1"):
+        compared = spark.sparkContext.accumulator(0)
+        outcomes = tuples(abstracts.abstract_knn_leave_one_out(spark, data_folder(scale)))
+        shares.append(compared.value / sum(n_docs for *_, n_docs in outcomes) ** 2)
+    assert 0 < shares[1] < min(0.2, shares[0] / 2)
+
+
+@pytest.mark.filterwarnings("error:only")
+def test_a_failed_audit_lengthens_the_lists(spark, monkeypatch):
+    monkeypatch.delattr(documents, "nearest_documents")
     queries, corpus = np.split(np.random.default_rng(3).random((330, 12)), [30])
     tables = sparse_table(spark, queries), sparse_table(spark, corpus)
     found = documents.nearly_nearest_documents(*tables, k=1)
     assert_same_rows(found, brute_force_neighbours(queries, corpus, 1))
+    monkeypatch.setattr(documents, "CHAMPIONS_PER_NEIGHBOUR", [1])
+    with pytest.warns(UserWarning, match="audited neighbours"):
+        assert documents.nearly_nearest_documents(*tables, k=1).count() == 30
 
 
 def test_approximate_neighbours_are_close_without_falling_back(spark, monkeypatch):
@@ -106,13 +126,45 @@ def test_outlier_estimates_are_close_upper_bounds(spark, awkward, monkeypatch):
 
 def test_a_failed_audit_widens_the_outlier_search(spark, monkeypatch):
     monkeypatch.setattr(pivot_tree, "POINTS_PER_CELL", 8)
-    monkeypatch.setattr(outliers, "CELL_BUDGETS", [1])
+    monkeypatch.setattr(outliers, "CELL_BUDGETS", [1, 2, 50])
     matrix = np.random.default_rng(6).normal(size=(400, 4))
     estimates = tuples(outliers.OutlierSearch(point_table(spark, matrix), k=5).estimates(1))
     ratios = np.array(estimates)[:, 1] / np.sort(all_distances(matrix, matrix))[:, 5]
     assert 1 <= ratios.min() and ratios.max() <= 1.1 + 1e-5
 
 
+def test_a_probe_travels_once_per_pack_and_skips_far_cells(spark, monkeypatch):
+    monkeypatch.setattr(pivot_tree, "POINTS_PER_CELL", 30)
+    clouds = np.random.default_rng(7).normal(size=(1920, 20)) + np.repeat([0, 50, 99], 640)[:, None]
+    tree = pivot_tree.PivotTree(point_table(spark, clouds), len(clouds), 11)
+    probes = tree.route(tree.members, 1, None)
+    copies, visits = probes.selectExpr("count(*) / 1920", "sum(size(homes)) / 1920").first()
+    assert copies < 3 and 5 * copies < visits < 64 / 2
+
+
+def test_approximate_verdicts_are_exact_or_null_for_unrelated_samples(spark):
+    source = data_folder("sf0.01")
+    samples, panel = sequences._all_samples(spark, source), sequences._panel(spark, source)
+    least = panel.nearest(samples).groupBy("id").min("min_distance").toDF("id", "least")
+    is_decided = "least < length(bases) div 6 OR NOT bases RLIKE '^[ACGT]+$'"
+    exact = panel.classify(samples).join(least, "id")
+    expected = tuples(exact.selectExpr("id", "seq_id", f"if({is_decided}, verdict, NULL)"))
+    assert tuples(sequences.sequence_classify_approx(spark, source)) == expected
+    assert 0 < sum(verdict is None for *_, verdict in expected) < len(expected) / 2
+
+
+def test_searches_of_stored_vectors_fit_nothing(spark, awkward, tmp_path, monkeypatch):
+    vectors = tuples(abstracts.abstract_tfidf(spark, awkward, output=str(tmp_path)))
+    doc_id = vectors[0][1]
+    one = abstracts.abstract_tfidf(spark, awkward, doc_id=doc_id)
+    assert_same_rows(one, [row for row in vectors if row[1] == doc_id])
+    jobs = (abstracts.abstract_knn_search, abstracts.abstract_knn_leave_one_out)
+    expected = [job(spark, awkward).toArrow() for job in jobs]
+    monkeypatch.delattr(abstracts.TfidfModel, "fit")
+    for job, rows in zip(jobs, expected):
+        assert_same_rows(job(spark, awkward, model=str(tmp_path)), rows)
+
+
 def test_approximate_searches_of_nothing(spark, empty):
     assert abstracts.abstract_knn_search_approx(spark, empty).count() == 0
     assert points.point_outlier_scores_approx(spark, empty).count() == 0
