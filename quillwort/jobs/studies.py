@@ -3,6 +3,7 @@
 A summary is positive if its id starts with 1. The ``test`` collection never influences the
 dictionary, the scaling or the weights. ``descent`` stands for the keywords ``rate``, ``tolerance``,
 ``penalty`` and ``max_epochs``, which :class:`quillwort.models.descent.Descent` explains.
+A job that takes ``model``, an ``output`` of ``study_logreg_resume``, loads that instead of training.
 """
 
 from collections.abc import Sequence
@@ -75,33 +76,43 @@ def study_logreg_resume(
 
 
 def study_top_weighted_words(
-    spark: SparkSession, source: Source, *, k: int = 50, **descent: float
+    spark: SparkSession, source: Source, *, k: int = 50, model: str | None = None, **descent: float
 ) -> DataFrame:
     """The words that speak most strongly for the positive class."""
-    return _top_words(_classifier(spark, source, descent), k)
+    return _top_words(_classifier(spark, source, model, descent), k)
 
 
 def study_predictions(
-    spark: SparkSession, source: Source, *, threshold: float = THRESHOLD, **descent: float
+    spark: SparkSession,
+    source: Source,
+    *,
+    threshold: float = THRESHOLD,
+    model: str | None = None,
+    **descent: float,
 ) -> DataFrame:
     """The margin and the prediction for every test document."""
     test = _studies(spark, source, "test").drop("text")
-    return _classifier(spark, source, descent).score(test, threshold)
+    return _classifier(spark, source, model, descent).score(test, threshold)
 
 
 def study_false_positives(
-    spark: SparkSession, source: Source, *, k: int = 3, **settings: float
+    spark: SparkSession, source: Source, *, k: int = 3, model: str | None = None, **settings: float
 ) -> DataFrame:
     """The first test documents, by id, that are wrongly called positive, with their text."""
-    predictions = study_predictions(spark, source, **settings)
+    predictions = study_predictions(spark, source, model=model, **settings)
     return _false_positives(predictions, _studies(spark, source, "test"), k)
 
 
 def study_threshold_sweep(
-    spark: SparkSession, source: Source, *, thresholds: Sequence[int] = range(21), **descent: float
+    spark: SparkSession,
+    source: Source,
+    *,
+    thresholds: Sequence[int] = range(21),
+    model: str | None = None,
+    **descent: float,
 ) -> DataFrame:
     """The confusion counts and F1 at each of several thresholds, to choose one from."""
-    counts = threshold_sweep(study_predictions(spark, source, **descent), thresholds)
+    counts = threshold_sweep(study_predictions(spark, source, model=model, **descent), thresholds)
     return with_ratios(counts, ["f1"])
 
 
@@ -152,12 +163,12 @@ def study_stream_scoring(
     if not model.latest():
         _train_and_save(spark, source, output, descent)
     classifier = TextClassifier(model.latest_table())
-    arriving = _labelled(stream_table(spark, source, "corpus_lines"), "test").drop("text")
-    return append_stream(classifier.score(arriving, threshold), output)
+    arriving = _labelled(stream_table(spark, source, "corpus_lines", line_ids=True), "test")
+    return append_stream(classifier.score(arriving.drop("text"), threshold), output)
 
 
 def _studies(spark: SparkSession, source: Source, corpus: str) -> DataFrame:
-    return _labelled(read_table(spark, source, "corpus_lines"), corpus)
+    return _labelled(read_table(spark, source, "corpus_lines", corpus=corpus), corpus)
 
 
 def _labelled(lines: DataFrame, corpus: str) -> DataFrame:
@@ -171,7 +182,14 @@ def _features_and_stats(spark: SparkSession, source: Source) -> tuple[TfidfModel
     return features, feature_stats(features.dictionary, features.entries(train))
 
 
-def _classifier(spark: SparkSession, source: Source, descent: dict[str, float]) -> TextClassifier:
+def _classifier(
+    spark: SparkSession, source: Source, model: str | None, descent: dict[str, float]
+) -> TextClassifier:
+    if model:
+        saved = CommitLog(spark, f"{model}/model").latest_table()
+        if saved is None or descent:
+            raise ValueError(f"{model} must hold a finished model, which takes no training settings")
+        return TextClassifier(saved)
     classifier, _ = train_classifier(_studies(spark, source, "train"), Descent(**descent))
     return classifier
 
@@ -192,5 +210,8 @@ def _top_words(classifier: TextClassifier, k: int) -> DataFrame:
 
 def _false_positives(predictions: DataFrame, test: DataFrame, k: int) -> DataFrame:
     first = top_k(predictions.where("label = 0 AND predicted = 1"), ["doc_id", "line_id"], k)
-    with_text = test.select("line_id", "text").join(F.broadcast(first), "line_id")
+    # As literals, the few ids reach the scan, and no other line is parsed again.
+    first = first.toArrow()
+    texts = test.where(F.col("line_id").isin(first["line_id"].to_pylist())).select("line_id", "text")
+    with_text = texts.join(F.broadcast(test.sparkSession.createDataFrame(first)), "line_id")
     return with_text.select("rank_no", "line_id", "doc_id", "margin", "text")

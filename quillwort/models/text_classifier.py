@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quillwort.models.descent import Descent, Epoch, logistic_terms
 from quillwort.models.scaling import feature_stats
 from quillwort.models.tfidf import TfidfModel, tfidf_rows
-from quillwort.plans.batches import SparseRows
+from quillwort.plans.batches import SparseRows, list_lengths
 from quillwort.plans.reduction import sum_vectors
 from quillwort.plans.workspace import cached, materialize_and_measure
 from quillwort.sources.filesystem import CommitLog
@@ -25,7 +25,7 @@ from quillwort.sources.filesystem import CommitLog
 # Below this many entries a task costs more to start, epoch after epoch, than to run.
 MIN_TASK_ENTRIES = 250_000
 
-_BLOCK = "labels binary, row binary, column binary, value binary"
+_BLOCK = "labels binary, sizes binary, column binary, value binary"
 
 
 class TextClassifier:
@@ -114,7 +114,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator
         yield pa.record_batch(
             {
                 "labels": [batch["label"].to_numpy().astype(np.int8).tobytes()],
-                "row": [rows.row.astype(np.int32).tobytes()],
+                "sizes": [list_lengths(batch["indices"]).astype(np.int32).tobytes()],
                 "column": [rows.column.astype(np.int32).tobytes()],
                 "value": [rows.value.tobytes()],
             }
@@ -127,7 +127,8 @@ def _loss_terms(
     """Per block: the loss, the sum of the residuals, and their sum times each raw feature."""
     for block in (block for batch in batches for block in batch.to_pylist()):
         labels = np.frombuffer(block["labels"], np.int8)
-        row, column = (np.frombuffer(block[name], np.int32) for name in ("row", "column"))
+        sizes, column = (np.frombuffer(block[name], np.int32) for name in ("sizes", "column"))
+        row = np.repeat(np.arange(len(labels)), sizes)
         rows = SparseRows(len(labels), row, column, np.frombuffer(block["value"]))
         loss, probabilities = logistic_terms(_margins(rows, slopes, offset), labels)
         residuals = probabilities - labels

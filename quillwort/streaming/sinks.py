@@ -30,29 +30,33 @@ class StreamTable:
     """A Parquet table fed by micro-batches: upserted if it has a key, otherwise appended to.
 
     A batch writes only its own rows, and readers take each key from the latest batch that has
-    it. Every ``MAX_UNMERGED_PARTS`` batches the parts of a keyed table are merged into one.
+    it. Once over ``MAX_UNMERGED_PARTS`` parts are of one tier, they merge into one of the next. So
+    the parts in a commit, and the times that a row is rewritten, grow with the log of the batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
         self._spark, self._path, self._schema, self._key = spark, path, schema, key
         self._log = CommitLog(spark, path)
+        self._done = self._log.latest() or {"batch": -1, "parts": []}
 
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
-        done = self._log.latest()
-        return self._merge(done["parts"] if done else []).drop("_batch")
+        return self._merge(self._done["parts"]).drop("_batch")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch, unless an earlier attempt has added it."""
-        done = self._log.latest() or {"batch": -1, "parts": []}
-        if batch_id <= done["batch"]:
+        if batch_id <= self._done["batch"]:
             # A replayed batch must still be computed, or the stream's state would miss it.
             rows.write.format("noop").mode("append").save()
             return
-        parts = [*done["parts"], self._write(rows.withColumn("_batch", F.expr(f"{batch_id}L")))]
-        if self._key and len(parts) > MAX_UNMERGED_PARTS:
-            parts = [self._write(self._merge(parts))]
-        self._log.commit(batch_id, {"batch": batch_id, "parts": parts})
+        parts = [*self._done["parts"], self._write(rows.withColumn("_batch", F.expr(f"{batch_id}L")))]
+        tiers = [*self._done.get("tiers", [0] * (len(parts) - 1)), 0]
+        while (n_alike := tiers.count(tiers[-1])) > MAX_UNMERGED_PARTS:
+            parts[-n_alike:] = [self._write(self._merge(parts[-n_alike:]))]
+            tiers[-n_alike:] = [tiers[-1] + 1]
+        record = {"batch": batch_id, "parts": parts, "tiers": tiers}
+        self._log.commit(batch_id, record)
+        self._done = record
 
     def _write(self, rows: DataFrame) -> str:
         part = unique_name("rows")

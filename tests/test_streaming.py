@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from quillwort.cli import find_jobs
 from quillwort.jobs import studies
@@ -72,6 +73,19 @@ def test_scoring_continues_without_retraining(spark, awkward, deliver, tmp_path,
     monkeypatch.delattr(studies, "train_classifier")
     assert_same_rows(score([2, 3]), expected)
     assert_same_rows(score([]), expected)
+    assert_same_rows(studies.study_predictions(spark, awkward, model=f"{tmp_path}/out"), expected)
+    for job in (studies.study_top_weighted_words, studies.study_threshold_sweep):
+        assert not job(spark, awkward, model=f"{tmp_path}/out").isEmpty()
+
+
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_commit_records_stay_short(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(sinks, "MAX_UNMERGED_PARTS", 1)
+    table = sinks.StreamTable(spark, str(tmp_path), StructType.fromDDL("id int, batch int"), key)
+    for batch in range(9):
+        table.write_batch(spark.sql(f"SELECT {batch % 3} AS id, {batch} AS batch"), batch)
+        assert len(CommitLog(spark, str(tmp_path)).latest()["parts"]) == (batch + 1).bit_count()
+    assert_same_rows(table.read(), [(batch % 3, batch) for batch in range(6 if key else 0, 9)])
 
 
 def test_a_run_leaves_the_session_settings_alone(spark, awkward):
