@@ -2,17 +2,19 @@
 
 import logging
 from functools import reduce
+from itertools import chain, count, filterfalse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.jobs.club_questions import QUESTIONS
 from quillwort.operators.constraints import LOADED, check_constraints
-from quillwort.operators.mutation import delete_matching, update_from, update_where
+from quillwort.operators.mutation import delete_matching, delete_where, update_from, update_where
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
 from quillwort.plans.workspace import output_folder, unique_name
 from quillwort.sources.catalog import Database
+from quillwort.sources.filesystem import Folder
 from quillwort.sources.reports import write_text
 from quillwort.sources.tables import SCHEMAS, Source, read_table
 
@@ -50,10 +52,13 @@ def club_questions_report(
 ) -> DataFrame:
     """Load the club's tables, answer the twelve questions, and count each answer's rows.
 
-    Each answer is written sorted under ``<output>/answers``. It stays available to SQL as a view
-    named after its question, as does each of its inputs as ``loaded_<table>``.
+    Each answer is written sorted under ``<output>/answers``, or in later runs ``answers-2`` and so
+    on. It stays available to SQL as a view named after its question, as does each of its inputs as
+    ``loaded_<table>``.
     """
     club = Database(spark, database, output_folder(spark, output, database))
+    versions = chain(["answers"], (f"answers-{run}" for run in count(2)))
+    version = next(filterfalse(Folder(spark, club.folder).has, versions))
     for name in _load_club(club, source):
         spark.table(f"{database}.{name}").createOrReplaceTempView(f"loaded_{name}")
     tables = {name: spark.table(f"loaded_{name}") for name in KEYS}
@@ -64,7 +69,7 @@ def club_questions_report(
         answer.createOrReplaceTempView(name)
         ordered = spark.table(name).orderBy(*map(F.asc_nulls_last, answer.columns))
         counted = ordered.observe(written, F.count("*").alias("n_rows"))
-        write_text(counted, f"{club.folder}/answers/{number:02d}_{name}")
+        write_text(counted, f"{club.folder}/{version}/{number:02d}_{name}")
         return number, name, written.get["n_rows"]
 
     answers = map_concurrently(spark, write_answer, range(len(QUESTIONS), 0, -1))
@@ -111,12 +116,19 @@ def sightings_delete_where(
     output: str | None = None,
     database: str = "club_edits",
     loc_class: str = "Mine",
+    condition: str | None = None,
 ) -> DataFrame:
-    """Delete the sightings at one class of location from a stored copy of the sightings."""
+    """Delete the sightings at one class of location from a stored copy of the sightings.
+
+    With ``condition``, a SQL predicate, the sightings for which it is true are deleted instead.
+    """
     edits = Database(spark, database, output_folder(spark, output, database))
     table = edits.load_table("sightings", read_table(spark, source, "sightings"))
-    locations = read_table(spark, source, "features").where(F.col("loc_class") == loc_class)
-    table.replace(delete_matching(table.read(), locations, "loc_name"))
+    if condition:
+        table.replace(delete_where(table.read(), F.expr(condition)))
+    else:
+        locations = read_table(spark, source, "features").where(F.col("loc_class") == loc_class)
+        table.replace(delete_matching(table.read(), locations, "loc_name"))
     return table.read()
 
 

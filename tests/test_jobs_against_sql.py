@@ -36,7 +36,7 @@ def check(spark, name, folder):
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def checks(request, spark, awkward, empty):
     """The selected checks on one set of tables, run side by side since each mostly waits."""
-    folder = {"sample": data_folder("sf0.01"), "awkward": awkward, "empty": empty}[request.param]
+    folder = {"awkward": awkward, "empty": empty}.get(request.param) or data_folder("sf0.01")
     selected = (test for test in request.session.items if "checks" in test.fixturenames)
     names = dict.fromkeys(test.callspec.params["name"] for test in selected)
     routes = large_table_routes(spark) if folder == awkward else nullcontext()
