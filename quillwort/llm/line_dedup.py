@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,6 @@ from quillwort.llm.line_filters import (
     DESCRIBED_LINES,
     candidate_pairs,
     describe_lines,
-    line_words,
     reach,
     word_frequencies,
 )
@@ -38,7 +38,7 @@ from quillwort.llm.set_joins import (
     meetings,
     text_load,
 )
-from quillwort.llm.text_batches import map_text_slices
+from quillwort.llm.text_batches import Words, map_text_slices
 from quillwort.plans.batches import rank_in_runs
 from quillwort.plans.scratch import Scratch
 from quillwort.plans.skew import lookup_join
@@ -150,7 +150,7 @@ def _invite(threshold: Fraction, tiles: pa.RecordBatch) -> pa.RecordBatch:
 
 def _verify(threshold: Fraction, tiles: pa.RecordBatch) -> pa.RecordBatch:
     """The probes that match an earlier line of their tile, by the words themselves."""
-    words = line_words(tiles["text"])
+    words = Words.split(pc.ascii_lower(tiles["text"]))
     sets = Sets(words.counts, words.codes)
     order = np.argsort(np.lexsort(arrays(tiles, "line_no", "text_hash", "position")))
     is_matched = np.zeros(tiles.num_rows, bool)

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from quillwort.llm.set_joins import Pairs, Sets, arrays, pairs_in_ranges, set_digests
 from quillwort.llm.text_batches import (
-    Words,
     byte_lengths,
     cut_bytes,
     joined_bytes,
     starts_of,
     text_slices,
+    word_hashes,
 )
 from quillwort.plans.batches import concat_ranges, list_lengths, to_lists
 from quillwort.plans.reduction import sum_vectors
@@ -35,19 +35,14 @@ DESCRIBED_LINES = (
 )
 
 
-def line_words(lines: pa.Array) -> Words:
-    """The words between ASCII white space, with A to Z as lower case."""
-    return Words.split(pc.ascii_lower(lines))
-
-
 def word_frequencies(texts: DataFrame, counters: int) -> np.ndarray:
     """Count all words in a fixed number of hashed counters; one byte each, on a log scale."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         totals = np.zeros(counters, np.float32)
         for batch in text_slices(batches):
-            words = line_words(batch["text"])
-            np.add.at(totals, words.hashes() % counters, np.bincount(words.codes).astype(np.float32))
+            _, hashes = word_hashes(pc.ascii_lower(batch["text"]))
+            np.add.at(totals, _counter_of(hashes, counters), np.float32(1))
         yield totals
 
     totals = sum_vectors(texts.select("text"), count, counters, np.float32)
@@ -59,12 +54,14 @@ def describe_lines(
 ) -> pa.RecordBatch:
     """One row of ``DESCRIBED_LINES`` for each line that has a word."""
     lines = pc.split_pattern(batch["text"], "\n")
-    words = line_words(lines.flatten())
-    hashes = words.hashes()
-    rarity = frequencies[hashes % len(frequencies)].astype(np.uint64) << 56 | hashes >> 8
+    n_words, every_hash = word_hashes(pc.ascii_lower(lines.flatten()))
+    words = pa.array(every_hash).dictionary_encode()
+    hashes = words.dictionary.to_numpy()
+    frequency = frequencies[_counter_of(hashes, len(frequencies))]
+    rarity = frequency.astype(np.uint64) << 56 | hashes >> 8
     by_rarity, rank = np.argsort(rarity), np.empty(len(hashes), np.int64)
     rank[by_rarity] = np.arange(len(hashes))
-    sets = Sets(words.counts, rank[words.codes])
+    sets = Sets(n_words, rank.take(words.indices.to_numpy()))
     ordered = hashes[by_rarity][sets.elements]
 
     worded = np.flatnonzero(sets.sizes)
@@ -115,6 +112,10 @@ def candidate_pairs(tiles: pa.RecordBatch, order: np.ndarray, threshold: Fractio
         yield a[best_first], b[best_first]
 
 
+def _counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
+    return ((hashes >> 32) * counters >> 32).view(np.int64)
+
+
 def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """For each set a power of two of bits, about one per element, each flipped by its elements."""
     bits = np.clip(1 << np.ceil(np.log2(sizes)).astype(np.int64), 64, MAX_BITMAP_BITS)
