@@ -72,7 +72,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each under ``<output>/<name>``."""
-    docs, output = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, output, "corpus")
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    output = output_folder(spark, output, "corpus")
     for name, stage in STAGES:
         docs = store(stage(spark, on_all_cores(docs), sf_dir), f"{output}/{name}")
     return docs

@@ -55,11 +55,11 @@ def format_windows(
 ) -> DataFrame:
     """One row per window of the conversations in ``turns (conv_id, turn, role, text)``.
 
-    A window's ``text`` has ``n_context`` repeated turns, then ``n_new`` ones from the conversation's
-    turn number ``first_turn``, counted from 0. ``loss_spans`` are the half-open ranges of code
-    points that hold new assistant texts. ``n_tokens`` sums ``count_tokens`` of each turn's body and
-    its markers. History gives way to new turns, and no turn is cut: only a window whose one new turn
-    does not fit beside the system turn exceeds the ``budget``.
+    A window's ``text`` has ``n_context`` repeated turns, then ``n_new`` ones from the
+    conversation's turn number ``first_turn``, counted from 0. ``loss_spans`` are the half-open
+    ranges of code points that hold new assistant texts. ``n_tokens`` sums ``count_tokens`` of each
+    turn's body and its markers. History gives way to new turns, and no turn is cut: only a window
+    whose one new turn does not fit beside the system turn exceeds the ``budget``.
 
     The system turn is a first turn of that role. A null role or text is empty, and the null ids are
     one conversation. Every row is a turn, repeated or not. Null turn numbers come last, and ties go
@@ -72,14 +72,13 @@ def format_windows(
         "turn",
         *(text_or_empty(name).alias(name) for name in ("role", "text")),
     )
-    order = ["conv.id", F.asc_nulls_last("turn"), "role", F.left("text", F.lit(64)), F.xxhash64("text")]
-    body = turn_body(F.col("role"), F.col("text"))
-    tokens = (count_tokens(body) + MARKER_TOKENS).cast("long")
-    numbered = store(
-        number_rows(given, order).select("conv", "pos", "role", body.alias("body"), tokens.alias("tokens"))
-    )
+    ties = ["role", F.left("text", F.lit(64)), F.xxhash64("text")]
+    numbered = number_rows(given, ["conv.id", F.asc_nulls_last("turn"), *ties])
+    numbered = numbered.withColumn("body", turn_body(F.col("role"), F.col("text")))
+    tokens = (count_tokens(F.col("body")) + MARKER_TOKENS).cast("long").alias("tokens")
+    numbered = store(numbered.select("conv", "pos", "role", "body", tokens))
 
-    firsts = store(numbered.groupBy("conv").agg(F.min("pos").alias("first"), F.count("*").alias("n")))
+    firsts = store(numbered.groupBy("conv").agg(F.expr("min(pos) first"), F.expr("count(*) n")))
     at, last_block = F.col("pos") - F.col("first"), F.expr(f"(n - 1) div {BLOCK_TURNS}")
     # A turn also goes to the blocks that may repeat it: the next one, or all for the system turn.
     reach = F.when((at == 0) & (F.col("role") == "system"), last_block)
@@ -97,9 +96,10 @@ def format_windows(
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read windows back, and digest each conversation, to show that formatting lost nothing.
 
-    ``turns_sha256`` covers role, ``\\n``, text and ``\\n`` of each of the ``n_turns``. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the mask. ``formatted_chars`` is the length of
-    all ``n_windows``. SHA-256 is sequential, so a conversation streams through one task here.
+    ``turns_sha256`` covers role, ``\\n``, text and ``\\n`` of each of the ``n_turns``.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. ``formatted_chars``
+    is the length of all ``n_windows``. SHA-256 is sequential, so a conversation streams through one
+    task here.
     """
     needed = windows.select("conv_id", "first_turn", "n_context", "text", "loss_spans")
     ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
@@ -109,10 +109,11 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 def plan_spans(
     tokens: list[int], first: int, room: int, history_turns: int
 ) -> Iterator[tuple[int, int, int]]:
-    """For the turns from ``first`` on, where each window's history and new turns start, and stop."""
+    """From turn ``first`` on, where each window's history and new turns start, and it stops."""
     before = [0, *accumulate(tokens)]
     while first < len(tokens):
-        start = min(max(bisect_left(before, before[first + 1] - room), first - history_turns), first)
+        earliest_fitting = bisect_left(before, before[first + 1] - room)
+        start = min(max(earliest_fitting, first - history_turns), first)
         stop = max(bisect_right(before, before[start] + room) - 1, first + 1)
         yield start, first, stop
         first = stop

@@ -49,7 +49,7 @@ def document_quality_scores(
     docs = read_documents(spark, sf_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
-    model = QualityClassifier.fit(docs, labels.selectExpr("doc_id", "quality AS label"), max_examples)
+    model = QualityClassifier.fit(docs, labels.selectExpr("doc_id", "quality label"), max_examples)
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 

@@ -1,17 +1,24 @@
-"""DuckDB statements of the corpus jobs that SQL can state, by comparing everything with everything."""
+"""DuckDB statements of the corpus jobs that SQL can state, by brute force."""
+
+from string import ascii_lowercase, ascii_uppercase
 
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
-_ASCII_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_ASCII_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 DOCUMENT_NEAR_DUPLICATES = f"""
 WITH RECURSIVE
 worded AS (SELECT doc_id, {_WORDS.format(_ASCII_LOWER)} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', first, second) AS shingle
-    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS first, unnest(words[2:]) AS second FROM worded)
+    FROM (
+        SELECT doc_id, len(words) AS n, unnest(words) AS first, unnest(words[2:]) AS second
+        FROM worded
+    )
     WHERE second IS NOT NULL OR n = 1
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
 shared AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2

@@ -28,7 +28,7 @@ Merges = Mapping[tuple[int, int], tuple[float, int]]
 
 
 class Paths(NamedTuple):
-    """For each node, the weight of its best path, the last piece, and the node where that starts."""
+    """For each node, the weight of its best path, its last piece, and where that starts."""
 
     weight: np.ndarray
     piece: np.ndarray
@@ -88,14 +88,16 @@ class Vocabulary:
             borders = np.flatnonzero(np.diff(depth[edges[0]], prepend=-1, append=-1))
             for low, high in pairwise(borders.tolist()):
                 end, origin, last = edges[:, low:high]
-                pairs = (piece[origin] << 32 | last).tolist()
-                value = weight[origin] + self._scores[last] + np.fromiter(map(junction, pairs), float)
+                joints = np.fromiter(map(junction, (piece[origin] << 32 | last).tolist()), float)
+                value = weight[origin] + joints + self._scores[last]
                 np.maximum.at(weight, end, value)
                 won = np.flatnonzero(value == weight[end])
                 piece[end[won]], start[end[won]] = last[won], origin[won]
         return Paths(weight[same], piece[same], start[same], is_root)
 
-    def _pieces_ending_at(self, ends: np.ndarray, parent: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    def _pieces_ending_at(
+        self, ends: np.ndarray, parent: np.ndarray, symbol: np.ndarray
+    ) -> np.ndarray:
         """Rows of end node, start node and piece for every piece that fits, short ones first."""
         at, state, found = ends, np.zeros(len(ends), np.int64), []
         while len(ends):

@@ -158,7 +158,9 @@ def known_wordings() -> list[tuple[str, str]]:
     """Every ``(licence, text)``: the texts with and without a title, and the notices."""
     wordings = list(TEXTS.items())
     for licence, name in NAMES.items():
-        wordings += [(licence, " ".join(parts)) for parts in product(*NOTICE_PARTS, (name, licence))]
+        wordings += [
+            (licence, " ".join(parts)) for parts in product(*NOTICE_PARTS, (name, licence))
+        ]
         if licence in TEXTS:
             titles = (name, f"The {name}", f"The {name} ({licence})")
             wordings += [(licence, f"{title}\n{TEXTS[licence]}") for title in titles]

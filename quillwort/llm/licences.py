@@ -81,7 +81,8 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
     # Respelling never halves a text, so a unit much longer than every licence needs no digest.
     may_match = F.length("unit").between(1, 2 * (seen["longest"] or 0) + 100)
-    hashed = units.select("doc_id", "key", "at", _digest(F.when(may_match, _respelled(F.col("unit")))))
+    digest = _digest(F.when(may_match, _respelled(F.col("unit"))))
+    hashed = units.select("doc_id", "key", "at", digest)
     matches = lookup_join(hashed, digests.drop("size"), "digest", "left").groupBy("doc_id", "key")
     return matches.agg(
         F.min(F.when(F.col("at") == 0, F.col("licence"))).alias("whole_text_licence"),
@@ -101,7 +102,7 @@ def _joined(lines: Column) -> Column:
 
 
 def _respelled(unit: Column) -> Column:
-    """With one spelling of each word, and "all rights reserved" gone unless that is all there is."""
+    """With one spelling of each word, and "all rights reserved" gone unless it stands alone."""
     trimmed = F.coalesce(F.nullif(F.replace(unit, F.lit("allrightsreserved")), F.lit("")), unit)
     pairs = EQUIVALENT_SPELLINGS.items()
     return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), pairs, trimmed)

@@ -6,7 +6,7 @@ large group of near copies:
 
 1. Every line that passes the filters against an earlier one goes to the earliest, its *home*, and
    is verified against the lines it meets there. A crowded word's list is only searched in shares.
-2. A line that found no match, but has or may have further candidates, then searches its whole lists.
+2. A line that found no match, but has or may have further candidates, searches its whole lists.
 
 Only the text of candidates is fetched for verification.
 """
@@ -49,8 +49,8 @@ _NOMINATIONS = "id long, home_position long, home long, is_only boolean"
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 22) -> DataFrame:
     """The documents without their repeated lines, with ``n_lines`` and ``removed_lines`` added.
 
-    Lines end at ``\\n`` and are numbered from 0. A line's set is its distinct words, A to Z taken as
-    lower case. It goes if its Jaccard similarity with any earlier line, itself removed or not,
+    Lines end at ``\\n`` and are numbered from 0. A line's set is its distinct words, A to Z taken
+    as lower case. It goes if its Jaccard similarity with any earlier line, itself removed or not,
     reaches ``threshold``, exactly at it included. Earlier means by document, then by line number.
 
     Lines without a word stay, a null text stays null, and no row is dropped. Rows equal in id and
@@ -62,7 +62,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 22
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.store(_first_of_each_set(texts, least, counters))
         firsts = lines.select("id", F.struct("position", "text_hash").alias("key"), "line_no")
-        staying = lookup_join(firsts, _later_matches(lines, texts, least, scratch), "id", "left_anti")
+        matched = _later_matches(lines, texts, least, scratch)
+        staying = lookup_join(firsts, matched, "id", "left_anti")
         kept = scratch.keep(staying.groupBy("key").agg(F.collect_list("line_no").alias("kept")))
     return _rewritten(docs, kept)
 
@@ -113,7 +114,8 @@ def _later_matches(
         return matched
     probes = scratch.store(listed(lookup_join(lines, undecided, "id"), "true AS is_probe", "home"))
     cells = scratch.store(probes.select("cell").distinct())
-    items = lookup_join(listed(lines, "false AS is_probe", "id AS home"), cells, "cell", "left_semi")
+    entries = listed(lines, "false AS is_probe", "id AS home")
+    items = lookup_join(entries, cells, "cell", "left_semi")
     invited = in_tiles(probes.unionByName(items), partial(_invite, threshold), MEETINGS, scratch)
     seats, n_seats = scratch.store_and_count(invited.distinct())
     return matched.union(verified(seats)) if n_seats else matched
@@ -125,7 +127,7 @@ def _with_text(lines: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFram
     wanted = scratch.store(by_document.agg(F.collect_list(F.struct(*lines.columns)).alias("lines")))
     filled = computed_once(
         F.split("text", "\n"),
-        lambda parts: F.transform("lines", lambda line: line.withField("text", parts[line.line_no])),
+        lambda parts: F.transform("lines", lambda one: one.withField("text", parts[one.line_no])),
     )
     found = lookup_join(texts, wanted, "key").select(F.inline_outer(filled))
     return scratch.store(found.dropDuplicates(["id"]))

@@ -81,12 +81,14 @@ def describe_lines(
 
 
 def reach(at: str, threshold: Fraction) -> Column:
-    """The largest set that a set can match if the first word they share is its word number ``at``."""
+    """The largest set that a set can match if the first word they share is its number ``at``."""
     share, whole = threshold.as_integer_ratio()
     return F.expr(f"(size - {at}) * {share + whole}L div {share} - size").alias("reach")
 
 
-def candidate_pairs(tiles: pa.RecordBatch, order: np.ndarray, threshold: Fraction) -> Iterator[Pairs]:
+def candidate_pairs(
+    tiles: pa.RecordBatch, order: np.ndarray, threshold: Fraction
+) -> Iterator[Pairs]:
     """Each probe with the lines of its tile that pass all filters and are not later in ``order``.
 
     A probe's pairs are consecutive, those with the most alike bitmaps first.
@@ -119,7 +121,8 @@ def _counter_of(hashes: np.ndarray, counters: int) -> np.ndarray:
 def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """For each set a power of two of bits, about one per element, each flipped by its elements."""
     bits = np.clip(1 << np.ceil(np.log2(sizes)).astype(np.int64), 64, MAX_BITMAP_BITS)
-    places = np.repeat(starts_of(bits), sizes) + (hashes.view(np.int64) & np.repeat(bits - 1, sizes))
+    places = hashes.view(np.int64) & np.repeat(bits - 1, sizes)
+    places += np.repeat(starts_of(bits), sizes)
     flips = np.bincount(places, minlength=bits.sum()).astype(np.uint8)
     return cut_bytes(np.packbits(flips & 1), bits // 8)
 

@@ -40,7 +40,8 @@ class MinHashScheme:
         if not safe:
             raise ValueError(f"{n_hashes} hashes cannot hold the miss rate at {threshold}")
         self.band_rows, self.n_bands = max(safe), n_hashes // max(safe)
-        agreeing = _binomial_quantile(n_hashes, 1 - (1 - threshold) * (1 - 2**-bits), miss_rate / 100)
+        agreement = 1 - (1 - threshold) * (1 - 2**-bits)
+        agreeing = _binomial_quantile(n_hashes, agreement, miss_rate / 100)
         self.least_estimate = self._corrected(agreeing / n_hashes)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

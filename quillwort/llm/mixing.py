@@ -57,7 +57,8 @@ def mix_sources(
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "source", size, F.lit(seed)), 12) + 0.5
     rows = packed(docs, group=_group(), size=size, draw=draw / (1 << 52))
     feature = F.pow("size", length_tilt)
-    rate = F.coalesce("fixed_rate", F.least(F.exp(F.col("multiplier") * feature), F.lit(max_copies)))
+    tilted = F.exp(F.col("multiplier") * feature)
+    rate = F.coalesce("fixed_rate", F.least(tilted, F.lit(max_copies)))
 
     with Scratch(docs.sparkSession) as scratch:
         narrow = scratch.store(rows.drop("row"))
@@ -94,13 +95,15 @@ def _targets(
     """
     sizes = histogram.select("group", F.expr("size * count AS size"), F.lit(0.0).alias("weight"))
     given = weights.select(_group(), F.lit(None), F.col("weight").cast("double"))
-    summed = sizes.union(given).groupBy("group")
-    summed = summed.agg(F.sum("size").alias("source_size"), F.expr("greatest(sum(weight), 0) AS weight"))
+    sums = F.sum("size").alias("source_size"), F.expr("greatest(sum(weight), 0) AS weight")
+    summed = sizes.union(given).groupBy("group").agg(*sums)
     sources, total = scratch.store_and_measure(
         summed.where("source_size IS NOT NULL"), size=F.sum("source_size"), weight=F.sum("weight")
     )
     cap, weight = max_copies * F.col("source_size"), F.col("weight")
-    filling = running_totals(sources.where(weight > 0), [cap / weight], {"caps": cap, "weights": weight})
+    filling = running_totals(
+        sources.where(weight > 0), [cap / weight], {"caps": cap, "weights": weight}
+    )
     budget_left = total_share * (total["size"] or 0) - (F.col("caps") - cap)
     weight_left = F.greatest((total["weight"] or 0) - (F.col("weights") - weight), weight)
     level = filling.agg(F.max(budget_left / weight_left)).first()[0] or 0.0
@@ -123,8 +126,8 @@ def _solve_dual(
     target, multiplier, tokens = F.col("target"), F.col("multiplier"), F.col("tokens")
     is_full = target >= max_copies * F.col("source_size")
     fixed_rate = F.when(target == 0, 0.0).when(is_full, max_copies)
-    start = {"multiplier": 0.0, "low": float("-inf"), "high": float("inf")}
-    state = targets.withColumns({"fixed_rate": fixed_rate, **{k: F.lit(v) for k, v in start.items()}})
+    bracket = {"low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
+    state = targets.withColumns({"fixed_rate": fixed_rate, "multiplier": F.lit(0.0), **bracket})
 
     taken = F.col("count") * F.col("size") * rate
     slope = F.sum(F.when((rate < max_copies) | (multiplier == 0), taken * feature))
@@ -148,7 +151,7 @@ def _solve_dual(
 
 
 def _priority() -> Column:
-    """The order, from 0 to ``PRIORITY_BINS``, in which documents get one more copy than is whole."""
+    """The order, from 0 to ``PRIORITY_BINS``, in which documents have their rate rounded up."""
     fraction, draw = F.col("rate") - F.floor("rate"), F.col("draw")
     against = draw * (1 - fraction)
     return PRIORITY_BINS * (against / (against + fraction * (1 - draw)))
@@ -165,7 +168,8 @@ def _cutoffs(rated: DataFrame, scratch: Scratch) -> DataFrame:
     )
     source = Window.partitionBy("group")
     before = F.sum("whole").over(source) + F.sum("size").over(source.orderBy("bin")) - F.col("size")
-    bins = bins.select("group", F.struct("bin", (F.col("target") - before).alias("spare")).alias("at"))
+    spare = (F.col("target") - before).alias("spare")
+    bins = bins.select("group", F.struct("bin", spare).alias("at"))
     last_open = F.coalesce(F.max(F.when(F.col("at.spare") > 0, F.col("at"))), F.min("at"))
     borders = scratch.store(bins.groupBy("group").agg(last_open.alias("at")))
 

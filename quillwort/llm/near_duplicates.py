@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme | None = None) -
 
 
 def _with_first_of_group(docs: DataFrame, scheme: MinHashScheme, scratch: Scratch) -> DataFrame:
-    """Each row's ``doc_id``, ``key`` and ``n_shingles``, and the ``first`` key and id of its group."""
+    """Each row's ``doc_id``, ``key`` and ``n_shingles``, and its group's ``first`` key and id."""
     texts = docs.select(
         F.col("doc_id").cast("long"), document_key().alias("key"), text_or_empty().alias("text")
     )
@@ -154,7 +154,9 @@ def _sketch(scheme: MinHashScheme, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns | {name: values.take(own) for name, values in sketches.items()})
 
 
-def _likely_pairs(scheme: MinHashScheme, tiles: pa.RecordBatch, group: np.ndarray) -> Iterator[Pairs]:
+def _likely_pairs(
+    scheme: MinHashScheme, tiles: pa.RecordBatch, group: np.ndarray
+) -> Iterator[Pairs]:
     """Each probe with the earlier rows of its tile, from other groups, that may be similar to it.
 
     A probe's likeliest partner comes first. The caller may merge groups between chunks.

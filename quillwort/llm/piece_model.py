@@ -100,7 +100,8 @@ class PieceModel:
         for part in slices(list_lengths(lists), SLICE_BYTES // 4):
             ids = lists[part].flatten().fill_null(-1).to_numpy()
             ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-            joined = pc.binary_join(to_lists(self._surfaces.take(ids), list_lengths(lists[part])), b"")
+            surfaces = to_lists(self._surfaces.take(ids), list_lengths(lists[part]))
+            joined = pc.binary_join(surfaces, b"")
             try:
                 texts = joined.cast(pa.string())
             except pa.ArrowInvalid:

@@ -95,8 +95,8 @@ class Network:
             batch = random.integers(len(labels), size=BATCH_SIZE)
             rate = LEARNING_RATE * (1 - step / STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             gradients = self.gradients(features[batch], labels[batch])
-            inner = self.weights[0]
-            gradients[0] += FEATURE_PENALTY * inner / (np.linalg.norm(inner, axis=1)[:, None] + 1e-8)
+            per_feature = np.linalg.norm(self.weights[0], axis=1, keepdims=True)
+            gradients[0] += FEATURE_PENALTY * self.weights[0] / (per_feature + 1e-8)
             for weight, gradient, (first, second) in zip(self.weights, gradients, moments):
                 gradient += WEIGHT_DECAY * weight
                 first += 0.1 * (gradient - first)
@@ -117,9 +117,9 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Learn word vectors from all ``docs``, and the network from ``labels (doc_id, label)``.
 
-        At most ``max_examples`` labelled documents, drawn by a hash of their ids, reach the caller's
-        process as pooled vectors. Labels other than 0 and 1, null ids and ids with both labels are
-        ignored. Repeated rows count once. With no usable label every score is 0.5.
+        At most ``max_examples`` labelled documents, drawn by a hash of their ids, reach the
+        caller's process as pooled vectors. Labels other than 0 and 1, null ids and ids with both
+        labels are ignored. Repeated rows count once. With no usable label every score is 0.5.
         """
         vectors = WordVectors.fit(docs)
         shared = broadcast_model(docs.sparkSession, vectors)
@@ -129,8 +129,8 @@ class QualityClassifier:
                 yield to_lists(pooled.ravel(), np.full(len(pooled), pooled.shape[1]))
 
         usable = labels.select("doc_id", "label").where("doc_id IS NOT NULL AND label IN (0, 1)")
-        agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
-        drawn = agreed.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+        votes = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
+        drawn = votes.where("label IN (0, 1)").withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
         chosen = drawn.orderBy("draw").limit(max_examples)
         examples = (
             docs.select("doc_id", text_or_empty().alias("text"))
@@ -145,7 +145,7 @@ class QualityClassifier:
         return cls(vectors, Network.fit(features, examples["label"].to_numpy(), seed))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the chance of label 1, to every row. A null text scores as an empty one."""
+        """Add ``score``, the chance of label 1, to every row. A null text counts as empty."""
         shared = broadcast_model(docs.sparkSession, self)
 
         def score(texts: pa.Array) -> Iterator[pa.Array]:

@@ -12,6 +12,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from string import whitespace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -44,8 +45,9 @@ class Estimate(NamedTuple):
 class Measures(NamedTuple):
     """Counts over a text, all 0 for an empty one. Words lie between ASCII white space.
 
-    ``word_chars`` are the code points in words. ``n_dup_lines`` are the lines with a word that equal
-    an earlier line. ``n_repeat_words`` are the words within three-word phrases that occur again.
+    ``word_chars`` are the code points in words. ``n_dup_lines`` are the lines with a word that
+    equal an earlier line. ``n_repeat_words`` are the words within three-word phrases that occur
+    again.
     """
 
     n_words: Column
@@ -60,7 +62,7 @@ class Measures(NamedTuple):
         lines = F.filter(F.split(text, "\n"), has_word)
         counts = (
             F.size(words_of(text)),
-            F.length(reduce(lambda rest, space: F.replace(rest, F.lit(space)), " \t\n\v\f\r", text)),
+            F.length(reduce(lambda rest, space: F.replace(rest, F.lit(space)), whitespace, text)),
             _count_chars(text, SYMBOLS),
             computed_once(lines, lambda some: F.size(some) - F.size(F.array_distinct(some))),
             computed_once(words_of(text), _repeated_words),
@@ -116,7 +118,7 @@ def cascade(rules: Sequence[Rule]) -> Column:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 500) -> list[Estimate]:
-    """The rules in cascade order, from about ``sample_rows`` documents drawn by their ids' hashes."""
+    """The rules in cascade order, from about ``sample_rows`` documents drawn by id."""
     if not rules:
         return []
     every = max(math.ceil(docs.count() / sample_rows), 1)
@@ -126,7 +128,8 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 500)
     nanos = F.array(*(F.sum(F.col("trials")[at]["nanos"]) for at in range(len(rules))))
     by_verdicts = trials.groupBy(F.col("trials.rejects").alias("rejects"))
     # One row for each combination of verdicts that occurs in the sample.
-    return _greedy_order(rules, by_verdicts.agg(F.count("*").alias("n"), nanos.alias("nanos")).collect())
+    groups = by_verdicts.agg(F.count("*").alias("n"), nanos.alias("nanos")).collect()
+    return _greedy_order(rules, groups)
 
 
 def _greedy_order(rules: Sequence[Rule], groups: list[Row]) -> list[Estimate]:

@@ -22,6 +22,7 @@ from quillwort.llm.text_batches import (
     scramble,
     starts_of,
     text_slices,
+    word_hashes,
 )
 from quillwort.plans.reduction import sum_vectors
 
@@ -62,8 +63,8 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One row per text, all zero if it has no word.
 
-        It holds the mean word vector, the mean shape vector, the log of the number of words, and two
-        signs of repetition: how often a vector recurs on average, and how alike neighbours are.
+        It holds the mean word vector, the mean shape vector, the log of the number of words, and
+        two signs of repetition: how often a vector recurs on average, and how alike neighbours are.
         """
         words, width = Words.split(texts), self.table.shape[1]
         rows = _table_rows(_identities(words), len(self.table) - SHAPE_ROWS)[:, words.codes]
@@ -107,7 +108,7 @@ def _identities(words: Words) -> np.ndarray:
     shape = (first * 256 + last) * 64 + np.log2(lengths).astype(np.int64)
     for has_case in (pc.utf8_is_lower, pc.utf8_is_upper, pc.utf8_is_title):
         shape = 2 * shape + has_case(words.distinct).to_numpy(zero_copy_only=False)
-    return np.stack([words.hashes(), scramble(shape.astype(np.uint64))])
+    return np.stack([word_hashes(words.distinct)[1], scramble(shape.astype(np.uint64))])
 
 
 def _byte_class(char: str) -> int:

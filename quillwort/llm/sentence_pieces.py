@@ -1,7 +1,8 @@
 """SentencePiece encoding by a max-plus parallel scan, and decoding.
 
 A text is cut into chunks at fixed offsets, wherever those fall. The *state* at a border is the
-piece that covers the character before it, and how far that reaches beyond. Encoding has three steps:
+piece that covers the character before it, and how far that reaches beyond. Encoding has three
+steps:
 
 1. Each chunk, by itself, gives a transfer matrix: the best weight from each state at its start to
    each state at its end.
@@ -42,7 +43,9 @@ _END = 0
 
 _CHUNKS = "digest string, chunk_no long, lead long, size long, text string"
 _MATRIX = pa.list_(pa.struct({"entry": pa.int64(), "exit": pa.int64(), "weight": pa.float64()}))
-_MATRICES = "digest string, chunk_no long, matrix array<struct<entry:long, exit:long, weight:double>>"
+_MATRICES = (
+    "digest string, chunk_no long, matrix array<struct<entry: long, exit: long, weight: double>>"
+)
 _CHECKED = "struct<ids: array<int>, round_trip: boolean>"
 _BORDERS = "digest string, chunk_no long, skip long, extra long"
 
@@ -70,7 +73,8 @@ class SentencePieceCodec:
         space that it stands for. Copies of a text of several chunks are encoded once.
         """
         rows, text, model = packed(docs), text_or_empty("row.text"), self._model
-        is_long = (F.octet_length(text) >= self._chunk_chars) & (F.length(text) >= self._chunk_chars)
+        may_be_long = F.octet_length(text) >= self._chunk_chars
+        is_long = may_be_long & (F.length(text) >= self._chunk_chars)
         # Decoding in a UDF of its own would take a second Python worker for every task.
         trace = column_function(lambda texts: _trace_and_check(model.value, texts), _CHECKED)
         short = rows.where(~is_long).select("row", trace(_spaced(text)).alias("pieces"))
@@ -199,7 +203,7 @@ def _transfer(model: PieceModel, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _without_inner_words(text: str, start: int, stop: int) -> str:
-    """Every path passes where a word starts, so whole words add the same to all cells of a matrix."""
+    """Every path passes where a word starts, so whole words add the same to all of a matrix."""
     inner = re.compile(r"(?s)(?<=[^ ]) .*[^ ](?= )").search(text, start, stop)
     return text[: inner.start()] + text[inner.end() :] if inner else text
 

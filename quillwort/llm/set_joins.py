@@ -53,9 +53,10 @@ def in_tiles(
 ) -> DataFrame:
     """Run ``kernel`` so that every probe of a cell shares a tile with each of the cell's items.
 
-    ``members`` have ``cell``, ``id`` and ``is_probe``; the other rows are the items. The kernel gets
-    whole tiles, sorted by a ``tile`` column. ``is_whole`` marks a tile that is its entire cell. The
-    crowded cells are found from a sample, which affects the balance and never who meets an item.
+    ``members`` have ``cell``, ``id`` and ``is_probe``; the other rows are the items. The kernel
+    gets whole tiles, sorted by a ``tile`` column. ``is_whole`` marks a tile that is its entire
+    cell. The crowded cells are found from a sample, which affects the balance and never who meets
+    an item.
     """
     load, step = F.lit(1) if load is None else load, max(TILE_LOAD // SAMPLES_PER_TILE, 1)
     sample = members.where(F.pmod(F.xxhash64("id"), step) < load)

@@ -1,6 +1,6 @@
 """Arrow batches of texts as arrays of words, for use inside tasks.
 
-Words repeat so often that all work on them is done once per distinct word of a batch.
+Words repeat so often that costly work on them is done once per distinct word of a batch.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,7 +9,6 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +40,6 @@ class Words(NamedTuple):
         encoded = lists.flatten().dictionary_encode()
         return cls(counts, encoded.indices.to_numpy().astype(np.int64), encoded.dictionary)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every task."""
-        spelled = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of words of each text, and a 64-bit hash of every word, the same in every task."""
@@ -151,7 +145,8 @@ def concat_per_word(
         # Sorted words share their beginnings with their neighbours in a slice.
         order = pc.sort_indices(words.dictionary)
         distinct, places = words.dictionary.take(order).cast(pa.string()), pc.sort_indices(order)
-        lists = [compute(distinct[some]) for some in slices(byte_lengths(distinct), WORD_SLICE_BYTES)]
+        portions = slices(byte_lengths(distinct), WORD_SLICE_BYTES)
+        lists = [compute(distinct[some]) for some in portions]
         table = pa.concat_arrays(lists or [pa.array([], pa.list_(pa.int32()))]).take(places)
         for some in slices(sizes, SLICE_BYTES // 4):
             borders = firsts[some.start : some.stop + 1]

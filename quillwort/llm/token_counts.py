@@ -29,9 +29,9 @@ def with_prefix_tokens(docs: DataFrame, path: str) -> DataFrame:
     its library without added begin or end tokens. A null or empty text gives ``[0]``. Every row is
     counted by itself, without a shuffle.
     """
-    text, is_piece_model = text_or_empty(), path.endswith(".model")
-    model = broadcast_model(docs.sparkSession, (PieceModel if is_piece_model else WordEndModel)(path))
-    if is_piece_model:
+    text, kind = text_or_empty(), PieceModel if path.endswith(".model") else WordEndModel
+    model = broadcast_model(docs.sparkSession, kind(path))
+    if kind is PieceModel:
         text = F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
     count = column_function(lambda texts: count_prefixes(model.value, texts), "array<int>")
     return docs.withColumn("prefix_tokens", count(F.concat(F.lit(" "), text)))

@@ -36,7 +36,7 @@ def quantized(vector: Column | str, scale: int = 256) -> Column:
 def top_k_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool = False
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best.
 
     Both tables have ``vec_id`` and an integer array ``vector``. Ties go to the smaller id, and with
     ``skip_self`` no query gets its own id. Rows with a null id, vector or component take no part,
@@ -59,7 +59,7 @@ def top_k_inner_products(
 def no_random_access(
     queries: np.ndarray, items: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``k`` best rows of ``items``, ties to the earlier, and how deep it had to read."""
+    """Each query's ``k`` best rows of ``items``, ties to the earlier, and how deep it read."""
     winners, depths = np.empty((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
     block = max(BLOCK_PAIRS // len(items), 1)
     for depth, read, unread_bound in _sorted_access(items):

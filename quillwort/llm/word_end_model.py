@@ -79,7 +79,7 @@ class WordEndModel:
         return path_sums(parent, self._steps(parent, char))[ends]
 
     def _respelled(self, text: str, points: np.ndarray) -> Iterator[tuple[int, int, str]]:
-        """The characters that alter earlier ones: where, how many in all, and their new spelling."""
+        """Characters that alter earlier ones: where, how many in all, and their new spelling."""
         joiners = re.escape("".join(filter(_may_join, map(chr, points))))
         patterns = [*map(re.escape, self._specials), *([f"(?s:.)[{joiners}]+"] if joiners else [])]
         for found in re.finditer("|".join(patterns), text) if patterns else ():
@@ -94,7 +94,7 @@ class WordEndModel:
                 earlier = now
 
     def _steps(self, parent: np.ndarray, char: np.ndarray) -> np.ndarray:
-        """By how much each character of a normalized forest changes the count. Node 0 is the root."""
+        """How each character of a normalized forest changes the count. Node 0 is the root."""
         codes, points = pd.factorize(char)
         kind = np.array([self._kind(chr(point)) for point in points], np.int8)[codes]
         opens = (kind != kind[parent]) | (kind == _NUMBER) | (kind == _SPACE)
@@ -113,7 +113,8 @@ class WordEndModel:
         symbol[0] = self._vocabulary.start
         # Beside each character's last byte goes a leaf on which the word ends there.
         parents = np.append(before, before[ends[1:]])
-        paths = self._vocabulary.best_paths(parents, np.append(symbol, self._as_last[symbol[ends[1:]]]))
+        symbols = np.append(symbol, self._as_last[symbol[ends[1:]]])
+        paths = self._vocabulary.best_paths(parents, symbols)
         own = np.append(np.int32(0), paths.counts()[len(before) :]) * (kind != _SPACE)
         return np.where(is_contraction, fixed_steps, own - own[within])
 
@@ -142,7 +143,8 @@ def _is_supported(config: dict) -> bool:
 
 def _may_join(char: str) -> bool:
     """Whether NFC might combine the character with the one before: marks, jamo, the unassigned."""
-    return unicodedata.category(char) in ("Mn", "Mc", "Me", "Cn") or "ᅠ" <= char <= "ᇿ"
+    is_later_jamo = 0x1160 <= ord(char) <= 0x11FF
+    return is_later_jamo or unicodedata.category(char) in ("Mn", "Mc", "Me", "Cn")
 
 
 def _byte_alphabet() -> list[str]:

@@ -8,11 +8,11 @@ from quillwort.plans.sizing import local_rows
 
 # Fragments that upset tokenizers: contractions, special strings, combining marks, rare characters.
 AWKWARD_FRAGMENTS = [
-    *(" ", " ", "  ", "     ", "\n", "\t", "\r", "\x00", "\x1c", "\x85", "\xa0", " ", "‍"),
+    *(" ", " ", "  ", "     ", "\n", "\t", "\r", "\0", "\x1c", "\x85", "\xa0", "\u2003", "\u200d"),
     *("a", "e", "E", "l", "v", "the", "ing", "aaaa", "1", "23", "½", "!", "...", "▁"),
     *("'", "'s", "'re", "'ll", "'R", "<|endoftext|>", "<|", "|>", "<s>"),
-    *("é", "é", "́", "̣", "̸", "İ", "Σ", "ß", "ﬁ", "Å", "क़", "ཱི"),
-    *("😀", "𝔘", "梦", "ᄀ", "ᅡ", "ᆨ"),
+    *("é", "e\u0301", "\u0301", "\u0323", "\u0338", "\u212b", "\u0958", "\u0f73"),
+    *("İ", "Σ", "ß", "ﬁ", "😀", "𝔘", "梦", "\u1100", "\u1161", "\u11a8"),
 ]
 
 # Named like the operators' own working columns, or awkward to quote.
@@ -37,7 +37,9 @@ def lowered_words(text):
 
 def prose(random: Random, n_words: int, vocabulary: int = 5000) -> str:
     numbers = (str(random.randrange(vocabulary)) for _ in range(n_words))
-    return " ".join("t" + number.translate(str.maketrans("0123456789", "aeiourstln")) for number in numbers)
+    return " ".join(
+        "t" + number.translate(str.maketrans("0123456789", "aeiourstln")) for number in numbers
+    )
 
 
 def edited(random: Random, text: str, n_edits: int) -> str:
@@ -51,7 +53,10 @@ def edited(random: Random, text: str, n_edits: int) -> str:
 
 def awkward_texts(count: int, fragments: int = 14) -> list[str]:
     random = Random(count)
-    return ["".join(random.choices(AWKWARD_FRAGMENTS, k=random.randrange(fragments))) for _ in range(count)]
+    return [
+        "".join(random.choices(AWKWARD_FRAGMENTS, k=random.randrange(fragments)))
+        for _ in range(count)
+    ]
 
 
 def is_similar(a: set, b: set, percent: int = 80) -> bool:

@@ -25,19 +25,25 @@ def digests(conv_id, turns):
 
 
 def test_a_later_window_repeats_system_and_history_without_loss(spark):
-    said = [("system", "S"), ("user", "u1"), ("assistant", "a<|"), ("user", "u2"), ("assistant", "a2")]
+    said = [
+        ("system", "S"), ("user", "u1"), ("assistant", "a<|"), ("user", "u2"), ("assistant", "a2")
+    ]
     turns = local_rows(spark, TURNS, [(1, 10 * at, *turn) for at, turn in enumerate(said)][::-1])
     system, u1, a1, u2, a2 = (
         f"<|im_start|>{role}\n{text}<|im_end|>\n".replace("a<|<", "a<\\|<") for role, text in said
     )
-    first, second = format_windows(turns, lambda body: F.lit(7), 30, 1).orderBy("first_turn").take(2)
+    first, second = format_windows(
+        turns, lambda body: F.lit(7), 30, 1
+    ).orderBy("first_turn").take(2)
     assert tuple(first)[:-1] == (1, 0, 0, 3, 30, system + u1 + a1)
     assert [first.text[start:stop] for start, stop in first.loss_spans] == ["a<\\|"]
     assert tuple(second) == (1, 3, 2, 1, 30, system + a1 + u2, [])
 
 
 def test_spans_are_as_long_as_the_budget_allows():
-    assert list(plan_spans([4, 4, 2, 5, 30, 1, 1], 0, 10, 2)) == [(0, 0, 3), (2, 3, 4), (4, 4, 5), (5, 5, 7)]
+    assert list(
+        plan_spans([4, 4, 2, 5, 30, 1, 1], 0, 10, 2)
+    ) == [(0, 0, 3), (2, 3, 4), (4, 4, 5), (5, 5, 7)]
     assert list(plan_spans([1, 1, 1, 1], 3, 10, 2)) == [(1, 3, 4)]
     assert list(plan_spans([1, 1], 0, -5, 2)) == [(0, 0, 1), (1, 1, 2)]
 
@@ -46,7 +52,10 @@ def test_windows_fit_and_read_back_exactly(spark, tiny_limits, as_if_large):
     random, roles = Random(9), ["user", "assistant", "assistant", "system", "odd\n<|im_end|>\n+ é"]
     talks = {
         conv_id: [("system", "Be brief.")] * (conv_id % 2)
-        + [(random.choice(roles), "".join(random.choices(FRAGMENTS, k=random.randrange(8)))) for _ in range(n)]
+        + [
+            (random.choice(roles), "".join(random.choices(FRAGMENTS, k=random.randrange(8))))
+            for _ in range(n)
+        ]
         for conv_id, n in enumerate([1, 0, 7, 6, 8, 200, 30, 13, 14])
     }
     talks[20] = [("system", "x" * 500), ("user", "hi"), ("assistant", "long " * 200_000)]
@@ -76,10 +85,14 @@ def test_nulls_ties_and_repeated_rows(spark):
         (2, "assistant", "twice"),
         (None, "user", "no number"),
     ]
-    turns = local_rows(spark, TURNS, [(conv_id, *row) for conv_id in (None, 1) for row in ordered[::-1]])
+    turns = local_rows(
+        spark, TURNS, [(conv_id, *row) for conv_id in (None, 1) for row in ordered[::-1]]
+    )
     read_back = conversation_digests(format_windows(with_clashing_columns(turns), F.length))
     said = [(role or "", text or "") for _, role, text in ordered]
-    assert_same_rows(read_back.drop("formatted_chars", "n_windows"), [digests(None, said), digests(1, said)])
+    assert_same_rows(
+        read_back.drop("formatted_chars", "n_windows"), [digests(None, said), digests(1, said)]
+    )
 
 
 def test_an_empty_table(spark):

@@ -6,7 +6,7 @@ import sentencepiece
 import corpus_pipeline
 from quillwort.llm.inputs import PIECE_MODEL, tokenizer_file
 from quillwort.plans.sizing import local_rows
-from tests.llm.support import CLASHING, prose, with_clashing_columns
+from tests.llm.support import prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -16,18 +16,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [prose(random, 60) for _ in range(60)] + [prose(random, 12_000, 10**6)]
     rewrapped = clean[1].replace(" ", "\n", 30).replace("\n", " ", 29)
     texts = [*clean, None, "too short", clean[0], rewrapped, f"{clean[2]}\n{prose(random, 60)}"]
-    rows = [(n, text, None, [None, "a", "b"][n % 3], len(text or "")) for n, text in enumerate(texts)]
+    rows = [
+        (n, text, None, [None, "a", "b"][n % 3], len(text or "")) for n, text in enumerate(texts)
+    ]
     docs = with_clashing_columns(local_rows(spark, DOCUMENTS, [*rows, rows[3]]))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path), output=str(tmp_path / "out")).collect()
 
-    tables = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    tables = [
+        spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES
+    ]
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
     passed, lined, distinct, mixed = (table.collect() for table in tables[:-1])
     assert sorted(row.doc_id for row in passed) == sorted([*range(61), 3, 63, 64, 65])
     assert sorted(row.doc_id for row in lined) == sorted([*range(61), 3, 64, 65])
     assert all(row.n_chars == len(row.text) for row in lined)
-    assert sorted(row[:2] for row in distinct) == [*enumerate(clean), (65, texts[65].split("\n")[1])]
+    assert sorted(row[:2] for row in distinct) == [
+        *enumerate(clean), (65, texts[65].split("\n")[1])
+    ]
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     expected = sorted((row.doc_id, library.encode(row.text), True) for row in mixed)
@@ -36,7 +42,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_each_stage_takes_rows_of_nulls(spark):
     docs = local_rows(spark, DOCUMENTS, [(None,) * 5, (None,) * 5, (1, "", None, None, None)])
-    counts = {name: stage(spark, docs, "").toArrow().num_rows for name, stage in corpus_pipeline.STAGES}
+    counts = {
+        name: stage(spark, docs, "").toArrow().num_rows for name, stage in corpus_pipeline.STAGES
+    }
     assert list(counts.values()) == [0, 3, 2, 0, 3]
 
 

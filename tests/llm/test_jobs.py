@@ -43,9 +43,13 @@ def test_every_turn_is_new_in_one_window(spark, folder):
 
 
 def test_the_mix_takes_about_its_targets(spark, folder):
-    rows = jobs.document_mix(spark, folder).join(read_corpus_table(spark, folder, "documents"), "doc_id")
+    rows = jobs.document_mix(spark, folder).join(
+        read_corpus_table(spark, folder, "documents"), "doc_id"
+    )
     rows.createOrReplaceTempView("mix")
-    sources = spark.sql("SELECT max(target), sum(taken), sum(size), max(size) FROM mix GROUP BY source")
+    sources = spark.sql(
+        "SELECT max(target), sum(taken), sum(size), max(size) FROM mix GROUP BY source"
+    )
     targets, taken, sizes, longest = zip(*tuples(sources))
     assert sum(targets) == pytest.approx(1.5 * sum(sizes))
     assert all(abs(a - b) <= most / 2 for a, b, most in zip(targets, taken, longest))

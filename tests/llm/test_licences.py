@@ -17,8 +17,12 @@ def test_only_differences_of_form_are_ignored(spark):
     # The copyright holders are made up for the test.
     titled = f"The MIT Licence\r\n\r\nCopyright (c) 2031 Ana Example\r\n{MIT}"
     commented = textwrap.indent(f"© 2030 Example Ltd\n{textwrap.fill(MIT.upper(), 31)}", " * ")
-    respelled = MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace(" and ", " & ")
-    bulleted = "Copyright 2029 Example\nAll rights reserved.\n" + BSD_3_CLAUSE.replace("\n2. ", "\n- ")
+    respelled = MIT.replace(
+        "sublicense", "sub-licence"
+    ).replace("HOLDERS", "OWNERS").replace(" and ", " & ")
+    bulleted = "Copyright 2029 Example\nAll rights reserved.\n" + BSD_3_CLAUSE.replace(
+        "\n2. ", "\n- "
+    )
     cases = [
         (titled, "MIT", ["MIT"]),
         (commented, "MIT", ["MIT"]),
@@ -27,20 +31,28 @@ def test_only_differences_of_form_are_ignored(spark):
         (MIT.replace("is hereby granted", "is not hereby granted"), None, []),
         (MIT + "Except on Sundays.", None, []),
         (f"Code.\n{MPL_HEADER.replace('https', 'http')}\nMore code.", None, ["MPL-2.0"]),
-        ("word " * 300_000 + "\nLicensed under CC BY-SA 4.0\nreleased under ISC", None, ["CC-BY-SA-4.0", "ISC"]),
+        (
+            "word " * 300_000 + "\nLicensed under CC BY-SA 4.0\nreleased under ISC",
+            None,
+            ["CC-BY-SA-4.0", "ISC"],
+        ),
         ("It is not licensed under the MIT License.", None, []),
         ("Copyright 2031 Ana Example", None, []),
         ("", None, []),
         (None, None, []),
     ]
-    found = scan_licences(with_clashing_columns(documents(spark, enumerate(case[0] for case in cases))))
+    found = scan_licences(
+        with_clashing_columns(documents(spark, enumerate(case[0] for case in cases)))
+    )
     assert_same_rows(found, [(at, *case[1:]) for at, case in enumerate(cases)])
     assert_native(found)
 
 
 def test_own_licences_with_ties_and_repeated_rows(spark, as_if_large):
     known = [("B", "Use freely."), ("A", "use FREELY"), ("A", "use freely"), ("C", ""), ("D", None)]
-    docs = documents(spark, [(1, "Use, freely!"), (1, "Use, freely!"), (None, "usefreely"), (2, "")])
+    docs = documents(
+        spark, [(1, "Use, freely!"), (1, "Use, freely!"), (None, "usefreely"), (2, "")]
+    )
     found = scan_licences(docs, local_rows(spark, "licence string, text string", known))
     assert_same_rows(found, [(1, "A", ["A", "B"]), (None, "A", ["A", "B"]), (2, None, [])])
 

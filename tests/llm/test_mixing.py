@@ -44,7 +44,10 @@ def test_sources_meet_capped_targets_with_exponential_tilts(spark, tiny_limits):
     targets = reshared(sizes, dict(zip(counts, cycle([3, 1, 2]))), 1.5 * sum(sizes.values()), 2)
     for source, own in by_source.items():
         target, longest = targets[source], max(size for size, _ in own)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for _, row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target))
+            for _, row in own
+        )
         assert sum(size * row.rate for size, row in own) == pytest.approx(target, rel=1e-4)
         assert abs(sum(size * row.copies for size, row in own) - target) <= longest / 2
         multipliers = [math.log(row.rate) / size for size, row in own if size and row.rate < 2]
@@ -52,8 +55,12 @@ def test_sources_meet_capped_targets_with_exponential_tilts(spark, tiny_limits):
 
 
 def test_reruns_agree_and_copies_follow_rates(spark, as_if_large):
-    docs = spark.range(4000).selectExpr("id AS doc_id", "string(id % 4) AS source", "id % 7 + 1 AS size")
-    weights = local_rows(spark, WEIGHTS, [("0", 1.0), ("1", 5.0), ("1", 4.0), ("2", None), ("9", 9.0)])
+    docs = spark.range(4000).selectExpr(
+        "id AS doc_id", "string(id % 4) AS source", "id % 7 + 1 AS size"
+    )
+    weights = local_rows(
+        spark, WEIGHTS, [("0", 1.0), ("1", 5.0), ("1", 4.0), ("2", None), ("9", 9.0)]
+    )
     first, again = (
         mix_sources(some, weights, total_share=0.625, max_copies=3, length_tilt=0)
         for some in (docs, docs.repartition(3))
@@ -68,8 +75,12 @@ def test_reruns_agree_and_copies_follow_rates(spark, as_if_large):
 def test_newton_copes_with_extreme_sizes_and_targets(spark):
     sizes = [1] * 50 + [1000] * 5 + [10**8]
     docs = local_rows(spark, DOCS, [(at, s, size) for s in "ab" for at, size in enumerate(sizes)])
-    mixed = mix_sources(docs, local_rows(spark, WEIGHTS, [("a", 1e-7), ("b", 1.0)]), total_share=0.9999)
-    for target, expected in tuples(mixed.selectExpr("target", "rate * size AS x").groupBy("target").sum("x")):
+    mixed = mix_sources(
+        docs, local_rows(spark, WEIGHTS, [("a", 1e-7), ("b", 1.0)]), total_share=0.9999
+    )
+    for target, expected in tuples(
+        mixed.selectExpr("target", "rate * size AS x").groupBy("target").sum("x")
+    ):
         assert expected == pytest.approx(target, rel=1e-4)
 
 

@@ -44,7 +44,9 @@ def test_groups_equal_brute_force(spark, tiny_limits):
     for _ in range(25):
         chain.append(edited(random, chain[-1], 3))
     borderline = [edited(random, base, random.randrange(2, 12)) for _ in range(150)]
-    at_threshold = ["a b c d e", "a b c d e f", "a b c d", "One", "oNE\n", "É", "é", "x\xa0y", "x y"]
+    at_threshold = [
+        "a b c d e", "a b c d e f", "a b c d", "One", "oNE\n", "É", "é", "x\xa0y", "x y"
+    ]
     texts = [*borderline, *chain, *at_threshold, *[chain[0]] * 70, long, edited(random, long, 900)]
     random.shuffle(texts)
     odd = [(-1, None), (-2, None), (-3, ""), (-4, " \n"), (None, "One"), (None, "lone"), (0, "new")]
@@ -86,12 +88,16 @@ def test_shingles_are_counted_once(width):
 @pytest.mark.parametrize(("shared", "own"), [(0, 50), (8, 1), (160, 20), (100, 50)])
 def test_estimates_are_unbiased_and_keep_pairs_at_the_threshold(bits, shared, own):
     scheme, pairs = MinHashScheme(bits=bits), 400
-    elements = np.random.default_rng(0).integers(1 << 64, size=(pairs, shared + 2 * own), dtype=np.uint64)
+    elements = np.random.default_rng(0).integers(
+        1 << 64, size=(pairs, shared + 2 * own), dtype=np.uint64
+    )
     hashes = np.append(elements[:, own:], elements[:, :-own])
     bands, signatures = scheme.sketch(np.full(2 * pairs, shared + own), hashes)
     assert signatures.shape[1] * 8 == bits * scheme.n_hashes
     estimates = scheme.estimate(signatures, np.arange(pairs), pairs + np.arange(pairs))
     similarity = shared / (shared + 2 * own)
     assert estimates.mean() == pytest.approx(similarity, abs=0.01)
-    is_candidate = (bands[:pairs] == bands[pairs:]).any(axis=1) & (estimates >= scheme.least_estimate)
+    is_candidate = (bands[:pairs] == bands[pairs:]).any(axis=1) & (
+        estimates >= scheme.least_estimate
+    )
     assert (is_candidate == (similarity >= 0.8)).all()

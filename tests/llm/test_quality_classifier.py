@@ -15,7 +15,9 @@ LABELS = "doc_id long, label int"
 
 
 def test_distributed_vectors_equal_local_ones_and_follow_contexts(spark, tiny_limits):
-    texts = [f"the {pet} purrs" for pet in ("cat", "kitten")] * 40 + ["a van honks", "", "so to be"] * 90
+    texts = [
+        f"the {pet} purrs" for pet in ("cat", "kitten")
+    ] * 40 + ["a van honks", "", "so to be"] * 90
     vectors = WordVectors.fit(documents(spark, enumerate([*texts, None])))
     sums = context_sums(Words.split(pa.array(texts)), 1 << 15, 64)
     assert np.array_equal(vectors.table, WordVectors.from_sums(sums, 64).table)
@@ -56,9 +58,13 @@ def test_held_out_accuracy_among_odd_rows(spark):
     texts = [spoilers[at % 3](text) if at % 4 == 0 else text for at, text in enumerate(texts)]
     labels = [(at, int(at % 4 > 0)) for at in range(400)]
     odd_labels = [(None, 1), (1, None), (2, 1), (3, 0), (5, 7), (9999, 0), (-1, 0)]
-    odd_rows = [(-1, None), (-2, ""), (None, texts[1]), (1, texts[1]), (-3, prose(random, 100_000, 300))]
+    odd_rows = [
+        (-1, None), (-2, ""), (None, texts[1]), (1, texts[1]), (-3, prose(random, 100_000, 300))
+    ]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *odd_rows]))
-    model = QualityClassifier.fit(docs, local_rows(spark, LABELS, labels + odd_labels), max_examples=300)
+    model = QualityClassifier.fit(
+        docs, local_rows(spark, LABELS, labels + odd_labels), max_examples=300
+    )
     scored = model.score(docs)
     assert scored.columns == ["doc_id", "text", *CLASHING, "score"]
     rows = tuples(scored.select("doc_id", "score"))

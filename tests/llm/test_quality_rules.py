@@ -35,8 +35,12 @@ def brute_force(text):
 
 def test_measures_equal_brute_force(spark):
     random = Random(4)
-    texts = [None, "", "a a a", "a a a a", "x\nx\n \n \nx\r\nx", "a\vb\fc a b c", *awkward_texts(200, 40)]
-    texts += [prose(random, size, vocabulary=4) for size in range(40)] + [prose(random, 200_000, 150)]
+    texts = [
+        None, "", "a a a", "a a a a", "x\nx\n \n \nx\r\nx", "a\vb\fc a b c", *awkward_texts(200, 40)
+    ]
+    texts += [
+        prose(random, size, vocabulary=4) for size in range(40)
+    ] + [prose(random, 200_000, 150)]
     measured = documents(spark, enumerate(texts)).select("doc_id", *Measures.of(text_or_empty()))
     assert_same_rows(measured, [(at, *brute_force(text)) for at, text in enumerate(texts)])
 
@@ -84,7 +88,11 @@ def test_rules_are_ordered_by_rejections_per_cost_among_survivors(spark):
 
 def test_no_rule_runs_after_a_rejection(spark):
     odd = F.col("id") % 2 == 1
-    rules = [Rule("odd", odd), Rule("trap", F.assert_true(~odd).isNotNull()), Rule("null", F.lit(None) > 1)]
+    rules = [
+        Rule("odd", odd),
+        Rule("trap", F.assert_true(~odd).isNotNull()),
+        Rule("null", F.lit(None) > 1),
+    ]
     assert tuples(spark.range(2).select("id", cascade(rules))) == [(0, None), (1, "odd")]
 
 

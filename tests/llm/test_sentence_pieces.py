@@ -36,7 +36,9 @@ def test_a_unigram_model_gets_its_best_path(spark, library, tmp_path):
     # Made up for the test: an appended protobuf field declares the vocabulary a unigram model.
     path = tmp_path / "unigram.model"
     path.write_bytes(Path(tokenizer_file(PIECE_MODEL)).read_bytes() + b"\x12\x02\x18\x01")
-    scores = {library.id_to_piece(n).replace("▁", " "): library.get_score(n) for n in range(259, 32000)}
+    scores = {
+        library.id_to_piece(n).replace("▁", " "): library.get_score(n) for n in range(259, 32000)
+    }
 
     def best_score(text):
         best = [0.0]
@@ -68,7 +70,9 @@ def test_odd_ids_decode_as_in_the_library(spark, library):
 @pytest.mark.parametrize("n_chunks", [1, 2, 3, 6, 7])
 def test_the_scan_finds_the_best_of_all_state_sequences(n_chunks):
     random, states = Random(n_chunks), [[0], *[[1, 2, 3]] * (n_chunks - 1), [0]]
-    matrices = [{cell: random.random() for cell in product(*ends)} for ends in zip(states, states[1:])]
+    matrices = [
+        {cell: random.random() for cell in product(*ends)} for ends in zip(states, states[1:])
+    ]
     best = max(product(*states), key=lambda path: sum(map(dict.get, matrices, zip(path, path[1:]))))
     assert border_states(matrices) == list(best)
 

@@ -40,7 +40,9 @@ def test_search_equals_brute_force_among_odd_rows(spark, any_size):
     usable = [(n, [random.randint(-4, 4) for _ in range(5)]) for n in range(150)]
     usable += [(n, [4, 4, 4, 4, 4]) for n in range(150, 230)]
     usable += [(-1, []), (-2, [9]), (-3, [0] * 9), (-4, [2**30 + 1, 1]), (-5, [2**30 + 1, 2])]
-    ignored = [(None, [99] * 5), (300, None), (301, [99, None]), (302, [2**40]), usable[0], (1, [-99])]
+    ignored = [
+        (None, [99] * 5), (300, None), (301, [99, None]), (302, [2**40]), usable[0], (1, [-99])
+    ]
     table = with_clashing_columns(local_rows(spark, VECTORS, usable + ignored))
     found = top_k_inner_products(table, table, 3, skip_self=True)
     assert tuples(found) == sorted(brute_force(usable, usable, 3))
