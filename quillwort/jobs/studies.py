@@ -2,8 +2,8 @@
 
 A summary is positive if its id starts with 1. The ``test`` collection never influences the
 dictionary, the scaling or the weights. ``descent`` stands for the keywords ``rate``, ``tolerance``,
-``penalty`` and ``max_epochs``, which :class:`quillwort.models.descent.Descent` explains.
-A job that takes ``model``, an ``output`` of ``study_logreg_resume``, loads that instead of training.
+``penalty`` and ``max_epochs``, which :class:`quillwort.models.descent.Descent` explains. A job that
+takes ``model``, an ``output`` of ``study_logreg_resume``, loads that instead of training.
 """
 
 from collections.abc import Sequence
@@ -188,7 +188,7 @@ def _classifier(
     if model:
         saved = CommitLog(spark, f"{model}/model").latest_table()
         if saved is None or descent:
-            raise ValueError(f"{model} must hold a finished model, which takes no training settings")
+            raise ValueError(f"{model} must hold a finished model, which cannot be trained further")
         return TextClassifier(saved)
     classifier, _ = train_classifier(_studies(spark, source, "train"), Descent(**descent))
     return classifier
@@ -211,7 +211,7 @@ def _top_words(classifier: TextClassifier, k: int) -> DataFrame:
 def _false_positives(predictions: DataFrame, test: DataFrame, k: int) -> DataFrame:
     first = top_k(predictions.where("label = 0 AND predicted = 1"), ["doc_id", "line_id"], k)
     # As literals, the few ids reach the scan, and no other line is parsed again.
-    first = first.toArrow()
-    texts = test.where(F.col("line_id").isin(first["line_id"].to_pylist())).select("line_id", "text")
-    with_text = texts.join(F.broadcast(test.sparkSession.createDataFrame(first)), "line_id")
+    few = first.toArrow()
+    texts = test.where(F.col("line_id").isin(few["line_id"].to_pylist())).select("line_id", "text")
+    with_text = texts.join(F.broadcast(test.sparkSession.createDataFrame(few)), "line_id")
     return with_text.select("rank_no", "line_id", "doc_id", "margin", "text")

@@ -42,8 +42,9 @@ class Settings:
     """How to train.
 
     A gradient longer than ``max_gradient`` is scaled down to that norm, which keeps a recurrent
-    network stable at a high rate. A batch is dealt to a fixed number of logical ``workers``, one task
-    each, so the model is the same on any cluster. Raise it with the batch size to use more cores.
+    network stable at a high rate. A batch is dealt to a fixed number of logical ``workers``, one
+    task each, so the model is the same on any cluster. Raise it with the batch size to use more
+    cores.
     """
 
     body: str
@@ -123,7 +124,7 @@ def train(network: Network, lines: Population, settings: Settings) -> Training:
 
 
 def _input_rows_used(network: Network, shares: DataFrame) -> np.ndarray:
-    """A mask of the input weights that may get a gradient. Only per-position ones are worth a pass."""
+    """A mask of the input weights that may get a gradient; only the MLP has many that do not."""
     n_rows, positions = len(network.parameters["input"]), network.positions
     if network.body != "mlp":
         return np.ones(n_rows, bool)

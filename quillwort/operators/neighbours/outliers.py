@@ -83,9 +83,10 @@ class OutlierSearch:
             if share >= target:
                 break
             visited = probes.groupBy("id").agg(F.sum(F.size("homes")).alias("n"))
-            cut_short = visited.where(F.col("n") >= self._tree.branches(n_cells)).join(estimates, "id")
+            cut_short = visited.where(F.col("n") >= self._tree.branches(n_cells))
             bound = F.least("bound", F.col("score") + _SLACK).alias("bound")
-            loose = materialize(loose.join(cut_short, "id").select("id", "vec", bound))
+            loose = loose.join(cut_short, "id").join(estimates, "id")
+            loose = materialize(loose.select("id", "vec", bound))
         else:
             warnings.warn(f"only {share:.1%} of audited estimates are within {ratio} of the score")
         return _least(estimates, self._settle_top(exact_top))
@@ -143,7 +144,8 @@ def _tighten_bounds(depth: int, members: pa.Table) -> pa.Table:
 
 def _distances_in_tile(depth: int, probes: pa.Table, items: pa.Table) -> pa.Table:
     """Each probe's least distances to the items of those cells of the pack that it was sent to."""
-    vectors, others, home_of = to_matrix(probes["vec"]), to_matrix(items["vec"]), items["home"].to_numpy()
+    vectors, others = to_matrix(probes["vec"]), to_matrix(items["vec"])
+    home_of = items["home"].to_numpy()
     visitor = np.repeat(np.arange(len(vectors)), list_lengths(probes["homes"]))
     visited, best = list_values(probes["homes"]), np.full((len(vectors), depth), np.nan)
     for home in np.intersect1d(home_of, visited):

@@ -98,7 +98,8 @@ def _settle(n_near: int, points: pa.Table, pivots: pa.Table) -> pa.Table:
     cells, centres = _distinct(pivots)
     homes, bounds = nearest_pivots(to_matrix(points["vec"]), centres, n_near)
     bounds = np.fmin(bounds, points["bound"].to_numpy())
-    return _routed(points, bounds, np.arange(len(homes)), cells[homes], cells[_packs(centres)][homes])
+    packs = cells[_packs(centres)]
+    return _routed(points, bounds, np.arange(len(homes)), cells[homes], packs[homes])
 
 
 def _branch(ratio: float, limit: int | None, probes: pa.Table, pivots: pa.Table) -> pa.Table:

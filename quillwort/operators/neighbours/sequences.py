@@ -88,7 +88,7 @@ class Panel:
         close, unsettled = self._look_up(samples, settled_by=["id"])
         verdicts = self._verdicts(_attach(samples, close), samples.columns)
         unrelated = unsettled.selectExpr("id AS _digest", "true AS _unrelated").distinct()
-        marked = lookup_join(verdicts.withColumn("_digest", _digest()), unrelated, "_digest", "left")
+        marked = _join_by_digest(verdicts, unrelated)
         return marked.select(*samples.columns, F.expr("if(_unrelated, NULL, verdict) AS verdict"))
 
     def _verdicts(self, matched: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -109,7 +109,9 @@ class Panel:
     def _look_up(self, samples: DataFrame, settled_by: list[str]) -> tuple[DataFrame, DataFrame]:
         """The tallies of all close matches, and each distinct sample and class that is left."""
         valid = samples.where(_is_valid()).select(_digest().alias("id"), "bases").distinct()
-        unsettled = valid.selectExpr("*", f"explode(sequence(0, {len(self._classes) - 1})) class_no")
+        unsettled = valid.selectExpr(
+            "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no"
+        )
         found = []
         for segment_bases in SEGMENT_BASES:
             waiting = unsettled.drop("class_no").distinct() if found else valid
@@ -169,6 +171,10 @@ def _digest() -> Column:
     return F.unhex(F.md5("bases"))
 
 
+def _join_by_digest(samples: DataFrame, results: DataFrame) -> DataFrame:
+    return lookup_join(samples.withColumn("_digest", _digest()), store(results), "_digest", "left")
+
+
 def _in_cells(sequences: DataFrame, cell: Column) -> DataFrame:
     load = F.greatest(F.length("bases") / BASES_PER_LOAD, F.lit(1))
     return sequences.withColumns({"load": load, "cell": cell})
@@ -185,7 +191,7 @@ def _attach(samples: DataFrame, partial_tallies: DataFrame) -> DataFrame:
     nearest = top_k_per_group(summed.repartition("id"), ["id", "class_no"], ["distance"], 1)
     tallies = F.collect_list(F.struct("class_no", "distance", "n")).alias("_tallies")
     by_digest = nearest.groupBy(F.col("id").alias("_digest")).agg(tallies)
-    return lookup_join(samples.withColumn("_digest", _digest()), store(by_digest), "_digest", "left")
+    return _join_by_digest(samples, by_digest)
 
 
 def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:

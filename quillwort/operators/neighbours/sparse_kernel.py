@@ -68,8 +68,8 @@ def _pairs_within_radius(*sides: pa.Table) -> Iterator[Pairs]:
         _listed, sides, (left_squares, right_squares)
     )
     order, limit = np.argsort(keys), sides[0]["radius"].to_numpy() ** 2
-    document, keys, rest, spare = document[order], keys[order], rest[order], limit[query] - probed.imag
-    starts = np.searchsorted(keys, probed.real)
+    document, keys, rest = document[order], keys[order], rest[order]
+    starts, spare = np.searchsorted(keys, probed.real), limit[query] - probed.imag
     sizes = np.searchsorted(keys, probed.real + 1j * spare, "right") - starts
 
     n_words = max(left.column.max(initial=0), right.column.max(initial=0)) + 1
@@ -84,7 +84,8 @@ def _pairs_within_radius(*sides: pa.Table) -> Iterator[Pairs]:
         entries = slice(*np.searchsorted(left.row, [start, start + step]))
         dense = np.zeros((step, n_words))
         dense[left.row[entries] - start, left.column[entries]] = left.value[entries]
-        squares = left_squares[row] + right_squares[column] - 2 * _dots(dense, row - start, right, column)
+        dots = _dots(dense, row - start, right, column)
+        squares = left_squares[row] + right_squares[column] - 2 * dots
         within = squares <= limit[row]
         yield row[within], column[within], squares[within]
 

@@ -1,10 +1,11 @@
 """Prefix-filtered inverted lists, which find every document within each query's ``radius``.
 
-Take the words rarest first, which is by falling index, and let ``before`` be the squared weight that
-a vector has ahead of a word. Ahead of the first word that two vectors share, their weights face only
-zeros, so their two ``before`` add up to at most the squared distance. A query therefore needs a word's
-list only as far as that sum stays within its radius, and common words soon drop out altogether. The
-nearer the neighbours, as in a larger corpus, the smaller the share of pairs that is left.
+Take the words rarest first, which is by falling index, and let ``before`` be the squared weight
+that a vector has ahead of a word. Ahead of the first word that two vectors share, their weights
+face only zeros, so their two ``before`` add up to at most the squared distance. A query therefore
+needs a word's list only as far as that sum stays within its radius, and common words soon drop out
+altogether. The nearer the neighbours, as in a larger corpus, the smaller the share of pairs that is
+left.
 """
 
 import numpy as np
@@ -27,11 +28,14 @@ def by_first_shared_word(queries: DataFrame, documents: DataFrame) -> tuple[Data
     Short lists share a cell. A list longer than a tile gets a cell for each band of ``before``.
     """
     listed = _entries(documents).withColumn("band", F.expr("floor(log2(greatest(before, 1e-9)))"))
-    bands = listed.groupBy("word", "band").agg(F.min("before").alias("least"), F.count("*").alias("n"))
-    bands, totals = materialize_and_measure(bands, new_folder(listed.sparkSession, "bands"), n=F.sum("n"))
-    is_long = F.sum("n").over(Window.partitionBy("word")) > tiles.TILE_ROWS
+    bands, totals = materialize_and_measure(
+        listed.groupBy("word", "band").agg(F.min("before").alias("least"), F.count("*").alias("n")),
+        new_folder(listed.sparkSession, "bands"),
+        n=F.sum("n"),
+    )
+    own_band = F.when(F.sum("n").over(Window.partitionBy("word")) > tiles.TILE_ROWS, bands.band)
     n_cells = (totals["n"] or 0) // tiles.TILE_ROWS + 1
-    bands = bands.withColumn("cell", F.pmod(F.xxhash64("word", F.when(is_long, bands.band)), n_cells))
+    bands = bands.withColumn("cell", F.pmod(F.xxhash64("word", own_band), n_cells))
 
     spare = _entries(queries, "radius").withColumn("spare", F.expr("radius * radius - before"))
     visits = store(lookup_join(spare.where("spare >= 0"), bands, "word").where("least <= spare"))

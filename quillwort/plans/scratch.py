@@ -66,7 +66,7 @@ class Scratch:
 
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
     was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
     if not was_on:
         spark.conf.set(_SHUFFLE_CLEANUP, "true")

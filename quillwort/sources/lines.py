@@ -27,24 +27,29 @@ def read_lines(
     not depend on how the file is split. It takes a pass to count the lines of each split, which
     Spark leaves out if the ids are not used.
     """
-    split = ["_metadata.file_path", "_metadata.file_block_start"]
-    lines = spark.read.text(paths, recursiveFileLookup=True).select(*split, *line_columns())
-    lines = (lines if files is None else lines.where(files)).withColumn("row", F.monotonically_increasing_id())
+    split = ["file_path", "file_block_start"]
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    lines = lines.select(*(f"_metadata.{name}" for name in split), *line_columns())
+    lines = lines if files is None else lines.where(files)
+    lines = lines.withColumn("row", F.monotonically_increasing_id())
 
     # One row per split, which bounds the window and the broadcast by the scan's own list of them.
-    keys, earlier = ["file_path", "file_block_start"], Window.partitionBy("file_path").orderBy("file_block_start")
-    sizes = lines.groupBy(*keys).agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    offsets = sizes.withColumn("offset", F.sum("n").over(earlier) - F.col("n") - F.col("first"))
-    offsets = offsets.groupBy(*keys).agg(F.min("offset").alias("offset"))
-    line_id = _line_id(F.col("row") + F.col("offset"))
-    return lines.join(F.broadcast(offsets), keys, "left").select(line_id, "folder", "file_name", "line")
+    sizes = lines.groupBy(*split).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    offsets = sizes.withColumn("offset", so_far - F.col("n") - F.col("first"))
+    # Grouping again tells the optimizer that the splits are distinct, so it can drop the join.
+    offsets = offsets.groupBy(*split).agg(F.min("offset").alias("offset"))
+    placed = lines.join(F.broadcast(offsets), split, "left")
+    return placed.select(_line_id(F.col("row") + F.col("offset")), "folder", "file_name", "line")
 
 
 def lines_of_whole_files(files: DataFrame) -> DataFrame:
     """As :func:`read_lines`, with the same ids, from a text scan or stream of one row per file."""
     whole = files.select("_metadata.file_path", *line_columns()).where("line != ''")
     lines = F.split(F.regexp_replace("line", r"\A\uFEFF|(?:\r\n?|\n)\z", ""), r"\r\n?|\n")
-    numbered = whole.select("file_path", "folder", "file_name", F.posexplode(lines).alias("at", "line"))
+    numbered = whole.select(
+        "file_path", "folder", "file_name", F.posexplode(lines).alias("at", "line")
+    )
     return numbered.select(_line_id(F.col("at")), "folder", "file_name", "line")
 
 

@@ -49,7 +49,8 @@ class StreamTable:
             # A replayed batch must still be computed, or the stream's state would miss it.
             rows.write.format("noop").mode("append").save()
             return
-        parts = [*self._done["parts"], self._write(rows.withColumn("_batch", F.expr(f"{batch_id}L")))]
+        stamped = rows.withColumn("_batch", F.expr(f"{batch_id}L"))
+        parts = [*self._done["parts"], self._write(stamped)]
         tiers = [*self._done.get("tiers", [0] * (len(parts) - 1)), 0]
         while (n_alike := tiers.count(tiers[-1])) > MAX_UNMERGED_PARTS:
             parts[-n_alike:] = [self._write(self._merge(parts[-n_alike:]))]

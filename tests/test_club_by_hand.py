@@ -68,7 +68,11 @@ CASES = [
     ("visitors_of_all_flower_sites", {"flower": "weed"}, [("Bo",)]),
     ("visitors_of_all_flower_sites", {"flower": "none"}, [("Ann",), ("Bo",), ("Guest",)]),
     ("observers_avoiding_genus_sites", {"genus": "Rosa"}, [("Guest",)]),
-    ("features_update_where", {}, [FEATURES[0], ("Knoll", 2, "Hill", *FEATURES[1][3:]), *FEATURES[2:]]),
+    (
+        "features_update_where",
+        {},
+        [FEATURES[0], ("Knoll", 2, "Hill", *FEATURES[1][3:]), *FEATURES[2:]],
+    ),
     ("features_update_where", {"min_summit_elevation": 4999}, FEATURES),
     (
         "location_status_insert_and_update",
@@ -81,7 +85,11 @@ CASES = [
             ("Pit", False, -1, None),
         ],
     ),
-    ("sightings_delete_where", {"loc_class": "Tower"}, [s for s in SIGHTINGS if s[0] not in (6, 9)]),
+    (
+        "sightings_delete_where",
+        {"loc_class": "Tower"},
+        [s for s in SIGHTINGS if s[0] not in (6, 9)],
+    ),
     ("sightings_delete_where", {"condition": "sight_id > 1"}, SIGHTINGS[:2] + SIGHTINGS[-2:]),
 ]
 

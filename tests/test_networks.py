@@ -123,7 +123,9 @@ def test_held_out_accuracy_is_far_above_the_commonest_label(spark, body, tmp_pat
     scored = job(spark, data_folder("sf0.01"), output=str(tmp_path)).toPandas()
     used = json.loads((tmp_path / f"{body}.json").read_text())["settings"]
     assert used == asdict(DEFAULTS[body]) | journal_trials.TRIAL[body]
-    assert (used["optimizer"], used["max_gradient"]) == ("adagrad" if "rnn" in body else "adam", None)
+    assert (used["optimizer"], used["max_gradient"]) == (
+        "adagrad" if "rnn" in body else "adam", None
+    )
     chances = np.stack(scored.probabilities)
     assert np.allclose(chances.sum(axis=1), 1)
     assert (chances.argmax(axis=1) == scored.predicted).all()
@@ -172,7 +174,9 @@ def test_the_number_of_cores_does_not_change_the_model(spark, population, monkey
     before, after = (n.parameters["input"] for n in (random_network("mlp"), trained[0].network))
     assert trained[0].history == trained[1].history
     assert np.array_equal(after, trained[1].network.parameters["input"])
-    present = {c * POSITIONS + at for text in TEXTS for at, c in enumerate(codes_of(text)) if c >= 0}
+    present = {
+        c * POSITIONS + at for text in TEXTS for at, c in enumerate(codes_of(text)) if c >= 0
+    }
     assert set(np.flatnonzero(~np.isclose(before, after).all(axis=1))) == present
 
 
