@@ -1,26 +1,26 @@
 """Intermediate tables that give their space back as soon as they are superseded."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillwort.plans.workspace import materialize_and_measure, new_folder, store
+from quillwort.plans.workspace import default_settings, materialize_and_measure, new_folder, store
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Have Spark drop a write's shuffle files when it ends, not at a later garbage collection.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Scratch:
     """The tables of one computation. Each is in a new folder, removed when the ``with`` ends.
 
     Only folders that this object created can be removed through it. A result that must outlive the
-    block goes through :meth:`keep`.
+    block goes through :meth:`keep`. All writes use ``settings``, unless the session has its own.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, settings: Mapping[str, str] | None = None):
+        self._spark, self._settings = spark, {**_SHUFFLE_CLEANUP, **(settings or {})}
         self._folders: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
@@ -43,7 +43,7 @@ class Scratch:
     ) -> tuple[DataFrame, dict[str, Any]]:
         """:meth:`store` the rows, and aggregate them in the same pass."""
         folder = new_folder(self._spark, "scratch")
-        with _shuffles_freed(self._spark):
+        with default_settings(self._spark, self._settings):
             if measures:
                 table, measured = materialize_and_measure(rows, folder, **measures)
             else:
@@ -53,7 +53,7 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store a result that stays after the block."""
-        with _shuffles_freed(self._spark):
+        with default_settings(self._spark, self._settings):
             return store(rows)
 
     def release(self, *tables: DataFrame) -> None:
@@ -62,16 +62,3 @@ class Scratch:
         for table in tables:
             folder = to_path(self._folders.pop(table))
             folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
-    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
-    if not was_on:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if not was_on:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")

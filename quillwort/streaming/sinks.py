@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quillwort.plans.sizing import cores
-from quillwort.plans.workspace import is_local, unique_name
+from quillwort.plans.workspace import default_settings, is_local, unique_name
 from quillwort.sources.filesystem import CommitLog
 
 MAX_UNMERGED_PARTS = 16
@@ -106,14 +106,8 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     defaults = dict(STATE_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(cores(spark))
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with default_settings(spark, defaults):
         query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
