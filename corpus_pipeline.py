@@ -17,7 +17,8 @@ from quillwort.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from quillwort.llm.near_duplicates import drop_near_duplicates
 from quillwort.llm.quality_rules import drop_rejected
 from quillwort.llm.sentence_pieces import SentencePieceCodec
-from quillwort.plans.workspace import output_folder, store
+from quillwort.llm.text_batches import SMALL_BATCHES
+from quillwort.plans.workspace import default_settings, output_folder, store
 
 SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -57,7 +58,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ids, none for a null one, and check that they decode to it."""
+    """Replace each row's text by its ids, none for a null one, and check that they decode to it.
+
+    The result is computed only when it is written. So the limit on the size of Arrow batches, which
+    the earlier stages set for their own work, stays on the session, unless that has one.
+    """
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL)).encode(docs).drop("text")
 
 
@@ -74,6 +81,7 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     """Apply the stages to the folder's ``documents``, writing each under ``<output>/<name>``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     output = output_folder(spark, output, "corpus")
-    for name, stage in STAGES:
-        docs = store(stage(spark, on_all_cores(docs), sf_dir), f"{output}/{name}")
+    with default_settings(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = store(stage(spark, on_all_cores(docs), sf_dir), f"{output}/{name}")
     return docs

@@ -38,7 +38,7 @@ from quillwort.llm.set_joins import (
     meetings,
     text_load,
 )
-from quillwort.llm.text_batches import Words, map_text_slices
+from quillwort.llm.text_batches import SMALL_BATCHES, Words, map_text_slices
 from quillwort.plans.batches import rank_in_runs
 from quillwort.plans.scratch import Scratch
 from quillwort.plans.skew import lookup_join
@@ -59,7 +59,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 22
     """
     least = as_fraction(threshold)
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, SMALL_BATCHES) as scratch:
         lines = scratch.store(_first_of_each_set(texts, least, counters))
         firsts = lines.select("id", F.struct("position", "text_hash").alias("key"), "line_no")
         matched = _later_matches(lines, texts, least, scratch)

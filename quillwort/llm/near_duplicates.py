@@ -32,7 +32,7 @@ from quillwort.llm.set_joins import (
     set_digests,
     text_load,
 )
-from quillwort.llm.text_batches import cut_bytes, joined_bytes, map_text_slices
+from quillwort.llm.text_batches import SMALL_BATCHES, cut_bytes, joined_bytes, map_text_slices
 from quillwort.operators.components import component_leaders, follow
 from quillwort.plans.batches import rank_in_runs, to_lists
 from quillwort.plans.scratch import Scratch
@@ -52,7 +52,7 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHashScheme | None = None)
     that it is the row's own. A text that is null or has no word is linked with nothing. Rows with a
     repeated id are judged each by its text; a component without any id has a null one.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, SMALL_BATCHES) as scratch:
         rows = scratch.keep(_with_first_of_group(docs, scheme or MinHashScheme(), scratch))
     component = F.col("first.doc_id")
     kept = F.col("doc_id").eqNullSafe(component)
@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme | None = None) -
 
     Of rows that are equal in both id and text, any one stays.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, SMALL_BATCHES) as scratch:
         rows = _with_first_of_group(docs, scheme or MinHashScheme(), scratch)
         firsts = scratch.keep(rows.where("key = first.key").groupBy("key").count())
     keyed, repeated = packed(docs, key=document_key()), firsts.where("count > 1")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillwort.llm.text_batches import scramble, slices, starts_of
+from quillwort.llm.text_batches import releasing_memory, scramble, slices, starts_of
 from quillwort.plans.batches import concat_ranges
 from quillwort.plans.scratch import Scratch
 from quillwort.plans.skew import lookup_join
@@ -85,8 +85,8 @@ def in_tiles(
         .withColumns({"tile": F.xxhash64("cell", place), "is_whole": high * wide == 1})
         .drop("cell", "high", "wide", "other")
     )
-    ordered = dealt.repartition("tile").sortWithinPartitions("tile")
-    return ordered.mapInArrow(lambda batches: map(kernel, _whole_tiles(batches)), schema)
+    tiles = dealt.repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(lambda some: releasing_memory(map(kernel, _whole_tiles(some))), schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from quillwort.plans.batches import concat_ranges, list_lengths
 
 SLICE_BYTES = 4 << 20
+# By default a batch may hold 64 MB, of which JVM and worker each keep copies outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 DICTIONARY_BYTES = 16 << 20
 WORD_SLICE_BYTES = 256 << 10
 # 2**64 over the golden ratio: an odd multiplier that spreads small numbers over all bits.
@@ -116,7 +118,14 @@ def map_text_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``function`` to each of the :func:`text_slices` of a table."""
-    return rows.mapInArrow(lambda batches: map(function, text_slices(batches)), schema)
+    return rows.mapInArrow(lambda some: releasing_memory(map(function, text_slices(some))), schema)
+
+
+def releasing_memory(results: Iterator) -> Iterator:
+    """The results, after which freed memory goes back to the system, as workers outlive tasks."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def column_function(
@@ -126,8 +135,7 @@ def column_function(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from function(batch)
-            pa.default_memory_pool().release_unused()
+            yield from releasing_memory(function(batch))
 
     return F.arrow_udf(apply, result_type)
 
