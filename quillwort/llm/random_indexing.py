@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from quillwort.llm.columns import text_or_empty
 from quillwort.llm.text_batches import (
+    SMALL_BATCHES,
     Words,
     byte_lengths,
     joined_bytes,
@@ -25,6 +26,7 @@ from quillwort.llm.text_batches import (
     word_hashes,
 )
 from quillwort.plans.reduction import sum_vectors
+from quillwort.plans.workspace import default_settings
 
 SHAPE_ROWS = 1 << 12
 POOLED_WORDS = 1 << 14
@@ -45,7 +47,9 @@ class WordVectors:
             for batch in text_slices(batches):
                 yield context_sums(Words.split(batch["text"]), word_rows, dimensions)
 
-        sums = sum_vectors(docs.select(text_or_empty().alias("text")), contexts, size, np.float32)
+        texts = docs.select(text_or_empty().alias("text"))
+        with default_settings(docs.sparkSession, SMALL_BATCHES):
+            sums = sum_vectors(texts, contexts, size, np.float32)
         return cls.from_sums(np.zeros(size) if sums is None else sums, dimensions)
 
     @classmethod
