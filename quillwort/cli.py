@@ -26,9 +26,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """``list`` the jobs, or ``run`` one and show or save its result."""
-    known = find_jobs()
+def main(
+    arguments: Sequence[str] | None = None, known: dict[str, Callable[..., DataFrame]] | None = None
+) -> None:
+    """``list`` the jobs, by default :func:`find_jobs`, or ``run`` one and show or save it."""
+    known = known or find_jobs()
     parser = argparse.ArgumentParser(prog="quillwort", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")

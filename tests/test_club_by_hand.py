@@ -90,6 +90,11 @@ CASES = [
         {"loc_class": "Tower"},
         [s for s in SIGHTINGS if s[0] not in (6, 9)],
     ),
+    (
+        "sightings_unknown_names",
+        {},
+        [("flowers", "Rose", 1), ("features", "peak", 1), ("people", "Guest", 2)],
+    ),
     ("sightings_delete_where", {"condition": "sight_id > 1"}, SIGHTINGS[:2] + SIGHTINGS[-2:]),
 ]
 
