@@ -109,7 +109,12 @@ def _branch(ratio: float, limit: int | None, probes: pa.Table, pivots: pa.Table)
 
 
 def _packs(centres: np.ndarray) -> np.ndarray:
-    """For each pivot, the first of its pack. Groups are halved across their longest extent."""
+    """For each pivot, the first of its pack. Groups are halved across their longest extent.
+
+    Cells that would all fit into one pack stay apart, so that they do not all go to one task.
+    """
+    if len(centres) <= CELLS_PER_PACK:
+        return np.arange(len(centres))
     first, groups = np.empty(len(centres), np.int64), [np.arange(len(centres))]
     while groups:
         group = groups.pop()

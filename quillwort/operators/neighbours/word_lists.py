@@ -37,10 +37,14 @@ def by_first_shared_word(queries: DataFrame, documents: DataFrame) -> tuple[Data
     n_cells = (totals["n"] or 0) // tiles.TILE_ROWS + 1
     bands = bands.withColumn("cell", F.pmod(F.xxhash64("word", own_band), n_cells))
 
+    lists = bands.groupBy("word", "cell").agg(
+        F.min("least").alias("least"), F.sort_array(F.collect_list("band")).alias("bands")
+    )
     spare = _entries(queries, "radius").withColumn("spare", F.expr("radius * radius - before"))
-    visits = store(lookup_join(spare.where("spare >= 0"), bands, "word").where("least <= spare"))
-    wanted = store(visits.groupBy("word", F.expr("band AS wanted"), "cell").max("spare"))
-    members = lookup_join(listed, wanted, "word").where("band = wanted AND before <= `max(spare)`")
+    visits = store(lookup_join(spare, store(lists), "word").where("least <= spare"))
+    wanted = store(visits.groupBy("word", "cell", "bands").agg(F.max("spare").alias("spare")))
+    is_wanted = "array_contains(bands, band) AND before <= spare"
+    members = lookup_join(listed, wanted, "word").where(is_wanted)
     return _in_cells(queries, visits), _in_cells(documents, members)
 
 
