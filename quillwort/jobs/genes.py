@@ -4,16 +4,19 @@ The genes are the distinct ids of the node statements. For components and PageRa
 statement counts only if both of its ends are genes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillwort.operators.components import connected_components
+from quillwort.operators.distances import nearest_seeds
 from quillwort.operators.graph import edges_within, out_degrees, sinks
 from quillwort.operators.pagerank import pagerank
 from quillwort.operators.ranking import top_k
 from quillwort.operators.relational import flag_not_in
 from quillwort.plans.concurrency import map_concurrently
-from quillwort.plans.sizing import local_rows
+from quillwort.plans.sizing import local_rows, local_table
 from quillwort.plans.workspace import output_folder, store
 from quillwort.sources.catalog import Database
 from quillwort.sources.filesystem import CommitLog
@@ -82,7 +85,7 @@ def gene_pagerank_scores(
 def gene_pagerank_top(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """The genes with the highest PageRank, with their symbols."""
     genes, edges = _graph(spark, source)
-    best = top_k(pagerank(genes, edges).scores, [F.round("score", SCORE_DECIMALS).desc(), "id"], k)
+    best = _best_ranked(genes, edges, k)
     return genes.join(F.broadcast(best), "id").select("rank_no", "id", "symbol", "score")
 
 
@@ -120,6 +123,23 @@ def gene_component_leaders(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def gene_seed_distances(
+    spark: SparkSession, source: Source, *, seeds: Sequence[int] | None = None, k: int = 10
+) -> DataFrame:
+    """Every gene's nearest seed, and the number of interactions between them, direction ignored.
+
+    The seeds are the given ids, or else the ``k`` genes with the highest PageRank.
+    """
+    genes, edges = _graph(spark, source)
+    if seeds is None:
+        return nearest_seeds(genes, edges, _best_ranked(genes, edges, k))
+    return nearest_seeds(genes, edges, local_table(spark, "id bigint", seeds))
+
+
+def _best_ranked(genes: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    return top_k(pagerank(genes, edges).scores, [F.round("score", SCORE_DECIMALS).desc(), "id"], k)
+
+
 def _statements(spark: SparkSession, source: Source, table: str) -> DataFrame:
     lines = read_table(spark, source, "dump_lines", file_name=f"{table}.sql")
     return {"nodes": parse_nodes, "edges": parse_edges}[table](lines.select("line"))
