@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillwort.operators.neighbours.sequence_hashing import classify_by_hashing
 from quillwort.operators.neighbours.sequences import Panel
 from quillwort.plans.sizing import spread
 from quillwort.plans.workspace import materialize_and_measure, output_folder
@@ -37,26 +38,26 @@ def sequence_classify(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
     """Give every sample its verdict, and report the bacterial ones in ``<output>/summary.json``."""
-    folder = Folder(spark, output_folder(spark, output, "screening"))
-    verdicts, summary = materialize_and_measure(
-        _verdicts(spark, source).select("seq_id", "verdict"),
-        f"{folder.path}/verdicts",
-        n_samples=F.count("*"),
-        n_bacterial=F.count_if(F.col("verdict") == CONTAMINANT),
-    )
-    folder.write_json("summary.json", summary)
-    log.info("%(n_bacterial)d of %(n_samples)d samples are bacterial", summary)
-    return verdicts
+    return _reported(_verdicts(spark, source).select("seq_id", "verdict"), output)
 
 
-def sequence_classify_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Classify samples by lookups alone, for panels too large to scan.
+def sequence_classify_approx(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    radius: float = 0.2,
+    miss: float = 0.005,
+) -> DataFrame:
+    """Classify samples by the nearest reference that hashing finds, for panels too large to scan.
 
-    Every verdict that is given is the exact one. It is null for a sample that differs from every
-    reference sequence in a sixth of its bases or more.
+    A reference that differs in at most the share ``radius`` of a sample's bases is overlooked with
+    a chance below ``miss``. The bacterial samples are reported in ``<output>/summary.json``.
     """
-    verdicts = _panel(spark, source).classify_close(_all_samples(spark, source))
-    return verdicts.selectExpr("id AS line_id", "seq_id", "verdict")
+    references = _references(spark, source).withColumnRenamed("line_id", "id")
+    verdicts = classify_by_hashing(_all_samples(spark, source), references, radius, miss)
+    columns = ("id AS line_id", "seq_id", "ref_id AS ref_line_id", "distance", "verdict")
+    return _reported(verdicts.selectExpr(*columns), output)
 
 
 def sequence_verdict_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,10 +90,28 @@ def _verdicts(spark: SparkSession, source: Source) -> DataFrame:
     return _panel(spark, source).classify(_all_samples(spark, source))
 
 
+def _reported(verdicts: DataFrame, output: str | None) -> DataFrame:
+    """Store the verdicts, and next to them how many samples there are and are bacterial."""
+    spark = verdicts.sparkSession
+    folder = Folder(spark, output_folder(spark, output, "screening"))
+    stored, summary = materialize_and_measure(
+        verdicts,
+        f"{folder.path}/verdicts",
+        n_samples=F.count("*"),
+        n_bacterial=F.count_if(F.col("verdict") == CONTAMINANT),
+    )
+    folder.write_json("summary.json", summary)
+    log.info("%(n_bacterial)d of %(n_samples)d samples are bacterial", summary)
+    return stored
+
+
 def _panel(spark: SparkSession, source: Source) -> Panel:
+    return Panel(_references(spark, source), list(CLASS_BY_FILE.values()))
+
+
+def _references(spark: SparkSession, source: Source) -> DataFrame:
     lines = read_table(spark, source, "sequence_lines", file_name=list(CLASS_BY_FILE))
-    references = parse_sequences(label_by_file(lines, CLASS_BY_FILE, "ref_class"))
-    return Panel(references, list(CLASS_BY_FILE.values()))
+    return parse_sequences(label_by_file(lines, CLASS_BY_FILE, "ref_class"))
 
 
 def _all_samples(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ A panel of checked small size is broadcast, and samples are matched without a sh
 one stays distributed. Distinct samples are then looked up by exact segments, first long and then
 short ones, which finds every match within a growing radius (Norouzi, Punjani and Fleet, CVPR 2012).
 The panel is scanned in tiles only for what that leaves open. No index can help there, as unrelated
-sequences are all about equally far apart; the approximate verdicts skip that scan.
+sequences are all about equally far apart; :mod:`sequence_hashing` does without that scan.
 """
 
 import math
@@ -49,9 +49,9 @@ class Panel:
     def __init__(self, references: DataFrame, classes: Sequence[str]):
         self._classes = list(classes)
         class_no = F.array_position(F.lit(self._classes), F.col("ref_class")).cast("int") - 1
-        # Only the leading run of valid bases can ever be compared. Copies become one entry.
+        # Copies become one entry.
         entries = references.where(class_no >= 0).groupBy(
-            class_no.alias("class_no"), F.regexp_extract("bases", "^[ACGT]*", 0).alias("bases")
+            class_no.alias("class_no"), valid_prefix().alias("bases")
         )
         sizes = [F.expr(f"sum(if(class_no = {no}, count, 0))") for no in range(len(classes))]
         self._entries, totals = materialize_and_measure(
@@ -78,19 +78,6 @@ class Panel:
         """Add the ``verdict``: the nearest class, then the one with most sequences that near."""
         return self._verdicts(self._match(samples, settled_by=["id"]), samples.columns)
 
-    def classify_close(self, samples: DataFrame) -> DataFrame:
-        """:meth:`classify` without the scan, and so at a cost that lookups bound.
-
-        A verdict is exact if some reference sequence differs from the sample in fewer places than
-        the sample has whole short segments, a sixth of its bases, or if the sample is not valid.
-        All other samples, which are related to nothing, get a null verdict.
-        """
-        close, unsettled = self._look_up(samples, settled_by=["id"])
-        verdicts = self._verdicts(_attach(samples, close), samples.columns)
-        unrelated = unsettled.selectExpr("id AS _digest", "true AS _unrelated").distinct()
-        marked = _join_by_digest(verdicts, unrelated)
-        return marked.select(*samples.columns, F.expr("if(_unrelated, NULL, verdict) AS verdict"))
-
     def _verdicts(self, matched: DataFrame, columns: Sequence[str]) -> DataFrame:
         ranked = F.sort_array(F.transform(self._standings(), _merit))
         verdict = F.when(F.expr("_ranked[0].merit = get(_ranked, 1).merit"), UNDECIDED)
@@ -103,12 +90,12 @@ class Panel:
         if self._broadcast:
             return self._match_in_place(samples)
         close, unsettled = self._look_up(samples, settled_by)
-        sides = (_in_cells(side, F.col("class_no")) for side in (unsettled, self._entries))
+        sides = (in_cells(side, F.col("class_no")) for side in (unsettled, self._entries))
         return _attach(samples, close.union(apply_in_tiles(*sides, _tally, f"id binary, {_TALLY}")))
 
     def _look_up(self, samples: DataFrame, settled_by: list[str]) -> tuple[DataFrame, DataFrame]:
         """The tallies of all close matches, and each distinct sample and class that is left."""
-        valid = samples.where(_is_valid()).select(_digest().alias("id"), "bases").distinct()
+        valid = samples.where(is_valid()).select(digest().alias("id"), "bases").distinct()
         unsettled = valid.selectExpr(
             "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no"
         )
@@ -131,7 +118,7 @@ class Panel:
             tallies = found.sort_by("id").drop_columns("id").to_struct_array().combine_chunks()
             return to_lists(tallies, np.bincount(found["id"], minlength=len(bases)))
 
-        return samples.withColumn("_tallies", tallies_of(F.when(_is_valid(), F.col("bases"))))
+        return samples.withColumn("_tallies", tallies_of(F.when(is_valid(), F.col("bases"))))
 
     def _close_matches(self, samples: DataFrame, segment_bases: int) -> DataFrame:
         """All nearest entries of the samples that have fewer mismatches than segments.
@@ -142,7 +129,7 @@ class Panel:
         segments = F.regexp_extract_all("bases", F.lit(f".{{{segment_bases}}}"), 0)
         cells = F.transform(segments, lambda bases, at: F.pmod(F.xxhash64(at, bases), n_cells))
         cell = F.explode(F.array_distinct(cells))
-        probes, items = (_in_cells(rows, cell) for rows in (samples, self._entries))
+        probes, items = (in_cells(rows, cell) for rows in (samples, self._entries))
         kernel = partial(_close_hits, segment_bases)
         hits = apply_in_tiles(probes, items, kernel, f"id binary, {_TALLY}, entry bigint")
         return hits.distinct().drop("entry")
@@ -162,20 +149,28 @@ class Panel:
         return F.array(*standings)
 
 
-def _is_valid() -> Column:
+def valid_prefix() -> Column:
+    """The leading run of valid ``bases``, which is all of a reference that can be compared."""
+    return F.regexp_extract("bases", "^[ACGT]*", 0)
+
+
+def is_valid() -> Column:
+    """Whether a sample's ``bases`` can be at a finite distance from anything."""
     return matches("bases", "[ACGT]+")
 
 
-def _digest() -> Column:
+def digest() -> Column:
     """Stands for a sample's bases, so that equal samples are matched once."""
     return F.unhex(F.md5("bases"))
 
 
-def _join_by_digest(samples: DataFrame, results: DataFrame) -> DataFrame:
-    return lookup_join(samples.withColumn("_digest", _digest()), store(results), "_digest", "left")
+def join_by_digest(samples: DataFrame, results: DataFrame) -> DataFrame:
+    """Give every sample the result, if any, that stands under its ``_digest``."""
+    return lookup_join(samples.withColumn("_digest", digest()), store(results), "_digest", "left")
 
 
-def _in_cells(sequences: DataFrame, cell: Column) -> DataFrame:
+def in_cells(sequences: DataFrame, cell: Column) -> DataFrame:
+    """Add the ``cell`` and the ``load`` by which sequences are dealt to tiles."""
     load = F.greatest(F.length("bases") / BASES_PER_LOAD, F.lit(1))
     return sequences.withColumns({"load": load, "cell": cell})
 
@@ -191,7 +186,7 @@ def _attach(samples: DataFrame, partial_tallies: DataFrame) -> DataFrame:
     nearest = top_k_per_group(summed.repartition("id"), ["id", "class_no"], ["distance"], 1)
     tallies = F.collect_list(F.struct("class_no", "distance", "n")).alias("_tallies")
     by_digest = nearest.groupBy(F.col("id").alias("_digest")).agg(tallies)
-    return _join_by_digest(samples, by_digest)
+    return join_by_digest(samples, by_digest)
 
 
 def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:

@@ -142,17 +142,6 @@ def test_a_probe_travels_once_per_pack_and_skips_far_cells(spark, monkeypatch):
     assert copies < 3 and 5 * copies < visits < 64 / 2
 
 
-def test_approximate_verdicts_are_exact_or_null_for_unrelated_samples(spark):
-    source = data_folder("sf0.01")
-    samples, panel = sequences._all_samples(spark, source), sequences._panel(spark, source)
-    least = panel.nearest(samples).groupBy("id").min("min_distance").toDF("id", "least")
-    is_decided = "least < length(bases) div 6 OR NOT bases RLIKE '^[ACGT]+$'"
-    exact = panel.classify(samples).join(least, "id")
-    expected = tuples(exact.selectExpr("id", "seq_id", f"if({is_decided}, verdict, NULL)"))
-    assert tuples(sequences.sequence_classify_approx(spark, source)) == expected
-    assert 0 < sum(verdict is None for *_, verdict in expected) < len(expected) / 2
-
-
 def test_searches_of_stored_vectors_fit_nothing(spark, awkward, tmp_path, monkeypatch):
     vectors = tuples(abstracts.abstract_tfidf(spark, awkward, output=str(tmp_path)))
     doc_id = vectors[0][1]
