@@ -176,6 +176,10 @@ SIGHTINGS_DELETE_WHERE = """
 SELECT * FROM sightings ANTI JOIN (FROM features WHERE loc_class = 'Mine') USING (loc_name)
 """
 
+SIGHTINGS_PURGE_BY_CONDITION = """
+SELECT * FROM sightings WHERE sighted >= DATE '2018-01-01' OR sighted IS NULL
+"""
+
 _CHECKED = """
 checked_sightings AS (
     SELECT *, CASE

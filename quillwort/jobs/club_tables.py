@@ -132,6 +132,24 @@ def sightings_delete_where(
     return table.read()
 
 
+def sightings_purge_by_condition(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    database: str = "club_edits",
+    condition: str | None = "sighted < DATE '2018-01-01'",
+) -> DataFrame:
+    """Delete the sightings that meet a SQL ``condition``, by default old ones, from a stored copy.
+
+    Rows for which it is false or unknown stay. With None all rows go, and the empty table stays.
+    """
+    edits = Database(spark, database, output_folder(spark, output, database))
+    table = edits.load_table("purged_sightings", read_table(spark, source, "sightings"))
+    table.replace(delete_where(table.read(), F.expr("true" if condition is None else condition)))
+    return table.read()
+
+
 def _load_club(club: Database, source: Source) -> dict[str, DataFrame]:
     """Fill the tables; returns the stored rows of each, loaded or not, with their ``outcome``."""
 

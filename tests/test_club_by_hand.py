@@ -96,6 +96,9 @@ CASES = [
         [("flowers", "Rose", 1), ("features", "peak", 1), ("people", "Guest", 2)],
     ),
     ("sightings_delete_where", {"condition": "sight_id > 1"}, SIGHTINGS[:2] + SIGHTINGS[-2:]),
+    ("sightings_purge_by_condition", {"condition": "sight_id > 1"}, SIGHTINGS[:2] + SIGHTINGS[-2:]),
+    ("sightings_purge_by_condition", {"condition": "sight_id > NULL"}, SIGHTINGS),
+    ("sightings_purge_by_condition", {"condition": None}, []),
 ]
 
 
