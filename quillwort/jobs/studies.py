@@ -7,11 +7,14 @@ takes ``model``, an ``output`` of ``study_logreg_resume``, loads that instead of
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.jobs.corpora import documents
+from quillwort.models.cross_validation import cross_validate
 from quillwort.models.descent import Descent, Epoch
 from quillwort.models.metrics import confusion_counts, threshold_sweep, with_ratios
 from quillwort.models.scaling import feature_stats, standardize
@@ -20,7 +23,7 @@ from quillwort.models.tfidf import TfidfModel
 from quillwort.operators.ranking import top_k
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import materialize, output_folder
+from quillwort.plans.workspace import materialize, output_folder, store
 from quillwort.sources.filesystem import CommitLog, Folder
 from quillwort.sources.reports import write_report
 from quillwort.sources.tables import Source, read_table, stream_table
@@ -146,6 +149,68 @@ def study_classifier_evaluate(
     return with_ratios(confusion_counts(predictions))
 
 
+def study_penalty_cross_validation(
+    spark: SparkSession,
+    source: Source,
+    *,
+    penalties: Sequence[float] = (0, 0.5, 50, 5000),
+    folds: int = 5,
+    **descent: float,
+) -> DataFrame:
+    """Choose the weight penalty by cross-validation on the training documents.
+
+    A document's fold is the sum of its id's code points modulo ``folds``, so copies stay together.
+    Each penalty, given in whole tenths, has a row for each fold that holds some but not all of the
+    documents. The ``chosen`` one has the least loss per held-out document, the lesser in a tie.
+    """
+    if folds < 2 or any(penalty < 0 or round(penalty, 1) != penalty for penalty in penalties):
+        raise ValueError("give at least two folds, and penalties in whole tenths from 0 up")
+    characters = F.regexp_extract_all("doc_id", F.lit("(?s)."), 0)
+    fold = F.aggregate(characters, F.lit(0), lambda total, one: (total + F.ascii(one)) % folds)
+    settings = [Descent(**descent, penalty=float(penalty)) for penalty in sorted(set(penalties))]
+    results = cross_validate(_studies(spark, source, "train").withColumn("fold", fold), settings)
+
+    def mean_loss(setting: Descent) -> float:
+        own = [result for result in results if result.descent == setting]
+        return round(fmean([result.loss for result in own], [result.n_docs for result in own]), 6)
+
+    best = min(settings, key=mean_loss) if results else None
+    rows = [(used.penalty, *figures, used == best) for used, *figures in results]
+    schema = "penalty double, fold int, n_docs bigint, heldout_loss double, chosen boolean"
+    report = local_rows(spark, schema, sorted(rows))
+    return report.withColumn("penalty", F.col("penalty").cast("decimal(10,1)"))
+
+
+def study_saved_model_screening(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: str | None = None,
+    output: str | None = None,
+    corpora: Sequence[str] = ("test", "abstracts", "news"),
+    threshold: float = THRESHOLD,
+    **descent: float,
+) -> DataFrame:
+    """Score whole collections with a saved classifier, into the table ``<output>/predictions``.
+
+    Without a ``model``, one is first trained and saved, and ``output`` can serve as one later.
+    """
+    if not corpora:
+        raise ValueError("name at least one collection to screen")
+    output = output_folder(spark, output, "screening")
+    if not model:
+        trained, epochs = train_classifier(_studies(spark, source, "train"), Descent(**descent))
+        CommitLog(spark, f"{output}/model").commit_table(len(epochs), trained.table)
+        model, descent = output, {}
+    collections = (
+        documents(read_table(spark, source, "corpus_lines", corpus=corpus), corpus)
+        for corpus in dict.fromkeys(corpora)
+    )
+    unseen = reduce(DataFrame.union, collections).select("line_id", "corpus", "doc_id", "words")
+    predictions = _classifier(spark, source, model, descent).score(unseen, threshold)
+    return store(predictions, f"{output}/predictions")
+
+
 def study_stream_scoring(
     spark: SparkSession,
     source: Source,

@@ -42,15 +42,22 @@ class Descent:
     ) -> Iterator[tuple[np.ndarray, list[Epoch]]]:
         """Continue after the epochs that are ``done``; yields the weights and all epochs so far."""
         epochs = list(done)
-        while not self._has_finished(epochs):
-            n, total, gradient = loss(weights)
-            objective = float((total + self.penalty * (weights**2).sum() / 2) / n)
-            epochs = [*epochs, Epoch(len(epochs), objective, self._next_rate(epochs))]
-            weights = weights - epochs[-1].rate * (gradient + self.penalty * weights) / n
-            log.info("epoch %d: loss %.6f, rate %.6g", *epochs[-1])
+        while not self.has_finished(epochs):
+            weights, epochs = self.step(weights, epochs, loss(weights))
             yield weights, epochs
 
-    def _has_finished(self, epochs: Sequence[Epoch]) -> bool:
+    def step(
+        self, weights: np.ndarray, epochs: Sequence[Epoch], measured: tuple[int, float, np.ndarray]
+    ) -> tuple[np.ndarray, list[Epoch]]:
+        """One more epoch, given what a :data:`Loss` has ``measured`` at these weights."""
+        n, total, gradient = measured
+        objective = float((total + self.penalty * (weights**2).sum() / 2) / n)
+        epoch = Epoch(len(epochs), objective, self._next_rate(epochs))
+        log.info("epoch %d: loss %.6f, rate %.6g", *epoch)
+        return weights - epoch.rate * (gradient + self.penalty * weights) / n, [*epochs, epoch]
+
+    def has_finished(self, epochs: Sequence[Epoch]) -> bool:
+        """Whether the objective has settled or the epochs are used up."""
         settled = len(epochs) >= 2 and abs(epochs[-1].loss - epochs[-2].loss) < self.tolerance
         return settled or len(epochs) >= self.max_epochs
 

@@ -10,15 +10,18 @@ SKETCH_ERROR_FACTOR = 3.5
 SKETCH_BRANCHES = 64
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
+def word_counts(documents: DataFrame, *within: str) -> DataFrame:
     """Each ``word`` with its occurrences ``n`` and its number of documents ``df``.
 
-    One aggregation gives both and no document id is shuffled, so it also runs on a stream.
+    One aggregation gives both and no document id is shuffled, so it also runs on a stream. Words are
+    counted apart for each value of any ``within`` columns.
     """
     twice = documents.selectExpr(
-        "size(words) AS size", "posexplode(concat(words, array_distinct(words))) AS (at, word)"
+        *within,
+        "size(words) AS size",
+        "posexplode(concat(words, array_distinct(words))) AS (at, word)",
     )
-    return twice.groupBy("word").agg(
+    return twice.groupBy(*within, "word").agg(
         F.expr("count_if(at < size) AS n"), F.expr("count_if(at >= size) AS df")
     )
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 TINY_LIMITS = {
+    "quillwort.models.cross_validation.MIN_TASK_ENTRIES": 10,
     "quillwort.models.mixture.OUTCOMES_PER_SHARD": 20,
     "quillwort.models.networks.network.CHUNK_ACTIVATIONS": 500,
     "quillwort.models.text_classifier.MIN_TASK_ENTRIES": 10,
@@ -18,6 +19,7 @@ TINY_LIMITS = {
     "quillwort.operators.neighbours.outliers.SPARE_CANDIDATES": 2,
     "quillwort.operators.neighbours.pivot_tree.FAN_OUT": 5,
     "quillwort.operators.neighbours.pivot_tree.POINTS_PER_CELL": 16,
+    "quillwort.operators.neighbours.sequence_hashing.KEYS_PER_CELL": 2,
     "quillwort.operators.neighbours.sequences.MAX_BROADCAST_BASES": -1,
     "quillwort.operators.neighbours.sequences.SEGMENTS_PER_CELL": 2,
     "quillwort.operators.neighbours.sparse_kernel.BLOCK_PAIRS": 100,
