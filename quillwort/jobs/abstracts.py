@@ -6,6 +6,8 @@ is its id up to the first slash. Every line of the ``queries`` collection is a t
 The neighbour jobs fit the vectors anew, unless ``model`` names an ``output`` of ``abstract_tfidf``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from quillwort.operators.neighbours.documents import (
     majority_vote,
     nearest_documents,
     nearly_nearest_documents,
+    vote_tallies,
 )
 from quillwort.operators.ranking import top_k
+from quillwort.plans.sizing import local_table
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import materialize, output_folder, store
 from quillwort.sources.tables import Source, read_table
 
@@ -51,6 +56,27 @@ def abstract_tfidf(
     return vectors.selectExpr("line_id", "doc_id", entries)
 
 
+def abstract_lookup_by_id(
+    spark: SparkSession, source: Source, *, doc_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The words, counts and TF-IDF entries of some abstracts, as lists in dictionary order.
+
+    Ids match exactly, and are by default the least of each category. Abstracts that share an id
+    stay apart, and one without dictionary words has empty lists.
+    """
+    abstracts = _abstracts(spark, source)
+    if doc_ids is None:
+        wanted = abstracts.groupBy(_category("doc_id")).agg(F.min("doc_id").alias("doc_id"))
+    else:
+        wanted = local_table(spark, "doc_id string", doc_ids).distinct()
+    found = store(lookup_join(abstracts, store(wanted.select("doc_id")), "doc_id", "left_semi"))
+    entries = TfidfModel.fit(abstracts).entries(found).groupBy("line_id")
+    listed = entries.agg(F.expr("sort_array(collect_list(struct(idx, word, n, tfidf))) AS entries"))
+    lists = {"indexes": "idx", "words": "word", "counts": "n", "tfidf": "tfidf"}
+    columns = (f"coalesce(entries.{field}, array()) AS {name}" for name, field in lists.items())
+    return found.join(listed, "line_id", "left").selectExpr("line_id", "doc_id", *columns)
+
+
 def query_tfidf(spark: SparkSession, source: Source) -> DataFrame:
     """The vectors of the query texts under the dictionary fitted on the abstracts."""
     entries = TfidfModel.fit(_abstracts(spark, source)).entries(_queries(spark, source))
@@ -118,6 +144,30 @@ def abstract_knn_classify(
     return majority_vote(voters, "category").withColumnRenamed("query", "query_id")
 
 
+def abstract_stored_index_votes(
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = 10,
+    texts: DataFrame | None = None,
+    model: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """For each query, every category's votes and nearest abstract, from stored vectors alone.
+
+    Without a ``model``, the vectors are first fitted and stored under ``output``. The ``chosen``
+    category of a query is the one that :func:`abstract_knn_classify` gives.
+    """
+    if not model:
+        model = output_folder(spark, output, "tfidf")
+        abstract_tfidf(spark, source, output=model)
+    found = nearest_documents(*_query_and_abstract_vectors(spark, source, texts, model), k)
+    tallies = vote_tallies(found.withColumn("category", _category("name")), "category")
+    return tallies.withColumnsRenamed(
+        {"query": "query_id", "name": "nearest_doc_id", "distance": "nearest_distance"}
+    )
+
+
 def abstract_knn_leave_one_out(
     spark: SparkSession, source: Source, *, k: int = 10, model: str | None = None
 ) -> DataFrame:

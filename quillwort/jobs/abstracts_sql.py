@@ -86,3 +86,26 @@ WITH {_VECTORS}, {_NEIGHBOURS.format(corpus="abstracts")}
 SELECT k, avg((split_part(doc_id, '/', 1) = category)::INT) AS accuracy
 FROM winners JOIN docs ON line_id = query_id GROUP BY k
 """
+
+ABSTRACT_STORED_INDEX_VOTES = f"""
+WITH {_VECTORS}, {_NEIGHBOURS.format(corpus="queries")},
+tallies AS (
+    SELECT query_id, split_part(doc_id, '/', 1) AS category, count(*)::INT AS votes,
+        arg_min(doc_id, rank_no) AS nearest_doc_id, min(distance) AS nearest_distance
+    FROM neighbours WHERE rank_no <= 10 GROUP BY ALL)
+SELECT tallies.*, tallies.category = winners.category AS chosen
+FROM tallies JOIN winners USING (query_id) WHERE k = 10
+"""
+
+ABSTRACT_LOOKUP_BY_ID = f"""
+WITH {_VECTORS},
+abstracts AS (SELECT line_id, doc_id FROM docs WHERE corpus = 'abstracts'),
+lists AS (
+    SELECT line_id, list(idx ORDER BY idx) AS i, list(word ORDER BY idx) AS w,
+        list(n ORDER BY idx) AS c, list(tfidf ORDER BY idx) AS t
+    FROM entries GROUP BY line_id)
+SELECT line_id, doc_id, coalesce(i, []) AS indexes, coalesce(w, []) AS words,
+    coalesce(c, []) AS counts, coalesce(t, []) AS tfidf
+FROM abstracts LEFT JOIN lists USING (line_id)
+WHERE doc_id IN (SELECT min(doc_id) FROM abstracts GROUP BY split_part(doc_id, '/', 1))
+"""

@@ -22,6 +22,7 @@ from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillwort.functions.arrays import cross_entropy
 from quillwort.functions.characters import ALPHABET
@@ -41,6 +42,10 @@ AVERAGED_STEPS = 10
 LOGGED_STEPS = 20
 
 _PREDICTION = ("line_id", "label", "predicted", "probabilities")
+_SCORES = (
+    "model string, line_id bigint, label int, predicted int, probabilities array<double>, "
+    "loss double"
+)
 
 
 def journal_mlp_classify(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
@@ -96,14 +101,50 @@ def journal_network_weights(
 ) -> DataFrame:
     """Train all four networks and store their parameters as the table ``<output>/weights``.
 
-    ``Network.from_table`` turns it back into a network to score with or to train further.
+    ``Network.from_table`` turns it back into a network to score with or to train further. Without
+    training lines nothing is learnt, and the table is empty.
     """
     output = output_folder(spark, output, "networks")
     trainings = _train(spark, source, list(DEFAULTS), output=output, **options)
-    tables = (training.network.to_table(spark) for training in trainings)
+    tables = (done.network.to_table(spark).where(F.lit(bool(done.history))) for done in trainings)
     return store(reduce(DataFrame.union, tables), f"{output}/weights")
 
 
+def journal_saved_networks_scoring(
+    spark: SparkSession,
+    source: Source,
+    *,
+    weights: str | None = None,
+    output: str | None = None,
+    **options: Any,
+) -> DataFrame:
+    """Score the test lines with every network of a stored table of ``weights``.
+
+    Without such a path, :func:`journal_network_weights` first makes the table. The scores go to
+    ``<output>/scores``, and each network's mean loss and accuracy to ``<output>/summary.json``.
+    """
+    output = output_folder(spark, output, "networks")
+    if not weights:
+        journal_network_weights(spark, source, output=output, **options)
+    table = spark.read.parquet(weights or f"{output}/weights")
+    unseen = usable_lines(spark, source).where("folder = 'test'")
+
+    def score(body: str) -> DataFrame:
+        return _with_loss(Network.from_table(table, body), unseen).select(F.lit(body), "*")
+
+    bodies = sorted(row.model for row in table.select("model").distinct().collect())
+    parts = [local_rows(spark, _SCORES, []), *map_concurrently(spark, score, bodies)]
+    scores = store(reduce(DataFrame.union, parts), f"{output}/scores")
+    means = scores.groupBy("model").agg(
+        F.avg("loss").alias("mean_loss"), F.expr("avg(int(predicted = label)) AS accuracy")
+    )
+    summary = [row.asDict() for row in sorted(means.collect())]
+    Folder(spark, output).write_json("summary.json", summary)
+    for measures in summary:
+        log.info("%(model)s: mean loss %(mean_loss).4f, accuracy %(accuracy).4f", measures)
+    return scores
+
+
 def journal_rnn_scoring(
     spark: SparkSession, source: Source, *, network: Network | str | None = None, body: str = "rnn"
 ) -> DataFrame:
@@ -113,7 +154,11 @@ def journal_rnn_scoring(
     """
     if isinstance(network, str):
         network = Network.from_table(spark.read.parquet(network), body)
-    scored = (network or _trigonometric_network()).classify(usable_lines(spark, source))
+    return _with_loss(network or _trigonometric_network(), usable_lines(spark, source))
+
+
+def _with_loss(network: Network, lines: DataFrame) -> DataFrame:
+    scored = network.classify(lines)
     return scored.select(*_PREDICTION, cross_entropy("logits", "label").alias("loss"))
 
 

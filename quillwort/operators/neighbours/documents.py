@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours.sparse_kernel import NEAREST, SLACK, nearest_in_tile
@@ -96,12 +96,24 @@ def majority_vote(neighbours: DataFrame, label: str, within: Sequence[str] = ())
 
     A tie goes to the label with the nearest voter.
     """
+    winners = vote_tallies(neighbours, label, within).where("chosen")
+    return winners.select("query", *within, label, "votes")
+
+
+def vote_tallies(neighbours: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each ``label`` that gets ``votes`` in :func:`majority_vote`, and whether it is ``chosen``.
+
+    ``name`` and ``distance`` are those of the label's nearest voter.
+    """
     keys = ["query", *within]
     tallies = neighbours.groupBy(*keys, label).agg(
-        F.count("*").cast("int").alias("votes"), F.min("rank_no").alias("nearest")
+        F.count("*").cast("int").alias("votes"),
+        F.min_by("name", "rank_no").alias("name"),
+        F.min("distance").alias("distance"),
+        F.min("rank_no").alias("nearest"),
     )
-    winners = top_k_per_group(tallies, keys, [F.desc("votes"), "nearest"], 1)
-    return winners.select(*keys, label, "votes")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("votes"), "nearest"))
+    return tallies.withColumn("chosen", place == 1).drop("nearest")
 
 
 def _by_head_word(
