@@ -34,6 +34,9 @@ MIN_TASK_ENTRIES = 80_000
 _BLOCK_TYPES = {
     "folds": np.int32, "labels": np.int8, "sizes": np.int32, "column": np.int32, "value": np.int32
 }
+# The folds, and for each a row over all words: whether its dictionary has one, and its idf. A plain
+# tuple, since executors could not load a class of this package from a broadcast.
+_Dictionaries = tuple[list[int], np.ndarray, np.ndarray]
 
 
 class Validation(NamedTuple):
@@ -45,14 +48,6 @@ class Validation(NamedTuple):
     loss: float
 
 
-class _Dictionaries(NamedTuple):
-    """For each held-out fold, a row over all words: whether it ``has`` one, and its ``idf``."""
-
-    folds: list[int]
-    has: np.ndarray
-    idf: np.ndarray
-
-
 class _Model(NamedTuple):
     """A row of the dictionaries, and the slopes and offset of the margin on raw features."""
 
@@ -102,7 +97,7 @@ def _fit_dictionaries(by_fold: DataFrame, sizes: dict[int, int]) -> tuple[list[s
     df = np.array([[own.get(word, 0) for word in words] for own in fitted])
     n_training = sum(sizes.values()) - np.array(list(sizes.values()))
     idf = np.log(n_training[:, None] / np.maximum(df, 1)) * (df > 0)
-    return words, _Dictionaries(list(sizes), df > 0, idf)
+    return words, (list(sizes), df > 0, idf)
 
 
 def _train_and_validate(
@@ -139,7 +134,7 @@ def _fit_scaling(
     blocks: DataFrame, shared: Broadcast, n_training: np.ndarray
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Per fold, the mean and the sample deviation, or 1 for none, of each of its own words."""
-    has = shared.value.has
+    _, has, _ = shared.value
     sums = sum_vectors(blocks, partial(_moments, shared), 2 * has.size) if has.size else np.zeros(0)
     total, squares = sums.reshape(2, *has.shape)
     variance = (squares - total**2 / n_training) / np.maximum(n_training - 1, 1)
@@ -194,7 +189,7 @@ def _blocks(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[_B
 
 def _moments(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Per block: the sums of every fold's training features, and then those of their squares."""
-    has = shared.value.has
+    _, has, _ = shared.value
     for block in _blocks(shared, batches):
         sums = np.zeros((2, *has.shape))
         for at, own in enumerate(has):

@@ -13,8 +13,8 @@ SKETCH_BRANCHES = 64
 def word_counts(documents: DataFrame, *within: str) -> DataFrame:
     """Each ``word`` with its occurrences ``n`` and its number of documents ``df``.
 
-    One aggregation gives both and no document id is shuffled, so it also runs on a stream. Words are
-    counted apart for each value of any ``within`` columns.
+    One aggregation gives both and no document id is shuffled, so it also runs on a stream. Words
+    are counted apart for each value of any ``within`` columns.
     """
     twice = documents.selectExpr(
         *within,
