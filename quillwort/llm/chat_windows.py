@@ -4,13 +4,14 @@ Prefix sums of the turns' tokens give the longest run of whole turns that fits.
 repeats the system turn and a little history as context, with the loss masked there, so each
 assistant text is trained on exactly once.
 
-Turns are numbered by a distributed sort and packed in blocks of bounded length. A window never
-takes new turns from two blocks, so even a conversation of millions of turns is spread over tasks.
+Turns meet in blocks of bounded length, through one shuffle. Most conversations are one block. The
+longer ones are first numbered by a distributed sort. A window never takes new turns from two
+blocks, so even a conversation of millions of turns is spread over tasks.
 """
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
@@ -32,19 +33,20 @@ from quillwort.llm.chat_template import (
 from quillwort.llm.columns import text_or_empty
 from quillwort.plans.numbering import number_rows
 from quillwort.plans.skew import lookup_join
-from quillwort.plans.workspace import store
+from quillwort.plans.workspace import materialize_and_count, new_folder, store
 
 BLOCK_TURNS = 256
 BATCH_ROWS = 512
 
 _WINDOWS = (
     "conv_id long, first_turn long, n_context int, n_new int, n_tokens long, text string, "
-    "loss_spans array<struct<start: long, stop: long>>"
+    "loss_spans array<struct<start: long, stop: long>>, n_turns long"
 )
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, n_windows long"
 )
+_DIGESTS_OR_WINDOWS = f"conv_id long, digest struct<{_DIGESTS}>, window struct<{_WINDOWS}>"
 
 
 def format_windows(
@@ -55,11 +57,12 @@ def format_windows(
 ) -> DataFrame:
     """One row per window of the conversations in ``turns (conv_id, turn, role, text)``.
 
-    A window's ``text`` has ``n_context`` repeated turns, then ``n_new`` ones from the
-    conversation's turn number ``first_turn``, counted from 0. ``loss_spans`` are the half-open
-    ranges of code points that hold new assistant texts. ``n_tokens`` sums ``count_tokens`` of each
-    turn's body and its markers. History gives way to new turns, and no turn is cut: only a window
-    whose one new turn does not fit beside the system turn exceeds the ``budget``.
+    A window's ``text`` has ``n_context`` repeated turns, then ``n_new`` ones from number
+    ``first_turn``, counted from 0, of the conversation's ``n_turns``. ``loss_spans`` are the
+    half-open ranges of code points that hold new assistant texts. ``n_tokens`` sums
+    ``count_tokens`` of each turn's body and its markers. History gives way to new turns, and no
+    turn is cut: only a window whose one new turn does not fit beside the system turn exceeds the
+    ``budget``.
 
     The system turn is a first turn of that role. A null role or text is empty, and the null ids are
     one conversation. Every row is a turn, repeated or not. Null turn numbers come last, and ties go
@@ -72,25 +75,24 @@ def format_windows(
         "turn",
         *(text_or_empty(name).alias(name) for name in ("role", "text")),
     )
-    ties = ["role", F.left("text", F.lit(64)), F.xxhash64("text")]
-    numbered = number_rows(given, ["conv.id", F.asc_nulls_last("turn"), *ties])
-    numbered = numbered.withColumn("body", turn_body(F.col("role"), F.col("text")))
-    tokens = (count_tokens(F.col("body")) + MARKER_TOKENS).cast("long").alias("tokens")
-    numbered = store(numbered.select("conv", "pos", "role", "body", tokens))
-
-    firsts = store(numbered.groupBy("conv").agg(F.expr("min(pos) first"), F.expr("count(*) n")))
-    at, last_block = F.col("pos") - F.col("first"), F.expr(f"(n - 1) div {BLOCK_TURNS}")
-    # A turn also goes to the blocks that may repeat it: the next one, or all for the system turn.
-    reach = F.when((at == 0) & (F.col("role") == "system"), last_block)
-    reach = reach.otherwise(F.least(F.floor((at + history_turns) / BLOCK_TURNS), last_block))
-    dealt = lookup_join(numbered, firsts, "conv").select(
+    sizes = given.groupBy("conv").count()
+    long, n_long = materialize_and_count(
+        sizes.where(F.col("count") > BLOCK_TURNS), new_folder(turns.sparkSession, "conversations")
+    )
+    dealt = lookup_join(given, long, "conv", "left_anti")
+    dealt = dealt.selectExpr("*", "0L AS block", "bigint(NULL) AS at", "bigint(NULL) AS n_turns")
+    if n_long:
+        dealt = dealt.unionByName(_in_blocks(lookup_join(given, long, "conv"), history_turns))
+
+    block = [F.col("conv.id"), "block"]
+    ordered = dealt.repartition(*block).sortWithinPartitions(*block, "at", *_turn_order())
+    counted = ordered.withColumn("body", turn_body(F.col("role"), F.col("text"))).select(
         F.col("conv.id").alias("conv_id"),
-        F.explode(F.sequence(F.floor(at / BLOCK_TURNS), reach)).alias("block"),
-        F.struct(at.alias("at"), "role", "body", "tokens").alias("turn"),
+        (F.col("block") * BLOCK_TURNS).alias("block_start"),
+        *("at", "n_turns", "role", "body"),
+        (count_tokens(F.col("body")) + MARKER_TOKENS).cast("long").alias("tokens"),
     )
-    blocks = dealt.groupBy("conv_id", (F.col("block") * BLOCK_TURNS).alias("first_turn"))
-    blocks = blocks.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    return _map_rows(blocks, partial(_windows, budget, history_turns), _WINDOWS)
+    return _map_rows(counted, partial(_windows, budget, history_turns), _WINDOWS)
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
@@ -98,12 +100,15 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, ``\\n``, text and ``\\n`` of each of the ``n_turns``.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. ``formatted_chars``
-    is the length of all ``n_windows``. SHA-256 is sequential, so a conversation streams through one
-    task here.
+    is the length of all ``n_windows``.
+
+    The windows may come in any order. A short conversation whose windows lie together is digested
+    on the spot. SHA-256 is sequential, so any other is shuffled and streams through one task.
     """
-    needed = windows.select("conv_id", "first_turn", "n_context", "text", "loss_spans")
-    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(ordered, _digests, _DIGESTS)
+    needed = windows.select(*StructType.fromDDL(_WINDOWS).names)
+    reduced = _map_rows(needed, partial(_digest_in_place, BLOCK_TURNS), _DIGESTS_OR_WINDOWS)
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "window.first_turn")
+    return _map_rows(ordered, _digest_the_rest, _DIGESTS)
 
 
 def plan_spans(
@@ -119,16 +124,33 @@ def plan_spans(
         first = stop
 
 
-def _windows(budget: int, history_turns: int, blocks: Iterator[dict]) -> Iterator[dict]:
-    for block in blocks:
-        turns, is_opening = block["turns"], block["first_turn"] == 0
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", F.left("text", F.lit(64)), F.xxhash64("text")]
+
+
+def _in_blocks(turns: DataFrame, history_turns: int) -> DataFrame:
+    """Add to the turns of long conversations their number ``at``, and each ``block`` they go to."""
+    numbered = number_rows(turns.withColumnRenamed("count", "n_turns"), ["conv.id", *_turn_order()])
+    firsts = store(numbered.groupBy("conv").agg(F.min("pos").alias("first")))
+    at, last_block = F.col("pos") - F.col("first"), F.expr(f"(n_turns - 1) div {BLOCK_TURNS}")
+    # A turn also goes to the blocks that may repeat it: the next one, or all for the system turn.
+    reach = F.when((at == 0) & (F.col("role") == "system"), last_block)
+    reach = reach.otherwise(F.least(F.floor((at + history_turns) / BLOCK_TURNS), last_block))
+    placed = {"at": at, "block": F.explode(F.sequence(F.floor(at / BLOCK_TURNS), reach))}
+    return lookup_join(numbered, firsts, "conv").withColumns(placed).drop("pos", "first")
+
+
+def _windows(budget: int, history_turns: int, ordered: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, block_start), own in groupby(ordered, itemgetter("conv_id", "block_start")):
+        turns = [turn if turn["n_turns"] else {**turn, "at": at} for at, turn in enumerate(own)]
+        conversation = {"conv_id": conv_id, "n_turns": turns[0]["n_turns"] or len(turns)}
         system = [turns.pop(0)] if (turns[0]["at"], turns[0]["role"]) == (0, "system") else []
         room = budget - sum(turn["tokens"] for turn in system)
-        n_earlier = sum(turn["at"] < block["first_turn"] for turn in turns)
+        n_earlier = sum(turn["at"] < block_start for turn in turns)
         spans = plan_spans([turn["tokens"] for turn in turns], n_earlier, room, history_turns)
         for start, first, stop in list(spans) or [(0, 0, 0)]:
-            n_context = 0 if is_opening and first == 0 else len(system) + first - start
-            yield {"conv_id": block["conv_id"], **_rendered(system + turns[start:stop], n_context)}
+            n_context = 0 if block_start == first == 0 else len(system) + first - start
+            yield conversation | _rendered(system + turns[start:stop], n_context)
 
 
 def _rendered(turns: list[dict], n_context: int) -> dict:
@@ -148,22 +170,36 @@ def _rendered(turns: list[dict], n_context: int) -> dict:
     }
 
 
-def _digests(windows: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, own in groupby(windows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
-        for window in own:
-            counts["n_windows"] += 1
-            counts["formatted_chars"] += len(window["text"])
-            for role, text in parse_turns(window["text"])[window["n_context"] :]:
-                counts["n_turns"] += 1
-                turns.update(f"{role}\n{text}\n".encode())
-            for span in window["loss_spans"]:
-                target = unescape(window["text"][span["start"] : span["stop"]])
-                counts["loss_chars"] += len(target)
-                loss.update(target.encode())
-        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        yield {"conv_id": conv_id, **digests, **counts}
+def _digest_in_place(max_turns: int, windows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, n_turns), run in groupby(windows, itemgetter("conv_id", "n_turns")):
+        if n_turns <= max_turns:
+            run = sorted(run, key=itemgetter("first_turn"))
+            if sum(window["n_new"] for window in run) == n_turns:
+                yield {"conv_id": conv_id, "digest": _digest(conv_id, run)}
+                continue
+        yield from ({"conv_id": conv_id, "window": window} for window in run)
+
+
+def _digest_the_rest(rows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, digest), own in groupby(rows, itemgetter("conv_id", "digest")):
+        yield digest or _digest(conv_id, map(itemgetter("window"), own))
+
+
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
+    for window in windows:
+        counts["n_windows"] += 1
+        counts["formatted_chars"] += len(window["text"])
+        for role, text in parse_turns(window["text"])[window["n_context"] :]:
+            counts["n_turns"] += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        for span in window["loss_spans"]:
+            target = unescape(window["text"][span["start"] : span["stop"]])
+            counts["loss_chars"] += len(target)
+            loss.update(target.encode())
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": conv_id, **digests, **counts}
 
 
 def _map_rows(

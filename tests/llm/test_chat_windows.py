@@ -11,7 +11,7 @@ from quillwort.llm.chat_windows import conversation_digests, format_windows, pla
 from quillwort.plans.sizing import local_rows
 from quillwort.plans.workspace import store
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<|im_end|>\n", "<|im_start|>", "<\\|", "<\\\\|", "<", "|", "\\", "\n", "😀", "hello "]
@@ -35,9 +35,9 @@ def test_a_later_window_repeats_system_and_history_without_loss(spark):
     first, second = format_windows(
         turns, lambda body: F.lit(7), 30, 1
     ).orderBy("first_turn").take(2)
-    assert tuple(first)[:-1] == (1, 0, 0, 3, 30, system + u1 + a1)
+    assert first[:6] == (1, 0, 0, 3, 30, system + u1 + a1)
     assert [first.text[start:stop] for start, stop in first.loss_spans] == ["a<\\|"]
-    assert tuple(second) == (1, 3, 2, 1, 30, system + a1 + u2, [])
+    assert tuple(second) == (1, 3, 2, 1, 30, system + a1 + u2, [], 5)
 
 
 def test_spans_are_as_long_as_the_budget_allows():
@@ -67,7 +67,8 @@ def test_windows_fit_and_read_back_exactly(spark, tiny_limits, as_if_large):
 
     for conv_id, own in groupby(tuples(windows), lambda window: window[0]):
         talk = talks[conv_id]
-        for _, first, n_context, n_new, n_tokens, text, _ in own:
+        for _, first, n_context, n_new, n_tokens, text, _, n_turns in own:
+            assert n_turns == len(talk)
             system = talk[:1] if first and talk[0][0] == "system" else []
             n_history = n_context - len(system)
             assert parse_turns(text) == system + talk[first - n_history : first + n_new]
@@ -75,6 +76,25 @@ def test_windows_fit_and_read_back_exactly(spark, tiny_limits, as_if_large):
             assert n_tokens <= 150 or n_context + n_new == 1 + (talk[0][0] == "system")
 
 
+def test_short_conversations_are_shuffled_once_and_read_back_in_any_order(spark):
+    said = [(("user", "assistant")[at % 2], f"turn {at}") for at in range(9)]
+    rows = [(conv_id, at, *turn) for at, turn in enumerate(said) for conv_id in range(20)]
+    windows = format_windows(local_rows(spark, TURNS, rows), F.length, budget=60)
+    assert physical_plan(windows).count("Exchange hashpartitioning") == 1
+    scattered = store(windows.repartition(3).sortWithinPartitions(F.desc("first_turn")))
+    expected = [digests(conv_id, said) for conv_id in range(20)]
+    for table in (windows, scattered):
+        assert_same_rows(conversation_digests(table).drop("formatted_chars", "n_windows"), expected)
+
+
+def test_a_long_conversation_of_one_repeated_row_without_an_id(spark, tiny_limits):
+    turns = local_rows(spark, TURNS, [(None, None, "assistant", "again")] * 30)
+    read_back = conversation_digests(format_windows(turns, F.length))
+    assert_same_rows(
+        read_back.drop("formatted_chars"), [(*digests(None, [("assistant", "again")] * 30), 5)]
+    )
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     ordered = [
         (0, None, "no role"),
