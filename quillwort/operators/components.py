@@ -4,8 +4,15 @@ In each pass every node merges into the neighbour, or itself, that draws the lea
 the graph's shape, a pass is expected to remove at least a quarter of the nodes, so long chains
 take logarithmically many passes. Merged nodes keep one link, finished components drop out, and the
 passes go on until no link is left.
+
+Before the shuffle, the least hash is passed along all links of a batch, like a partial aggregate.
+Links that happen to lie together then contract at once, and memory stays bounded by the batch.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,14 +63,31 @@ def follow(
     return followed.withColumn(node, F.coalesce("_next", node)).drop("_next")
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str) -> str:
-        # The first pass draws the ids themselves, which at once settles stars around a least id.
-        number = f"xxhash64({node}, {seed})" if seed else node
-        return f"named_struct('draw', {number}, 'node', {node})"
+def merged_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find: hook pairs of roots together and jump pointers until each pair has one root."""
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
 
-    ends = links.selectExpr("explode(array(a, b)) AS id", f"least({draw('a')}, {draw('b')}) AS low")
-    return ends.groupBy("id").agg(F.min_by("low.node", "low.draw").alias("leader"))
+
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    # On one long, the hash is a permutation: different nodes never draw the same number.
+    drawn = links.selectExpr("a", "b", f"xxhash64(a, {seed}) x", f"xxhash64(b, {seed}) y")
+    offers = drawn.mapInArrow(_least_within_batches, "id long, leader long, draw long")
+    return offers.groupBy("id").agg(F.min_by("leader", "draw").alias("leader"))
+
+
+def _least_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch, the one with the least draw that the batch's links lead to."""
+    for batch in batches:
+        ends, drawn = (np.concatenate([batch[name] for name in pair]) for pair in ("ab", "xy"))
+        draws, first, ranks = np.unique(drawn, return_index=True, return_inverse=True)
+        nodes, root = ends[first], merged_roots(np.arange(len(draws)), *np.split(ranks, 2))
+        yield pa.record_batch({"id": nodes, "leader": nodes[root], "draw": draws[root]})
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

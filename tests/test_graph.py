@@ -10,7 +10,7 @@ from quillwort.jobs.genes import gene_pagerank_resume
 from quillwort.operators import components
 from quillwort.operators.pagerank import pagerank
 from quillwort.plans.sizing import local_rows
-from quillwort.plans.workspace import shared_folder
+from quillwort.plans.workspace import default_settings, shared_folder
 from tests.support import assert_same_rows, data_folder, tuples
 
 
@@ -29,10 +29,13 @@ def test_components_equal_union_find(spark):
     assert_same_rows(components.connected_components(*graph(spark, 3000, edges)), expected)
 
 
-def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("batch_links", [1, 40])
+def test_a_long_chain_contracts_in_few_passes(spark, monkeypatch, batch_links):
     passes, one_pass = [], components._contract
     monkeypatch.setattr(components, "_contract", lambda *a: passes.append(1) or one_pass(*a))
-    labelled = components.connected_components(*graph(spark, 500, list(pairwise(range(500)))))
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_links)}
+    with default_settings(spark, small_batches):
+        labelled = components.connected_components(*graph(spark, 500, list(pairwise(range(500)))))
     assert_same_rows(labelled, [(node, 0, 500) for node in range(500)])
     assert len(passes) <= 14
 
