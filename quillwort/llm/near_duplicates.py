@@ -33,7 +33,7 @@ from quillwort.llm.set_joins import (
     text_load,
 )
 from quillwort.llm.text_batches import SMALL_BATCHES, cut_bytes, joined_bytes, map_text_slices
-from quillwort.operators.components import component_leaders, follow
+from quillwort.operators.components import component_leaders, follow, merged_roots
 from quillwort.plans.batches import rank_in_runs, to_lists
 from quillwort.plans.scratch import Scratch
 from quillwort.plans.skew import lookup_join
@@ -195,20 +195,9 @@ def _link(scheme: MinHashScheme, tiles: pa.RecordBatch) -> pa.RecordBatch:
         while len(a):
             now = rank_in_runs(a) < tries
             confirmed = np.flatnonzero(now)[sets.are_similar(a[now], b[now], scheme.threshold)]
-            root = _merged(root, group[a[confirmed]], group[b[confirmed]])
+            root = merged_roots(root, group[a[confirmed]], group[b[confirmed]])
             group[:] = root[given]
             still_open = ~now & (group[a] != group[b])
             a, b, tries = a[still_open], b[still_open], tries * 2
     moved = np.flatnonzero(root != np.arange(len(labels)))
     return pa.record_batch({"src": labels[moved], "dst": labels[root[moved]]})
-
-
-def _merged(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Union-find: hook pairs of roots together and jump pointers until each pair has one root."""
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    return root
