@@ -87,6 +87,22 @@ the original software.
 3. This notice may not be removed or altered from any source distribution.
 """
 
+UNLICENSE = f"""
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+{_MIT_DISCLAIMER.replace(" OR COPYRIGHT HOLDERS", "")}
+For more information, please refer to <https://unlicense.org>
+"""
+
 APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -110,6 +126,16 @@ General Public License as published by the Free Software Foundation, either vers
 License, or (at your option) any later version.
 """
 
+# What follows the grant in the complete header of a source file.
+GPL_HEADER_END = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+General Public License for more details.
+
+You should have received a copy of the GNU General Public License along with this program. If not,
+see <https://www.gnu.org/licenses/>.
+"""
+
 TEXTS = {
     "0BSD": ZERO_CLAUSE_BSD,
     "Apache-2.0": APACHE_HEADER,
@@ -121,6 +147,7 @@ TEXTS = {
     "LicenseRef-all-rights-reserved": "All rights reserved.",
     "MIT": MIT,
     "MPL-2.0": MPL_HEADER,
+    "Unlicense": UNLICENSE,
     "Zlib": ZLIB,
 }
 
@@ -143,6 +170,7 @@ NAMES = {
     "LGPL-3.0": "GNU Lesser General Public License, version 3",
     "MIT": "MIT License",
     "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "Unlicense": "Unlicense",
     "Zlib": "zlib License",
 }
 
@@ -155,8 +183,11 @@ NOTICE_PARTS = (
 
 
 def known_wordings() -> list[tuple[str, str]]:
-    """Every ``(licence, text)``: the texts with and without a title, and the notices."""
+    """Every ``(licence, text)``: the texts with and without a title, notices and SPDX tags."""
     wordings = list(TEXTS.items())
+    wordings += [(name, text + GPL_HEADER_END) for name, text in wordings if name.startswith("GPL")]
+    versioned = (name + end for name in NAMES if "GPL" in name for end in ("-only", "-or-later"))
+    wordings += [(name, f"SPDX-License-Identifier: {name}") for name in (*NAMES, *versioned)]
     for licence, name in NAMES.items():
         wordings += [
             (licence, " ".join(parts)) for parts in product(*NOTICE_PARTS, (name, licence))

@@ -61,3 +61,23 @@ def test_empty_tables(spark):
     nothing = local_rows(spark, "licence string, text string", [])
     assert scan_licences(documents(spark, [])).isEmpty()
     assert_same_rows(scan_licences(documents(spark, [(1, MIT)]), nothing), [(1, None, [])])
+
+
+def test_tags_and_complete_headers_of_source_files(spark):
+    # The files are made up for the test.
+    header = licence_texts.GPL_GRANT.format(3) + licence_texts.GPL_HEADER_END
+    texts = [
+        "// SPDX-License-Identifier: GPL-2.0-only\nint main() {}",
+        "# SPDX-License-Identifier: MIT OR Proprietary\nimport this",
+        header.replace("\n", "\n# "),
+        licence_texts.UNLICENSE.replace("https", "http").replace("recognize", "recognise"),
+    ]
+    assert_same_rows(
+        scan_licences(documents(spark, enumerate(texts))),
+        [
+            (0, None, ["GPL-2.0-only"]),
+            (1, None, []),
+            (2, "GPL-3.0-or-later", ["GPL-3.0-or-later"]),
+            (3, "Unlicense", ["Unlicense"]),
+        ],
+    )
