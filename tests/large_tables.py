@@ -28,6 +28,7 @@ TINY_LIMITS = {
     "quillwort.operators.ranges.KEYS_PER_BLOCK": 7,
     "quillwort.plans.numbering.MIN_SLICE_BYTES": 1,
     "quillwort.plans.reduction.FAN_IN": 2,
+    "quillwort.plans.semi_joins.FILTER_WORDS": 2,
     "quillwort.plans.sizing.MIN_TASK_BYTES": 1,
     "quillwort.plans.skew.HOT_KEY_ROWS": 5,
     "quillwort.plans.skew.MAX_BROADCAST_BYTES": -1,
