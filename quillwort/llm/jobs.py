@@ -16,7 +16,7 @@ from quillwort.llm.inputs import (
     read_documents,
     tokenizer_file,
 )
-from quillwort.llm.licences import scan_licences
+from quillwort.llm.licences import read_licences, scan_licences
 from quillwort.llm.line_dedup import dedup_lines
 from quillwort.llm.minhash_sketches import MinHashScheme
 from quillwort.llm.mixing import cyclic_weights, mix_sources
@@ -37,9 +37,15 @@ def document_near_duplicates(
     return near_duplicate_groups(read_documents(spark, sf_dir), scheme)
 
 
-def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The known licences that each document is, or states in a paragraph or line of its own."""
-    return scan_licences(read_documents(spark, sf_dir))
+def document_licences(
+    spark: SparkSession, sf_dir: str, *, licence_dir: str | None = None
+) -> DataFrame:
+    """The known licences that each document is, or states in a paragraph or line of its own.
+
+    The files of ``licence_dir``, one for each licence, replace the built-in ones.
+    """
+    known = read_licences(spark, licence_dir) if licence_dir else None
+    return scan_licences(read_documents(spark, sf_dir), known)
 
 
 def document_quality_scores(

@@ -1,4 +1,4 @@
-"""Known licences by their SPDX identifiers: short ones in full, standard headers and notices."""
+"""Known licences by SPDX identifier: short ones in full, long ones by digest, headers, notices."""
 
 from itertools import product
 
@@ -151,6 +151,47 @@ TEXTS = {
     "Zlib": ZLIB,
 }
 
+# Size and SHA-256 of the canonical form of long licences, as ``licence_digests`` gives them for the
+# published texts: with and without the closing line and appendix, wrapped and unwrapped.
+LONG_LICENCES = [
+    ("Apache-2.0", 7404, "39e4d839c3ba550f9343bb71799f37a4fc159bfef6a9d56e2dd33377a2652a0b"),
+    ("Apache-2.0", 7427, "974e5172facb56fed0d504a5c6c0e744d2492de8d57e8a454ec2e104da719cee"),
+    ("Apache-2.0", 8272, "ffbe9a0ca3c530bc9f88f084cade2a80b4de31c83e6b2560efc0bff2c0212c32"),
+    ("Artistic-1.0-Perl", 4830, "7da1647ba5b11a3de5a2b841029bf70a7ba8e880d7ec6856b43933929804f7ea"),
+    ("CC0-1.0", 5601, "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"),
+    ("GFDL-1.2", 16250, "4b2b07b158b77b0f029f372745af4c52cbeafa6556516b8e979ba4a3959b2323"),
+    ("GFDL-1.3", 18259, "ad4af3937863d81fe8d999d74db27abf43d6abcf36f96699070c71a8cf8554d1"),
+    ("GFDL-1.3", 18260, "63ae6caab27364dd33294997f88193952fe27f0c394420a260f175f24e16a393"),
+    ("GPL-1.0", 7734, "08a9ab15a8c230f99aa97eb184b408de2bd96bde33343268a46c6ae7dce884b4"),
+    ("GPL-1.0", 7735, "eacd6c8f2da04e0e82c3e0d39c29f0d961ca5a2dfc3788fba1e159ec0a78bb72"),
+    ("GPL-1.0", 7757, "bdc5ce873876af054ba426b334f9959a4932ca74a68d8387efebf3682c827b56"),
+    ("GPL-1.0", 7758, "a4d50f4cd559aabf30d20c5aa91fdbc6d3289b69b7e8121c90409e8af606259d"),
+    ("GPL-1.0", 9679, "8901c93ba6d00fd3cc8f92c68dda7b029ebf964df1c2dffc85ad77deaa4c3932"),
+    ("GPL-1.0", 9680, "754f1a058c550276c7068bbaf94ef18329257effc3fd90108a442aa9fa4a84ef"),
+    ("GPL-2.0", 11791, "6add796e11fa34ab9bf0543cfbf2ad48d22695bfa7a8e9ffc680edc4beeaf3e2"),
+    ("GPL-2.0", 11814, "e2da933f8ca9b6137e64d8d5f8c5694ad20130bd7f35e430bfba52b27cc13f72"),
+    ("GPL-2.0", 11934, "0b6f30c809750f31614732c0e2f12eaa2355dd21c899f499eb7c2d9874c49c66"),
+    ("GPL-2.0", 11957, "7d980977fabc49536e9d9c43f55758a3ae3bd2dd17abfbeeee16e581dae18671"),
+    ("GPL-2.0", 13975, "4e82c0d986c3a0932a09d69c8ccb8fa4bf2d5a0e0edc383705ddd94d815b5a59"),
+    ("GPL-2.0", 14118, "c27aea6f141b72a7c7e5f1732a0b2c6fe3372b06fc9a7dd7166b584ca34418d4"),
+    ("GPL-3.0", 25665, "d6fa2218cef80731f7a9772bfaa465ccd9696f476bf779256e1ce5349f7c2781"),
+    ("GPL-3.0", 25666, "5cd9df8a694bb1975d37fbb41870c693f4e117a7b7b7142c70881a35c4df6d7a"),
+    ("GPL-3.0", 25688, "7a4e34f370a8269ea5837fb86ab3e4977c01c72f00042e5f0b2c10f6288a9546"),
+    ("GPL-3.0", 25689, "b86bbab9b844b52f0e99377efb629252921d9c00475f707683aa087112eeea90"),
+    ("GPL-3.0", 27681, "055215f44606fa63d5db4036cf35f3af70809051be52985f925825568f023f54"),
+    ("GPL-3.0", 27682, "766bf704e04166b90f89e0247ec20ddde9320c28b101811838c4a2c6fc218d59"),
+    ("LGPL-2.0", 18362, "45d9ba82e91edc5e4777c4d5cb32a4c8219be87817f7555d738ba3328417355a"),
+    ("LGPL-2.0", 18385, "9ffcc9696e7e25bece0d0c1afc9e802fe876b9e980d4f6f9f87a4dd0f105d1ae"),
+    ("LGPL-2.0", 19901, "d7ce8e9d6507f82864bf0fd09b78dae040a7df78cae55ec74cbe91018cde4084"),
+    ("LGPL-2.1", 19250, "cf69db6990f36a06b7c2eb89ee9a9e5a9d5ca13a7f34de2cb914ffeecee793a5"),
+    ("LGPL-2.1", 19273, "03cc2ff5e90b31cb41b00888efe334f5f57bc70e81dcaf78280b6f691bcdc782"),
+    ("LGPL-2.1", 20787, "76adf50f31a1ec68afa6d7e58a2a17652559d523c2a2660fe07b0f361c52c0de"),
+    ("LGPL-3.0", 5865, "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59"),
+    ("MPL-1.1", 18641, "6d7dfa9ece8a3e50169b4d3dbd3643ebb335773a1ec2a48cec4bf07f6cac364a"),
+    ("MPL-1.1", 18642, "d23b9c81ae0e942339b3c472489a2b8b6d4d9a11ba9bbe353e27953b5e82ad2b"),
+    ("MPL-2.0", 11905, "32f3849c581358199061796ece91eacc324af79b061a53d8db5b1195184c6e87"),
+]
+
 # The names under which licences appear as titles and in notices, beside their identifiers.
 NAMES = {
     "0BSD": "BSD Zero Clause License",

@@ -6,15 +6,18 @@ entirety, so one changed word, such as an added "not", is a different text.
 """
 
 import json
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from quillwort.llm.columns import document_key, text_or_empty
-from quillwort.llm.licence_texts import known_wordings
+from quillwort.llm.licence_texts import LONG_LICENCES, known_wordings
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import materialize_and_measure, new_folder
+from quillwort.sources.lines import line_columns
 
 # Word stems that count as the same, as they read without case, spaces and hyphens.
 EQUIVALENT_SPELLINGS = {
@@ -47,11 +50,24 @@ _COPYRIGHT = r"(?:copyright\h*(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\)\h*\d{4})[^\n]*
 _IGNORED = rf"\n[\h#*/;%>-]*+(?:{_COPYRIGHT}|\(?\d{{1,2}}[.)]\h)"
 
 
-def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of the built-in wordings."""
-    listed = json.dumps([{"licence": name, "text": text} for name, text in known_wordings()])
-    rows = F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(rows))
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """``licence`` and ``text`` of each file of a folder, named as the file is without ``.txt``."""
+    files = spark.read.text(folder, wholetext=True).select(*line_columns())
+    name = F.regexp_replace("file_name", r"\.txt\z", "")
+    return files.select(name.alias("licence"), F.col("line").alias("text"))
+
+
+def licence_digests(known: DataFrame) -> DataFrame:
+    """Replace the ``text`` of each ``licence`` by its canonical ``size`` and ``digest``."""
+    spelled = known.select("licence", _respelled(_joined(_letters_by_line())).alias("unit"))
+    return spelled.select("licence", F.length("unit").alias("size"), _digest("unit"))
+
+
+def built_in_digests(spark: SparkSession) -> DataFrame:
+    """The :func:`licence_digests` of common licences, their standard headers and notices."""
+    wordings = _literal_table(spark, "licence string, text string", known_wordings())
+    long = _literal_table(spark, "licence string, size int, digest string", LONG_LICENCES)
+    return licence_digests(wordings).union(long)
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -59,17 +75,14 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``whole_text_licence`` is the licence that the document is, or null; of several with one digest,
     the least. ``licences`` also lists, sorted, those that one of its paragraphs or lines is in its
-    entirety. ``known (licence, text)`` replaces the :func:`known_licences`; it is broadcast if its
-    digests prove small. A text that is null, empty or only a copyright line matches nothing. Rows
+    entirety. ``known (licence, text)`` replaces the built-in licences; its digests are broadcast if
+    they prove small. A text that is null, empty or only a copyright line matches nothing. Rows
     equal in id and text give one row; a null id is carried through.
     """
     spark = docs.sparkSession
-    known = known_licences(spark) if known is None else known
-    spelled = known.select("licence", _respelled(_joined(_letters_by_line())).alias("unit"))
+    listed = built_in_digests(spark) if known is None else licence_digests(known)
     digests, seen = materialize_and_measure(
-        spelled.select("licence", _digest("unit"), F.length("unit").alias("size")).distinct(),
-        new_folder(spark, "licences"),
-        longest=F.max("size"),
+        listed.distinct(), new_folder(spark, "licences"), longest=F.max("size")
     )
 
     letters = F.col("letters")
@@ -90,6 +103,12 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ).drop("key")
 
 
+def _literal_table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    listed = F.lit(json.dumps([dict(zip(schema.names, row)) for row in rows]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, ArrayType(schema))))
+
+
 def _letters_by_line() -> Column:
     """The letters and digits of the ``text`` in lower case, line by line, without ignored parts."""
     lines = F.concat(F.lit("\n"), F.lower(text_or_empty()))

@@ -1,12 +1,43 @@
+import re
 import textwrap
+from pathlib import Path
 
-from quillwort.llm import licence_texts
+import pytest
+
+from quillwort.llm import jobs, licence_texts
 from quillwort.llm.licence_texts import BSD_3_CLAUSE, MIT, MPL_HEADER
-from quillwort.llm.licences import scan_licences
+from quillwort.llm.licences import licence_digests, scan_licences
 from quillwort.plans.sizing import local_rows
 from tests.llm.support import assert_native, documents, with_clashing_columns
 from tests.support import assert_same_rows
 
+# Where Debian and its relatives keep the published texts, and the files' SPDX identifiers.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1": "GPL-1.0",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2": "LGPL-2.0",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+def published_forms():
+    for file, licence in PUBLISHED_FILES.items():
+        whole = (PUBLISHED / file).read_text()
+        terms, end, _ = whole.partition("END OF TERMS AND CONDITIONS")
+        for text in dict.fromkeys([whole, terms + end, terms]):
+            yield licence, text
+            yield licence, re.sub(r"(?<=\w|,) *\n *(?=\S)", " ", text)
+
 
 def test_every_known_text_is_only_itself(spark):
     found = scan_licences(documents(spark, enumerate(licence_texts.TEXTS.values())))
@@ -81,3 +112,31 @@ def test_tags_and_complete_headers_of_source_files(spark):
             (3, "Unlicense", ["Unlicense"]),
         ],
     )
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no published licence texts")
+def test_long_licences_are_known_in_their_entirety(spark):
+    forms = list(published_forms())
+    digests = licence_digests(local_rows(spark, "licence string, text string", forms))
+    assert_same_rows(digests.distinct(), licence_texts.LONG_LICENCES)
+
+    # The copyright holder and the changed term are made up for the test.
+    apache = (PUBLISHED / "Apache-2.0").read_text()
+    signed = apache.replace("[yyyy] [name of copyright owner]", "2031 Ana Example")
+    forms.append(("Apache-2.0", textwrap.indent(signed.replace("icense", "icence"), "# ")))
+    forms.append((None, apache.replace("irrevocable", "revocable")))
+    found = scan_licences(documents(spark, enumerate(text for _, text in forms)))
+    expected = enumerate(licence for licence, _ in forms)
+    assert_same_rows(found.select("doc_id", "whole_text_licence"), expected)
+
+
+def test_own_licences_from_a_folder(spark, tmp_path):
+    # The licences are made up for the test.
+    (tmp_path / "own").mkdir()
+    (tmp_path / "own" / "House 1.0.txt").write_text("Use freely.\n\nShare alike.\n")
+    (tmp_path / "own" / "Closed").write_text("Do not use.")
+    texts = ["USE FREELY; share alike", "Code.\nDo not use!", MIT, None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.document_licences(spark, str(tmp_path), licence_dir=str(tmp_path / "own"))
+    matched = [(0, "House 1.0", ["House 1.0"]), (1, None, ["Closed"])]
+    assert_same_rows(found, [*matched, (2, None, []), (3, None, [])])
