@@ -8,7 +8,7 @@ large group of near copies:
    is verified against the lines it meets there. A crowded word's list is only searched in shares.
 2. A line that found no match, but has or may have further candidates, searches its whole lists.
 
-Only the text of candidates is fetched for verification.
+Only the text of candidates is fetched for verification, through a Bloom filter on their documents.
 """
 
 from fractions import Fraction
@@ -41,6 +41,7 @@ from quillwort.llm.set_joins import (
 from quillwort.llm.text_batches import SMALL_BATCHES, Words, map_text_slices
 from quillwort.plans.batches import rank_in_runs
 from quillwort.plans.scratch import Scratch
+from quillwort.plans.semi_joins import fetch_by_key
 from quillwort.plans.skew import lookup_join
 
 _NOMINATIONS = "id long, home_position long, home long, is_only boolean"
@@ -129,8 +130,8 @@ def _with_text(lines: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFram
         F.split("text", "\n"),
         lambda parts: F.transform("lines", lambda one: one.withField("text", parts[one.line_no])),
     )
-    found = lookup_join(texts, wanted, "key").select(F.inline_outer(filled))
-    return scratch.store(found.dropDuplicates(["id"]))
+    found = fetch_by_key(texts, wanted, "key", by="key.position")
+    return scratch.store(found.select(F.inline_outer(filled)))
 
 
 def _nominate(threshold: Fraction, tiles: pa.RecordBatch) -> pa.RecordBatch:
