@@ -36,6 +36,7 @@ from quillwort.llm.text_batches import SMALL_BATCHES, cut_bytes, joined_bytes, m
 from quillwort.operators.components import component_leaders, follow, merged_roots
 from quillwort.plans.batches import rank_in_runs, to_lists
 from quillwort.plans.scratch import Scratch
+from quillwort.plans.semi_joins import drop_by_key, fetch_by_key
 from quillwort.plans.skew import lookup_join
 
 _SKETCHES = (
@@ -66,11 +67,12 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme | None = None) -
     """
     with Scratch(docs.sparkSession, SMALL_BATCHES) as scratch:
         rows = _with_first_of_group(docs, scheme or MinHashScheme(), scratch)
-        firsts = scratch.keep(rows.where("key = first.key").groupBy("key").count())
-    keyed, repeated = packed(docs, key=document_key()), firsts.where("count > 1")
-    kept = lookup_join(keyed, firsts.where("count = 1"), "key", "left_semi")
+        copies = rows.groupBy("key", F.expr("key = first.key AS is_first")).count()
+        surplus = scratch.keep(copies.where("count > 1 OR NOT is_first").drop("count"))
+    keyed, repeated = packed(docs, key=document_key()), surplus.where("is_first").select("key")
+    kept = drop_by_key(keyed, surplus, "key", by="key.position")
     if not repeated.isEmpty():
-        kept = kept.union(lookup_join(keyed, repeated, "key", "left_semi").dropDuplicates(["key"]))
+        kept = kept.unionByName(fetch_by_key(keyed, repeated, "key", by="key.position"))
     return unpacked(kept)
 
 
@@ -106,8 +108,8 @@ def _link_sets(
     members = scratch.store(lookup_join(entries, shared, "cell"))
     homes = members.groupBy("id").agg(F.min("home").alias("home"))
     suspects = scratch.store(homes.join(sets.select("id", "key", "n_shingles", "signature"), "id"))
-    with_text = lookup_join(texts.drop("doc_id"), suspects, "key").drop("key")
-    with_text = scratch.store(with_text.dropDuplicates(["id"]))
+    with_text = fetch_by_key(texts.drop("doc_id"), suspects, "key", by="key.position")
+    with_text = scratch.store(with_text.drop("key"))
 
     def link(seats: DataFrame) -> DataFrame:
         seated = lookup_join(with_text.drop("home"), seats, "id")
