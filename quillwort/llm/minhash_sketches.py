@@ -5,11 +5,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from quillwort.llm.set_joins import as_fraction
-from quillwort.llm.text_batches import GOLDEN, scramble, slices, starts_of, word_hashes
-from quillwort.plans.batches import concat_ranges
+from quillwort.llm.shingles import shingle_sets
+from quillwort.llm.text_batches import scramble, slices, starts_of
 
 # Shingles hashed at once: few enough to stay in the processor's cache for all hash functions.
 CACHED_SHINGLES = 1 << 15
@@ -45,28 +44,8 @@ class MinHashScheme:
         self.least_estimate = self._corrected(agreeing / n_hashes)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of distinct shingles of each text, and all their 64-bit hashes.
-
-        A to Z count as lower case. A text with too few words for a shingle is one shingle itself.
-        """
-        (n_words, words), gap = word_hashes(pc.ascii_lower(texts)), self.shingle_words - 1
-        starts = starts_of(n_words + gap)
-        padded = np.zeros(len(words) + gap * (len(texts) + 1), np.uint64)
-        padded[concat_ranges(starts, n_words)] = words
-        rolled = padded[: len(padded) - gap]
-        for shift in range(1, gap + 1):
-            rolled = rolled * GOLDEN + padded[shift : len(padded) - gap + shift]
-        counts = np.maximum(n_words - gap, n_words > 0)
-        hashes = scramble(rolled[concat_ranges(starts, counts)])
-
-        firsts = starts_of(counts)
-        for of_text in np.split(hashes, firsts[1:]):
-            of_text.sort()
-        is_new = np.ones(len(hashes) + 1, bool)
-        is_new[1:-1] = hashes[1:] != hashes[:-1]
-        is_new[firsts] = True
-        kept = np.flatnonzero(is_new[:-1])
-        return np.diff(np.searchsorted(kept, firsts), append=len(kept)), hashes[kept]
+        """The number of distinct shingles of each text, and all their 64-bit hashes."""
+        return shingle_sets(texts, self.shingle_words)
 
     def sketch(self, sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The band keys and the packed signature of each non-empty set."""
