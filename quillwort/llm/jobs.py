@@ -4,7 +4,7 @@ The tables are ``documents (doc_id, text, lang, source, n_chars)``, ``labels (do
 ``embeddings (vec_id, embedding)`` and ``conversations (conv_id, turn, role, text)``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.llm.chat_windows import format_windows
@@ -16,8 +16,10 @@ from quillwort.llm.inputs import (
     read_documents,
     tokenizer_file,
 )
+from quillwort.llm.jaccard_join import jaccard_components
 from quillwort.llm.licences import read_licences, scan_licences
 from quillwort.llm.line_dedup import dedup_lines
+from quillwort.llm.merkle_manifest import audit_copy, merkle_manifest
 from quillwort.llm.minhash_sketches import MinHashScheme
 from quillwort.llm.mixing import cyclic_weights, mix_sources
 from quillwort.llm.near_duplicates import near_duplicate_groups
@@ -26,6 +28,7 @@ from quillwort.llm.quality_rules import Measures, apply_rules, base_rules, stand
 from quillwort.llm.sentence_pieces import SentencePieceCodec
 from quillwort.llm.token_counts import chars_within_budget, total_tokens, with_prefix_tokens
 from quillwort.llm.top_k_search import quantized, top_k_inner_products
+from quillwort.llm.whitening import DistinctVectors, Whitening
 from quillwort.plans.workspace import store
 
 
@@ -145,3 +148,74 @@ def document_pieces(
     codec = SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = codec.encode(read_documents(spark, sf_dir).select("doc_id", "text"))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "round_trip")
+
+
+def document_jaccard_components(
+    spark: SparkSession, sf_dir: str, *, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Each document's component under an exact Jaccard join of word n-grams."""
+    return jaccard_components(read_documents(spark, sf_dir), shingle_words, threshold)
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's Merkle leaf, and the proof that ties it to the root of the whole table."""
+    return merkle_manifest(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def document_copy_audit(spark: SparkSession, sf_dir: str, *, copy_dir: str) -> DataFrame:
+    """Whether each document has reached the folder ``copy_dir`` unchanged, by its Merkle proof."""
+    docs, copy = (read_corpus_table(spark, folder, "documents") for folder in (sf_dir, copy_dir))
+    return audit_copy(docs, copy)
+
+
+def embedding_whitened_components(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    n_components: int = 16,
+    scale: int = 64,
+    offset: int = 1_000_000,
+) -> DataFrame:
+    """Each embedding's leading whitened components, fitted on the ``n`` distinct vectors.
+
+    Entries are first put on the grid ``floor(scale * entry) + offset``, where they must fit a long.
+    ``deviation`` is n² times a vector's squared distance from the mean: exact, or null beyond a
+    long. ``explained`` is a component's share of the variance, and ``identity_error`` says how far
+    the whitened vectors are from unit covariance.
+    """
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    on_grid = F.transform(quantized("embedding", scale), lambda x: x + offset)
+    vectors = DistinctVectors(embeddings, on_grid, fill=offset)
+    model = Whitening.fit(vectors, n_components)
+    n, deviation = _exact_deviation(vectors.table)
+    results = store(model.transform(vectors.table).select("digest", deviation, "whitened"))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    rows = vectors.join_back(results)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error(results, F.lit(1))).alias("identity_error"),
+    )
+
+
+def _exact_deviation(vectors: DataFrame) -> tuple[int, Column]:
+    """The number n of integer vectors with sums S, and a ``vector``'s sum of (n x - S)²."""
+    entries = vectors.select(F.posexplode("vector"))
+    totals = entries.groupBy("pos").agg(F.count("*"), F.sum(F.col("col").cast("decimal(38)")))
+    totals = sorted(totals.collect())
+    n = totals[0][1] if totals else 0
+    # With S = n m + r, the difference is n (x - m) - r, which overflows no sooner than its square.
+    parts = [divmod(int(total), n) for _, _, total in totals]
+    whole, rest = (F.lit([part[at] for part in parts]).cast("array<long>") for at in (0, 1))
+
+    def square(x: Column, at: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(F.try_subtract(x, whole[at]), F.lit(n)), rest[at])
+        return F.try_multiply(gap, gap)
+
+    squares = F.transform("vector", square)
+    total = F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b))
+    return n, total.alias("deviation")

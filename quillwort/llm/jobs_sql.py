@@ -86,3 +86,34 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+DOCUMENT_JACCARD_COMPONENTS = f"""
+WITH RECURSIVE
+worded AS (SELECT doc_id, {_WORDS.format(_ASCII_LOWER)} AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', first, second, third) AS shingle
+    FROM (
+        SELECT doc_id, unnest(range(len(words))) AS start,
+            unnest(words) AS first, unnest(words[2:]) AS second, unnest(words[3:]) AS third
+        FROM worded
+    )
+    WHERE third IS NOT NULL OR start = 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
+shared AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2
+),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared.n >= 90 * (x.n + y.n - shared.n)
+),
+reachable(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, b FROM reachable JOIN links ON other = a
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
+FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""

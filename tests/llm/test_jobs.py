@@ -12,7 +12,13 @@ def folder():
 
 
 @pytest.mark.parametrize(
-    "name", ["document_near_duplicates", "document_quality_verdicts", "embedding_top_matches"]
+    "name",
+    [
+        "document_jaccard_components",
+        "document_near_duplicates",
+        "document_quality_verdicts",
+        "embedding_top_matches",
+    ],
 )
 def test_job_equals_its_statement(spark, folder, name):
     expected = duckdb_rows(folder, getattr(jobs_sql, name.upper()))
