@@ -5,7 +5,7 @@ these options:
 
 - ``output``: the folder for ``<network>.json``, the settings used and every step's loss and
   correct count;
-- any field of :class:`quillwort.models.networks.training.Settings`, such as ``hidden``, ``rate``,
+- any field of :class:`quillwort.models.networks.settings.Settings`, such as ``hidden``, ``rate``,
   ``batch_size``, ``steps`` and ``seed``;
 - ``per_network``: such fields by network name, for those that are not given for all.
 
@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from quillwort.functions.arrays import cross_entropy
 from quillwort.functions.characters import ALPHABET
 from quillwort.jobs.journal_lines import LABELS, longest_line, usable_lines
+from quillwort.models.networks.averaging import Step
+from quillwort.models.networks.dealing import Layout
 from quillwort.models.networks.network import Network
-from quillwort.models.networks.training import DEFAULTS, Step, Training, new_network, train
+from quillwort.models.networks.settings import DEFAULTS
+from quillwort.models.networks.training import Training, train
 from quillwort.operators.sampling import Population
 from quillwort.plans.concurrency import map_concurrently
 from quillwort.plans.sizing import local_rows
@@ -46,6 +49,7 @@ _SCORES = (
     "model string, line_id bigint, label int, predicted int, probabilities array<double>, "
     "loss double"
 )
+_STEPS = "model string, step int, hidden_units int, batch_size int, loss double, n_correct int"
 
 
 def journal_mlp_classify(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
@@ -70,7 +74,7 @@ def journal_lstm_classify(spark: SparkSession, source: Source, **options: Any) -
 
 def journal_rnn_training_report(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
     """Train the plain recurrent network, and report its last ten batches and their means."""
-    ((_, used, history),) = _train(spark, source, ["rnn"], **options)
+    ((_, used, history, _),) = _train(spark, source, ["rnn"], **options)
     rows = [
         (used.steps - 1 - step, step, used.batch_size, loss, correct, *_final_means(history))
         for step, loss, correct in history[-AVERAGED_STEPS:]
@@ -85,7 +89,7 @@ def journal_rnn_training_report(spark: SparkSession, source: Source, **options:
 def journal_networks_compare(spark: SparkSession, source: Source, **options: Any) -> DataFrame:
     """Train the skip-recurrent, feed-forward and LSTM networks, and compare their last batches."""
     rows = []
-    for _, used, history in _train(spark, source, ["skip_rnn", "mlp", "lstm"], **options):
+    for _, used, history, _ in _train(spark, source, ["skip_rnn", "mlp", "lstm"], **options):
         loss, correct = _final_means(history) if history else (None, None)
         accuracy = correct / used.batch_size if history else None
         rows.append((used.body, used.steps, used.batch_size, loss, correct, accuracy))
@@ -101,13 +105,84 @@ def journal_network_weights(
 ) -> DataFrame:
     """Train all four networks and store their parameters as the table ``<output>/weights``.
 
-    ``Network.from_table`` turns it back into a network to score with or to train further. Without
-    training lines nothing is learnt, and the table is empty.
+    It has a row ``(model, positions, parameter, row_no, weights)`` for each row of each matrix. The
+    feed-forward network's input weights are zero for the features that no training line has, and
+    those rows are left out. Without training lines nothing is learnt, and the table is empty.
     """
     output = output_folder(spark, output, "networks")
     trainings = _train(spark, source, list(DEFAULTS), output=output, **options)
-    tables = (done.network.to_table(spark).where(F.lit(bool(done.history))) for done in trainings)
-    return store(reduce(DataFrame.union, tables), f"{output}/weights")
+    return store(_weights(spark, source, trainings), f"{output}/weights")
+
+
+def journal_networks_resume(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    steps: int = 10_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Train all four networks at their default sizes, as a run that can be stopped and continued.
+
+    Gives every step. Parameters, optimizer state and history are saved under ``<output>/progress``
+    on the way. Calling again with the same ``output`` goes on from there, also to more ``steps``,
+    and ends exactly as an unbroken run does. The settings and the table of ``weights`` go to
+    ``<output>/after-<steps>``.
+    """
+    output = output_folder(spark, output, "networks")
+    results = Folder(spark, f"{output}/after-{steps}")
+    options = {"output": results.path, "progress": f"{output}/progress", "steps": steps}
+    trainings = _train(spark, source, list(DEFAULTS), seed=seed, **options)
+    if not results.has("weights"):
+        results.write_table("weights", _weights(spark, source, trainings))
+    rows = [
+        (used.body, step, used.hidden, used.batch_size, loss, n_correct)
+        for _, used, history, _ in trainings
+        for step, loss, n_correct in history
+    ]
+    return local_rows(spark, _STEPS, rows)
+
+
+def journal_networks_train_further(
+    spark: SparkSession,
+    source: Source,
+    *,
+    weights: str | None = None,
+    new_weights: str | None = None,
+    output: str | None = None,
+    first: Mapping[str, Any] | None = None,
+    **options: Any,
+) -> DataFrame:
+    """Train the networks of a stored table further, and measure each on both folders, twice.
+
+    They start from the table at ``weights`` with fresh optimizers, and go to ``new_weights``, by
+    default ``<output>/weights``. Without a path to start from, :func:`journal_network_weights`
+    makes the table under ``<output>/first``, with the options in ``first``.
+    """
+    output = output_folder(spark, output, "networks")
+    if not weights:
+        journal_network_weights(spark, source, output=f"{output}/first", **(first or {}))
+    table = spark.read.parquet(weights or f"{output}/first/weights")
+    before = Network.from_table(table)
+    trainings = _train(spark, source, list(before), output=output, starts=before, **options)
+    trained = reduce(DataFrame.union, (t.network.to_table() for t in trainings), table.limit(0))
+    after = Network.from_table(store(trained, new_weights or f"{output}/weights"))
+
+    lines = usable_lines(spark, source).where("folder IN ('train', 'test')")
+    stages = {"before": before, "after": after}
+
+    def measure(stage: str) -> DataFrame:
+        scores = _scores(spark, stages[stage], lines, "folder")
+        return scores.groupBy("model", "folder").agg(
+            F.count("*").alias("n_lines"),
+            F.avg("loss").alias(f"loss_{stage}"),
+            F.count_if(F.expr("predicted = label")).alias(f"correct_{stage}"),
+        )
+
+    old, new = map_concurrently(spark, measure, stages)
+    keys = ["model", "folder", "n_lines"]
+    measures = (f"{name}_{stage}" for name in ("loss", "correct") for stage in stages)
+    return old.join(new, keys).select(*keys, *measures)
 
 
 def journal_saved_networks_scoring(
@@ -126,15 +201,9 @@ def journal_saved_networks_scoring(
     output = output_folder(spark, output, "networks")
     if not weights:
         journal_network_weights(spark, source, output=output, **options)
-    table = spark.read.parquet(weights or f"{output}/weights")
+    networks = Network.from_table(spark.read.parquet(weights or f"{output}/weights"))
     unseen = usable_lines(spark, source).where("folder = 'test'")
-
-    def score(body: str) -> DataFrame:
-        return _with_loss(Network.from_table(table, body), unseen).select(F.lit(body), "*")
-
-    bodies = sorted(row.model for row in table.select("model").distinct().collect())
-    parts = [local_rows(spark, _SCORES, []), *map_concurrently(spark, score, bodies)]
-    scores = store(reduce(DataFrame.union, parts), f"{output}/scores")
+    scores = store(_scores(spark, networks, unseen), f"{output}/scores")
     means = scores.groupBy("model").agg(
         F.avg("loss").alias("mean_loss"), F.expr("avg(int(predicted = label)) AS accuracy")
     )
@@ -153,13 +222,32 @@ def journal_rnn_scoring(
     ``network`` may be the path of a stored table of weights, of which ``body`` then names one.
     """
     if isinstance(network, str):
-        network = Network.from_table(spark.read.parquet(network), body)
-    return _with_loss(network or _trigonometric_network(), usable_lines(spark, source))
+        network = Network.from_table(spark.read.parquet(network))[body]
+    return _with_loss(network or _trigonometric_network(spark), usable_lines(spark, source))
 
 
-def _with_loss(network: Network, lines: DataFrame) -> DataFrame:
+def _with_loss(network: Network, lines: DataFrame, *carried: str) -> DataFrame:
     scored = network.classify(lines)
-    return scored.select(*_PREDICTION, cross_entropy("logits", "label").alias("loss"))
+    return scored.select(*_PREDICTION, cross_entropy("logits", "label").alias("loss"), *carried)
+
+
+def _scores(
+    spark: SparkSession, networks: Mapping[str, Network], lines: DataFrame, *carried: str
+) -> DataFrame:
+    """The lines as each network scores them, with any ``carried`` text columns."""
+
+    def score(body: str) -> DataFrame:
+        return _with_loss(networks[body], lines, *carried).select(F.lit(body), "*")
+
+    none = local_rows(spark, _SCORES + "".join(f", {name} string" for name in carried), [])
+    return reduce(DataFrame.union, map_concurrently(spark, score, networks), none)
+
+
+def _weights(spark: SparkSession, source: Source, trainings: Sequence[Training]) -> DataFrame:
+    """The trained networks, with every row that more steps on the same lines could change."""
+    lines = usable_lines(spark, source).where("folder = 'train'")
+    tables = (t.network.covering(lines).to_table().where(F.lit(bool(t.history))) for t in trainings)
+    return reduce(DataFrame.union, tables)
 
 
 def _train(
@@ -167,6 +255,8 @@ def _train(
     source: Source,
     bodies: Sequence[str],
     output: str | None = None,
+    progress: str | None = None,
+    starts: Mapping[str, Network] | None = None,
     per_network: Mapping[str, Mapping[str, Any]] | None = None,
     **changes: Any,
 ) -> list[Training]:
@@ -177,9 +267,15 @@ def _train(
 
     def train_one(body: str) -> Training:
         settings = replace(DEFAULTS[body], **{**(per_network or {}).get(body, {}), **changes})
-        training = train(new_network(settings, positions, len(LABELS)), population, settings)
-        steps = [step._asdict() for step in training.history]
-        records.write_json(f"{body}.json", {"settings": asdict(training.settings), "steps": steps})
+        start = (starts or {}).get(body) or Network.untrained(
+            spark, Layout(body, positions), settings.hidden, len(LABELS), settings.seed
+        )
+        training = train(start, population, settings, progress and f"{progress}/{body}")
+        record = {"settings": asdict(training.settings), "sync_bytes": training.sync_bytes}
+        # A run that is continued may have got this far before, with the same outcome.
+        if not (progress and records.has(f"{body}.json")):
+            steps = [step._asdict() for step in training.history]
+            records.write_json(f"{body}.json", record | {"steps": steps})
         for step in training.history[-LOGGED_STEPS:]:
             log.info("%s step %d: loss %.4f, %d of %d correct", body, *step, settings.batch_size)
         return training
@@ -200,7 +296,7 @@ def _final_means(history: Sequence[Step]) -> tuple[float, float]:
     return fmean(step.loss for step in last), fmean(step.n_correct for step in last)
 
 
-def _trigonometric_network(units: int = 16) -> Network:
+def _trigonometric_network(spark: SparkSession, units: int = 16) -> Network:
     """A network defined by formulas, so that its scores can be reproduced anywhere."""
     unit, classes = np.arange(1, units + 1), len(LABELS)
     parameters = {
@@ -210,4 +306,4 @@ def _trigonometric_network(units: int = 16) -> Network:
         "output": np.sin(np.outer(unit, np.arange(1, classes + 1))),
         "output_bias": np.zeros((1, classes)),
     }
-    return Network("rnn", None, parameters)
+    return Network.of(spark, Layout("rnn", None), parameters)

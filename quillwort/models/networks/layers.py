@@ -6,6 +6,7 @@ input is never built: a code selects a row of the input weights, and a blank sel
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 
@@ -13,30 +14,33 @@ from quillwort.functions.characters import ALPHABET, BLANK
 
 SKIP_LAG = 11
 FORGET_BIAS = 0.8
-WEIGHT_DEVIATION = 0.05
+INPUT_DEVIATION = 0.3
+# The share of a state's length that new recurrent weights pass on. From 1 up, states turn chaotic.
+RECURRENT_GAIN = 0.5
 
 Parameters = dict[str, np.ndarray]
 Pass = tuple[np.ndarray, Callable[[np.ndarray], Parameters]]
 
 
-def initial_parameters(
-    body: str, positions: int, hidden: int, classes: int, seed: int
-) -> Parameters:
-    """Small random weights and zero biases; the LSTM's weights are Glorot-uniform."""
+def initial_parameters(body: str, hidden: int, classes: int, seed: int) -> Parameters:
+    """Zero biases, and random weights that are scaled to behave alike at every width.
+
+    The feed-forward network's input weights start at zero, so they need no rows as yet.
+    """
     random = np.random.default_rng(seed)
-    width = 4 * hidden if body == "lstm" else hidden
-    rows = {"input": ALPHABET, "state": hidden}
-    zeros = {"bias": np.zeros((1, width)), "output_bias": np.zeros((1, classes))}
-    if body == "mlp":
-        rows = {"input": ALPHABET * positions}
+    width, unit = 4 * hidden if body == "lstm" else hidden, hidden**-0.5
+    parameters = {
+        "bias": np.zeros((1, width)),
+        "output": random.normal(0, unit, (hidden, classes)),
+        "output_bias": np.zeros((1, classes)),
+    }
+    if body != "mlp":
+        parameters["input"] = random.normal(0, INPUT_DEVIATION, (ALPHABET, width))
+        parameters["state"] = random.normal(0, RECURRENT_GAIN * unit, (hidden, width))
     if body == "skip_rnn":
-        rows["skip"], zeros["skip_start"] = hidden, np.zeros((1, hidden))
-    if body == "lstm":
-        limit = np.sqrt(6 / (ALPHABET + hidden + width))
-        weights = {name: random.uniform(-limit, limit, (n, width)) for name, n in rows.items()}
-    else:
-        weights = {name: random.normal(0, WEIGHT_DEVIATION, (n, width)) for name, n in rows.items()}
-    return {**weights, "output": random.normal(0, WEIGHT_DEVIATION, (hidden, classes)), **zeros}
+        parameters["skip"] = random.normal(0, RECURRENT_GAIN * unit, (hidden, width))
+        parameters["skip_start"] = np.zeros((1, hidden))
+    return parameters
 
 
 def forward(body: str, p: Parameters, codes: np.ndarray) -> Pass:
@@ -50,14 +54,45 @@ def forward(body: str, p: Parameters, codes: np.ndarray) -> Pass:
     return features @ p["output"] + p["output_bias"], backward
 
 
+class _Packed:
+    """A batch of left-padded lines, position by position, with the padding written only once.
+
+    Until its first character, a line has the state of a line of blanks. That blank line is row 0 of
+    every position, and the others join it as they start, which about halves the work.
+    """
+
+    def __init__(self, codes: np.ndarray):
+        started = np.logical_or.accumulate(codes != BLANK, axis=1)
+        self._order = np.argsort(-started.sum(axis=1), kind="stable")
+        is_present = np.insert(started[self._order], 0, True, axis=0).T
+        self._codes = np.insert(codes[self._order], 0, BLANK, axis=0).T[is_present]
+        self.positions = [slice(*ends) for ends in pairwise([0, *is_present.sum(axis=1).cumsum()])]
+
+    def project(self, p: Parameters) -> np.ndarray:
+        """Input weights plus bias, for each packed row. ``BLANK`` selects the added last row."""
+        return np.vstack([p["input"] + p["bias"], p["bias"]])[self._codes]
+
+    def project_back(self, d_sums: np.ndarray) -> Parameters:
+        """The gradients of what :meth:`project` reads."""
+        used = np.unique(self._codes[self._codes != BLANK])
+        d_input = np.zeros((ALPHABET, d_sums.shape[1]), d_sums.dtype)
+        d_input[used] = (used[:, None] == self._codes).astype(d_sums.dtype) @ d_sums
+        return {"input": d_input, "bias": d_sums.sum(axis=0)}
+
+    def by_line(self, state: np.ndarray) -> np.ndarray:
+        """The rows of one position in the batch's own order."""
+        return _widened(state, len(self._order) + 1)[np.argsort(self._order) + 1]
+
+    def by_row(self, d_output: np.ndarray) -> np.ndarray:
+        """A gradient of :meth:`by_line` in packed order, with a row for every line."""
+        return np.insert(d_output[self._order], 0, 0, axis=0)
+
+
 def _feed_forward(p: Parameters, codes: np.ndarray) -> Pass:
-    positions = codes.shape[1]
-    if len(p["input"]) != ALPHABET * positions:
-        raise ValueError("a line is longer than the feed-forward network's input")
     line, position = np.nonzero(codes != BLANK)
-    used, feature = np.unique(codes[line, position] * positions + position, return_inverse=True)
+    used, feature = np.unique(codes[line, position], return_inverse=True)
     active = np.zeros((len(codes), len(used)), p["input"].dtype)
-    active[line, feature] = 1
+    np.add.at(active, (line, feature), 1)
     output = np.tanh(active @ p["input"][used] + p["bias"])
 
     def backward(d_output: np.ndarray) -> Parameters:
@@ -70,80 +105,78 @@ def _feed_forward(p: Parameters, codes: np.ndarray) -> Pass:
 
 def _recurrent(p: Parameters, codes: np.ndarray) -> Pass:
     """A tanh recurrence. With ``skip`` weights it also sees the state ``SKIP_LAG`` steps back."""
-    sums, skips = _project(p, codes), "skip" in p
-    # Step t reads states[t + lead]; the learned start fills the slots before the zero state.
-    lead = SKIP_LAG - 1 if skips else 0
-    states = np.zeros((lead + 1 + len(sums), *sums.shape[1:]), sums.dtype)
-    states[:lead] = p.get("skip_start", 0)
-    for t, total in enumerate(sums):
-        total += states[t + lead] @ p["state"]
-        if skips:
-            total += states[t] @ p["skip"]
-        np.tanh(total, out=states[t + lead + 1])
+    packed = _Packed(codes)
+    sums, lags = packed.project(p), {"state": 1} | ({"skip": SKIP_LAG} if "skip" in p else {})
+    read = {name: np.empty_like(sums) for name in lags}
+    # The learned start stands for all states before the zero state.
+    lead = max(lags.values())
+    states = [p.get("skip_start")] * (lead - 1) + [np.zeros_like(p["bias"])]
+    for rows in packed.positions:
+        total = sums[rows]
+        for name, lag in lags.items():
+            read[name][rows] = _widened(states[-lag], len(total))
+            total += read[name][rows] @ p[name]
+        states.append(np.tanh(total, out=total))
 
     def backward(d_output: np.ndarray) -> Parameters:
-        d_states, d_sums = np.zeros_like(states), 1 - states[lead + 1 :] ** 2
-        d_states[-1] = d_output
-        for t in reversed(range(len(sums))):
-            d_sums[t] *= _flushed(d_states[t + lead + 1])
-            d_states[t + lead] += d_sums[t] @ p["state"].T
-            if skips:
-                d_states[t] += d_sums[t] @ p["skip"].T
-        gradients = {**_project_back(codes, d_sums), "state": _outer_sum(states[lead:-1], d_sums)}
-        if skips:
-            gradients["skip"] = _outer_sum(states[: len(sums)], d_sums)
-            gradients["skip_start"] = d_states[:lead].sum(axis=(0, 1))
-        return gradients
-
-    return states[-1], backward
+        d_states, d_sums = [np.zeros_like(state) for state in states], 1 - sums**2
+        d_states[-1] += _narrowed(packed.by_row(d_output), len(states[-1]))
+        for t, rows in reversed(list(enumerate(packed.positions, lead))):
+            d_sums[rows] *= _flushed(d_states[t])
+            for name, lag in lags.items() if d_sums[rows].any() else ():
+                d_states[t - lag] += _narrowed(d_sums[rows], len(states[t - lag])) @ p[name].T
+        gradients = packed.project_back(d_sums) | {name: read[name].T @ d_sums for name in lags}
+        return gradients | ({"skip_start": sum(d_states[: lead - 1])} if "skip" in p else {})
+
+    return packed.by_line(states[-1]), backward
 
 
 def _long_short_term(p: Parameters, codes: np.ndarray) -> Pass:
     """The columns of the weights are the input, forget and output gates, then the candidate."""
-    gates, hidden = _project(p, codes), len(p["state"])
-    enter, keep, show, candidate = np.split(gates, 4, axis=2)
+    packed = _Packed(codes)
+    gates, hidden = packed.project(p), len(p["state"])
+    enter, keep, show, candidate = np.split(gates, 4, axis=1)
     keep += FORGET_BIAS
     # sigmoid(x) = (1 + tanh(x / 2)) / 2, so one tanh serves gates and candidate alike.
     half = np.repeat([0.5, 0.5, 0.5, 1], hidden).astype(gates.dtype)
-    states, cells = np.zeros((2, len(gates) + 1, len(codes), hidden), gates.dtype)
-    for t in range(len(gates)):
-        gates[t] = np.tanh((gates[t] + states[t] @ p["state"]) * half) * half + (1 - half)
-        cells[t + 1] = keep[t] * cells[t] + enter[t] * candidate[t]
-        states[t + 1] = show[t] * np.tanh(cells[t + 1])
-
-    def backward(d_state: np.ndarray) -> Parameters:
-        shown, d_cell = np.tanh(cells[1:]), np.zeros_like(d_state)
-        to_cell = show * (1 - shown**2)
-        d_sums = (1 - gates) * (gates + (2 * half - 1))
-        d_sums *= np.concatenate([candidate, cells[:-1], shown, enter], axis=2)
-        for t in reversed(range(len(gates))):
-            d_cell += d_state * to_cell[t]
-            d_sums[t] *= np.concatenate([d_cell, d_cell, d_state, d_cell], axis=1)
-            d_state, d_cell = _flushed(d_sums[t] @ p["state"].T), _flushed(d_cell * keep[t])
-        return {**_project_back(codes, d_sums), "state": _outer_sum(states[:-1], d_sums)}
-
-    return states[-1], backward
+    old_states, old_cells, shown = np.empty((3, len(gates), hidden), gates.dtype)
+    state = cell = np.zeros((1, hidden), gates.dtype)
+    for rows in packed.positions:
+        old_states[rows], old_cells[rows] = (_widened(a, len(gates[rows])) for a in (state, cell))
+        total = gates[rows] + old_states[rows] @ p["state"]
+        gates[rows] = np.tanh(total * half) * half + (1 - half)
+        cell = keep[rows] * old_cells[rows] + enter[rows] * candidate[rows]
+        state = show[rows] * np.tanh(cell, out=shown[rows])
 
+    def backward(d_output: np.ndarray) -> Parameters:
+        d_state, to_cell = packed.by_row(d_output), show * (1 - shown**2)
+        d_cell, d_sums = np.zeros_like(d_state), (1 - gates) * (gates + (2 * half - 1))
+        d_sums *= np.hstack([candidate, old_cells, shown, enter])
+        for rows in reversed(packed.positions):
+            d_state, d_cell = (_narrowed(d, len(gates[rows])) for d in (d_state, d_cell))
+            d_cell += d_state * to_cell[rows]
+            d_sums[rows] *= np.hstack([d_cell, d_cell, d_state, d_cell])
+            d_state, d_cell = _flushed(d_sums[rows] @ p["state"].T), _flushed(d_cell * keep[rows])
+        return packed.project_back(d_sums) | {"state": old_states.T @ d_sums}
 
-def _project(p: Parameters, codes: np.ndarray) -> np.ndarray:
-    """Input weights plus bias, by position and line. ``BLANK`` selects the added last row."""
-    return np.vstack([p["input"] + p["bias"], p["bias"]])[codes.T]
+    return packed.by_line(state), backward
 
 
-def _project_back(codes: np.ndarray, d_sums: np.ndarray) -> Parameters:
-    used = np.flatnonzero(np.bincount(codes[codes != BLANK]))
-    d_input = np.zeros((ALPHABET, d_sums.shape[2]), d_sums.dtype)
-    d_input[used] = _outer_sum((codes.T[:, :, None] == used).astype(d_sums.dtype), d_sums)
-    return {"input": d_input, "bias": d_sums.sum(axis=(0, 1))}
+def _widened(state: np.ndarray, n_rows: int) -> np.ndarray:
+    """Give the lines that had not started the state of the blank line."""
+    return np.vstack([state, np.broadcast_to(state[0], (n_rows - len(state), state.shape[1]))])
 
 
-def _outer_sum(inputs: np.ndarray, d_sums: np.ndarray) -> np.ndarray:
-    return np.tensordot(inputs, d_sums, axes=([0, 1], [0, 1]))
+def _narrowed(gradient: np.ndarray, n_rows: int) -> np.ndarray:
+    """The gradient of :func:`_widened`."""
+    narrow = gradient[:n_rows].copy()
+    narrow[0] += gradient[n_rows:].sum(axis=0)
+    return narrow
 
 
 def _flushed(gradient: np.ndarray) -> np.ndarray:
     """Round a vanishing gradient to zero before it turns subnormal, which CPUs are slow at."""
-    return (gradient + 1e-18) - 1e-18
+    return (gradient + 1e-12) - 1e-12
 
 
 BODIES = {"mlp": _feed_forward, "rnn": _recurrent, "skip_rnn": _recurrent, "lstm": _long_short_term}

@@ -1,42 +1,80 @@
-"""A character network's parameters: as a table, and applied to lines."""
+"""A character network, whose parameters are a table that only the executors read."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.functions.arrays import argmax, softmax
-from quillwort.functions.characters import BLANK, code_bytes
-from quillwort.models.networks.layers import Parameters, forward
+from quillwort.functions.characters import one_hot_features
+from quillwort.models.networks.dealing import Layout, rows_and_lines
+from quillwort.models.networks.layers import Parameters, forward, initial_parameters
 from quillwort.operators.relational import distinct_values
-from quillwort.plans.batches import concat_ranges, to_lists, to_matrix
-from quillwort.plans.sizing import local_rows, spread
+from quillwort.plans.batches import list_values, to_lists
+from quillwort.plans.sizing import cores
 from quillwort.plans.skew import lookup_join
-from quillwort.plans.workspace import store
+from quillwort.plans.workspace import materialize_and_count, store
 
-MAX_PARAMETERS = 40_000_000
-MIN_TASK_BYTES = 16 << 10
-# Lines go through a network in chunks of about this many activations per layer.
-CHUNK_ACTIVATIONS = 1 << 21
+# A scoring task gets its own copy of the parameters, for between these numbers of texts.
+MIN_TASK_TEXTS, MAX_TASK_TEXTS = 100, 200_000
 
-_TABLE = "model string, positions int, parameter string, row_no int, weights array<double>"
+_ROWS = "parameter string, row_no int, weights array<double>"
 
 
 @dataclass(frozen=True)
 class Network:
-    """A kind of ``body`` and its parameters. Lines are padded to ``positions``, if given."""
+    """A ``layout`` of some ``hidden`` units, and its ``rows (parameter, row_no, weights)``."""
 
-    body: str
-    positions: int | None
-    parameters: Parameters
+    layout: Layout
+    hidden: int
+    rows: DataFrame
 
-    def __post_init__(self) -> None:
-        if sum(values.size for values in self.parameters.values()) > MAX_PARAMETERS:
-            raise ValueError(f"a network of over {MAX_PARAMETERS} parameters cannot be broadcast")
+    @classmethod
+    def untrained(
+        cls, spark: SparkSession, layout: Layout, hidden: int, classes: int, seed: int = 0
+    ) -> "Network":
+        """A network whose weights an executor draws from the ``seed``."""
+
+        def drawn(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _as_rows(initial_parameters(layout.body, hidden, classes, seed))
+
+        return cls(layout, hidden, spark.range(0, 1, 1, 1).mapInArrow(drawn, _ROWS))
+
+    @classmethod
+    def of(cls, spark: SparkSession, layout: Layout, parameters: Parameters) -> "Network":
+        """A network from matrices that the caller holds."""
+        rows = spark.createDataFrame(pa.Table.from_batches(_as_rows(parameters)))
+        return cls(layout, len(parameters["output"]), rows)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> dict[str, "Network"]:
+        """The networks in a union of :meth:`to_table` results, by their bodies."""
+        outlines = table.where("parameter = 'output'").groupBy("model", "positions").count()
+        rows = table.select("model", "parameter", "row_no", "weights")
+        return {
+            body: cls(Layout(body, positions), hidden, rows.where(rows.model == body).drop("model"))
+            for body, positions, hidden in sorted(outlines.collect())
+        }
+
+    def to_table(self) -> DataFrame:
+        """The rows, after the body as ``model`` and the number of ``positions``."""
+        body, positions = map(F.lit, self.layout)
+        return self.rows.select(body.alias("model"), positions.cast("int").alias("positions"), "*")
+
+    def covering(self, lines: DataFrame) -> "Network":
+        """The same network, with zero rows for all absent inputs that some ``text`` has."""
+        if not self.layout.has_sparse_input:
+            return self
+        features = lines.select(F.explode(one_hot_features("text", self.layout.positions)))
+        keys = features.selectExpr("'input' AS parameter", "int(col) AS row_no").distinct()
+        rows = self.rows.join(keys, keys.columns, "full")
+        weights = F.coalesce("weights", F.array_repeat(F.lit(0.0), self.hidden))
+        return Network(self.layout, self.hidden, rows.withColumn("weights", weights))
 
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add the ``logits``, ``probabilities`` and likeliest class, ``predicted``, of ``text``.
@@ -44,64 +82,38 @@ class Network:
         Each distinct text is scored once. That is cheap next to the network, and it gives equal
         texts equal results to the last bit, which matrix products of varying shape do not.
         """
-        body, positions = self.body, self.positions
-        shared = lines.sparkSession.sparkContext.broadcast(self.parameters)
-
-        @F.arrow_udf("array<double>")
-        def logits_of(codes: pa.Array, lengths: pa.Array) -> pa.Array:
-            parameters = {name: values.astype(np.float64) for name, values in shared.value.items()}
-            logits = np.empty((len(codes), parameters["output"].shape[1]))
-            for rows, matrix in code_matrices(codes, lengths, positions, parameters["bias"].size):
-                logits[rows], _ = forward(body, parameters, matrix)
-            return to_lists(logits.ravel(), np.full(*logits.shape))
-
+        texts, n_texts = materialize_and_count(distinct_values(lines, "text"))
+        n_busy = min(cores(lines.sparkSession), n_texts // MIN_TASK_TEXTS + 1)
+        n_workers = max(n_busy, math.ceil(n_texts / MAX_TASK_TEXTS))
+        worker = f"int(pmod(xxhash64(text), {n_workers})) AS worker"
+        shares = texts.selectExpr("text", "text AS scored", worker)
         scores = (
-            spread(distinct_values(lines, "text"), "text", MIN_TASK_BYTES)
-            .withColumn("logits", logits_of(code_bytes("text"), F.length("text")))
+            self.layout.deal(shares, self.rows, n_workers)
+            .mapInArrow(partial(_logits, self.layout), "text string, logits array<double>")
             .withColumn("probabilities", softmax("logits"))
             .withColumn("predicted", argmax("probabilities"))
         )
         return lookup_join(lines, store(scores), "text", "left")
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row for each row of each parameter matrix."""
-        rows = [
-            (self.body, self.positions, name, row_no, weights)
-            for name, matrix in self.parameters.items()
-            for row_no, weights in enumerate(matrix.astype(np.float64))
-        ]
-        return local_rows(spark, _TABLE, rows)
 
-    @classmethod
-    def from_table(cls, table: DataFrame, model: str) -> "Network":
-        """Rebuild one of the networks in a table made by :meth:`to_table`."""
-        rows = table.where(F.col("model") == model).toArrow().sort_by("row_no")
-        if not rows.num_rows:
-            raise ValueError(f"the table holds no model {model!r}")
-        parameters = {
-            name: to_matrix(rows.filter(pc.field("parameter") == name)["weights"])
-            for name in pc.unique(rows["parameter"]).to_pylist()
-        }
-        return cls(model, rows["positions"][0].as_py(), parameters)
-
-
-def code_matrices(
-    codes: pa.Array, lengths: pa.Array, positions: int | None, width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lay out lines of :func:`code_bytes` as matrices; yields their row numbers and the matrix.
-
-    ``lengths`` include the skipped characters. A line longer than ``positions`` is kept whole.
-    ``width`` is that of the layer which reads them.
-    """
-    sizes = pc.binary_length(codes).to_numpy()
-    spans = sizes if positions is None else lengths.to_numpy()
-    padded = np.maximum(spans, positions or 0)
-    for length in np.unique(padded).tolist():
-        alike = np.flatnonzero(padded == length)
-        step = max(1, CHUNK_ACTIVATIONS // (max(length, 1) * width))
-        for rows in np.split(alike, range(step, len(alike), step)):
-            matrix = np.full(len(rows) * length, BLANK)
-            starts = np.arange(1, len(rows) + 1) * length - spans[rows]
-            text = b"".join(codes.take(rows).to_pylist())
-            matrix[concat_ranges(starts, sizes[rows])] = np.frombuffer(text, np.uint8)
-            yield rows, matrix.reshape(len(rows), length)
+def _as_rows(parameters: Parameters) -> Iterator[pa.RecordBatch]:
+    for name, matrix in parameters.items():
+        keys = {"parameter": [name] * len(matrix), "row_no": np.arange(len(matrix), dtype=np.int32)}
+        weights = to_lists(matrix.astype(np.float64).ravel(), np.full(*matrix.shape))
+        yield pa.record_batch(keys | {"weights": weights})
+
+
+def _logits(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tables, chunks = rows_and_lines(batches)
+    widths = {name: len(rows["weights"][0]) for name, rows in tables.items() if rows.num_rows}
+    parameters = {
+        name: list_values(rows["weights"]).reshape(-1, widths.get(name, widths["bias"]))
+        for name, rows in tables.items()
+    }
+    held = tables["input"]["row_no"].to_numpy()
+    for lines in chunks:
+        logits = np.empty((lines.num_rows, widths["output"]))
+        for rows, selected in layout.input_rows(lines, widths["bias"]):
+            logits[rows], _ = forward(layout.body, parameters, layout.among(held, selected))
+        lists = to_lists(logits.ravel(), np.full(*logits.shape))
+        yield pa.record_batch({"text": lines["scored"], "logits": lists})

@@ -1,216 +1,132 @@
 """Data-parallel training by local steps and periodic averaging (Stich, ICLR 2019).
 
 Spark draws every batch from the whole table and deals it out to the workers. Each worker takes
-``sync_every`` optimizer steps on its own shares. Parameters and optimizer state are then averaged
-in a tree, so a Spark job pays for many steps. With one worker this is plain mini-batch training.
+``sync_every`` optimizer steps on its own shares, and then :mod:`averaging` merges their networks,
+so one Spark job pays for many steps. With one worker this is plain mini-batch training.
 
-Only state that can change travels: the input weights of features that some drawn line has, and the
-moments that the optimizer uses.
+Between rounds, parameters and optimizer moments are a table in the shared folder, which outlives
+any executor. The driver receives two numbers for each step, whatever the size of the network.
 """
 
 import logging
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import groupby
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from dataclasses import asdict, replace
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillwort.functions.characters import BLANK, code_bytes
-from quillwort.models.networks.layers import Parameters, forward, initial_parameters
-from quillwort.models.networks.network import Network, code_matrices
+from quillwort.models.networks.averaging import TALLIES, Round, Step, fresh_state, weight_rows
+from quillwort.models.networks.network import Network
+from quillwort.models.networks.settings import Settings
 from quillwort.operators.sampling import Population
-from quillwort.plans.reduction import sum_vectors
-from quillwort.plans.workspace import cached
+from quillwort.plans.scratch import Scratch
+from quillwort.plans.workspace import materialize_and_measure, new_folder, unique_name
+from quillwort.sources.filesystem import CommitLog
 
 log = logging.getLogger(__name__)
 
-ADAGRAD_START = 0.1
-ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.999), 1e-8
-
-Shapes = dict[str, tuple[int, ...]]
 
+class Training(NamedTuple):
+    """A trained network, the settings that were used, and every step.
 
-@dataclass(frozen=True)
-class Settings:
-    """How to train.
-
-    A gradient longer than ``max_gradient`` is scaled down to that norm, which keeps a recurrent
-    network stable at a high rate. A batch is dealt to a fixed number of logical ``workers``, one
-    task each, so the model is the same on any cluster. Raise it with the batch size to use more
-    cores.
+    ``sync_bytes`` is the most that the average worker sent in after any round of this run.
     """
 
-    body: str
-    hidden: int
-    optimizer: str
-    rate: float
-    batch_size: int
-    steps: int = 10_000
-    seed: int = 0
-    max_gradient: float | None = None
-    sync_every: int = 20
-    workers: int = 4
-
-
-DEFAULTS = {
-    "mlp": Settings("mlp", hidden=1000, optimizer="adam", rate=0.01, batch_size=150),
-    "rnn": Settings("rnn", hidden=1000, optimizer="adagrad", rate=0.02, batch_size=100),
-    "skip_rnn": Settings("skip_rnn", hidden=200, optimizer="adagrad", rate=0.01, batch_size=200),
-    "lstm": Settings("lstm", hidden=800, optimizer="adam", rate=0.01, batch_size=150),
-}
-
-
-class Step(NamedTuple):
-    """A batch's mean cross-entropy and correctly classified lines, before its update."""
-
-    step: int
-    loss: float
-    n_correct: int
-
-
-class Training(NamedTuple):
-    """A trained network, the settings that were used, and every step."""
-
     network: Network
     settings: Settings
     history: list[Step]
+    sync_bytes: int = 0
 
 
-def new_network(settings: Settings, positions: int, classes: int) -> Network:
-    """An untrained network."""
-    body, hidden, seed = settings.body, settings.hidden, settings.seed
-    return Network(body, positions, initial_parameters(body, positions, hidden, classes, seed))
-
+def train(
+    network: Network, lines: Population, settings: Settings, store: str | None = None
+) -> Training:
+    """Train a new or a trained network, with a fresh optimizer, on batches of ``(label, text)``.
 
-def train(network: Network, lines: Population, settings: Settings) -> Training:
-    """Train a new or an already trained network on class-balanced batches of ``(label, text)``."""
-    if not lines.size:
+    The classes are equally likely in every batch. With a ``store``, the run saves its progress in
+    that folder and continues from what it finds there, to the very bits of an unbroken run. The
+    store must be given the same start network each time; other settings or lines raise an error.
+    """
+    settings = replace(settings, body=network.layout.body, hidden=network.hidden)
+    if not (lines.size and settings.steps):
         return Training(network, settings, [])
-    draws = lines.draw_balanced(settings.steps * settings.batch_size, settings.seed)
-    spark = draws.sparkSession
-    settings = replace(settings, workers=min(settings.workers, settings.batch_size))
-
-    with cached(_deal(draws, settings)) as shares:
-        used = _input_rows_used(network, shares)
-        moving = network.parameters | {"input": network.parameters["input"][used]}
-        shapes = {name: values.shape for name, values in moving.items()}
-        # The rows of the state are the parameters and then the optimizer's moments.
-        n_moments, size = OPTIMIZERS[settings.optimizer][1], sum(map(math.prod, shapes.values()))
-        state = np.zeros((1 + n_moments, size), np.float32)
-        state[0], history = _flatten(moving, shapes), []
-        local_steps = partial(_local_steps, settings, replace(network, parameters={}), shapes, used)
-        for first in range(0, settings.steps, settings.sync_every):
-            steps = range(first, min(first + settings.sync_every, settings.steps))
-            start = spark.sparkContext.broadcast(state)
-            due = shares.where(f"step BETWEEN {steps[0]} AND {steps[-1]}")
-            size = 1 + state.size + 2 * len(steps)
-            sums = sum_vectors(due, partial(local_steps, start, steps), size, np.float32)
-            start.destroy()
-            n_workers, states, report = np.split(sums, [1, 1 + state.size])
-            state = states.reshape(state.shape) / n_workers
-            for step, (loss, correct) in zip(steps, report.reshape(-1, 2).tolist()):
-                history.append(Step(step, loss / settings.batch_size, round(correct)))
-            log.info("%s step %d: loss %.4f, %d correct", network.body, *history[-1])
-    trained, inputs = _unflatten(state[0], shapes), network.parameters["input"].astype(np.float32)
-    inputs[used] = trained["input"]
-    return Training(replace(network, parameters=trained | {"input": inputs}), settings, history)
-
-
-def _input_rows_used(network: Network, shares: DataFrame) -> np.ndarray:
-    """A mask of the input weights that may get a gradient; only the MLP has many that do not."""
-    n_rows, positions = len(network.parameters["input"]), network.positions
-    if network.body != "mlp":
-        return np.ones(n_rows, bool)
-
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for lines in batches:
-            for _, codes in code_matrices(lines["codes"], lines["length"], positions, width=1):
-                features = codes * positions + np.arange(codes.shape[1])
-                yield np.isin(np.arange(n_rows), features[codes != BLANK])
-
-    counts = sum_vectors(shares, seen, n_rows)
-    return np.zeros(n_rows, bool) if counts is None else counts > 0
-
-
-def _deal(draws: DataFrame, settings: Settings) -> DataFrame:
-    """One partition per worker. It is sorted, so cached steps that are not due get skipped."""
-    worker = F.expr(f"int(draw_no % {settings.batch_size} % {settings.workers})")
-    encoded = draws.select(
-        "draw_no", "label", code_bytes("text").alias("codes"), F.length("text").alias("length")
-    )
-    dealt = encoded.repartitionById(settings.workers, worker).sortWithinPartitions("draw_no")
-    return dealt.withColumn("step", F.expr(f"draw_no div {settings.batch_size}")).drop("draw_no")
-
-
-def _local_steps(
-    settings: Settings,
-    outline: Network,
-    shapes: Shapes,
-    used: np.ndarray,
-    start: Broadcast,
-    steps: range,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[np.ndarray]:
-    """A 1 to count the worker, its state after the steps, and its loss and hits at each."""
-    state, report = start.value.copy(), np.zeros((len(steps), 2), np.float32)
-    moving = _unflatten(state[0], shapes)
-    parameters = moving | {"input": np.zeros((len(used), shapes["input"][1]), np.float32)}
-    for step, pieces in groupby(_cut_at_steps(batches), key=lambda lines: lines["step"][0].as_py()):
-        gradient, n_lines, width = 0, 0, parameters["bias"].size
-        parameters["input"][used] = moving["input"]
-        for lines in pieces:
-            labels, n_lines = lines["label"].to_numpy(), n_lines + lines.num_rows
-            matrices = code_matrices(lines["codes"], lines["length"], outline.positions, width)
-            for rows, codes in matrices:
-                logits, backward = forward(outline.body, parameters, codes)
-                log_chances = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-                is_label = labels[rows, None] == np.arange(logits.shape[1])
-                n_correct = (logits.argmax(axis=1) == labels[rows]).sum()
-                report[step - steps[0]] += -log_chances[is_label].sum(), n_correct
-                by_name = backward(np.exp(log_chances) - is_label)
-                gradient += _flatten(by_name | {"input": by_name["input"][used]}, shapes)
-        gradient /= n_lines
-        if settings.max_gradient:
-            gradient /= max(1, np.linalg.norm(gradient) / settings.max_gradient)
-        OPTIMIZERS[settings.optimizer][0](*state, gradient, settings.rate, step + 1)
-    yield np.concatenate([[1], state.ravel(), report.ravel()], dtype=np.float32)
-
-
-def _cut_at_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, starts, sizes = np.unique(batch["step"], return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, sizes)
-
-
-def _flatten(parameters: Parameters, shapes: Shapes) -> np.ndarray:
-    return np.concatenate([parameters[name].ravel() for name in shapes])
-
-
-def _unflatten(vector: np.ndarray, shapes: Shapes) -> Parameters:
-    """The parameters as views, which follow updates to the vector."""
-    parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
-
-
-def _adagrad(weights, second, gradient, rate: float, _step: int) -> None:
-    second += gradient**2
-    weights -= rate * gradient / np.sqrt(ADAGRAD_START + second)
-
-
-def _adam(weights, first, second, gradient, rate: float, step: int) -> None:
-    first_decay, second_decay = ADAM_DECAYS
-    first += (1 - first_decay) * (gradient - first)
-    second += (1 - second_decay) * (gradient**2 - second)
-    unbiased_rate = rate * math.sqrt(1 - second_decay**step) / (1 - first_decay**step)
-    weights -= unbiased_rate * first / (np.sqrt(second) + ADAM_EPSILON)
-
-
-# Each optimizer's update, and how many moments it keeps.
-OPTIMIZERS = {"adagrad": (_adagrad, 1), "adam": (_adam, 2)}
+    spark = network.rows.sparkSession
+    progress = store and _Progress(spark, store, _identity(network, lines, settings))
+    saved = progress and progress.load(settings.steps)
+    state, history = saved or (fresh_state(network.rows, settings.optimizer), [])
+    is_tallies, sync_bytes, superseded = F.col("parameter") == TALLIES, 0, []
+    measures = {"tallies": F.max(F.when(is_tallies, F.col("planes")))}
+
+    with Scratch(spark) as scratch:
+        draws = lines.draw_balanced(settings.steps * settings.batch_size, settings.seed)
+        due = draws.where(F.col("draw_no") >= len(history) * settings.batch_size)
+        draws = scratch.store(due.sortWithinPartitions("draw_no"))
+        for first in range(len(history), settings.steps, settings.sync_every):
+            end = min(first + settings.sync_every, settings.steps)
+            this_round = Round(network.layout, settings, range(first, end))
+            plan, is_saved = this_round.plan(state, draws), progress and _is_saved(end, settings)
+            if is_kept := is_saved or end == settings.steps:
+                path = progress.new_path() if is_saved else new_folder(spark, "network")
+                table, seen = materialize_and_measure(plan, path, **measures)
+            else:
+                table, seen = scratch.store_and_measure(plan, **measures)
+            scratch.release(*superseded)
+            state, superseded = table.where(~is_tallies), [] if is_kept else [table]
+
+            steps, n_bytes = this_round.read_tallies(seen["tallies"])
+            history, sync_bytes = history + steps, max(sync_bytes, n_bytes)
+            if is_saved:
+                progress.commit(path, history)
+            log.info("%s step %d: loss %.4f, %d correct", settings.body, *history[-1])
+    trained = replace(network, rows=weight_rows(state, settings.optimizer))
+    return Training(trained, settings, history, sync_bytes)
+
+
+def _is_saved(n_steps: int, settings: Settings) -> bool:
+    """Whether a run saves after so many steps: at intervals, and after its last whole round.
+
+    A round that the run's end cuts short is never saved, as a longer run does not average there.
+    """
+    n_rounds, rest = divmod(n_steps, settings.sync_every)
+    is_last = n_rounds == settings.steps // settings.sync_every
+    return not rest and (is_last or n_rounds % settings.commit_every == 0)
+
+
+def _identity(network: Network, lines: Population, settings: Settings) -> dict[str, Any]:
+    """What must be equal for one run to continue another."""
+    fixed = asdict(replace(settings, workers=settings.n_workers))
+    del fixed["steps"], fixed["commit_every"]
+    return fixed | {"positions": network.layout.positions, "lines": lines.fingerprint}
+
+
+class _Progress:
+    """The saved states of one run. Each record names a state, and the steps since the last."""
+
+    def __init__(self, spark: SparkSession, path: str, run: dict[str, Any]):
+        self._spark, self._path, self._run = spark, path, run
+        self._log, self._n_saved = CommitLog(spark, path), 0
+
+    def load(self, max_steps: int) -> tuple[DataFrame, list[Step]] | None:
+        """The latest state within ``max_steps`` and the history up to it, if there is one."""
+        records, record = [], self._log.latest(self._run)
+        self._n_saved = record["n_steps"] if record else 0
+        while record:
+            records += [record] if record["n_steps"] <= max_steps else []
+            record = record["since"] and self._log.read(record["since"])
+        if not records:
+            return None
+        state = self._spark.read.parquet(f"{self._path}/{records[0]['state']}")
+        history = [Step(*step) for record in reversed(records) for step in record["steps"]]
+        return state.where(F.col("parameter") != TALLIES), history
+
+    def new_path(self) -> str:
+        """Where to write a state. It counts only once it is committed."""
+        return f"{self._path}/{unique_name('state')}"
+
+    def commit(self, path: str, history: list[Step]) -> None:
+        """Record the state that follows a history, unless a longer run has saved a later one."""
+        if len(history) > self._n_saved:
+            record = {"run": self._run, "state": path.rpartition("/")[2], "n_steps": len(history)}
+            record |= {"since": self._n_saved, "steps": history[self._n_saved :]}
+            self._log.commit(len(history), record)
+            self._n_saved = len(history)

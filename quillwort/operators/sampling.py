@@ -4,6 +4,8 @@ The rows' unique keys are numbered in order. Each draw hashes its own number to
 only then are the other columns fetched, for the drawn rows alone.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ class Population:
     """
 
     def __init__(self, rows: DataFrame, key: str, label: str):
-        self._key, self._contents = key, rows.drop(label)
+        self._key, self._whole, self._contents = key, rows, rows.drop(label)
         self._rows = number_rows(rows.select(key, label), [label, key], "_at", start=0)
         spans = self._rows.groupBy(label).agg(F.min("_at").alias("first"), F.count("*").alias("n"))
         fetched = fetch_if_small(spans, MAX_CLASSES)
@@ -32,6 +34,11 @@ class Population:
         self._firsts, self._sizes = classes["first"], classes["n"]
         self.size = sum(self._sizes)
 
+    @cached_property
+    def fingerprint(self) -> int | None:
+        """A hash of all rows, by which a stored run recognises them again."""
+        return self._whole.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+
     def draw(self, n: int, seed: int) -> DataFrame:
         """``n`` draws in which all rows are equally likely."""
         return self._fetch(n, F.col("id"), _uniform(F.lit(self.size), seed, "row"))

@@ -28,8 +28,7 @@ class Folder:
 
     def write_json(self, name: str, value: Any) -> None:
         """Write a new file that readers see whole or not at all."""
-        target = self._to_path(self._root, name)
-        if self._files.exists(target):
+        if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
         draft = self._to_path(self._root, unique_name("_draft"))
         stream = self._files.create(draft, False)
@@ -37,8 +36,15 @@ class Folder:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, target):
-            raise OSError(f"could not publish {self.path}/{name}")
+        self._publish(draft, name)
+
+    def write_table(self, name: str, rows: DataFrame) -> None:
+        """Write a new Parquet table that gets its name only once it is whole."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        draft = f"{self.path}/{unique_name('draft')}"
+        rows.write.parquet(draft)
+        self._publish(self._to_path(draft), name)
 
     def read_json(self, name: str) -> Any:
         """Read a file written by :meth:`write_json`."""
@@ -48,6 +54,10 @@ class Folder:
         finally:
             stream.close()
 
+    def _publish(self, draft: Any, name: str) -> None:
+        if not self._files.rename(draft, self._to_path(self._root, name)):
+            raise OSError(f"could not publish {self.path}/{name}")
+
 
 class CommitLog:
     """Numbered records of finished work, from which a stopped job continues.
@@ -64,6 +74,10 @@ class CommitLog:
         """Record that step ``number`` is done."""
         self._records.write_json(f"{number:012d}.json", record)
 
+    def read(self, number: int) -> dict[str, Any]:
+        """The record of step ``number``."""
+        return self._records.read_json(f"{number:012d}.json")
+
     def latest(self, expected_run: dict[str, Any] | None = None) -> dict[str, Any] | None:
         """The record with the highest number, whose ``run`` entry must be ``expected_run``."""
         name = self._records.last_match("*.json")

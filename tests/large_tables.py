@@ -7,7 +7,8 @@ import pytest
 TINY_LIMITS = {
     "quillwort.models.cross_validation.MIN_TASK_ENTRIES": 10,
     "quillwort.models.mixture.OUTCOMES_PER_SHARD": 20,
-    "quillwort.models.networks.network.CHUNK_ACTIVATIONS": 500,
+    "quillwort.models.networks.averaging.VERSIONS_PER_SHARD": 300,
+    "quillwort.models.networks.dealing.CHUNK_ACTIVATIONS": 500,
     "quillwort.models.text_classifier.MIN_TASK_ENTRIES": 10,
     "quillwort.operators.cooccurrence.BUFFER_PAIRS": 20,
     "quillwort.operators.cooccurrence.CHUNK_WORDS": 30,

@@ -6,45 +6,39 @@ import numpy as np
 import pytest
 
 from quillwort.jobs import journal_lines, journal_networks, journal_trials
+from quillwort.models.networks.dealing import Layout
 from quillwort.models.networks.layers import BODIES, forward
-from quillwort.models.networks.training import DEFAULTS, new_network, train
-from quillwort.operators.sampling import Population
+from quillwort.models.networks.network import Network
+from quillwort.models.networks.settings import DEFAULTS, Settings
+from quillwort.models.networks.training import train
 from quillwort.plans.sizing import local_rows
+from tests.small_networks import (
+    POSITIONS,
+    TEXTS,
+    codes_of,
+    inputs_of,
+    matrices,
+    population_of,
+    random_network,
+    random_parameters,
+    softmax,
+)
 from tests.support import assert_same_rows, data_folder, tuples
 
-POSITIONS = 14
-TEXTS = ["a", "plain words", "x\u4e2d\u00ffy", "\u4e2d", "fills all 14 p"]
-
 each_body = pytest.mark.parametrize("body", BODIES)
 
 
-def random_network(body):
-    random = np.random.default_rng(0)
-    network = new_network(replace(DEFAULTS[body], hidden=3), POSITIONS, classes=4)
-    parameters = {name: random.normal(0, 0.5, p.shape) for name, p in network.parameters.items()}
-    return replace(network, parameters=parameters)
-
-
-def codes_of(text):
-    kept = [ord(character) for character in text if ord(character) < 256]
-    return [-1] * (POSITIONS - len(text)) + kept + [-1] * (len(text) - len(kept))
-
-
-def softmax(logits):
-    return np.exp(logits) / np.exp(logits).sum(axis=-1, keepdims=True)
-
-
-def textbook_logits(network, text):
-    p = network.parameters
+def textbook_logits(body, text):
+    p = random_parameters(body)
     one_hot = np.array(codes_of(text))[:, None] == np.arange(256)
-    if network.body == "mlp":
+    if body == "mlp":
         return np.tanh(one_hot.T.ravel() @ p["input"] + p["bias"]) @ p["output"] + p["output_bias"]
     states, cell = [np.zeros((1, 3))], 0
     for t, character in enumerate(one_hot, start=1):
         total = character @ p["input"] + states[t - 1] @ p["state"] + p["bias"]
-        if network.body == "skip_rnn":
+        if body == "skip_rnn":
             total += (p["skip_start"] if t < 11 else states[t - 11]) @ p["skip"]
-        if network.body == "lstm":
+        if body == "lstm":
             enter, keep, show, candidate = np.split(total, 4, axis=1)
             cell = cell / (1 + np.exp(-keep - 0.8)) + np.tanh(candidate) / (1 + np.exp(-enter))
             states.append(np.tanh(cell) / (1 + np.exp(-show)))
@@ -55,22 +49,21 @@ def textbook_logits(network, text):
 
 @pytest.fixture(scope="module")
 def population(spark):
-    rows = [(number, number % 4, text) for number, text in enumerate(TEXTS)]
-    return Population(local_rows(spark, "key int, label int, text string", rows), "key", "label")
+    return population_of(spark, TEXTS)
 
 
 @each_body
 def test_scores_follow_the_textbook_formulas(spark, body):
-    network = random_network(body)
+    network = random_network(spark, body)
     scored = network.classify(local_rows(spark, "text string", list(zip(TEXTS))))
-    expected = [(text, softmax(textbook_logits(network, text))[0].tolist()) for text in TEXTS]
+    expected = [(text, softmax(textbook_logits(body, text))[0].tolist()) for text in TEXTS]
     assert_same_rows(scored.select("text", "probabilities"), expected)
 
 
 @each_body
 def test_gradients_equal_finite_differences(body):
-    random, parameters = np.random.default_rng(1), random_network(body).parameters
-    codes, mix = np.array([codes_of(text) for text in TEXTS]), random.normal(size=(len(TEXTS), 4))
+    random, parameters = np.random.default_rng(1), random_parameters(body)
+    codes, mix = inputs_of(body, TEXTS), random.normal(size=(len(TEXTS), 4))
     gradients = forward(body, parameters, codes)[1](mix)
     for name, values in parameters.items():
         nudge = random.normal(0, 1e-6, values.shape)
@@ -80,15 +73,13 @@ def test_gradients_equal_finite_differences(body):
 
 
 @pytest.mark.parametrize("optimizer", ["adagrad", "adam"])
-def test_one_worker_is_plain_minibatch_training(population, optimizer, as_if_large):
-    settings = replace(
-        DEFAULTS["rnn"], optimizer=optimizer, batch_size=25, steps=5, sync_every=2, workers=1
-    )
-    network = random_network("rnn")
+def test_one_worker_is_plain_minibatch_training(spark, population, optimizer, as_if_large):
+    settings = Settings("rnn", 3, optimizer, 0.02, batch_size=25, steps=5, sync_every=2, workers=1)
+    network = random_network(spark, "rnn")
     trained = train(network, population, settings)
 
     draws = tuples(population.draw_balanced(125, settings.seed).select("draw_no", "label", "text"))
-    parameters, past, history = dict(network.parameters), [], []
+    parameters, past, history = random_parameters("rnn"), [], []
     for step in range(5):
         _, labels, texts = zip(*draws[25 * step : 25 * step + 25])
         logits, backward = forward("rnn", parameters, np.array([codes_of(text) for text in texts]))
@@ -105,15 +96,14 @@ def test_one_worker_is_plain_minibatch_training(population, optimizer, as_if_lar
                 move = np.average(seen, 0, 0.9**age) / (spread + epsilon)
             parameters[name] = parameters[name] - settings.rate * move
     assert np.allclose(trained.history, history, atol=1e-4)
-    for name, values in parameters.items():
-        assert np.allclose(trained.network.parameters[name], values, atol=1e-4)
+    for name, values in matrices(trained.network).items():
+        assert np.allclose(values, parameters[name], atol=1e-4)
 
 
-def test_workers_together_see_exactly_the_batch(population):
+def test_workers_together_see_exactly_the_batch(spark, population):
     settings = replace(DEFAULTS["lstm"], rate=0.0, batch_size=50, steps=3)
-    alone, shared = (
-        train(random_network("lstm"), population, replace(settings, workers=n)) for n in (1, 3)
-    )
+    network = random_network(spark, "lstm")
+    alone, shared = (train(network, population, replace(settings, workers=n)) for n in (1, 3))
     assert np.allclose(alone.history, shared.history, atol=1e-5)
 
 
@@ -121,11 +111,13 @@ def test_workers_together_see_exactly_the_batch(population):
 def test_held_out_accuracy_is_far_above_the_commonest_label(spark, body, tmp_path):
     job = getattr(journal_trials, f"journal_{body}_classify_trial")
     scored = job(spark, data_folder("sf0.01"), output=str(tmp_path)).toPandas()
-    used = json.loads((tmp_path / f"{body}.json").read_text())["settings"]
+    record = json.loads((tmp_path / f"{body}.json").read_text())
+    used, widths = record["settings"], {"mlp": 1000, "rnn": 1000, "skip_rnn": 200, "lstm": 800}
     assert used == asdict(DEFAULTS[body]) | journal_trials.TRIAL[body]
-    assert (used["optimizer"], used["max_gradient"]) == (
-        "adagrad" if "rnn" in body else "adam", None
-    )
+    assert used["optimizer"] == ("adagrad" if "rnn" in body else "adam")
+    assert used["hidden"] == widths[body]
+    # All rows of the feed-forward network, with their moments, would be 289 MB.
+    assert 0 < record["sync_bytes"] < (13e6 if body == "mlp" else 21e6)
     chances = np.stack(scored.probabilities)
     assert np.allclose(chances.sum(axis=1), 1)
     assert (chances.argmax(axis=1) == scored.predicted).all()
@@ -136,7 +128,7 @@ def test_held_out_accuracy_is_far_above_the_commonest_label(spark, body, tmp_pat
 @each_body
 def test_equal_texts_get_equal_probabilities(spark, body):
     lines = spark.range(0, 2003, 1, 3).selectExpr("md5(string(id % 7)) AS text")
-    network = new_network(replace(DEFAULTS[body], hidden=48), 40, classes=5)
+    network = Network.untrained(spark, Layout(body, 40), hidden=48, classes=5)
     assert network.classify(lines).select("text", "probabilities").distinct().count() == 7
 
 
@@ -170,10 +162,10 @@ def test_the_number_of_cores_does_not_change_the_model(spark, population, monkey
     settings, trained = replace(DEFAULTS["mlp"], steps=3), []
     for cores in (1, 64):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        trained.append(train(random_network("mlp"), population, settings))
-    before, after = (n.parameters["input"] for n in (random_network("mlp"), trained[0].network))
+        trained.append(train(random_network(spark, "mlp"), population, settings))
+    before, after = random_parameters("mlp")["input"], matrices(trained[0].network)["input"]
     assert trained[0].history == trained[1].history
-    assert np.array_equal(after, trained[1].network.parameters["input"])
+    assert np.array_equal(after, matrices(trained[1].network)["input"])
     present = {
         c * POSITIONS + at for text in TEXTS for at, c in enumerate(codes_of(text)) if c >= 0
     }
