@@ -3,7 +3,8 @@
 The dictionary and document frequencies are fitted on the abstracts alone. An abstract's category
 is its id up to the first slash. Every line of the ``queries`` collection is a text to classify.
 
-The neighbour jobs fit the vectors anew, unless ``model`` names an ``output`` of ``abstract_tfidf``.
+The neighbour jobs fit the vectors anew, unless ``model`` names an ``output`` of ``abstract_tfidf``
+or an ``index`` of ``abstract_index_maintenance``.
 """
 
 from collections.abc import Sequence
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from quillwort.functions.text import relative_frequencies, words
 from quillwort.jobs.corpora import corpus_lines, documents
 from quillwort.models.tfidf import DICTIONARY_SIZE, TfidfModel
+from quillwort.models.tfidf_index import TfidfIndex
 from quillwort.operators.cooccurrence import top_partners
 from quillwort.operators.neighbours.documents import (
     majority_vote,
     nearest_documents,
+    nearest_peers,
     nearly_nearest_documents,
     vote_tallies,
 )
@@ -27,6 +30,11 @@ from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import materialize, output_folder, store
 from quillwort.sources.tables import Source, read_table
 
+# The categories that a new index gets last, and loses again, unless other changes are named.
+LATE_CATEGORY, WITHDRAWN_CATEGORY = "Velmitis", "TZ"
+
+Ids = Sequence[str] | DataFrame
+
 
 def abstract_idf(spark: SparkSession, source: Source) -> DataFrame:
     """The document frequency and inverse document frequency of every dictionary word."""
@@ -68,13 +76,42 @@ def abstract_lookup_by_id(
     if doc_ids is None:
         wanted = abstracts.groupBy(_category("doc_id")).agg(F.min("doc_id").alias("doc_id"))
     else:
-        wanted = local_table(spark, "doc_id string", doc_ids).distinct()
+        wanted = _id_table(spark, doc_ids).distinct()
     found = store(lookup_join(abstracts, store(wanted.select("doc_id")), "doc_id", "left_semi"))
-    entries = TfidfModel.fit(abstracts).entries(found).groupBy("line_id")
-    listed = entries.agg(F.expr("sort_array(collect_list(struct(idx, word, n, tfidf))) AS entries"))
-    lists = {"indexes": "idx", "words": "word", "counts": "n", "tfidf": "tfidf"}
-    columns = (f"coalesce(entries.{field}, array()) AS {name}" for name, field in lists.items())
-    return found.join(listed, "line_id", "left").selectExpr("line_id", "doc_id", *columns)
+    return _as_lists(TfidfModel.fit(abstracts), found)
+
+
+def abstract_index_maintenance(
+    spark: SparkSession,
+    source: Source,
+    *,
+    index: str | None = None,
+    added: Source | None = None,
+    withdrawn: Ids | None = None,
+    doc_ids: Ids | None = None,
+) -> DataFrame:
+    """Add to and withdraw from a stored TF-IDF index, then look abstracts up in it.
+
+    ``added`` is a source of new lines, and ``withdrawn`` are ids. The rows are those that
+    :func:`abstract_lookup_by_id` would give for ``doc_ids``, by default all, after a fresh fit on
+    the documents held. An ``index`` that exists gets only the changes named, and ``source`` is not
+    read. A new one starts from the ``source``. If no change is named, it leaves out one category to
+    add it later, and withdraws another.
+    """
+    held = TfidfIndex(spark, output_folder(spark, index, "index"))
+    new = None if added is None else _abstracts(spark, added)
+    if not held.exists:
+        first, category = _abstracts(spark, source), _category("doc_id")
+        if added is None and withdrawn is None:
+            new = first.where(category == LATE_CATEGORY)
+            withdrawn = first.where(category == WITHDRAWN_CATEGORY)
+            doc_ids = first if doc_ids is None else doc_ids
+            first = first.where(category != LATE_CATEGORY)
+        held = held.add(first)
+    held = held if new is None else held.add(new)
+    held = held if withdrawn is None else held.withdraw(_id_table(spark, withdrawn))
+    wanted = None if doc_ids is None else _id_table(spark, doc_ids)
+    return _as_lists(held.model, held.documents(wanted))
 
 
 def query_tfidf(spark: SparkSession, source: Source) -> DataFrame:
@@ -190,7 +227,7 @@ def _peer_voters(spark: SparkSession, source: Source, k: int, model: str | None)
     """Each abstract's nearest others, with its own ``category`` and theirs as ``predicted``."""
     _, vectors = _fitted(spark, source, model)
     vectors = vectors if model else store(vectors)
-    voters = nearest_documents(vectors, vectors, k, skip_self=True)
+    voters = nearest_peers(vectors, k)
     truth = vectors.select(F.col("id").alias("query"), _category("name").alias("category"))
     return voters.withColumn("predicted", _category("name")).join(truth, "query")
 
@@ -216,7 +253,9 @@ def _query_and_abstract_vectors(
 
 def _fitted(spark: SparkSession, source: Source, model: str | None) -> tuple[TfidfModel, DataFrame]:
     """The dictionary and the abstracts' vectors, as stored or fitted anew."""
-    if model:
+    if model and (index := TfidfIndex(spark, model)).exists:
+        features, vectors = index.model, index.model.vectors(index.documents())
+    elif model:
         features = TfidfModel(spark.read.parquet(f"{model}/dictionary"))
         vectors = spark.read.parquet(f"{model}/vectors")
     else:
@@ -225,6 +264,15 @@ def _fitted(spark: SparkSession, source: Source, model: str | None) -> tuple[Tfi
     return features, vectors.toDF("id", "name", "indices", "weights")
 
 
+def _as_lists(model: TfidfModel, abstracts: DataFrame) -> DataFrame:
+    lists = ("indices indexes", "words", "cast(counts AS array<bigint>) counts", "weights tfidf")
+    return model.spelled_out(abstracts).selectExpr("line_id", "doc_id", *lists)
+
+
+def _id_table(spark: SparkSession, ids: Ids) -> DataFrame:
+    return ids if isinstance(ids, DataFrame) else local_table(spark, "doc_id string", ids)
+
+
 def _only(abstracts: DataFrame, doc_id: str | None) -> DataFrame:
     return abstracts if doc_id is None else abstracts.where(F.col("doc_id") == doc_id)
 

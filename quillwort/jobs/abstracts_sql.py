@@ -97,8 +97,8 @@ SELECT tallies.*, tallies.category = winners.category AS chosen
 FROM tallies JOIN winners USING (query_id) WHERE k = 10
 """
 
-ABSTRACT_LOOKUP_BY_ID = f"""
-WITH {_VECTORS},
+_AS_LISTS = f"""
+{_VECTORS},
 abstracts AS (SELECT line_id, doc_id FROM docs WHERE corpus = 'abstracts'),
 lists AS (
     SELECT line_id, list(idx ORDER BY idx) AS i, list(word ORDER BY idx) AS w,
@@ -107,5 +107,14 @@ lists AS (
 SELECT line_id, doc_id, coalesce(i, []) AS indexes, coalesce(w, []) AS words,
     coalesce(c, []) AS counts, coalesce(t, []) AS tfidf
 FROM abstracts LEFT JOIN lists USING (line_id)
+"""
+
+ABSTRACT_LOOKUP_BY_ID = f"""
+WITH {_AS_LISTS}
 WHERE doc_id IN (SELECT min(doc_id) FROM abstracts GROUP BY split_part(doc_id, '/', 1))
 """
+
+ABSTRACT_INDEX_MAINTENANCE = f"""
+WITH corpus_lines AS (FROM main.corpus_lines WHERE NOT regexp_matches(line, '^<doc id=TZ[/>]')),
+{_AS_LISTS}
+"""

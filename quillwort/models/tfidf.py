@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quillwort.functions.arrays import array_sum
 from quillwort.operators.ranking import top_k
 from quillwort.operators.word_counts import word_counts
-from quillwort.plans.batches import SparseRows, list_lengths, to_lists
+from quillwort.plans.batches import SparseRows, list_lengths, list_values, to_lists
 from quillwort.plans.sizing import local_table
 from quillwort.plans.workspace import materialize_and_measure
 
@@ -35,10 +35,13 @@ class TfidfModel:
     @classmethod
     def fit(cls, documents: DataFrame, size: int = DICTIONARY_SIZE) -> "TfidfModel":
         """Number the ``size`` most frequent words from 0, ties alphabetically, in one pass."""
+        return cls.from_counts(corpus_counts(documents), size)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, size: int = DICTIONARY_SIZE) -> "TfidfModel":
+        """:meth:`fit`, given the documents' :func:`corpus_counts`."""
         if not 0 <= size <= MAX_DICTIONARY_SIZE:
             raise ValueError(f"a dictionary holds 0 to {MAX_DICTIONARY_SIZE} words, not {size}")
-        # Every document also gets the empty word, whose df is then the number of documents.
-        counts = word_counts(documents.select(F.array_append("words", "").alias("words")))
         ranked = top_k(counts, [F.col("word") != "", F.desc("n"), "word"], size + 1)
         ranked, seen = materialize_and_measure(ranked, documents=F.max("df"))
         dictionary = ranked.where("word != ''").selectExpr(
@@ -82,14 +85,27 @@ class TfidfModel:
 
     def vectors(self, documents: DataFrame) -> DataFrame:
         """Each document's TF-IDF vector as ascending ``indices`` and their ``weights``."""
+        return self._weighed(documents).drop("counts")
+
+    def spelled_out(self, documents: DataFrame) -> DataFrame:
+        """The :meth:`vectors`, with the ``counts`` and the ``words`` of their entries."""
+        spellings = documents.sparkSession.sparkContext.broadcast(self._fetched["word"])
+
+        @F.arrow_udf("array<string>")
+        def spell(indices: pa.Array) -> pa.Array:
+            words = spellings.value.take(list_values(indices)).combine_chunks()
+            return to_lists(words, list_lengths(indices))
+
+        return self._weighed(documents).withColumn("words", spell("indices"))
+
+    def _weighed(self, documents: DataFrame) -> DataFrame:
         idf = self.column("idf")
 
         @F.arrow_udf("array<double>")
         def weigh(indices: pa.Array, counts: pa.Array) -> pa.Array:
             return to_lists(tfidf_rows(indices, counts, idf).value, list_lengths(indices))
 
-        weighed = self.counts(documents).withColumn("weights", weigh("indices", "counts"))
-        return weighed.drop("counts")
+        return self.counts(documents).withColumn("weights", weigh("indices", "counts"))
 
     @cached_property
     def _fetched(self) -> pa.Table:
@@ -105,6 +121,11 @@ class TfidfModel:
         return vectorizer.setInputCol("words").setOutputCol("_vector")
 
 
+def corpus_counts(documents: DataFrame) -> DataFrame:
+    """``word``, ``n`` and ``df``. All documents also get the empty word, which thus counts them."""
+    return word_counts(documents.select(F.array_append("words", "").alias("words")))
+
+
 def tfidf_rows(indices: pa.Array, counts: pa.Array, idf: np.ndarray) -> SparseRows:
     """The TF-IDF matrix of a batch of :meth:`TfidfModel.counts`."""
     rows = SparseRows.from_lists(indices, counts)

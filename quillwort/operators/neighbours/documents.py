@@ -6,7 +6,7 @@ compared at six decimals, and in a tie the greater name is nearer.
 
 A vector's *head* is its few heaviest words. Most neighbours share a head word with the query, or
 are among the shortest vectors, which can be nearest without sharing anything. The exact search
-looks there first for a radius, and then in the :mod:`word_lists` for everything within it. A few
+takes its :mod:`first_radii` from there, and finds all within them in the :mod:`word_lists`. A few
 queries, of checked size, are simply broadcast instead, and the documents are not shuffled at all.
 """
 
@@ -15,16 +15,19 @@ import math
 import warnings
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillwort.operators.neighbours.sparse_kernel import NEAREST, SLACK, nearest_in_tile
-from quillwort.operators.neighbours.word_lists import by_first_shared_word
+from quillwort.operators.neighbours.first_radii import with_first_radii
+from quillwort.operators.neighbours.sparse_kernel import NEAREST, nearest_in_tile
+from quillwort.operators.neighbours.word_lists import nearest_within_radii
 from quillwort.operators.ranking import top_k_per_group
+from quillwort.plans.skew import lookup_join
 from quillwort.plans.tiles import apply_in_tiles
-from quillwort.plans.workspace import materialize, materialize_and_measure
+from quillwort.plans.workspace import materialize, materialize_and_measure, store
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,7 @@ log = logging.getLogger(__name__)
 ENTRIES_PER_LOAD = 128
 # Up to this load of queries, comparing a document with all of them costs less than routing it.
 MAX_BROADCAST_LOAD = 4000
-HEAD_WORDS = 3
+HEAD_WORDS = 2
 DOCUMENTS_PER_CELL = 256
 # The length of the approximate search's lists in each successive attempt.
 CHAMPIONS_PER_NEIGHBOUR = (6, 48, 384)
@@ -41,24 +44,41 @@ AUDIT_QUERIES = 256
 _VECTOR = ("id", "indices", "weights")
 
 
-def nearest_documents(
-    queries: DataFrame, documents: DataFrame, k: int, skip_self: bool = False
-) -> DataFrame:
-    """Exactly the ``k`` nearest documents to each query.
-
-    ``skip_self`` leaves out the document with the query's own id.
-    """
+def nearest_documents(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+    """Exactly the ``k`` nearest documents to each query."""
     _check(k)
-    queries, query_load = _prepared(queries.select(*_VECTOR))
-    if query_load <= MAX_BROADCAST_LOAD:
-        return _scan(queries, documents, k, skip_self)
+    queries, asked = _prepared(queries.select(*_VECTOR))
+    if asked["load"] <= MAX_BROADCAST_LOAD:
+        return _scan(queries, documents, k)
 
-    documents, load = _prepared(_without_surplus(documents, k + 1))
-    meet = partial(_meet, k=k, skip_self=skip_self, max_load=max(query_load, load))
-    near = materialize(_ranked(meet(*_by_head_word(queries, documents, load, k + 1)), k))
-    # A query with fewer than k so far has met all documents, as the k + 1 shortest.
-    others = meet(*by_first_shared_word(queries.join(_radii(near, k), "id"), documents))
-    return _ranked(near.drop("rank_no").unionByName(others), k)
+    documents, held = _prepared(_first_copies(documents, k))
+    both = queries.withColumn("is_query", F.lit(True)).unionByName(
+        documents.withColumn("is_query", F.lit(False)), allowMissingColumns=True
+    )
+    n_words = max(asked["n_words"], held["n_words"])
+    vectors = with_first_radii(both.withColumn("is_document", ~both.is_query), k, n_words)
+    load = asked["load"] + held["load"]
+    return _best(nearest_within_radii(materialize(vectors), k, load, are_peers=False), k)
+
+
+def nearest_peers(documents: DataFrame, k: int) -> DataFrame:
+    """Exactly the ``k`` nearest other documents to each; one comparison serves both of a pair."""
+    _check(k)
+    is_twin = F.col("copy_no") == k + 1
+    peers, held = _prepared(_first_copies(documents, k + 1), n_twins=F.count_if(is_twin))
+    roles = dict.fromkeys(["is_query", "is_document"], F.lit(True))
+    vectors = materialize(with_first_radii(peers.withColumns(roles), k + 1, held["n_words"]))
+    found = _best(nearest_within_radii(vectors, k, held["load"], are_peers=True), k)
+    if not held["n_twins"]:
+        return found
+
+    # The later copies of a vector have the same neighbours as the last that took part.
+    found, vector = materialize(found), F.struct("indices", "weights").alias("vector")
+    later = documents.join(peers.select("id"), "id", "left_anti").select("id", vector)
+    twins = store(peers.where(is_twin).select(F.col("id").alias("twin"), vector))
+    copies = store(lookup_join(later, twins, "vector").selectExpr("id AS query", "twin"))
+    shared = lookup_join(copies, found.withColumnRenamed("query", "twin"), "twin")
+    return found.unionByName(shared.drop("twin"))
 
 
 def nearly_nearest_documents(
@@ -71,22 +91,23 @@ def nearly_nearest_documents(
     try longer lists. That stops after a fixed number of attempts, if need be with a warning.
     """
     _check(k)
-    queries, query_load = _prepared(queries.select(*_VECTOR))
-    documents, load = _prepared(documents)
+    queries, asked = _prepared(queries.select(*_VECTOR))
+    documents, held = _prepared(documents)
     sample = queries.orderBy(F.xxhash64("id")).limit(AUDIT_QUERIES)
-    truth = materialize(_scan(sample, documents, k, False).withColumnRenamed("distance", "least"))
+    truth = materialize(_scan(sample, documents, k).withColumnRenamed("distance", "least"))
     is_close = F.expr(f"int(distance <= {ratio} * least)")
 
     found = None
     for per_neighbour in CHAMPIONS_PER_NEIGHBOUR:
-        probes, items = _by_champions(queries, documents, load, per_neighbour * k)
-        met = _meet(probes, items, k, False, max(query_load, load))
+        probes, items = _by_champions(queries, documents, held["load"], per_neighbour * k)
+        met = _meet(probes, items, k, max(asked["load"], held["load"]))
         found = materialize(_ranked(met.unionByName(found.drop("rank_no")) if found else met, k))
         (share,) = truth.join(found, ["query", "rank_no"]).agg(F.avg(is_close)).first()
         log.info("share of audited neighbours within %s of the true distance: %s", ratio, share)
         if share is None or share >= target:
             return found
-        queries = queries.join(_radii(found.where("distance > 0"), k), "id", "left_semi")
+        unsure = found.where(f"distance > 0 AND rank_no = {k}").selectExpr("query AS id")
+        queries = queries.join(unsure, "id", "left_semi")
     warnings.warn(f"only {share:.1%} of audited neighbours are within {ratio} of the true distance")
     return found
 
@@ -116,25 +137,6 @@ def vote_tallies(neighbours: DataFrame, label: str, within: Sequence[str] = ())
     return tallies.withColumn("chosen", place == 1).drop("nearest")
 
 
-def _by_head_word(
-    queries: DataFrame, documents: DataFrame, load: int, n_shortest: int
-) -> tuple[DataFrame, DataFrame]:
-    """Cells in which each query meets the shortest documents and all that share a head word."""
-    n_cells = math.ceil((load + 1) * HEAD_WORDS / DOCUMENTS_PER_CELL)
-    cells = F.expr(f"array_distinct(transform(head.word, word -> word % {n_cells}))")
-    shortest = documents.orderBy("norm", "id").limit(n_shortest).withColumn("cell", F.lit(-1))
-    return (
-        queries.withColumn("cell", F.explode(F.array_append(cells, -1))),
-        documents.withColumn("cell", F.explode(cells)).union(shortest),
-    )
-
-
-def _radii(found: DataFrame, k: int) -> DataFrame:
-    """The ``id`` of each query with ``k`` neighbours, and a ``radius`` that surely holds them."""
-    last = found.where(F.col("rank_no") == k)
-    return last.select(F.col("query").alias("id"), (F.col("distance") + SLACK).alias("radius"))
-
-
 def _by_champions(
     queries: DataFrame, documents: DataFrame, load: int, n_champions: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -160,19 +162,18 @@ def _by_champions(
     return queries.withColumn("cell", F.explode(cells)), documents.join(materialize(places), "id")
 
 
-def _meet(probes: DataFrame, items: DataFrame, k: int, skip_self: bool, max_load: int) -> DataFrame:
-    probes, items = (side.drop("head", "peak", "floor", "norm") for side in (probes, items))
-    kernel = partial(nearest_in_tile, k=k, skip_self=skip_self)
-    return apply_in_tiles(probes, items, kernel, NEAREST, max_load)
+def _meet(probes: DataFrame, items: DataFrame, k: int, max_load: int) -> DataFrame:
+    probes, items = (side.drop("head", "norm") for side in (probes, items))
+    return apply_in_tiles(probes, items, partial(nearest_in_tile, k=k), NEAREST, max_load)
 
 
-def _scan(few: DataFrame, documents: DataFrame, k: int, skip_self: bool) -> DataFrame:
+def _scan(few: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     """Broadcast a few queries and pass over the documents where they lie."""
     queries = documents.sparkSession.sparkContext.broadcast(few.select(*_VECTOR).toArrow())
 
     def nearest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from nearest_in_tile(queries.value, pa.table(batch), k, skip_self).to_batches()
+            yield from nearest_in_tile(queries.value, pa.table(batch), k).to_batches()
 
     found = documents.select("name", *_VECTOR).mapInArrow(nearest_in_batches, NEAREST)
     return _best(found, k)
@@ -188,27 +189,24 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(found, ["query"], ["distance", F.desc("name"), "id"], k)
 
 
-def _without_surplus(documents: DataFrame, n_copies: int) -> DataFrame:
+def _first_copies(documents: DataFrame, n_copies: int) -> DataFrame:
     """Of any number of equal vectors, only the first few in tie order can be a neighbour."""
-    equal = [F.xxhash64("indices", "weights"), "indices", "weights"]
-    return top_k_per_group(documents, equal, [F.desc("name"), "id"], n_copies).drop("rank_no")
+    equal, order = [F.xxhash64("indices", "weights"), "indices", "weights"], [F.desc("name"), "id"]
+    return top_k_per_group(documents.select("name", *_VECTOR), equal, order, n_copies, "copy_no")
 
 
-def _prepared(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint vectors with the figures that route them, and total their load."""
+def _prepared(vectors: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint vectors with the figures that route them, and measure ``load`` and ``n_words``."""
     entries = F.arrays_zip(F.col("weights").alias("weight"), F.col("indices").alias("word"))
-    heaviest = F.slice(F.sort_array(entries, asc=False), 1, HEAD_WORDS + 1)
-    head = f"slice(heaviest, 1, {HEAD_WORDS})"
-    described = vectors.withColumn("heaviest", heaviest).select(
-        *vectors.columns,
-        F.expr(f"{head} AS head"),
-        _norm(f"{head}.weight").alias("peak"),
-        F.expr(f"sqrt({HEAD_WORDS}) * coalesce(get(heaviest, {HEAD_WORDS}).weight, 0) AS floor"),
+    described = vectors.select(
+        "*",
+        F.slice(F.sort_array(entries, asc=False), 1, HEAD_WORDS).alias("head"),
         _norm("weights").alias("norm"),
         F.expr(f"greatest(size(indices) / {ENTRIES_PER_LOAD}, 1) AS load"),
     )
-    kept, totals = materialize_and_measure(described, load=F.ceil(F.sum("load")))
-    return kept, totals["load"] or 0
+    measures |= {"load": F.ceil(F.sum("load")), "n_words": F.max(F.array_max("indices")) + 1}
+    kept, totals = materialize_and_measure(described, **measures)
+    return kept, {name: total or 0 for name, total in totals.items()}
 
 
 def _norm(weights: str) -> Column:

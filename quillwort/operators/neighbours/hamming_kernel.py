@@ -37,6 +37,25 @@ def nearest_entries(
                 yield rows[block][row], columns[column], least[row]
 
 
+def distances(
+    samples: pa.ChunkedArray, sample: np.ndarray, entries: pa.ChunkedArray, entry: np.ndarray
+) -> np.ndarray:
+    """The distance within each pair of a ``sample`` row and an ``entry`` row."""
+    lengths, found = count_bases(samples)[sample], np.full(len(sample), INFINITE, np.int32)
+    widths = -(-lengths // 64) * (count_bases(entries)[entry] >= lengths)
+    for width in np.unique(widths[widths > 0]):
+        pairs = np.flatnonzero(widths == width)
+        rows, row = np.unique(sample[pairs], return_inverse=True)
+        columns, column = np.unique(entry[pairs], return_inverse=True)
+        own = _bit_planes(samples.take(rows), width)
+        other = _bit_planes(entries.take(columns), width)
+        found[pairs] = 0
+        for at in range(width):
+            (high, low, used), (entry_high, entry_low, _) = own[:, at, row], other[:, at, column]
+            found[pairs] += np.bitwise_count(((high ^ entry_high) | (low ^ entry_low)) & used)
+    return found
+
+
 def count_bases(bases: pa.ChunkedArray) -> np.ndarray:
     """The length of each sequence, 0 for null."""
     return pc.binary_length(bases).fill_null(0).to_numpy()

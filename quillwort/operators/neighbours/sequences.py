@@ -4,15 +4,14 @@ The distance counts differing positions over the sample's length. It is infinite
 sequence is shorter, or if either has anything but A, C, G and T in those positions.
 
 A panel of checked small size is broadcast, and samples are matched without a shuffle. A larger
-one stays distributed. Distinct samples are then looked up by exact segments, first long and then
-short ones, which finds every match within a growing radius (Norouzi, Punjani and Fleet, CVPR 2012).
+one stays distributed. Distinct samples are then looked up by :mod:`segment_probes`, which find every
+match within a growing radius: for 100 bases, first 7 mismatches, then 15 and then 31.
 The panel is scanned in tiles only for what that leaves open. No index can help there, as unrelated
 sequences are all about equally far apart; :mod:`sequence_hashing` does without that scan.
 """
 
-import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillwort.functions.text import matches
-from quillwort.operators.neighbours.hamming_kernel import INFINITE, count_bases, nearest_entries
+from quillwort.operators.neighbours.hamming_kernel import INFINITE, nearest_entries
+from quillwort.operators.neighbours.segment_probes import Lookup
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.batches import concat_tables, to_lists
 from quillwort.plans.skew import lookup_join
@@ -31,9 +31,7 @@ from quillwort.plans.workspace import materialize, materialize_and_measure, stor
 UNDECIDED = "Not Sure"
 
 MAX_BROADCAST_BASES = 2_000_000
-# The segment length of each successive lookup.
-SEGMENT_BASES = (12, 6)
-SEGMENTS_PER_CELL = 512
+LOOKUPS = (Lookup(12, mismatches=0), Lookup(12, mismatches=1), Lookup(6, mismatches=1))
 # A longer sequence counts for more than one row of a tile.
 BASES_PER_LOAD = 1024
 
@@ -57,12 +55,13 @@ class Panel:
         self._entries, totals = materialize_and_measure(
             entries.count().withColumn("id", F.monotonically_increasing_id()),
             bases=F.sum(F.length("bases")),
+            entries=F.count("*"),
             **{f"size_{no}": size for no, size in enumerate(sizes)},
         )
-        self._n_bases = totals["bases"] or 0
+        self._n_entries = totals["entries"]
         self._class_sizes = [totals[f"size_{no}"] or 0 for no in range(len(classes))]
         self._broadcast = None
-        if self._n_bases <= MAX_BROADCAST_BASES:
+        if (totals["bases"] or 0) <= MAX_BROADCAST_BASES:
             context = references.sparkSession.sparkContext
             self._broadcast = context.broadcast(self._entries.toArrow())
 
@@ -100,9 +99,9 @@ class Panel:
             "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no"
         )
         found = []
-        for segment_bases in SEGMENT_BASES:
+        for lookup in LOOKUPS:
             waiting = unsettled.drop("class_no").distinct() if found else valid
-            close = self._close_matches(waiting, segment_bases)
+            close = self._close_matches(waiting, lookup)
             found.append(materialize(close.join(unsettled, ["id", "class_no"], "left_semi")))
             unsettled = materialize(unsettled.join(found[-1], settled_by, "left_anti"))
         return reduce(DataFrame.union, found), unsettled
@@ -120,18 +119,11 @@ class Panel:
 
         return samples.withColumn("_tallies", tallies_of(F.when(is_valid(), F.col("bases"))))
 
-    def _close_matches(self, samples: DataFrame, segment_bases: int) -> DataFrame:
-        """All nearest entries of the samples that have fewer mismatches than segments.
-
-        Such a match leaves some segment intact, so it lies in one of the sample's own cells.
-        """
-        n_cells = max(1, math.ceil(self._n_bases / segment_bases / SEGMENTS_PER_CELL))
-        segments = F.regexp_extract_all("bases", F.lit(f".{{{segment_bases}}}"), 0)
-        cells = F.transform(segments, lambda bases, at: F.pmod(F.xxhash64(at, bases), n_cells))
-        cell = F.explode(F.array_distinct(cells))
-        probes, items = (in_cells(rows, cell) for rows in (samples, self._entries))
-        kernel = partial(_close_hits, segment_bases)
-        hits = apply_in_tiles(probes, items, kernel, f"id binary, {_TALLY}, entry bigint")
+    def _close_matches(self, samples: DataFrame, lookup: Lookup) -> DataFrame:
+        """Among others, all nearest entries of each class that is within the lookup's radius."""
+        sides = lookup.sides(samples, self._entries, self._n_entries)
+        probes, items = (in_cells(side, F.col("cell")) for side in sides)
+        hits = apply_in_tiles(probes, items, lookup.close_hits, f"id binary, {_TALLY}, entry long")
         return hits.distinct().drop("entry")
 
     def _standings(self) -> Column:
@@ -200,16 +192,3 @@ def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:
             tallies = {"distance": distance[first], "n": np.add.reduceat(copies[entry], first)}
             found.append({"id": ids[sample], "class_no": np.full(len(sample), class_no), **tallies})
     return concat_tables(found)
-
-
-def _close_hits(segment_bases: int, samples: pa.Table, entries: pa.Table) -> pa.Table:
-    found, n_segments = [], count_bases(samples["bases"]) // segment_bases
-    entries = entries.rename_columns({"id": "entry", "count": "n"})
-    for class_no in np.unique(entries["class_no"]):
-        members = entries.filter(pc.field("class_no") == class_no)
-        for sample, entry, distance in nearest_entries(samples["bases"], members["bases"]):
-            close = distance < n_segments[sample]
-            hits = {name: members[name].take(entry[close]) for name in ("class_no", "n", "entry")}
-            hits |= {"id": samples["id"].take(sample[close]), "distance": distance[close]}
-            found.append(hits)
-    return concat_tables(found)

@@ -4,13 +4,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from quillwort.plans.batches import (
     SparseRows,
     concat_ranges,
     concat_tables,
-    list_lengths,
     rank_in_runs,
     true_cells,
 )
@@ -27,18 +25,11 @@ NEAREST = "query bigint, id bigint, name string, distance double"
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def nearest_in_tile(queries: pa.Table, documents: pa.Table, k: int, skip_self: bool) -> pa.Table:
-    """Each query's ``k`` nearest documents; if it has a ``radius``, by the ``listed`` entries."""
+def nearest_in_tile(queries: pa.Table, documents: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` nearest documents, from all pairs."""
     documents = documents.sort_by([("name", "descending"), ("id", "ascending")])
     query_ids, ids, found = queries["id"].to_numpy(), documents["id"].to_numpy(), []
-    if "radius" in queries.column_names:
-        pairs = _pairs_within_radius(queries, documents)
-    else:
-        pairs = _closest_pairs(queries, documents, min(k + skip_self, len(ids)))
-    for row, column, squares in pairs:
-        if skip_self:
-            is_other = query_ids[row] != ids[column]
-            row, column, squares = row[is_other], column[is_other], squares[is_other]
+    for row, column, squares in _closest_pairs(queries, documents, min(k, len(ids))):
         distance = np.sqrt(squares.clip(0)).round(DECIMALS)
         best = np.lexsort((distance, row))[rank_in_runs(row) < k]
         found.append(
@@ -52,62 +43,24 @@ def nearest_in_tile(queries: pa.Table, documents: pa.Table, k: int, skip_self: b
     return concat_tables(found)
 
 
+def kth_distances(queries: pa.Table, documents: pa.Table, k: int) -> np.ndarray:
+    """Each query's distance from its ``k``-th nearest document, infinite if there are fewer."""
+    if documents.num_rows < k:
+        return np.full(queries.num_rows, np.inf)
+    return np.concatenate([_kth(block, k) for _, block in _squared_distances(queries, documents)])
+
+
+def _kth(squares: np.ndarray, k: int) -> np.ndarray:
+    return np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1].clip(0))
+
+
 def _closest_pairs(queries: pa.Table, documents: pa.Table, depth: int) -> Iterator[Pairs]:
     """Query row, document row and squared distance of each query's closest, ties included."""
     for block, squares in _squared_distances(queries, documents):
-        reach = np.sqrt(np.partition(squares, depth - 1, axis=1)[:, depth - 1].clip(0))
-        row, column = true_cells(squares <= (reach[:, None] + SLACK) ** 2)
+        row, column = true_cells(squares <= (_kth(squares, depth)[:, None] + SLACK) ** 2)
         yield block.start + row, column, squares[row, column]
 
 
-def _pairs_within_radius(*sides: pa.Table) -> Iterator[Pairs]:
-    """Read each listed word of a query as far as its radius allows, and compare only those."""
-    left, right = (SparseRows.from_lists(side["indices"], side["weights"]) for side in sides)
-    left_squares, right_squares = (side.row_sums(side.value**2) for side in (left, right))
-    (query, probed, query_rest), (document, keys, rest) = map(
-        _listed, sides, (left_squares, right_squares)
-    )
-    order, limit = np.argsort(keys), sides[0]["radius"].to_numpy() ** 2
-    document, keys, rest = document[order], keys[order], rest[order]
-    starts, spare = np.searchsorted(keys, probed.real), limit[query] - probed.imag
-    sizes = np.searchsorted(keys, probed.real + 1j * spare, "right") - starts
-
-    n_words = max(left.column.max(initial=0), right.column.max(initial=0)) + 1
-    step = max(1, BLOCK_PAIRS // max(n_words, len(right.value) // 8))
-    for start in range(0, left.n_rows, step):
-        own = np.arange(*np.searchsorted(query, [start, start + step]))
-        probe, met = np.repeat(own, sizes[own]), concat_ranges(starts[own], sizes[own])
-        # From the shared word on, the two differ by at least the difference of their lengths.
-        hopeful = keys.imag[met] + (query_rest[probe] - rest[met]) ** 2 <= spare[probe] + SLACK
-        pairs = np.sort(query[probe[hopeful]] * right.n_rows + document[met[hopeful]])
-        row, column = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], right.n_rows)
-        entries = slice(*np.searchsorted(left.row, [start, start + step]))
-        dense = np.zeros((step, n_words))
-        dense[left.row[entries] - start, left.column[entries]] = left.value[entries]
-        dots = _dots(dense, row - start, right, column)
-        squares = left_squares[row] + right_squares[column] - 2 * dots
-        within = squares <= limit[row]
-        yield row[within], column[within], squares[within]
-
-
-def _listed(side: pa.Table, squares: np.ndarray) -> Pairs:
-    """Each listed entry's row, its key, and its vector's length from that word on.
-
-    Complex numbers sort by their real part first, so ``word + before * 1j`` is one sortable key.
-    """
-    row = np.repeat(np.arange(side.num_rows), list_lengths(side["listed"]))
-    word, before = (field.to_numpy() for field in pc.list_flatten(side["listed"]).flatten())
-    return row, word + 1j * before, np.sqrt((squares[row] - before).clip(0))
-
-
-def _dots(dense: np.ndarray, row: np.ndarray, sparse: SparseRows, other: np.ndarray) -> np.ndarray:
-    """The inner product of each pair of a dense row and a sparse one."""
-    firsts = np.searchsorted(sparse.row, np.arange(sparse.n_rows + 1))
-    sizes = np.diff(firsts)[other]
-    pair, at = np.repeat(np.arange(len(row)), sizes), concat_ranges(firsts[other], sizes)
-    return np.bincount(pair, dense[row[pair], sparse.column[at]] * sparse.value[at], len(row))
-
-
 def _squared_distances(*sides: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
     """Blocks of left rows against all right rows: common words by BLAS, rare ones by postings."""
     left, right = (SparseRows.from_lists(side["indices"], side["weights"]) for side in sides)

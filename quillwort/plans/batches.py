@@ -40,6 +40,11 @@ def concat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def cuts_by_size(sizes: np.ndarray, limit: int) -> np.ndarray:
+    """Where to cut so that each part's sizes, but for its first, add up to less than the limit."""
+    return np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+
+
 def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``np.nonzero`` of a matrix, but several times faster where few cells are true."""
     return np.divmod(np.flatnonzero(mask), mask.shape[1])

@@ -16,13 +16,17 @@ TINY_LIMITS = {
     "quillwort.operators.neighbours.documents.DOCUMENTS_PER_CELL": 2,
     "quillwort.operators.neighbours.documents.ENTRIES_PER_LOAD": 12,
     "quillwort.operators.neighbours.documents.MAX_BROADCAST_LOAD": 0,
+    "quillwort.operators.neighbours.first_radii.BLOCK_DOCUMENTS": 6,
     "quillwort.operators.neighbours.hamming_kernel.BLOCK_PAIRS": 50,
+    "quillwort.operators.neighbours.list_walk.DENSE_WEIGHTS": 1000,
+    "quillwort.operators.neighbours.list_walk.FIRST_STRETCH": 4,
+    "quillwort.operators.neighbours.list_walk.STEP_WORDS": 3000,
     "quillwort.operators.neighbours.outliers.SPARE_CANDIDATES": 2,
     "quillwort.operators.neighbours.pivot_tree.FAN_OUT": 5,
     "quillwort.operators.neighbours.pivot_tree.POINTS_PER_CELL": 16,
+    "quillwort.operators.neighbours.segment_probes.ENTRIES_PER_CELL": 20,
     "quillwort.operators.neighbours.sequence_hashing.KEYS_PER_CELL": 2,
     "quillwort.operators.neighbours.sequences.MAX_BROADCAST_BASES": -1,
-    "quillwort.operators.neighbours.sequences.SEGMENTS_PER_CELL": 2,
     "quillwort.operators.neighbours.sparse_kernel.BLOCK_PAIRS": 100,
     "quillwort.operators.pagerank.EDGES_PER_SHARD": 4,
     "quillwort.operators.pagerank.MIN_TASK_EDGES": 1,

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from quillwort.jobs import abstracts, abstracts_sql, points, points_sql, sequences, sequences_sql
-from quillwort.operators.neighbours import documents, outliers, pivot_tree, sparse_kernel
+from quillwort.operators.neighbours import documents, first_radii, list_walk, outliers, pivot_tree
 from quillwort.operators.neighbours.dense_kernel import nearest_distances
 from quillwort.plans.sizing import local_rows
 from tests.support import (
@@ -31,12 +32,34 @@ def sparse_table(spark, matrix):
     return local_rows(spark, schema, rows)
 
 
-def brute_force_neighbours(queries, corpus, k):
-    return [
-        (query, at, f"d{at:03d}", row[at], rank)
-        for query, row in enumerate(all_distances(queries, corpus))
-        for rank, at in enumerate(sorted(range(len(row)), key=lambda at: (row[at], -at))[:k], 1)
-    ]
+def brute_force_neighbours(queries, corpus, k, are_peers=False):
+    found = []
+    for query, row in enumerate(all_distances(queries, corpus)):
+        others = (at for at in range(len(row)) if not (are_peers and at == query))
+        nearest = sorted(others, key=lambda at: (row[at], -at))[:k]
+        found += [(query, at, f"d{at:03d}", row[at], rank) for rank, at in enumerate(nearest, 1)]
+    return found
+
+
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Counts the pairs behind the first radii, and lists those of the walk by squared norms."""
+
+    def guessing(queries, near, k):
+        guessed.add(queries.num_rows * near.num_rows)
+        return kth_distances(queries, near, k)
+
+    class WatchedWalk(list_walk._Walk):
+        def _distances(self, dense, row, other, at):
+            walked.add(np.sort([self._squares[row], self._squares[other]], axis=0).T.tolist())
+            return super()._distances(dense, row, other, at)
+
+    kth_distances = first_radii.kth_distances
+    guessed = spark.sparkContext.accumulator(0)
+    walked = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    monkeypatch.setattr(first_radii, "kth_distances", guessing)
+    monkeypatch.setattr(list_walk, "_Walk", WatchedWalk)
+    return guessed, walked
 
 
 def point_table(spark, matrix):
@@ -52,19 +75,42 @@ def test_document_search_equals_brute_force(spark, burstiness, n_documents, any_
     assert_same_rows(found, brute_force_neighbours(queries, corpus, 4))
 
 
-def test_a_larger_corpus_compares_a_smaller_share_of_its_pairs(spark, monkeypatch):
-    def counting(dense, row, *others):
-        compared.add(len(row))
-        return dots(dense, row, *others)
+@pytest.mark.parametrize(("burstiness", "n_documents"), [(1, 90), (8, 150), (8, 3), (8, 1)])
+def test_peer_search_equals_brute_force(spark, burstiness, n_documents, any_size):
+    corpus = sparse_matrix(2, n_documents, burstiness).round(2)
+    corpus[::3], corpus[5::20] = corpus[0], 0
+    found = documents.nearest_peers(sparse_table(spark, corpus), k=4)
+    assert_same_rows(found, brute_force_neighbours(corpus, corpus, 4, are_peers=True))
+
+
+def test_the_walk_compares_no_pair_twice(spark, comparisons, any_size):
+    corpus = np.unique(sparse_matrix(3, 150, 3), axis=0)
+    assert documents.nearest_peers(sparse_table(spark, corpus), k=4).count() == 4 * len(corpus)
+    pairs = comparisons[1].value
+    assert len(np.unique(pairs, axis=0)) == len(pairs) >= 2 * len(corpus)
 
-    dots, shares = sparse_kernel._dots, []
-    monkeypatch.setattr(sparse_kernel, "_dots", counting)
+
+def test_a_radius_tightens_along_the_list(spark, comparisons, monkeypatch):
+    monkeypatch.setattr(first_radii, "kth_distances", lambda *_: np.inf)
     monkeypatch.setattr(documents, "MAX_BROADCAST_LOAD", 0)
+    # All share the light word 0, and each has a heavier one of its own than the one before.
+    corpus = np.column_stack([np.full(400, 0.1), np.diag(np.arange(1, 401) / 100)])
+    queries = np.eye(1, 401)
+    tables = sparse_table(spark, queries), sparse_table(spark, corpus)
+    found = documents.nearest_documents(*tables, k=4)
+    assert_same_rows(found, brute_force_neighbours(queries, corpus, 4))
+    assert len(comparisons[1].value) == list_walk.FIRST_STRETCH
+
+
+def test_a_larger_corpus_compares_a_smaller_share_of_its_pairs(spark, comparisons):
+    (guessed, walked), shares = comparisons, []
     for scale in ("sf0.01", "sf0.1"):
-        compared = spark.sparkContext.accumulator(0)
+        guessed.value, walked.value = 0, []
         outcomes = tuples(abstracts.abstract_knn_leave_one_out(spark, data_folder(scale)))
-        shares.append(compared.value / sum(n_docs for *_, n_docs in outcomes) ** 2)
-    assert 0 < shares[1] < min(0.2, shares[0] / 2)
+        n_documents = sum(n_docs for *_, n_docs in outcomes)
+        assert guessed.value <= n_documents * (first_radii.BLOCK_DOCUMENTS + 11)
+        shares.append((guessed.value + len(walked.value)) / n_documents**2)
+    assert 0 < shares[1] < min(0.06, shares[0] / 2)
 
 
 @pytest.mark.filterwarnings("error:only")

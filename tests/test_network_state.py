@@ -150,8 +150,9 @@ def test_training_further_starts_from_the_table_and_leaves_it_alone(spark, journ
     def table(name):
         return tuples(spark.read.parquet(f"{tmp_path}/{name}"))
 
-    further, small = journal_networks.journal_networks_train_further, {"batch_size": 1, "steps": 1}
-    unmoved = tuples(further(spark, journals, output=tmp_path, first=small | {"hidden": 3}, steps=0))
+    further = journal_networks.journal_networks_train_further
+    small = {"hidden": 3, "batch_size": 1, "steps": 1}
+    unmoved = tuples(further(spark, journals, output=tmp_path, first=small, steps=0))
     assert [row[:3] for row in unmoved] == [
         (body, *folder) for body in sorted(DEFAULTS) for folder in (("test", 1), ("train", 5))
     ]

@@ -9,7 +9,6 @@ import pytest
 
 from quillwort.jobs import sequences
 from quillwort.operators.neighbours import sequence_hashing
-from quillwort.operators.neighbours import sequences as exact_search
 from tests.support import data_folder, source_of, tuples
 
 INFINITE = float("inf")
@@ -71,24 +70,6 @@ def test_samples_at_the_radius_are_found_among_few_pairs(spark, monkeypatch):
     assert routed[0].join(routed[1], "cell").count() < 0.1 * len(samples) * len(panel)
 
 
-def test_the_exact_search_scans_only_for_distinct_unrelated_samples(spark, monkeypatch):
-    random, pairs, in_tiles = Random(6), [], exact_search.apply_in_tiles
-
-    def counting(probes, items, *rest):
-        pairs.append(probes.select("cell").join(items.select("cell"), "cell").count())
-        return in_tiles(probes, items, *rest)
-
-    monkeypatch.setattr(exact_search, "MAX_BROADCAST_BASES", -1)
-    monkeypatch.setattr(exact_search, "SEGMENTS_PER_CELL", 1)
-    monkeypatch.setattr(exact_search, "apply_in_tiles", counting)
-    unrelated, *panel = ["".join(random.choices("ACGT", k=72)) for _ in range(1001)]
-    samples = [bases[:9][::-1] + bases[9:] for bases in panel[::5]] + [unrelated] * 50
-    source = files(spark, samples=samples, bacteria=panel[::2], clean=panel[1::2])
-    counts = dict(tuples(sequences.sequence_verdict_counts(spark, source)))
-    assert min(counts["Bacteria"], counts["Clean"]) >= 100
-    assert pairs[-1] == len(panel) and sum(pairs) < 0.03 * len(samples) * len(panel)
-
-
 @pytest.mark.parametrize("span", [1, 2, 3, 5, 10, 33, 97])
 def test_keys_lie_within_their_span(span):
     keys = sequence_hashing.key_positions(span, 10**6, 0.2, 0.005)
