@@ -143,6 +143,26 @@ FROM (
 WHERE name IS NOT NULL GROUP BY ALL
 """
 
+# The known name, if any, that each given name of a column ends up as.
+_MENDED = """
+SELECT given, coalesce(min(name) FILTER (name = given), min(name) FILTER (name = rtrim(given, ' ')),
+    if(count(*) FILTER (name NOT LIKE '% ') = 1, min(name) FILTER (name NOT LIKE '% '), NULL)) name
+FROM (SELECT DISTINCT {column} AS given FROM sightings)
+    JOIN (SELECT DISTINCT {column} AS name FROM {table})
+    ON translate(rtrim(given, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        = translate(rtrim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+GROUP BY given
+"""
+
+SIGHTINGS_CHAINED_CORRECTIONS = f"""
+SELECT sight_id, f.name AS comname, p.name AS person, l.name AS loc_name, sighted
+FROM sightings s
+    JOIN ({_MENDED.format(column="comname", table="flowers")}) f ON f.given = s.comname
+    JOIN ({_MENDED.format(column="person", table="people")}) p ON p.given = s.person
+    JOIN ({_MENDED.format(column="loc_name", table="features")}) l ON l.given = s.loc_name
+WHERE f.name IS NOT NULL AND p.name IS NOT NULL AND l.name IS NOT NULL
+"""
+
 MAP_LATITUDE_SPAN_TOTALS = """
 WITH spans AS (
     SELECT map_name, min(latitude) AS lat_low, max(latitude) AS lat_high

@@ -1,12 +1,15 @@
 """UPDATE and DELETE as functions from the old rows of a table to its new rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillwort.plans.skew import lookup_join, with_true_size
 
+Edit = Callable[[DataFrame], DataFrame]
+
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set columns where ``condition`` is true. All expressions see the old values."""
@@ -33,3 +36,20 @@ def delete_matching(rows: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
     """Remove every copy of the rows whose key is in ``doomed``, and keep all other copies."""
     keys = with_true_size(doomed.select(key).distinct())
     return lookup_join(rows, keys, key, "left_anti").select(*rows.columns)
+
+
+def described_edit(description: Mapping[str, Any]) -> Edit:
+    """The edit for plain data, such as JSON, in one of three forms with SQL expressions.
+
+    ``{"set": {column: value}, "where": condition}``, ``{"set_from": table name, "key": column}``
+    and ``{"delete": condition}`` stand for the first three functions of this module.
+    """
+    match description:
+        case {"set": values, "where": condition}:
+            new = {name: F.expr(value) for name, value in values.items()}
+            return lambda rows: update_where(rows, F.expr(condition), new)
+        case {"set_from": table, "key": key}:
+            return lambda rows: update_from(rows, rows.sparkSession.table(table), key)
+        case {"delete": condition}:
+            return lambda rows: delete_where(rows, F.expr(condition))
+    raise ValueError(f"{description} describes no edit")

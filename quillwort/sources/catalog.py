@@ -1,10 +1,12 @@
 """Typed Parquet tables in the session catalog that can be loaded, updated and deleted from."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quillwort.plans.workspace import unique_name
+from quillwort.sources.filesystem import CommitLog
 
 
 @dataclass(frozen=True)
@@ -12,12 +14,14 @@ class StoredTable:
     """An external table whose versions lie side by side in ``folder``.
 
     Parquet files cannot be changed in place. A change is written as a new version and the catalog
-    is then pointed at it, so a failed change and a running reader both keep the old one.
+    is then pointed at it, so a failed change and a running reader both keep the old one. The folder
+    records its current version as well, for sessions whose catalog does not last.
     """
 
     spark: SparkSession
     name: str
     folder: str
+    columns: str
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -37,6 +41,13 @@ class StoredTable:
         """Make the Parquet files that have been written to a folder the table's whole content."""
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(version)}")
         self.spark.catalog.refreshTable(self.name)
+        self.record(version)
+
+    def record(self, version: str) -> None:
+        """Note in the table's folder which version the catalog points at."""
+        log = CommitLog(self.spark, self.folder)
+        number = (log.latest() or {"number": 0})["number"] + 1
+        log.commit(number, {"number": number, "location": version, "columns": self.columns})
 
 
 class Database:
@@ -48,15 +59,34 @@ class Database:
 
     def create_table(self, name: str, columns: str) -> StoredTable:
         """Drop any external table of that name, leaving its files, and create an empty one."""
-        table = StoredTable(self.spark, f"{self.name}.{_checked(name)}", f"{self.folder}/{name}")
+        table = self._table(name, columns)
         if self.spark.catalog.tableExists(table.name):
             if self.spark.catalog.getTable(table.name).tableType != "EXTERNAL":
                 raise ValueError(f"{table.name} is not external: dropping it would delete its data")
             self.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
-        location = _quoted(f"{table.folder}/{unique_name('version')}")
-        self.spark.sql(f"CREATE TABLE {table.name} ({columns}) USING parquet LOCATION {location}")
+        location = f"{table.folder}/{unique_name('version')}"
+        self._register(table, location)
+        table.record(location)
         return table
 
+    def open_table(self, name: str) -> StoredTable:
+        """A plain Parquet table of the catalog, or else one that this folder records, as it is.
+
+        A table made by this class keeps its folder; any other gets its next versions in this one.
+        """
+        if not self.spark.catalog.tableExists(f"{self.name}.{_checked(name)}"):
+            record = CommitLog(self.spark, f"{self.folder}/{name}").latest()
+            if not record:
+                raise LookupError(f"neither {self.name} nor {self.folder} has a table {name}")
+            self._register(self._table(name, record["columns"]), record["location"])
+        table = self._table(name, self.spark.table(f"{self.name}.{name}").schema.toDDL())
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table.name} AS JSON").first()[0])
+        is_divided = "partition_columns" in details or "num_buckets" in details
+        if details.get("provider", "").lower() != "parquet" or is_divided:
+            raise ValueError(f"{table.name} is not a plain Parquet table")
+        home, _, version = details["location"].rpartition("/")
+        return replace(table, folder=home) if version.startswith("version-") else table
+
     def load_table(self, name: str, rows: DataFrame) -> StoredTable:
         """Create a table with the columns and types of ``rows`` and fill it with them."""
         table = self.create_table(name, ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes))
@@ -68,6 +98,14 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def _table(self, name: str, columns: str) -> StoredTable:
+        full_name = f"{self.name}.{_checked(name)}"
+        return StoredTable(self.spark, full_name, f"{self.folder}/{name}", columns)
+
+    def _register(self, table: StoredTable, location: str) -> None:
+        storage = f"USING parquet LOCATION {_quoted(location)}"
+        self.spark.sql(f"CREATE TABLE {table.name} ({table.columns}) {storage}")
+
 
 def _checked(name: str) -> str:
     if not (name.isascii() and name.isidentifier()):
