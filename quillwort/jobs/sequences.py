@@ -12,8 +12,9 @@ from quillwort.plans.workspace import materialize_and_measure, output_folder
 from quillwort.sources.filesystem import Folder
 from quillwort.sources.formats import parse_sequences
 from quillwort.sources.lines import label_by_file
-from quillwort.sources.tables import Source, read_table, stream_table
+from quillwort.sources.tables import Source, is_raw_text, read_table, stream_table
 from quillwort.streaming.sinks import append_batches
+from quillwort.streaming.text_files import append_text_files
 
 log = logging.getLogger(__name__)
 
@@ -72,18 +73,16 @@ def sequence_stream_verdicts(
 
     Running again with the same ``output`` takes in only the files that are new.
     """
-    panel = _panel(spark, source)
+    panel, output = _panel(spark, source), output_folder(spark, output, "verdicts")
 
-    def classify(samples: DataFrame) -> DataFrame:
-        verdicts = panel.classify(spread(samples, "id"))
+    def classify(lines: DataFrame) -> DataFrame:
+        verdicts = panel.classify(spread(_samples(lines), "id"))
         return verdicts.selectExpr("id AS line_id", "seq_id", "verdict")
 
-    return append_batches(
-        _samples(stream_table(spark, source, "sequence_lines", line_ids=True)),
-        classify,
-        "line_id bigint, seq_id string, verdict string",
-        output_folder(spark, output, "verdicts"),
-    )
+    table, schema = "sequence_lines", "line_id bigint, seq_id string, verdict string"
+    if is_raw_text(spark, source, table):
+        return append_text_files(spark, source, table, classify, schema, output)
+    return append_batches(stream_table(spark, source, table), classify, schema, output)
 
 
 def _verdicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -26,8 +26,9 @@ from quillwort.plans.sizing import local_rows
 from quillwort.plans.workspace import materialize, output_folder, store
 from quillwort.sources.filesystem import CommitLog, Folder
 from quillwort.sources.reports import write_report
-from quillwort.sources.tables import Source, read_table, stream_table
+from quillwort.sources.tables import SCHEMAS, Source, is_raw_text, read_table, stream_table
 from quillwort.streaming.sinks import append_stream
+from quillwort.streaming.text_files import append_text_files
 
 # The margin itself, not a probability, must exceed this for a positive prediction.
 THRESHOLD = 6
@@ -228,8 +229,14 @@ def study_stream_scoring(
     if not model.latest():
         _train_and_save(spark, source, output, descent)
     classifier = TextClassifier(model.latest_table())
-    arriving = _labelled(stream_table(spark, source, "corpus_lines", line_ids=True), "test")
-    return append_stream(classifier.score(arriving.drop("text"), threshold), output)
+
+    def score(lines: DataFrame) -> DataFrame:
+        return classifier.score(_labelled(lines, "test").drop("text"), threshold)
+
+    if is_raw_text(spark, source, "corpus_lines"):
+        schema = score(local_rows(spark, SCHEMAS["corpus_lines"], [])).schema.toDDL()
+        return append_text_files(spark, source, "corpus_lines", score, schema, output)
+    return append_stream(score(stream_table(spark, source, "corpus_lines")), output)
 
 
 def _studies(spark: SparkSession, source: Source, corpus: str) -> DataFrame:

@@ -15,46 +15,74 @@ FIELD_PATTERNS = {
     "bigint": r" *-?\d{1,18} *",
     "decimal(18,2)": r" *-?\d{1,12}(?:[.]\d{1,2})? *",
 }
+# A file's ids start at a hash of its path, of this many bits. Spare ranges lie above all those.
+HASHED_ID_BITS = 62
+FIRST_SPARE_ID = 3 << 61
+
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def read_lines(
-    spark: SparkSession, paths: str | Sequence[str], files: Column | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    files: Column | None = None,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """One row ``(line_id, folder, file_name, line)`` per line of the files or folders.
 
     ``files`` is a condition on ``folder`` and ``file_name``; files that fail it are never opened.
-    ``line_id`` is the line's number in its file plus a 62-bit hash of the file's path, so it does
-    not depend on how the file is split. It takes a pass to count the lines of each split, which
-    Spark leaves out if the ids are not used.
+    ``line_id`` is unique and rises within a file, however that is split. It counts from the file's
+    ``first_id`` in ``ranges``, by default those of :func:`with_id_ranges`. That takes a pass to
+    count the lines of each split, which Spark leaves out if the ids are not used.
     """
-    split = ["file_path", "file_block_start"]
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    lines = lines.select(*(f"_metadata.{name}" for name in split), *line_columns())
-    lines = lines if files is None else lines.where(files)
+    lines = _scan(spark, paths).where(F.lit(True) if files is None else files)
     lines = lines.withColumn("row", F.monotonically_increasing_id())
 
-    # One row per split, which bounds the window and the broadcast by the scan's own list of them.
-    sizes = lines.groupBy(*split).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    # One row per split, which bounds the windows and the broadcast by the scan's own list of them.
+    splits = lines.groupBy(_SPLIT).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    by_file = splits.groupBy("file_path").agg(
+        F.sum("n").alias("n_lines"),
+        F.collect_list(F.struct("file_block_start", "first", "n")).alias("splits"),
+    )
+    if ranges is None:
+        by_file = with_id_ranges(by_file.withColumn("first_id", F.lit(None).cast("long")))
+    else:
+        by_file = by_file.join(ranges.select("file_path", "first_id"), "file_path")
     so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    offsets = sizes.withColumn("offset", so_far - F.col("n") - F.col("first"))
+    offsets = by_file.select("file_path", "first_id", F.inline("splits"))
+    offsets = offsets.withColumn("offset", so_far + F.expr("first_id - n - first"))
     # Grouping again tells the optimizer that the splits are distinct, so it can drop the join.
-    offsets = offsets.groupBy(*split).agg(F.min("offset").alias("offset"))
-    placed = lines.join(F.broadcast(offsets), split, "left")
-    return placed.select(_line_id(F.col("row") + F.col("offset")), "folder", "file_name", "line")
+    offsets = offsets.groupBy(_SPLIT).agg(F.min("offset").alias("offset"))
+    placed = lines.join(F.broadcast(offsets), _SPLIT, "left")
+    return placed.selectExpr("row + offset AS line_id", "folder", "file_name", "line")
 
 
-def lines_of_whole_files(files: DataFrame) -> DataFrame:
-    """As :func:`read_lines`, with the same ids, from a text scan or stream of one row per file."""
-    whole = files.select("_metadata.file_path", *line_columns()).where("line != ''")
-    lines = F.split(F.regexp_replace("line", r"\A\uFEFF|(?:\r\n?|\n)\z", ""), r"\r\n?|\n")
-    numbered = whole.select(
-        "file_path", "folder", "file_name", F.posexplode(lines).alias("at", "line")
-    )
-    return numbered.select(_line_id(F.col("at")), "folder", "file_name", "line")
+def count_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The ``file_path`` and ``n_lines`` of each file that has any."""
+    return _scan(spark, paths).groupBy("file_path").agg(F.count("*").alias("n_lines"))
 
 
-def _line_id(line_no: Column) -> Column:
-    return (F.shiftrightunsigned(F.xxhash64("file_path"), 2) + line_no).alias("line_id")
+def with_id_ranges(files: DataFrame) -> DataFrame:
+    """Fill in the null ``first_id`` of files ``(file_path, n_lines)``, so that no ranges overlap.
+
+    A file starts at the hash of its path, and so keeps its ids whichever others are read with it.
+    Only if that range would touch another does it get the next spare one instead.
+    """
+    hashed = F.shiftrightunsigned(F.xxhash64("file_path"), 64 - HASHED_ID_BITS)
+    wish, size = F.coalesce("first_id", hashed), F.col("n_lines")
+    end, in_order = wish + size, Window.orderBy(wish, "file_path")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    touches = (F.max(end).over(earlier) > wish) | (F.lead(wish).over(in_order) < end)
+    flagged = files.withColumn("_moved", F.when(F.isnull("first_id") & touches, size))
+    spare = F.greatest(F.max(end).over(everything), F.lit(FIRST_SPARE_ID))
+    moved_to = spare + F.sum("_moved").over(in_order) - F.col("_moved")
+    return flagged.withColumn("first_id", F.coalesce(moved_to, wish)).drop("_moved")
+
+
+def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    return lines.select(*(f"_metadata.{name}" for name in _SPLIT), *line_columns())
 
 
 def line_columns() -> list[Column]:

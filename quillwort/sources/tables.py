@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillwort.sources.filesystem import Folder
-from quillwort.sources.lines import line_columns, lines_of_whole_files, read_lines
+from quillwort.sources.lines import line_columns, read_lines
 
 Source = str | Mapping[str, DataFrame]
 
@@ -46,44 +46,43 @@ def read_table(
     """
     if isinstance(source, Mapping):
         return source[name].where(_having(only))
-    if _is_raw_text(spark, source, name):
+    if is_raw_text(spark, source, name):
         files = _having({column.replace("corpus", "folder"): only[column] for column in only})
-        return _as_line_table(read_lines(spark, f"{source}/{name}", files), name)
+        return as_line_table(read_lines(spark, f"{source}/{name}", files), name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet").where(_having(only))
 
 
-def stream_table(
-    spark: SparkSession, source: Source, name: str, line_ids: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """As :func:`read_table`, but as a stream of arriving files.
 
-    Raw text has a ``line_id`` only with ``line_ids``, for which each file must fit into a task.
+    Raw text comes without a ``line_id``; :mod:`quillwort.streaming.text_files` gives it one.
     """
     if isinstance(source, Mapping):
         return source[name]
     reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     # By default a file stream ignores files that are a week older than its newest one.
     reader = reader.option("maxFileAge", "36500d")
-    if _is_raw_text(spark, source, name):
-        files = reader.text(f"{source}/{name}", wholetext=line_ids, recursiveFileLookup=True)
-        lines = lines_of_whole_files(files) if line_ids else files.select(*line_columns())
-        return _as_line_table(lines, name)
+    if is_raw_text(spark, source, name):
+        files = reader.text(f"{source}/{name}", recursiveFileLookup=True)
+        return as_line_table(files.select(*line_columns()), name)
     # A file stream refuses a plain path to a single file, but takes a pattern for file or folder.
     return reader.schema(SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
 
 
-def _having(wanted: Mapping[str, str | Sequence[str]]) -> Column:
-    lists = {name: [some] if isinstance(some, str) else list(some) for name, some in wanted.items()}
-    return reduce(and_, (F.col(name).isin(values) for name, values in lists.items()), F.lit(True))
-
-
-def _is_raw_text(spark: SparkSession, source: str, name: str) -> bool:
-    if not name.endswith("_lines"):
+def is_raw_text(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether the source holds a table as text files rather than as Parquet or a DataFrame."""
+    if isinstance(source, Mapping) or not name.endswith("_lines"):
         return False
     folder = Folder(spark, str(source))
     return not folder.has(f"{name}.parquet") and folder.has(name)
 
 
-def _as_line_table(lines: DataFrame, name: str) -> DataFrame:
+def as_line_table(lines: DataFrame, name: str) -> DataFrame:
+    """Lines of text files with the columns of the named table."""
     lines = lines.withColumn("corpus", F.col("folder"))
     return lines.select(*(c for c in StructType.fromDDL(SCHEMAS[name]).names if c in lines.columns))
+
+
+def _having(wanted: Mapping[str, str | Sequence[str]]) -> Column:
+    lists = {name: [some] if isinstance(some, str) else list(some) for name, some in wanted.items()}
+    return reduce(and_, (F.col(name).isin(values) for name, values in lists.items()), F.lit(True))

@@ -39,6 +39,11 @@ class StreamTable:
         self._log = CommitLog(spark, path)
         self._done = self._log.latest() or {"batch": -1, "parts": []}
 
+    @property
+    def last_batch(self) -> int:
+        """The number of the last finished batch, -1 before the first."""
+        return self._done["batch"]
+
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
         return self._merge(self._done["parts"]).drop("_batch")

@@ -11,8 +11,8 @@ from quillwort.jobs import club_questions, club_summaries, club_tables, prescrip
 from quillwort.sources.catalog import Database
 from quillwort.sources.filesystem import CommitLog
 from quillwort.sources.lines import read_lines
-from quillwort.sources.tables import read_table, stream_table
-from quillwort.streaming.sinks import append_stream
+from quillwort.sources.tables import SCHEMAS, read_table
+from quillwort.streaming.text_files import append_text_files
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -30,6 +30,21 @@ def as_text(rows: list[tuple]) -> list[list[str]]:
     return [["" if value is None else str(value) for value in row] for row in rows]
 
 
+def write_as_text(table: str, folder: Path) -> None:
+    files = defaultdict(list)
+    for _, *place, line in awkward_tables()[table]:
+        path = folder.joinpath(table, *place)
+        files[path / "part.txt" if table == "corpus_lines" else path].append(line + "\n")
+    for path, lines in files.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(lines), encoding="utf-8")
+
+
+def take_in(spark, source, transform=lambda lines: lines):
+    name = "sequence_lines"
+    return append_text_files(spark, source, name, transform, SCHEMAS[name], f"{source}/out")
+
+
 def test_lines_know_their_file_and_folder(spark, tmp_path):
     (tmp_path / "a b+c").mkdir()
     (tmp_path / "a b+c" / "100% new.txt").write_text("one\n\n two \n")
@@ -51,8 +66,33 @@ def test_line_ids_are_the_same_however_files_are_split_or_streamed(spark, tmp_pa
     finely = spark.newSession()
     finely.conf.set("spark.sql.files.maxPartitionBytes", 500)
     assert tuples(read_table(finely, source, "sequence_lines")) == whole
-    arriving = stream_table(spark, source, "sequence_lines", line_ids=True)
-    assert tuples(append_stream(arriving, f"{source}/out")) == whole
+    assert tuples(take_in(finely, source)) == whole
+
+
+def test_ids_stay_unique_and_fixed_where_hashes_collide(spark, tmp_path, monkeypatch):
+    def deliver(*names):
+        for name in names:
+            (folder / name).write_text("".join(f"{n}\n" for n in range(20)))
+
+    def assert_sound(rows, n_files):
+        assert len({line_id for line_id, *_ in rows}) == len(rows) == 20 * n_files
+        assert len({(name, line_id - int(line)) for line_id, name, line in rows}) == n_files
+
+    def fail(lines):
+        raise OSError("made-up power cut")
+
+    monkeypatch.setattr("quillwort.sources.lines.HASHED_ID_BITS", 5)
+    monkeypatch.setattr("quillwort.sources.tables.FILES_PER_BATCH", 2)
+    folder, source = tmp_path / "sequence_lines", str(tmp_path)
+    folder.mkdir()
+    deliver("m.fa")
+    first = tuples(take_in(spark, source))
+    deliver("[a] 100%.fa", "{b+}*.fa", "z.fa")
+    with pytest.raises(OSError, match="power cut"):
+        take_in(spark, source, fail)
+    assert_sound(later := tuples(take_in(spark, source)), 4)
+    assert set(first) < set(later)
+    assert_sound(tuples(read_table(spark, source, "sequence_lines")), 4)
 
 
 def test_only_the_wanted_files_are_read_and_ids_cost_nothing_unless_used(spark, tmp_path):
@@ -82,13 +122,7 @@ def test_only_the_wanted_files_are_read_and_ids_cost_nothing_unless_used(spark,
     ],
 )
 def test_jobs_read_raw_text_files_like_tables_of_lines(spark, awkward, tmp_path, table, job):
-    files = defaultdict(list)
-    for _, *place, line in awkward_tables()[table]:
-        path = tmp_path.joinpath(table, *place)
-        files[path / "part.txt" if table == "corpus_lines" else path].append(line + "\n")
-    for path, lines in files.items():
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("".join(lines), encoding="utf-8")
+    write_as_text(table, tmp_path)
     run, settings = cli.find_jobs()[job], {"max_epochs": 2} if job.startswith("study") else {}
     results = (run(spark, source, **settings) for source in (str(tmp_path), awkward))
     assert_same_rows(*(rows.drop("line_id").toArrow() for rows in results))
@@ -180,3 +214,16 @@ def test_the_command_line_passes_settings_and_saves(spark, awkward, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.find_jobs())
+
+
+def test_arriving_raw_files_get_the_results_of_a_batch(spark, awkward, tmp_path):
+    for table in ("sequence_lines", "corpus_lines"):
+        write_as_text(table, tmp_path)
+    jobs, source = cli.find_jobs(), str(tmp_path)
+    verdicts = jobs["sequence_stream_verdicts"](spark, source).drop("line_id")
+    assert_same_rows(verdicts, jobs["sequence_classify"](spark, awkward).toArrow())
+    streamed, at_once = (
+        jobs[name](spark, source, max_epochs=2).toArrow()
+        for name in ("study_stream_scoring", "study_predictions")
+    )
+    assert_same_rows(streamed, at_once)
