@@ -1,30 +1,47 @@
 """Exact top-k inner-product search by no-random-access aggregation (Fagin, Lotem and Naor, 2001).
 
-The candidates are dealt into shards, and blocks of queries meet each shard in a task of bounded
-size. A shard has one list per dimension, sorted by falling magnitude, which serves query components
-of either sign. The lists are read in step, and only in order. What has been read of a candidate
-gives part of its score; each unread component is no larger than its list's next one, which gives a
-lower and an upper bound. A query stops once no outsider's upper bound can beat its k best lower
-bounds. Only those k are then looked up for their final scores, and the shards' answers are merged.
+Blocks of queries meet shards of candidates in tasks of bounded size. A shard has one list per
+dimension, sorted by falling magnitude, which serves query components of either sign. The lists are
+read in step, and only in order. Each newly read stretch adds to the known part of the scores; an
+unread component is no larger than its list's next one, which gives a lower and an upper bound. A
+candidate retires once k others surely beat it, and a query stops when no more than k are left. Only
+those are then looked up for their final scores, and the shards' answers are merged.
+
+The shard of the longest vectors goes first. A query takes its k-th score there as a *floor* to the
+other shards, which are cut by length, and skips those whose vectors are too short to reach it.
 """
 
-from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillwort.operators.ranking import top_k_per_group
-from quillwort.plans.batches import list_lengths, list_values
-from quillwort.plans.tiles import apply_in_tiles
-from quillwort.plans.workspace import store
+from quillwort.plans import tiles
+from quillwort.plans.batches import list_lengths, list_values, rank_in_runs, true_cells
+from quillwort.plans.workspace import materialize_and_measure, new_folder, store
 
 # The shares of each list after which the bounds are brought up to date.
-DEPTHS = (1 / 8, 1 / 2, 7 / 8, 15 / 16, 63 / 64, 1)
-BLOCK_PAIRS = 1 << 18
-_EXACT_IN_DOUBLES = 1 << 53
+DEPTHS = (1 / 8, 3 / 4, 7 / 8, 15 / 16, 63 / 64, 1)
+BLOCK_PAIRS = 1 << 19
+# While more than this share of a block's pairs is left, they are updated by a matrix product.
+DENSE_SHARE = 0.05
+# The lengths in a shard are within this factor. Lengths of longs span fewer than 700 such bands.
+BAND_RATIO = 1.09
+
+_EXACT_IN_DOUBLES, _MAX_LONG = 1 << 53, (1 << 63) - 1
+_FOUND = "query long, query_id long, vec_id long, score long, overflows boolean, is_own boolean"
+
+
+class Finalists(NamedTuple):
+    """Pairs of a query and an item that is left for it, and how deep each query read."""
+
+    query: np.ndarray
+    item: np.ndarray
+    depths: np.ndarray
 
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
@@ -36,88 +53,152 @@ def quantized(vector: Column | str, scale: int = 256) -> Column:
 def top_k_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool = False
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query row's ``k`` best rows.
 
-    Both tables have ``vec_id`` and an integer array ``vector``. Ties go to the smaller id, and with
-    ``skip_self`` no query gets its own id. Rows with a null id, vector or component take no part,
-    nor do vectors whose squared length exceeds 2**62, so that no score can overflow. Of the vectors
-    under one id, the greatest counts. Shorter vectors are padded with zeros.
+    Both tables have ``vec_id`` and an integer array ``vector``. Ties go to the smaller id. Rows
+    with a null id, vector or component take no part. All others do, each by itself even if it is
+    repeated, and shorter vectors are padded with zeros. ``skip_self`` leaves out one row equal to
+    the query. Scores are exact at any size; one that is returned but exceeds a long is an error.
     """
     if k < 1:
         raise ValueError(f"cannot return the best {k} candidates")
-    found = apply_in_tiles(
-        _usable(queries),
-        _usable(candidates),
-        partial(_search_shard, k + skip_self),
-        "query_id long, vec_id long, score long",
+    depth, queries = k + skip_self, store(_usable(queries))
+    band = F.ceil(F.log(BAND_RATIO, F.greatest("norm", F.lit(1))))
+    candidates, seen = materialize_and_measure(
+        _usable(candidates).withColumn("cell", band),
+        new_folder(queries.sparkSession, "candidates"),
+        bands=F.collect_set("cell"),
+    )
+
+    def search(some: DataFrame, among: DataFrame) -> DataFrame:
+        return tiles.apply_in_tiles(some, among, partial(_search_shard, depth), _FOUND)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_k_per_group(found, ["query"], [F.desc("score"), "vec_id"], depth, "rank")
+
+    length = F.struct("norm", "id")
+    longest = candidates.select(length.alias("length")).orderBy(F.desc("length"))
+    (last,) = longest.limit(tiles.TILE_ROWS).agg(F.min("length")).first()
+    leads = length >= F.struct(*map(F.lit, last or (0, 0))).cast("struct<norm: double, id: long>")
+    opening = {"cell": F.lit(0), "floor": F.lit(float("-inf"))}
+    leaders = candidates.where(leads).withColumns(opening)
+    first = store(best(search(queries.withColumns(opening), leaders)))
+
+    # A little is taken off, as a large score may be rounded up in becoming a double.
+    floor = F.expr("if(overflows, double('-inf'), score - abs(double(score)) * 1e-12) AS floor")
+    floors = first.where(F.col("rank") == depth).select(F.col("query").alias("id"), floor)
+    bands = F.lit(sorted(seen["bands"])).cast("array<long>")
+    in_reach = F.filter(bands, lambda n: BAND_RATIO ** (n + 1e-6) * F.col("norm") >= F.col("floor"))
+    seekers = queries.join(floors, "id").withColumn("cell", F.explode(in_reach))
+    ranked = best(first.drop("rank").union(search(seekers, candidates.where(~leads))))
+
+    own_rank = F.min(F.when(F.col("is_own") & skip_self, F.col("rank")))
+    skipped = F.coalesce(own_rank.over(Window.partitionBy("query")), F.lit(k + 1))
+    return (
+        ranked.withColumn("skipped", skipped)
+        .where("rank != skipped")
+        .selectExpr(
+            "query_id",
+            "rank - int(rank > skipped) AS rank",
+            "vec_id",
+            "if(overflows, raise_error('a score exceeds a long'), score) AS score",
+        )
     )
-    others = found.where("query_id != vec_id") if skip_self else found
-    best = top_k_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def no_random_access(
-    queries: np.ndarray, items: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``k`` best rows of ``items``, ties to the earlier, and how deep it read."""
-    winners, depths = np.empty((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
-    block = max(BLOCK_PAIRS // len(items), 1)
-    for depth, read, unread_bound in _sorted_access(items):
-        waiting = np.flatnonzero(depths == 0)
-        for some in np.split(waiting, range(block, len(waiting), block)):
-            known, slack = queries[some] @ read.T, abs(queries[some]) @ unread_bound.T
-            settled, best = _settled(known - slack, known + slack, k)
-            winners[some[settled]], depths[some[settled]] = best, depth
-        if depths.all():
+    queries: np.ndarray, items: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+) -> Finalists:
+    """For each query the items that reach its floor and may be among its ``k`` best.
+
+    There are more than ``k`` only where the lists end in a tie, or too close to one for doubles.
+    """
+    lists = _SortedLists(items, is_exact=_largest_score(queries, items) < _EXACT_IN_DOUBLES)
+    floors, step = np.zeros(len(queries)) + floors, max(BLOCK_PAIRS // len(items), 1)
+    parts = []
+    for block in (slice(start, start + step) for start in range(0, len(queries), step)):
+        part = _read_lists(queries[block].astype(float), lists, min(k, len(items)), floors[block])
+        parts.append(part._replace(query=part.query + block.start))
+    return Finalists(*map(np.concatenate, zip(*parts)))
+
+
+class _SortedLists:
+    """The lists of a shard, cut at the ``depths`` into the stretches that are read in turn."""
+
+    def __init__(self, items: np.ndarray, is_exact: bool):
+        self._items = items.astype(float)
+        self._rounding = 0 if is_exact else (items.shape[1] + 8) * np.finfo(float).eps
+        self.depths = np.unique(np.ceil(np.multiply(DEPTHS, len(items))).astype(int))
+        owners = np.argsort(-abs(self._items), axis=0, kind="stable")
+        stretches = np.searchsorted(self.depths, np.arange(len(items)), "right")
+        self._stretch = np.empty(items.shape, np.int8)
+        np.put_along_axis(self._stretch, owners, stretches[:, None], axis=0)
+        self._next = abs(np.take_along_axis(self._items, owners[self.depths % len(items)], axis=0))
+
+    def read(self, stretch: int, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """Of some items, the components in a stretch, and bounds on those that come after it."""
+        values, own = self._items[rows], self._stretch[rows]
+        unread = (own > stretch) * self._next[stretch]
+        if self._rounding:
+            unread += self._rounding * (abs(values) + unread)
+        return values * (own == stretch), unread
+
+
+def _read_lists(queries: np.ndarray, lists: _SortedLists, k: int, floor: np.ndarray) -> Finalists:
+    known, last = 0, len(lists.depths) - 1
+    for stretch in range(last + 1):
+        fresh, unread = lists.read(stretch, slice(None))
+        known, slack = known + queries @ fresh.T, abs(queries) @ unread.T
+        lower = known - slack
+        rising = np.flatnonzero(lower.max(axis=1) > floor)
+        floor[rising] = np.maximum(floor[rising], np.partition(lower[rising], -k, axis=1)[:, -k])
+        if (is_left := known + slack >= floor[:, None]).mean() <= DENSE_SHARE:
             break
-    return winners, depths
-
-
-def _sorted_access(items: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Read all lists to each depth: the components read, and a bound on each that is not."""
-    owners = np.argsort(-abs(items), axis=0, kind="stable")
-    lists = np.take_along_axis(items, owners, axis=0)
-    read, is_unread, done = np.zeros_like(items), np.ones(items.shape, bool), 0
-    for depth in np.unique(np.ceil(np.multiply(DEPTHS, len(items))).astype(int)):
-        np.put_along_axis(read, owners[done:depth], lists[done:depth], axis=0)
-        np.put_along_axis(is_unread, owners[done:depth], False, axis=0)
-        done = depth
-        yield depth, read, is_unread * abs(lists[min(depth, len(items) - 1)])
-
-
-def _settled(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The queries whose k best lower bounds no outsider can beat, and those k."""
-    floor = np.partition(lower, -k, axis=1)[:, [-k]]
-    hopeful = np.flatnonzero(np.count_nonzero(upper > floor, axis=1) <= k)
-    lower, upper, floor = lower[hopeful], upper[hopeful], floor[hopeful]
-    above, tied = lower > floor, lower == floor
-    places_left = k - above.sum(axis=1, keepdims=True) - np.cumsum(tied, axis=1)
-    leading = above | (tied & (places_left >= 0))
-    # An outsider that can just tie wins if it comes before the last of the tied leaders.
-    is_rival = ~leading & ((upper > floor) | ((upper == floor) & (places_left > 0)))
-    is_settled = ~is_rival.any(axis=1)
-    return hopeful[is_settled], np.flatnonzero(leading[is_settled]).reshape(-1, k) % lower.shape[1]
+
+    row, item = true_cells(is_left)
+    known, depths, finished = known[row, item], np.full(len(queries), lists.depths[stretch]), []
+    for stretch in range(stretch + 1, last + 1):
+        is_open = np.bincount(row)[row] > k
+        finished.append((row[~is_open], item[~is_open]))
+        row, item, known = row[is_open], item[is_open], known[is_open]
+        (fresh, unread), depths[row] = lists.read(stretch, item), lists.depths[stretch]
+        known, slack = known + np.vecdot(queries[row], fresh), np.vecdot(abs(queries[row]), unread)
+        kth = np.lexsort((slack - known, row))[rank_in_runs(row) == k - 1]
+        floor[row[kth]] = np.maximum(floor[row[kth]], (known - slack)[kth])
+        is_left = known + slack >= floor[row]
+        row, item, known = row[is_left], item[is_left], known[is_left]
+    return Finalists(*np.hstack([*finished, (row, item)]), depths)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("vector").cast("array<long>")
     squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_length <= 2.0**62))
-    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("id"))
-    return store(by_id.agg(F.max(vector).alias("vector"))).withColumn("cell", F.lit(0))
+    typed = rows.select(F.col("vec_id").cast("long"), vector, F.sqrt(squared_length).alias("norm"))
+    return typed.dropna().withColumn("id", F.monotonically_increasing_id())
 
 
 def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("id")
+    shard = shard.sort_by("vec_id")
     width = max(list_lengths(side["vector"]).max() for side in (block, shard))
     queries, items = (_padded(side["vector"], width) for side in (block, shard))
-    largest = int(abs(queries).sum(axis=1).max()) * int(abs(items).max(initial=0))
-    exact = np.float64 if largest < _EXACT_IN_DOUBLES else object
-    winners, _ = no_random_access(queries.astype(exact), items.astype(exact), min(k, len(items)))
-    scores = np.column_stack([(queries * items[rows]).sum(axis=1) for rows in winners.T])
-    query_ids = np.repeat(block["id"].to_numpy(), winners.shape[1])
-    vec_ids = shard["id"].take(winners.ravel())
-    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores.ravel()})
+    row, item, _ = no_random_access(queries, items, k, block["floor"].to_numpy())
+
+    exact = np.int64 if _largest_score(queries, items) < _MAX_LONG / 2 else object
+    parts = np.array_split(np.arange(len(row)), len(row) * width // BLOCK_PAIRS + 1)
+    scores = np.hstack([(queries[row[p]].astype(exact) * items[item[p]]).sum(1) for p in parts])
+    order = np.argsort(-scores, kind="stable")
+    order = order[np.argsort(row[order], kind="stable")]
+    row, item, scores = (a[order[rank_in_runs(row[order]) < k]] for a in (row, item, scores))
+    query_ids, vec_ids = block["vec_id"].to_numpy()[row], shard["vec_id"].to_numpy()[item]
+    fitting = scores.clip(-_MAX_LONG - 1, _MAX_LONG)
+    is_own = (query_ids == vec_ids) & (queries[row] == items[item]).all(axis=1)
+    ids = {"query": block["id"].take(row), "query_id": query_ids, "vec_id": vec_ids}
+    flags = {"overflows": fitting != scores, "is_own": is_own}
+    return pa.table(ids | {"score": fitting.astype(np.int64)} | flags)
+
+
+def _largest_score(queries: np.ndarray, items: np.ndarray) -> float:
+    return abs(queries.astype(float)).sum(axis=1).max() * abs(items.astype(float)).max(initial=0)
 
 
 def _padded(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

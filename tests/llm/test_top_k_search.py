@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from quillwort.llm.top_k_search import no_random_access, quantized, top_k_inner_products
+from quillwort.plans import tiles
 from quillwort.plans.sizing import local_rows
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -14,7 +15,9 @@ VECTORS = "vec_id long, vector array<long>"
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scored = [(-sum(map(math.prod, zip(query, v))), n) for n, v in candidates if n != query_id]
+        others = list(candidates)
+        others.remove((query_id, query))
+        scored = [(-sum(map(math.prod, zip(query, vector))), n) for n, vector in others]
         for rank, (score, vec_id) in enumerate(sorted(scored)[:k], start=1):
             yield query_id, rank, vec_id, -score
 
@@ -23,16 +26,41 @@ def brute_force(queries, candidates, k):
 @pytest.mark.parametrize("k", [1, 5, 60])
 def test_winners_are_exact_even_among_many_ties(spread, k):
     items, queries = np.random.default_rng(k).integers(-spread, spread + 1, size=(2, 60, 4))
-    winners, _ = no_random_access(queries, items, k)
-    best = np.argsort(-queries @ items.T, axis=1, kind="stable")[:, :k]
-    assert np.array_equal(winners, np.sort(best, axis=1))
+    query, item, _ = no_random_access(queries, items, k)
+    for at, scores in enumerate(queries @ items.T):
+        assert list(item[query == at]) == list(np.flatnonzero(scores >= np.sort(scores)[-k]))
 
 
 def test_reading_stops_once_outsiders_cannot_qualify():
     items = np.random.default_rng(0).integers(-9, 10, size=(800, 8))
     items[[5, 77, 300]] = 100
-    winners, depths = no_random_access(np.ones((1, 8), int), items, 3)
-    assert (winners.tolist(), depths.tolist()) == ([[5, 77, 300]], [100])
+    _, item, depths = no_random_access(np.ones((1, 8), int), items, 3)
+    assert (item.tolist(), depths.tolist()) == ([5, 77, 300], [100])
+
+
+def test_a_floor_from_an_earlier_shard_saves_reading_and_lookups():
+    queries, earlier, items = np.random.default_rng(1).integers(-99, 100, size=(3, 2000, 32))
+    floors = np.sort(queries @ (2 * earlier).T)[:, -5]
+    alone, later = (no_random_access(queries, items, 5, floor) for floor in (-np.inf, floors))
+    assert later.depths.max() < alone.depths.mean() and len(later.item) < len(alone.item) / 100
+
+
+def test_shards_of_short_vectors_are_never_visited(spark, as_if_large, monkeypatch):
+    visits, in_tiles = [], tiles.apply_in_tiles
+    monkeypatch.setattr(tiles, "apply_in_tiles", lambda *a: visits.append(a[:2]) or in_tiles(*a))
+    rows = [(n, [n, n + 1]) for n in range(1, 600)]
+    table = local_rows(spark, VECTORS, rows)
+    found = top_k_inner_products(table.where("vec_id < 4"), table, 2, skip_self=True)
+    assert tuples(found) == sorted(brute_force(rows[:3], rows, 2))
+    assert visits[1][1].join(visits[1][0].select("cell"), "cell", "left_semi").count() < 60
+
+
+def test_only_a_returned_score_can_overflow(spark):
+    table = local_rows(spark, VECTORS, [*enumerate([[256], [2**40 + 1], [2**40], [-(2**62)]])])
+    found = top_k_inner_products(table.where("vec_id = 0"), table, 2, skip_self=True)
+    assert tuples(found) == [(0, 1, 1, 2**48 + 256), (0, 2, 2, 2**48)]
+    with pytest.raises(Exception, match="exceeds a long"):
+        top_k_inner_products(table, table, 1, skip_self=True).collect()
 
 
 def test_search_equals_brute_force_among_odd_rows(spark, any_size):
@@ -40,9 +68,8 @@ def test_search_equals_brute_force_among_odd_rows(spark, any_size):
     usable = [(n, [random.randint(-4, 4) for _ in range(5)]) for n in range(150)]
     usable += [(n, [4, 4, 4, 4, 4]) for n in range(150, 230)]
     usable += [(-1, []), (-2, [9]), (-3, [0] * 9), (-4, [2**30 + 1, 1]), (-5, [2**30 + 1, 2])]
-    ignored = [
-        (None, [99] * 5), (300, None), (301, [99, None]), (302, [2**40]), usable[0], (1, [-99])
-    ]
+    usable += [usable[0], usable[150], (1, [-99]), (302, [0, 0, 0, 0, 1, 2**40])]
+    ignored = [(None, [99] * 5), (300, None), (301, [99, None])]
     table = with_clashing_columns(local_rows(spark, VECTORS, usable + ignored))
     found = top_k_inner_products(table, table, 3, skip_self=True)
     assert tuples(found) == sorted(brute_force(usable, usable, 3))
