@@ -23,6 +23,7 @@ from quillwort.plans.skew import lookup_join
 TOLERANCE = 1e-4
 MAX_NEWTON_STEPS = 100
 PRIORITY_BINS = 1024
+MAX_SORTED_ROWS = 10_000
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -49,19 +50,19 @@ def mix_sources(
 
     Null is a source like any other. Repeated weights add up, and a source without a positive one is
     left out. A null or negative size is 0. Draws depend only on ``seed``, id, source and size, so
-    reruns agree, and rows equal in these are rounded together, as one document.
+    reruns agree. Rows equal in these are numbered, and each draws for itself.
     """
     if total_share < 0 or max_copies < 1 or not 0 <= length_tilt <= 1:
         raise ValueError("need a share of at least 0, at least one copy and a tilt from 0 to 1")
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "source", size, F.lit(seed)), 12) + 0.5
-    rows = packed(docs, group=_group(), size=size, draw=draw / (1 << 52))
+    draw = _draw("doc_id", "source", size, F.lit(seed))
+    rows = packed(docs, group=_group(), size=size, draw=draw)
     feature = F.pow("size", length_tilt)
     tilted = F.exp(F.col("multiplier") * feature)
     rate = F.coalesce("fixed_rate", F.least(tilted, F.lit(max_copies)))
 
     with Scratch(docs.sparkSession) as scratch:
-        narrow = scratch.store(rows.drop("row"))
+        rows, narrow = _with_own_draws(rows, scratch)
         histogram = scratch.store(narrow.groupBy("group", "size").count())
         targets = _targets(histogram, weights, total_share, max_copies, scratch)
         tilts = _solve_dual(histogram, targets, feature, rate, max_copies, scratch)
@@ -85,6 +86,28 @@ def _group() -> Column:
     return F.struct(F.col("source").cast("string").alias("source"))
 
 
+def _draw(*inputs: Column | str) -> Column:
+    """A number strictly between 0 and 1."""
+    return (F.shiftrightunsigned(F.xxhash64(*inputs), 12) + 0.5) / (1 << 52)
+
+
+def _with_own_draws(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows, and stored without their ``row``. Only those that share a draw are shuffled."""
+    narrow = scratch.store(rows.drop("row"))
+    repeated = narrow.groupBy("draw").count().where("count > 1").select("draw")
+    repeated, n_repeated = scratch.store_and_count(repeated)
+    if not n_repeated:
+        return rows, narrow
+    repeated = scratch.keep(repeated)
+    copies = lookup_join(rows, repeated, "draw", "left_semi")
+    numbered = number_rows(copies, ["draw", F.xxhash64(F.col("row").cast("string"))])
+    redrawn = numbered.withColumn("draw", _draw("draw", "pos")).drop("pos")
+    return tuple(
+        lookup_join(some, repeated, "draw", "left_anti").unionByName(redrawn.select(some.columns))
+        for some in (rows, narrow)
+    )
+
+
 def _targets(
     histogram: DataFrame, weights: DataFrame, total_share: float, max_copies: int, scratch: Scratch
 ) -> DataFrame:
@@ -160,22 +183,33 @@ def _priority() -> Column:
 def _cutoffs(rated: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``group``, the ``cutoff`` below which priorities come nearest to its target.
 
-    Totals per bin of priorities show in which bin it lies, so only that bin's rows are sorted.
+    Totals per bin of priorities show in which bin it lies. That bin is cut into bins in turn, until
+    it has few enough rows to be sorted.
     """
-    rows = rated.withColumn("priority", _priority()).withColumn("bin", F.floor("priority"))
-    bins = rows.groupBy("group", "target", "bin").agg(
-        F.sum("size").alias("size"), F.sum(F.floor("rate") * F.col("size")).alias("whole")
-    )
-    source = Window.partitionBy("group")
-    before = F.sum("whole").over(source) + F.sum("size").over(source.orderBy("bin")) - F.col("size")
-    spare = (F.col("target") - before).alias("spare")
-    bins = bins.select("group", F.struct("bin", spare).alias("at"))
-    last_open = F.coalesce(F.max(F.when(F.col("at.spare") > 0, F.col("at"))), F.min("at"))
-    borders = scratch.store(bins.groupBy("group").agg(last_open.alias("at")))
-
-    close = lookup_join(rows, borders, "group").where("bin = at.bin")
+    rows, source = rated.withColumn("priority", _priority()), Window.partitionBy("group")
+    rows, scale = rows.withColumn("whole", F.floor("rate") * F.col("size")), 1
+    while True:
+        rows = rows.withColumn("bin", F.floor(F.col("priority") * scale))
+        bins = rows.groupBy("group", "target", "bin").agg(
+            F.sum("size").alias("size"),
+            F.sum("whole").alias("whole"),
+            F.expr("if(min(priority) < max(priority), count(*), 1) AS n_sorted"),
+        )
+        taken = F.sum("whole").over(source) + F.sum("size").over(source.orderBy("bin"))
+        spare = (F.col("target") - (taken - F.col("size"))).alias("spare")
+        bins = bins.select("group", F.struct("bin", spare, "n_sorted").alias("at"))
+        last_open = F.coalesce(F.max(F.when(F.col("at.spare") > 0, F.col("at"))), F.min("at"))
+        borders, seen = scratch.store_and_measure(
+            bins.groupBy("group").agg(last_open.alias("at")), most=F.max("at.n_sorted")
+        )
+        close = lookup_join(rows, borders, "group").where("bin = at.bin")
+        if (seen["most"] or 0) <= MAX_SORTED_ROWS:
+            break
+        rows = close.withColumns({"target": F.col("at.spare"), "whole": F.lit(0)}).drop("at")
+        scale *= PRIORITY_BINS
+
     close = close.groupBy("group", "at", "priority").agg(F.sum("size").alias("size"))
     midway = F.sum("size").over(source.orderBy("priority")) - F.col("size") / 2
     refused = close.withColumn("refused", F.when(midway > F.col("at.spare"), F.col("priority")))
-    cutoff = F.least(F.min("refused"), F.min("at.bin") + 1, F.lit(PRIORITY_BINS))
+    cutoff = F.least(F.min("refused"), (F.min("at.bin") + 1) / scale, F.lit(PRIORITY_BINS))
     return refused.groupBy("group").agg(cutoff.alias("cutoff"))

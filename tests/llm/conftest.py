@@ -5,6 +5,7 @@ TINY_LIMITS = {
     "quillwort.llm.chat_windows.BLOCK_TURNS": 7,
     "quillwort.llm.lattice.BLOCK_NODES": 500,
     "quillwort.llm.line_filters.MAX_BITMAP_BITS": 128,
+    "quillwort.llm.mixing.MAX_SORTED_ROWS": 30,
     "quillwort.llm.mixing.PRIORITY_BINS": 4,
     "quillwort.llm.set_joins.CHUNK_ELEMENTS": 300,
     "quillwort.llm.set_joins.CHUNK_PAIRS": 200,

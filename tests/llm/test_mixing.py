@@ -72,6 +72,13 @@ def test_reruns_agree_and_copies_follow_rates(spark, as_if_large):
     assert dict(repeated) == pytest.approx({"0": 250, "1": 2250}, abs=25)
 
 
+def test_a_source_of_equal_rows_meets_its_target(spark):
+    docs = local_rows(spark, DOCS, [(7, "a", 4)] * 100)
+    mixed = mix_sources(docs, cyclic_weights(docs, [1]), total_share=1.25)
+    assert Counter(tuples(mixed.select("target", "copies"))) == {(500, 1): 75, (500, 2): 25}
+    assert_native(mixed)
+
+
 def test_newton_copes_with_extreme_sizes_and_targets(spark):
     sizes = [1] * 50 + [1000] * 5 + [10**8]
     docs = local_rows(spark, DOCS, [(at, s, size) for s in "ab" for at, size in enumerate(sizes)])
