@@ -118,8 +118,8 @@ class QualityClassifier:
         """Learn word vectors from all ``docs``, and the network from ``labels (doc_id, label)``.
 
         At most ``max_examples`` labelled documents, drawn by a hash of their ids, reach the
-        caller's process as pooled vectors. Labels other than 0 and 1, null ids and ids with both
-        labels are ignored. Repeated rows count once. With no usable label every score is 0.5.
+        caller's process as pooled vectors. Labels other than 0 and 1, null or unknown ids and ids
+        with both labels are ignored. Repeated rows count once. Without labels every score is 0.5.
         """
         vectors = WordVectors.fit(docs)
         shared = broadcast_model(docs.sparkSession, vectors)
@@ -130,7 +130,8 @@ class QualityClassifier:
 
         usable = labels.select("doc_id", "label").where("doc_id IS NOT NULL AND label IN (0, 1)")
         votes = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
-        drawn = votes.where("label IN (0, 1)").withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+        present = votes.where("label IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id")
+        drawn = present.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
         chosen = drawn.orderBy("draw").limit(max_examples)
         examples = (
             docs.select("doc_id", text_or_empty().alias("text"))

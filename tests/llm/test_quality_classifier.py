@@ -1,3 +1,5 @@
+import operator
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -5,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from quillwort.llm.quality_classifier import Network, QualityClassifier
-from quillwort.llm.random_indexing import WordVectors, context_sums
-from quillwort.llm.text_batches import Words
+from quillwort.llm.random_indexing import SHAPE_ROWS, WordVectors, _identities, context_sums
+from quillwort.llm.text_batches import Words, scramble
 from quillwort.plans.sizing import local_rows
 from tests.llm.support import CLASHING, documents, prose, with_clashing_columns
 from tests.support import tuples
@@ -25,6 +27,37 @@ def test_distributed_vectors_equal_local_ones_and_follow_contexts(spark, tiny_li
     assert cat @ kitten > 0.99 > 0.5 > cat @ van
 
 
+def test_contexts_and_pooling_equal_a_word_by_word_count():
+    texts = ["The cat, the CAT and the cat", "cat 42 and", "alone", ""]
+    sums, rows_of = np.zeros((32 + SHAPE_ROWS, 8)), {}
+    identities = {w: _identities(Words.split(pa.array([w]))) for t in texts for w in t.split()}
+    for words in map(str.split, texts):
+        for at, word in enumerate(words):
+            own, shape = identities[word][:, 0].tolist()
+            rows_of[word] = [own % 32, 32 + shape % SHAPE_ROWS]
+            for side, neighbours in ((1, words[at + 1 : at + 2]), (2, words[:at][-1:])):
+                for drawn in (n for w in neighbours for n in scramble(identities[w] + side).flat):
+                    for entry in (int(drawn) % 16, (int(drawn) >> 32) % 16):
+                        sums[rows_of[word], entry // 2] += (-1) ** entry
+    assert np.array_equal(context_sums(Words.split(pa.array(texts)), 32, 8), sums.ravel())
+
+    vectors = WordVectors.from_sums(sums, 8)
+    *pooled, of_nothing = vectors.pool(pa.array(texts))
+    for words, features in zip(map(str.split, texts), pooled):
+        own, n = vectors.table[[rows_of[word] for word in words]], len(words)
+        alike = sum(a[0] @ b[0] for a, b in pairwise(own)) / n
+        recurring = np.log(n / len({rows_of[word][0] for word in words}))
+        expected = [*own.mean(axis=0).ravel(), np.log(1 + n), recurring, alike]
+        assert np.allclose(features, expected, atol=1e-6) and not of_nothing.any()
+
+
+def test_labels_of_absent_documents_change_nothing(spark):
+    docs = documents(spark, [(n, prose(Random(n), 9 + n % 2 * 40)) for n in range(30)])
+    own, more = (spark.range(n).selectExpr("id doc_id", "int(id % 2) label") for n in (30, 9000))
+    scores = (QualityClassifier.fit(docs, labels, 20).score(docs) for labels in (own, more))
+    assert operator.eq(*map(tuples, scores))
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     x, y = random.normal(size=(9, 3)), random.integers(2, size=9)
