@@ -2,13 +2,15 @@
 
 Cutting a text can change what came before the cut: a combining mark alters its letter, ``'r``
 splits where ``'re`` does not, half a special string is ordinary text, and the last piece becomes a
-word's end. Each such prefix is a branch in the forest that the lattice solves.
+word's end. Each such prefix is a branch in the forest that the lattice solves, except inside a long
+run of marks, which :mod:`mark_runs` follows instead.
 """
 
 import json
 import re
 import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 import tokenizers
 
 from quillwort.llm.lattice import Vocabulary, code_points, expand, path_sums
+from quillwort.llm.mark_runs import MarkRuns, is_reordered
 from quillwort.llm.text_batches import joined_bytes, starts_of
 
 # The settings of the tokenizer family that is supported, as its JSON files state them.
@@ -63,6 +66,9 @@ class WordEndModel:
         for (left, right), (_, merged) in merges.items():
             spellings[merged] = spellings[left] + spellings[right]
         self._vocabulary = Vocabulary(spellings, np.zeros(len(self._as_last)), merges)
+        byte_of = {s: at % 256 for at, s in enumerate([*self._inner, *self._as_last[self._inner]])}
+        pairs = {pair for symbols in spellings.values() for pair in pairwise(symbols)}
+        self._mark_runs = MarkRuns(library, {bytes(map(byte_of.get, pair)) for pair in pairs})
 
     def prefix_counts(self, words: pa.Array) -> np.ndarray:
         """The token count of each non-empty prefix of each word, which starts with white space."""
@@ -71,26 +77,41 @@ class WordEndModel:
         spellings = [self._normalizer.normalize_str(chr(point)) for point in points]
         parent, firsts = np.arange(-1, len(text) - 1), starts_of(pc.utf8_length(words).to_numpy())
         parent[firsts] = 0
-        for at, replaced, spelling in self._respelled(text, points):
+        joiners = "".join(filter(_may_join, map(chr, points)))
+        runs = dict(self._mark_runs.steps(text, joiners, firsts))
+        is_inside_run = np.zeros(len(text), bool)
+        for end, steps in runs.items():
+            is_inside_run[end - len(steps) : end - 1] = True
+        for at, replaced, spelling in self._respelled(text, joiners, is_inside_run):
             parent[at], codes[at] = parent[at - replaced + 1], len(spellings)
             spellings.append(spelling)
         spelled = pa.array([list(map(ord, spelling)) for spelling in spellings])
         parent, char, ends = expand(parent, spelled.take(codes))
-        return path_sums(parent, self._steps(parent, char))[ends]
-
-    def _respelled(self, text: str, points: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        counts = path_sums(parent, self._steps(parent, char))[ends]
+        for end, steps in runs.items():
+            counts[end - len(steps) : end] = counts[end - 1] - sum(steps) + np.cumsum(steps)
+        return counts
+
+    def _respelled(
+        self, text: str, joiners: str, is_skipped: np.ndarray
+    ) -> Iterator[tuple[int, int, str]]:
         """Characters that alter earlier ones: where, how many in all, and their new spelling."""
-        joiners = re.escape("".join(filter(_may_join, map(chr, points))))
+        joiners = re.escape(joiners)
         patterns = [*map(re.escape, self._specials), *([f"(?s:.)[{joiners}]+"] if joiners else [])]
         for found in re.finditer("|".join(patterns), text) if patterns else ():
             if found[0] in self._specials:
                 yield found.end() - 1, len(found[0]), _ONE_TOKEN
                 continue
-            earlier = self._normalizer.normalize_str(found[0][0])
-            for size in range(2, len(found[0]) + 1):
-                now = self._normalizer.normalize_str(found[0][:size])
-                change = (1, now[len(earlier) :]) if now.startswith(earlier) else (size, now)
-                yield found.start() + size - 1, *change
+            start, earlier = found.start(), self._normalizer.normalize_str(found[0][0])
+            for at in (at for at in range(start + 1, found.end()) if not is_skipped[at]):
+                now = self._normalizer.normalize_str(text[start : at + 1])
+                if not now.startswith(earlier) or is_skipped[at - 1]:
+                    yield at, at - start + 1, now
+                else:
+                    yield at, 1, now[len(earlier) :]
+                    # A character that is neither sorted nor composed shields all before it.
+                    if not is_reordered(text[at]):
+                        start, now = at, now[len(earlier) :]
                 earlier = now
 
     def _steps(self, parent: np.ndarray, char: np.ndarray) -> np.ndarray:

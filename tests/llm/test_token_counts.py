@@ -1,11 +1,20 @@
+import tracemalloc
 from random import Random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from quillwort.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
-from quillwort.llm.token_counts import tokens_in_prefix, total_tokens, truncated, with_prefix_tokens
+from quillwort.llm.token_counts import (
+    count_prefixes,
+    tokens_in_prefix,
+    total_tokens,
+    truncated,
+    with_prefix_tokens,
+)
+from quillwort.llm.word_end_model import WordEndModel
 from tests.llm.support import CLASHING, awkward_texts, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
 
@@ -28,6 +37,30 @@ def test_every_prefix_has_the_count_of_the_library(spark, name, tiny_limits):
     assert "Exchange" not in physical_plan(counted)
 
 
+def test_every_prefix_within_runs_of_marks():
+    random, count = Random(11), library_counter(WORD_TOKENIZER)
+    model = WordEndModel(tokenizer_file(WORD_TOKENIZER))
+    leads = ["e", " ", "the", "<", "'", "ก", "क", "α", "\u093e", "\u1100\u1161", "<|endoftext|>"]
+    marks = "\u0301\u0302\u0323\u0338\u0344\u0345\u0361\u064e\u094d\u0e38\u0e48\u0f73\u1df6"
+    for _ in range(150):
+        runs = (random.choices(random.sample(marks, 3), k=random.randrange(50)) for _ in range(3))
+        text = "".join(random.choice(leads) + "".join(run) for run in runs)
+        (counts,) = next(count_prefixes(model, pa.array([f" {text}"]))).to_pylist()
+        assert counts == [count(text[:n]) for n in range(len(text) + 1)]
+
+
+def test_a_long_run_of_mixed_marks_takes_little_memory():
+    text = "e" + "".join(Random(12).choices("\u0301\u0302\u0323\u0327", k=20_000))
+    model, count = WordEndModel(tokenizer_file(WORD_TOKENIZER)), library_counter(WORD_TOKENIZER)
+    tracemalloc.start()
+    try:
+        (counts,) = next(count_prefixes(model, pa.array([f" {text}"]))).to_pylist()
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+    assert counts[1::1000] == [count(text[:n]) for n in range(1, len(text) + 1, 1000)]
+
+
 def test_totals_of_odd_rows(spark):
     long = prose(Random(10), 200_000)
     rows = [(1, None), (2, ""), (None, " "), (3, "twice"), (3, "twice"), (4, long)]
