@@ -5,8 +5,10 @@ repeats the system turn and a little history as context, with the loss masked th
 assistant text is trained on exactly once.
 
 Turns meet in blocks of bounded length, through one shuffle. Most conversations are one block. The
-longer ones are first numbered by a distributed sort. A window never takes new turns from two
-blocks, so even a conversation of millions of turns is spread over tasks.
+longer ones are first numbered by a distributed sort. Each of their blocks then reports in which
+state it would end for every way of entering it, and following those few numbers from block to block
+moves each border to a window's true start. So the windows do not depend on the blocks, and the text
+of even millions of turns is spread over tasks.
 """
 
 import hashlib
@@ -15,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +45,8 @@ _WINDOWS = (
     "conv_id long, first_turn long, n_context int, n_new int, n_tokens long, text string, "
     "loss_spans array<struct<start: long, stop: long>>, n_turns long"
 )
+_PASSAGES = "conv_id long, block_start long, through array<long>, left array<long>"
+_BORDERS = "block array<long>, open_start long, own_start long"
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, n_windows long"
@@ -80,19 +85,14 @@ def format_windows(
         sizes.where(F.col("count") > BLOCK_TURNS), new_folder(turns.sparkSession, "conversations")
     )
     dealt = lookup_join(given, long, "conv", "left_anti")
-    dealt = dealt.selectExpr("*", "0L AS block", "bigint(NULL) AS at", "bigint(NULL) AS n_turns")
+    dealt = dealt.selectExpr("*", "0L block_start", "bigint(NULL) at", "bigint(NULL) n_turns")
     if n_long:
-        dealt = dealt.unionByName(_in_blocks(lookup_join(given, long, "conv"), history_turns))
-
-    block = [F.col("conv.id"), "block"]
-    ordered = dealt.repartition(*block).sortWithinPartitions(*block, "at", *_turn_order())
-    counted = ordered.withColumn("body", turn_body(F.col("role"), F.col("text"))).select(
-        F.col("conv.id").alias("conv_id"),
-        (F.col("block") * BLOCK_TURNS).alias("block_start"),
-        *("at", "n_turns", "role", "body"),
-        (count_tokens(F.col("body")) + MARKER_TOKENS).cast("long").alias("tokens"),
-    )
-    return _map_rows(counted, partial(_windows, budget, history_turns), _WINDOWS)
+        blocks = _in_blocks(lookup_join(given, long, "conv"), history_turns)
+        passages = partial(_passages, budget, history_turns)
+        outcomes = _map_rows(_counted(blocks, count_tokens), passages, _PASSAGES)
+        dealt = dealt.unionByName(_at_window_starts(blocks, outcomes, history_turns))
+    windows = partial(_windows, budget, history_turns)
+    return _map_rows(_counted(dealt, count_tokens), windows, _WINDOWS)
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
@@ -136,21 +136,91 @@ def _in_blocks(turns: DataFrame, history_turns: int) -> DataFrame:
     # A turn also goes to the blocks that may repeat it: the next one, or all for the system turn.
     reach = F.when((at == 0) & (F.col("role") == "system"), last_block)
     reach = reach.otherwise(F.least(F.floor((at + history_turns) / BLOCK_TURNS), last_block))
-    placed = {"at": at, "block": F.explode(F.sequence(F.floor(at / BLOCK_TURNS), reach))}
+    blocks = F.sequence(at - at % BLOCK_TURNS, reach * BLOCK_TURNS, F.lit(BLOCK_TURNS))
+    placed = {"at": at, "block_start": F.explode(blocks)}
     return lookup_join(numbered, firsts, "conv").withColumns(placed).drop("pos", "first")
 
 
-def _windows(budget: int, history_turns: int, ordered: Iterator[dict]) -> Iterator[dict]:
-    for (conv_id, block_start), own in groupby(ordered, itemgetter("conv_id", "block_start")):
+def _counted(dealt: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """The turns of each block together and in order, with their ``body`` and ``tokens``."""
+    block = [F.col("conv.id"), "block_start"]
+    ordered = dealt.repartition(*block).sortWithinPartitions(*block, "at", *_turn_order())
+    return ordered.withColumn("body", turn_body(F.col("role"), F.col("text"))).select(
+        F.col("conv.id").alias("conv_id"),
+        *("block_start", "at", "n_turns", "role", "body"),
+        (count_tokens(F.col("body")) + MARKER_TOKENS).cast("long").alias("tokens"),
+    )
+
+
+def _at_window_starts(blocks: DataFrame, passages: DataFrame, history_turns: int) -> DataFrame:
+    """Let each block start with its first window, and hand the turns before that to an earlier."""
+    in_order = passages.repartition("conv_id").sortWithinPartitions("conv_id", "block_start")
+    keyed = blocks.withColumn("block", F.array("conv.id", "block_start"))
+    bordered = lookup_join(keyed, store(_map_rows(in_order, _borders, _BORDERS)), "block")
+    is_needed = f"at >= own_start - {history_turns} OR (at = 0 AND role = 'system')"
+    continues = "at >= block_start AND (own_start IS NULL OR at < own_start)"
+    starts = F.expr(f"array(if({is_needed}, own_start, NULL), if({continues}, open_start, NULL))")
+    moved = bordered.withColumn("block_start", F.explode(F.array_compact(starts)))
+    return moved.select(*blocks.columns)
+
+
+class _Block(NamedTuple):
+    """The ``system`` turn, if any, and the other ``turns``, of which ``n_earlier`` are history."""
+
+    conv_id: int | None
+    start: int
+    system: list[dict]
+    turns: list[dict]
+    n_earlier: int
+    room: int
+
+    def spans(self, first: int, history_turns: int) -> list[tuple[int, int, int]]:
+        tokens = [turn["tokens"] for turn in self.turns]
+        return list(plan_spans(tokens, first, self.room, history_turns))
+
+
+def _blocks(budget: int, ordered: Iterator[dict]) -> Iterator[_Block]:
+    for (conv_id, start), own in groupby(ordered, itemgetter("conv_id", "block_start")):
         turns = [turn if turn["n_turns"] else {**turn, "at": at} for at, turn in enumerate(own)]
-        conversation = {"conv_id": conv_id, "n_turns": turns[0]["n_turns"] or len(turns)}
         system = [turns.pop(0)] if (turns[0]["at"], turns[0]["role"]) == (0, "system") else []
         room = budget - sum(turn["tokens"] for turn in system)
-        n_earlier = sum(turn["at"] < block_start for turn in turns)
-        spans = plan_spans([turn["tokens"] for turn in turns], n_earlier, room, history_turns)
-        for start, first, stop in list(spans) or [(0, 0, 0)]:
-            n_context = 0 if block_start == first == 0 else len(system) + first - start
-            yield conversation | _rendered(system + turns[start:stop], n_context)
+        yield _Block(conv_id, start, system, turns, sum(turn["at"] < start for turn in turns), room)
+
+
+def _passages(budget: int, history_turns: int, ordered: Iterator[dict]) -> Iterator[dict]:
+    """For each turn that may open a block's first window, the tokens up to it and the room left."""
+    for block in _blocks(budget, ordered):
+        tokens = [turn["tokens"] for turn in block.turns]
+        through = list(accumulate(tokens[block.n_earlier :]))
+        through = through[: bisect_right(through, block.room) + 1]
+        last = (block.spans(block.n_earlier + n, history_turns)[-1] for n in range(len(through)))
+        left = [block.room - sum(tokens[start:]) for start, _, _ in last]
+        yield dict(conv_id=block.conv_id, block_start=block.start, through=through, left=left)
+
+
+def _borders(passages: Iterator[dict]) -> Iterator[dict]:
+    """Where each block's first window starts, if in it, and where the last such block's did."""
+    for conv_id, own in groupby(passages, itemgetter("conv_id")):
+        open_start, left = 0, None
+        for passage in own:
+            start, through = passage["block_start"], passage["through"]
+            border = {"block": [conv_id, start], "open_start": open_start}
+            if left is None:
+                left = next(iter(passage["left"]), None)
+            elif (n_fitting := bisect_right(through, left)) == len(through):
+                left -= through[-1]
+            else:
+                open_start, left = start + n_fitting, passage["left"][n_fitting]
+            yield border | {"own_start": open_start if open_start >= start else None}
+
+
+def _windows(budget: int, history_turns: int, ordered: Iterator[dict]) -> Iterator[dict]:
+    for block in _blocks(budget, ordered):
+        all_turns = block.system + block.turns
+        whole = {"conv_id": block.conv_id, "n_turns": all_turns[0]["n_turns"] or len(all_turns)}
+        for start, first, stop in block.spans(block.n_earlier, history_turns) or [(0, 0, 0)]:
+            n_context = 0 if block.start == first == 0 else len(block.system) + first - start
+            yield whole | _rendered(block.system + block.turns[start:stop], n_context)
 
 
 def _rendered(turns: list[dict], n_context: int) -> dict:

@@ -4,6 +4,7 @@ from hashlib import sha256
 from itertools import groupby
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quillwort.llm.chat_template import TURN_START, parse_turns
@@ -76,6 +77,37 @@ def test_windows_fit_and_read_back_exactly(spark, tiny_limits, as_if_large):
             assert n_tokens <= 150 or n_context + n_new == 1 + (talk[0][0] == "system")
 
 
+def planned_turn_by_turn(talk, budget):
+    """First new turn, context, new turns and tokens of each window, by trying one more turn."""
+    tokens, windows = [len(f"{role}\n{text}") + 3 for role, text in talk], []
+    system = [0] * (talk[0][0] == "system")
+    for at in range(len(talk)):
+        if at and (at == len(system) or sum(tokens[n] for n in [*windows[-1][1], at]) <= budget):
+            windows[-1][1].append(at)
+            continue
+        history = [n for n in (at - 2, at - 1) if n >= len(system)]
+        while history and sum(tokens[n] for n in [*system, *history, at]) > budget:
+            history.pop(0)
+        windows.append((at, [*system[:at], *history, at]))
+    for first, own in windows:
+        yield first, own.index(first), len(own) - own.index(first), sum(tokens[n] for n in own)
+
+
+@pytest.mark.parametrize(("block_turns", "budget"), [(2, 200), (7, 90), (7, 10**6), (256, 90)])
+def test_windows_do_not_depend_on_the_blocks(spark, monkeypatch, block_turns, budget):
+    monkeypatch.setattr("quillwort.llm.chat_windows.BLOCK_TURNS", block_turns)
+    random, lengths = Random(block_turns), [0, 1, 5, 9, 30, 100]
+    talks = [
+        [("system", "s" * 40 * conv_id)] * (conv_id % 2)
+        + [(random.choice(["user", "assistant"]), "x" * random.choice(lengths)) for _ in range(n)]
+        for conv_id, n in enumerate([600, 300, 8, 20])
+    ]
+    rows = [(n, at, *turn) for n, talk in enumerate(talks) for at, turn in enumerate(talk)]
+    windows = format_windows(local_rows(spark, TURNS, rows), F.length, budget)
+    planned = ((n, *w) for n, talk in enumerate(talks) for w in planned_turn_by_turn(talk, budget))
+    assert_same_rows(windows.select(windows.columns[:5]), planned)
+
+
 def test_short_conversations_are_shuffled_once_and_read_back_in_any_order(spark):
     said = [(("user", "assistant")[at % 2], f"turn {at}") for at in range(9)]
     rows = [(conv_id, at, *turn) for at, turn in enumerate(said) for conv_id in range(20)]
@@ -91,7 +123,7 @@ def test_a_long_conversation_of_one_repeated_row_without_an_id(spark, tiny_limit
     turns = local_rows(spark, TURNS, [(None, None, "assistant", "again")] * 30)
     read_back = conversation_digests(format_windows(turns, F.length))
     assert_same_rows(
-        read_back.drop("formatted_chars"), [(*digests(None, [("assistant", "again")] * 30), 5)]
+        read_back.drop("formatted_chars"), [(*digests(None, [("assistant", "again")] * 30), 1)]
     )
 
 
