@@ -192,6 +192,18 @@ LONG_LICENCES = [
     ("MPL-2.0", 11905, "32f3849c581358199061796ece91eacc324af79b061a53d8db5b1195184c6e87"),
 ]
 
+# The words with which those long licences begin.
+LONG_OPENINGS = (
+    "Apache License",
+    "The Artistic License",
+    "Creative Commons Legal Code",
+    "GNU Free Documentation License",
+    "GNU General Public License",
+    "GNU Library General Public License",
+    "GNU Lesser General Public License",
+    "Mozilla Public License",
+)
+
 # The names under which licences appear as titles and in notices, beside their identifiers.
 NAMES = {
     "0BSD": "BSD Zero Clause License",

@@ -6,15 +6,17 @@ entirety, so one changed word, such as an added "not", is a different text.
 """
 
 import json
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from quillwort.functions.arrays import computed_once
 from quillwort.llm.columns import document_key, text_or_empty
-from quillwort.llm.licence_texts import LONG_LICENCES, known_wordings
+from quillwort.llm.licence_texts import LONG_LICENCES, LONG_OPENINGS, known_wordings
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import materialize_and_measure, new_folder
 from quillwort.sources.lines import line_columns
@@ -45,8 +47,20 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# A run of paragraphs is digested only if it opens like some licence and is as long as one. Both are
+# checked by their remainders, so that the sets to check against are bounded.
+OPENING_LETTERS, LEAD_CHARS = 12, 40
+REMAINDERS = 1 << 16
+
+# A full stop ends a sentence after a long word or before three words, unlike one in a name.
+_SENTENCE_END = r"\.(?:(?<=\p{L}{5}\.)\h+(?=\p{L})|\h+(?!and\h)(?=(?:[\p{L}-]++\h+){2}\p{L}))"
 # At the start of a lower-case line, after any comment marks: a copyright notice, or a list number.
-_COPYRIGHT = r"(?:copyright\h*(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\)\h*\d{4})[^\n]*+"
+_COPYRIGHT = (
+    r"(?:copyright\h*(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\)\h*\d{4})"
+    rf"[^\n]*?(?:{_SENTENCE_END}|(?![^\n]))"
+)
+# The line comments with which a source file begins, after any line that names its interpreter.
+_LEADING_COMMENT = r"\A((?:#![^\n]*+\n)?+\s*+)((#|//|--|;|%)[^\n]*+\n(?:\h*+\3[^\n]*+\n)*+)"
 _IGNORED = rf"\n[\h#*/;%>-]*+(?:{_COPYRIGHT}|\(?\d{{1,2}}[.)]\h)"
 
 
@@ -58,35 +72,44 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """Replace the ``text`` of each ``licence`` by its canonical ``size`` and ``digest``."""
+    """Replace the ``text`` of each ``licence`` by its canonical size, digest and opening."""
     spelled = known.select("licence", _respelled(_joined(_letters_by_line())).alias("unit"))
-    return spelled.select("licence", F.length("unit").alias("size"), _digest("unit"))
+    size, opening = F.length("unit").alias("size"), _opening(F.col("unit")).alias("opening")
+    return spelled.select("licence", size, _digest("unit"), opening)
 
 
 def built_in_digests(spark: SparkSession) -> DataFrame:
     """The :func:`licence_digests` of common licences, their standard headers and notices."""
     wordings = _literal_table(spark, "licence string, text string", known_wordings())
     long = _literal_table(spark, "licence string, size int, digest string", LONG_LICENCES)
-    return licence_digests(wordings).union(long)
+    titles = _literal_table(spark, "text string, licence string", zip(LONG_OPENINGS))
+    parts = [licence_digests(wordings), long, licence_digests(titles).select("opening")]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``whole_text_licence`` and ``licences`` of each document.
 
     ``whole_text_licence`` is the licence that the document is, or null; of several with one digest,
-    the least. ``licences`` also lists, sorted, those that one of its paragraphs or lines is in its
-    entirety. ``known (licence, text)`` replaces the built-in licences; its digests are broadcast if
-    they prove small. A text that is null, empty or only a copyright line matches nothing. Rows
-    equal in id and text give one row; a null id is carried through.
+    the least. ``licences`` also lists, sorted, those that a line, a paragraph or a run of
+    paragraphs is in its entirety; a file's leading comment ends a paragraph. The digests of
+    ``known (licence, text)`` replace the built-in ones, and are broadcast if they prove small. A
+    text that is null, empty or only a copyright notice matches nothing. Rows equal in id and text
+    give one row; a null id is carried through.
     """
     spark = docs.sparkSession
     listed = built_in_digests(spark) if known is None else licence_digests(known)
     digests, seen = materialize_and_measure(
-        listed.distinct(), new_folder(spark, "licences"), longest=F.max("size")
+        listed.distinct(),
+        new_folder(spark, "licences"),
+        longest=F.max("size"),
+        sizes=F.collect_set(F.col("size") % REMAINDERS),
+        openings=F.collect_set("opening"),
     )
 
-    letters = F.col("letters")
-    parts = F.concat(F.array(letters), F.split(letters, "\n\n+"), F.split(letters, "\n"))
+    letters, paragraphs = F.col("letters"), F.split("letters", "\n\n+")
+    runs = computed_once(paragraphs, partial(_runs, seen))
+    parts = F.concat(F.array(letters), paragraphs, F.split(letters, "\n"), runs)
     units = (
         docs.select("doc_id", document_key().alias("key"), _letters_by_line().alias("letters"))
         .select("doc_id", "key", F.posexplode_outer(F.array_distinct(parts)).alias("at", "part"))
@@ -103,6 +126,34 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ).drop("key")
 
 
+def _runs(known: Mapping[str, Any], paragraphs: Column) -> Column:
+    """The runs of paragraphs that have one of the ``known`` openings and sizes."""
+
+    def opens(at: Column) -> Column:
+        first, second = (F.left(F.get(paragraphs, at + n), F.lit(LEAD_CHARS)) for n in (-1, 0))
+        lead = _joined(F.concat_ws("", first, second))
+        return _opening(_respelled(lead)).isin(*known["openings"])
+
+    def extended(run: Column, paragraph: Column) -> Column:
+        size, n = run["size"] + F.length(_respelled(_joined(paragraph))), run["n"] + 1
+        fits = (size % REMAINDERS).isin(*known["sizes"])
+        ends = F.when(fits, F.array_append(run["ends"], n)).otherwise(run["ends"])
+        longer = F.struct(size.alias("size"), n.alias("n"), ends.alias("ends"))
+        return F.when(run["size"] < (known["longest"] or 0), longer).otherwise(run)
+
+    def from_start(at: Column) -> Column:
+        none = F.expr("struct(0 AS size, 0 AS n, cast(array() AS array<int>) AS ends)")
+        ends = F.aggregate(F.slice(paragraphs, at, known["longest"] or 0), none, extended)["ends"]
+        return F.transform(ends, lambda n: F.array_join(F.slice(paragraphs, at, n), ""))
+
+    starts = F.filter(F.sequence(F.lit(1), F.size(paragraphs)), opens)
+    return F.flatten(F.transform(starts, from_start))
+
+
+def _opening(unit: Column) -> Column:
+    return F.pmod(F.hash(F.left(unit, F.lit(OPENING_LETTERS))), REMAINDERS)
+
+
 def _literal_table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     listed = F.lit(json.dumps([dict(zip(schema.names, row)) for row in rows]))
@@ -111,7 +162,8 @@ def _literal_table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> Data
 
 def _letters_by_line() -> Column:
     """The letters and digits of the ``text`` in lower case, line by line, without ignored parts."""
-    lines = F.concat(F.lit("\n"), F.lower(text_or_empty()))
+    set_apart = F.regexp_replace(text_or_empty(), _LEADING_COMMENT, "$1\n$2\n")
+    lines = F.concat(F.lit("\n"), F.lower(set_apart))
     worded = F.replace(F.regexp_replace(lines, _IGNORED, "\n"), F.lit("&"), F.lit("and"))
     return F.btrim(F.regexp_replace(worded, r"[^\p{L}\p{N}\n]+", ""), F.lit("\n"))
 

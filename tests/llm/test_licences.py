@@ -1,15 +1,17 @@
 import re
 import textwrap
+from functools import reduce
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 
 from quillwort.llm import jobs, licence_texts
 from quillwort.llm.licence_texts import BSD_3_CLAUSE, MIT, MPL_HEADER
-from quillwort.llm.licences import licence_digests, scan_licences
+from quillwort.llm.licences import EQUIVALENT_SPELLINGS, licence_digests, scan_licences
 from quillwort.plans.sizing import local_rows
 from tests.llm.support import assert_native, documents, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder, duckdb_rows, tuples
 
 # Where Debian and its relatives keep the published texts, and the files' SPDX identifiers.
 PUBLISHED = Path("/usr/share/common-licenses")
@@ -114,11 +116,55 @@ def test_tags_and_complete_headers_of_source_files(spark):
     )
 
 
+def test_licences_of_several_paragraphs_are_found_within_files(spark):
+    # The files and their copyright holders are made up for the test.
+    forms = [
+        lambda text: f"Copyright 2031 A. N. Example\n\n{text}\n\nint main() {{}}",
+        lambda text: "/*\n * " + text.replace("\n", "\n * ") + "\n */\nint main() {}",
+        lambda text: "#!/bin/sh\n# " + text.replace("\n", "\n# ") + "\nexit 0",
+        lambda text: "// " + text.replace("\n", "\r\n// ") + "\r\n#include <a.h>",
+        lambda text: "A paragraph.\n\n" * 3000 + f"{text}\n\nThe end.",
+    ]
+    cases = [(n, form(text.strip())) for n, text in licence_texts.TEXTS.items() for form in forms]
+    found = scan_licences(documents(spark, enumerate(text for _, text in cases)))
+    assert_same_rows(found, [(at, None, [name]) for at, (name, _) in enumerate(cases)])
+
+
+def test_only_the_sentence_of_a_copyright_notice_is_ignored(spark):
+    # The copyright holders are made up for the test.
+    cases = [
+        ("Copyright 2020 X. Licensed under the MIT License.", "MIT"),
+        (f"Copyright 2020 X. Commercial use is forbidden.\n{MIT}", None),
+        (f"Copyright 2020 Example. Noncommercial only.\n{MIT}", None),
+        (f"Copyright 2020 J. R. Example, Inc. and its many affiliates.\n{MIT}", "MIT"),
+    ]
+    found = scan_licences(documents(spark, enumerate(text for text, _ in cases)))
+    assert_same_rows(found, [(at, whole, ["MIT"]) for at, (_, whole) in enumerate(cases)])
+
+
+def test_the_sample_documents_equal_a_scan_of_all_runs_in_plain_python(spark):
+    def canonical(text):
+        text = re.sub(r"(?m)^(copyright ?(\(c\)|\d{4})|©).*?(\. |$)", "", text.lower())
+        letters = "".join(filter(str.isalnum, text.replace("&", "and")))
+        letters = letters.replace("allrightsreserved", "") or letters
+        return reduce(lambda text, pair: text.replace(*pair), EQUIVALENT_SPELLINGS.items(), letters)
+
+    known = {canonical(text): licence for licence, text in licence_texts.known_wordings()}
+    folder, expected = data_folder("sf0.01"), []
+    for doc_id, text in tuples(duckdb_rows(folder, "SELECT doc_id, text FROM documents")):
+        paragraphs = list(map(canonical, re.split(r"\n\W*\n", text)))
+        runs = (run for at in range(len(paragraphs)) for run in accumulate(paragraphs[at:][:12]))
+        units = known.keys() & {*runs, *map(canonical, text.split("\n"))}
+        expected.append((doc_id, known.get(canonical(text)), sorted({known[u] for u in units})))
+    assert any(licences for *_, licences in expected)
+    assert_same_rows(jobs.document_licences(spark, folder), expected)
+
+
 @pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no published licence texts")
 def test_long_licences_are_known_in_their_entirety(spark):
     forms = list(published_forms())
     digests = licence_digests(local_rows(spark, "licence string, text string", forms))
-    assert_same_rows(digests.distinct(), licence_texts.LONG_LICENCES)
+    assert_same_rows(digests.drop("opening").distinct(), licence_texts.LONG_LICENCES)
 
     # The copyright holder and the changed term are made up for the test.
     apache = (PUBLISHED / "Apache-2.0").read_text()
@@ -128,6 +174,9 @@ def test_long_licences_are_known_in_their_entirety(spark):
     found = scan_licences(documents(spark, enumerate(text for _, text in forms)))
     expected = enumerate(licence for licence, _ in forms)
     assert_same_rows(found.select("doc_id", "whole_text_licence"), expected)
+    inside = (f"Notes.\n\n{(PUBLISHED / file).read_text()}\n\nMore." for file in PUBLISHED_FILES)
+    listed = sorted(scan_licences(documents(spark, enumerate(inside))).collect())
+    assert all(name in row.licences for row, name in zip(listed, PUBLISHED_FILES.values()))
 
 
 def test_own_licences_from_a_folder(spark, tmp_path):
