@@ -23,6 +23,7 @@ from quillwort.llm.columns import has_word, text_or_empty, words_of
 
 log = logging.getLogger(__name__)
 
+MIN_WORDS = 50
 SYMBOLS = "[#*$%&|<>]"
 PHRASE_WORDS = 3
 
@@ -73,7 +74,7 @@ class Measures(NamedTuple):
 def base_rules(measures: Measures) -> list[Rule]:
     """Too short to learn from, or mostly repetition."""
     return [
-        Rule("too_few_words", measures.n_words < 50),
+        Rule("too_few_words", measures.n_words < MIN_WORDS),
         Rule("repeated_phrases", 100 * measures.n_repeat_words > 50 * measures.n_words),
     ]
 

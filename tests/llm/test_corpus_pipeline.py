@@ -40,6 +40,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted((row.doc_id, row.ids, row.round_trip) for row in encoded) == expected
 
 
+def test_the_remains_of_a_near_copy_do_not_reach_the_mix(spark):
+    random = Random(13)
+    lines = [prose(random, 20) for _ in range(12)]
+    texts = ["\n".join(lines), "\n".join([*lines[:5], prose(random, 20), *lines[6:]]), "short"]
+    docs = local_rows(spark, DOCUMENTS, [(n, text, "en", "a", 0) for n, text in enumerate(texts)])
+    stages, before = dict(corpus_pipeline.STAGES), spark.conf.getAll
+    encoded = stages["sentencepiece"](spark, stages["line_dedup"](spark, docs, ""), "")
+    assert sorted(row.doc_id for row in encoded.collect()) == [0, 2] and spark.conf.getAll == before
+
+
 def test_each_stage_takes_rows_of_nulls(spark):
     docs = local_rows(spark, DOCUMENTS, [(None,) * 5, (None,) * 5, (1, "", None, None, None)])
     counts = {
