@@ -8,72 +8,18 @@ stages but the last return the columns that they are given, any extra ones inclu
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quillwort.llm.columns import has_word, packed, text_or_empty, unpacked, words_of
-from quillwort.llm.inputs import PIECE_MODEL, on_all_cores, read_corpus_table, tokenizer_file
-from quillwort.llm.line_dedup import dedup_lines
-from quillwort.llm.mixing import cyclic_weights, mix_sources, repeat_copies
-from quillwort.llm.near_duplicates import drop_near_duplicates
-from quillwort.llm.quality_rules import drop_rejected
-from quillwort.llm.sentence_pieces import SentencePieceCodec
+from quillwort.llm import stages
+from quillwort.llm.inputs import on_all_cores, read_corpus_table
 from quillwort.llm.text_batches import SMALL_BATCHES
 from quillwort.plans.workspace import default_settings, output_folder, store
 
-SOURCE_WEIGHTS = (3, 1, 2)
-TOTAL_SHARE = 1.5
-MAX_COPIES = 2
-
-
-def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, which include null and empty texts."""
-    return drop_rejected(docs)
-
-
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and documents that lose all their words.
-
-    ``n_chars`` follows a changed text. Other rows, null and empty texts too, stay as they are.
-    """
-    cleaned = dedup_lines(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    text, is_unchanged = F.col("text"), F.size("removed_lines") == 0
-    n_chars = F.when(is_unchanged, F.col("row.n_chars")).otherwise(F.length(text))
-    return unpacked(cleaned.where(is_unchanged | has_word(text)), text=text, n_chars=n_chars)
-
-
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are at least 80% alike.
-
-    Texts without a word are in no group. Of repeated rows, one stays.
-    """
-    return drop_near_duplicates(docs)
-
-
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that each source, null included, has its share of words."""
-    size = F.size(words_of(text_or_empty()))
-    sized = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size)
-    weights = cyclic_weights(docs, SOURCE_WEIGHTS)
-    return unpacked(repeat_copies(mix_sources(sized, weights, TOTAL_SHARE, MAX_COPIES)))
-
-
-def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ids, none for a null one, and check that they decode to it.
-
-    The result is computed only when it is written. So the limit on the size of Arrow batches, which
-    the earlier stages set for their own work, stays on the session, unless that has one.
-    """
-    for name, value in SMALL_BATCHES.items():
-        spark.conf.set(name, spark.conf.get(name, value))
-    return SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL)).encode(docs).drop("text")
-
-
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
-    ("quality_rules", filter_by_quality),
-    ("line_dedup", remove_repeated_lines),
-    ("near_dedup", remove_near_duplicates),
-    ("mixing", mix_to_weights),
-    ("sentencepiece", encode_pieces),
+    ("quality_rules", stages.filter_by_quality),
+    ("line_dedup", stages.remove_repeated_lines),
+    ("near_dedup", stages.remove_near_duplicates),
+    ("mixing", stages.mix_to_weights),
+    ("sentencepiece", stages.encode_pieces),
 ]
 
 

@@ -4,8 +4,8 @@ The distance counts differing positions over the sample's length. It is infinite
 sequence is shorter, or if either has anything but A, C, G and T in those positions.
 
 A panel of checked small size is broadcast, and samples are matched without a shuffle. A larger
-one stays distributed. Distinct samples are then looked up by :mod:`segment_probes`, which find every
-match within a growing radius: for 100 bases, first 7 mismatches, then 15 and then 31.
+one stays distributed. Distinct samples are then looked up by :mod:`segment_probes`, which find
+every match within a growing radius: for 100 bases, first 7 mismatches, then 15 and then 31.
 The panel is scanned in tiles only for what that leaves open. No index can help there, as unrelated
 sequences are all about equally far apart; :mod:`sequence_hashing` does without that scan.
 """
