@@ -14,9 +14,12 @@ from tests.test_recovery import lose_executor_state
     [
         corpus_pipeline.run,
         jobs.conversation_windows,
+        jobs.document_jaccard_components,
         jobs.document_licences,
+        jobs.document_manifest,
         jobs.document_quality_scores,
         jobs.embedding_top_matches,
+        jobs.embedding_whitened_components,
     ],
 )
 def test_a_job_survives_repeated_losses(spark, monkeypatch, job):
