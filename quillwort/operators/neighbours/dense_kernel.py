@@ -21,7 +21,7 @@ def nearest_distances(probes: np.ndarray, items: np.ndarray, depth: int) -> np.n
     """
     items = _without_surplus(items, depth)
     width, nearest = min(depth + 1, len(items)), []
-    for block, lower in _squared_distances(probes, items, -_ROUNDING):
+    for block, lower in squared_distances(probes, items, -_ROUNDING):
         shortlist = np.argpartition(lower, width - 1, axis=1)[:, :width]
         squares = np.sort(_squared_norms(items[shortlist] - probes[block, None]))[:, :depth]
         beyond = np.take_along_axis(lower, shortlist[:, -1:], axis=1)[:, 0].clip(0)
@@ -36,7 +36,7 @@ def nearest_pivots(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest pivot, and a distance within which it has ``depth`` of them."""
     homes, bounds = np.empty(len(vectors), np.int64), np.full(len(vectors), np.inf)
-    for block, upper in _squared_distances(vectors, pivots, _ROUNDING):
+    for block, upper in squared_distances(vectors, pivots, _ROUNDING):
         homes[block] = upper.argmin(axis=1)
         if depth <= len(pivots):
             bounds[block] = np.sqrt(np.partition(upper, depth - 1, axis=1)[:, depth - 1])
@@ -52,9 +52,9 @@ def cells_in_reach(
     with a finite radius keeps only its ``limit`` nearest pivots.
     """
     reached = np.empty((len(vectors), len(pivots)), bool)
-    for block, squares in _squared_distances(vectors, pivots):
+    for block, squares in squared_distances(vectors, pivots):
         homes, home = np.unique(squares.argmin(axis=1), return_inverse=True)
-        spans = np.vstack([s for _, s in _squared_distances(pivots[homes], pivots, _ROUNDING)])
+        spans = np.vstack([s for _, s in squared_distances(pivots[homes], pivots, _ROUNDING)])
         radius, excess = radii[block, None], squares - squares.min(axis=1, keepdims=True)
         tolerance = 100 * _ROUNDING * (squares.max(axis=1, keepdims=True) + radius**2)
         with np.errstate(invalid="ignore"):
@@ -65,7 +65,7 @@ def cells_in_reach(
     return reached
 
 
-def _squared_distances(
+def squared_distances(
     probes: np.ndarray, items: np.ndarray, error: float = 0.0
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """Blocks of probes against all items, biased by a relative ``error`` to give a safe bound."""

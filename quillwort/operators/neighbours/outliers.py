@@ -2,7 +2,8 @@
 
 The neighbours in a point's own cell bound its score from above, at a cost linear in the table. An
 exact score then needs only the cells whose border is nearer than that bound, and the greatest
-scores need only the points whose bound is high enough (Bay and Schwabacher, KDD 2003).
+scores need only the points whose bound is high enough (Bay and Schwabacher, KDD 2003). Where
+there are many such cells, a :mod:`projection` first rules most of them out.
 """
 
 import logging
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours.dense_kernel import nearest_distances
 from quillwort.operators.neighbours.pivot_tree import PivotTree
+from quillwort.operators.neighbours.projection import cells_worth_a_visit, fit_sketch
 from quillwort.operators.ranking import top_k, top_k_per_group
 from quillwort.plans.batches import list_lengths, list_values, to_matrix
 from quillwort.plans.tiles import apply_in_shares, apply_in_tiles
@@ -29,6 +31,8 @@ SPARE_CANDIDATES = 64
 AUDIT_POINTS = 256
 # How many cells a point visits in each successive attempt at an estimate.
 CELL_BUDGETS = (6, 36, 216)
+# Among fewer packs, a point has near neighbours in too many for its sketch to save any traffic.
+MIN_SCREENED_PACKS = 32
 
 # Distances this close to a limit may still equal it once both are rounded.
 _SLACK = 2 * 10.0**-DECIMALS
@@ -93,12 +97,20 @@ class OutlierSearch:
 
     def _refine(self, some: DataFrame) -> DataFrame:
         """The exact scores of some of the points, from all cells within their bounds."""
-        return self._score(some, self._tree.route(some.where("bound > 0"), 1, None))
+        loose = some.where("bound > 0")
+        if self._tree.n_packs < MIN_SCREENED_PACKS:
+            return self._score(some, self._tree.route(loose, 1, None))
+        sketch = fit_sketch(self._points.select("id", "vec"))
+        sides = self._tree.route(loose, 1, None, sketch), self._items().withColumn("vec", sketch)
+        visits = cells_worth_a_visit(*sides, self._depth)
+        return self._score(some, loose.select("id", "vec", "bound").join(visits, "id"))
+
+    def _items(self) -> DataFrame:
+        return self._points.selectExpr("id", "vec", "cell AS home", "pack AS cell")
 
     def _score(self, some: DataFrame, probes: DataFrame) -> DataFrame:
-        items = self._points.selectExpr("id", "vec", "cell AS home", "pack AS cell")
         kernel = partial(_distances_in_tile, self._depth)
-        distances = apply_in_tiles(probes, items, kernel, _DISTANCES, self._size)
+        distances = apply_in_tiles(probes, self._items(), kernel, _DISTANCES, self._size)
         return _least(self._deepest(distances), some.select("id", F.round("bound", DECIMALS)))
 
     def _settle_top(self, m: int) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours.dense_kernel import cells_in_reach, nearest_pivots
@@ -61,16 +61,26 @@ class PivotTree:
             self._levels.append(pivots)
             self.members = _by_cell(self._descend(self.members, pivots, partial(_settle, n_near)))
 
-    def route(self, probes: DataFrame, ratio: float, n_cells: int | None) -> DataFrame:
+    @property
+    def n_packs(self) -> float:
+        """About how many packs there are."""
+        return self._n_points / POINTS_PER_CELL / CELLS_PER_PACK
+
+    def route(
+        self, probes: DataFrame, ratio: float, n_cells: int | None, vec: Column | None = None
+    ) -> DataFrame:
         """One row per probe and pack, as ``cell``, with the ``homes``, its cells, to look in.
 
         These are the cells that come nearer than the probe's ``bound`` over ``ratio``. With
-        ``n_cells``, a probe follows only its nearest :meth:`branches` at each level.
+        ``n_cells``, a probe follows only its nearest :meth:`branches` at each level. ``vec`` is
+        what to send in place of a probe's vector.
         """
         branch = partial(_branch, ratio, n_cells and self.branches(n_cells))
         for pivots in self._levels[:-1]:
             probes = _by_cell(self._descend(probes, pivots, branch))
-        return self._descend(probes, self._levels[-1], branch).withColumnRenamed("pack", "cell")
+        routed = self._descend(probes, self._levels[-1], branch)
+        routed = routed if vec is None else routed.withColumn("vec", vec)
+        return _by_pack(routed).withColumnRenamed("pack", "cell")
 
     def branches(self, n_cells: int) -> int:
         """How many pivots to follow at each level, to reach about so many cells."""
@@ -85,13 +95,15 @@ class PivotTree:
             routed = rows.mapInArrow(choose_at_top, _ROUTED)
         else:
             routed = apply_in_tiles(rows, pivots, choose, _ROUTED)
-        if not fits_one_tile(self._n_points):
-            routed = materialize(routed)
-        return routed.select("id", "vec", "bound", F.inline("packs"))
+        return routed if fits_one_tile(self._n_points) else materialize(routed)
+
+
+def _by_pack(routed: DataFrame) -> DataFrame:
+    return routed.select("id", "vec", "bound", F.inline("packs"))
 
 
 def _by_cell(routed: DataFrame) -> DataFrame:
-    return routed.withColumn("cell", F.explode("homes")).drop("homes")
+    return _by_pack(routed).withColumn("cell", F.explode("homes")).drop("homes")
 
 
 def _settle(n_near: int, points: pa.Table, pivots: pa.Table) -> pa.Table:

@@ -21,6 +21,7 @@ TINY_LIMITS = {
     "quillwort.operators.neighbours.list_walk.DENSE_WEIGHTS": 1000,
     "quillwort.operators.neighbours.list_walk.FIRST_STRETCH": 4,
     "quillwort.operators.neighbours.list_walk.STEP_WORDS": 3000,
+    "quillwort.operators.neighbours.outliers.MIN_SCREENED_PACKS": 0,
     "quillwort.operators.neighbours.outliers.SPARE_CANDIDATES": 2,
     "quillwort.operators.neighbours.pivot_tree.FAN_OUT": 5,
     "quillwort.operators.neighbours.pivot_tree.POINTS_PER_CELL": 16,

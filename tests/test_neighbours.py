@@ -3,7 +3,14 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 
 from quillwort.jobs import abstracts, abstracts_sql, points, points_sql, sequences, sequences_sql
-from quillwort.operators.neighbours import documents, first_radii, list_walk, outliers, pivot_tree
+from quillwort.operators.neighbours import (
+    documents,
+    first_radii,
+    list_walk,
+    outliers,
+    pivot_tree,
+    projection,
+)
 from quillwort.operators.neighbours.dense_kernel import nearest_distances
 from quillwort.plans.sizing import local_rows
 from tests.support import (
@@ -188,6 +195,31 @@ def test_a_probe_travels_once_per_pack_and_skips_far_cells(spark, monkeypatch):
     assert copies < 3 and 5 * copies < visits < 64 / 2
 
 
+@pytest.mark.parametrize(("scale", "share"), [("sf0.01", 0.3), ("sf0.1", 0.15)])
+def test_sketches_keep_whole_vectors_from_most_cells(spark, monkeypatch, scale, share):
+    def counting(probes, *others):
+        sent.append(probes.selectExpr("count(*)", "sum(size(homes))").first())
+        return in_tiles(probes, *others)
+
+    sent, in_tiles, source = [], outliers.apply_in_tiles, data_folder(scale)
+    monkeypatch.setattr(pivot_tree, "POINTS_PER_CELL", 5)
+    monkeypatch.setattr(pivot_tree, "CELLS_PER_PACK", 4)
+    monkeypatch.setattr(outliers, "MIN_SCREENED_PACKS", 0)
+    for module in (projection, outliers):
+        monkeypatch.setattr(module, "apply_in_tiles", counting)
+    exact = duckdb_rows(source, points_sql.POINT_OUTLIER_SCORES)
+    assert_same_rows(points.point_outlier_scores(spark, source), exact)
+    assert all(whole <= share * sketched for sketched, whole in zip(*sent))
+
+
+def test_sketches_lose_no_neighbour_far_from_the_origin(spark, as_if_large):
+    random = np.random.default_rng(8)
+    matrix = random.normal(size=(90, 40)) + np.repeat([0, 1e5, -1e9], 30)[:, None]
+    matrix[:2] = [[1e60], [1.0]]
+    scores = outliers.OutlierSearch(point_table(spark, matrix), k=3).scores()
+    assert_same_rows(scores, enumerate(np.sort(all_distances(matrix, matrix))[:, 3]))
+
+
 def test_searches_of_stored_vectors_fit_nothing(spark, awkward, tmp_path, monkeypatch):
     vectors = tuples(abstracts.abstract_tfidf(spark, awkward, output=str(tmp_path)))
     doc_id = vectors[0][1]
