@@ -107,7 +107,7 @@ class Round:
         for at, step in enumerate(self.steps):
             gradients, tally = self._gradients(weights, row_nos, lines.slice(at * share, share))
             for name, planes in state.items():
-                update(planes, gradients[name], settings.rate, step + 1)
+                update(planes, gradients[name], settings, step + 1)
             tallies.extend(tally)
 
         worker, n_bytes = lines["worker"][0], 0
@@ -174,7 +174,7 @@ class Round:
         """How rows change over the round's steps without any gradient."""
         state = start.copy()
         for step in self.steps:
-            OPTIMIZERS[self.settings.optimizer].update(state, 0.0, self.settings.rate, step + 1)
+            OPTIMIZERS[self.settings.optimizer].update(state, 0.0, self.settings, step + 1)
         return state - start
 
     def _planes(self, rows: ListColumn, bits: int = 32) -> np.ndarray:

@@ -6,29 +6,33 @@ from typing import NamedTuple
 
 import numpy as np
 
+from quillwort.models.networks.settings import Settings
+
 ADAGRAD_START = 0.1
-ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.999), 1e-8
+ADAM_DECAYS = (0.9, 0.999)
+
+Gradient = np.ndarray | float
 
 
 class Optimizer(NamedTuple):
-    """``update(state, gradient, rate, step)`` works in place, with steps counted from 1."""
+    """``update(state, gradient, settings, step)`` works in place, with steps counted from 1."""
 
-    update: Callable[[np.ndarray, np.ndarray | float, float, int], None]
+    update: Callable[[np.ndarray, Gradient, Settings, int], None]
     n_planes: int
 
 
-def _adagrad(state: np.ndarray, gradient: np.ndarray | float, rate: float, _step: int) -> None:
+def _adagrad(state: np.ndarray, gradient: Gradient, settings: Settings, _step: int) -> None:
     weights, second = state
     second += gradient**2
-    weights -= rate * gradient / np.sqrt(ADAGRAD_START + second)
+    weights -= settings.rate * gradient / np.sqrt(ADAGRAD_START + second)
 
 
-def _adam(state: np.ndarray, gradient: np.ndarray | float, rate: float, step: int) -> None:
+def _adam(state: np.ndarray, gradient: Gradient, settings: Settings, step: int) -> None:
     (weights, first, second), (first_decay, second_decay) = state, ADAM_DECAYS
     first += (1 - first_decay) * (gradient - first)
     second += (1 - second_decay) * (gradient**2 - second)
-    unbiased_rate = rate * math.sqrt(1 - second_decay**step) / (1 - first_decay**step)
-    weights -= unbiased_rate * first / (np.sqrt(second) + ADAM_EPSILON)
+    unbiased_rate = settings.rate * math.sqrt(1 - second_decay**step) / (1 - first_decay**step)
+    weights -= unbiased_rate * first / (np.sqrt(second) + settings.epsilon)
 
 
 OPTIMIZERS = {"adagrad": Optimizer(_adagrad, 2), "adam": Optimizer(_adam, 3)}

@@ -12,6 +12,8 @@ class Settings:
 
     - ``max_gradient``: a longer gradient is scaled down to this norm. Without it, one worker's
       exploding gradient can undo a wide recurrent network.
+    - ``epsilon``: Adam moves a weight by less than its rate if the gradient is below this. With a
+      tiny one, all weights of a wide LSTM move by the full rate at once, and its gates saturate.
     - ``workers``: the tasks to which a batch is dealt. By default there is one for every 25 lines
       and at least eight, so a larger batch uses more of a cluster.
     - ``sync_every``: the steps of a round, after which the workers' networks are averaged.
@@ -28,6 +30,7 @@ class Settings:
     steps: int = 10_000
     seed: int = 0
     max_gradient: float | None = None
+    epsilon: float = 1e-8
     workers: int | None = None
     sync_every: int = 20
     change_bits: int = 32
@@ -49,5 +52,7 @@ DEFAULTS = {
     "mlp": Settings("mlp", 1000, "adam", rate=0.01, batch_size=150, change_bits=16),
     "rnn": Settings("rnn", 1000, "adagrad", rate=0.02, batch_size=100, max_gradient=1),
     "skip_rnn": Settings("skip_rnn", 200, "adagrad", rate=0.01, batch_size=200, max_gradient=5),
-    "lstm": Settings("lstm", 800, "adam", 0.01, batch_size=150, max_gradient=1, change_bits=16),
+    "lstm": Settings(
+        "lstm", 800, "adam", rate=0.01, batch_size=150, max_gradient=1, epsilon=0.01, change_bits=16
+    ),
 }

@@ -64,7 +64,7 @@ def average_of_whole_networks(parameters, draws):
                 logits, backward = forward("mlp", weights, inputs_of("mlp", texts))
                 gradients = backward((softmax(logits) - np.eye(4)[list(labels)]) / len(labels))
                 for name, planes in own.items():
-                    OPTIMIZERS["adam"].update(planes, gradients[name], 0.01, step + 1)
+                    OPTIMIZERS["adam"].update(planes, gradients[name], BRIEF, step + 1)
         state = {name: np.mean([own[name] for own in copies], axis=0) for name in state}
     return {name: planes[0] for name, planes in state.items()}
 
