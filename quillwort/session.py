@@ -17,7 +17,7 @@ SETTINGS = {
     # Loops plan many small queries: do not describe each in full, or compile the same code twice.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Only ASCII is ever lower-cased, and loading the ICU case tables takes seconds.
+    # The JVM's own case tables suffice here, and loading those of ICU takes seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # No job adds classes to its session, and looking for such classes slows every compilation.
     "spark.sql.artifact.isolation.enabled": "false",
