@@ -44,9 +44,18 @@ AUDIT_QUERIES = 256
 _VECTOR = ("id", "indices", "weights")
 
 
-def nearest_documents(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    """Exactly the ``k`` nearest documents to each query."""
+def nearest_documents(
+    queries: DataFrame, documents: DataFrame, k: int, skip_self: bool = False
+) -> DataFrame:
+    """Exactly the ``k`` nearest documents to each query.
+
+    ``skip_self`` leaves out the document with the query's own id.
+    """
     _check(k)
+    if skip_self and queries is documents:
+        return nearest_peers(documents, k)
+    if skip_self:
+        return _best(nearest_documents(queries, documents, k + 1).where("query != id"), k)
     queries, asked = _prepared(queries.select(*_VECTOR))
     if asked["load"] <= MAX_BROADCAST_LOAD:
         return _scan(queries, documents, k)

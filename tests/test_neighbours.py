@@ -90,6 +90,13 @@ def test_peer_search_equals_brute_force(spark, burstiness, n_documents, any_size
     assert_same_rows(found, brute_force_neighbours(corpus, corpus, 4, are_peers=True))
 
 
+def test_some_documents_as_queries_skip_themselves(spark):
+    corpus = sparse_matrix(4, 30, 3)
+    table = sparse_table(spark, corpus)
+    found = documents.nearest_documents(table.where("id < 9"), table, k=4, skip_self=True)
+    assert_same_rows(found, brute_force_neighbours(corpus[:9], corpus, 4, are_peers=True))
+
+
 def test_the_walk_compares_no_pair_twice(spark, comparisons, any_size):
     corpus = np.unique(sparse_matrix(3, 150, 3), axis=0)
     assert documents.nearest_peers(sparse_table(spark, corpus), k=4).count() == 4 * len(corpus)
