@@ -1,4 +1,8 @@
-"""Hamming distances within one tile of valid DNA sequences, 64 bases to a machine word."""
+"""Hamming distances within one tile of valid DNA sequences, 64 bases to a machine word.
+
+Mismatches only add up, so a pair is abandoned once it has more than its sample's *bound*, the least
+distance known so far. Pairs that merely equal the bound go on, since ties are counted.
+"""
 
 from collections.abc import Iterator
 
@@ -10,31 +14,33 @@ from quillwort.plans.batches import true_cells
 
 BLOCK_PAIRS = 1 << 16
 INFINITE = 1 << 30
+# Picking out the open pairs of a block pays once they are no more than this share of it.
+SPARSE_SHARE = 1 / 8
 
 
 def nearest_entries(
-    samples: pa.ChunkedArray, entries: pa.ChunkedArray
+    samples: pa.ChunkedArray, entries: pa.ChunkedArray, bounds: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sample row, entry row and distance of every sample's nearest entries, block by block."""
+    """Sample row, entry row and distance of every sample's nearest entries, block by block.
+
+    A sample whose nearest entries lie beyond its one of the ``bounds`` is left out.
+    """
     lengths, reach = count_bases(samples), count_bases(entries)
-    widths = -(-lengths // 64)
+    widths, bounds = -(-lengths // 64), np.minimum(bounds, lengths).astype(np.int32)
     for width in np.unique(widths[widths > 0]):
         rows = np.flatnonzero(widths == width)
         columns = np.flatnonzero(reach >= lengths[rows].min())
         if not len(columns):
             continue
-        high, low, used = _bit_planes(samples.take(rows), width)[..., None]
-        entry_high, entry_low, _ = _bit_planes(entries.take(columns), width)
+        own = _bit_planes(samples.take(rows), width)
+        other = _bit_planes(entries.take(columns), width)
         step = max(1, BLOCK_PAIRS // len(columns))
         for block in (slice(start, start + step) for start in range(0, len(rows), step)):
-            distance = (reach[columns] < lengths[rows[block], None]) * np.int32(INFINITE)
-            for at in range(width):
-                differs = (high[at, block] ^ entry_high[at]) | (low[at, block] ^ entry_low[at])
-                distance += np.bitwise_count(differs & used[at, block])
-            least = distance.min(axis=1, initial=INFINITE - 1)
-            row, column = true_cells(distance == least[:, None])
+            some = rows[block]
+            too_short = reach[columns] < lengths[some, None]
+            row, column, distance = _nearest_pairs(own[..., block], other, too_short, bounds[some])
             if len(row):
-                yield rows[block][row], columns[column], least[row]
+                yield some[row], columns[column], distance
 
 
 def distances(
@@ -51,8 +57,7 @@ def distances(
         other = _bit_planes(entries.take(columns), width)
         found[pairs] = 0
         for at in range(width):
-            (high, low, used), (entry_high, entry_low, _) = own[:, at, row], other[:, at, column]
-            found[pairs] += np.bitwise_count(((high ^ entry_high) | (low ^ entry_low)) & used)
+            found[pairs] += _mismatches(own[:, at, row], other[:, at, column])
     return found
 
 
@@ -61,6 +66,38 @@ def count_bases(bases: pa.ChunkedArray) -> np.ndarray:
     return pc.binary_length(bases).fill_null(0).to_numpy()
 
 
+def _nearest_pairs(
+    own: np.ndarray, other: np.ndarray, excluded: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare a block word by word: as a matrix while many pairs are open, then only those."""
+    width, distance = own.shape[1], excluded * np.int32(INFINITE)
+    for done in range(1, width + 1):
+        distance += _mismatches(own[:, done - 1, :, None], other[:, done - 1])
+        if done.bit_count() == 1 or done == width:
+            # Finishing the entry that leads so far tightens the bound for all the others.
+            leader = distance.argmin(axis=1)
+            rest = _mismatches(own[:, done:], other[:, done:, leader]).sum(axis=0, dtype=np.int32)
+            bounds = np.minimum(bounds, distance[np.arange(len(leader)), leader] + rest)
+        is_open = distance <= bounds[:, None]
+        if np.count_nonzero(is_open) <= SPARSE_SHARE * is_open.size:
+            break
+    row, column = true_cells(is_open)
+    distance = distance[row, column]
+    for at in range(done, width):
+        distance += _mismatches(own[:, at, row], other[:, at, column])
+        is_open = distance <= bounds[row]
+        row, column, distance = row[is_open], column[is_open], distance[is_open]
+    np.minimum.at(bounds, row, distance)
+    is_nearest = distance == bounds[row]
+    return row[is_nearest], column[is_nearest], distance[is_nearest]
+
+
+def _mismatches(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many of a sample's bases differ from an entry's, for each pair of machine words."""
+    (high, low, used), (entry_high, entry_low, _) = own, other
+    return np.bitwise_count(((high ^ entry_high) | (low ^ entry_low)) & used)
+
+
 def _bit_planes(bases: pa.ChunkedArray, width: int) -> np.ndarray:
     """The leading bases as 64-bit words, indexed by plane, word and sequence.
 

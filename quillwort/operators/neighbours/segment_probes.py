@@ -45,7 +45,11 @@ class Lookup(NamedTuple):
         ]
 
     def close_hits(self, samples: pa.Table, entries: pa.Table) -> pa.Table:
-        """In one tile, each sample's nearest entries of each class, if within the sure radius."""
+        """In one tile, each sample's nearest candidates of each class, unless they are unrelated.
+
+        ``is_sure`` marks those within the radius in which nothing is missed. The others match in
+        over half their bases, and only bound the least distance from above.
+        """
         lengths = hamming_kernel.count_bases(samples["bases"])
         limit, found = lengths // self.bases * (self.mismatches + 1), []
         class_no = entries["class_no"].to_numpy()
@@ -54,11 +58,13 @@ class Lookup(NamedTuple):
             _, contest = np.unique(sample << 32 | class_no[entry], return_inverse=True)
             least = np.full(len(sample), hamming_kernel.INFINITE)
             np.minimum.at(least, contest, distance)
-            is_hit = (distance == least[contest]) & (distance < limit[sample])
+            is_sure = distance < limit[sample]
+            is_hit = (distance == least[contest]) & (is_sure | (distance < lengths[sample] / 2))
             sample, entry = sample[is_hit], entry[is_hit]
             tally = {"class_no": class_no[entry], "distance": distance[is_hit]}
             keys = {"id": samples["id"].take(sample), "entry": entries["id"].take(entry)}
-            found.append(keys | tally | {"n": entries["count"].take(entry)})
+            tally |= {"n": entries["count"].take(entry), "is_sure": is_sure[is_hit]}
+            found.append(keys | tally)
         return concat_tables(found)
 
     def _candidates(self, samples: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:

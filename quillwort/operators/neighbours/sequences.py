@@ -6,11 +6,15 @@ sequence is shorter, or if either has anything but A, C, G and T in those positi
 A panel of checked small size is broadcast, and samples are matched without a shuffle. A larger
 one stays distributed. Distinct samples are then looked up by :mod:`segment_probes`, which find
 every match within a growing radius: for 100 bases, first 7 mismatches, then 15 and then 31.
-The panel is scanned in tiles only for what that leaves open. No index can help there, as unrelated
+
+The panel is scanned in tiles only for what that leaves open, such as a sample's farther class. The
+scan takes ever larger parts of the panel in rounds, and each sample carries its ``bound``, the
+least distance so far, from the lookups and from round to round. Pairs are abandoned beyond it, and
+a tile reports nothing for a sample unless it meets it. Every pair is still begun, as unrelated
 sequences are all about equally far apart; :mod:`sequence_hashing` does without that scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -34,6 +38,9 @@ MAX_BROADCAST_BASES = 2_000_000
 LOOKUPS = (Lookup(12, mismatches=0), Lookup(12, mismatches=1), Lookup(6, mismatches=1))
 # A longer sequence counts for more than one row of a tile.
 BASES_PER_LOAD = 1024
+FIRST_ROUND_ENTRIES = 8192
+# Each round multiplies the part scanned by this, and improves on a bound about as often.
+ROUND_GROWTH = 8
 
 _TALLY = "class_no int, distance int, n bigint"
 
@@ -89,29 +96,48 @@ class Panel:
         if self._broadcast:
             return self._match_in_place(samples)
         close, unsettled = self._look_up(samples, settled_by)
-        sides = (in_cells(side, F.col("class_no")) for side in (unsettled, self._entries))
-        return _attach(samples, close.union(apply_in_tiles(*sides, _tally, f"id binary, {_TALLY}")))
+        return _attach(samples, reduce(DataFrame.union, self._scan(unsettled), close))
 
     def _look_up(self, samples: DataFrame, settled_by: list[str]) -> tuple[DataFrame, DataFrame]:
         """The tallies of all close matches, and each distinct sample and class that is left."""
         valid = samples.where(is_valid()).select(digest().alias("id"), "bases").distinct()
         unsettled = valid.selectExpr(
-            "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no"
+            "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no", f"{INFINITE} bound"
         )
         found = []
         for lookup in LOOKUPS:
-            waiting = unsettled.drop("class_no").distinct() if found else valid
+            waiting = unsettled.select(*valid.columns).distinct() if found else valid
             close = self._close_matches(waiting, lookup)
-            found.append(materialize(close.join(unsettled, ["id", "class_no"], "left_semi")))
-            unsettled = materialize(unsettled.join(found[-1], settled_by, "left_anti"))
+            close = materialize(close.join(unsettled, ["id", "class_no"], "left_semi"))
+            found.append(close.where("is_sure").drop("is_sure"))
+            left = unsettled.join(found[-1], settled_by, "left_anti")
+            unsettled = materialize(_tightened(left, close))
         return reduce(DataFrame.union, found), unsettled
 
+    def _scan(self, unsettled: DataFrame) -> Iterator[DataFrame]:
+        """Round by round, the tallies that are no worse than all before them."""
+        place = F.pmod(F.xxhash64("bases"), max(self._n_entries, 1))
+
+        def tallies_of(samples: DataFrame, start: int, stop: int) -> DataFrame:
+            entries = self._entries.where(place.between(start, stop - 1))
+            sides = (in_cells(side, F.col("class_no")) for side in (samples, entries))
+            return apply_in_tiles(*sides, _tally, f"id binary, {_TALLY}")
+
+        start, stop = 0, FIRST_ROUND_ENTRIES
+        while stop < self._n_entries:
+            tallies = materialize(tallies_of(unsettled, start, stop))
+            yield tallies
+            unsettled = materialize(_tightened(unsettled, tallies))
+            start, stop = stop, stop * ROUND_GROWTH
+        yield tallies_of(unsettled, start, stop)
+
     def _match_in_place(self, samples: DataFrame) -> DataFrame:
         panel = self._broadcast
 
         @F.arrow_udf(f"array<struct<{_TALLY}>>")
         def tallies_of(bases: pa.Array) -> pa.Array:
-            found = _tally(pa.table({"id": np.arange(len(bases)), "bases": bases}), panel.value)
+            rows, bounds = np.arange(len(bases)), np.full(len(bases), INFINITE)
+            found = _tally(pa.table({"id": rows, "bases": bases, "bound": bounds}), panel.value)
             if not found.num_rows:
                 return pa.nulls(len(bases))
             tallies = found.sort_by("id").drop_columns("id").to_struct_array().combine_chunks()
@@ -123,8 +149,8 @@ class Panel:
         """Among others, all nearest entries of each class that is within the lookup's radius."""
         sides = lookup.sides(samples, self._entries, self._n_entries)
         probes, items = (in_cells(side, F.col("cell")) for side in sides)
-        hits = apply_in_tiles(probes, items, lookup.close_hits, f"id binary, {_TALLY}, entry long")
-        return hits.distinct().drop("entry")
+        schema = f"id binary, {_TALLY}, entry long, is_sure boolean"
+        return apply_in_tiles(probes, items, lookup.close_hits, schema).distinct().drop("entry")
 
     def _standings(self) -> Column:
         """One struct per class from ``_tallies``, which lack the classes at infinite distance."""
@@ -172,6 +198,13 @@ def _merit(standing: Column) -> Column:
     return F.struct(merit.alias("merit"), standing["ref_class"].alias("name"))
 
 
+def _tightened(unsettled: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Lower the ``bound`` of each sample and class to the least distance among the tallies."""
+    least = tallies.groupBy("id", "class_no").agg(F.min("distance").alias("distance"))
+    joined = unsettled.join(least, ["id", "class_no"], "left")
+    return joined.withColumn("bound", F.least("bound", "distance")).drop("distance")
+
+
 def _attach(samples: DataFrame, partial_tallies: DataFrame) -> DataFrame:
     """Merge the tallies of all tiles into ``_tallies``, at most one per sample and class."""
     summed = partial_tallies.groupBy("id", "class_no", "distance").agg(F.sum("n").alias("n"))
@@ -182,12 +215,12 @@ def _attach(samples: DataFrame, partial_tallies: DataFrame) -> DataFrame:
 
 
 def _tally(samples: pa.Table, entries: pa.Table) -> pa.Table:
-    """For each sample and class, the least finite distance and the copies that have it."""
-    found, ids = [], samples["id"].to_numpy()
+    """For each sample and class, the least distance within its bound and the copies at it."""
+    found, ids, bounds = [], samples["id"].to_numpy(), samples["bound"].to_numpy()
     for class_no in np.unique(entries["class_no"]):
         members = entries.filter(pc.field("class_no") == class_no)
         copies = members["count"].to_numpy()
-        for sample, entry, distance in nearest_entries(samples["bases"], members["bases"]):
+        for sample, entry, distance in nearest_entries(samples["bases"], members["bases"], bounds):
             sample, first = np.unique(sample, return_index=True)
             tallies = {"distance": distance[first], "n": np.add.reduceat(copies[entry], first)}
             found.append({"id": ids[sample], "class_no": np.full(len(sample), class_no), **tallies})
