@@ -6,7 +6,8 @@ large group of near copies:
 
 1. Every line that passes the filters against an earlier one goes to the earliest, its *home*, and
    is verified against the lines it meets there. A crowded word's list is only searched in shares.
-2. A line that found no match, but has or may have further candidates, searches its whole lists.
+2. A line that found no match, but has or may have further candidates, searches its whole lists,
+   which :mod:`line_lists` narrows by set size and, where they are crowded, by a second word.
 
 Only the text of candidates is fetched for verification, through a Bloom filter on their documents.
 """
@@ -29,6 +30,7 @@ from quillwort.llm.line_filters import (
     reach,
     word_frequencies,
 )
+from quillwort.llm.line_lists import complete_lists, word_entries
 from quillwort.llm.set_joins import (
     MEETINGS,
     Sets,
@@ -76,7 +78,7 @@ def _first_of_each_set(texts: DataFrame, threshold: Fraction, counters: int) ->
         lambda batch: describe_lines(batch, frequencies.value, threshold),
         DESCRIBED_LINES,
     )
-    line = F.struct("position", "text_hash", "line_no", "size", "bitmap", "prefix")
+    line = F.struct("position", "text_hash", "line_no", "size", "bitmap", "prefix", "next_word")
     firsts = described.groupBy("digest_a", "digest_b").agg(F.min(line).alias("line"))
     return firsts.select(F.monotonically_increasing_id().alias("id"), "line.*")
 
@@ -86,19 +88,15 @@ def _later_matches(
 ) -> DataFrame:
     """The ``id`` of every line that matches an earlier one."""
 
-    def listed(some: DataFrame, *more: str) -> DataFrame:
-        entries = some.select("*", F.posexplode("prefix").alias("at", "cell"))
-        carried = ["cell", "id", "position", "size", "bitmap", reach("at", threshold)]
-        return entries.select(*carried, *map(F.expr, more))
-
     def verified(seats: DataFrame) -> DataFrame:
-        wanted = lookup_join(lines.drop("prefix"), seats.select("id"), "id", "left_semi")
+        outlines = lines.drop("prefix", "next_word")
+        wanted = lookup_join(outlines, seats.select("id"), "id", "left_semi")
         seated = lookup_join(_with_text(wanted, texts, scratch), seats, "id")
         seated, kernel = seated.select("*", reach("0", threshold)), partial(_verify, threshold)
         return scratch.store(in_tiles(seated, kernel, "id long", scratch, text_load()))
 
-    nominate = partial(_nominate, threshold)
-    nominations = in_tiles(listed(lines, "true AS is_probe"), nominate, _NOMINATIONS, scratch)
+    entries = word_entries(lines, threshold, "true AS is_probe")
+    nominations = in_tiles(entries, partial(_nominate, threshold), _NOMINATIONS, scratch)
     homes = scratch.store(
         nominations.groupBy("id").agg(
             F.min(F.struct("home_position", "home"))["home"].alias("home"),
@@ -113,11 +111,8 @@ def _later_matches(
     undecided, n_undecided = scratch.store_and_count(unmatched.select("id", "home"))
     if not n_undecided:
         return matched
-    probes = scratch.store(listed(lookup_join(lines, undecided, "id"), "true AS is_probe", "home"))
-    cells = scratch.store(probes.select("cell").distinct())
-    entries = listed(lines, "false AS is_probe", "id AS home")
-    items = lookup_join(entries, cells, "cell", "left_semi")
-    invited = in_tiles(probes.unionByName(items), partial(_invite, threshold), MEETINGS, scratch)
+    members = complete_lists(lookup_join(lines, undecided, "id"), lines, threshold, scratch)
+    invited = in_tiles(members, partial(_invite, threshold), MEETINGS, scratch)
     seats, n_seats = scratch.store_and_count(invited.distinct())
     return matched.union(verified(seats)) if n_seats else matched
 

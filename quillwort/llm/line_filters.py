@@ -28,10 +28,12 @@ from quillwort.plans.batches import concat_ranges, list_lengths, to_lists
 from quillwort.plans.reduction import sum_vectors
 
 MAX_BITMAP_BITS = 2048
+# Stands for the word after a prefix that is its whole set.
+NO_WORD = 0
 
 DESCRIBED_LINES = (
     "digest_a long, digest_b long, position long, text_hash long, line_no int, "
-    "size int, bitmap binary, prefix array<long>"
+    "size int, bitmap binary, prefix array<long>, next_word long"
 )
 
 
@@ -69,6 +71,7 @@ def describe_lines(
     share, whole = threshold.as_integer_ratio()
     prefix_sizes = sizes * (whole - share) // whole + 1
     prefixes = ordered[concat_ranges(sets.starts[worded], prefix_sizes)].view(np.int64)
+    following = ordered.take(sets.starts[worded] + prefix_sizes, mode="clip").view(np.int64)
     described = {
         "position": batch["position"].take(doc),
         "text_hash": batch["text_hash"].take(doc),
@@ -76,6 +79,7 @@ def describe_lines(
         "size": sizes.astype(np.int32),
         "bitmap": _bitmaps(ordered, sizes),
         "prefix": to_lists(prefixes, prefix_sizes),
+        "next_word": np.where(prefix_sizes < sizes, following, NO_WORD),
     }
     return pa.record_batch(set_digests(ordered, sizes) | described)
 

@@ -1,7 +1,9 @@
 from random import Random
 
+import numpy as np
 import pytest
 
+from quillwort.llm import line_dedup, set_joins
 from quillwort.llm.line_dedup import dedup_lines
 from tests.llm.support import (
     CLASHING,
@@ -53,6 +55,40 @@ def test_crowded_lists_and_poor_counts_lose_no_match(spark, percent, tiny_limits
     assert_same_rows(cleaned, brute_force(texts, percent))
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_second_words_lose_no_match_of_short_lines(spark, percent, monkeypatch):
+    monkeypatch.setattr(set_joins, "TILE_LOAD", 2)
+    random = Random(percent)
+    lengths = random.choices([1, 2, 3, 4, 5, 8, 9, 16, 25], k=900)
+    texts = [prose(random, n_words, vocabulary=24) for n_words in lengths]
+    cleaned = dedup_lines(documents(spark, enumerate(texts)), percent / 100)
+    assert_same_rows(cleaned, brute_force(texts, percent))
+
+
+def test_pairs_grow_about_linearly_with_the_lines_of_one_vocabulary(spark, monkeypatch):
+    pairs = spark.sparkContext.accumulator(0)
+
+    def in_counted_tiles(members, kernel, *rest):
+        def counting(tiles):
+            _, tile, sizes = np.unique(tiles["tile"], return_inverse=True, return_counts=True)
+            pairs.add(int(sizes[tile][np.asarray(tiles["is_probe"])].sum()))
+            return kernel(tiles)
+
+        return set_joins.in_tiles(members, counting, *rest)
+
+    def pairs_among(n_lines):
+        random, before = Random(4), pairs.value
+        lines = [prose(random, 9, vocabulary=600) for _ in range(n_lines)]
+        texts = [*lines, *(f"{line} extra" for line in lines[::50])]
+        changed = dedup_lines(documents(spark, enumerate(texts))).where("text = ''")
+        assert_same_rows(changed.select("doc_id"), [(n,) for n in range(n_lines, len(texts))])
+        return pairs.value - before
+
+    monkeypatch.setattr(set_joins, "TILE_LOAD", 8)
+    monkeypatch.setattr(line_dedup, "in_tiles", in_counted_tiles)
+    assert pairs_among(15_000) < 15 * pairs_among(1500)
+
+
 def test_odd_rows(spark):
     given_and_expected = [
         (1, "a b c d\n\n \nA B\tC d e\na b c", "a b c d\n\n \na b c", 5, [3]),
