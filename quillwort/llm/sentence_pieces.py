@@ -36,6 +36,7 @@ from quillwort.llm.text_batches import (
     slices,
 )
 from quillwort.plans.scratch import Scratch
+from quillwort.plans.skew import lookup_join
 
 # A state is ``piece * _REACHES + characters beyond the border``. A text's two ends have state 0.
 _REACHES = 1024
@@ -70,7 +71,8 @@ class SentencePieceCodec:
         """Add ``ids``, the pieces of each row's ``text``, and ``round_trip``, if they decode to it.
 
         There are no begin or end marks, so a null or empty text has no pieces. U+2581 counts as the
-        space that it stands for. Copies of a text of several chunks are encoded once.
+        space that it stands for. All copies of a text of several chunks are encoded once, and so are
+        the copies of a shorter one that follow each other in a batch, as those of a mix do.
         """
         rows, text, model = packed(docs), text_or_empty("row.text"), self._model
         may_be_long = F.octet_length(text) >= self._chunk_chars
@@ -83,9 +85,8 @@ class SentencePieceCodec:
         with Scratch(docs.sparkSession) as scratch:
             spaced = long.select("digest", _spaced(text).alias("text"))
             encoded = scratch.keep(self._encode_in_chunks(spaced, scratch))
-        # Adaptive execution splits this join by bytes where one text has very many copies.
         is_intact = self.decode(F.col("ids")) == _without_marks(text)
-        long = long.join(encoded, "digest").select("row", "ids", is_intact)
+        long = lookup_join(long, encoded, "digest").select("row", "ids", is_intact)
         both = short.select("row", "pieces.*").union(long)
         return unpacked(both, ids=F.col("ids"), round_trip=F.col("round_trip"))
 
@@ -151,10 +152,13 @@ def _without_marks(text: Column) -> Column:
 
 
 def _trace_and_check(model: PieceModel, texts: pa.Array) -> Iterator[pa.StructArray]:
+    runs = pc.run_end_encode(texts)
+    texts, copies = runs.values, np.diff(runs.run_ends, prepend=0)
     for ids in model.encode(texts):
         is_intact = pc.equal(pa.concat_arrays(list(model.decode(ids))), texts[: len(ids)])
-        yield pa.StructArray.from_arrays([ids, is_intact], ["ids", "round_trip"])
-        texts = texts[len(ids) :]
+        checked = pa.StructArray.from_arrays([ids, is_intact], ["ids", "round_trip"])
+        yield checked.take(np.arange(len(ids)).repeat(copies[: len(ids)]))
+        texts, copies = texts[len(ids) :], copies[len(ids) :]
 
 
 def _backtracer(model: Broadcast) -> Callable[[Column], Column]:

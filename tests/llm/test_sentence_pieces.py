@@ -2,10 +2,13 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
+from quillwort.llm import sentence_pieces
 from quillwort.llm.inputs import PIECE_MODEL, tokenizer_file
+from quillwort.llm.piece_model import PieceModel
 from quillwort.llm.sentence_pieces import SentencePieceCodec, border_states, max_plus_product
 from quillwort.plans.sizing import local_rows
 from tests.llm.support import CLASHING, awkward_texts, documents, prose, with_clashing_columns
@@ -32,6 +35,17 @@ def test_pieces_equal_the_library_wherever_chunks_are_cut(spark, library, chunk_
     assert_same_rows(encoded.withColumn("decoded", codec.decode(encoded.ids)), expected)
 
 
+def test_consecutive_copies_are_traced_once(library, monkeypatch, tiny_limits):
+    model, traced = PieceModel(tokenizer_file(PIECE_MODEL)), []
+    encode = model.encode
+    monkeypatch.setattr(model, "encode", lambda texts: traced.append(len(texts)) or encode(texts))
+    texts = [prose(Random(n), 200) for n in range(40) for _ in range(1 + n % 3)]
+    parts = list(sentence_pieces._trace_and_check(model, pa.array(f" {text}" for text in texts)))
+    expected = [{"ids": ids, "round_trip": True} for ids in library.encode(texts)]
+    assert pa.concat_arrays(parts).to_pylist() == expected
+    assert traced == [40] and len(parts) > 1
+
+
 def test_a_unigram_model_gets_its_best_path(spark, library, tmp_path):
     # Made up for the test: an appended protobuf field declares the vocabulary a unigram model.
     path = tmp_path / "unigram.model"
