@@ -97,7 +97,7 @@ def nearly_nearest_documents(
 
     A sample of the queries is also searched exactly. While less than the ``target`` share of its
     rows is within ``ratio`` of the true distance at that rank, the queries that could still improve
-    try longer lists. That stops after a fixed number of attempts, if need be with a warning.
+    try longer lists. If the longest fail too, those queries are searched exactly, with a warning.
     """
     _check(k)
     queries, asked = _prepared(queries.select(*_VECTOR))
@@ -117,8 +117,9 @@ def nearly_nearest_documents(
             return found
         unsure = found.where(f"distance > 0 AND rank_no = {k}").selectExpr("query AS id")
         queries = queries.join(unsure, "id", "left_semi")
-    warnings.warn(f"only {share:.1%} of audited neighbours are within {ratio} of the true distance")
-    return found
+    warnings.warn(f"only {share:.1%} of audited neighbours are close enough; searching exactly")
+    settled = found.join(queries.selectExpr("id AS query"), "query", "left_anti")
+    return settled.unionByName(nearest_documents(queries, documents.select(*_VECTOR, "name"), k))
 
 
 def majority_vote(neighbours: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:

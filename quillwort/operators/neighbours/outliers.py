@@ -71,7 +71,8 @@ class OutlierSearch:
 
         A sample is also scored exactly. While less than the ``target`` share of it is within
         ``ratio`` of the truth, the points that used up their budget of cells get a larger one; all
-        others are within it already. After the last budget that stops, if need be with a warning.
+        others are within it already. If the last budget fails too, those points are scored exactly,
+        with a warning.
         """
         if not self._tree:
             return self._nothing
@@ -92,7 +93,8 @@ class OutlierSearch:
             loose = loose.join(cut_short, "id").join(estimates, "id")
             loose = materialize(loose.select("id", "vec", bound))
         else:
-            warnings.warn(f"only {share:.1%} of audited estimates are within {ratio} of the score")
+            warnings.warn(f"only {share:.1%} of audited estimates are close; scoring exactly")
+            estimates = _least(estimates, self._refine(loose))
         return _least(estimates, self._settle_top(exact_top))
 
     def _refine(self, some: DataFrame) -> DataFrame:

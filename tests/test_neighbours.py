@@ -134,9 +134,11 @@ def test_a_failed_audit_lengthens_the_lists(spark, monkeypatch):
     tables = sparse_table(spark, queries), sparse_table(spark, corpus)
     found = documents.nearly_nearest_documents(*tables, k=1)
     assert_same_rows(found, brute_force_neighbours(queries, corpus, 1))
+    monkeypatch.undo()
     monkeypatch.setattr(documents, "CHAMPIONS_PER_NEIGHBOUR", [1])
     with pytest.warns(UserWarning, match="audited neighbours"):
-        assert documents.nearly_nearest_documents(*tables, k=1).count() == 30
+        found = documents.nearly_nearest_documents(*tables, k=1)
+    assert_same_rows(found, brute_force_neighbours(queries, corpus, 1))
 
 
 def test_approximate_neighbours_are_close_without_falling_back(spark, monkeypatch):
@@ -193,6 +195,16 @@ def test_a_failed_audit_widens_the_outlier_search(spark, monkeypatch):
     assert 1 <= ratios.min() and ratios.max() <= 1.1 + 1e-5
 
 
+def test_estimates_keep_their_ratio_when_every_budget_fails_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(pivot_tree, "POINTS_PER_CELL", 8)
+    monkeypatch.setattr(outliers, "CELL_BUDGETS", [1])
+    matrix = np.random.default_rng(6).normal(size=(400, 4))
+    with pytest.warns(UserWarning, match="audited estimates"):
+        estimates = tuples(outliers.OutlierSearch(point_table(spark, matrix), k=5).estimates(1))
+    ratios = np.array(estimates)[:, 1] / np.sort(all_distances(matrix, matrix))[:, 5]
+    assert 1 <= ratios.min() and ratios.max() <= 1.1 + 1e-5
+
+
 def test_a_probe_travels_once_per_pack_and_skips_far_cells(spark, monkeypatch):
     monkeypatch.setattr(pivot_tree, "POINTS_PER_CELL", 30)
     clouds = np.random.default_rng(7).normal(size=(1920, 20)) + np.repeat([0, 50, 99], 640)[:, None]

@@ -76,8 +76,10 @@ def test_abandoning_pairs_loses_no_tie_at_the_bound(monkeypatch, sparse_share):
     monkeypatch.setattr(hamming_kernel, "BLOCK_PAIRS", 300)
     random, lengths = Random(1), [1, 40, 64, 65, 128, 200, 400]
     ancestor = drawn(random, 500)
-    entries = [mutated(random, ancestor, random.choice([0, 9, 375]))[:n] for n in lengths * 12]
-    samples = [mutated(random, ancestor, random.choice([0, 9, 375]))[:n] for n in [*lengths, 500] * 9]
+    entries, samples = (
+        [mutated(random, ancestor, random.choice([0, 9, 375]))[:n] for n in wanted]
+        for wanted in (lengths * 12, [*lengths, 500] * 9)
+    )
     truth = np.array([[distance(sample, entry) for entry in entries] for sample in samples])
     least = truth.min(axis=1)
     bounds = least + random.choices([-1, 0, 1, 1000], k=len(samples))
