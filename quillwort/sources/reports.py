@@ -1,9 +1,14 @@
 """Results written as delimited text."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from quillwort.plans.workspace import materialize_and_count
+
+REPORT_FILE_ROWS = 1_000_000
+
 
 def write_text(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write one part file per partition, in the order the rows have, to a new folder.
@@ -22,5 +27,10 @@ def write_text(rows: DataFrame, path: str, separator: str = ",") -> None:
 
 
 def write_report(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Write a summary that people will read as a single sorted text file."""
-    write_text(rows.repartition(1).sortWithinPartitions(*order), path)
+    """Write a summary that people will read as a single sorted text file.
+
+    One of more than ``REPORT_FILE_ROWS`` rows continues, in order, over several files.
+    """
+    rows, n_rows = materialize_and_count(rows)
+    n_files = max(math.ceil(n_rows / REPORT_FILE_ROWS), 1)
+    write_text(rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order), path)
