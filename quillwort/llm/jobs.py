@@ -19,7 +19,7 @@ from quillwort.llm.inputs import (
 from quillwort.llm.jaccard_join import jaccard_components
 from quillwort.llm.licences import read_licences, scan_licences
 from quillwort.llm.line_dedup import dedup_lines
-from quillwort.llm.merkle_manifest import audit_copy, merkle_manifest
+from quillwort.llm.merkle_manifest import audit_copy, merkle_manifest, verify_copy
 from quillwort.llm.minhash_sketches import MinHashScheme
 from quillwort.llm.mixing import cyclic_weights, mix_sources
 from quillwort.llm.near_duplicates import near_duplicate_groups
@@ -29,7 +29,7 @@ from quillwort.llm.sentence_pieces import SentencePieceCodec
 from quillwort.llm.token_counts import chars_within_budget, total_tokens, with_prefix_tokens
 from quillwort.llm.top_k_search import quantized, top_k_inner_products
 from quillwort.llm.whitening import DistinctVectors, Whitening
-from quillwort.plans.workspace import store
+from quillwort.plans.workspace import output_folder, store
 
 
 def document_near_duplicates(
@@ -168,6 +168,35 @@ def document_copy_audit(spark: SparkSession, sf_dir: str, *, copy_dir: str) -> D
     return audit_copy(docs, copy)
 
 
+def document_verification(
+    spark: SparkSession, sf_dir: str, *, manifest: str, root: str
+) -> DataFrame:
+    """Which documents are intact, altered, missing or added, by a saved manifest and its root."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return verify_copy(spark.read.parquet(manifest), docs, root)
+
+
+def whitened_embeddings(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    n_components: int = 16,
+    count_copies: bool = False,
+    model: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The embeddings, whitened by a saved ``model``, or else by one fitted and saved in ``output``.
+
+    A later table whitened by the same model lies in the same space, so their vectors compare.
+    """
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    if model is None:
+        model = output_folder(spark, output, "whitening")
+        vectors = DistinctVectors(embeddings, "embedding")
+        Whitening.fit(vectors, n_components, count_copies).save(spark, model)
+    return Whitening.load(spark, model).apply(embeddings, "embedding")
+
+
 def embedding_whitened_components(
     spark: SparkSession,
     sf_dir: str,

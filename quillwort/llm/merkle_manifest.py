@@ -86,6 +86,36 @@ def audit_copy(docs: DataFrame, copy: DataFrame, shape: TreeShape = TreeShape())
         return scratch.keep(rows.withColumn("verified", F.expr("folded_root <=> root")))
 
 
+def verify_copy(manifest: DataFrame, copy: DataFrame, root: str) -> DataFrame:
+    """Check a ``copy`` by a stored manifest and a trusted ``root``, without the original rows.
+
+    The result has one row for each id of either table, null included. ``n_unproven`` counts its
+    manifest entries whose proof does not lead to the root. The others are ``n_intact`` or
+    ``n_missing`` in the copy, repeated rows one for one, and the copy has ``n_added`` rows besides.
+    ``status`` is ``unproven``, ``altered`` (both missing and added), ``missing``, ``added`` or
+    ``intact``, whichever applies first. A row that both tables lack goes unnoticed.
+    """
+    is_proven = folded_root(F.col("leaf"), F.col("proof")) == root
+    kind = F.when(is_proven, "proven").otherwise("unproven").alias("kind")
+    received = _leaves(copy).select("doc_id", "digest", F.lit("received"))
+    by_leaf = manifest.select("doc_id", "leaf", kind).union(received).groupBy("doc_id", "leaf")
+    kinds = ("proven", "unproven", "received")
+    counts = by_leaf.agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
+    by_id = counts.groupBy("doc_id").agg(
+        F.expr("sum(least(proven, received)) AS n_intact"),
+        F.expr("sum(greatest(proven - received, 0)) AS n_missing"),
+        F.expr("sum(greatest(received - proven, 0)) AS n_added"),
+        F.expr("sum(unproven) AS n_unproven"),
+    )
+    status = (
+        F.when(by_id.n_unproven > 0, "unproven")
+        .when((by_id.n_missing > 0) & (by_id.n_added > 0), "altered")
+        .when(by_id.n_missing > 0, "missing")
+        .when(by_id.n_added > 0, "added")
+    )
+    return by_id.withColumn("status", status.otherwise("intact"))
+
+
 def leaf_digest() -> Column:
     """A row's leaf. Each field counts as ``-`` if null, and else as ``<bytes>:<value>``."""
     return F.sha2(F.concat(*map(_framed, FIELDS)), 256)

@@ -12,12 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.llm.columns import packed, unpacked
 from quillwort.plans.batches import to_lists, to_matrix
 from quillwort.plans.reduction import sum_vectors
+from quillwort.plans.sizing import local_table
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import store
 
@@ -42,13 +43,12 @@ class DistinctVectors:
 
     def __init__(self, rows: DataFrame, vector: Column | str, fill: float = 0):
         given = packed(rows, vector=F.col(vector) if isinstance(vector, str) else vector)
-        usable = given.where(F.forall("vector", lambda x: F.abs(x.cast("double")) < float("inf")))
+        usable = given.where(_is_finite(given.vector))
         self.dimensions = usable.agg(F.max(F.size("vector"))).first()[0] or 0
         if self.dimensions > MAX_DIMENSIONS:
             raise ValueError(f"cannot whiten {self.dimensions} dimensions, only {MAX_DIMENSIONS}")
-        padding = F.array_repeat(F.lit(fill), self.dimensions - F.size("vector"))
         digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), "vector")) for seed in (0, 1)))
-        padded = usable.withColumn("vector", F.concat("vector", padding))
+        padded = usable.withColumn("vector", _padded(usable.vector, self.dimensions, fill))
         self._rows = padded.select("row", digest.alias("digest"))
         grouped = padded.groupBy("vector").agg(F.count("*").alias("copies"))
         self.table = store(grouped.select(digest.alias("digest"), "vector", "copies"))
@@ -90,6 +90,20 @@ class Whitening:
             component *= np.sign(component[np.abs(component).argmax()])
         return cls(mean, components, variances[leading], float(np.trace(covariance)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read what :meth:`save` wrote, bit for bit."""
+        table = spark.read.parquet(path).toArrow().sort_by("component")
+        vectors, variances = to_matrix(table["vector"]), table["variance"].to_numpy()
+        return cls(vectors[0], vectors[1:], variances[1:], float(variances[0]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new table of the components, in which number 0 is the mean and total variance."""
+        vectors = [self.mean.tolist(), *self.components.tolist()]
+        variances = [self.total_variance, *self.variances.tolist()]
+        schema = "component int, variance double, vector array<double>"
+        local_table(spark, schema, [*range(len(vectors))], variances, vectors).write.parquet(path)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -107,6 +121,18 @@ class Whitening:
 
         return rows.withColumn("whitened", whiten("vector"))
 
+    def apply(self, rows: DataFrame, vector: str, fill: float = 0) -> DataFrame:
+        """Add ``whitened`` to any rows, such as those that arrive after the fit, without a shuffle.
+
+        All rows stay. The result is null for a vector that is null, holds a null or non-finite
+        entry, or is longer than those of the fit. A shorter one is padded with ``fill``.
+        """
+        given, size = packed(rows, given=F.col(vector).cast("array<double>")), len(self.mean)
+        fits = _is_finite(F.col("given")) & (F.size("given") <= size)
+        usable = F.when(F.col("fits"), F.col("given")).otherwise(F.array())
+        padded = given.withColumn("fits", fits).withColumn("vector", _padded(usable, size, fill))
+        return unpacked(self.transform(padded), whitened=F.when(F.col("fits"), F.col("whitened")))
+
     def identity_error(self, whitened: DataFrame, weight: Column) -> float:
         """The largest entry by which the covariance of ``whitened`` differs from the identity."""
         size = len(self.variances)
@@ -140,3 +166,11 @@ def weighted_moments(rows: DataFrame, vector: str, weight: Column, size: int) ->
     averages = sum_vectors(weighted, products, (1 + size) * size).reshape(-1, size) / totals[0]
     drift = averages[0]
     return Moments(totals[0], centre + drift, averages[1:] - np.outer(drift, drift))
+
+
+def _is_finite(vector: Column) -> Column:
+    return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
+
+
+def _padded(vector: Column, size: int, fill: float) -> Column:
+    return F.concat(vector, F.array_repeat(F.lit(fill), size - F.size(vector)))

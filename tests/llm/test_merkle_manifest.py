@@ -11,6 +11,7 @@ from quillwort.llm.merkle_manifest import (
     folded_root,
     leaf_digest,
     merkle_manifest,
+    verify_copy,
 )
 from quillwort.plans.sizing import local_rows
 from tests.llm.support import prose, with_clashing_columns
@@ -114,6 +115,36 @@ def test_each_row_can_be_checked_against_the_root_alone(spark):
     assert jobs.document_copy_audit(spark, folder, copy_dir=folder).where("NOT verified").isEmpty()
 
 
+def test_a_stored_manifest_tells_what_became_of_each_row(spark, tmp_path):
+    def table(pairs):
+        rows = [(doc_id, None, "en", 0, text) for doc_id, text in pairs]
+        return with_clashing_columns(local_rows(spark, DOCUMENTS, rows))
+
+    unchanged = [(None, None), (1, ""), (2, "long " * 200_000), (3, "twice"), (3, "twice")]
+    docs = table([*unchanged, (4, "said"), (5, "lost"), (6, "again"), (6, "again"), (7, "once")])
+    # Made up for the test: a damaged copy, and an entry that a forger adds to vouch for a row.
+    forged = [(9, "forged")]
+    copy = table([*unchanged, (4, "Said"), (6, "again"), *[(7, "once")] * 2, (8, "new"), *forged])
+    copy.write.parquet(str(tmp_path / "documents.parquet"))
+    manifest, path = merkle_manifest(docs), str(tmp_path / "manifest")
+    manifest.union(merkle_manifest(table(forged))).write.parquet(path)
+    root = manifest.first().root
+    expected = [
+        *((doc_id, 1, 0, 0, 0, "intact") for doc_id in (None, 1, 2)),
+        (3, 2, 0, 0, 0, "intact"),
+        (4, 0, 1, 1, 0, "altered"),
+        (5, 0, 1, 0, 0, "missing"),
+        (6, 1, 1, 0, 0, "missing"),
+        (7, 1, 0, 1, 0, "added"),
+        (8, 0, 0, 1, 0, "added"),
+        (9, 0, 0, 1, 1, "unproven"),
+    ]
+    found = jobs.document_verification(spark, str(tmp_path), manifest=path, root=root)
+    assert_same_rows(found, expected)
+    assert {row.status for row in verify_copy(manifest, table([]), root).collect()} == {"missing"}
+    assert verify_copy(manifest.limit(0), table([]), root).isEmpty()
+
+
 def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     row = (5, None, None, None, None)
     lone, nothing = (local_rows(spark, DOCUMENTS, rows) for rows in ([row], []))

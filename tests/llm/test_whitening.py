@@ -9,7 +9,7 @@ from quillwort.llm import jobs
 from quillwort.llm.whitening import DistinctVectors, Whitening
 from quillwort.plans.sizing import local_rows
 from tests.llm.support import CLASHING, with_clashing_columns
-from tests.support import data_folder, tuples
+from tests.support import data_folder, physical_plan, tuples
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 UNUSABLE = [None, [1.0, None], [math.nan] * 9, [0.0, -math.inf]]
@@ -71,6 +71,23 @@ def test_the_job_equals_plain_arithmetic(spark):
     assert found.identity_error.nunique() == 1 and found.identity_error.max() < 1e-10
 
 
+def test_a_saved_model_whitens_later_vectors_into_the_same_space(spark, tmp_path, monkeypatch):
+    fitted, later = np.split(np.random.default_rng(1).normal(size=(60, 3)) * [1, 5, 9], [50])
+    first, model = folder_of(spark, tmp_path / "first", fitted.tolist()), str(tmp_path / "model")
+    found = tuples(jobs.whitened_embeddings(spark, first, n_components=2, output=model))
+    assert np.allclose([row[-1] for row in found], by_decomposition(fitted, fitted, 2)[0])
+
+    monkeypatch.delattr(Whitening, "fit")
+    given = [*later.tolist(), [2.0], [2.0], [], *UNUSABLE, [1.0] * 4]
+    result = jobs.whitened_embeddings(spark, folder_of(spark, tmp_path, given), model=model)
+    assert result.columns == ["vec_id", "embedding", *CLASHING, "whitened"]
+    assert "Exchange" not in physical_plan(result)
+    found = [row.whitened for row in result.orderBy("vec_id").collect()]
+    padded = np.vstack([later, [2, 0, 0], [2, 0, 0], [0, 0, 0]])
+    assert np.allclose(found[:13], by_decomposition(fitted, padded, 2)[0])
+    assert found[13:] == [None] * 5
+
+
 def test_two_distinct_vectors_span_one_component(spark, tmp_path):
     folder = folder_of(spark, tmp_path, [[1.0, 0.0], [1.001], [], *UNUSABLE])
     found = tuples(jobs.embedding_whitened_components(spark, folder))
@@ -88,3 +105,5 @@ def test_a_deviation_beyond_a_long_is_null(spark, tmp_path):
 def test_without_variance_there_is_no_component(spark, tmp_path, vectors):
     folder = folder_of(spark, tmp_path, vectors)
     assert tuples(jobs.embedding_whitened_components(spark, folder)) == []
+    whitened = [row.whitened for row in jobs.whitened_embeddings(spark, folder).collect()]
+    assert whitened == [None if vectors is UNUSABLE else []] * len(vectors)
