@@ -26,7 +26,12 @@ from quillwort.llm.near_duplicates import near_duplicate_groups
 from quillwort.llm.quality_classifier import QualityClassifier
 from quillwort.llm.quality_rules import Measures, apply_rules, base_rules, standard_rules
 from quillwort.llm.sentence_pieces import SentencePieceCodec
-from quillwort.llm.token_counts import chars_within_budget, total_tokens, with_prefix_tokens
+from quillwort.llm.token_counts import (
+    chars_within_budget,
+    tokens_in_prefix,
+    total_tokens,
+    with_prefix_tokens,
+)
 from quillwort.llm.top_k_search import quantized, top_k_inner_products
 from quillwort.llm.whitening import DistinctVectors, Whitening
 from quillwort.plans.workspace import output_folder, store
@@ -141,6 +146,36 @@ def document_token_counts(
     )
 
 
+def documents_within_budget(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    budget: int = 2048,
+    tokenizer: str | None = None,
+    counts: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Each document's longest prefix of at most ``budget`` tokens, and what the cut leaves out.
+
+    The texts and their prefix counts under the ``tokenizer`` file are saved in ``output``. Given
+    that folder as ``counts``, a later call answers for any budget from it alone, by a plain scan.
+    A null text stays null, and repeated rows all stay.
+    """
+    if counts is None:
+        counts = output_folder(spark, output, "prefix-counts")
+        docs = read_documents(spark, sf_dir).select("doc_id", "text")
+        store(with_prefix_tokens(docs, tokenizer or tokenizer_file(WORD_TOKENIZER)), counts)
+    table, n_chars = F.col("prefix_tokens"), F.col("n_chars")
+    fitting = spark.read.parquet(counts).withColumn("n_chars", chars_within_budget(table, budget))
+    return fitting.select(
+        "doc_id",
+        F.left("text", n_chars.cast("int")).alias("text"),
+        tokens_in_prefix(table, n_chars).alias("n_tokens"),
+        total_tokens(table).alias("n_tokens_uncut"),
+        (F.size(table) - 1 - n_chars).alias("n_chars_cut"),
+    )
+
+
 def document_pieces(
     spark: SparkSession, sf_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:

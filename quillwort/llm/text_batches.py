@@ -141,15 +141,19 @@ def column_function(
 
 
 def concat_per_word(
-    texts: pa.Array, spaces: bytes, compute: Callable[[pa.Array], pa.ListArray]
+    texts: pa.Array,
+    spaces: bytes,
+    compute: Callable[[pa.Array], pa.ListArray],
+    binding: bytes = b"",
 ) -> Iterator[pa.ListArray]:
     """For each text, the lists that ``compute`` gives for its words, joined; in consecutive parts.
 
     Here a word includes the run of ``spaces`` before it, so that the words cover the whole text.
+    Only the end of its text ends a word after one of the ``binding`` bytes.
     """
     for part in slices(byte_lengths(texts), DICTIONARY_BYTES):
         sizes = byte_lengths(texts[part])
-        words, firsts = _spaced_words(joined_bytes(texts[part]), sizes, spaces)
+        words, firsts = _spaced_words(joined_bytes(texts[part]), sizes, spaces, binding)
         # Sorted words share their beginnings with their neighbours in a slice.
         order = pc.sort_indices(words.dictionary)
         distinct, places = words.dictionary.take(order).cast(pa.string()), pc.sort_indices(order)
@@ -163,13 +167,15 @@ def concat_per_word(
 
 
 def _spaced_words(
-    data: np.ndarray, sizes: np.ndarray, spaces: bytes
+    data: np.ndarray, sizes: np.ndarray, spaces: bytes, binding: bytes
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of the joined texts, and how many lie before each border between texts."""
     opens = np.zeros(len(data) + 1, bool)
     for space in spaces:
         opens[:-1] |= data == space
     opens[1:] &= ~opens[:-1]
+    for byte in binding:
+        opens[1:] &= data != byte
     borders = np.append(0, np.cumsum(sizes)).astype(np.int32)
     opens[borders] = True
     cuts = np.flatnonzero(opens).astype(np.int32)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillwort.llm.byte_level_model import ByteLevelModel, is_byte_level
 from quillwort.llm.columns import text_or_empty
 from quillwort.llm.piece_model import SPACE_MARK, PieceModel
 from quillwort.llm.text_batches import broadcast_model, column_function, concat_per_word, starts_of
@@ -25,10 +26,14 @@ def with_prefix_tokens(docs: DataFrame, path: str) -> DataFrame:
     """Add ``prefix_tokens``: at index n, the token count of the text's first n code points.
 
     ``path`` is a SentencePiece ``.model`` (:class:`PieceModel`) or a ``.json`` of a tokenizer with
-    word ends (:class:`WordEndModel`), broadcast at the size of its vocabulary. Counts are those of
-    its library without added begin or end tokens. A null or empty text gives ``[0]``. Every row is
-    counted by itself, without a shuffle.
+    word ends (:class:`WordEndModel`) or a byte-level one (:class:`ByteLevelModel`), broadcast at
+    the size of its vocabulary. Counts are those of its library without added begin or end tokens.
+    A null or empty text gives ``[0]``. Every row is counted by itself, without a shuffle.
     """
+    if is_byte_level(path):
+        model = broadcast_model(docs.sparkSession, ByteLevelModel(path))
+        count = column_function(lambda texts: model.value.count_prefixes(texts), "array<int>")
+        return docs.withColumn("prefix_tokens", count(text_or_empty()))
     text, kind = text_or_empty(), PieceModel if path.endswith(".model") else WordEndModel
     model = broadcast_model(docs.sparkSession, kind(path))
     if kind is PieceModel:

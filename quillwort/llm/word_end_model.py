@@ -55,9 +55,9 @@ class WordEndModel:
         self._contractions = {text: len(library.model.tokenize(text)) for text in CONTRACTIONS}
 
         ids, suffix = config["model"]["vocab"], config["model"]["end_of_word_suffix"]
-        self._inner = [ids[char] for char in _byte_alphabet()]
+        self._inner = [ids[char] for char in byte_alphabet()]
         self._as_last = np.zeros(max(ids.values()) + 1, np.int64)
-        self._as_last[self._inner] = [ids[char + suffix] for char in _byte_alphabet()]
+        self._as_last[self._inner] = [ids[char + suffix] for char in byte_alphabet()]
         merges = {
             (ids[left], ids[right]): (rank, ids[left + right])
             for rank, (left, right) in enumerate(config["model"]["merges"])
@@ -168,7 +168,7 @@ def _may_join(char: str) -> bool:
     return is_later_jamo or unicodedata.category(char) in ("Mn", "Mc", "Me", "Cn")
 
 
-def _byte_alphabet() -> list[str]:
+def byte_alphabet() -> list[str]:
     """Byte-level vocabularies show printable bytes as themselves, and the others from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]

@@ -3,6 +3,7 @@ import tokenizers
 
 from quillwort.llm import jobs, jobs_sql
 from quillwort.llm.inputs import WORD_TOKENIZER, read_corpus_table, tokenizer_file
+from tests.llm.support import assert_native, documents
 from tests.support import assert_same_rows, data_folder, duckdb_rows, tuples
 
 
@@ -36,6 +37,27 @@ def test_token_counts_equal_the_library(spark, folder):
         assert over_limit == (n_tokens > 2048) == (fitting < len(text))
 
 
+def test_saved_counts_answer_for_other_budgets_without_encoding(spark, tmp_path):
+    path = tokenizer_file("byte_bpe_50k.json")
+    encode = tokenizers.Tokenizer.from_file(path).encode
+    rows = [(1, None), (None, ""), *[(2, "An extraordinarily 😀  internationalization")] * 2]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def expected(budget):
+        yield 1, None, 0, 0, 0
+        for doc_id, text in rows[1:]:
+            cut = max(text[:n] for n in range(len(text) + 1) if len(encode(text[:n])) <= budget)
+            yield doc_id, cut, len(encode(cut)), len(encode(text)), len(text) - len(cut)
+
+    saved = f"{tmp_path}/counts"
+    first = jobs.documents_within_budget(spark, str(tmp_path), tokenizer=path, output=saved)
+    assert_same_rows(first, expected(2048))
+    for budget in (0, 2, 6):
+        later = jobs.documents_within_budget(spark, "unread", budget=budget, counts=saved)
+        assert_same_rows(later, expected(budget))
+        assert_native(later)
+
+
 def test_quality_scores_predict_held_out_labels(spark, folder):
     scored = jobs.document_quality_scores(spark, folder).where("held_out")
     labelled = scored.join(read_corpus_table(spark, folder, "labels"), "doc_id")

@@ -1,4 +1,5 @@
 import tracemalloc
+from itertools import product
 from random import Random
 
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from quillwort.llm.byte_level_model import ByteLevelModel
 from quillwort.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from quillwort.llm.token_counts import (
     count_prefixes,
@@ -18,6 +20,8 @@ from quillwort.llm.word_end_model import WordEndModel
 from tests.llm.support import CLASHING, awkward_texts, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
 
 def library_counter(name):
     if name == PIECE_MODEL:
@@ -27,7 +31,7 @@ def library_counter(name):
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
-@pytest.mark.parametrize("name", [WORD_TOKENIZER, PIECE_MODEL])
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, PIECE_MODEL, BYTE_TOKENIZER])
 def test_every_prefix_has_the_count_of_the_library(spark, name, tiny_limits):
     texts = [*awkward_texts(2000), "They're sure we've won!'s it'll", "a" * 300, "e" + "́" * 80]
     count = library_counter(name)
@@ -61,15 +65,24 @@ def test_a_long_run_of_mixed_marks_takes_little_memory():
     assert counts[1::1000] == [count(text[:n]) for n in range(1, len(text) + 1, 1000)]
 
 
-def test_totals_of_odd_rows(spark):
+def test_every_byte_level_prefix_around_white_space():
+    model, count = ByteLevelModel(tokenizer_file(BYTE_TOKENIZER)), library_counter(BYTE_TOKENIZER)
+    fragments = ["", " ", "\n", "\xa0", "à", "'", "re", "7", "<|endo", "ftext|>", "<|endoftext|>"]
+    for texts in ([""], list(map("".join, product(fragments, repeat=4)))):
+        counted = pa.concat_arrays(list(model.count_prefixes(pa.array(texts)))).to_pylist()
+        assert counted == [[count(text[:n]) for n in range(len(text) + 1)] for text in texts]
+
+
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_totals_of_odd_rows(spark, name):
     long = prose(Random(10), 200_000)
     rows = [(1, None), (2, ""), (None, " "), (3, "twice"), (3, "twice"), (4, long)]
     rows.append((5, long[:60_000].replace(" ", "")))
-    count, docs = library_counter(WORD_TOKENIZER), with_clashing_columns(documents(spark, rows))
-    counted = with_prefix_tokens(docs, tokenizer_file(WORD_TOKENIZER))
+    count, docs = library_counter(name), with_clashing_columns(documents(spark, rows))
+    counted = with_prefix_tokens(docs, tokenizer_file(name))
     totals = counted.withColumn("prefix_tokens", total_tokens(counted.prefix_tokens))
     assert_same_rows(totals, [(*row, *CLASHING, count(row[1] or "")) for row in rows])
-    assert with_prefix_tokens(documents(spark, []), tokenizer_file(WORD_TOKENIZER)).isEmpty()
+    assert with_prefix_tokens(documents(spark, []), tokenizer_file(name)).isEmpty()
 
 
 def test_truncation_finds_the_longest_prefix_although_counts_fall(spark):
@@ -87,6 +100,16 @@ def test_truncation_finds_the_longest_prefix_although_counts_fall(spark):
     assert_same_rows(answers, expected)
 
 
-def test_another_family_of_tokenizers_is_refused(spark):
-    with pytest.raises(ValueError, match="word ends"):
-        with_prefix_tokens(documents(spark, []), tokenizer_file("byte_bpe_50k.json"))
+@pytest.mark.parametrize(
+    ("splitter", "complaint"),
+    [
+        (tokenizers.pre_tokenizers.Whitespace(), "word ends"),
+        (tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=True), "plain byte-level"),
+    ],
+)
+def test_another_family_of_tokenizers_is_refused(spark, tmp_path, splitter, complaint):
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    tokenizer.pre_tokenizer = splitter
+    tokenizer.save(f"{tmp_path}/other.json")
+    with pytest.raises(ValueError, match=complaint):
+        with_prefix_tokens(documents(spark, []), f"{tmp_path}/other.json")
