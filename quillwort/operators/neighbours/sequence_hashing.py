@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillwort.operators.neighbours.hamming_kernel import nearest_entries
+from quillwort.operators.neighbours.hamming_kernel import INFINITE, nearest_entries
 from quillwort.operators.neighbours.sequences import (
     UNDECIDED,
     digest,
@@ -106,7 +106,8 @@ def _hits(
 
 def _nearest_in_tile(samples: pa.Table, entries: pa.Table) -> pa.Table:
     entries, found = entries.rename_columns({"id": "ref_id"}), []
-    for sample, entry, distance in nearest_entries(samples["bases"], entries["bases"]):
+    bounds = np.full(samples.num_rows, INFINITE)
+    for sample, entry, distance in nearest_entries(samples["bases"], entries["bases"], bounds):
         hits = {name: entries[name].take(entry) for name in ("ref_class", "ref_id", "copies")}
         found.append({"id": samples["id"].take(sample), **hits, "distance": distance})
     return concat_tables(found)

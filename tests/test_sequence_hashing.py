@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from quillwort.jobs import sequences
@@ -90,3 +91,10 @@ def test_the_larger_class_wins_where_all_are_infinitely_far(spark, tmp_path):
 def test_without_references_or_samples(spark, empty):
     assert check(spark, files(spark, samples=["ACGT", "N"])) == []
     assert sequences.sequence_classify_approx(spark, empty).isEmpty()
+
+
+def test_a_tile_reports_its_nearest_reference_however_far():
+    samples = pa.table({"id": [b"near", b"far"], "bases": ["ACGA", "TGCA"]})
+    entries = pa.table({"id": [7], "ref_class": ["Clean"], "copies": [2], "bases": ["ACGT"]})
+    hits = sequence_hashing._nearest_in_tile(samples, entries).select(["id", "ref_id", "distance"])
+    assert hits.to_pydict() == {"id": [b"near", b"far"], "ref_id": [7, 7], "distance": [1, 4]}
