@@ -98,3 +98,10 @@ def test_a_tile_reports_its_nearest_reference_however_far():
     entries = pa.table({"id": [7], "ref_class": ["Clean"], "copies": [2], "bases": ["ACGT"]})
     hits = sequence_hashing._nearest_in_tile(samples, entries).select(["id", "ref_id", "distance"])
     assert hits.to_pydict() == {"id": [b"near", b"far"], "ref_id": [7, 7], "distance": [1, 4]}
+
+
+def test_a_copy_of_a_reference_gets_its_class(spark):
+    bacterium, clean = "ACGTTGCA" * 5, "GGATCCTA" * 5
+    source = files(spark, samples=[bacterium, clean], bacteria=[bacterium], clean=[clean])
+    found = tuples(sequences.sequence_classify_approx(spark, source))
+    assert [row[3:] for row in found] == [(0, "Bacteria"), (0, "Clean")]
