@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from quillwort.plans.batches import true_cells
 
-BLOCK_PAIRS = 1 << 16
+BLOCK_PAIRS = 1 << 18
 INFINITE = 1 << 30
 # Picking out the open pairs of a block pays once they are no more than this share of it.
 SPARSE_SHARE = 1 / 8
@@ -32,13 +32,16 @@ def nearest_entries(
         columns = np.flatnonzero(reach >= lengths[rows].min())
         if not len(columns):
             continue
+        # Longest first, so that those too short for a sample are the last of its row.
+        columns = columns[np.argsort(-reach[columns], kind="stable")]
+        n_fitting = np.searchsorted(-reach[columns], -lengths, "right")
         own = _bit_planes(samples.take(rows), width)
         other = _bit_planes(entries.take(columns), width)
         step = max(1, BLOCK_PAIRS // len(columns))
         for block in (slice(start, start + step) for start in range(0, len(rows), step)):
             some = rows[block]
-            too_short = reach[columns] < lengths[some, None]
-            row, column, distance = _nearest_pairs(own[..., block], other, too_short, bounds[some])
+            limits = n_fitting[some], bounds[some]
+            row, column, distance = _nearest_pairs(own[..., block], other, *limits)
             if len(row):
                 yield some[row], columns[column], distance
 
@@ -67,10 +70,14 @@ def count_bases(bases: pa.ChunkedArray) -> np.ndarray:
 
 
 def _nearest_pairs(
-    own: np.ndarray, other: np.ndarray, excluded: np.ndarray, bounds: np.ndarray
+    own: np.ndarray, other: np.ndarray, n_fitting: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Compare a block word by word: as a matrix while many pairs are open, then only those."""
-    width, distance = own.shape[1], excluded * np.int32(INFINITE)
+    width, longest = own.shape[1], int(np.bitwise_count(own[2]).sum(axis=0).max())
+    # The matrix has the narrowest type that holds an excluded pair's start and its mismatches.
+    distance = np.zeros((len(bounds), other.shape[2]), np.min_scalar_type(2 * longest + 1))
+    for n_entries in set(n_fitting.tolist()):
+        distance[n_fitting == n_entries, n_entries:] = longest + 1
     for done in range(1, width + 1):
         distance += _mismatches(own[:, done - 1, :, None], other[:, done - 1])
         if done.bit_count() == 1 or done == width:
@@ -78,11 +85,11 @@ def _nearest_pairs(
             leader = distance.argmin(axis=1)
             rest = _mismatches(own[:, done:], other[:, done:, leader]).sum(axis=0, dtype=np.int32)
             bounds = np.minimum(bounds, distance[np.arange(len(leader)), leader] + rest)
-        is_open = distance <= bounds[:, None]
+        is_open = distance <= bounds.astype(distance.dtype)[:, None]
         if np.count_nonzero(is_open) <= SPARSE_SHARE * is_open.size:
             break
     row, column = true_cells(is_open)
-    distance = distance[row, column]
+    distance = distance[row, column].astype(np.int32)
     for at in range(done, width):
         distance += _mismatches(own[:, at, row], other[:, at, column])
         is_open = distance <= bounds[row]
@@ -95,7 +102,10 @@ def _nearest_pairs(
 def _mismatches(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """How many of a sample's bases differ from an entry's, for each pair of machine words."""
     (high, low, used), (entry_high, entry_low, _) = own, other
-    return np.bitwise_count(((high ^ entry_high) | (low ^ entry_low)) & used)
+    differing = high ^ entry_high
+    differing |= low ^ entry_low
+    differing &= used
+    return np.bitwise_count(differing)
 
 
 def _bit_planes(bases: pa.ChunkedArray, width: int) -> np.ndarray:

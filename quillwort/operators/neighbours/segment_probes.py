@@ -4,9 +4,10 @@ Cut a sample into m segments. A reference with fewer than m mismatches has one o
 one with fewer than 2m has one with at most a single mismatch. So probing a segment's variants as
 well doubles the radius within which nothing is missed, for a fixed number of lookups.
 
-A cell holds the references whose segment at one place starts with one *stem*. Stems lengthen with
-the panel, so that cells keep their size. A sample travels to the stems of its variants, and looks
-up the rest of each variant in the cell's sorted segments.
+A cell holds the references whose segment at one place has one *stem*. Stems lengthen with the
+panel, so that cells keep their size. A single mismatch leaves one half of a segment intact, so each
+half has a stem, and a sequence travels to at most two cells per segment whatever the panel's size.
+There a sample looks up its variants in the cell's sorted segments.
 """
 
 import math
@@ -22,6 +23,8 @@ from quillwort.operators.neighbours import hamming_kernel
 from quillwort.plans.batches import concat_ranges, concat_tables, cuts_by_size
 
 ENTRIES_PER_CELL = 4096
+# Checking a candidate costs as much as scanning dozens of entries.
+MAX_CHANCE_CANDIDATES = 32
 
 
 class Lookup(NamedTuple):
@@ -30,18 +33,26 @@ class Lookup(NamedTuple):
     bases: int
     mismatches: int
 
+    def is_selective(self, n_entries: int) -> bool:
+        """Whether a segment's variants occur in only a few of so many unrelated entries."""
+        return n_entries * len(self._changes()) / 4**self.bases <= MAX_CHANCE_CANDIDATES
+
     def sides(self, samples: DataFrame, entries: DataFrame, n_entries: int) -> list[DataFrame]:
         """Both tables once for each ``cell`` that they go to, with the ``segment`` in question."""
-        stem = min(math.ceil(math.log(max(n_entries / ENTRIES_PER_CELL, 1), 4)), self.bases)
+        wanted = math.ceil(math.log(max(n_entries / ENTRIES_PER_CELL, 1), 4))
+        n_parts = self.mismatches + 1 if wanted else 1
+        part_bases = self.bases // n_parts
+        stem = min(wanted, part_bases)
         pieces = F.regexp_extract_all("bases", F.lit(f".{{{self.bases}}}"), 0)
         segment = F.expr("bigint(conv(translate(col, 'ACGT', '0123'), 4, 10))")
-        home = F.expr(f"pos * {4**stem}L + segment div {4 ** (self.bases - stem)}")
+        own = f"shiftright(segment, 2 * ({self.bases - stem} - part * {part_bases})) % {4**stem}"
+        cell = F.expr(f"(pos * {n_parts} + part) * {4**stem}L + {own}")
         return [
             rows.select("*", F.posexplode(pieces))
-            .withColumns({"segment": segment, "stem_change": F.explode(F.lit(changes.tolist()))})
-            .withColumns({"cell": home.bitwiseXOR(F.col("stem_change")), "stem": F.lit(stem)})
+            .withColumns({"segment": segment, "part": F.explode(F.lit(list(range(n_parts))))})
+            .withColumns({"cell": cell, "stem": F.lit(stem)})
             .drop("pos", "col")
-            for rows, changes in ((samples, self._changes(stem)), (entries, self._changes(0)))
+            for rows in (samples, entries)
         ]
 
     def close_hits(self, samples: pa.Table, entries: pa.Table) -> pa.Table:
@@ -69,9 +80,11 @@ class Lookup(NamedTuple):
 
     def _candidates(self, samples: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Rows of samples and of the entries that have a variant of their segment, in chunks."""
-        changes, tail = self._changes(self.bases), self.bases - samples["stem"][0].as_py()
-        sample, own = np.nonzero(samples["stem_change"].to_numpy()[:, None] == changes >> 2 * tail)
-        variants = samples["segment"].to_numpy()[sample] ^ changes[own]
+        changes, tail = self._changes(), self.bases - samples["stem"][0].as_py()
+        # The second half's cell is only for the variants that change the first half's stem.
+        changes = changes[(changes >> 2 * tail > 0) == samples["part"][0].as_py()]
+        sample = np.arange(samples.num_rows).repeat(len(changes))
+        variants = (samples["segment"].to_numpy()[:, None] ^ changes).ravel()
         order = np.argsort(segments := entries["segment"].to_numpy())
         starts = np.searchsorted(segments[order], variants)
         sizes = np.searchsorted(segments[order], variants, "right") - starts
@@ -79,7 +92,7 @@ class Lookup(NamedTuple):
         for part in np.split(np.arange(len(sizes)), cuts):
             yield sample[part].repeat(sizes[part]), order[concat_ranges(starts[part], sizes[part])]
 
-    def _changes(self, n_bases: int) -> np.ndarray:
+    def _changes(self) -> np.ndarray:
         """The masks that turn bases, at two bits each, into themselves and into their variants."""
-        places = range(0, 2 * n_bases * self.mismatches, 2)
+        places = range(0, 2 * self.bases * self.mismatches, 2)
         return np.array([0, *(other << place for place in places for other in (1, 2, 3))])

@@ -5,9 +5,10 @@ sequence is shorter, or if either has anything but A, C, G and T in those positi
 
 A panel of checked small size is broadcast, and samples are matched without a shuffle. A larger
 one stays distributed. Distinct samples are then looked up by :mod:`segment_probes`, which find
-every match within a growing radius: for 100 bases, first 7 mismatches, then 15 and then 31.
+every match within a growing radius: for 100 bases, first 7 mismatches, then 15 and then 31. The
+wider lookups are left out where the panel is so large that their segments mostly match by chance.
 
-The panel is scanned in tiles only for what that leaves open, such as a sample's farther class. The
+The panel is scanned in blocks only for what that leaves open, such as a sample's farther class. The
 scan takes ever larger parts of the panel in rounds, and each sample carries its ``bound``, the
 least distance so far, from the lookups and from round to round. Pairs are abandoned beyond it, and
 a tile reports nothing for a sample unless it meets it. Every pair is still begun, as unrelated
@@ -29,7 +30,7 @@ from quillwort.operators.neighbours.segment_probes import Lookup
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.batches import concat_tables, to_lists
 from quillwort.plans.skew import lookup_join
-from quillwort.plans.tiles import apply_in_tiles
+from quillwort.plans.tiles import UNBOUNDED, apply_in_tiles
 from quillwort.plans.workspace import materialize, materialize_and_measure, store
 
 UNDECIDED = "Not Sure"
@@ -104,8 +105,10 @@ class Panel:
         unsettled = valid.selectExpr(
             "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no", f"{INFINITE} bound"
         )
-        found = []
-        for lookup in LOOKUPS:
+        found, (first, *wider) = [], LOOKUPS
+        lookups = [first, *(one for one in wider if one.is_selective(self._n_entries))]
+        # Where each class needs an answer, few samples leave early, and the widest finds it all.
+        for lookup in lookups[-1:] if "class_no" in settled_by else lookups:
             waiting = unsettled.select(*valid.columns).distinct() if found else valid
             close = self._close_matches(waiting, lookup)
             close = materialize(close.join(unsettled, ["id", "class_no"], "left_semi"))
@@ -121,7 +124,7 @@ class Panel:
         def tallies_of(samples: DataFrame, start: int, stop: int) -> DataFrame:
             entries = self._entries.where(place.between(start, stop - 1))
             sides = (in_cells(side, F.col("class_no")) for side in (samples, entries))
-            return apply_in_tiles(*sides, _tally, f"id binary, {_TALLY}")
+            return apply_in_tiles(*sides, _tally, f"id binary, {_TALLY}", UNBOUNDED)
 
         start, stop = 0, FIRST_ROUND_ENTRIES
         while stop < self._n_entries:

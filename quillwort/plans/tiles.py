@@ -7,28 +7,36 @@ matches of a tile, so the pairs it compares never become rows.
 Inputs have an integer ``cell`` and an ``id`` that is unique within a cell. Where rows differ much
 in size, a ``load`` column says for how many rows each counts. Inputs are read an extra time to size
 the cells, unless ``max_load``, a known bound on one side of a cell, rules out any crowding.
+
+A grid copies each row once for every share of the other side. A few cells that grow with the
+tables, whose ``max_load`` is ``UNBOUNDED``, are therefore cut into :mod:`blocks` instead.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quillwort.plans.sizing import fetch_if_small
+from quillwort.plans.blocks import apply_to_pairs, count_blocks, into_blocks
+from quillwort.plans.sizing import cores, fetch_if_small
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import store
 
 TILE_ROWS = 8192
 MAX_INLINE_CELLS = 64
+# A block is read anew for each of its pairs, so it holds the rows of several tiles.
+TILES_PER_BLOCK = 4
+UNBOUNDED = math.inf
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def apply_in_tiles(
-    probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str, max_load: int | None = None
+    probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str, max_load: float | None = None
 ) -> DataFrame:
     """Run ``kernel(probes, items)`` so that every probe meets every item of its cell once."""
 
@@ -37,6 +45,10 @@ def apply_in_tiles(
             return kernel(tile_probes, tile_items)
         return pa.table({})
 
+    if max_load == UNBOUNDED:
+        left, left_cell = _into_blocks(probes, "left_block", cores(probes.sparkSession))
+        right, right_cell = _into_blocks(items, "right_block", 1)
+        return apply_to_pairs(left, right, kernel, schema, left_cell == right_cell)
     left, right = _into_tiles([probes, items], max_load)
     return left.cogroup(right).applyInArrow(run_tile, schema)
 
@@ -52,11 +64,29 @@ def apply_in_shares(
     return shares.applyInArrow(lambda share: kernel(share.drop_columns("_share0")), schema)
 
 
+def block_rows() -> int:
+    """The load that one of the :mod:`blocks` is meant to hold."""
+    return TILES_PER_BLOCK * TILE_ROWS
+
+
 def fits_one_tile(max_load: int | None) -> bool:
     """Whether inputs with so small a load are read only once."""
     return max_load is not None and max_load <= TILE_ROWS
 
 
+def _into_blocks(side: DataFrame, name: str, wanted: int) -> tuple[DataFrame, Column]:
+    """Hash each row to one block of its cell. Also gives the cell of the block called ``name``."""
+    load = F.sum("load") if "load" in side.columns else F.count("*")
+    block, cells = F.lit(0), []
+    for cell, total in sorted(side.groupBy("cell").agg(load).collect()):
+        n_blocks = count_blocks(total, block_rows(), wanted)
+        own = len(cells) + F.pmod(F.xxhash64("id"), n_blocks)
+        block = F.when(F.col("cell") == cell, own).otherwise(block)
+        cells += [cell] * n_blocks
+    cell_of_block = F.get(F.lit(cells).cast("array<bigint>"), name)
+    return into_blocks(side, block, max(len(cells), 1)), cell_of_block
+
+
 def _into_tiles(sides: Sequence[DataFrame], max_load: int | None) -> list[GroupedData]:
     """Hash each row to one share of its own side, and copy it to every share of the other."""
     sides = [side.withColumn("cell", F.expr("bigint(cell)")) for side in sides]
