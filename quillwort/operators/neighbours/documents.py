@@ -66,8 +66,7 @@ def nearest_documents(
     )
     n_words = max(asked["n_words"], held["n_words"])
     vectors = with_first_radii(both.withColumn("is_document", ~both.is_query), k, n_words)
-    load = asked["load"] + held["load"]
-    return _best(nearest_within_radii(materialize(vectors), k, load, are_peers=False), k)
+    return _best(nearest_within_radii(materialize(vectors), k, held["load"], asked["load"]), k)
 
 
 def nearest_peers(documents: DataFrame, k: int) -> DataFrame:
@@ -76,8 +75,8 @@ def nearest_peers(documents: DataFrame, k: int) -> DataFrame:
     is_twin = F.col("copy_no") == k + 1
     peers, held = _prepared(_first_copies(documents, k + 1), n_twins=F.count_if(is_twin))
     roles = dict.fromkeys(["is_query", "is_document"], F.lit(True))
-    vectors = materialize(with_first_radii(peers.withColumns(roles), k + 1, held["n_words"]))
-    found = _best(nearest_within_radii(vectors, k, held["load"], are_peers=True), k)
+    vectors = with_first_radii(peers.withColumns(roles), k + 1, held["n_words"])
+    found = _best(nearest_within_radii(vectors, k, held["load"]), k)
     if not held["n_twins"]:
         return found
 

@@ -5,25 +5,33 @@ and with it how far that query reads on and which pairs the bound lets through.
 
 A pair is compared once in the whole search: at the first word that it shares, from the end that
 started with the greater radius. The distance is then offered to both ends.
+
+A query whose lists cover much of a large tile does not walk. One matrix product with all documents
+is then cheaper, and it takes from there the pairs that it would have compared.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quillwort.operators.neighbours.sparse_kernel import DECIMALS, SLACK
+from quillwort.operators.neighbours.sparse_kernel import DECIMALS, SLACK, squared_distances
 from quillwort.plans.batches import (
     SparseRows,
     concat_ranges,
     cuts_by_size,
     list_lengths,
     rank_in_runs,
+    true_cells,
 )
 
 FIRST_STRETCH, STRETCH_GROWTH = 32, 4
 # Bound the queries that are held as dense rows, and the words that one step looks up in them.
 DENSE_WEIGHTS = 1 << 22
 STEP_WORDS = 1 << 22
+# The arrays of a step with more pairs outgrow the cache.
+STEP_PAIRS = 1 << 12
+# Of so many documents or more, a query scans all if its lists hold over this share of their number.
+MIN_SCANNED_DOCUMENTS, MAX_WALKED_SHARE = 4096, 1 / 8
 
 
 def walk_tile(tile: pa.Table, k: int) -> pa.Table:
@@ -54,12 +62,36 @@ class _Nearest:
         self.radius[rows] = np.minimum(self.radius[rows], self.distance[rows, -1] + SLACK)
 
 
+class _DenseRows:
+    """Some vectors as a matrix over their own words, which is small enough to stay in the cache."""
+
+    def __init__(self, vectors: SparseRows, first: int, stop: int, n_words: int):
+        own = slice(*np.searchsorted(vectors.row, [first, stop]))
+        used = np.unique(vectors.column[own])
+        # All other words share the first column, of zeros.
+        self._first, self._width, self._column = first, len(used) + 1, np.zeros(n_words, np.intp)
+        self._column[used] = np.arange(1, self._width)
+        self._weights = np.zeros((min(stop, vectors.n_rows) - first) * self._width)
+        self._weights[self._cells(vectors.row[own], 1, vectors.column[own])] = vectors.value[own]
+
+    def weights(self, row: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Each row's weight for its run, of the given size, of the ``words``."""
+        return self._weights.take(self._cells(row, sizes, words))
+
+    def _cells(self, row: np.ndarray, sizes: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+        cells = self._column.take(words)
+        cells += ((row - self._first) * self._width).repeat(sizes)
+        return cells
+
+
 class _Walk:
-    """A tile's vectors and listed entries. Off the diagonal, each share reads the other's lists."""
+    """A tile's vectors and listed entries. Off the diagonal, each block reads the other's lists."""
 
     def __init__(self, tile: pa.Table, k: int):
+        self._table = pa.table({"indices": tile["words"], "weights": tile["weights"]})
         self._vectors = SparseRows.from_lists(tile["words"], tile["weights"])
         self._starts = np.append(0, np.cumsum(list_lengths(tile["words"])))
+        self._longest = np.diff(self._starts).max()
         self._squares = self._vectors.row_sums(self._vectors.value**2)
         self._first_radius = tile["radius"].to_numpy()
         self._precedence = np.argsort(np.lexsort((tile["id"].to_numpy(), self._first_radius)))
@@ -69,35 +101,65 @@ class _Walk:
         fields = pc.list_flatten(tile["listed"]).flatten()
         self._at, self._before, self._rest, reads = (field.to_numpy() for field in fields)
         word = self._vectors.column[self._starts[self._row] + self._at]
-        is_across = tile["low"][0] != tile["high"][0]
-        self._list = 2 * word + (tile["is_high"].to_numpy()[self._row] ^ (reads & is_across))
+        self._is_high = is_high = tile["is_high"].to_numpy()
+        self._list = 2 * word + (is_high[self._row] ^ (reads & is_high.any()))
         # Complex numbers sort by their real part first, so ``list + before * 1j`` is one key.
         keys, postings = self._list + 1j * self._before, np.flatnonzero(~reads)
         self._readers, self._postings = np.flatnonzero(reads), postings[np.argsort(keys[postings])]
         self._keys = keys[self._postings]
         self._documents = np.unique(self._row[postings])
+        # In list order, so that a stretch lies together in memory.
+        fields = self._row, self._at, self._before, self._rest
+        self._posted = [field[self._postings] for field in fields]
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, partner and distance of all that is kept in the end."""
-        vectors, n_words = self._vectors, self._vectors.column.max() + 1
-        dense = np.zeros((min(max(1, DENSE_WEIGHTS // n_words), vectors.n_rows), n_words))
-        for first in range(0, vectors.n_rows, len(dense)):
-            own = slice(*np.searchsorted(vectors.row, [first, first + len(dense)]))
-            cells = vectors.row[own] - first, vectors.column[own]
-            dense[cells] = vectors.value[own]
-            ends = np.searchsorted(self._row[self._readers], [first, first + len(dense)])
-            self._read_lists(self._readers[slice(*ends)], dense)
-            dense[cells] = 0
+        readers, n_words = self._readers, self._vectors.column.max() + 1
+        ahead = self._ends(readers) - np.searchsorted(self._keys, self._list[readers])
+        n_ahead = np.bincount(self._row[readers], ahead.clip(0), self._vectors.n_rows)
+        for side in (False, True):
+            documents = self._documents[self._is_high[self._documents] == side]
+            scans = n_ahead > MAX_WALKED_SHARE * len(documents)
+            scans &= self._is_high == (side ^ self._is_high.any())
+            if len(documents) >= MIN_SCANNED_DOCUMENTS and scans.any():
+                self._scan(np.flatnonzero(scans), documents)
+                readers = readers[~scans[self._row[readers]]]
+
+        step, reading = max(1, DENSE_WEIGHTS // n_words), self._row[readers]
+        for first in np.unique(reading // step) * step:
+            dense = _DenseRows(self._vectors, first, first + step, n_words)
+            ends = np.searchsorted(reading, [first, first + step])
+            self._read_lists(readers[slice(*ends)], dense)
         found = np.nonzero(np.isfinite(self._nearest.distance))
         return found[0], self._nearest.other[found], self._nearest.distance[found]
 
-    def _read_lists(self, readers: np.ndarray, dense: np.ndarray) -> None:
+    def _scan(self, rows: np.ndarray, documents: np.ndarray) -> None:
+        radius, k = self._nearest.radius, self._nearest.other.shape[1]
+        for block, squares in squared_distances(*map(self._table.take, (rows, documents))):
+            own, served = radius[rows[block]], radius[documents]
+            is_near = squares <= (own[:, None] + SLACK) ** 2
+            # One of a row's k + 1 nearest may be the row itself.
+            for at in np.flatnonzero(is_near.sum(axis=1, dtype=np.int32) > 8 * k):
+                limit = np.sqrt(max(np.partition(squares[at, is_near[at]], k)[k], 0))
+                is_near[at] = squares[at] <= (limit + SLACK) ** 2
+            if served.max() >= 0:
+                is_near |= squares <= (served + SLACK) ** 2
+            at, column = true_cells(is_near)
+            row, other = rows[block][at], documents[column]
+            distance = np.sqrt(squares[at, column].clip(0)).round(DECIMALS)
+            is_own = self._precedence[row] > self._precedence[other]
+            self._offer(row[is_own], other[is_own], distance[is_own])
+
+    def _offer(self, row: np.ndarray, other: np.ndarray, distance: np.ndarray) -> None:
+        self._nearest.offer(np.append(row, other), np.append(other, row), np.tile(distance, 2))
+
+    def _read_lists(self, readers: np.ndarray, dense: _DenseRows) -> None:
         position, stretch = np.searchsorted(self._keys, self._list[readers]), FIRST_STRETCH
-        max_pairs = max(1, STEP_WORDS // np.diff(self._starts).max())
+        max_pairs = min(max(1, STEP_WORDS // self._longest), STEP_PAIRS)
         while len(readers):
             sizes = (self._ends(readers) - position).clip(0, stretch)
             for part in np.split(np.arange(len(sizes)), cuts_by_size(sizes, max_pairs)):
-                met = self._postings[concat_ranges(position[part], sizes[part])]
+                met = concat_ranges(position[part], sizes[part])
                 self._meet(readers[part].repeat(sizes[part]), met, dense)
             goes_on = sizes == stretch
             readers, position = readers[goes_on], position[goes_on] + stretch
@@ -111,27 +173,29 @@ class _Walk:
         keys.imag = np.maximum(radius[row], served) ** 2 - self._before[readers]
         return np.searchsorted(self._keys, keys, "right")
 
-    def _meet(self, reader: np.ndarray, met: np.ndarray, dense: np.ndarray) -> None:
-        row, other, radius = self._row[reader], self._row[met], self._nearest.radius
-        gap = self._rest[reader] - self._rest[met]
-        bound = self._before[reader] + self._before[met] + gap**2
+    def _meet(self, reader: np.ndarray, met: np.ndarray, dense: _DenseRows) -> None:
+        other, at, before, rest = (field.take(met) for field in self._posted)
+        row, radius = self._row[reader], self._nearest.radius
+        bound = self._before[reader] + before + (self._rest[reader] - rest) ** 2
         is_open = bound <= np.maximum(radius[row], radius[other]) ** 2 + SLACK
         is_open &= self._precedence[row] > self._precedence[other]
-        row, other, at = row[is_open], other[is_open], self._at[met[is_open]]
+        row, other, at = (field.compress(is_open) for field in (row, other, at))
 
-        pair, words = np.repeat(np.arange(len(row)), at), concat_ranges(self._starts[other], at)
-        shares_earlier = dense[(row % len(dense))[pair], self._vectors.column[words]] > 0
-        row, other, at = (np.delete(a, pair[shares_earlier]) for a in (row, other, at))
-        distance = self._distances(dense, row, other, at)
-        self._nearest.offer(np.append(row, other), np.append(other, row), np.tile(distance, 2))
+        earlier = self._vectors.column.take(concat_ranges(self._starts[other], at))
+        shared = np.flatnonzero(dense.weights(row, at, earlier))
+        is_first = np.ones(len(row), bool)
+        is_first[np.searchsorted(np.cumsum(at), shared, "right")] = False
+        row, other, at = (field.compress(is_first) for field in (row, other, at))
+        self._offer(row, other, self._distances(dense, row, other, at))
 
     def _distances(
-        self, dense: np.ndarray, row: np.ndarray, other: np.ndarray, at: np.ndarray
+        self, dense: _DenseRows, row: np.ndarray, other: np.ndarray, at: np.ndarray
     ) -> np.ndarray:
         """Between vectors that share no word ahead of the other's entry ``at``."""
         sizes = self._starts[other + 1] - self._starts[other] - at
         words = concat_ranges(self._starts[other] + at, sizes)
-        weights = dense[(row % len(dense)).repeat(sizes), self._vectors.column[words]]
-        dots = np.add.reduceat(weights * self._vectors.value[words], np.cumsum(sizes) - sizes)
+        products = dense.weights(row, sizes, self._vectors.column.take(words))
+        products *= self._vectors.value.take(words)
+        dots = np.add.reduceat(products, np.cumsum(sizes) - sizes)
         squares = self._squares[row] + self._squares[other] - 2 * dots
         return np.sqrt(squares.clip(0)).round(DECIMALS)

@@ -47,7 +47,7 @@ def kth_distances(queries: pa.Table, documents: pa.Table, k: int) -> np.ndarray:
     """Each query's distance from its ``k``-th nearest document, infinite if there are fewer."""
     if documents.num_rows < k:
         return np.full(queries.num_rows, np.inf)
-    return np.concatenate([_kth(block, k) for _, block in _squared_distances(queries, documents)])
+    return np.concatenate([_kth(block, k) for _, block in squared_distances(queries, documents)])
 
 
 def _kth(squares: np.ndarray, k: int) -> np.ndarray:
@@ -56,12 +56,12 @@ def _kth(squares: np.ndarray, k: int) -> np.ndarray:
 
 def _closest_pairs(queries: pa.Table, documents: pa.Table, depth: int) -> Iterator[Pairs]:
     """Query row, document row and squared distance of each query's closest, ties included."""
-    for block, squares in _squared_distances(queries, documents):
+    for block, squares in squared_distances(queries, documents):
         row, column = true_cells(squares <= (_kth(squares, depth)[:, None] + SLACK) ** 2)
         yield block.start + row, column, squares[row, column]
 
 
-def _squared_distances(*sides: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+def squared_distances(*sides: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
     """Blocks of left rows against all right rows: common words by BLAS, rare ones by postings."""
     left, right = (SparseRows.from_lists(side["indices"], side["weights"]) for side in sides)
     n_words = max(left.column.max(initial=0), right.column.max(initial=0)) + 1

@@ -5,18 +5,15 @@ that word on. Ahead of the first word that two vectors share, their weights face
 
     before(a) + before(b) + (rest(a) - rest(b))² <= distance².
 
-A long list is cut into *blocks* by ``before``. A query travels only to the blocks whose least
-``before`` and greatest ``rest`` let that bound stay within its radius, and a document only to lists
-in which some query reads that far. Short lists share a cell, and each block of a long one has its
-own. A crowded cell is cut into shares, of which every two that must meet form one tile: a triangle
-among documents that are also queries, and a rectangle with the queries that come from elsewhere.
+Vectors are dealt into :mod:`quillwort.plans.blocks`, so each is shuffled once, however many words
+it has. Every two blocks that must meet form a tile: a triangle of them among documents that are
+also queries, and a rectangle with queries that come from elsewhere. A tile builds its own lists. A
+query reads only those whose least ``before`` and greatest ``rest`` let the bound stay within its
+radius, and a document lies only in lists in which some query reads that far.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,166 +24,98 @@ from pyspark.sql import functions as F
 from quillwort.operators.neighbours.list_walk import walk_tile
 from quillwort.operators.neighbours.sparse_kernel import NEAREST, SLACK
 from quillwort.plans import tiles
-from quillwort.plans.batches import concat_ranges, list_lengths, list_values, rank_in_runs, to_lists
+from quillwort.plans.batches import list_lengths, list_values, to_lists
+from quillwort.plans.blocks import apply_to_pairs, count_blocks, into_blocks
 from quillwort.plans.sizing import cores
 
-# Words are folded into this many slots of this many blocks, which bounds the broadcast figures.
-N_SLOTS, N_BLOCKS = 1 << 15, 16
-# Each block after the first reaches twice as far as the one ahead of it.
-FIRST_BLOCK_END = 2.0**-11
-COPIES_PER_BATCH = 8192
+_WALKED = ("id", "name", "radius", "words", "weights")
 
-_SHIPPED = ("id", "name", "radius", "words", "weights")
-_SEATS = (
-    "id bigint, name string, radius double, words array<int>, weights array<double>, "
-    "listed array<struct<at: bigint, before: double, rest: double, reads: boolean>>, "
-    "cell bigint, low bigint, high bigint, is_high boolean"
-)
-_FIGURES = "block bigint, load double, readers double, least double, rest double, spare double"
 
-
-def nearest_within_radii(vectors: DataFrame, k: int, load: int, are_peers: bool) -> DataFrame:
+def nearest_within_radii(
+    vectors: DataFrame, k: int, load: int, query_load: int | None = None
+) -> DataFrame:
     """For vectors from :func:`with_first_radii`, the best ``k`` that each tile has for a query.
 
-    No pair is found twice. ``are_peers`` says that the queries are the documents themselves.
+    No pair is found twice. ``load`` is that of the documents. Without a ``query_load``, the queries
+    are the documents themselves.
     """
-    spark = vectors.sparkSession
-    n_cells = cores(spark) if tiles.fits_one_tile(load) else None
-    lists = spark.sparkContext.broadcast(_Lists.survey(vectors, n_cells))
+    width, capacity = cores(vectors.sparkSession), tiles.block_rows()
 
-    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return chain.from_iterable(map(partial(_Lists(*lists.value).seats, are_peers), batches))
+    def dealt(some: DataFrame, n_blocks: int) -> DataFrame:
+        return into_blocks(some.drop("load"), F.pmod(F.xxhash64("id"), n_blocks), n_blocks)
 
-    seats = vectors.withColumn("lot", F.xxhash64("id")).mapInArrow(seated, _SEATS)
-    return seats.groupBy("cell", "low", "high").applyInArrow(lambda t: walk_tile(t, k), NEAREST)
+    search = partial(_search_tile, k)
+    if query_load is None:
+        peers = dealt(vectors, count_blocks(load, capacity, math.isqrt(2 * width)))
+        return apply_to_pairs(peers, peers, search, NEAREST, F.expr("left_block <= right_block"))
+    n_held = count_blocks(load, capacity, math.isqrt(width))
+    n_asked = count_blocks(query_load, capacity, width // n_held)
+    queries, documents = vectors.where("NOT is_document"), vectors.where("is_document")
+    return apply_to_pairs(dealt(queries, n_asked), dealt(documents, n_held), search, NEAREST)
 
 
 class _Entries(NamedTuple):
-    """The words of a batch of vectors. ``spare`` is what is left of a squared radius at each."""
+    """The words of a block of vectors. ``spare`` is what is left of a squared radius at each."""
 
     row: np.ndarray
-    slot: np.ndarray
+    at: np.ndarray
+    word: np.ndarray
     before: np.ndarray
     rest: np.ndarray
     spare: np.ndarray
     of_document: np.ndarray
 
     @classmethod
-    def of(cls, vectors: pa.RecordBatch) -> "_Entries":
+    def of(cls, vectors: pa.Table) -> "_Entries":
         lengths, before = list_lengths(vectors["words"]), list_values(vectors["before"])
-        row, radius = np.repeat(np.arange(len(lengths)), lengths), vectors["radius"].to_numpy()
-        rest = np.sqrt(before[np.cumsum(lengths) - 1][row] - before)
-        spare = (radius * np.abs(radius))[row] - before
-        of_document = vectors["is_document"].to_numpy(zero_copy_only=False)[row]
-        return cls(row, list_values(vectors["words"]) % N_SLOTS, before, rest, spare, of_document)
-
-    def blocks(self, depth: np.ndarray) -> np.ndarray:
-        """The block of each entry's list that holds the given ``before``."""
-        ends = FIRST_BLOCK_END * 2 ** np.arange(N_BLOCKS - 1)
-        return self.slot * N_BLOCKS + np.searchsorted(ends, depth)
-
-
-@dataclass(frozen=True)
-class _Lists:
-    """The bounds and the grid of every block, and for every slot its blocks and farthest reader."""
-
-    first_block: np.ndarray
-    is_long: np.ndarray
-    spare: np.ndarray
-    least: np.ndarray
-    rest: np.ndarray
-    cell: np.ndarray
-    own_shares: np.ndarray
-    guest_shares: np.ndarray
-
-    @staticmethod
-    def survey(vectors: DataFrame, n_shared_cells: int | None) -> tuple[np.ndarray, ...]:
-        """The fields, from one pass over the vectors."""
-        load, readers, least, rest, spare = _block_figures(vectors)
-        totals = (load + readers).sum(axis=1)
-        is_long = totals > tiles.TILE_ROWS
-        n_shared = n_shared_cells or math.ceil((totals[~is_long].sum() + 1) / tiles.TILE_ROWS)
-        # A short list is one block. Whoever reads as far as a block may read all ahead of it.
-        exists = is_long[:, None] | (np.arange(N_BLOCKS) == 0)
-        readers = np.cumsum(readers[:, ::-1], axis=1)[:, ::-1]
-
-        def by_block(of_long: np.ndarray, of_short: np.ndarray | int) -> np.ndarray:
-            return np.where(is_long, of_long.T, of_short).T[exists]
-
-        cells = n_shared + np.arange(load.size).reshape(load.shape)
-        return (
-            np.cumsum(exists).reshape(exists.shape)[:, 0] - 1,
-            is_long,
-            spare.max(axis=1),
-            by_block(least, least.min(axis=1)),
-            by_block(rest, rest.max(axis=1)),
-            by_block(cells, np.arange(N_SLOTS) % n_shared),
-            by_block(load // tiles.TILE_ROWS + 1, 1).astype(np.int64),
-            by_block(readers // tiles.TILE_ROWS + 1, 0).astype(np.int64),
-        )
-
-    def seats(self, are_peers: bool, vectors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Each vector once for each of its tiles, with the ``listed`` entries that lead there."""
-        entries = _Entries.of(vectors)
-        entry, block, reads = self._visits(entries)
-        row, cell, at = entries.row[entry], self.cell[block], rank_in_runs(entries.row)[entry]
-        firsts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(cell, prepend=-1))
-        fields = [at, entries.before[entry], entries.rest[entry], reads]
-        fields = pa.StructArray.from_arrays(fields, ["at", "before", "rest", "reads"])
-        listed = to_lists(fields, np.diff(firsts, append=len(row)))
-
-        row, cell, block = row[firsts], cell[firsts], block[firsts]
-        n_own, n_guests = self.own_shares[block], self.guest_shares[block]
-        is_guest, lot = reads[firsts] & (n_guests > 0), vectors["lot"].to_numpy()[row]
-        share = np.where(is_guest, n_own + lot % n_guests.clip(1), lot % n_own)
-        first_partner = np.where(is_guest | (n_guests == 0) | are_peers, 0, n_own)
-        ends = np.cumsum(n_copies := n_own + n_guests * ~is_guest - first_partner)
-        for start in range(0, n_copies.sum(), COPIES_PER_BATCH):
-            copy = np.arange(start, min(start + COPIES_PER_BATCH, ends[-1]))
-            seat = np.searchsorted(ends, copy, "right")
-            partner = (first_partner + n_copies - ends)[seat] + copy
-            low, high = np.minimum(share[seat], partner), np.maximum(share[seat], partner)
-            columns = {name: vectors[name].take(row[seat]) for name in _SHIPPED}
-            tile = {"cell": cell[seat], "low": low, "high": high, "is_high": share[seat] > low}
-            yield pa.record_batch(columns | {"listed": listed.take(seat)} | tile)
-
-    def _visits(self, entries: _Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Entry, block, and whether the entry reads it rather than lies in it; by row and cell."""
-        slot, spare, is_long = entries.slot, entries.spare, self.is_long[entries.slot]
-        read = np.flatnonzero(entries.of_document & (entries.before <= self.spare[slot]))
-        home = self.first_block[slot] + entries.blocks(entries.before) % N_BLOCKS * is_long
-        n_blocks = np.where(is_long, N_BLOCKS, 1) * (spare >= 0)
-        reader = np.repeat(np.arange(len(slot)), n_blocks)
-        block = concat_ranges(self.first_block[slot], n_blocks)
-        bound = self.least[block] + (entries.rest[reader] - self.rest[block]).clip(0) ** 2
-        is_open = (bound <= spare[reader] + SLACK) & np.isfinite(bound)
-        entry, block = np.append(read, reader[is_open]), np.append(home[read], block[is_open])
-        order = np.lexsort((self.cell[block], entries.row[entry]))
-        return entry[order], block[order], order >= len(read)
-
-
-def _block_figures(vectors: DataFrame) -> np.ndarray:
-    """The ``_FIGURES`` of the documents in each block and the queries that end there, by slot."""
-    merges = {"load": "sum", "readers": "sum", "least": "min", "rest": "max", "spare": "max"}
-    neutral = {"load": 0.0, "readers": 0.0, "least": np.inf, "rest": 0.0, "spare": -1.0}
-
-    def of_batch(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        def side(depth: np.ndarray, chosen: np.ndarray, **own: np.ndarray) -> pa.Table:
-            others = {name: np.full(len(depth), value) for name, value in neutral.items()}
-            return pa.table({"block": entries.blocks(depth)} | others | own).filter(chosen)
-
-        entries = _Entries.of(batch)
-        load, before, spare = batch["load"].to_numpy()[entries.row], entries.before, entries.spare
-        documents = side(before, entries.of_document, load=load, least=before, rest=entries.rest)
-        both = pa.concat_tables([documents, side(spare, spare >= 0, readers=load, spare=spare)])
-        merged = both.group_by("block", use_threads=False).aggregate(list(merges.items()))
-        return merged.rename_columns(both.column_names).to_batches()
-
-    parts = vectors.drop("name", "weights").mapInArrow(
-        lambda batches: chain.from_iterable(map(of_batch, batches)), _FIGURES
+        ends, radius = np.cumsum(lengths), vectors["radius"].to_numpy()
+        row = np.arange(len(lengths)).repeat(lengths)
+        at = np.arange(len(row)) - (ends - lengths).repeat(lengths)
+        rest = np.sqrt(before[ends - 1].repeat(lengths) - before)
+        spare = (radius * np.abs(radius)).repeat(lengths) - before
+        of_document = vectors["is_document"].to_numpy().repeat(lengths)
+        return cls(row, at, list_values(vectors["words"]), before, rest, spare, of_document)
+
+
+def _search_tile(k: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """Each block reads the other's lists, or its own if both are the same."""
+    low = _Entries.of(left)
+    if left["id"][0] == right["id"][0]:
+        sides = [_listed(left, low, *_visits(low, low))]
+    else:
+        high = _Entries.of(right)
+        (low_reads, high_lies), (high_reads, low_lies) = _visits(low, high), _visits(high, low)
+        sides = [
+            _listed(left, low, low_reads, low_lies),
+            _listed(right, high, high_reads, high_lies),
+        ]
+    tile = pa.concat_tables(
+        side.append_column("is_high", pa.repeat(bool(at), side.num_rows))
+        for at, side in enumerate(sides)
     )
-    totals = parts.groupBy("block").agg(*(F.expr(f"{how}({name})") for name, how in merges.items()))
-    block, *found = totals.toArrow().columns
-    figures = np.repeat(list(neutral.values()), N_SLOTS * N_BLOCKS).reshape(len(neutral), -1)
-    figures[:, block.to_numpy()] = [column.to_numpy() for column in found]
-    return figures.reshape(-1, N_SLOTS, N_BLOCKS)
+    return walk_tile(tile, k) if tile.num_rows else pa.table({})
+
+
+def _visits(asking: _Entries, held: _Entries) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of one block that read a list of the other, and those of the other to be read."""
+    n_words = max(asking.word.max(), held.word.max()) + 1
+    spare, least, rest = np.full(n_words, -1.0), np.full(n_words, np.inf), np.zeros(n_words)
+    reads = np.flatnonzero(asking.spare >= 0)
+    word = asking.word[reads]
+    np.maximum.at(spare, word, asking.spare[reads])
+    lies = np.flatnonzero(held.of_document & (held.before <= spare[held.word]))
+    np.minimum.at(least, held.word[lies], held.before[lies])
+    np.maximum.at(rest, held.word[lies], held.rest[lies])
+    bound = least[word] + (asking.rest[reads] - rest[word]).clip(0) ** 2
+    return reads[(bound <= asking.spare[reads] + SLACK) & np.isfinite(bound)], lies
+
+
+def _listed(vectors: pa.Table, entries: _Entries, reads: np.ndarray, lies: np.ndarray) -> pa.Table:
+    """The vectors that take part in a tile, with the ``listed`` entries by which they do."""
+    order = np.argsort(entry := np.append(reads, lies), kind="stable")
+    entry = entry[order]
+    fields = [entries.at[entry], entries.before[entry], entries.rest[entry], order < len(reads)]
+    fields = pa.StructArray.from_arrays(fields, ["at", "before", "rest", "reads"])
+    sizes = np.bincount(entries.row[entry], minlength=vectors.num_rows)
+    listed = vectors.select(_WALKED).append_column("listed", to_lists(fields, sizes))
+    return listed.filter(sizes > 0)
