@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillwort.operators.ranges import interval_totals
-from quillwort.operators.relational import compare_bags
+from quillwort.operators.relational import compare_bags, unknown_values
 from quillwort.plans.numbering import number_rows
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.workspace import output_folder
@@ -104,11 +104,9 @@ def sightings_unknown_names(spark: SparkSession, source: Source) -> DataFrame:
     """The names in sightings that their own table lacks, whose rows joins would silently drop."""
     sightings = read_table(spark, source, "sightings")
     unknown = [
-        sightings.where(F.col(name).isNotNull())
-        .groupBy(name)
-        .count()
-        .join(read_table(spark, source, table).select(name).distinct(), name, "left_anti")
-        .selectExpr(f"'{table}' AS missing_from", f"{name} AS name", "count AS n_sightings")
+        unknown_values(sightings, read_table(spark, source, table), name).selectExpr(
+            f"'{table}' AS missing_from", f"{name} AS name", "count AS n_sightings"
+        )
         for table, name in NAME_BY_TABLE.items()
     ]
     return reduce(DataFrame.union, unknown)

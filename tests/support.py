@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -71,6 +71,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute the rows, and give the number of records that each of their shuffles wrote."""
+
+    def written(node: object) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from written(node.plan())
+        for at in range(node.children().size()):
+            yield from written(node.children().apply(at))
+
+    rows.collect()
+    return list(written(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(v is None, v) for v in row if not isinstance(v, float | list)]
     return exact, [value for value in row if isinstance(value, float)]
