@@ -80,7 +80,8 @@ class _Entries(NamedTuple):
 def _search_tile(k: int, left: pa.Table, right: pa.Table) -> pa.Table:
     """Each block reads the other's lists, or its own if both are the same."""
     low = _Entries.of(left)
-    if left["id"][0] == right["id"][0]:
+    # A query from elsewhere may have the id of a document.
+    if left["is_document"][0].as_py() and left["id"][0] == right["id"][0]:
         sides = [_listed(left, low, *_visits(low, low))]
     else:
         high = _Entries.of(right)

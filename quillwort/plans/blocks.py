@@ -56,4 +56,5 @@ def apply_to_pairs(
 
     left, right = left.toDF("left_block", "left_rows"), right.toDF("right_block", "right_rows")
     pairs = left.hint("shuffle_replicate_nl").join(right, where, "inner")
-    return pairs.select("left_rows", "right_rows").mapInArrow(run, schema)
+    # The product ends here, so that no later use of the result reads all pairs again.
+    return materialize(pairs.select("left_rows", "right_rows").mapInArrow(run, schema))

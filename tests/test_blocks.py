@@ -21,5 +21,6 @@ def test_growing_cells_meet_in_full_though_each_row_is_written_once(spark, monke
     met = tiles.apply_in_tiles(rows, rows, all_pairs, "a long, b long", tiles.UNBOUNDED)
     assert tuples(met) == [(a, b) for a in range(90) for b in range(a % 2, 90, 2)]
     assert "Exchange" not in physical_plan(met)
-    held = [pa.ipc.open_stream(block).read_all() for side in written for _, block in tuples(side)]
+    *sides, _ = written
+    held = [pa.ipc.open_stream(block).read_all() for side in sides for _, block in tuples(side)]
     assert sum(map(len, held)) == 2 * 90 and len(held) >= 12
