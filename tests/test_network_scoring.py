@@ -21,7 +21,7 @@ def test_a_wide_network_scores_as_it_trains_whichever_lines_it_gets(body):
     parameters, codes = wide_parameters(body), inputs_of(body, texts)
     scorer = scoring.RecurrentScorer(body, parameters)
     logits = scorer.logits(codes)
-    assert logits == pytest.approx(forward(body, parameters, codes)[0], abs=1e-5)
+    assert logits == pytest.approx(forward(body, parameters, codes)[0], abs=1e-12)
     alone = np.vstack([scorer.logits(line[None]) for line in codes])
     assert alone == pytest.approx(logits, abs=1e-12)
 
@@ -29,3 +29,13 @@ def test_a_wide_network_scores_as_it_trains_whichever_lines_it_gets(body):
 def test_hundreds_of_lines_share_a_pass_through_the_widest_layer():
     lines = pa.record_batch({"codes": [b"a" * 50] * 400, "length": [50] * 400})
     assert len(list(Layout("lstm", 96).input_rows(lines, 4 * 800, SKIP_LAG))) == 1
+
+
+@pytest.mark.parametrize("body", ["rnn", "lstm"])
+def test_single_precision_leaves_close_calls_to_double(body):
+    parameters, codes = wide_parameters(body), inputs_of(body, TEXTS)
+    logits = scoring.SinglePrecisionScorer(body, parameters).logits(codes)
+    assert logits == pytest.approx(forward(body, parameters, codes)[0], abs=1e-5)
+    parameters["output"] = parameters["output"][:, :1] + 1e-9 * parameters["output"]
+    logits = scoring.SinglePrecisionScorer(body, parameters).logits(codes)
+    assert logits == pytest.approx(forward(body, parameters, codes)[0], abs=1e-12)
