@@ -20,7 +20,7 @@ from quillwort.operators.mutation import (
     update_from,
     update_where,
 )
-from quillwort.operators.relational import distinct_values
+from quillwort.operators.relational import distinct_values, unknown_values
 from quillwort.plans.skew import lookup_join, with_true_size
 from quillwort.plans.workspace import output_folder
 from quillwort.sources.catalog import Database
@@ -98,4 +98,4 @@ def _delete_unknown(known: Known, stored: DataFrame) -> DataFrame:
 
 
 def _unknown(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
-    return distinct_values(rows, column).join(names, column, "left_anti")
+    return unknown_values(rows, names, column).select(column)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quillwort.jobs import club_corrections
 from quillwort.jobs.club_summaries import sightings_unknown_names
 from quillwort.plans.workspace import store
 from tests.support import arrow_table, shuffled_rows, tuples
@@ -27,3 +28,9 @@ def test_names_are_counted_without_joining_every_sighting(spark, crowded):
     unknown = sightings_unknown_names(spark, crowded)
     assert not has_join(unknown) and max(shuffled_rows(unknown)) < 20
     assert tuples(unknown) == [("features", "Lake", 2)]
+
+
+def test_edits_find_their_names_without_shuffling_every_sighting(crowded, as_if_large):
+    names = crowded["features"].select("loc_name")
+    unknown = club_corrections._unknown(crowded["sightings"], names, "loc_name")
+    assert max(shuffled_rows(unknown)) < 20 and tuples(unknown) == [("Lake",)]
