@@ -25,8 +25,8 @@ def sum_vectors(
     """Add up the vectors of length ``size`` that ``terms`` yields; None if it yields none.
 
     Vectors travel in segments. No task receives more than ``FAN_IN`` of them, nor the caller more
-    than that or one whole vector. They are added in partition order, so a repeated or retried run
-    gives the same bits.
+    than would fill one segment, or else one whole vector. They are added in partition order, so a
+    repeated or retried run gives the same bits.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +42,7 @@ def sum_vectors(
         return pa.table([segments["start"][:1], segments["branch"][:1], [total]], _SEGMENTS.names)
 
     level, width = rows.mapInArrow(sum_partition, _SEGMENTS), rows.rdd.getNumPartitions()
-    while width > max(1, FAN_IN // math.ceil(size / SEGMENT_SIZE)):
+    while width > max(1, min(FAN_IN, SEGMENT_SIZE // size)):
         width = math.ceil(width / FAN_IN)
         branches = level.selectExpr("*", f"part div {FAN_IN} AS branch").groupBy("start", "branch")
         level = branches.applyInArrow(sum_branch, _SEGMENTS)

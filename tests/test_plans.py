@@ -108,3 +108,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_long_vectors_reach_the_caller_as_one_sum(spark, monkeypatch):
+    rows, size, fetched = spark.range(0, 8, 1, 8), 400_000, []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda own: fetched.extend(collect(own)) or fetched)
+    total = sum_vectors(rows, lambda batches: (np.ones(size) for _ in batches), size)
+    assert (total == 8).all() and sum(len(row["values"]) for row in fetched) == total.nbytes
