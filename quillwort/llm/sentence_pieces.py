@@ -36,7 +36,7 @@ from quillwort.llm.text_batches import (
     slices,
 )
 from quillwort.plans.scratch import Scratch
-from quillwort.plans.skew import lookup_join
+from quillwort.plans.skew import lookup_join, wide_lookup_join
 
 # A state is ``piece * _REACHES + characters beyond the border``. A text's two ends have state 0.
 _REACHES = 1024
@@ -86,7 +86,7 @@ class SentencePieceCodec:
             spaced = long.select("digest", _spaced(text).alias("text"))
             encoded = scratch.keep(self._encode_in_chunks(spaced, scratch))
         is_intact = self.decode(F.col("ids")) == _without_marks(text)
-        long = lookup_join(long, encoded, "digest").select("row", "ids", is_intact)
+        long = wide_lookup_join(long, encoded, "digest").select("row", "ids", is_intact)
         both = short.select("row", "pieces.*").union(long)
         return unpacked(both, ids=F.col("ids"), round_trip=F.col("round_trip"))
 
@@ -113,7 +113,11 @@ class SentencePieceCodec:
         by_text = matrices.groupBy("digest").agg(_in_chunk_order("matrix").alias("matrices"))
         borders = by_text.mapInArrow(lambda batches: map(_scan, batches), _BORDERS)
         own_text = F.expr("substring(text, int(1 + lead + skip), int(size - skip + extra))")
-        traced = chunks.join(borders, key).select(*key, _backtracer(model)(own_text).alias("ids"))
+        # Stored, the borders show their true size, which may spare the chunks another shuffle.
+        place = F.struct(*key).alias("place")
+        borders = scratch.store(borders.select(place, "skip", "extra"))
+        bordered = lookup_join(chunks.select("*", place), borders, "place")
+        traced = bordered.select(*key, _backtracer(model)(own_text).alias("ids"))
         return traced.groupBy("digest").agg(F.flatten(_in_chunk_order("ids")).alias("ids"))
 
 

@@ -10,9 +10,10 @@ from quillwort.llm import sentence_pieces
 from quillwort.llm.inputs import PIECE_MODEL, tokenizer_file
 from quillwort.llm.piece_model import PieceModel
 from quillwort.llm.sentence_pieces import SentencePieceCodec, border_states, max_plus_product
+from quillwort.plans.scratch import Scratch
 from quillwort.plans.sizing import local_rows
 from tests.llm.support import CLASHING, awkward_texts, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,13 @@ def test_the_product_is_associative():
     a, b, c = ({cell: random.randrange(99) for cell in product(range(3), repeat=2)} for _ in "abc")
     left_first = max_plus_product(max_plus_product(a, b)[0], c)[0]
     assert left_first == max_plus_product(a, max_plus_product(b, c)[0])[0]
+
+
+def test_long_texts_are_not_shuffled_to_their_borders_nor_their_ids_broadcast(spark, monkeypatch):
+    plans, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda *a: plans.append(physical_plan(a[1])) or keep(*a))
+    codec = SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL), chunk_chars=64)
+    encoded = codec.encode(documents(spark, [(1, prose(Random(3), 200))]))
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert "Broadcast" not in physical_plan(encoded)
+    assert tuples(encoded.select("round_trip")) == [(True,)]
