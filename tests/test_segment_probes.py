@@ -69,3 +69,10 @@ def test_few_of_the_sample_tables_pairs_are_scanned(spark, routed):
     verdicts = sequences.sequence_classify(spark, source)
     assert_same_rows(verdicts, duckdb_rows(source, sequences_sql.SEQUENCE_CLASSIFY))
     assert pairs_in_cells(*routed[-1]) < 0.15 * verdicts.count() * routed[-1][1].count()
+
+
+@pytest.mark.parametrize("n_entries", [10**4, 10**6, 10**8])
+def test_a_sample_travels_twice_per_segment_whatever_the_panel(spark, n_entries):
+    one = spark.range(1).selectExpr("id", "repeat('ACGT', 25) AS bases")
+    probes, _ = segment_probes.Lookup(12, mismatches=1).sides(one, one, n_entries)
+    assert probes.count() == 2 * 8
