@@ -37,7 +37,7 @@ def with_first_radii(vectors: DataFrame, k: int, n_words: int) -> DataFrame:
     """Give each of the vectors that ``is_query`` a ``radius`` that holds ``k`` documents.
 
     Other vectors get -1. A query that ``is_document`` as well counts itself. In place of
-    ``indices`` come ``words``, renumbered from the heavy to the light, and the squared weight
+    ``indices`` come ``words``, renumbered with the heavy and rare first, and the squared weight
     ``before`` each. All end in one more word, of weight 0, in whose list any two vectors can meet.
     """
     if n_words > MAX_WORDS:
@@ -54,10 +54,10 @@ def with_first_radii(vectors: DataFrame, k: int, n_words: int) -> DataFrame:
 
 
 def _word_ranks(documents: DataFrame, n_words: int) -> np.ndarray:
-    """Number the words by falling mean share in the squared norm of the documents that have them.
+    """Number the words by their falling mean share in a squared norm, over the size of their list.
 
-    Any order gives the same neighbours. In this one a vector spends its radius on its first few
-    words, and so has to read the fewest lists.
+    Any order gives the same neighbours. In this one a vector spends its radius on heavy words with
+    short lists, and so has to read the fewest entries.
     """
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -68,7 +68,7 @@ def _word_ranks(documents: DataFrame, n_words: int) -> np.ndarray:
 
     sums = sum_vectors(documents.select("indices", "weights"), totals, 2 * n_words)
     shares, counts = np.zeros((2, n_words)) if sums is None else sums.reshape(2, -1)
-    return np.argsort(np.argsort(-shares / counts.clip(1), kind="stable")).astype(np.int32)
+    return np.argsort(np.argsort(-shares / counts.clip(1) ** 2, kind="stable")).astype(np.int32)
 
 
 def _prepare(k: int, shortest: pa.Table, ranks: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -62,7 +62,7 @@ class _Nearest:
         self.radius[rows] = np.minimum(self.radius[rows], self.distance[rows, -1] + SLACK)
 
 
-class _DenseRows:
+class DenseRows:
     """Some vectors as a matrix over their own words, which is small enough to stay in the cache."""
 
     def __init__(self, vectors: SparseRows, first: int, stop: int, n_words: int):
@@ -127,7 +127,7 @@ class _Walk:
 
         step, reading = max(1, DENSE_WEIGHTS // n_words), self._row[readers]
         for first in np.unique(reading // step) * step:
-            dense = _DenseRows(self._vectors, first, first + step, n_words)
+            dense = DenseRows(self._vectors, first, first + step, n_words)
             ends = np.searchsorted(reading, [first, first + step])
             self._read_lists(readers[slice(*ends)], dense)
         found = np.nonzero(np.isfinite(self._nearest.distance))
@@ -153,7 +153,7 @@ class _Walk:
     def _offer(self, row: np.ndarray, other: np.ndarray, distance: np.ndarray) -> None:
         self._nearest.offer(np.append(row, other), np.append(other, row), np.tile(distance, 2))
 
-    def _read_lists(self, readers: np.ndarray, dense: _DenseRows) -> None:
+    def _read_lists(self, readers: np.ndarray, dense: DenseRows) -> None:
         position, stretch = np.searchsorted(self._keys, self._list[readers]), FIRST_STRETCH
         max_pairs = min(max(1, STEP_WORDS // self._longest), STEP_PAIRS)
         while len(readers):
@@ -173,7 +173,7 @@ class _Walk:
         keys.imag = np.maximum(radius[row], served) ** 2 - self._before[readers]
         return np.searchsorted(self._keys, keys, "right")
 
-    def _meet(self, reader: np.ndarray, met: np.ndarray, dense: _DenseRows) -> None:
+    def _meet(self, reader: np.ndarray, met: np.ndarray, dense: DenseRows) -> None:
         other, at, before, rest = (field.take(met) for field in self._posted)
         row, radius = self._row[reader], self._nearest.radius
         bound = self._before[reader] + before + (self._rest[reader] - rest) ** 2
@@ -189,7 +189,7 @@ class _Walk:
         self._offer(row, other, self._distances(dense, row, other, at))
 
     def _distances(
-        self, dense: _DenseRows, row: np.ndarray, other: np.ndarray, at: np.ndarray
+        self, dense: DenseRows, row: np.ndarray, other: np.ndarray, at: np.ndarray
     ) -> np.ndarray:
         """Between vectors that share no word ahead of the other's entry ``at``."""
         sizes = self._starts[other + 1] - self._starts[other] - at

@@ -9,7 +9,8 @@ Vectors are dealt into :mod:`quillwort.plans.blocks`, so each is shuffled once,
 it has. Every two blocks that must meet form a tile: a triangle of them among documents that are
 also queries, and a rectangle with queries that come from elsewhere. A tile builds its own lists. A
 query reads only those whose least ``before`` and greatest ``rest`` let the bound stay within its
-radius, and a document lies only in lists in which some query reads that far.
+radius, and a document lies only in lists in which some query reads that far. Large tiles go
+through the :mod:`list_screen`, and the others through the :mod:`list_walk`.
 """
 
 import math
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillwort.operators.neighbours.list_screen import screen_tile
 from quillwort.operators.neighbours.list_walk import walk_tile
 from quillwort.operators.neighbours.sparse_kernel import NEAREST, SLACK
 from quillwort.plans import tiles
@@ -28,6 +30,8 @@ from quillwort.plans.batches import list_lengths, list_values, to_lists
 from quillwort.plans.blocks import apply_to_pairs, count_blocks, into_blocks
 from quillwort.plans.sizing import cores
 
+MIN_SCREENED_PAIRS = 1 << 22
+
 _WALKED = ("id", "name", "radius", "words", "weights")
 
 
@@ -79,9 +83,13 @@ class _Entries(NamedTuple):
 
 def _search_tile(k: int, left: pa.Table, right: pa.Table) -> pa.Table:
     """Each block reads the other's lists, or its own if both are the same."""
-    low = _Entries.of(left)
     # A query from elsewhere may have the id of a document.
-    if left["is_document"][0].as_py() and left["id"][0] == right["id"][0]:
+    is_same = left["is_document"][0].as_py() and left["id"][0] == right["id"][0]
+    is_large = left.num_rows * right.num_rows >= MIN_SCREENED_PAIRS
+    if is_large and (found := screen_tile(left, None if is_same else right, k)) is not None:
+        return found
+    low = _Entries.of(left)
+    if is_same:
         sides = [_listed(left, low, *_visits(low, low))]
     else:
         high = _Entries.of(right)
