@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours.first_radii import with_first_radii
 from quillwort.operators.neighbours.sparse_kernel import NEAREST, nearest_in_tile
-from quillwort.operators.neighbours.word_lists import nearest_within_radii
+from quillwort.operators.neighbours.word_lists import best_per_query, nearest_within_radii
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.skew import lookup_join
 from quillwort.plans.tiles import apply_in_tiles
@@ -55,7 +55,7 @@ def nearest_documents(
     if skip_self and queries is documents:
         return nearest_peers(documents, k)
     if skip_self:
-        return _best(nearest_documents(queries, documents, k + 1).where("query != id"), k)
+        return best_per_query(nearest_documents(queries, documents, k + 1).where("query != id"), k)
     queries, asked = _prepared(queries.select(*_VECTOR))
     if asked["load"] <= MAX_BROADCAST_LOAD:
         return _scan(queries, documents, k)
@@ -66,7 +66,8 @@ def nearest_documents(
     )
     n_words = max(asked["n_words"], held["n_words"])
     vectors = with_first_radii(both.withColumn("is_document", ~both.is_query), k, n_words)
-    return _best(nearest_within_radii(materialize(vectors), k, held["load"], asked["load"]), k)
+    found = nearest_within_radii(materialize(vectors), k, held["load"], asked["load"])
+    return best_per_query(found, k)
 
 
 def nearest_peers(documents: DataFrame, k: int) -> DataFrame:
@@ -76,7 +77,7 @@ def nearest_peers(documents: DataFrame, k: int) -> DataFrame:
     peers, held = _prepared(_first_copies(documents, k + 1), n_twins=F.count_if(is_twin))
     roles = dict.fromkeys(["is_query", "is_document"], F.lit(True))
     vectors = with_first_radii(peers.withColumns(roles), k + 1, held["n_words"])
-    found = _best(nearest_within_radii(vectors, k, held["load"]), k)
+    found = best_per_query(nearest_within_radii(vectors, k, held["load"]), k)
     if not held["n_twins"]:
         return found
 
@@ -185,17 +186,13 @@ def _scan(few: DataFrame, documents: DataFrame, k: int) -> DataFrame:
             yield from nearest_in_tile(queries.value, pa.table(batch), k).to_batches()
 
     found = documents.select("name", *_VECTOR).mapInArrow(nearest_in_batches, NEAREST)
-    return _best(found, k)
+    return best_per_query(found, k)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """The best of the candidates, of which one may have been found in several cells."""
     once = found.repartition("query").groupBy("query", "id", "name")
-    return _best(once.agg(F.min("distance").alias("distance")), k)
-
-
-def _best(found: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(found, ["query"], ["distance", F.desc("name"), "id"], k)
+    return best_per_query(once.agg(F.min("distance").alias("distance")), k)
 
 
 def _first_copies(documents: DataFrame, n_copies: int) -> DataFrame:

@@ -11,6 +11,9 @@ also queries, and a rectangle with queries that come from elsewhere. A tile buil
 query reads only those whose least ``before`` and greatest ``rest`` let the bound stay within its
 radius, and a document lies only in lists in which some query reads that far. Large tiles go
 through the :mod:`list_screen`, and the others through the :mod:`list_walk`.
+
+Many blocks are met in rounds, after each of which a radius shrinks to the k-th distance so far. As
+blocks are random shares, a query then gets a few times k results in a round, not k from each tile.
 """
 
 import math
@@ -19,18 +22,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours.list_screen import screen_tile
 from quillwort.operators.neighbours.list_walk import walk_tile
 from quillwort.operators.neighbours.sparse_kernel import NEAREST, SLACK
+from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans import tiles
 from quillwort.plans.batches import list_lengths, list_values, to_lists
-from quillwort.plans.blocks import apply_to_pairs, count_blocks, into_blocks
+from quillwort.plans.blocks import apply_to_pairs, count_blocks, into_blocks, update_blocks
 from quillwort.plans.sizing import cores
+from quillwort.plans.workspace import store
 
 MIN_SCREENED_PAIRS = 1 << 22
+# Each round multiplies the number of blocks that a query has met by at most this.
+ROUND_GROWTH = 8
 
 _WALKED = ("id", "name", "radius", "words", "weights")
 
@@ -38,7 +46,7 @@ _WALKED = ("id", "name", "radius", "words", "weights")
 def nearest_within_radii(
     vectors: DataFrame, k: int, load: int, query_load: int | None = None
 ) -> DataFrame:
-    """For vectors from :func:`with_first_radii`, the best ``k`` that each tile has for a query.
+    """For vectors from :func:`with_first_radii`, candidates that include each query's best ``k``.
 
     No pair is found twice. ``load`` is that of the documents. Without a ``query_load``, the queries
     are the documents themselves.
@@ -46,16 +54,53 @@ def nearest_within_radii(
     width, capacity = cores(vectors.sparkSession), tiles.block_rows()
 
     def dealt(some: DataFrame, n_blocks: int) -> DataFrame:
-        return into_blocks(some.drop("load"), F.pmod(F.xxhash64("id"), n_blocks), n_blocks)
-
-    search = partial(_search_tile, k)
-    if query_load is None:
-        peers = dealt(vectors, count_blocks(load, capacity, math.isqrt(2 * width)))
-        return apply_to_pairs(peers, peers, search, NEAREST, F.expr("left_block <= right_block"))
-    n_held = count_blocks(load, capacity, math.isqrt(width))
-    n_asked = count_blocks(query_load, capacity, width // n_held)
-    queries, documents = vectors.where("NOT is_document"), vectors.where("is_document")
-    return apply_to_pairs(dealt(queries, n_asked), dealt(documents, n_held), search, NEAREST)
+        return into_blocks(some.drop("load"), _block(n_blocks), n_blocks)
+
+    if are_peers := query_load is None:
+        n_asked = n_held = count_blocks(load, capacity, math.isqrt(2 * width))
+        asked = held = dealt(vectors, n_held)
+        # Blocks stand in a ring, and each meets those next to it first, on both sides.
+        gap = F.expr("right_block - left_block")
+        turn = F.when(gap >= 0, 2 * F.least(gap, n_held - gap))
+    else:
+        n_held = count_blocks(load, capacity, math.isqrt(width))
+        n_asked = count_blocks(query_load, capacity, width // n_held)
+        asked = dealt(vectors.where("NOT is_document"), n_asked)
+        held, turn = dealt(vectors.where("is_document"), n_held), F.col("right_block") + 1
+
+    search, kept, start = partial(_search_tile, k), None, 0
+    for stop in _round_ends(n_held):
+        found = apply_to_pairs(asked, held, search, NEAREST, turn.between(start, stop))
+        found = found.unionByName(kept.drop("rank_no")) if kept else found
+        if stop < n_held:
+            kept, start = store(best_per_query(found, k)), stop + 1
+            radii = kept.where(kept.rank_no == k).selectExpr("query AS id", "distance")
+            radii = radii.withColumn("block", _block(n_asked))
+            asked = update_blocks(asked, radii, n_asked, _tightened)
+            held = asked if are_peers else held
+    return found
+
+
+def best_per_query(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest candidates, with their ``rank_no``."""
+    return top_k_per_group(found, ["query"], ["distance", F.desc("name"), "id"], k)
+
+
+def _block(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("id"), n_blocks).cast("int")
+
+
+def _round_ends(n_blocks: int) -> list[int]:
+    """How many blocks a query has met after each round."""
+    n_rounds = max(1, math.ceil(math.log(n_blocks, ROUND_GROWTH)))
+    return [round(n_blocks ** (done / n_rounds)) for done in range(1, n_rounds + 1)]
+
+
+def _tightened(queries: pa.Table, reached: pa.Table) -> pa.Table:
+    """Lower the radii of those queries that have ``reached`` enough documents at a ``distance``."""
+    distance = reached["distance"].take(pc.index_in(queries["id"], reached["id"].combine_chunks()))
+    radius = pc.min_element_wise(queries["radius"], pc.add(distance, SLACK))
+    return queries.drop_columns("radius").append_column("radius", radius)
 
 
 class _Entries(NamedTuple):

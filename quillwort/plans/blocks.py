@@ -27,17 +27,33 @@ def into_blocks(rows: DataFrame, block: Column, n_blocks: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := [batch for batch in batches if batch.num_rows]:
-            table = pa.Table.from_batches(held).drop_columns("_block")
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema) as writer:
-                writer.write_table(table.combine_chunks())
-            packed = [sink.getvalue().to_pybytes()]
+            packed = [_packed(pa.Table.from_batches(held).drop_columns("_block"))]
             yield pa.record_batch({"block": held[0]["_block"][:1], "rows": packed})
 
     dealt = rows.withColumn("_block", block.cast("int")).repartitionById(n_blocks, "_block")
     return materialize(dealt.mapInArrow(pack, "block int, rows binary"))
 
 
+def update_blocks(
+    blocks: DataFrame,
+    changes: DataFrame,
+    n_blocks: int,
+    update: Callable[[pa.Table, pa.Table], pa.Table],
+) -> DataFrame:
+    """Replace each block by what ``update`` makes of it and the ``changes`` with its ``block``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := [batch for batch in batches if batch.num_rows]:
+            both = pa.Table.from_batches(held)
+            (rows,) = both["rows"].drop_null()
+            own = both.drop_columns("rows").filter(both["rows"].is_null())
+            packed = [_packed(update(_unpacked(rows), own))]
+            yield pa.record_batch({"block": held[0]["block"][:1], "rows": packed})
+
+    dealt = blocks.unionByName(changes, allowMissingColumns=True).repartitionById(n_blocks, "block")
+    return materialize(dealt.mapInArrow(run, blocks.schema))
+
+
 def apply_to_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -50,11 +66,21 @@ def apply_to_pairs(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in zip(*batch.columns):
-                tables = (pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in pair)
-                if (found := kernel(*tables)).num_rows:
+                if (found := kernel(*map(_unpacked, pair))).num_rows:
                     yield from found.to_batches()
 
     left, right = left.toDF("left_block", "left_rows"), right.toDF("right_block", "right_rows")
     pairs = left.hint("shuffle_replicate_nl").join(right, where, "inner")
     # The product ends here, so that no later use of the result reads all pairs again.
     return materialize(pairs.select("left_rows", "right_rows").mapInArrow(run, schema))
+
+
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(rows: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(rows.as_buffer()).read_all()
