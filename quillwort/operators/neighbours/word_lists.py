@@ -18,6 +18,7 @@ blocks are random shares, a query then gets a few times k results in a round, no
 
 import math
 from functools import partial
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,8 @@ from quillwort.plans.sizing import cores
 from quillwort.plans.workspace import store
 
 MIN_SCREENED_PAIRS = 1 << 22
+# Much of a screening's cost is per vector and tile, so blocks hold this many times the usual load.
+BLOCK_SCALE = 2
 # Each round multiplies the number of blocks that a query has met by at most this.
 ROUND_GROWTH = 8
 
@@ -51,7 +54,7 @@ def nearest_within_radii(
     No pair is found twice. ``load`` is that of the documents. Without a ``query_load``, the queries
     are the documents themselves.
     """
-    width, capacity = cores(vectors.sparkSession), tiles.block_rows()
+    width, capacity = cores(vectors.sparkSession), BLOCK_SCALE * tiles.block_rows()
 
     def dealt(some: DataFrame, n_blocks: int) -> DataFrame:
         return into_blocks(some.drop("load"), _block(n_blocks), n_blocks)
@@ -68,7 +71,7 @@ def nearest_within_radii(
         asked = dealt(vectors.where("NOT is_document"), n_asked)
         held, turn = dealt(vectors.where("is_document"), n_held), F.col("right_block") + 1
 
-    search, kept, start = partial(_search_tile, k), None, 0
+    search, kept, start = partial(_search_tile, k, tiles.block_rows()), None, 0
     for stop in _round_ends(n_held):
         found = apply_to_pairs(asked, held, search, NEAREST, turn.between(start, stop))
         found = found.unionByName(kept.drop("rank_no")) if kept else found
@@ -126,15 +129,26 @@ class _Entries(NamedTuple):
         return cls(row, at, list_values(vectors["words"]), before, rest, spare, of_document)
 
 
-def _search_tile(k: int, left: pa.Table, right: pa.Table) -> pa.Table:
+def _search_tile(k: int, walked_rows: int, left: pa.Table, right: pa.Table) -> pa.Table:
     """Each block reads the other's lists, or its own if both are the same."""
     # A query from elsewhere may have the id of a document.
     is_same = left["is_document"][0].as_py() and left["id"][0] == right["id"][0]
     is_large = left.num_rows * right.num_rows >= MIN_SCREENED_PAIRS
     if is_large and (found := screen_tile(left, None if is_same else right, k)) is not None:
         return found
+    # The walk needs more memory for a vector, so it takes a block in parts.
+    lows, highs = (
+        [block.slice(start, walked_rows) for start in range(0, block.num_rows, walked_rows)]
+        for block in (left, right)
+    )
+    parts = combinations_with_replacement(lows, 2) if is_same else product(lows, highs)
+    walked = [found for pair in parts if (found := _walked(k, *pair)).num_rows]
+    return pa.concat_tables(walked) if walked else pa.table({})
+
+
+def _walked(k: int, left: pa.Table, right: pa.Table) -> pa.Table:
     low = _Entries.of(left)
-    if is_same:
+    if left is right:
         sides = [_listed(left, low, *_visits(low, low))]
     else:
         high = _Entries.of(right)

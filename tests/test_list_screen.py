@@ -59,7 +59,7 @@ def test_a_large_tile_is_screened_rather_than_walked(monkeypatch):
     random = np.random.default_rng(0)
     corpus = (random.random((1100, 900)) < 0.03) * random.random((1100, 900))
     tile = block(np.vstack([corpus, corpus * 1.1]), [2.0] * 2200)
-    pairs = {row[:2] for row in tuples(word_lists._search_tile(1, tile, tile))}
+    pairs = {row[:2] for row in tuples(word_lists._search_tile(1, 2200, tile, tile))}
     assert pairs == {(at, (at + 1100) % 2200) for at in range(2200)}
 
 
