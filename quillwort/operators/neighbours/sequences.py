@@ -102,6 +102,7 @@ class Panel:
     def _look_up(self, samples: DataFrame, settled_by: list[str]) -> tuple[DataFrame, DataFrame]:
         """The tallies of all close matches, and each distinct sample and class that is left."""
         valid = samples.where(is_valid()).select(digest().alias("id"), "bases").distinct()
+        valid = materialize(valid)
         unsettled = valid.selectExpr(
             "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no", f"{INFINITE} bound"
         )
