@@ -7,15 +7,18 @@ well doubles the radius within which nothing is missed, for a fixed number of lo
 A cell holds the references whose segment at one place has one *stem*. Stems lengthen with the
 panel, so that cells keep their size. A single mismatch leaves one half of a segment intact, so each
 half has a stem, and a sequence travels to at most two cells per segment whatever the panel's size.
-There a sample looks up its variants in the cell's sorted segments.
+There a sample looks up its variants in the cell's sorted segments. Since every copy carries the
+whole sequence, it travels ``packed``, at two bits a base.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,23 @@ ENTRIES_PER_CELL = 4096
 # Checking a candidate costs as much as scanning dozens of entries.
 MAX_CHANCE_CANDIDATES = 32
 
+_DIGITS = str.maketrans("ACGT", "0123")
+_BASES_OF_BYTE = np.array(["".join(bases) for bases in product("ACGT", repeat=4)], "S4")
+
+
+def pack_bases(sequences: pa.Array) -> pa.Array:
+    """Each valid sequence as a number in base 4, after a 1 that marks its start. Null is empty."""
+    digits = ("1" + bases.translate(_DIGITS) for bases in sequences.fill_null("").to_pylist())
+    return pa.array([int(own, 4).to_bytes((len(own) + 3) // 4) for own in digits], pa.binary())
+
+
+def unpack_bases(packed: pa.ChunkedArray) -> pa.Array:
+    """The reverse of :func:`pack_bases`."""
+    letters = _BASES_OF_BYTE.take(np.frombuffer(b"".join(packed.to_numpy()), np.uint8))
+    offsets = np.append(0, 4 * np.cumsum(hamming_kernel.count_bases(packed), dtype=np.int64))
+    padded = pa.LargeStringArray.from_buffers(len(packed), *map(pa.py_buffer, (offsets, letters)))
+    return pc.binary_replace_slice(pc.ascii_ltrim(padded, "A"), 0, 1, "")
+
 
 class Lookup(NamedTuple):
     """Segments of so many ``bases``, of which 0 or 1 may be ``mismatches``."""
@@ -61,6 +81,9 @@ class Lookup(NamedTuple):
         ``is_sure`` marks those within the radius in which nothing is missed. The others match in
         over half their bases, and only bound the least distance from above.
         """
+        samples, entries = (
+            side.append_column("bases", unpack_bases(side["packed"])) for side in (samples, entries)
+        )
         lengths = hamming_kernel.count_bases(samples["bases"])
         limit, found = lengths // self.bases * (self.mismatches + 1), []
         class_no = entries["class_no"].to_numpy()

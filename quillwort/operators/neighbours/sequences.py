@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quillwort.functions.text import matches
 from quillwort.operators.neighbours.hamming_kernel import INFINITE, nearest_entries
-from quillwort.operators.neighbours.segment_probes import Lookup
+from quillwort.operators.neighbours.segment_probes import Lookup, pack_bases
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.batches import concat_tables, to_lists
 from quillwort.plans.skew import lookup_join
@@ -151,8 +151,10 @@ class Panel:
 
     def _close_matches(self, samples: DataFrame, lookup: Lookup) -> DataFrame:
         """Among others, all nearest entries of each class that is within the lookup's radius."""
-        sides = lookup.sides(samples, self._entries, self._n_entries)
-        probes, items = (in_cells(side, F.col("cell")) for side in sides)
+        packed = F.arrow_udf(pack_bases, "binary")("bases")
+        both = (side.withColumn("packed", packed) for side in (samples, self._entries))
+        sides = lookup.sides(*both, self._n_entries)
+        probes, items = (in_cells(side, F.col("cell")).drop("bases") for side in sides)
         schema = f"id binary, {_TALLY}, entry long, is_sure boolean"
         return apply_in_tiles(probes, items, lookup.close_hits, schema).distinct().drop("entry")
 

@@ -2,9 +2,11 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from quillwort.jobs import sequences
+from quillwort.operators.neighbours import segment_probes
 from quillwort.operators.neighbours import sequences as exact_search
 from tests.support import numbered, tuples, write_tables
 from tests.test_panel_scan import drawn, mutated
@@ -42,3 +44,23 @@ def test_samples_are_parsed_once_to_search_and_once_to_answer(spark, source, par
     verdicts = tuples(sequences.sequence_classify(spark, source))
     assert verdicts == [("Bacteria", "Bacteria")] * 10 + [("Clean", "Clean")] * 10
     assert parsed.value == 2 * 20
+
+
+def test_sequences_travel_to_their_cells_at_two_bits_a_base(spark, source, monkeypatch):
+    sides, in_tiles = [], exact_search.apply_in_tiles
+    monkeypatch.setattr(
+        exact_search, "apply_in_tiles", lambda *a: sides.extend(a[:2]) or in_tiles(*a)
+    )
+    counts = sequences.sequence_verdict_counts(spark, source)
+    assert tuples(counts) == [("Bacteria", 10), ("Clean", 10)]
+    for side in sides[:2]:
+        assert "bases" not in side.columns
+        assert {len(row.packed) for row in side.collect()} == {26}
+
+
+def test_packing_keeps_every_base_and_every_length():
+    random = Random(5)
+    plain = [*(drawn(random, n) for n in (*range(10), 20_001)), "AAAAA", "CAC", "ACA"]
+    packed = segment_probes.pack_bases(pa.array([*plain, None]))
+    chunks = pa.chunked_array([packed[:3], packed[3:]])
+    assert segment_probes.unpack_bases(chunks).to_pylist() == [*plain, ""]
