@@ -64,3 +64,9 @@ def test_packing_keeps_every_base_and_every_length():
     packed = segment_probes.pack_bases(pa.array([*plain, None]))
     chunks = pa.chunked_array([packed[:3], packed[3:]])
     assert segment_probes.unpack_bases(chunks).to_pylist() == [*plain, ""]
+
+
+def test_a_stream_parses_its_batch_once_to_search_and_once_to_answer(spark, source, parsed):
+    verdicts = tuples(sequences.sequence_stream_verdicts(spark, source))
+    assert len(verdicts) == 20 and all(name == verdict for _, name, verdict in verdicts)
+    assert parsed.value == 2 * 20
