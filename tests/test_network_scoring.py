@@ -1,5 +1,7 @@
 """The forward-only pass of the recurrent networks, on made-up lines."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -39,3 +41,25 @@ def test_single_precision_leaves_close_calls_to_double(body):
     parameters["output"] = parameters["output"][:, :1] + 1e-9 * parameters["output"]
     logits = scoring.SinglePrecisionScorer(body, parameters).logits(codes)
     assert logits == pytest.approx(forward(body, parameters, codes)[0], abs=1e-12)
+
+
+@pytest.mark.parametrize("body", ["rnn", "skip_rnn", "lstm"])
+def test_slices_and_reused_arrays_leave_the_logits_as_they_are(body, monkeypatch):
+    monkeypatch.setattr(scoring, "SLICE_BYTES", 20_000)
+    parameters = wide_parameters(body)
+    scorer = scoring.RecurrentScorer(body, parameters)
+    for n_lines in (5, 37, 2, 18):
+        codes = inputs_of(body, [f"ab {at % 3} {'x' * (at % 4)}{at}" for at in range(n_lines)])
+        assert scorer.logits(codes) == pytest.approx(forward(body, parameters, codes)[0], abs=1e-12)
+
+
+def test_an_lstm_allocates_no_new_gates_for_all_lines_at_each_position():
+    codes = np.random.default_rng(0).integers(97, 123, (400, 6))
+    scorer = scoring.RecurrentScorer("lstm", wide_parameters("lstm"))
+    scorer.logits(codes)
+    tracemalloc.start()
+    scorer.logits(codes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    gate_bytes = 400 * 4 * 300 * 8
+    assert peak < 1.5 * gate_bytes
