@@ -76,7 +76,8 @@ def sequence_stream_verdicts(
     panel, output = _panel(spark, source), output_folder(spark, output, "verdicts")
 
     def classify(lines: DataFrame) -> DataFrame:
-        verdicts = panel.classify(spread(_samples(lines), "id"))
+        samples = _samples(lines)
+        verdicts = panel.classify(spread(samples, "id") if panel.is_broadcast else samples)
         return verdicts.selectExpr("id AS line_id", "seq_id", "verdict")
 
     table, schema = "sequence_lines", "line_id bigint, seq_id string, verdict string"

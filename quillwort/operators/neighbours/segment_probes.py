@@ -4,11 +4,16 @@ Cut a sample into m segments. A reference with fewer than m mismatches has one o
 one with fewer than 2m has one with at most a single mismatch. So probing a segment's variants as
 well doubles the radius within which nothing is missed, for a fixed number of lookups.
 
-A cell holds the references whose segment at one place has one *stem*. Stems lengthen with the
-panel, so that cells keep their size. A single mismatch leaves one half of a segment intact, so each
-half has a stem, and a sequence travels to at most two cells per segment whatever the panel's size.
-There a sample looks up its variants in the cell's sorted segments. Since every copy carries the
-whole sequence, it travels ``packed``, at two bits a base.
+While the panel is a few blocks, each block of samples meets each of them, and looks up all its
+segments there. A sequence is then shuffled once, however many segments it has.
+
+Pairs of blocks grow with both tables, so a larger panel is dealt into cells instead. A cell holds
+the references whose segment at one place has one *stem*. Stems lengthen with the panel, so that
+cells keep their size. A single mismatch leaves one half of a segment intact, so each half has a
+stem, and a sequence travels to at most two cells per segment whatever the panel's size. There a
+sample looks up its variants in the cell's sorted segments.
+
+Either way, sequences travel ``packed``, at two bits a base.
 """
 
 import math
@@ -23,9 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillwort.operators.neighbours import hamming_kernel
-from quillwort.plans.batches import concat_ranges, concat_tables, cuts_by_size
+from quillwort.plans.batches import concat_ranges, concat_tables, cuts_by_size, true_cells
 
 ENTRIES_PER_CELL = 4096
+# The entries of so many cells fill 16 blocks, as many as the cells that 100 bases are copied to.
+MAX_CELLS_IN_BLOCKS = 512
 # Checking a candidate costs as much as scanning dozens of entries.
 MAX_CHANCE_CANDIDATES = 32
 
@@ -47,6 +54,16 @@ def unpack_bases(packed: pa.ChunkedArray) -> pa.Array:
     return pc.binary_replace_slice(pc.ascii_ltrim(padded, "A"), 0, 1, "")
 
 
+def with_bases(sequences: pa.Table) -> pa.Table:
+    """Add the ``bases`` of sequences that came ``packed``."""
+    return sequences.append_column("bases", unpack_bases(sequences["packed"]))
+
+
+def fits_few_blocks(n_entries: float) -> bool:
+    """Whether a sample had better meet every block of a panel than be copied to its cells."""
+    return n_entries <= MAX_CELLS_IN_BLOCKS * ENTRIES_PER_CELL
+
+
 class Lookup(NamedTuple):
     """Segments of so many ``bases``, of which 0 or 1 may be ``mismatches``."""
 
@@ -81,13 +98,25 @@ class Lookup(NamedTuple):
         ``is_sure`` marks those within the radius in which nothing is missed. The others match in
         over half their bases, and only bound the least distance from above.
         """
-        samples, entries = (
-            side.append_column("bases", unpack_bases(side["packed"])) for side in (samples, entries)
-        )
+        samples, entries = with_bases(samples), with_bases(entries)
+        return concat_tables(list(self._hits(samples, entries, self._candidates(samples, entries))))
+
+    def close_tallies(self, samples: pa.Table, entries: pa.Table) -> pa.Table:
+        """As :meth:`close_hits` for all segments of two blocks, with tied entries added up."""
+        samples, entries, found = with_bases(samples), with_bases(entries), []
+        for hits in self._hits(samples, entries, self._block_candidates(samples, entries)):
+            ties = hits.group_by(["id", "class_no", "distance", "is_sure"], use_threads=False)
+            tallies = ties.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+            found.append(tallies.select(["id", "class_no", "distance", "n", "is_sure"]))
+        return concat_tables(found)
+
+    def _hits(
+        self, samples: pa.Table, entries: pa.Table, candidates: Iterator[tuple[np.ndarray, ...]]
+    ) -> Iterator[pa.Table]:
         lengths = hamming_kernel.count_bases(samples["bases"])
-        limit, found = lengths // self.bases * (self.mismatches + 1), []
+        limit = lengths // self.bases * (self.mismatches + 1)
         class_no = entries["class_no"].to_numpy()
-        for sample, entry in self._candidates(samples, entries):
+        for sample, entry in candidates:
             distance = hamming_kernel.distances(samples["bases"], sample, entries["bases"], entry)
             _, contest = np.unique(sample << 32 | class_no[entry], return_inverse=True)
             least = np.full(len(sample), hamming_kernel.INFINITE)
@@ -98,8 +127,7 @@ class Lookup(NamedTuple):
             tally = {"class_no": class_no[entry], "distance": distance[is_hit]}
             keys = {"id": samples["id"].take(sample), "entry": entries["id"].take(entry)}
             tally |= {"n": entries["count"].take(entry), "is_sure": is_sure[is_hit]}
-            found.append(keys | tally)
-        return concat_tables(found)
+            yield pa.table(keys | tally)
 
     def _candidates(self, samples: pa.Table, entries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Rows of samples and of the entries that have a variant of their segment, in chunks."""
@@ -115,7 +143,47 @@ class Lookup(NamedTuple):
         for part in np.split(np.arange(len(sizes)), cuts):
             yield sample[part].repeat(sizes[part]), order[concat_ranges(starts[part], sizes[part])]
 
+    def _block_candidates(
+        self, samples: pa.Table, entries: pa.Table
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """As :meth:`_candidates` for any segment: each pair once, and a sample's in one chunk."""
+        entry, place, segment = self._segments(entries["bases"])
+        order = np.argsort(keys := place * 4**self.bases + segment)
+        entry, keys, changes = entry[order], keys[order], self._changes()
+        # A byte per segment, with a bit per place, rules out most variants without a search.
+        places = np.zeros(4**self.bases, np.uint8)
+        np.bitwise_or.at(places, segment, _place_bits(place))
+        n_variants = hamming_kernel.count_bases(samples["bases"]) // self.bases * len(changes)
+        limit = hamming_kernel.BLOCK_PAIRS
+        for rows in np.split(np.arange(samples.num_rows), cuts_by_size(n_variants, limit)):
+            row, place, segment = self._segments(samples["bases"].take(rows))
+            variants = segment[:, None] ^ changes
+            at, change = true_cells(places[variants] & _place_bits(place)[:, None] > 0)
+            sample, wanted = rows[row[at]], place[at] * 4**self.bases + variants[at, change]
+            starts = np.searchsorted(keys, wanted)
+            sizes = np.searchsorted(keys, wanted, "right") - starts
+            cuts = np.searchsorted(sample, np.unique(sample[cuts_by_size(sizes, limit)]))
+            for part in np.split(np.arange(len(sizes)), cuts):
+                met = entry[concat_ranges(starts[part], sizes[part])]
+                yield np.divmod(np.unique(sample[part].repeat(sizes[part]) << 32 | met), 1 << 32)
+
+    def _segments(self, bases: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the place and the bases, at two bits each, of every whole segment."""
+        lengths = hamming_kernel.count_bases(bases)
+        row = np.arange(len(bases)).repeat(lengths // self.bases)
+        place = concat_ranges(np.zeros_like(lengths), lengths // self.bases)
+        starts = (np.cumsum(lengths) - lengths)[row] + place * self.bases
+        digits = np.frombuffer("".join(bases.to_numpy()).encode(), np.uint8) >> 1 & 3
+        segment = np.zeros(len(row), np.int64)
+        for at in range(self.bases):
+            segment = segment << 2 | digits[starts + at]
+        return row, place, segment
+
     def _changes(self) -> np.ndarray:
         """The masks that turn bases, at two bits each, into themselves and into their variants."""
         places = range(0, 2 * self.bases * self.mismatches, 2)
         return np.array([0, *(other << place for place in places for other in (1, 2, 3))])
+
+
+def _place_bits(place: np.ndarray) -> np.ndarray:
+    return (1 << place % 8).astype(np.uint8)

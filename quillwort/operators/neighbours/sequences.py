@@ -13,10 +13,13 @@ scan takes ever larger parts of the panel in rounds, and each sample carries its
 least distance so far, from the lookups and from round to round. Pairs are abandoned beyond it, and
 a tile reports nothing for a sample unless it meets it. Every pair is still begun, as unrelated
 sequences are all about equally far apart; :mod:`sequence_hashing` does without that scan.
+
+The panel's blocks are made when first needed and then kept, so later samples only read them.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +29,17 @@ from pyspark.sql import functions as F
 
 from quillwort.functions.text import matches
 from quillwort.operators.neighbours.hamming_kernel import INFINITE, nearest_entries
-from quillwort.operators.neighbours.segment_probes import Lookup, pack_bases
+from quillwort.operators.neighbours.segment_probes import (
+    Lookup,
+    fits_few_blocks,
+    pack_bases,
+    unpack_bases,
+    with_bases,
+)
 from quillwort.operators.ranking import top_k_per_group
 from quillwort.plans.batches import concat_tables, to_lists
 from quillwort.plans.skew import lookup_join
-from quillwort.plans.tiles import UNBOUNDED, apply_in_tiles
+from quillwort.plans.tiles import UNBOUNDED, KeptBlocks, apply_in_tiles
 from quillwort.plans.workspace import materialize, materialize_and_measure, store
 
 UNDECIDED = "Not Sure"
@@ -39,6 +48,9 @@ MAX_BROADCAST_BASES = 2_000_000
 LOOKUPS = (Lookup(12, mismatches=0), Lookup(12, mismatches=1), Lookup(6, mismatches=1))
 # A longer sequence counts for more than one row of a tile.
 BASES_PER_LOAD = 1024
+# A lookup's cost follows the bases and not the pairs, so its blocks hold more of such short reads.
+READ_BASES = 128
+READS_PER_LOAD = 4
 FIRST_ROUND_ENTRIES = 8192
 # Each round multiplies the part scanned by this, and improves on a bound about as often.
 ROUND_GROWTH = 8
@@ -64,15 +76,22 @@ class Panel:
             entries.count().withColumn("id", F.monotonically_increasing_id()),
             bases=F.sum(F.length("bases")),
             entries=F.count("*"),
+            reads=F.sum(_in_reads(F.length("bases"))),
             **{f"size_{no}": size for no, size in enumerate(sizes)},
         )
-        self._n_entries = totals["entries"]
+        self._n_entries, self._n_reads = totals["entries"], totals["reads"] or 0
         self._class_sizes = [totals[f"size_{no}"] or 0 for no in range(len(classes))]
+        self._blocks: KeptBlocks = {}
         self._broadcast = None
         if (totals["bases"] or 0) <= MAX_BROADCAST_BASES:
             context = references.sparkSession.sparkContext
             self._broadcast = context.broadcast(self._entries.toArrow())
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether samples are matched in the partitions that they come in."""
+        return self._broadcast is not None
+
     def nearest(self, samples: DataFrame) -> DataFrame:
         """Per sample and ``ref_class``, the ``min_distance`` and how many, ``n_nearest``, have it.
 
@@ -94,46 +113,55 @@ class Panel:
 
     def _match(self, samples: DataFrame, settled_by: list[str]) -> DataFrame:
         """Add ``_tallies``. A close match settles a sample either altogether or for its class."""
-        if self._broadcast:
+        if self.is_broadcast:
             return self._match_in_place(samples)
         close, unsettled = self._look_up(samples, settled_by)
         return _attach(samples, reduce(DataFrame.union, self._scan(unsettled), close))
 
     def _look_up(self, samples: DataFrame, settled_by: list[str]) -> tuple[DataFrame, DataFrame]:
         """The tallies of all close matches, and each distinct sample and class that is left."""
-        valid = samples.where(is_valid()).select(digest().alias("id"), "bases").distinct()
-        valid = materialize(valid)
-        unsettled = valid.selectExpr(
-            "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no", f"{INFINITE} bound"
-        )
-        found, (first, *wider) = [], LOOKUPS
+        valid = samples.where(is_valid()).select(digest().alias("id"), _packed())
+        waiting, found, (first, *wider) = materialize(valid.distinct()), [], LOOKUPS
         lookups = [first, *(one for one in wider if one.is_selective(self._n_entries))]
         # Where each class needs an answer, few samples leave early, and the widest finds it all.
         for lookup in lookups[-1:] if "class_no" in settled_by else lookups:
-            waiting = unsettled.select(*valid.columns).distinct() if found else valid
-            close = self._close_matches(waiting, lookup)
-            close = materialize(close.join(unsettled, ["id", "class_no"], "left_semi"))
-            found.append(close.where("is_sure").drop("is_sure"))
-            left = unsettled.join(found[-1], settled_by, "left_anti")
-            unsettled = materialize(_tightened(left, close))
-        return reduce(DataFrame.union, found), unsettled
+            if found:
+                waiting = materialize(waiting.join(found[-1].where("is_sure"), "id", "left_anti"))
+            found.append(self._close_matches(waiting, lookup))
+        unsettled = waiting.selectExpr(
+            "*", f"explode(sequence(0, {len(self._classes) - 1})) class_no", f"{INFINITE} bound"
+        ).join(found[-1].where("is_sure"), settled_by, "left_anti")
+        close = reduce(DataFrame.union, found)
+        unsettled = materialize(_tightened(unsettled, close.where("NOT is_sure")))
+        return close.where("is_sure").drop("is_sure"), unsettled
 
     def _scan(self, unsettled: DataFrame) -> Iterator[DataFrame]:
         """Round by round, the tallies that are no worse than all before them."""
-        place = F.pmod(F.xxhash64("bases"), max(self._n_entries, 1))
 
-        def tallies_of(samples: DataFrame, start: int, stop: int) -> DataFrame:
-            entries = self._entries.where(place.between(start, stop - 1))
-            sides = (in_cells(side, F.col("class_no")) for side in (samples, entries))
-            return apply_in_tiles(*sides, _tally, f"id binary, {_TALLY}", UNBOUNDED)
+        def tally(samples: pa.Table, entries: pa.Table) -> pa.Table:
+            return _tally(with_bases(samples), with_bases(entries))
 
-        start, stop = 0, FIRST_ROUND_ENTRIES
-        while stop < self._n_entries:
-            tallies = materialize(tallies_of(unsettled, start, stop))
+        for entries in self._rounds:
+            samples, schema = in_cells(unsettled, F.col("class_no")), f"id binary, {_TALLY}"
+            tallies = apply_in_tiles(samples, entries, tally, schema, UNBOUNDED, self._blocks)
             yield tallies
-            unsettled = materialize(_tightened(unsettled, tallies))
-            start, stop = stop, stop * ROUND_GROWTH
-        yield tallies_of(unsettled, start, stop)
+            if entries is not self._rounds[-1]:
+                unsettled = materialize(_tightened(unsettled, tallies))
+
+    @cached_property
+    def _rounds(self) -> list[DataFrame]:
+        """The entries that each round of the scan takes."""
+        place, ends = F.pmod(F.xxhash64("bases"), max(self._n_entries, 1)), [0, FIRST_ROUND_ENTRIES]
+        while ends[-1] < self._n_entries:
+            ends.append(ends[-1] * ROUND_GROWTH)
+        parts = (self._entries.where(place.between(a, b - 1)) for a, b in pairwise(ends))
+        columns = "class_no", "count", _packed(), "id"
+        return [in_cells(part.select(*columns), F.col("class_no")) for part in parts]
+
+    @cached_property
+    def _whole(self) -> DataFrame:
+        """The entries that a lookup in blocks takes."""
+        return _in_one_cell(self._entries.select("class_no", "count", _packed(), "id"))
 
     def _match_in_place(self, samples: DataFrame) -> DataFrame:
         panel = self._broadcast
@@ -151,12 +179,16 @@ class Panel:
 
     def _close_matches(self, samples: DataFrame, lookup: Lookup) -> DataFrame:
         """Among others, all nearest entries of each class that is within the lookup's radius."""
-        packed = F.arrow_udf(pack_bases, "binary")("bases")
-        both = (side.withColumn("packed", packed) for side in (samples, self._entries))
+        schema = f"id binary, {_TALLY}, is_sure boolean"
+        if fits_few_blocks(self._n_reads):
+            sides = _in_one_cell(samples), self._whole
+            return apply_in_tiles(*sides, lookup.close_tallies, schema, UNBOUNDED, self._blocks)
+        both = samples.select("*", _unpacked()), self._entries.select("*", _packed())
         sides = lookup.sides(*both, self._n_entries)
         probes, items = (in_cells(side, F.col("cell")).drop("bases") for side in sides)
-        schema = f"id binary, {_TALLY}, entry long, is_sure boolean"
-        return apply_in_tiles(probes, items, lookup.close_hits, schema).distinct().drop("entry")
+        hits = apply_in_tiles(probes, items, lookup.close_hits, f"{schema}, entry long")
+        ties = hits.distinct().groupBy("id", "class_no", "distance", "is_sure")
+        return materialize(ties.agg(F.sum("n").alias("n")))
 
     def _standings(self) -> Column:
         """One struct per class from ``_tallies``, which lack the classes at infinite distance."""
@@ -195,10 +227,36 @@ def join_by_digest(samples: DataFrame, results: DataFrame) -> DataFrame:
 
 def in_cells(sequences: DataFrame, cell: Column) -> DataFrame:
     """Add the ``cell`` and the ``load`` by which sequences are dealt to tiles."""
-    load = F.greatest(F.length("bases") / BASES_PER_LOAD, F.lit(1))
+    load = F.greatest(_n_bases(sequences) / BASES_PER_LOAD, F.lit(1))
     return sequences.withColumns({"load": load, "cell": cell})
 
 
+def _in_one_cell(sequences: DataFrame) -> DataFrame:
+    """As :func:`in_cells` for a lookup in blocks, where every sample meets the whole panel."""
+    load = _in_reads(_n_bases(sequences)) / READS_PER_LOAD
+    return sequences.withColumns({"load": load, "cell": F.lit(0)})
+
+
+def _in_reads(n_bases: Column) -> Column:
+    return F.greatest(n_bases / READ_BASES, F.lit(1))
+
+
+def _n_bases(sequences: DataFrame) -> Column:
+    return F.length("bases") if "bases" in sequences.columns else 4 * F.length("packed")
+
+
+def _packed() -> Column:
+    return F.arrow_udf(pack_bases, "binary")("bases").alias("packed")
+
+
+def _unpacked() -> Column:
+    @F.arrow_udf("string")
+    def unpack(packed: pa.Array) -> pa.Array:
+        return unpack_bases(pa.chunked_array([packed])).cast(pa.string())
+
+    return unpack("packed").alias("bases")
+
+
 def _merit(standing: Column) -> Column:
     merit = F.struct(F.coalesce(standing["min_distance"], F.lit(INFINITE)), -standing["n_nearest"])
     return F.struct(merit.alias("merit"), standing["ref_class"].alias("name"))
@@ -213,8 +271,8 @@ def _tightened(unsettled: DataFrame, tallies: DataFrame) -> DataFrame:
 
 def _attach(samples: DataFrame, partial_tallies: DataFrame) -> DataFrame:
     """Merge the tallies of all tiles into ``_tallies``, at most one per sample and class."""
-    summed = partial_tallies.groupBy("id", "class_no", "distance").agg(F.sum("n").alias("n"))
-    nearest = top_k_per_group(summed.repartition("id"), ["id", "class_no"], ["distance"], 1)
+    ties = partial_tallies.repartition("id").groupBy("id", "class_no", "distance")
+    nearest = top_k_per_group(ties.agg(F.sum("n").alias("n")), ["id", "class_no"], ["distance"], 1)
     tallies = F.collect_list(F.struct("class_no", "distance", "n")).alias("_tallies")
     by_digest = nearest.groupBy(F.col("id").alias("_digest")).agg(tallies)
     return join_by_digest(samples, by_digest)

@@ -33,12 +33,21 @@ TILES_PER_BLOCK = 4
 UNBOUNDED = math.inf
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+KeptBlocks = dict[DataFrame, tuple[DataFrame, Column]]
 
 
 def apply_in_tiles(
-    probes: DataFrame, items: DataFrame, kernel: Kernel, schema: str, max_load: float | None = None
+    probes: DataFrame,
+    items: DataFrame,
+    kernel: Kernel,
+    schema: str,
+    max_load: float | None = None,
+    kept: KeptBlocks | None = None,
 ) -> DataFrame:
-    """Run ``kernel(probes, items)`` so that every probe meets every item of its cell once."""
+    """Run ``kernel(probes, items)`` so that every probe meets every item of its cell once.
+
+    Calls that share a dictionary ``kept`` cut the same ``items`` into blocks only once.
+    """
 
     def run_tile(tile_probes: pa.Table, tile_items: pa.Table) -> pa.Table:
         if tile_probes.num_rows and tile_items.num_rows:
@@ -47,7 +56,10 @@ def apply_in_tiles(
 
     if max_load == UNBOUNDED:
         left, left_cell = _into_blocks(probes, "left_block", cores(probes.sparkSession))
-        right, right_cell = _into_blocks(items, "right_block", 1)
+        kept = {} if kept is None else kept
+        if items not in kept:
+            kept[items] = _into_blocks(items, "right_block", 1)
+        right, right_cell = kept[items]
         return apply_to_pairs(left, right, kernel, schema, left_cell == right_cell)
     left, right = _into_tiles([probes, items], max_load)
     return left.cogroup(right).applyInArrow(run_tile, schema)

@@ -26,6 +26,7 @@ TINY_LIMITS = {
     "quillwort.operators.neighbours.pivot_tree.FAN_OUT": 5,
     "quillwort.operators.neighbours.pivot_tree.POINTS_PER_CELL": 16,
     "quillwort.operators.neighbours.segment_probes.ENTRIES_PER_CELL": 20,
+    "quillwort.operators.neighbours.segment_probes.MAX_CELLS_IN_BLOCKS": -1,
     "quillwort.operators.neighbours.sequence_hashing.KEYS_PER_CELL": 2,
     "quillwort.operators.neighbours.sequences.MAX_BROADCAST_BASES": -1,
     "quillwort.operators.neighbours.sparse_kernel.BLOCK_PAIRS": 100,
